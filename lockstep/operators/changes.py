@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_rule
 from lockstep.model import Table
-from lockstep.operators.ordered import first_after, scan, with_blocks
+from lockstep.operators.ordered import Blocks, first_after, scan
 from lockstep.workspace import stage
 
 MARKER_COLUMNS = ("marker_id", "marker_kind", "job_id", "attempt", "chunk_min", "chunk_max")
@@ -72,6 +72,12 @@ def changes_of(changes: DataFrame, delivered: DataFrame) -> DataFrame:
     return changes.join(delivered, [*TRANSACTION, "log_offset"], "left_semi")
 
 
+def flag_new(changes: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether ``changes_of`` would keep the change."""
+    keys = [*TRANSACTION, "log_offset"]
+    return changes.join(delivered.selectExpr(*keys, "true as is_new"), keys, "left").fillna(False, ["is_new"])
+
+
 def classify_deliveries(changes: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per delivery, with the verdict ``new``, ``replay`` or already ``applied``."""
     deliveries = changes.groupBy("log_offset", *TRANSACTION).agg(
@@ -122,9 +128,9 @@ def row_versions(changes: DataFrame) -> DataFrame:
     committed = (
         changes.where(IS_ROW_CHANGE).groupBy("key", "log_offset").agg(F.expr("max_by(struct(op, row), seq) as last"))
     )
-    blocks = with_blocks(committed, "log_offset", like=changes)
+    blocks = Blocks.of(changes, "log_offset")
     return (
-        scan(blocks, "log_offset", within=["key"], to_offset=first_after("log_offset"))
+        scan(committed, "log_offset", within=["key"], blocks=blocks, to_offset=first_after("log_offset"))
         .where("last.op != 'delete'")
         .selectExpr("key", "log_offset as from_offset", "to_offset", "last.row")
     )

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from lockstep.errors import SchemaMismatch
 from lockstep.functions.rules import first_rule
-from lockstep.operators.ordered import last_before, scan, with_blocks
+from lockstep.operators.ordered import last_before, scan
 from lockstep.workspace import stage
 
 KINDS = ("missing", "extra", "changed")
@@ -81,7 +81,7 @@ def drift_ranges(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """The fewest key ranges that hold every differing row and no equal one, ready to scan again."""
     kinds = stage(align(source, copy, key).select("key", "kind"))
     return (
-        scan(with_blocks(kinds, "key"), "key", last_equal=last_before("if(kind is null, key, null)"))
+        scan(kinds, "key", last_equal=last_before("if(kind is null, key, null)"))
         .where("kind is not null")
         .groupBy("last_equal")
         .agg(

@@ -10,7 +10,7 @@ from lockstep.functions.canonical import render_text
 from lockstep.model import Source, Table
 from lockstep.operators.changes import IS_ROW_CHANGE, MARKER_COLUMNS
 from lockstep.operators.messages import image_marker, image_value
-from lockstep.operators.ordered import scan, sum_before, with_blocks, with_counter_blocks
+from lockstep.operators.ordered import Blocks, CounterBlocks, scan, sum_before
 from lockstep.operators.packing import pack, summarize_fragments
 from lockstep.workspace import spread, stage
 
@@ -47,6 +47,30 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
+def explode_envelopes(envelopes: DataFrame) -> DataFrame:
+    """One row per change, at its ``position`` in its record, or one at position 0 for an invalid record.
+
+    ``cells`` and ``schema_id`` are null for a change without a row, and so are the marker columns
+    for one without a marker.
+    """
+    marker = {
+        "marker_id": "coalesce(change.Marker.ID, '')",
+        "marker_kind": "coalesce(change.Marker.Kind, '')",
+        "job_id": "coalesce(change.Marker.JobID, '')",
+        "attempt": "coalesce(change.Marker.Attempt, '')",
+        "chunk_min": "coalesce(change.Marker.ChunkMin, 0)",
+        "chunk_max": "coalesce(change.Marker.ChunkMax, 0)",
+    }
+    return envelopes.selectExpr("* except (changes)", "posexplode_outer(changes) as (place, change)").selectExpr(
+        "* except (place, change)",
+        "coalesce(place, 0) as position",
+        "coalesce(change.Op, '') as op",
+        "if(change.Row is null, null, coalesce(change.SchemaID, '')) as schema_id",
+        "if(change.Row is null, null, coalesce(change.Row.Values, array())) as cells",
+        *(f"if(change.Marker is null, null, {value}) as {name}" for name, value in marker.items()),
+    )
+
+
 def rejected_records(envelopes: DataFrame) -> DataFrame:
     """The invalid records with their raw value and the rule they break, for a quarantine table."""
     return envelopes.where("verdict != 'ok'").selectExpr(
@@ -93,7 +117,7 @@ def pack_records(changes: DataFrame, first_offset: int) -> DataFrame:
     fragments = summarize_fragments(
         pack(changes, "commit_no"), "commit_no", *_STAMP, msg_no="min(msg_no)", changes=_JOINED_CHANGES
     )
-    numbered = scan(with_blocks(fragments, "msg_no", like=changes), "msg_no", earlier=sum_before("1"))
+    numbered = scan(fragments, "msg_no", blocks=Blocks.of(changes, "msg_no"), earlier=sum_before("1"))
     return _as_records(numbered, f"earlier + {first_offset}").select("log_offset", "record_key", "record_value")
 
 
@@ -118,12 +142,12 @@ def encode_changes(
     sizes = distinct.groupBy(*transaction).agg(F.expr("int(count(*)) as total_count"))
     last_index = f"int((total_count - 1) div {changes_per_record})"
     slots = scan(
-        with_blocks(sizes, "log_offset", like=distinct), *transaction, earlier=sum_before(f"{last_index} + 1")
+        sizes, *transaction, blocks=Blocks.of(distinct, "log_offset"), earlier=sum_before(f"{last_index} + 1")
     ).selectExpr(*transaction, "total_count", "earlier", f"explode(sequence(0, {last_index})) as fragment_index")
 
     stamp = {"system_id": F.lit(system_id), "schema_id": F.lit(table.fingerprint)}
     bodies = (
-        scan(with_counter_blocks(distinct, "position"), "position", within=transaction, seq=sum_before("1"))
+        scan(distinct, "position", within=transaction, blocks=CounterBlocks.of(distinct), seq=sum_before("1"))
         .withColumns(stamp)
         .selectExpr(
             "*",

@@ -20,13 +20,13 @@ from lockstep.functions.canonical import parse_text
 from lockstep.functions.envelope import INT_CELL, NULL_CELL, TEXT_CELL
 from lockstep.functions.rules import first_rule
 from lockstep.model import MIN_KEY, Fault, Job, Table
-from lockstep.operators.changes import between
-from lockstep.operators.envelopes import decode_envelopes
-from lockstep.operators.ordered import first_after, scan, sum_before, with_blocks, with_counter_blocks, with_rank
+from lockstep.operators.changes import MARKER_COLUMNS, between
+from lockstep.operators.envelopes import decode_envelopes, explode_envelopes
+from lockstep.operators.ordered import Blocks, first_after, last_before, scan, sum_before, with_rank
 from lockstep.workspace import stage
 
 SOURCE = ("system_id", "generation", "lsn", "xid")
-_ALONE = "fragment_index = 0 and is_final"
+_ALONE = "fragment_index = 0 and is_final and change_count = total_count"
 
 
 def first_offset(records: DataFrame) -> int:
@@ -61,140 +61,119 @@ def in_batches(records: DataFrame, size: int) -> DataFrame:
 
 
 def _trace_runs(envelopes: DataFrame) -> DataFrame:
-    """Place each fragment of a multi-record transaction in its run, from headers alone.
+    """Judge every record from headers alone, and keep those that are not a sound transaction by themselves.
 
     All records of one run agree on ``offset - index``. Among those that do, the run is the
     unbroken sequence of indexes from 0 up to the first final one.
     """
     run = ["first_offset", *SOURCE, "total_count"]
-    headers = envelopes.where(f"not ({_ALONE})").selectExpr(
-        *("log_offset", *SOURCE, "fragment_index", "is_final", "change_count", "total_count"),
-        f"coalesce(try_subtract(log_offset, fragment_index), {MIN_KEY}) as first_offset",
+    blocks = Blocks.of(envelopes, "log_offset")
+    headers = blocks.assign(
+        envelopes.selectExpr(
+            *("log_offset", "version", *SOURCE, "fragment_index", "is_final", "change_count", "total_count"),
+            f"coalesce(try_subtract(log_offset, fragment_index), {MIN_KEY}) as first_offset",
+        ),
+        "log_offset",
     )
     counted = scan(
-        with_counter_blocks(headers, "fragment_index"),
-        "fragment_index",
+        headers.where(f"not ({_ALONE})"),
+        "log_offset",
         within=run,
+        blocks=blocks,
         earlier=sum_before("1"),
         earlier_finals=sum_before("int(is_final)"),
         first_seq=sum_before("change_count"),
         next_index=first_after("fragment_index"),
     )
-    findings = {
+    flaws = {
         "orphan": "earlier != fragment_index or earlier_finals > 0",
         "wrong_total": "is_final and first_seq + change_count != total_count",
         "unfinished": "not is_final and not next_index <=> fragment_index + 1",
     }
-    judged = counted.selectExpr("*", f"{first_rule(findings)} as finding")
-    delivers = "if(is_final and finding is null, log_offset, null)"
-    return scan(judged, "fragment_index", within=run, delivered_at=first_after(delivers)).selectExpr(
-        *("log_offset", "lsn", "fragment_index", "finding", "first_offset", "first_seq"),
-        f"coalesce({delivers}, delivered_at) as final_offset",
+    delivers = "if(is_final and flaw is null, log_offset, null)"
+    judged = counted.selectExpr("*", f"{first_rule(flaws)} as flaw")
+    placed = scan(judged, "log_offset", within=run, blocks=blocks, delivered_at=first_after(delivers))
+
+    # Whether an unfinished run is harmless depends on the record after it, whatever that is.
+    everything = placed.selectExpr(
+        *headers.columns, "flaw", "first_seq", f"coalesce({delivers}, delivered_at) as final_offset"
+    ).unionByName(headers.where(f"({_ALONE}) is not false"), allowMissingColumns=True)
+    neighboured = scan(
+        everything,
+        "log_offset",
+        blocks=blocks,
+        after_unfinished=last_before("flaw <=> 'unfinished'"),
+        next_record=first_after("log_offset"),
     )
+    findings = {
+        "interrupted": "version = 1 and after_unfinished",
+        "pending": "flaw = 'unfinished' and next_record is null",
+        "abandoned": "flaw = 'unfinished'",
+    }
+    return neighboured.selectExpr(
+        *("log_offset", "lsn", "fragment_index", "first_offset", "final_offset", "first_seq"),
+        f"coalesce({first_rule(findings)}, flaw) as finding",
+    ).where("finding is not null or final_offset is not null")
 
 
 @dataclass(frozen=True)
 class Log:
-    """A stretch of the log, parsed once into a staged table that all of its views read."""
+    """A stretch of the log, parsed once into staged tables that all of its views read."""
 
     records: DataFrame
-    envelopes: DataFrame
+    parsed: DataFrame
 
     @classmethod
     def decode(cls, records: DataFrame, start: int | None = None, end: int | None = None) -> Log:
         """Parse what is needed to read the offsets from ``start`` to below ``end``."""
         needed = between(records, MIN_KEY if start is None else run_start(records, start), end)
-        return cls(records, stage(decode_envelopes(needed)))
+        return cls(records, stage(explode_envelopes(decode_envelopes(needed))))
 
     @classmethod
     def decode_headers(cls, records: DataFrame) -> Log:
         """Validate the records but keep no changes, for views of whole transactions."""
-        return cls(records, stage(decode_envelopes(records).drop("changes")))
+        return cls(records, stage(decode_envelopes(records).selectExpr("* except (changes)", "0 as position")))
 
     @cached_property
     def oldest_offset(self) -> int:
         return first_offset(self.records)
 
+    @property
+    def envelopes(self) -> DataFrame:
+        """One row per record, with its verdict and header."""
+        return self.parsed.where("position = 0").drop("position")
+
     @cached_property
     def _runs(self) -> DataFrame:
         return stage(_trace_runs(self.envelopes))
 
-    @cached_property
-    def fragments(self) -> DataFrame:
-        """The records of all deliveries, with ``first_offset``, ``final_offset`` and ``first_seq``.
-
-        Transactions of one record, which are most, are not shuffled or joined at all.
-        """
-        whole = self.envelopes.where(f"{_ALONE} and change_count = total_count").selectExpr(
-            "*", "log_offset as first_offset", "log_offset as final_offset", "0L as first_seq"
-        )
+    def _delivered(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` in deliveries. Those of one record, which are most, need no join."""
+        whole = rows.where(_ALONE).selectExpr("*", "log_offset as first_offset", "log_offset as final_offset", "0L as first_seq")
         placed = self._runs.where("final_offset is not null").select("log_offset", "first_offset", "final_offset", "first_seq")
-        return whole.unionByName(self.envelopes.where(f"not ({_ALONE})").join(placed, "log_offset")).drop(
-            "verdict", "rejected_value"
-        )
+        return whole.unionByName(rows.where(f"not ({_ALONE})").join(placed, "log_offset"))
 
     @property
     def deliveries(self) -> DataFrame:
         """One row per complete transaction, replays included."""
-        return self.fragments.where("is_final").selectExpr(
+        return self._delivered(self.envelopes.where("is_final")).selectExpr(
             "final_offset", "first_offset", *SOURCE, "int(fragment_index + 1) as fragment_count", "total_count as change_count"
         )
 
-    @cached_property
+    @property
     def findings(self) -> DataFrame:
         """Valid records that break, abandon or still wait for the rest of a fragment sequence."""
-        record = ["log_offset", "lsn", "fragment_index"]
-        followed = scan(
-            with_blocks(self.envelopes.select("log_offset", "version", "lsn"), "log_offset"),
-            "log_offset",
-            next=first_after("struct(log_offset, if(version = 1, lsn, null) as interrupting_lsn)"),
-        )
-        after_unfinished = """inline(array(
-            struct(log_offset, lsn, fragment_index, if(next is null, 'pending', 'abandoned') as finding),
-            struct(next.log_offset, next.interrupting_lsn as lsn, 0L as fragment_index, 'interrupted' as finding)))"""
-        unfinished = (
-            followed.select("log_offset", "next")
-            .join(self._runs.where("finding = 'unfinished'"), "log_offset")
-            .selectExpr(after_unfinished)
-            .where("lsn is not null")
+        return self._runs.where("finding is not null").selectExpr(
+            "log_offset", "finding", "lsn", "fragment_index", "finding not in ('pending', 'abandoned') as is_fault"
         )
-        broken = self._runs.where("finding != 'unfinished'").select(*record, "finding")
-        short = self.envelopes.where(f"{_ALONE} and change_count != total_count").selectExpr(*record, "'wrong_total'")
-        return (
-            unfinished.union(broken)
-            .union(short)
-            .selectExpr("log_offset", "finding", "lsn", "fragment_index", "finding not in ('pending', 'abandoned') as is_fault")
-        )
-
-    @property
-    def orphans(self) -> DataFrame:
-        """The offsets of valid records that are in no run."""
-        return self._runs.where("finding = 'orphan'").select("log_offset")
 
     @cached_property
     def raw_changes(self) -> DataFrame:
         """Every change of every delivery, with its untyped ``cells`` (null without a row)."""
-        marker = {
-            "marker_id": ("ID", "''"),
-            "marker_kind": ("Kind", "''"),
-            "job_id": ("JobID", "''"),
-            "attempt": ("Attempt", "''"),
-            "chunk_min": ("ChunkMin", "0"),
-            "chunk_max": ("ChunkMax", "0"),
-        }
-        return self.fragments.selectExpr(
-            "final_offset", "first_seq", "total_count", *SOURCE, "posexplode(changes) as (position, change)"
-        ).selectExpr(
+        return self._delivered(self.parsed).selectExpr(
             "final_offset as log_offset",
             "int(first_seq + position) as seq",
-            *("total_count", *SOURCE),
-            "coalesce(change.Op, '') as op",
-            "if(change.Row is null, null, coalesce(change.SchemaID, '')) as schema_id",
-            "if(change.Row is null, null, coalesce(change.Row.Values, array())) as cells",
-            *(
-                f"if(change.Marker is null, null, coalesce(change.Marker.{field}, {default})) as {name}"
-                for name, (field, default) in marker.items()
-            ),
+            *("first_offset", "total_count", *SOURCE, "op", "schema_id", "cells", *MARKER_COLUMNS),
         )
 
     def changes(self, table: Table) -> DataFrame:
@@ -226,16 +205,15 @@ class Log:
         )
 
     def hazards(self, changes: DataFrame) -> DataFrame:
-        """Everything that can stop a job.
+        """Everything that can stop a job: invalid records, broken runs and the typed ``changes``.
 
-        Rows with a ``rule`` stop every job: invalid records, broken runs and the unsound among
-        ``changes``. The other rows hold the origin of a change, for ``foreign_rule`` to judge.
+        A row with a ``rule`` stops every job. Any other stops those to which ``foreign_rule``
+        finds its origin foreign.
         """
-        invalid = self.envelopes.where("verdict != 'ok'").selectExpr("log_offset", "verdict as rule")
+        invalid = self.parsed.where("verdict != 'ok'").selectExpr("log_offset", "verdict as rule")
         broken = self.findings.where("is_fault").select("log_offset", "finding")
-        unsound = changes.where("rule is not null").select("log_offset", "rule")
-        origins = self.raw_changes.select("log_offset", "system_id", "generation", "schema_id")
-        return invalid.union(broken).union(unsound).unionByName(origins, allowMissingColumns=True)
+        origins = changes.select("log_offset", "rule", "system_id", "generation", "schema_id")
+        return invalid.union(broken).unionByName(origins, allowMissingColumns=True)
 
 
 def foreign_rule(system_id: Column, generation: Column, schema_id: Column) -> Column:

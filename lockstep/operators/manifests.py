@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.rules import matches
 from lockstep.model import MIN_KEY
 from lockstep.operators.chunks import RANGE
-from lockstep.operators.ordered import first_after, last_before, scan, with_blocks
+from lockstep.operators.ordered import Blocks, first_after, last_before, scan
 
 MANIFEST = ["job_id", "attempt", *RANGE, "status"]
 COMPLETED = "status = 'completed'"
@@ -40,9 +40,10 @@ def coverage_violations(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
     }
     broken = ", ".join(f"if({condition}, '{name}', null)" for name, condition in rules.items())
     neighbours = scan(
-        with_blocks(ranges, "chunk_min", like=manifest),
+        ranges,
         *RANGE,
         within=["job_id"],
+        blocks=Blocks.of(manifest, "chunk_min"),
         previous_max=last_before("chunk_max"),
         next_min=first_after("chunk_min"),
     )

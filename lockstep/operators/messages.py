@@ -15,7 +15,7 @@ from lockstep.functions.cells import HAS_FULL_OLD_IMAGE, IMAGE, cell_text, is_re
 from lockstep.functions.envelope import MAX_WRITE_BYTES
 from lockstep.functions.rules import first_rule
 from lockstep.model import Field, Table
-from lockstep.operators.ordered import BLOCK, first_after, last_before, scan, sum_before, with_blocks
+from lockstep.operators.ordered import Blocks, first_after, last_before, scan, sum_before
 
 MAX_TRANSACTION_ROWS = 1_000_000
 IS_ROW = "msg_type in ('insert', 'update', 'delete')"
@@ -34,11 +34,7 @@ MARKER_FIELDS = (
 _MARKER_NAMES = ("marker_id", "job_id", "attempt", "marker_kind", "chunk_min", "chunk_max")
 
 
-def _in_blocks(messages: DataFrame) -> DataFrame:
-    return messages if BLOCK in messages.columns else with_blocks(messages, "msg_no")
-
-
-def frame_messages(messages: DataFrame) -> DataFrame:
+def frame_messages(messages: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Tie each row message to its transaction: a begin whose next begin or commit is a commit.
 
     Adds ``begin_no``, ``commit_no``, ``begin_xid``, ``lsn``, ``seq`` and ``total_count``, all null
@@ -46,8 +42,9 @@ def frame_messages(messages: DataFrame) -> DataFrame:
     commit, and ``framing_rule`` if it is out of place.
     """
     boundary = "if(msg_type in ('begin', 'commit'), struct(msg_no, msg_type, xid, commit_lsn, rows_before), null)"
-    counted = scan(_in_blocks(messages), "msg_no", rows_before=sum_before(f"int({IS_ROW})"))
-    bounded = scan(counted, "msg_no", opening=last_before(boundary), closing=first_after(boundary))
+    blocks = blocks or Blocks.of(messages, "msg_no")
+    counted = scan(blocks.assign(messages, "msg_no"), "msg_no", blocks=blocks, rows_before=sum_before(f"int({IS_ROW})"))
+    bounded = scan(counted, "msg_no", blocks=blocks, opening=last_before(boundary), closing=first_after(boundary))
 
     inside = "opening.msg_type <=> 'begin'"
     committed = f"{IS_ROW} and {inside} and closing.msg_type <=> 'commit'"
@@ -101,12 +98,12 @@ def check_relations(messages: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def describe_messages(messages: DataFrame, table: Table) -> DataFrame:
+def describe_messages(messages: DataFrame, table: Table, blocks: Blocks | None = None) -> DataFrame:
     """Add ``described``: a digest of the latest earlier description of each message's relation."""
     description = f"""if(msg_type = 'relation' and relation_id is not null, struct(
         msg_no, relation.schema_name, relation.table_name,
         array_size(relation.cols) as column_count, {_relation_verdict(table)} as verdict), null)"""
-    return scan(_in_blocks(messages), "msg_no", within=["relation_id"], described=last_before(description))
+    return scan(messages, "msg_no", within=["relation_id"], blocks=blocks, described=last_before(description))
 
 
 def descriptions_in_force(messages: DataFrame) -> DataFrame:
@@ -142,7 +139,7 @@ def _has_bad_integer(fields: tuple[Field, ...]) -> str:
     )
 
 
-def decode_messages(messages: DataFrame, table: Table) -> DataFrame:
+def decode_messages(messages: DataFrame, table: Table, blocks: Blocks | None = None) -> DataFrame:
     """Add each row message's ``image`` and ``is_marker``, and ``row_rule`` if it is undecodable."""
     key = table.key_index
     rules = {
@@ -159,7 +156,7 @@ def decode_messages(messages: DataFrame, table: Table) -> DataFrame:
         "oversized": f"{text_bytes('image')} > {MAX_WRITE_BYTES}",
     }
     return (
-        describe_messages(messages, table)
+        describe_messages(messages, table, blocks)
         .selectExpr("*", f"{IMAGE} as image", f"described.table_name <=> '{MARKER_TABLE}' as is_marker")
         .selectExpr("*", f"if({IS_ROW}, {first_rule(rules)}, null) as row_rule")
     )
@@ -176,8 +173,9 @@ def inspect_messages(messages: DataFrame, table: Table, max_rows: int = MAX_TRAN
         when msg_type not in ('begin', 'commit', 'relation') then 'unsupported'
     end"""
     drift = f"if(msg_type = 'relation', nullif({_relation_verdict(table)}, 'ok'), null)"
+    blocks = Blocks.of(messages, "msg_no")
     return (
-        decode_messages(frame_messages(messages), table)
+        decode_messages(frame_messages(messages, blocks), table, blocks)
         .selectExpr("*", f"{operation_rule} as operation_rule")
         .selectExpr("*", f"coalesce(framing_rule, operation_rule, {drift}) as fault")
     )

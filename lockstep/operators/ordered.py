@@ -9,6 +9,7 @@ wherever the cuts fall; the cuts only decide how evenly the work is shared.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,12 +17,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.workspace import parallelism
+from lockstep.workspace import parallelism, rows_per_block
 
 BLOCK = "_block"
 MAX_BLOCKS = 65_536
 _BLOCKS_PER_TASK = 4
-_COUNTER_BLOCK_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -31,30 +31,42 @@ class Blocks:
     The cuts are fixed once they are drawn, so a retried task puts each row in the same block.
     """
 
-    cuts: tuple[float, ...]
+    cuts: tuple[float, ...] = ()
 
     @classmethod
     def of(cls, frame: DataFrame, column: str) -> Blocks:
+        """At most ``MAX_BLOCKS`` blocks, and just one for a table that is counted to be small."""
+        if frame.count() <= rows_per_block(frame.sparkSession):
+            return cls()
         count = min(_BLOCKS_PER_TASK * parallelism(frame.sparkSession), MAX_BLOCKS)
         cuts = frame.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
-        return cls(tuple(sorted(set(cuts))) or (0.0,))
+        return cls(tuple(sorted(set(cuts))))
+
+    @property
+    def single(self) -> bool:
+        return not self.cuts
 
     def assign(self, frame: DataFrame, column: str, into: str = BLOCK) -> DataFrame:
-        bucketizer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=column, outputCol=into)
-        return bucketizer.transform(frame).withColumn(into, F.expr(f"int({into})"))
+        splits = [-math.inf, *self.cuts, sys.float_info.max, math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=into).transform(frame)
+        return bucketed.withColumn(into, F.expr(f"int({into})"))
 
 
-def with_blocks(frame: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
-    """Cut ``frame`` into at most ``MAX_BLOCKS`` blocks of ``column``.
+@dataclass(frozen=True)
+class CounterBlocks:
+    """Blocks of equal width, for a column that counts up from zero in each group."""
 
-    ``like`` is a cheaper table with about the same values, from which to draw the cuts.
-    """
-    return Blocks.of(frame if like is None else like, column).assign(frame, column)
+    width: int
+    single = False
 
+    @classmethod
+    def of(cls, frame: DataFrame) -> CounterBlocks | Blocks:
+        """Blocks for a counter of ``frame``; just one for a table that is counted to be small."""
+        rows = rows_per_block(frame.sparkSession)
+        return Blocks() if frame.count() <= rows else cls(rows)
 
-def with_counter_blocks(frame: DataFrame, column: str, width: int = _COUNTER_BLOCK_ROWS) -> DataFrame:
-    """Cut ``frame`` by a column that counts up from zero, which needs no look at the data."""
-    return frame.withColumn(BLOCK, F.expr(f"{column} div {width}"))
+    def assign(self, frame: DataFrame, column: str) -> DataFrame:
+        return frame.selectExpr("*", f"{column} div {self.width} as {BLOCK}")
 
 
 @dataclass(frozen=True)
@@ -66,6 +78,10 @@ class Running:
     along: str
     merged: str
 
+    def alone(self, window: str) -> str:
+        """SQL for the value when there is no other block."""
+        return self.merged.format(near=self.along.format(v=self.value, w=window), far="null")
+
 
 _EARLIER = "rows between unbounded preceding and 1 preceding"
 
@@ -86,7 +102,7 @@ def last_before(value: str) -> Running:
     """The ``value`` of the nearest earlier row where it is not null."""
     return Running(
         value,
-        "max_by({v}, if({v} is null, null, {order}))",
+        "max_by({v}, if(({v}) is null, null, {order}))",
         f"last({{v}}, true) over ({{w}} {_EARLIER})",
         "coalesce({near}, {far})",
     )
@@ -96,45 +112,56 @@ def first_after(value: str) -> Running:
     """The ``value`` of the nearest later row where it is not null."""
     return Running(
         value,
-        "min_by({v}, if({v} is null, null, {order}))",
+        "min_by({v}, if(({v}) is null, null, {order}))",
         "lead({v}) ignore nulls over ({w})",
         "coalesce({near}, {far})",
     )
 
 
-def scan(frame: DataFrame, *order: str, within: Sequence[str] = (), **outputs: Running) -> DataFrame:
-    """Add running values along ``order`` to a frame that is cut into blocks of ``order[0]``.
+def scan(
+    frame: DataFrame,
+    *order: str,
+    within: Sequence[str] = (),
+    blocks: Blocks | CounterBlocks | None = None,
+    **outputs: Running,
+) -> DataFrame:
+    """Add running values along ``order``, whose first column is numeric and cut into ``blocks``.
 
-    They start afresh for each group of the non-null ``within`` columns. A group of any size is
-    fine, because it is split over the blocks too. ``frame`` is read twice.
+    The values start afresh for each group of the non-null ``within`` columns. A group of any size
+    is fine, because it is split over the blocks too. ``frame`` is read more than once, so draw
+    the blocks from a cheaper table if it is costly. Scans of one order share a single shuffle if
+    the blocks are assigned to ``frame`` before the first of them.
     """
+    blocks = blocks or Blocks.of(frame, order[0])
+    columns = [f"`{column}`" for column in frame.columns]
+    if BLOCK not in frame.columns:
+        frame = blocks.assign(frame, order[0])
     keys = [*within, BLOCK]
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     inside_block = f"partition by {', '.join(keys)} order by {', '.join(order)}"
-    across_blocks = f"partition by {', '.join(within)} order by {BLOCK}" if within else f"order by {BLOCK}"
+    if blocks.single:
+        return frame.selectExpr(
+            *columns, *(f"{running.alone(inside_block)} as {name}" for name, running in outputs.items())
+        )
 
-    valued = frame.selectExpr("*", *(f"{running.value} as {name}" for name, running in outputs.items()))
-    summaries = valued.groupBy(*keys).agg(
-        *(F.expr(f"{running.per_block.format(v=name, order=position)} as {name}") for name, running in outputs.items())
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    across_blocks = f"partition by {', '.join(within)} order by {BLOCK}" if within else f"order by {BLOCK}"
+    summaries = frame.groupBy(*keys).agg(
+        *(F.expr(f"{running.per_block.format(v=running.value, order=position)} as _of_{name}") for name, running in outputs.items())
     )
     far = summaries.selectExpr(
         *keys,
-        *(f"{running.along.format(v=name, w=across_blocks)} as _far_{name}" for name, running in outputs.items()),
+        *(f"{running.along.format(v=f'_of_{name}', w=across_blocks)} as _far_{name}" for name, running in outputs.items()),
     )
-    near = valued.selectExpr(
-        "*",
-        *(f"{running.along.format(v=name, w=inside_block)} as _near_{name}" for name, running in outputs.items()),
+    near = frame.selectExpr(
+        "*", *(f"{running.along.format(v=running.value, w=inside_block)} as _near_{name}" for name, running in outputs.items())
     )
     # Without groups there is one summary per block, so at most MAX_BLOCKS short rows.
     return near.join(far if within else F.broadcast(far), keys, "left").selectExpr(
-        *(f"`{column}`" for column in frame.columns),
-        *(
-            f"{running.merged.format(near=f'_near_{name}', far=f'_far_{name}')} as {name}"
-            for name, running in outputs.items()
-        ),
+        *columns,
+        *(f"{running.merged.format(near=f'_near_{name}', far=f'_far_{name}')} as {name}" for name, running in outputs.items()),
     )
 
 
 def with_rank(frame: DataFrame, column: str, into: str, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 0 in the order of a numeric column that is unique in each group."""
-    return scan(with_blocks(frame, column), column, within=within, **{into: sum_before("1")}).drop(BLOCK)
+    return scan(frame, column, within=within, **{into: sum_before("1")})

@@ -1,9 +1,10 @@
 """Greedy, in-order packing of each transaction's changes into fragments of bounded size.
 
 Where a fragment ends depends on where the one before it ended, so dividing a running total by
-the budget gives other cuts. Instead every change learns where a fragment that started with it
-would end. The true cuts are the chain of those hops from the first change, which pointer
-doubling follows in a logarithmic number of joins. No transaction is ever held by one task.
+the budget gives other cuts. A transaction of ordinary length is packed by one fold over its sizes.
+In a longer one, every change learns where a fragment that started with it would end. The true
+cuts are the chain of those hops from the first change, which pointer doubling follows in a
+logarithmic number of joins. So no long transaction is ever held by one task.
 """
 
 from __future__ import annotations
@@ -11,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.operators.ordered import first_after, scan, sum_before, with_counter_blocks
-from lockstep.workspace import stage
-
-_BYTES_PER_BLOCK = 1 << 26
+from lockstep.operators.ordered import CounterBlocks, first_after, scan, sum_before
+from lockstep.workspace import rows_per_block, stage
 
 
 def pack(changes: DataFrame, transaction: str) -> DataFrame:
@@ -23,39 +22,55 @@ def pack(changes: DataFrame, transaction: str) -> DataFrame:
     ``changes`` has ``seq`` (0, 1, 2, ... per transaction), ``total_count``, a positive
     ``size_bytes`` and the transaction's ``budget``, which no single change may exceed.
     """
-    oversized = stage(
-        changes.groupBy(transaction)
-        .agg(F.expr("sum(size_bytes) as total"), F.expr("max(size_bytes) as largest"), F.expr("max(budget) as budget"))
+    sizes = changes.select(transaction, "seq", "total_count", "size_bytes", "budget")
+    is_long = f"total_count > {rows_per_block(changes.sparkSession)}"
+    spans = _cut_by_folding(sizes.where(f"not {is_long}"), transaction)
+    if sizes.where(is_long).count():
+        spans = spans.unionByName(_cut_by_doubling(sizes.where(is_long), transaction))
+    placed = spans.where("fragment_index > 0").selectExpr(
+        transaction, "fragment_index", "explode(sequence(seq, last_seq)) as seq"
+    )
+    return changes.join(stage(placed), [transaction, "seq"], "left").fillna(0, ["fragment_index"])
+
+
+def _cut_by_folding(sizes: DataFrame, transaction: str) -> DataFrame:
+    """Each fragment's first and last ``seq``, for transactions whose sizes fit in one row."""
+    starts = """aggregate(
+        sort_array(changes),
+        struct(0L as used, array(0) as starts),
+        (open, change) -> if(
+            open.used + change.size_bytes <= budget,
+            struct(open.used + change.size_bytes as used, open.starts as starts),
+            struct(bigint(change.size_bytes) as used, array_append(open.starts, change.seq) as starts)),
+        packed -> packed.starts)"""
+    return (
+        sizes.where("total_count > 1")
+        .groupBy(transaction, "total_count", "budget")
+        .agg(F.expr("collect_list(struct(seq, size_bytes)) as changes"), F.expr("sum(size_bytes) as total"))
         .where("total > budget")
-        .selectExpr(transaction, "total div greatest(budget - largest, budget div 2, 1) as most_cuts")
+        .selectExpr(transaction, "total_count", f"{starts} as starts")
+        .selectExpr("*", "posexplode_outer(starts) as (fragment_index, seq)")
+        .selectExpr(transaction, "fragment_index", "seq", "coalesce(get(starts, fragment_index + 1), total_count) - 1 as last_seq")
     )
-    most_cuts = oversized.selectExpr("max(most_cuts)").first()[0]
-    if most_cuts is None:
-        return changes.withColumn("fragment_index", F.lit(0))
 
-    sizes = changes.select(transaction, "seq", "total_count", "size_bytes", "budget")
-    hops = _first_hops(sizes.join(oversized, transaction, "left_semi"), transaction)
+
+def _cut_by_doubling(sizes: DataFrame, transaction: str) -> DataFrame:
+    """The same for transactions of any length. Two neighbouring fragments always exceed the budget."""
+    bounds = sizes.groupBy(transaction).agg(F.expr("2 * sum(size_bytes) div min(budget) as cuts"))
+    most_cuts = bounds.selectExpr("max(cuts)").first()[0]
+    hops = _first_hops(sizes, transaction)
     for doubling in range(most_cuts.bit_length()):
         hops = _double(stage(hops), transaction, stride=2**doubling)
-    placed = hops.where("fragment_index is not null").selectExpr(
-        transaction, "fragment_index", "explode(sequence(seq, last_seq)) as seq"
-    )
-    return changes.join(stage(placed), [transaction, "seq"], "left").fillna(0, ["fragment_index"])
+    return hops.where("fragment_index is not null").select(transaction, "fragment_index", "seq", "last_seq")
 
 
 def _first_hops(sizes: DataFrame, transaction: str) -> DataFrame:
     """For each change, the first later one that a fragment starting here has no room for."""
-    laid_out = scan(with_counter_blocks(sizes, "seq"), "seq", within=[transaction], start=sum_before("size_bytes"))
+    laid_out = scan(sizes, "seq", within=[transaction], blocks=CounterBlocks.of(sizes), start=sum_before("size_bytes"))
     marks = laid_out.selectExpr(
         transaction, "seq", "total_count", "stack(2, start + size_bytes, false, start + budget, true) as (byte, is_limit)"
     )
-    limits = scan(
-        with_counter_blocks(marks, "byte", _BYTES_PER_BLOCK),
-        "byte",
-        "is_limit",
-        within=[transaction],
-        hop=first_after("if(is_limit, null, seq)"),
-    )
+    limits = scan(stage(marks), "byte", "is_limit", within=[transaction], hop=first_after("if(is_limit, null, seq)"))
     return limits.where("is_limit").selectExpr(
         transaction, "seq", "hop", "coalesce(hop, total_count) - 1 as last_seq", "if(seq = 0, 0, null) as fragment_index"
     )

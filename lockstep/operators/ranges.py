@@ -57,12 +57,7 @@ def sum_over_ranges(
     )
     ends = ranges.selectExpr("struct(*) as _range", f"stack(2, {low}, -1, {high}, 1) as (_at, _side)")
     events = weights.unionByName(ends, allowMissingColumns=True)
-    totals = scan(
-        Blocks.of(events, "_at").assign(events, "_at"),
-        "_at",
-        "_side",
-        **{name: sum_before(f"_{name}") for name in measures},
-    )
+    totals = scan(events, "_at", "_side", **{name: sum_before(f"_{name}") for name in measures})
     sign = f"if(_range.{low} <= _range.{high}, _side, 0)"
     return (
         totals.where("_side != 0")

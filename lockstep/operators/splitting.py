@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from lockstep.operators.chunks import RANGE
 from lockstep.operators.ranges import join_ranges
-from lockstep.workspace import stage
-
-MAX_LOCAL_ROWS = 200_000
+from lockstep.workspace import rows_per_block, stage
 
 # Two overlapping chunks may share a half, so a piece also remembers the chunk it came from.
 _PIECE = ["origin", *RANGE]
 _SIZED = [*RANGE, "row_count", "size_bytes"]
 
 
-def split_oversized(weights: DataFrame, chunks: DataFrame, budget: int, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+def split_oversized(weights: DataFrame, chunks: DataFrame, budget: int) -> DataFrame:
     """The distinct ranges left when ``chunks`` are halved until they fit ``budget`` or hold one row.
 
     ``weights`` has one row per ``key`` with its ``bytes``. The keys covered stay the same.
@@ -36,6 +34,7 @@ def split_oversized(weights: DataFrame, chunks: DataFrame, budget: int, max_loca
     pieces = _measure(members)
     finished = [ranges.join(pieces, RANGE, "left_anti").selectExpr(*RANGE, "0L as row_count", "0L as size_bytes")]
 
+    max_local_rows = rows_per_block(weights.sparkSession)
     fits = f"size_bytes <= {budget} or row_count = 1"
     while True:
         oversized = pieces.where(f"not ({fits})")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_bound
 from lockstep.operators.changes import barriers, between, changes_of, last_changes, not_in_ledger, transactions
-from lockstep.operators.ordered import scan, sum_before, with_counter_blocks
+from lockstep.operators.ordered import scan, sum_before
 from lockstep.sources.replica import Replica
 from lockstep.workspace import stage
 
@@ -73,7 +73,7 @@ def summarize_versions(spark: SparkSession, path: str, column: str) -> DataFrame
     events = stage(versions.unionByName(steps, allowMissingColumns=True))
     totals = {name: sum_before(f"{name}_change") for name in ("row_count", "total", "ledger_count")}
     return (
-        scan(with_counter_blocks(events, "step"), "step", "version", within=["base"], **totals)
+        scan(events, "step", "version", within=["base"], **totals)
         .where("version is not null")
         .select("version", "next_offset", *totals, "last_lsn")
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lockstep.model import Job, Source, Table
-from lockstep.operators.changes import between, changes_of, last_changes, not_in_ledger, transactions
+from lockstep.operators.changes import between, changes_of, flag_new, last_changes, not_in_ledger, transactions
 from lockstep.operators.log import Log, first_faults, first_offset, require_history
 from lockstep.plans.capture import CapturedLog, capture
 from lockstep.sources.jdbc import Database, RelationalReplica
@@ -53,7 +54,8 @@ def read_until_fault(replica: Replica, log: Log, check_replays: bool = True) ->
     job = replica.job
     checked = changes = between(log.changes(replica.table), job.next_offset, None)
     if not check_replays:
-        checked = changes_of(changes, not_in_ledger(transactions(changes), replica.ledger))
+        fresh = not_in_ledger(stage(transactions(changes)), replica.ledger)
+        checked = flag_new(changes, fresh).withColumn("rule", F.expr("if(is_new, rule, null)"))
     [fault] = first_faults(log.hazards(checked), [job])
     if fault:
         logger.warning("job %s stopped: %s", job.job_id, fault)

@@ -53,13 +53,12 @@ def stream_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     assembled = _run(tables, tables.records, Version.latest(spark, tables.output("transactions")), Assemble)
     return (
-        assembled.read("fragments")
-        .selectExpr("*", "array_size(array_compact(changes.Row)) as rows")
-        .groupBy("final_offset", "first_offset", "generation", "lsn")
+        assembled.read("changes")
+        .groupBy(F.col("log_offset").alias("final_offset"), "first_offset", "generation", "lsn")
         .agg(
-            F.expr("int(count(*)) as fragment_count"),
-            F.expr("sum(rows) as row_count"),
-            F.expr("sum(change_count - rows) as marker_count"),
+            F.expr("int(max(log_offset - first_offset) + 1) as fragment_count"),
+            F.expr("count(schema_id) as row_count"),
+            F.expr("count_if(schema_id is null) as marker_count"),
         )
     )
 

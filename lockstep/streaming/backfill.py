@@ -9,7 +9,7 @@ from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.operators.changes import LOG_ORDER
 from lockstep.operators.chunks import RANGE
 from lockstep.operators.manifests import COMPLETED
-from lockstep.operators.ordered import max_before, scan, sum_before, with_blocks
+from lockstep.operators.ordered import max_before, scan, sum_before
 from lockstep.operators.windows import WINDOW, candidates, reconcile, touched_keys
 from lockstep.plans.backfill import with_chunks
 from lockstep.plans.replicate import admit
@@ -106,7 +106,7 @@ def frontier_history(ranges: DataFrame) -> DataFrame:
     The frontier passes a range once it and all ranges before it have finished.
     """
     finished = f"coalesce(log_offset, {MAX_KEY})"
-    ordered = scan(with_blocks(ranges, "chunk_min"), *RANGE, slowest_before=max_before(finished))
+    ordered = scan(ranges, *RANGE, slowest_before=max_before(finished))
     events = stage(
         ordered.selectExpr(f"stack(2, log_offset, 1, null, greatest({finished}, slowest_before), 0, chunk_max) as (log_offset, done, passed)")
         .groupBy("log_offset")
@@ -114,7 +114,7 @@ def frontier_history(ranges: DataFrame) -> DataFrame:
         .where("log_offset is not null and done > 0")
     )
     return scan(
-        with_blocks(events, "log_offset"), "log_offset", done_before=sum_before("done"), passed_before=max_before("passed")
+        events, "log_offset", done_before=sum_before("done"), passed_before=max_before("passed")
     ).selectExpr(
         "log_offset", "done_before + done as done_count", f"greatest(passed_before, passed, {MIN_KEY}) as completed_through"
     )

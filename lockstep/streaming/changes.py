@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.operators.changes import TRANSACTION, changes_of
+from lockstep.operators.changes import changes_of, flag_new
 from lockstep.sources.versions import Version
 from lockstep.streaming.consumer import Consumer, record_new_transactions, with_carried
 
@@ -31,11 +31,11 @@ class MinuteCounters(Consumer[Version]):
         counters = {
             **{f"{op}s": f"is_new and key is not null and op = '{op}'" for op in ("insert", "update", "delete")},
             "markers": "is_new and marker_kind is not null",
-            "replayed": "is_new is null",
+            "replayed": "not is_new",
         }
         minute = f"timestamp_micros(unix_micros(appended_at) - pmod(unix_micros(appended_at), {_MINUTE_MICROS}))"
         counted = (
-            batch.join(fresh.selectExpr(*TRANSACTION, "log_offset", "true as is_new"), [*TRANSACTION, "log_offset"], "left")
+            flag_new(batch, fresh)
             .selectExpr(
                 f"{minute} as minute_start",
                 *(f"if({condition}, 1L, 0L) as {name}" for name, condition in counters.items()),

@@ -31,7 +31,7 @@ class Capture(Consumer[CapturedLog]):
 
 
 class Assemble(Consumer[Version]):
-    """Writes the ``fragments`` of complete transactions, and bad records to a ``quarantine``.
+    """Writes the ``changes`` of complete transactions, and bad records to a ``quarantine``.
 
     The records of the last run stay ``pending``, because its final fragment may be yet to come.
     """
@@ -39,12 +39,13 @@ class Assemble(Consumer[Version]):
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
         records = with_carried(state, "pending", batch)
         log = Log.decode(records)
-        orphans = records.join(log.orphans, "log_offset").selectExpr("log_offset", "'orphan' as rule", "record_value")
-        fragments, quarantine = log.fragments, rejected_records(log.envelopes).union(orphans)
+        orphans = records.join(log.findings.where("finding = 'orphan'"), "log_offset")
+        changes = log.raw_changes
+        quarantine = rejected_records(log.envelopes).union(orphans.select("log_offset", "finding", "record_value"))
         if (seen := state.facts.get("seen_through")) is not None:
-            fragments, quarantine = fragments.where(f"final_offset > {seen}"), quarantine.where(f"log_offset > {seen}")
+            changes, quarantine = changes.where(f"log_offset > {seen}"), quarantine.where(f"log_offset > {seen}")
         pending = records if last_position is None else _from_run_start(records, last_position + 1)
-        return state.append(fragments=fragments, quarantine=quarantine).replace(pending=pending)
+        return state.append(changes=changes, quarantine=quarantine).replace(pending=pending)
 
 
 class Apply(Consumer[Replica]):
@@ -67,8 +68,9 @@ class Apply(Consumer[Replica]):
             return state.append(pending=batch)
         records = with_carried(state, "pending", batch)
         end = last_position + 1 if self.gate is None else min(last_position + 1, self.gate)
-        applied = apply_changes(*read_until_fault(state, Log.decode(records, state.job.next_offset, end)))
-        return applied if applied.fault else applied.replace(pending=_from_run_start(records, end)).note(read_until=end)
+        if end > state.job.next_offset:
+            state = apply_changes(*read_until_fault(state, Log.decode(records, end=end)))
+        return state if state.fault else state.replace(pending=_from_run_start(records, end)).note(read_until=end)
 
     def release(self) -> None:
         """Apply the records that an earlier gate held back, without waiting for a new batch."""

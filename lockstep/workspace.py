@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ROWS_PER_BLOCK = "spark.lockstep.rowsPerBlock"
+
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -134,6 +136,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def rows_per_block(spark: SparkSession) -> int:
+    """How many rows one task may order or gather by itself. Operators split anything larger."""
+    return int(spark.conf.get(ROWS_PER_BLOCK, "200000"))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of few files or one broker partition."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
