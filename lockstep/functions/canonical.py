@@ -74,7 +74,9 @@ def _render_float(value: str, plain_below: float) -> str:
     """Respell Java's ``1.0E20`` as ``1e+20`` and its ``1.0E7`` as ``10000000``."""
     text = f"string({value})"
     plain = rf"regexp_replace(string(cast({text} as decimal(38, 22))), r'\.?0+$', '')"
-    signed = f"replace(replace(replace({text}, '.0E', 'E'), 'E', 'e+'), '+-', '-')"
+    # Java turns to exponents only from ten million on, which is one digit late for a float4.
+    scientific = rf"regexp_replace({text}, r'^(-?[0-9])([0-9]{{6}})\.([0-9]+)$', '$1.$2$3E6')"
+    signed = rf"replace(regexp_replace({scientific}, r'\.?0*E', 'e+'), '+-', '-')"
     return rf"""case
         when {value} = 0 then replace({text}, '.0', '')
         when abs(double({text})) >= 1e-4 and abs({value}) < {plain_below} then {plain}

@@ -29,4 +29,4 @@ def cell_text(cell: str) -> str:
 
 def text_bytes(image: str) -> str:
     """The UTF-8 size of all texts in an image, 0 if there is none."""
-    return f"coalesce(aggregate({image}.text, 0L, (total, text) -> total + coalesce(octet_length(text), 0)), 0)"
+    return f"bigint(octet_length(concat_ws('', {image}.text)))"

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_rule
-from lockstep.model import Table
+from lockstep.model import MIN_KEY, Table
 from lockstep.operators.ordered import Blocks, first_after, scan
+from lockstep.operators.skew import salted_join
 from lockstep.workspace import stage
 
 MARKER_COLUMNS = ("marker_id", "marker_kind", "job_id", "attempt", "chunk_min", "chunk_max")
@@ -28,54 +29,53 @@ def keyed(frame: DataFrame, table: Table) -> DataFrame:
     return frame.select(*others, F.col(table.key).alias("key"), F.struct(*table.names).alias("row"))
 
 
-def flag_replays(changes: DataFrame) -> DataFrame:
-    """Add ``is_replay``: whether the change's transaction came at a smaller offset.
-
-    Only transactions that came more than once take part in the join, so it stays small.
-    """
-    redelivered = stage(
-        changes.groupBy(*TRANSACTION)
-        .agg(F.expr("min(log_offset) as _first"), F.expr("max(log_offset) as _last"))
-        .where("_last > _first")
-        .drop("_last")
-    )
-    return changes.join(redelivered, TRANSACTION, "left").selectExpr(
-        *changes.columns, "coalesce(log_offset > _first, false) as is_replay"
-    )
-
-
-def drop_replays(changes: DataFrame) -> DataFrame:
-    """Keep the first delivery of each transaction."""
-    return flag_replays(changes).where("not is_replay").drop("is_replay")
-
-
 def transactions(changes: DataFrame) -> DataFrame:
     """One row per transaction, with the ``log_offset`` and ``last_seq`` of its first delivery."""
     return (
         changes.groupBy(*TRANSACTION)
-        .agg(F.expr("min(struct(log_offset, ~seq as reversed, xid)) as first"), F.expr("max(log_offset) as last_offset"))
-        .selectExpr(*TRANSACTION, "first.xid", "first.log_offset", "~first.reversed as last_seq", "last_offset")
+        .agg(
+            F.expr("min(log_offset) as log_offset"),
+            F.expr("max(log_offset) as last_offset"),
+            F.expr("min(struct(log_offset, ~seq as reversed, xid)) as first"),
+        )
+        .selectExpr(*TRANSACTION, "first.xid", "log_offset", "~first.reversed as last_seq", "last_offset")
     )
 
 
-def not_in_ledger(delivered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The transactions of ``delivered`` that ``ledger`` does not hold.
+def find_repeats(delivered: DataFrame, ledger: DataFrame | None = None, start: int = MIN_KEY) -> DataFrame:
+    """Stage those of the ``transactions`` that have a delivery to skip.
 
-    The ledger is first narrowed to those transactions. When they are few, as in a micro-batch,
-    the ever-growing ledger is then scanned but never shuffled.
+    ``new_at`` is the offset of the one delivery that counts. It is null if the transaction first
+    came before ``start`` or is in ``ledger``. Repeats are usually few, so joining the changes to
+    them takes no shuffle; and for a small batch the ever-growing ledger is only scanned.
     """
-    return delivered.join(ledger.join(delivered, TRANSACTION, "left_semi"), TRANSACTION, "left_anti")
+    repeats = delivered.where(f"last_offset > log_offset or log_offset < {start}").selectExpr(
+        *TRANSACTION, f"if(log_offset < {start}, null, log_offset) as new_at"
+    )
+    if ledger is not None:
+        applied = ledger.join(delivered, TRANSACTION, "left_semi").selectExpr(*TRANSACTION, "null")
+        repeats = repeats.union(applied).groupBy(*TRANSACTION).agg(F.expr("if(count(*) = 1, max(new_at), null) as new_at"))
+    return stage(repeats)
+
 
+def flag_new(changes: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether the change is in the delivery of its transaction that counts."""
+    joined = salted_join(changes, repeats.selectExpr("*", "true as repeats"), TRANSACTION, ["log_offset", "seq"], "left")
+    return joined.selectExpr(*changes.columns, "repeats is null or log_offset <=> new_at as is_new")
 
-def changes_of(changes: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The changes in the first delivery of the given ``transactions``."""
-    return changes.join(delivered, [*TRANSACTION, "log_offset"], "left_semi")
 
+def keep_new(changes: DataFrame, repeats: DataFrame) -> DataFrame:
+    return flag_new(changes, repeats).where("is_new").drop("is_new")
 
-def flag_new(changes: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether ``changes_of`` would keep the change."""
-    keys = [*TRANSACTION, "log_offset"]
-    return changes.join(delivered.selectExpr(*keys, "true as is_new"), keys, "left").fillna(False, ["is_new"])
+
+def new_transactions(delivered: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The ``transactions`` of which one delivery counts: what a ledger has to add."""
+    return delivered.join(repeats.where("new_at is null"), TRANSACTION, "left_anti")
+
+
+def drop_replays(changes: DataFrame) -> DataFrame:
+    """Keep the first delivery of each transaction."""
+    return keep_new(changes, find_repeats(transactions(changes)))
 
 
 def classify_deliveries(changes: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def classify_deliveries(changes: DataFrame, ledger: DataFrame) -> DataFrame:
         .join(ledger.selectExpr(*TRANSACTION, "true as in_ledger"), TRANSACTION, "left")
     )
     verdict = first_rule({"replay": "log_offset > first_offset", "applied": "in_ledger"}, otherwise="new")
-    return deliveries.join(firsts, TRANSACTION).selectExpr(
+    return salted_join(deliveries, firsts, TRANSACTION, ["log_offset"], like=changes).selectExpr(
         "log_offset", *TRANSACTION, "xid", "first_offset", "change_count", f"{verdict} as verdict"
     )
 
@@ -145,10 +145,10 @@ def replay_damage(changes: DataFrame) -> DataFrame:
         "stale_overwrite": "not correct.deletes and correct.row != naive.row",
     }
     return (
-        flag_replays(changes)
+        flag_new(changes, find_repeats(transactions(changes)))
         .where(IS_ROW_CHANGE)
         .groupBy("key")
-        .agg(F.expr(f"max({change}) filter (where not is_replay) as correct"), F.expr(f"max({change}) as naive"))
+        .agg(F.expr(f"max({change}) filter (where is_new) as correct"), F.expr(f"max({change}) as naive"))
         .selectExpr(
             "key",
             f"{first_rule(harms)} as harm",

@@ -9,7 +9,7 @@ from lockstep.functions import envelope
 from lockstep.functions.canonical import render_text
 from lockstep.model import Source, Table
 from lockstep.operators.changes import IS_ROW_CHANGE, MARKER_COLUMNS
-from lockstep.operators.messages import image_marker, image_value
+from lockstep.operators.messages import image_value
 from lockstep.operators.ordered import Blocks, CounterBlocks, scan, sum_before
 from lockstep.operators.packing import pack, summarize_fragments
 from lockstep.workspace import spread, stage
@@ -95,7 +95,7 @@ def encode_messages(inspected: DataFrame, table: Table, source: Source) -> DataF
                 "xid": F.expr("coalesce(begin_xid, 0)"),
             }
         )
-        .selectExpr("*", "msg_type as op", f"if(is_marker, null, {row}) as row", f"if(is_marker, {image_marker()}, null) as marker")
+        .selectExpr("*", "msg_type as op", f"if(is_marker, null, {row}) as row")
         .selectExpr("*", f"if(commit_no is null, null, {envelope.encode_change('row', 'marker')}) as change")
         .selectExpr(
             "*",

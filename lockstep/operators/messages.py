@@ -98,12 +98,23 @@ def check_relations(messages: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def describe_messages(messages: DataFrame, table: Table, blocks: Blocks | None = None) -> DataFrame:
+def _with_digest(messages: DataFrame, table: Table) -> DataFrame:
+    return messages.selectExpr(
+        "*",
+        f"""if(msg_type = 'relation', struct(
+            msg_no, relation.schema_name, relation.table_name,
+            array_size(relation.cols) as column_count, {_relation_verdict(table)} as verdict), null) as digest""",
+    )
+
+
+def _carry_digests(messages: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    in_force = last_before("if(relation_id is null, null, digest)")
+    return scan(messages, "msg_no", within=["relation_id"], blocks=blocks, described=in_force)
+
+
+def describe_messages(messages: DataFrame, table: Table) -> DataFrame:
     """Add ``described``: a digest of the latest earlier description of each message's relation."""
-    description = f"""if(msg_type = 'relation' and relation_id is not null, struct(
-        msg_no, relation.schema_name, relation.table_name,
-        array_size(relation.cols) as column_count, {_relation_verdict(table)} as verdict), null)"""
-    return scan(messages, "msg_no", within=["relation_id"], blocks=blocks, described=last_before(description))
+    return _carry_digests(_with_digest(messages, table))
 
 
 def descriptions_in_force(messages: DataFrame) -> DataFrame:
@@ -122,7 +133,7 @@ def image_value(field: Field, index: int) -> str:
     return parse_text(text, LongType()) if field.is_integer else text
 
 
-def image_marker() -> str:
+def _image_marker() -> str:
     """SQL for the marker in ``image``. A deleted marker keeps only its id."""
     fields = (
         f"if({index} = 0 or msg_type != 'delete', {image_value(MARKER_FIELDS[index], index)}, null) as {name}"
@@ -139,29 +150,56 @@ def _has_bad_integer(fields: tuple[Field, ...]) -> str:
     )
 
 
-def decode_messages(messages: DataFrame, table: Table, blocks: Blocks | None = None) -> DataFrame:
-    """Add each row message's ``image`` and ``is_marker``, and ``row_rule`` if it is undecodable."""
+def _judge_rows(messages: DataFrame, table: Table) -> DataFrame:
+    """Judge each row message both as data and as a marker, before it is known which it is.
+
+    One of the two fails at once on its width. In return the cells need not be shuffled with the
+    stream, unless a later step asks for the ``image``.
+    """
     key = table.key_index
-    rules = {
-        "no_relation": "not described.verdict <=> 'ok'",
-        "key_only": "not is_marker and msg_type != 'insert' and old_kind = 'K'",
-        "width": """not (array_size(image) <=> described.column_count
-            or is_marker and msg_type = 'delete' and array_size(image) <=> 1)""",
-        "cell": f"exists(image, cell -> not {is_readable('cell')})",
-        "integer": f"if(is_marker, {_has_bad_integer(MARKER_FIELDS)}, {_has_bad_integer(table.fields)})",
-        "key_change": f"""not is_marker and msg_type = 'update' and old_cells is not null
+    unreadable = f"exists(image, cell -> not {is_readable('cell')})"
+    oversized = f"{text_bytes('image')} > {MAX_WRITE_BYTES}"
+    as_data = {
+        "key_only": "msg_type != 'insert' and old_kind = 'K'",
+        "width": f"not array_size(image) <=> {len(table.fields)}",
+        "cell": unreadable,
+        "integer": _has_bad_integer(table.fields),
+        "key_change": f"""msg_type = 'update' and old_cells is not null
             and not get(old_cells, {key}).text <=> get(image, {key}).text""",
-        "marker_field": f"""is_marker
-            and array_contains(slice(image.tag, 1, if(msg_type = 'delete', 1, {len(_MARKER_NAMES)})), 'n')""",
-        "oversized": f"{text_bytes('image')} > {MAX_WRITE_BYTES}",
+        "oversized": oversized,
+    }
+    as_marker = {
+        "width": f"not (array_size(image) <=> {len(MARKER_FIELDS)} or msg_type = 'delete' and array_size(image) <=> 1)",
+        "cell": unreadable,
+        "integer": _has_bad_integer(MARKER_FIELDS),
+        "marker_field": f"array_contains(slice(image.tag, 1, if(msg_type = 'delete', 1, {len(_MARKER_NAMES)})), 'n')",
+        "oversized": oversized,
     }
     return (
-        describe_messages(messages, table, blocks)
-        .selectExpr("*", f"{IMAGE} as image", f"described.table_name <=> '{MARKER_TABLE}' as is_marker")
-        .selectExpr("*", f"if({IS_ROW}, {first_rule(rules)}, null) as row_rule")
+        _with_digest(messages, table)
+        .selectExpr("*", f"{IMAGE} as image")
+        .selectExpr(
+            "*",
+            f"{first_rule(as_data)} as data_rule",
+            f"{first_rule(as_marker)} as marker_rule",
+            f"if({as_marker['width']}, null, {_image_marker()}) as marker",
+        )
+    )
+
+
+def _settle_rules(described: DataFrame) -> DataFrame:
+    is_marker = f"described.table_name <=> '{MARKER_TABLE}'"
+    rule = f"if(described.verdict <=> 'ok', if({is_marker}, marker_rule, data_rule), 'no_relation')"
+    return described.selectExpr(
+        "* except (data_rule, marker_rule)", f"{is_marker} as is_marker", f"if({IS_ROW}, {rule}, null) as row_rule"
     )
 
 
+def decode_messages(messages: DataFrame, table: Table) -> DataFrame:
+    """Add each row message's ``image``, its ``marker`` if it ``is_marker``, and any ``row_rule`` it breaks."""
+    return _settle_rules(_carry_digests(_judge_rows(messages, table)))
+
+
 def inspect_messages(messages: DataFrame, table: Table, max_rows: int = MAX_TRANSACTION_ROWS) -> DataFrame:
     """Frame and decode the stream, and name what is wrong with each message.
 
@@ -172,12 +210,12 @@ def inspect_messages(messages: DataFrame, table: Table, max_rows: int = MAX_TRAN
         when {IS_ROW} then coalesce(row_rule, if(seq >= {max_rows}, 'too_many_rows', null))
         when msg_type not in ('begin', 'commit', 'relation') then 'unsupported'
     end"""
-    drift = f"if(msg_type = 'relation', nullif({_relation_verdict(table)}, 'ok'), null)"
     blocks = Blocks.of(messages, "msg_no")
+    framed = frame_messages(_judge_rows(messages, table), blocks)
     return (
-        decode_messages(frame_messages(messages, blocks), table, blocks)
+        _settle_rules(_carry_digests(framed, blocks))
         .selectExpr("*", f"{operation_rule} as operation_rule")
-        .selectExpr("*", f"coalesce(framing_rule, operation_rule, {drift}) as fault")
+        .selectExpr("*", "coalesce(framing_rule, operation_rule, nullif(digest.verdict, 'ok')) as fault")
     )
 
 
@@ -192,7 +230,7 @@ def named_cells(decoded: DataFrame, table: Table) -> DataFrame:
 def committed_markers(inspected: DataFrame) -> DataFrame:
     """The decodable rows of the marker table that lie in a transaction."""
     return inspected.where("commit_no is not null and is_marker and row_rule is null").selectExpr(
-        "msg_no", "lsn", "msg_type as op", f"{image_marker()} as marker"
+        "msg_no", "lsn", "msg_type as op", "marker"
     )
 
 

@@ -13,7 +13,7 @@ from lockstep.workspace import stage
 
 def _count_survivors(changes: DataFrame, scans: DataFrame, windows: DataFrame, *per: str) -> DataFrame:
     return (
-        flag_evictions(changes, candidates(scans.drop("row"), windows))
+        flag_evictions(changes, candidates(scans, windows))
         .groupBy(*per)
         .agg(F.expr("count(*) as candidates"), F.expr("count_if(not evicted) as survivors"))
     )

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from lockstep.operators.manifests import COMPLETED
 from lockstep.operators.windows import IN_RANGE, WINDOW
 
+# How many of a job's latest chunks a size suggestion looks at, and how many it needs.
+_RECENT_CHUNKS = 32
+_WARM_UP_CHUNKS = 3
+
 
 def timed_chunks(manifest: DataFrame, scans: DataFrame) -> DataFrame:
     """The completed, non-empty chunks with their ``row_count`` and the ``seconds`` they took."""
@@ -21,7 +25,12 @@ def timed_chunks(manifest: DataFrame, scans: DataFrame) -> DataFrame:
     return (
         manifest.where(f"{COMPLETED} and updated_at > lease_start")
         .join(counts, WINDOW)
-        .selectExpr(*WINDOW, "row_count", "(unix_micros(updated_at) - unix_micros(lease_start)) / 1e6 as seconds")
+        .selectExpr(
+            *WINDOW,
+            "row_count",
+            "(unix_micros(updated_at) - unix_micros(lease_start)) / 1e6 as seconds",
+            "updated_at as finished_at",
+        )
     )
 
 
@@ -44,3 +53,24 @@ class ScanCost:
 
     def seconds(self, row_count: Column) -> Column:
         return F.lit(self.per_chunk).cast("double") + F.lit(self.per_row).cast("double") * row_count
+
+
+def suggest_chunk_rows(examples: DataFrame, target_seconds: float, smallest: int, largest: int) -> DataFrame:
+    """Per job, the chunk size that would bring its latest ``timed_chunks`` to ``target_seconds``.
+
+    The median of recent chunks follows the current load and ignores outliers. To keep the size
+    from swinging, it stays put until a few chunks are timed and at most halves or doubles.
+    """
+    recency = "row_number() over (partition by job_id order by finished_at desc, attempt, chunk_min, chunk_max)"
+    factor = f"if(chunks < {_WARM_UP_CHUNKS}, 1, least(2, greatest(0.5, double({target_seconds}) / median_seconds)))"
+    return (
+        examples.selectExpr("*", f"{recency} as recency")
+        .where(f"recency <= {_RECENT_CHUNKS}")
+        .groupBy("job_id")
+        .agg(
+            F.expr("count(*) as chunks"),
+            F.expr("median(row_count) as median_rows"),
+            F.expr("median(seconds) as median_seconds"),
+        )
+        .selectExpr("*", f"least({largest}, greatest({smallest}, floor(median_rows * {factor}))) as suggested_rows")
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lockstep.operators.chunks import RANGE
 from lockstep.operators.ranges import join_ranges
+from lockstep.operators.skew import salted_join
 from lockstep.workspace import rows_per_block, stage
 
 # Two overlapping chunks may share a half, so a piece also remembers the chunk it came from.
@@ -38,13 +39,13 @@ def split_oversized(weights: DataFrame, chunks: DataFrame, budget: int) -> DataF
     fits = f"size_bytes <= {budget} or row_count = 1"
     while True:
         oversized = pieces.where(f"not ({fits})")
-        small = members.join(oversized.where(f"row_count <= {max_local_rows}"), _PIECE, "left_semi")
-        finished += [pieces.where(fits).select(*_SIZED), _finish_in_memory(small, budget)]
-        large = oversized.where(f"row_count > {max_local_rows}")
+        small, large = (oversized.where(f"row_count {side} {max_local_rows}") for side in ("<=", ">"))
+        in_memory = _finish_in_memory(salted_join(members, small, _PIECE, spread_by=["key"]), budget)
+        finished += [pieces.where(fits).select(*_SIZED), in_memory]
         if large.isEmpty():
             return reduce(DataFrame.union, finished).distinct()
         members = stage(
-            members.join(large, _PIECE).selectExpr(
+            salted_join(members, large, _PIECE, spread_by=["key"]).selectExpr(
                 "if(key <= middle, chunk_min, middle + 1) as chunk_min",
                 "if(key <= middle, middle, chunk_max) as chunk_max",
                 *("key", "bytes", "origin"),

@@ -2,32 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.model import MAX_KEY
-from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, TRANSACTION, barriers, changes_per_offset
+from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, TRANSACTION, barriers, distinct_row_changes
 from lockstep.operators.ranges import sum_over_ranges
 from lockstep.workspace import stage
 
 
-def hot_keys(changes: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every key with at least ``share`` of all keyed rows, and none with less than half of that.
-
-    One pass with a frequent-items sketch, so no key is shuffled and there are at most
-    ``2 / share`` rows. The sketch is sized to err by less than an eighth of ``share``.
-    """
-    sketch = f"approx_top_k(key, {math.ceil(2 / share)}, {math.ceil(28 / share)})"
-    return (
-        changes.where("key is not null")
-        .selectExpr(f"{sketch} as top", "count(*) as total_changes")
-        .selectExpr("inline(top) as (key, approx_changes)", "total_changes")
-        .where(f"approx_changes >= {0.75 * share} * total_changes")
-    )
-
-
 def traffic_since_barriers(changes: DataFrame) -> DataFrame:
     """For each named barrier, the row changes and the distinct keys written from its gate on.
 
@@ -37,9 +20,11 @@ def traffic_since_barriers(changes: DataFrame) -> DataFrame:
     gates = barriers(changes).where("marker_id is not null").selectExpr("marker_id", "gate", f"{MAX_KEY} as log_end")
     last_writes = changes.where(IS_ROW_CHANGE).groupBy("key").agg(F.expr("max(log_offset) as log_offset"))
     weights = (
-        changes_per_offset(changes)
-        .selectExpr("log_offset", "count as changes", "0 as keys")
+        distinct_row_changes(changes)
+        .selectExpr("log_offset", "1 as changes", "0 as keys")
         .union(last_writes.selectExpr("log_offset", "0", "1"))
+        .groupBy("log_offset")
+        .agg(F.expr("sum(changes) as changes"), F.expr("sum(keys) as keys"))
     )
     return sum_over_ranges(
         stage(weights), "log_offset", gates, "gate", "log_end", change_count="changes", key_count="keys"

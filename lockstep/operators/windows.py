@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lockstep.functions.rules import first_rule
 from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, distinct_row_changes
 from lockstep.operators.ranges import join_ranges
-from lockstep.operators.traffic import hot_keys
-from lockstep.workspace import parallelism, stage
+from lockstep.operators.skew import salted_join
+from lockstep.workspace import stage
 
 WINDOW = ["job_id", "attempt", "chunk_min", "chunk_max"]
 SPAN = ["low_offset", "high_offset"]
@@ -54,19 +54,13 @@ def completed_windows(windows: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def candidates(scans: DataFrame, windows: DataFrame) -> DataFrame:
     """The scanned rows inside the range of one of ``windows``, with its offsets. Copies stay in."""
-    return scans.where(IN_RANGE).join(windows.select(*WINDOW, *SPAN), WINDOW)
+    return salted_join(scans.where(IN_RANGE), windows.select(*WINDOW, *SPAN), WINDOW, spread_by=["key"])
 
 
 def _changes_during(changes: DataFrame, watched: DataFrame, *columns: str) -> DataFrame:
-    """Join each ``watched`` key of a window to the distinct changes made to it in that window.
-
-    The changes of a hot key are dealt out over all tasks, and only its few windows are copied.
-    """
-    hot = [row.key for row in hot_keys(changes).collect()]
-    ways = F.when(F.col("key").isin(hot), parallelism(changes.sparkSession)).otherwise(1)
-    dealt = distinct_row_changes(changes, *columns).withColumn("salt", F.pmod(F.hash("log_offset", "seq"), ways))
-    copied = watched.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, ["key", "salt"]).where(
+    """Join each ``watched`` key of a window to the distinct changes made to it in that window."""
+    distinct = distinct_row_changes(changes, *columns)
+    return salted_join(distinct, watched, ["key"], spread_by=["log_offset", "seq"], like=changes).where(
         "log_offset >= low_offset and (high_offset is null or log_offset <= high_offset)"
     )
 
@@ -86,9 +80,10 @@ def flag_evictions(changes: DataFrame, scanned: DataFrame) -> DataFrame:
     """Each of the ``candidates`` once, ``evicted`` if a change touched it in its window."""
     evictions = _changes_during(changes, scanned.select(*WINDOW, *SPAN, "key").distinct())
     return (
-        scanned.distinct()
-        .join(evictions.selectExpr(*WINDOW, "key", "true as evicted").distinct(), [*WINDOW, "key"], "left")
-        .fillna(False, ["evicted"])
+        scanned.selectExpr("*", "false as evicted")
+        .unionByName(evictions.selectExpr(*WINDOW, *SPAN, "key", "true as evicted"), allowMissingColumns=True)
+        .groupBy("key", *WINDOW, *SPAN)
+        .agg(F.expr("max(row) as row"), F.expr("bool_or(evicted) as evicted"))
     )
 
 
@@ -136,7 +131,7 @@ def stage_candidates(
     if staged is not None:
         kept = staged.join(completed, WINDOW, "left_anti").selectExpr("*", "false as is_new")
         entries = entries.unionByName(kept)
-    return entries.groupBy(*WINDOW, "key").agg(F.expr("max_by(row, is_new) as row"), F.expr("bool_or(evicted) as evicted"))
+    return entries.groupBy("key", *WINDOW).agg(F.expr("max_by(row, is_new) as row"), F.expr("bool_or(evicted) as evicted"))
 
 
 def races(changes: DataFrame, scanned: DataFrame) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_bound
-from lockstep.operators.changes import barriers, between, changes_of, last_changes, not_in_ledger, transactions
+from lockstep.operators.changes import barriers, between, find_repeats, keep_new, last_changes, new_transactions, transactions
 from lockstep.operators.ordered import scan, sum_before
 from lockstep.sources.replica import Replica
 from lockstep.workspace import stage
 
 # How many versions share one pass over the changes, and so how many gates are fetched at a time.
-VERSIONS_PER_PASS = 256
+VERSIONS_PER_PASS = 64
+
+# Versions are published here far more often than they are read, so edits may pile up for longer.
+_FOLD_AFTER = 512
 
 _SUM = "decimal(38, 0)"
 
@@ -25,20 +28,22 @@ def publish_at_barriers(replica: Replica, changes: DataFrame, versions_per_pass:
 
     Each version holds exactly the changes below its offset, so a restart goes on from the last.
     """
-    replica = replica.publish()
-    delivered = stage(transactions(changes))
-    fresh = stage(not_in_ledger(between(delivered, replica.job.next_offset, None), replica.ledger))
+    replica, start = replica.publish(), replica.job.next_offset
+    delivered = stage(transactions(changes).where(f"last_offset >= {start}"))
+    repeats = find_repeats(delivered, replica.ledger, start)
+    fresh, entries = keep_new(changes, repeats), new_transactions(delivered, repeats)
     gates = stage(barriers(changes).select("gate").union(delivered.selectExpr("max(last_offset) + 1")).distinct())
     while ahead := gates.where(f"gate > {replica.job.next_offset}").orderBy("gate").take(versions_per_pass):
-        replica = _publish_pass(replica, changes, fresh, [row.gate for row in ahead])
+        replica = _publish_pass(replica, fresh, entries, [row.gate for row in ahead])
     return replica
 
 
-def _publish_pass(replica: Replica, changes: DataFrame, fresh: DataFrame, gates: list[int]) -> Replica:
-    step = F.expr(f"bigint({first_bound('log_offset + 1', gates, start=replica.step + 1)})")
-    entries = between(fresh, replica.job.next_offset, gates[-1]).withColumn("step", step)
-    applied = changes_of(between(changes, replica.job.next_offset, gates[-1]), entries).withColumn("step", step)
-    edits = replica.write_split("edits", last_changes(applied, "step").select("key", "op", "row", "step"), "step")
+def _publish_pass(replica: Replica, changes: DataFrame, entries: DataFrame, gates: list[int]) -> Replica:
+    step = F.expr(f"bigint({first_bound('log_offset', [gate - 1 for gate in gates], start=replica.step + 1)})")
+    changes, entries = (
+        between(logged, replica.job.next_offset, gates[-1]).withColumn("step", step) for logged in (changes, entries)
+    )
+    edits = replica.write_split("edits", last_changes(changes, "step").select("key", "op", "row", "step"), "step")
     ledgers = replica.write_split("ledger", entries.select(*replica.ledger.columns), "step")
     last_lsns = dict(entries.groupBy("step").agg(F.expr("max_by(lsn, struct(log_offset, last_seq))")).collect())
 
@@ -48,7 +53,7 @@ def _publish_pass(replica: Replica, changes: DataFrame, fresh: DataFrame, gates:
             replica = replica.with_edits(edits[replica.step])
         if replica.step in ledgers:
             replica = replica.append(ledger=ledgers[replica.step]).with_job(last_lsn=last_lsns[replica.step])
-        replica = replica.with_job(next_offset=gate).publish(fold_after=VERSIONS_PER_PASS)
+        replica = replica.with_job(next_offset=gate).publish(fold_after=_FOLD_AFTER)
     return replica
 
 

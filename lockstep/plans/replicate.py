@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.model import Job, Source, Table
-from lockstep.operators.changes import between, changes_of, flag_new, last_changes, not_in_ledger, transactions
+from lockstep.operators.changes import between, find_repeats, flag_new, keep_new, last_changes, new_transactions, transactions
 from lockstep.operators.log import Log, first_faults, first_offset, require_history
 from lockstep.plans.capture import CapturedLog, capture
 from lockstep.sources.jdbc import Database, RelationalReplica
@@ -26,7 +26,8 @@ def admit(replica: Replica, changes: DataFrame) -> tuple[Replica, DataFrame | No
     """
     start = replica.job.next_offset
     delivered = stage(transactions(changes).where(f"last_offset >= {start}"))
-    fresh = stage(not_in_ledger(between(delivered, start, None), replica.ledger))
+    repeats = find_repeats(delivered, replica.ledger, start)
+    fresh = new_transactions(delivered, repeats)
     last_offset, last_lsn = (
         delivered.select("last_offset")
         .unionByName(fresh.selectExpr("struct(log_offset, last_seq, lsn) as applied"), allowMissingColumns=True)
@@ -36,7 +37,7 @@ def admit(replica: Replica, changes: DataFrame) -> tuple[Replica, DataFrame | No
     if last_offset is None:
         return replica, None
     moved = replica.next_step().with_job(next_offset=last_offset + 1, last_lsn=last_lsn or replica.job.last_lsn)
-    return moved.with_ledger_entries(fresh), changes_of(between(changes, start, None), fresh)
+    return moved.with_ledger_entries(fresh), keep_new(between(changes, start, None), repeats)
 
 
 def apply_changes(replica: Replica, changes: DataFrame) -> Replica:
@@ -54,8 +55,8 @@ def read_until_fault(replica: Replica, log: Log, check_replays: bool = True) ->
     job = replica.job
     checked = changes = between(log.changes(replica.table), job.next_offset, None)
     if not check_replays:
-        fresh = not_in_ledger(stage(transactions(changes)), replica.ledger)
-        checked = flag_new(changes, fresh).withColumn("rule", F.expr("if(is_new, rule, null)"))
+        repeats = find_repeats(stage(transactions(changes)), replica.ledger)
+        checked = flag_new(changes, repeats).withColumn("rule", F.expr("if(is_new, rule, null)"))
     [fault] = first_faults(log.hazards(checked), [job])
     if fault:
         logger.warning("job %s stopped: %s", job.job_id, fault)

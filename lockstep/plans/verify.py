@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.errors import HistoryLost, NotReady, VerificationFailed
-from lockstep.operators.changes import IS_ROW_CHANGE, between, changes_of, not_in_ledger, transactions
+from lockstep.operators.changes import IS_ROW_CHANGE, between, find_repeats, keep_new, last_changes, transactions
 from lockstep.operators.compare import differences, repair_edits
 from lockstep.operators.log import Log, first_faults, require_history
 from lockstep.operators.merge import apply_edits
 from lockstep.plans.backfill import is_backfilled
-from lockstep.plans.replicate import apply_changes, read_until_fault
+from lockstep.plans.replicate import admit, read_until_fault
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
 from lockstep.workspace import stage
@@ -61,7 +61,8 @@ def held_at(replica: Replica, log: Log, gate: int) -> Replica:
     """The unpublished state of a job that has applied exactly the log below a reachable ``gate``."""
     if replica.job.next_offset >= gate:
         return replica
-    return apply_changes(replica, between(log.changes(replica.table), replica.job.next_offset, gate))
+    moved, fresh = admit(replica, between(log.changes(replica.table), replica.job.next_offset, gate))
+    return moved if fresh is None else moved.with_edits(stage(last_changes(fresh)))
 
 
 def verify_at_gate(replica: Replica, log: Log, gate: int | None, frozen: DataFrame) -> Verification:
@@ -90,7 +91,7 @@ def pending_changes(replica: Replica, log: Log, gate: int | None) -> DataFrame:
         raise NotReady("the log lacks a barrier")
     _, readable = read_until_fault(replica, log)
     changes = between(readable, replica.job.next_offset, gate)
-    return changes_of(changes, not_in_ledger(stage(transactions(changes)), replica.ledger))
+    return keep_new(changes, find_repeats(stage(transactions(changes)), replica.ledger))
 
 
 def with_causes(found: DataFrame, pending: DataFrame) -> DataFrame:

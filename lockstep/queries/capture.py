@@ -13,6 +13,7 @@ from lockstep.operators import canonical, messages
 from lockstep.operators.log import Log
 from lockstep.operators.ordered import with_rank
 from lockstep.operators.packing import pack, summarize_fragments
+from lockstep.operators.skew import salted_join
 from lockstep.plans.capture import capture
 from lockstep.plans.replicate import replicate
 from lockstep.queries.warehouse import CAPTURE_SOURCE, WIDGETS, Warehouse
@@ -30,7 +31,7 @@ def capture_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Log.decode(capture(tables.messages, WIDGETS, CAPTURE_SOURCE, tables.output("log")).records)
     numbered = with_rank(log.envelopes.where("is_final").select("log_offset"), "log_offset", "tx_no")
     cells = f"transform(cells, c -> case c.Kind when {INT_CELL} then string(c.Int) when {TEXT_CELL} then c.Text end)"
-    return log.raw_changes.join(numbered, "log_offset").selectExpr(
+    return salted_join(log.raw_changes, numbered, ["log_offset"], spread_by=["seq"]).selectExpr(
         "tx_no", "seq", "lsn", "xid", "op", f"{cells} as cells", "marker_id", "log_offset"
     )
 
@@ -94,7 +95,7 @@ def fill_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that the log cannot represent, such as a truncate or a change of key."""
     inspected = messages.inspect_messages(Warehouse(spark, data_dir).messages, WIDGETS)
-    return stage(inspected.selectExpr("msg_no", "msg_type", "operation_rule as rule")).where("rule is not null")
+    return inspected.selectExpr("msg_no", "msg_type", "operation_rule as rule").where("rule is not null")
 
 
 def extract_markers(spark: SparkSession, data_dir: str) -> DataFrame:

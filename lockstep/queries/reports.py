@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lockstep.model import MIN_KEY
 from lockstep.operators import fleet, manifests, metrics, traffic
 from lockstep.operators.changes import drop_replays
+from lockstep.operators.chunks import MAX_SCAN_ROWS
 from lockstep.operators.log import Log
-from lockstep.operators.scan_cost import ScanCost, timed_chunks
+from lockstep.operators.scan_cost import ScanCost, suggest_chunk_rows, timed_chunks
+from lockstep.operators.skew import hot_values
 from lockstep.queries.warehouse import ACCOUNTS, ACCOUNTS_SOURCE, Warehouse
 from lockstep.workspace import stage
 
@@ -77,7 +79,7 @@ def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that take at least a five-hundredth of the write traffic, from a one-pass sketch."""
-    return traffic.hot_keys(Warehouse(spark, data_dir).archive).withColumnRenamed("key", "id")
+    return hot_values(Warehouse(spark, data_dir).archive, "key").toDF("id", "approx_changes", "total_changes")
 
 
 def approx_delta_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +98,11 @@ def fit_scan_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     examples = stage(timed_chunks(tables.manifests, tables.scans))
     cost = ScanCost.fit(examples.where("job_id != 'shadow'"))
-    return examples.where("job_id = 'shadow'").drop("job_id").withColumn("predicted_seconds", cost.seconds(F.col("row_count")))
+    held_out = examples.where("job_id = 'shadow'").drop("job_id", "finished_at")
+    return held_out.withColumn("predicted_seconds", cost.seconds(F.col("row_count")))
+
+
+def suggest_chunk_sizes(spark: SparkSession, data_dir: str, target_seconds: float = 1.0) -> DataFrame:
+    """The rows per chunk at which each job's scans would take about ``target_seconds``."""
+    tables = Warehouse(spark, data_dir)
+    return suggest_chunk_rows(timed_chunks(tables.manifests, tables.scans), target_seconds, 1, MAX_SCAN_ROWS)

@@ -121,3 +121,24 @@ FROM (SELECT marker_id, min(log_offset) + 1 AS gate FROM account_changes
 LEFT JOIN (SELECT DISTINCT log_offset, seq, id FROM account_changes WHERE op IN ('insert', 'update', 'delete')) c
   ON c.log_offset >= gate
 GROUP BY ALL"""
+
+TIMED_CHUNKS = f"""
+SELECT {CHUNK}, count(DISTINCT id) AS row_count, (epoch_us(updated_at) - epoch_us(lease_start)) / 1e6 AS seconds,
+       updated_at
+FROM job_chunks JOIN scanned_rows USING ({CHUNK})
+WHERE status = 'completed' AND updated_at > lease_start AND id BETWEEN chunk_min AND chunk_max GROUP BY ALL"""
+
+SUGGESTED_CHUNK_SIZES = f"""
+SELECT *, floor(least(1e6, greatest(1, median_rows * if(chunks < 3, 1, least(2, greatest(0.5, 1 / median_seconds))))))
+              ::BIGINT AS suggested_rows
+FROM (SELECT job_id, count(*) AS chunks, median(row_count) AS median_rows, median(seconds) AS median_seconds
+      FROM (FROM ({TIMED_CHUNKS})
+            QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY updated_at DESC, {CHUNK}) <= 32)
+      GROUP BY job_id)"""
+
+# Every delay that the latency percentiles are drawn from.
+APPLY_DELAYS = """
+SELECT applied_txs.job_id, epoch_us(applied_at) - epoch_us(appended_at) AS delay
+FROM applied_txs JOIN (
+    FROM account_changes QUALIFY row_number() OVER (PARTITION BY generation, lsn ORDER BY log_offset, seq) = 1
+) USING (generation, lsn)"""

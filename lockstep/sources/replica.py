@@ -14,6 +14,7 @@ from lockstep.model import Job, Table
 from lockstep.operators.compare import require_same_schema
 from lockstep.operators.merge import apply_edits
 from lockstep.sources.versions import PARTS, VERSIONS, Parts, Version
+from lockstep.workspace import stage
 
 LEDGER_SCHEMA = "generation string, lsn string, xid bigint, step bigint"
 CHUNKS_SCHEMA = "job_id string, attempt string, chunk_min bigint, chunk_max bigint, status string"
@@ -109,12 +110,13 @@ class Replica(Version):
         return self.read("chunks")
 
     def _merged(self, base: str, edits: str, steps: int) -> DataFrame:
-        if not steps:
-            return self.read(base)
-        latest = self.read(edits)
-        if steps > 1:
-            latest = latest.groupBy("key").agg(F.expr("max_by(struct(op, row), step) as last")).select("key", "last.*")
-        return apply_edits(self.read(base), latest, self.table.key)
+        rows = self.read(base)
+        return apply_edits(rows, self._last_edits(edits, steps), self.table.key) if steps else rows
+
+    def _last_edits(self, name: str, steps: int) -> DataFrame:
+        if steps <= 1:
+            return self.read(name)
+        return self.read(name).groupBy("key").agg(F.expr("max_by(struct(op, row), step) as last")).select("key", "last.*")
 
     def with_job(self, **changes: Any) -> Self:
         """Change the checkpoint, which never moves back."""
@@ -147,7 +149,12 @@ class Replica(Version):
 
     def fold(self) -> Self:
         """Merge the edits into the base table, so that readers need no join."""
-        return self.replace(rows=self.rows, edits=Parts(self.tables["edits"].schema)).note(unfolded=0)
+        edits, base = self._last_edits("edits", self.facts["unfolded"]), self.tables["rows"]
+        if base.paths or base.unwritten is not None:
+            # With the size of the edits known, Spark can spare the much larger base a shuffle.
+            edits = stage(edits)
+        rows = apply_edits(self.read("rows"), edits, self.table.key)
+        return self.replace(rows=rows, edits=Parts(self.tables["edits"].schema)).note(unfolded=0)
 
     def publish(self, fold_after: int = MAX_UNFOLDED_STEPS) -> Self:
         """Publish, folding first if edits have piled up or the base table has yet to be written."""

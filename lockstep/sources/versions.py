@@ -142,7 +142,7 @@ class Version:
     def write_split(self, name: str, rows: DataFrame, by: str) -> dict[int, Parts]:
         """Write the parts of many coming versions in one Spark job, one per value of integer ``by``."""
         path = self._new_part(name)
-        rows.withColumn("split", F.col(by)).write.partitionBy("split").parquet(path)
+        rows.withColumn("split", F.col(by)).hint("rebalance", "split").write.partitionBy("split").parquet(path)
         return {
             int(entry.removeprefix("split=")): Parts(rows.schema, (f"{path}/{entry}",))
             for entry in Folder(self.spark, path).names()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.operators.changes import changes_of, flag_new
 from lockstep.sources.versions import Version
 from lockstep.streaming.consumer import Consumer, record_new_transactions, with_carried
 
@@ -16,8 +15,8 @@ class Dedupe(Consumer[Version]):
     """Appends each change once to ``changes``. The ``ledger`` never forgets, so no replay is too late."""
 
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
-        state, fresh = record_new_transactions(state, batch)
-        return state.append(changes=changes_of(batch, fresh).distinct())
+        state, flagged = record_new_transactions(state, batch)
+        return state.append(changes=flagged.where("is_new").drop("is_new").distinct())
 
 
 class MinuteCounters(Consumer[Version]):
@@ -27,7 +26,7 @@ class MinuteCounters(Consumer[Version]):
     """
 
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
-        state, fresh = record_new_transactions(state, batch)
+        state, flagged = record_new_transactions(state, batch)
         counters = {
             **{f"{op}s": f"is_new and key is not null and op = '{op}'" for op in ("insert", "update", "delete")},
             "markers": "is_new and marker_kind is not null",
@@ -35,8 +34,7 @@ class MinuteCounters(Consumer[Version]):
         }
         minute = f"timestamp_micros(unix_micros(appended_at) - pmod(unix_micros(appended_at), {_MINUTE_MICROS}))"
         counted = (
-            flag_new(batch, fresh)
-            .selectExpr(
+            flagged.selectExpr(
                 f"{minute} as minute_start",
                 *(f"if({condition}, 1L, 0L) as {name}" for name, condition in counters.items()),
                 "log_offset as last_offset",

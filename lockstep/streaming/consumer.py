@@ -8,7 +8,7 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame
 
 from lockstep.errors import StoppedAtFault
-from lockstep.operators.changes import not_in_ledger, transactions
+from lockstep.operators.changes import find_repeats, flag_new, new_transactions, transactions
 from lockstep.sources.versions import Version
 from lockstep.workspace import scratch_path, scratch_scope, stage
 
@@ -58,9 +58,7 @@ def with_carried(state: Version, name: str, batch: DataFrame) -> DataFrame:
 
 
 def record_new_transactions(state: State, changes: DataFrame) -> tuple[State, DataFrame]:
-    """Add the transactions that come for the first time to the ``ledger`` table, and give them."""
-    fresh = stage(transactions(changes).select("generation", "lsn", "xid", "log_offset"))
-    if "ledger" in state.tables:
-        fresh = not_in_ledger(fresh, state.read("ledger"))
-    [entries] = state.write(ledger=fresh)
-    return state.append(ledger=entries), entries.read(state.spark)
+    """Add first-time transactions to the ``ledger`` table, and give ``changes`` with ``is_new``."""
+    delivered = stage(transactions(changes).drop("xid", "last_seq"))
+    repeats = find_repeats(delivered, state.read("ledger") if "ledger" in state.tables else None)
+    return state.append(ledger=new_transactions(delivered, repeats).drop("last_offset")), flag_new(changes, repeats)

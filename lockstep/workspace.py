@@ -141,10 +141,17 @@ def rows_per_block(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_BLOCK, "200000"))
 
 
+def reads_little(frame: DataFrame) -> bool:
+    """Whether all inputs of ``frame`` together are within Spark's broadcast limit. Runs no job."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(index).computeStats().sizeInBytes())) for index in range(inputs.size()))
+    return size <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of few files or one broker partition."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores)
+    return frame if len(frame._jdf.inputFiles()) >= cores else frame.repartition(cores)
 
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
