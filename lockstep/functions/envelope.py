@@ -23,9 +23,9 @@ NULL_CELL, INT_CELL, TEXT_CELL = 0, 1, 2
 def _envelope_type(text: str) -> str:
     """The envelope's fields, with ``text`` as the Spark type of its JSON strings."""
     source = f"struct<Generation: {text}, SystemID: {text}, XID: bigint, LSN: {text}>"
-    cell = f"struct<Kind: bigint, Int: bigint, Text: {text}>"
+    row = f"struct<Values: array<struct<Kind: bigint, Int: bigint, Text: {text}>>>"
     marker = f"struct<ID: {text}, Kind: {text}, JobID: {text}, Attempt: {text}, ChunkMin: bigint, ChunkMax: bigint>"
-    change = f"struct<Op: {text}, SchemaID: {text}, Row: struct<Values: array<{cell}>>, Marker: {marker}, Source: {source}>"
+    change = f"struct<Op: {text}, SchemaID: {text}, Row: {row}, Marker: {marker}, Source: {source}>"
     return (
         f"struct<Version: bigint, Source: {source}, SchemaID: {text}, FragmentIndex: bigint,"
         f" Final: boolean, Count: bigint, TotalCount: bigint, Changes: array<{change}>>"
@@ -38,11 +38,10 @@ def parse(value: str) -> str:
     ``from_json`` stops reading after the first JSON value. Parsing the text inside a wrapper makes
     anything that trails the envelope an error.
     """
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
     wrapped = f"""from_json(
         '{{"body":[' || {value} || '],"closed":true}}',
         'body array<{_envelope_type("string")}>, closed boolean, error string',
-        {options})"""
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'))"""
     whole = f"filter(array({wrapped}), w -> w.error is null and w.closed and array_size(w.body) = 1)"
     return f"if({_has_mistyped_text(value)}, null, get(get({whole}, 0).body, 0))"
 
@@ -92,7 +91,7 @@ def header(envelope: str) -> str:
 
 def verdict(value: str, envelope: str, head: str) -> str:
     """The first rule that a record breaks, or ``ok``, given its parsed envelope and header."""
-    changes = f"{envelope}.Changes"
+    changes, schema_id = f"{envelope}.Changes", f"{envelope}.SchemaID"
     rules = {
         "too_large": f"octet_length({value}) > {MAX_READ_BYTES}",
         "malformed": f"{envelope} is null",
@@ -102,7 +101,7 @@ def verdict(value: str, envelope: str, head: str) -> str:
         "fragment": f"{head}.fragment_index < 0 or {head}.total_count < {head}.change_count",
         "change_source": f"exists({changes}, c -> {_source('c')} != {head}.source)",
         "no_payload": f"exists({changes}, c -> c.Row is null and c.Marker is null)",
-        "schema_mix": f"{envelope}.SchemaID != '' and exists({changes}, c -> c.SchemaID not in ('', {envelope}.SchemaID))",
+        "schema_mix": f"{schema_id} != '' and exists({changes}, c -> c.SchemaID not in ('', {schema_id}))",
     }
     return first_rule(rules, otherwise="ok")
 

@@ -17,7 +17,9 @@ def to_canonical(rows: DataFrame, table: Table, payload: str = "payload") -> Dat
     The payload is a JSON array of one object with every column as a string or an explicit null,
     which a relational database can expand into typed rows by itself.
     """
-    texts = {field.name: f"{render_text(f'`{field.name}`', field.spark_type)} as `{field.name}`" for field in table.fields}
+    texts = {
+        field.name: f"{render_text(f'`{field.name}`', field.spark_type)} as `{field.name}`" for field in table.fields
+    }
     return rows.selectExpr(
         *(f"`{name}`" if name == table.key else text for name, text in texts.items()),
         f"to_json(array(struct({', '.join(texts.values())})), map('ignoreNullFields', 'false')) as {payload}",
@@ -27,14 +29,18 @@ def to_canonical(rows: DataFrame, table: Table, payload: str = "payload") -> Dat
 def from_cells(frame: DataFrame, cells: str, table: Table) -> DataFrame:
     """Add the typed ``row`` for a column of tagged cells, and the ``bad_columns`` left null in it."""
     positions = [f"get({cells}, {index})" for index in range(len(table.fields))]
-    return _convert(frame, table, [cell_text(cell) for cell in positions], [f"{cell}.tag <=> 'n'" for cell in positions])
+    return _convert(
+        frame, table, [cell_text(cell) for cell in positions], [f"{cell}.tag <=> 'n'" for cell in positions]
+    )
 
 
 def from_payloads(frame: DataFrame, payload: str, table: Table) -> DataFrame:
     """Like ``from_cells``, for the payloads of ``to_canonical``. An absent column is bad."""
     parsed = frame.selectExpr("*", f"get(from_json({payload}, 'array<map<string, string>>'), 0) as _texts")
     texts = [f"try_element_at(_texts, '{name}')" for name in table.names]
-    nulls = [f"map_contains_key(_texts, '{name}') <=> true and {text} is null" for name, text in zip(table.names, texts)]
+    nulls = [
+        f"map_contains_key(_texts, '{name}') <=> true and {text} is null" for name, text in zip(table.names, texts)
+    ]
     return _convert(parsed, table, texts, nulls).drop("_texts")
 
 

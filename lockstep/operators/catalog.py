@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.errors import UnsupportedTable
 from lockstep.functions.rules import first_rule, matches
 from lockstep.model import IDENTIFIER, TYPE_OIDS
-from lockstep.operators.ordered import CounterBlocks, scan, sum_before
+from lockstep.operators.ordered import Blocks, scan, sum_before
 
 TABLE = ["schema_name", "table_name"]
 LAYOUT = "struct(column_name, type_name, type_oid, is_nullable, is_key)"
@@ -82,7 +82,8 @@ def require_replicable(columns: DataFrame, namespace: str, name: str) -> None:
 def by_position(columns: DataFrame) -> DataFrame:
     """Each column's ``layout`` at its ``column_no`` from 1. Dropped columns leave ordinal gaps."""
     narrow = columns.selectExpr(*TABLE, "ordinal", f"{LAYOUT} as layout")
-    ranked = scan(narrow, "ordinal", within=TABLE, blocks=CounterBlocks.of(narrow), earlier=sum_before("1"))
+    blocks = Blocks.of_hot_groups(narrow, "ordinal", TABLE)
+    ranked = scan(narrow, "ordinal", within=TABLE, blocks=blocks, earlier=sum_before("1"))
     return ranked.selectExpr("*", "int(earlier + 1) as column_no").drop("ordinal", "earlier")
 
 

@@ -30,15 +30,11 @@ def keyed(frame: DataFrame, table: Table) -> DataFrame:
 
 
 def transactions(changes: DataFrame) -> DataFrame:
-    """One row per transaction, with the ``log_offset`` and ``last_seq`` of its first delivery."""
-    return (
-        changes.groupBy(*TRANSACTION)
-        .agg(
-            F.expr("min(log_offset) as log_offset"),
-            F.expr("max(log_offset) as last_offset"),
-            F.expr("min(struct(log_offset, ~seq as reversed, xid)) as first"),
-        )
-        .selectExpr(*TRANSACTION, "first.xid", "log_offset", "~first.reversed as last_seq", "last_offset")
+    """One row per transaction, with the offsets of its first and its last delivery."""
+    return changes.groupBy(*TRANSACTION).agg(
+        F.expr("min_by(xid, log_offset) as xid"),
+        F.expr("min(log_offset) as log_offset"),
+        F.expr("max(log_offset) as last_offset"),
     )
 
 
@@ -54,13 +50,17 @@ def find_repeats(delivered: DataFrame, ledger: DataFrame | None = None, start: i
     )
     if ledger is not None:
         applied = ledger.join(delivered, TRANSACTION, "left_semi").selectExpr(*TRANSACTION, "null")
-        repeats = repeats.union(applied).groupBy(*TRANSACTION).agg(F.expr("if(count(*) = 1, max(new_at), null) as new_at"))
+        repeats = repeats.union(applied).groupBy(*TRANSACTION).agg(
+            F.expr("if(count(*) = 1, max(new_at), null) as new_at")
+        )
     return stage(repeats)
 
 
 def flag_new(changes: DataFrame, repeats: DataFrame) -> DataFrame:
     """Add ``is_new``: whether the change is in the delivery of its transaction that counts."""
-    joined = salted_join(changes, repeats.selectExpr("*", "true as repeats"), TRANSACTION, ["log_offset", "seq"], "left")
+    joined = salted_join(
+        changes, repeats.selectExpr("*", "true as repeats"), TRANSACTION, ["log_offset", "seq"], "left"
+    )
     return joined.selectExpr(*changes.columns, "repeats is null or log_offset <=> new_at as is_new")
 
 
@@ -120,17 +120,21 @@ def changes_per_offset(changes: DataFrame) -> DataFrame:
     return distinct_row_changes(changes).groupBy("log_offset").count()
 
 
-def row_versions(changes: DataFrame) -> DataFrame:
-    """Each committed version of a row, with the offsets at which it began and ended.
+def committed_writes(changes: DataFrame) -> DataFrame:
+    """What each transaction left of each key: its ``last`` change. Earlier ones were never visible."""
+    return changes.where(IS_ROW_CHANGE).groupBy("key", "log_offset").agg(F.expr("max_by(struct(op, row), seq) as last"))
 
-    States inside a transaction were never visible, and a delete only ends a version.
-    """
-    committed = (
-        changes.where(IS_ROW_CHANGE).groupBy("key", "log_offset").agg(F.expr("max_by(struct(op, row), seq) as last"))
-    )
-    blocks = Blocks.of(changes, "log_offset")
+
+def key_history_blocks(changes: DataFrame) -> Blocks:
+    """Blocks for walking through each key's changes, which cut up the histories of hot keys."""
+    return Blocks.of_hot_groups(changes.where(IS_ROW_CHANGE), "log_offset", ["key"])
+
+
+def row_versions(changes: DataFrame) -> DataFrame:
+    """Each committed version of a row, with the offsets at which it began and ended."""
+    writes, blocks = committed_writes(changes), key_history_blocks(changes)
     return (
-        scan(committed, "log_offset", within=["key"], blocks=blocks, to_offset=first_after("log_offset"))
+        scan(writes, "log_offset", within=["key"], blocks=blocks, to_offset=first_after("log_offset"))
         .where("last.op != 'delete'")
         .selectExpr("key", "log_offset as from_offset", "to_offset", "last.row")
     )
@@ -169,7 +173,9 @@ def barriers(changes: DataFrame) -> DataFrame:
             F.expr("min(struct(log_offset, seq, job_id, attempt, lsn)) as first"),
             F.expr("count(distinct log_offset) as deliveries"),
         )
-        .selectExpr("marker_id", "first.log_offset + 1 as gate", "first.job_id", "first.attempt", "first.lsn", "deliveries")
+        .selectExpr(
+            "marker_id", "first.log_offset + 1 as gate", "first.job_id", "first.attempt", "first.lsn", "deliveries"
+        )
     )
 
 

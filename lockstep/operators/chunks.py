@@ -65,7 +65,9 @@ def seal_pages(pages: DataFrame, spans: DataFrame) -> DataFrame:
 
 def discover_chunks(keys: DataFrame, jobs: DataFrame, size: int = CHUNK_ROWS) -> DataFrame:
     """The pending chunks that each job with unfinished discovery lacks beyond its cursor."""
-    spans = jobs.where("not discovery_complete and (discovery_cursor is null or discovery_cursor < upper_bound)").selectExpr(
+    spans = jobs.where(
+        "not discovery_complete and (discovery_cursor is null or discovery_cursor < upper_bound)"
+    ).selectExpr(
         "job_id", "attempt", f"coalesce(try_add(discovery_cursor, 1), {MIN_KEY}) as first_key", "upper_bound"
     )
     wanted = stage(join_ranges(keys.select("key"), "key", spans, "first_key", "upper_bound").select("job_id", "key"))
@@ -91,7 +93,9 @@ def balanced_chunks(keys: DataFrame, count: int) -> DataFrame:
     Two scans and no shuffle of the keys: a KLL sketch picks the bounds, which unlike
     ``percentile_approx`` keeps all 64 bits of a key, and the second scan counts exactly.
     """
-    sketch = stage(keys.selectExpr(f"kll_sketch_agg_bigint(key, {_SKETCH_SIZE}) as sketch", "count(*) as n", "max(key) as top"))
+    sketch = stage(
+        keys.selectExpr(f"kll_sketch_agg_bigint(key, {_SKETCH_SIZE}) as sketch", "count(*) as n", "max(key) as top")
+    )
     total, highest = sketch.select("n", "top").first()
     if total == 0:
         return empty(keys.sparkSession, "chunk_no int, chunk_min bigint, chunk_max bigint, row_count bigint")

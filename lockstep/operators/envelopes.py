@@ -10,7 +10,7 @@ from lockstep.functions.canonical import render_text
 from lockstep.model import Source, Table
 from lockstep.operators.changes import IS_ROW_CHANGE, MARKER_COLUMNS
 from lockstep.operators.messages import image_value
-from lockstep.operators.ordered import Blocks, CounterBlocks, scan, sum_before
+from lockstep.operators.ordered import Blocks, scan, sum_before
 from lockstep.operators.packing import pack, summarize_fragments
 from lockstep.workspace import spread, stage
 
@@ -34,7 +34,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     }
     readable = f"octet_length(record_value) <= {envelope.MAX_READ_BYTES}"
     return (
-        spread(records.select("log_offset", "record_value"))
+        spread(records.select("log_offset", "record_value"), "log_offset")
         .selectExpr("*", f"if({readable}, {envelope.parse('record_value')}, null) as parsed")
         .selectExpr("*", f"{envelope.header('parsed')} as head")
         .selectExpr("*", f"{envelope.verdict('record_value', 'parsed', 'head')} as verdict")
@@ -146,12 +146,15 @@ def encode_changes(
     ).selectExpr(*transaction, "total_count", "earlier", f"explode(sequence(0, {last_index})) as fragment_index")
 
     stamp = {"system_id": F.lit(system_id), "schema_id": F.lit(table.fingerprint)}
+    blocks = Blocks.of_hot_groups(distinct, "position", transaction)
     bodies = (
-        scan(distinct, "position", within=transaction, blocks=CounterBlocks.of(distinct), seq=sum_before("1"))
+        scan(distinct, "position", within=transaction, blocks=blocks, seq=sum_before("1"))
+        .withColumn("fragment_index", F.expr(f"int(seq div {changes_per_record})"))
+        # A change is many times larger as JSON, so it is shuffled first and encoded after.
+        .repartition(*transaction, "fragment_index")
         .withColumns(stamp)
         .selectExpr(
             "*",
-            f"int(seq div {changes_per_record}) as fragment_index",
             f"if({IS_ROW_CHANGE}, {envelope.encode_row(table, values)}, null) as cells",
             f"struct({', '.join(MARKER_COLUMNS)}) as marker",
         )

@@ -37,7 +37,9 @@ def slice_deliveries(deliveries: DataFrame, jobs: DataFrame, gate: int | None) -
     return _ahead_of_jobs(deliveries, "final_offset", jobs.select("job_id", "next_offset"), gate).drop("next_offset")
 
 
-def restart_verdicts(jobs: DataFrame, manifest: DataFrame, table: Table, source: Source, oldest_offset: int) -> DataFrame:
+def restart_verdicts(
+    jobs: DataFrame, manifest: DataFrame, table: Table, source: Source, oldest_offset: int
+) -> DataFrame:
     """Whether each stopped job may restart, and under which attempt. Nothing is changed."""
     progress = (
         manifest.join(jobs.selectExpr("job_id", "attempt as current_attempt"), "job_id")
@@ -102,9 +104,13 @@ def reachable_checkpoints(log: Log, table: Table, jobs: DataFrame, ledgers: Data
         )
     )
     read = (
-        join_ranges(log.deliveries.select("final_offset", *TRANSACTION), "final_offset", spans, "next_offset", "last_wanted")
+        join_ranges(
+            log.deliveries.select("final_offset", *TRANSACTION), "final_offset", spans, "next_offset", "last_wanted"
+        )
         .groupBy("job_id", *TRANSACTION)
-        .agg(F.expr("min(final_offset) as first"), F.expr("max(final_offset) as last"), F.expr("count(*) as deliveries"))
+        .agg(
+            F.expr("min(final_offset) as first"), F.expr("max(final_offset) as last"), F.expr("count(*) as deliveries")
+        )
         .join(ledgers.selectExpr("job_id", *TRANSACTION, "true as known"), ["job_id", *TRANSACTION], "left")
         .groupBy("job_id")
         .agg(
@@ -131,11 +137,17 @@ def audit_ledgers(ledgers: DataFrame, changes: DataFrame, jobs: DataFrame) -> Da
     of the checkpoint would be skipped without ever having been applied.
     """
     logged = stage(changes.groupBy(*TRANSACTION).agg(F.expr("min(log_offset) as first_offset")))
-    recorded = ledgers.select("job_id", *TRANSACTION).join(logged, TRANSACTION).join(jobs.select("job_id", "next_offset"), "job_id")
+    recorded = ledgers.select("job_id", *TRANSACTION).join(logged, TRANSACTION).join(
+        jobs.select("job_id", "next_offset"), "job_id"
+    )
     spans = stage(
-        recorded.groupBy("job_id").agg(F.expr("min(first_offset) as start"), F.expr("try_subtract(max(next_offset), 1) as end"))
+        recorded.groupBy("job_id").agg(
+            F.expr("min(first_offset) as start"), F.expr("try_subtract(max(next_offset), 1) as end")
+        )
+    )
+    unrecorded = join_ranges(logged, "first_offset", spans, "start", "end").join(
+        ledgers, ["job_id", *TRANSACTION], "left_anti"
     )
-    unrecorded = join_ranges(logged, "first_offset", spans, "start", "end").join(ledgers, ["job_id", *TRANSACTION], "left_anti")
     columns = ["job_id", *TRANSACTION, "first_offset"]
     return unrecorded.selectExpr(*columns, "'unrecorded' as finding").union(
         recorded.where("first_offset >= next_offset").selectExpr(*columns, "'ahead'")
@@ -174,7 +186,10 @@ def promotion_verdicts(
         jobs.where(~is_serving)
         .join(likeness, "dest_table", "left")
         .withColumns(
-            {"serving": serving.selectExpr("struct(*)").scalar(), "serving_width": wanted.selectExpr("count(*)").scalar()}
+            {
+                "serving": serving.selectExpr("struct(*)").scalar(),
+                "serving_width": wanted.selectExpr("count(*)").scalar(),
+            }
         )
         .where("serving is not null")
         .selectExpr(

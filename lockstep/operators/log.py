@@ -149,15 +149,23 @@ class Log:
 
     def _delivered(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` in deliveries. Those of one record, which are most, need no join."""
-        whole = rows.where(_ALONE).selectExpr("*", "log_offset as first_offset", "log_offset as final_offset", "0L as first_seq")
-        placed = self._runs.where("final_offset is not null").select("log_offset", "first_offset", "final_offset", "first_seq")
+        whole = rows.where(_ALONE).selectExpr(
+            "*", "log_offset as first_offset", "log_offset as final_offset", "0L as first_seq"
+        )
+        placed = self._runs.where("final_offset is not null").select(
+            "log_offset", "first_offset", "final_offset", "first_seq"
+        )
         return whole.unionByName(rows.where(f"not ({_ALONE})").join(placed, "log_offset"))
 
     @property
     def deliveries(self) -> DataFrame:
         """One row per complete transaction, replays included."""
         return self._delivered(self.envelopes.where("is_final")).selectExpr(
-            "final_offset", "first_offset", *SOURCE, "int(fragment_index + 1) as fragment_count", "total_count as change_count"
+            "final_offset",
+            "first_offset",
+            *SOURCE,
+            "int(fragment_index + 1) as fragment_count",
+            "total_count as change_count",
         )
 
     @property

@@ -16,6 +16,7 @@ from lockstep.operators.ordered import Blocks, first_after, last_before, scan
 
 MANIFEST = ["job_id", "attempt", *RANGE, "status"]
 COMPLETED = "status = 'completed'"
+_POSITION = "struct(chunk_min, chunk_max)"
 
 # The attempt after ``attempt``, or null if that is not of the form gen:G:attempt:N.
 NEXT_ATTEMPT = f"""if({matches("attempt", "gen:[0-9]{1,9}:attempt:[0-9]{1,9}")},
@@ -55,17 +56,27 @@ def coverage_violations(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def range_states(manifest: DataFrame) -> DataFrame:
+    """Each job's distinct ranges, ``done`` if any attempt has completed them."""
+    return manifest.groupBy("job_id", *RANGE).agg(F.expr(f"bool_or({COMPLETED}) as done"))
+
+
+def frontier_of(chunks: DataFrame) -> int:
+    """The largest key of the leading completed ranges in the manifest of one job."""
+    ranges = range_states(chunks)
+    blocker, highest = ranges.selectExpr(f"min({_POSITION}) filter (where not done)", "max(chunk_max)").first()
+    if blocker is not None:
+        leading = f"{_POSITION} < (bigint({blocker.chunk_min}), bigint({blocker.chunk_max}))"
+        highest = chunks.where(leading).selectExpr("max(chunk_max)").first()[0]
+    return MIN_KEY if highest is None else highest
+
+
 def completed_frontier(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per job, the key up to which every chunk is done, though chunks finish in any order."""
-    ranges = (
-        manifest.join(jobs.selectExpr("job_id", "attempt as current_attempt"), "job_id")
-        .where(f"{COMPLETED} or attempt = current_attempt")
-        .groupBy("job_id", *RANGE)
-        .agg(F.expr(f"bool_or({COMPLETED}) as done"))
-    )
-    position = "struct(chunk_min, chunk_max)"
-    blockers = ranges.where("not done").groupBy("job_id").agg(F.expr(f"min({position}) as blocker"))
-    leading = f"blocker is null or {position} < blocker"
+    attempts = jobs.selectExpr("job_id", "attempt as current_attempt")
+    ranges = range_states(manifest.join(attempts, "job_id").where(f"{COMPLETED} or attempt = current_attempt"))
+    blockers = ranges.where("not done").groupBy("job_id").agg(F.expr(f"min({_POSITION}) as blocker"))
+    leading = f"blocker is null or {_POSITION} < blocker"
     counts = (
         ranges.join(blockers, "job_id", "left")
         .groupBy("job_id")
@@ -86,12 +97,7 @@ def completed_frontier(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def with_backfilled(jobs: DataFrame, manifest: DataFrame) -> DataFrame:
     """Add ``backfilled``: discovery is complete, there are chunks, and each range was completed."""
-    all_done = (
-        manifest.groupBy("job_id", *RANGE)
-        .agg(F.expr(f"bool_or({COMPLETED}) as done"))
-        .groupBy("job_id")
-        .agg(F.expr("bool_and(done) as all_done"))
-    )
+    all_done = range_states(manifest).groupBy("job_id").agg(F.expr("bool_and(done) as all_done"))
     return jobs.join(all_done, "job_id", "left").selectExpr(
         *jobs.columns, "discovery_complete and all_done <=> true as backfilled"
     )

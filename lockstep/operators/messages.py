@@ -243,6 +243,9 @@ def unchanged_cells(messages: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(new_cells.tag) as (position, tag)")
         .where("tag = 'u'")
         .selectExpr(
-            "msg_no", "position + 1 as cell_no", f"{filled} as filled", f"if({filled}, {cell_text(old)}, null) as cell_text"
+            "msg_no",
+            "position + 1 as cell_no",
+            f"{filled} as filled",
+            f"if({filled}, {cell_text(old)}, null) as cell_text",
         )
     )

@@ -13,7 +13,7 @@ from lockstep.workspace import stage
 
 def _count_survivors(changes: DataFrame, scans: DataFrame, windows: DataFrame, *per: str) -> DataFrame:
     return (
-        flag_evictions(changes, candidates(scans, windows))
+        flag_evictions(changes, candidates(scans.drop("row"), windows))
         .groupBy(*per)
         .agg(F.expr("count(*) as candidates"), F.expr("count_if(not evicted) as survivors"))
     )
@@ -22,7 +22,9 @@ def _count_survivors(changes: DataFrame, scans: DataFrame, windows: DataFrame, *
 def chunk_metrics(changes: DataFrame, scans: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per completed chunk: its candidates, its survivors and all row changes made meanwhile."""
     windows = stage(completed_windows(pair_markers(changes), manifest).select(*WINDOW, *SPAN))
-    traffic = sum_over_ranges(stage(changes_per_offset(changes)), "log_offset", windows, *SPAN, changes_in_window="count")
+    traffic = sum_over_ranges(
+        stage(changes_per_offset(changes)), "log_offset", windows, *SPAN, changes_in_window="count"
+    )
     return (
         traffic.join(_count_survivors(changes, scans, windows, *WINDOW), WINDOW, "left")
         .fillna(0, ["candidates", "survivors"])
@@ -44,7 +46,12 @@ def job_metrics(changes: DataFrame, scans: DataFrame, manifest: DataFrame, jobs:
         .where("low_offset >= started_at and high_offset <= applied_through")
     )
     traffic = sum_over_ranges(
-        stage(changes_per_offset(changes)), "log_offset", spans, "started_at", "applied_through", changes_applied="count"
+        stage(changes_per_offset(changes)),
+        "log_offset",
+        spans,
+        "started_at",
+        "applied_through",
+        changes_applied="count",
     )
     return (
         traffic.join(windows.groupBy("job_id").agg(F.expr("count(*) as chunks")), "job_id", "left")

@@ -17,70 +17,68 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.workspace import parallelism, rows_per_block
+from lockstep.operators.skew import hot_condition
+from lockstep.workspace import parallelism, reads_little, rows_per_block
 
 BLOCK = "_block"
 MAX_BLOCKS = 65_536
 _BLOCKS_PER_TASK = 4
 
 
+def _is_small(frame: DataFrame) -> bool:
+    return reads_little(frame) and frame.count() <= rows_per_block(frame.sparkSession)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Cuts that share out a numeric column evenly, however sparse its values are.
 
     The cuts are fixed once they are drawn, so a retried task puts each row in the same block.
+    They apply ``only`` to the groups for which that SQL condition holds; other groups stay whole.
     """
 
     cuts: tuple[float, ...] = ()
+    only: str = "true"
 
     @classmethod
     def of(cls, frame: DataFrame, column: str) -> Blocks:
         """At most ``MAX_BLOCKS`` blocks, and just one for a table that is counted to be small."""
-        if frame.count() <= rows_per_block(frame.sparkSession):
-            return cls()
-        count = min(_BLOCKS_PER_TASK * parallelism(frame.sparkSession), MAX_BLOCKS)
-        cuts = frame.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
-        return cls(tuple(sorted(set(cuts))))
+        return cls() if _is_small(frame) else cls(_quantiles(frame, column))
 
-    @property
-    def single(self) -> bool:
-        return not self.cuts
+    @classmethod
+    def of_hot_groups(cls, frame: DataFrame, column: str, within: Sequence[str]) -> Blocks:
+        """Blocks for very many groups, of which only the few large ones are worth cutting."""
+        hot = None if _is_small(frame) else hot_condition(frame, within)
+        return cls() if hot is None else cls(_quantiles(frame.where(hot), column), hot)
 
     def assign(self, frame: DataFrame, column: str, into: str = BLOCK) -> DataFrame:
         splits = [-math.inf, *self.cuts, sys.float_info.max, math.inf]
         bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=into).transform(frame)
-        return bucketed.withColumn(into, F.expr(f"int({into})"))
+        return bucketed.withColumn(into, F.expr(f"if({self.only}, int({into}), 0)"))
 
 
-@dataclass(frozen=True)
-class CounterBlocks:
-    """Blocks of equal width, for a column that counts up from zero in each group."""
-
-    width: int
-    single = False
-
-    @classmethod
-    def of(cls, frame: DataFrame) -> CounterBlocks | Blocks:
-        """Blocks for a counter of ``frame``; just one for a table that is counted to be small."""
-        rows = rows_per_block(frame.sparkSession)
-        return Blocks() if frame.count() <= rows else cls(rows)
-
-    def assign(self, frame: DataFrame, column: str) -> DataFrame:
-        return frame.selectExpr("*", f"{column} div {self.width} as {BLOCK}")
+def _quantiles(frame: DataFrame, column: str) -> tuple[float, ...]:
+    count = min(_BLOCKS_PER_TASK * parallelism(frame.sparkSession), MAX_BLOCKS)
+    return tuple(sorted(set(frame.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count))))
 
 
 @dataclass(frozen=True)
 class Running:
-    """How to work out one value of ``scan``: per block, along an order, and from both."""
+    """The SQL templates of one value of ``scan``: over a whole block, along an order, and from both."""
 
     value: str
     per_block: str
     along: str
     merged: str
 
-    def alone(self, window: str) -> str:
-        """SQL for the value when there is no other block."""
-        return self.merged.format(near=self.along.format(v=self.value, w=window), far="null")
+    def summary(self, position: str) -> str:
+        return self.per_block.format(v=self.value, order=position)
+
+    def over(self, window: str, value: str | None = None) -> str:
+        return self.along.format(v=value or self.value, w=window)
+
+    def merge(self, near: str, far: str = "null") -> str:
+        return self.merged.format(near=near, far=far)
 
 
 _EARLIER = "rows between unbounded preceding and 1 preceding"
@@ -122,7 +120,7 @@ def scan(
     frame: DataFrame,
     *order: str,
     within: Sequence[str] = (),
-    blocks: Blocks | CounterBlocks | None = None,
+    blocks: Blocks | None = None,
     **outputs: Running,
 ) -> DataFrame:
     """Add running values along ``order``, whose first column is numeric and cut into ``blocks``.
@@ -134,32 +132,31 @@ def scan(
     """
     blocks = blocks or Blocks.of(frame, order[0])
     columns = [f"`{column}`" for column in frame.columns]
-    if BLOCK not in frame.columns:
+    if BLOCK not in frame.columns and (blocks.cuts or not within):
         frame = blocks.assign(frame, order[0])
-    keys = [*within, BLOCK]
+    keys = [*within, BLOCK] if BLOCK in frame.columns else list(within)
     inside_block = f"partition by {', '.join(keys)} order by {', '.join(order)}"
-    if blocks.single:
-        return frame.selectExpr(
-            *columns, *(f"{running.alone(inside_block)} as {name}" for name, running in outputs.items())
-        )
+    if not blocks.cuts:
+        values = (f"{running.merge(running.over(inside_block))} as {name}" for name, running in outputs.items())
+        return frame.selectExpr(*columns, *values)
+
+    near = (f"{running.over(inside_block)} as _near_{name}" for name, running in outputs.items())
+    values = (f"{running.merge(f'_near_{name}', f'_far_{name}')} as {name}" for name, running in outputs.items())
+    far = _carry_across_blocks(frame.where(blocks.only), order, within, outputs)
+    return frame.selectExpr("*", *near).join(far, keys, "left").selectExpr(*columns, *values)
 
+
+def _carry_across_blocks(
+    frame: DataFrame, order: Sequence[str], within: Sequence[str], outputs: dict[str, Running]
+) -> DataFrame:
+    """For each block, what the other blocks of its group contribute to each output."""
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    across_blocks = f"partition by {', '.join(within)} order by {BLOCK}" if within else f"order by {BLOCK}"
-    summaries = frame.groupBy(*keys).agg(
-        *(F.expr(f"{running.per_block.format(v=running.value, order=position)} as _of_{name}") for name, running in outputs.items())
-    )
-    far = summaries.selectExpr(
-        *keys,
-        *(f"{running.along.format(v=f'_of_{name}', w=across_blocks)} as _far_{name}" for name, running in outputs.items()),
-    )
-    near = frame.selectExpr(
-        "*", *(f"{running.along.format(v=running.value, w=inside_block)} as _near_{name}" for name, running in outputs.items())
-    )
+    across = f"partition by {', '.join(within)} order by {BLOCK}" if within else f"order by {BLOCK}"
+    summaries = (F.expr(f"{running.summary(position)} as _of_{name}") for name, running in outputs.items())
+    carried = (f"{running.over(across, f'_of_{name}')} as _far_{name}" for name, running in outputs.items())
+    far = frame.groupBy(*within, BLOCK).agg(*summaries).selectExpr(*within, BLOCK, *carried)
     # Without groups there is one summary per block, so at most MAX_BLOCKS short rows.
-    return near.join(far if within else F.broadcast(far), keys, "left").selectExpr(
-        *columns,
-        *(f"{running.merged.format(near=f'_near_{name}', far=f'_far_{name}')} as {name}" for name, running in outputs.items()),
-    )
+    return far if within else F.broadcast(far)
 
 
 def with_rank(frame: DataFrame, column: str, into: str, within: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.operators.ordered import CounterBlocks, first_after, scan, sum_before
+from lockstep.operators.ordered import first_after, scan, sum_before
 from lockstep.workspace import rows_per_block, stage
 
 
@@ -50,7 +50,12 @@ def _cut_by_folding(sizes: DataFrame, transaction: str) -> DataFrame:
         .where("total > budget")
         .selectExpr(transaction, "total_count", f"{starts} as starts")
         .selectExpr("*", "posexplode_outer(starts) as (fragment_index, seq)")
-        .selectExpr(transaction, "fragment_index", "seq", "coalesce(get(starts, fragment_index + 1), total_count) - 1 as last_seq")
+        .selectExpr(
+            transaction,
+            "fragment_index",
+            "seq",
+            "coalesce(get(starts, fragment_index + 1), total_count) - 1 as last_seq",
+        )
     )
 
 
@@ -66,13 +71,20 @@ def _cut_by_doubling(sizes: DataFrame, transaction: str) -> DataFrame:
 
 def _first_hops(sizes: DataFrame, transaction: str) -> DataFrame:
     """For each change, the first later one that a fragment starting here has no room for."""
-    laid_out = scan(sizes, "seq", within=[transaction], blocks=CounterBlocks.of(sizes), start=sum_before("size_bytes"))
+    laid_out = scan(sizes, "seq", within=[transaction], start=sum_before("size_bytes"))
     marks = laid_out.selectExpr(
-        transaction, "seq", "total_count", "stack(2, start + size_bytes, false, start + budget, true) as (byte, is_limit)"
+        transaction,
+        "seq",
+        "total_count",
+        "stack(2, start + size_bytes, false, start + budget, true) as (byte, is_limit)",
     )
     limits = scan(stage(marks), "byte", "is_limit", within=[transaction], hop=first_after("if(is_limit, null, seq)"))
     return limits.where("is_limit").selectExpr(
-        transaction, "seq", "hop", "coalesce(hop, total_count) - 1 as last_seq", "if(seq = 0, 0, null) as fragment_index"
+        transaction,
+        "seq",
+        "hop",
+        "coalesce(hop, total_count) - 1 as last_seq",
+        "if(seq = 0, 0, null) as fragment_index",
     )
 
 
@@ -88,7 +100,11 @@ def _double(hops: DataFrame, transaction: str, stride: int) -> DataFrame:
         .join(onward, [transaction, "via"])
         .join(reached, [transaction, "seq"], "left")
         .selectExpr(
-            transaction, "seq", "next_hop as hop", "last_seq", "coalesce(fragment_index, reached_index) as fragment_index"
+            transaction,
+            "seq",
+            "next_hop as hop",
+            "last_seq",
+            "coalesce(fragment_index, reached_index) as fragment_index",
         )
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lockstep.workspace import parallelism, reads_little
 
 HOT_SHARE = 0.002
+_SMALLEST_SHARE = 0.0001
 
 
 def hot_values(frame: DataFrame, value: str, share: float = HOT_SHARE) -> DataFrame:
@@ -29,6 +30,14 @@ def hot_values(frame: DataFrame, value: str, share: float = HOT_SHARE) -> DataFr
     )
 
 
+def hot_condition(frame: DataFrame, columns: Sequence[str]) -> str | None:
+    """SQL that holds for the groups too large for their share of one task, or None if there are none."""
+    digest = f"xxhash64({', '.join(columns)})"
+    share = max(0.25 / parallelism(frame.sparkSession), _SMALLEST_SHARE)
+    digests = [str(row.value) for row in hot_values(frame, digest, share).collect()]
+    return f"{digest} in ({', '.join(digests)})" if digests else None
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -44,11 +53,10 @@ def salted_join(
     ``like`` is a cheaper table than ``rows`` in which to look for the hot values.
     """
     probe = rows if like is None else like
-    digest = f"xxhash64({', '.join(on)})"
-    hot = [] if reads_little(other) or reads_little(probe) else hot_values(probe, digest).collect()
-    if not hot:
+    hot = None if reads_little(other) or reads_little(probe) else hot_condition(probe, on)
+    if hot is None:
         return rows.join(other, list(on), how)
-    ways = f"if({digest} in ({', '.join(str(row.value) for row in hot)}), {parallelism(rows.sparkSession)}, 1)"
+    ways = f"if({hot}, {parallelism(rows.sparkSession)}, 1)"
     dealt = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {ways})"))
     copied = other.withColumn("_salt", F.expr(f"explode(sequence(0, {ways} - 1))"))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

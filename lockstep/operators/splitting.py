@@ -31,7 +31,9 @@ def split_oversized(weights: DataFrame, chunks: DataFrame, budget: int) -> DataF
     ``weights`` has one row per ``key`` with its ``bytes``. The keys covered stay the same.
     """
     ranges = stage(chunks.where("chunk_min <= chunk_max").select(*RANGE).distinct())
-    members = stage(join_ranges(weights, "key", ranges, *RANGE).selectExpr("*", "struct(chunk_min, chunk_max) as origin"))
+    members = stage(
+        join_ranges(weights, "key", ranges, *RANGE).selectExpr("*", "struct(chunk_min, chunk_max) as origin")
+    )
     pieces = _measure(members)
     finished = [ranges.join(pieces, RANGE, "left_anti").selectExpr(*RANGE, "0L as row_count", "0L as size_bytes")]
 

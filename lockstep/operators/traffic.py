@@ -46,5 +46,7 @@ def apply_latency(ledgers: DataFrame, changes: DataFrame, accuracy: int = 10_000
             F.expr(f"percentile_approx(delay, array(0.5, 0.95, 0.99), {accuracy}) as p"),
             F.expr("max(delay) as max_micros"),
         )
-        .selectExpr("job_id", "tx_count", "p[0] as p50_micros", "p[1] as p95_micros", "p[2] as p99_micros", "max_micros")
+        .selectExpr(
+            "job_id", "tx_count", "p[0] as p50_micros", "p[1] as p95_micros", "p[2] as p99_micros", "max_micros"
+        )
     )

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_rule
-from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, distinct_row_changes
+from lockstep.model import MAX_KEY
+from lockstep.operators.changes import (
+    IS_ROW_CHANGE,
+    LOG_ORDER,
+    committed_writes,
+    distinct_row_changes,
+    key_history_blocks,
+)
+from lockstep.operators.ordered import Running, first_after, last_before, scan, sum_before
 from lockstep.operators.ranges import join_ranges
 from lockstep.operators.skew import salted_join
 from lockstep.workspace import stage
@@ -22,6 +30,7 @@ from lockstep.workspace import stage
 WINDOW = ["job_id", "attempt", "chunk_min", "chunk_max"]
 SPAN = ["low_offset", "high_offset"]
 IN_RANGE = "key between chunk_min and chunk_max"
+_WRITE_OFFSET = "if(side = 0, log_offset, null)"
 
 
 def pair_markers(changes: DataFrame) -> DataFrame:
@@ -57,33 +66,41 @@ def candidates(scans: DataFrame, windows: DataFrame) -> DataFrame:
     return salted_join(scans.where(IN_RANGE), windows.select(*WINDOW, *SPAN), WINDOW, spread_by=["key"])
 
 
-def _changes_during(changes: DataFrame, watched: DataFrame, *columns: str) -> DataFrame:
-    """Join each ``watched`` key of a window to the distinct changes made to it in that window."""
-    distinct = distinct_row_changes(changes, *columns)
-    return salted_join(distinct, watched, ["key"], spread_by=["log_offset", "seq"], like=changes).where(
-        "log_offset >= low_offset and (high_offset is null or log_offset <= high_offset)"
-    )
+def _probe(changes: DataFrame, writes: DataFrame, probes: DataFrame, **outputs: Running) -> DataFrame:
+    """Read running values off each key's history of ``writes``, at the offsets of ``probes``.
+
+    A probe's ``side`` is -1 to look from just before its ``log_offset`` and 1 from just after.
+    Both are sorted together, so a key's changes are never paired with all of its windows.
+    """
+    history = writes.selectExpr("*", "0 as side").unionByName(probes, allowMissingColumns=True)
+    blocks = key_history_blocks(changes)
+    return scan(history, "log_offset", "side", within=["key"], blocks=blocks, **outputs).where("side != 0")
+
+
+def _at_high(scanned: DataFrame) -> DataFrame:
+    return scanned.distinct().selectExpr("*", "high_offset as log_offset", "1 as side")
 
 
 def touched_keys(changes: DataFrame, windows: DataFrame) -> DataFrame:
     """Per window, the keys of its range that changed while it was open, scanned or not."""
     keys = stage(changes.where(IS_ROW_CHANGE).select("key").distinct())
-    watched = join_ranges(keys, "key", windows.select(*WINDOW, *SPAN), "chunk_min", "chunk_max")
+    ends = join_ranges(keys, "key", windows.select(*WINDOW, *SPAN), "chunk_min", "chunk_max").selectExpr(
+        *WINDOW, "key", f"stack(2, low_offset, -1, coalesce(high_offset, {MAX_KEY}), 1) as (log_offset, side)"
+    )
+    writes = distinct_row_changes(changes).groupBy("key", "log_offset").count()
     return (
-        _changes_during(changes, watched)
+        _probe(changes, writes, ends, earlier=sum_before("count"), next_write=first_after(_WRITE_OFFSET))
         .groupBy(*WINDOW, "key")
-        .agg(F.expr("count(*) as touch_count"), F.expr("min(log_offset) as first_offset"))
+        .agg(F.expr("sum(side * earlier) as touch_count"), F.expr("min(next_write) as first_offset"))
+        .where("touch_count > 0")
     )
 
 
 def flag_evictions(changes: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Each of the ``candidates`` once, ``evicted`` if a change touched it in its window."""
-    evictions = _changes_during(changes, scanned.select(*WINDOW, *SPAN, "key").distinct())
-    return (
-        scanned.selectExpr("*", "false as evicted")
-        .unionByName(evictions.selectExpr(*WINDOW, *SPAN, "key", "true as evicted"), allowMissingColumns=True)
-        .groupBy("key", *WINDOW, *SPAN)
-        .agg(F.expr("max(row) as row"), F.expr("bool_or(evicted) as evicted"))
+    """Each of the ``candidates`` of closed windows once, ``evicted`` if a change touched it there."""
+    writes = committed_writes(changes).drop("last")
+    return _probe(changes, writes, _at_high(scanned), last_write=last_before(_WRITE_OFFSET)).selectExpr(
+        *scanned.columns, "coalesce(last_write >= low_offset, false) as evicted"
     )
 
 
@@ -97,7 +114,9 @@ def reconcile(changes: DataFrame, scanned: DataFrame) -> DataFrame:
     versions = (
         changes.where(IS_ROW_CHANGE)
         .selectExpr("key", "struct(log_offset, seq, op, row) as change")
-        .unionByName(scanned.selectExpr("key", "struct(high_offset, low_offset, row) as scan"), allowMissingColumns=True)
+        .unionByName(
+            scanned.selectExpr("key", "struct(high_offset, low_offset, row) as scan"), allowMissingColumns=True
+        )
     )
     # The set has one entry per completed chunk that holds the key: one, unless ranges overlap.
     return (
@@ -126,12 +145,16 @@ def stage_candidates(
     entries = (
         candidates(scans, windows)
         .selectExpr(*WINDOW, "key", "row", "false as evicted", "true as is_new")
-        .unionByName(touched_keys(changes, windows).selectExpr(*WINDOW, "key", "true as evicted"), allowMissingColumns=True)
+        .unionByName(
+            touched_keys(changes, windows).selectExpr(*WINDOW, "key", "true as evicted"), allowMissingColumns=True
+        )
     )
     if staged is not None:
         kept = staged.join(completed, WINDOW, "left_anti").selectExpr("*", "false as is_new")
         entries = entries.unionByName(kept)
-    return entries.groupBy("key", *WINDOW).agg(F.expr("max_by(row, is_new) as row"), F.expr("bool_or(evicted) as evicted"))
+    return entries.groupBy("key", *WINDOW).agg(
+        F.expr("max_by(row, is_new) as row"), F.expr("bool_or(evicted) as evicted")
+    )
 
 
 def races(changes: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -139,23 +162,19 @@ def races(changes: DataFrame, scanned: DataFrame) -> DataFrame:
 
     ``healed`` tells whether a later change would have covered the damage up.
     """
-    watched = scanned.distinct().withColumnRenamed("row", "scanned_row")
-    last_writes = changes.where(IS_ROW_CHANGE).groupBy("key").agg(F.expr("max(log_offset) as last_write"))
-    harms = {"revived_delete": "undone.op = 'delete'", "stale_overwrite": "undone.row != undone.scanned_row"}
+    undone = last_before("if(side = 0, struct(log_offset, last.op, last.row), null)")
+    harms = {"revived_delete": "undone.op = 'delete'", "stale_overwrite": "undone.row != row"}
     return (
-        _changes_during(changes, watched, "op", "row")
-        .groupBy(*WINDOW, "key", "high_offset")
-        .agg(F.expr("max(struct(log_offset, seq, op, row, scanned_row)) as undone"))
-        .selectExpr("*", f"{first_rule(harms)} as harm")
-        .where("harm is not null")
-        .join(last_writes, "key")
+        _probe(changes, committed_writes(changes), _at_high(scanned), undone=undone, next=first_after(_WRITE_OFFSET))
+        .where("undone.log_offset >= low_offset")
         .selectExpr(
             *WINDOW,
             "key",
-            "harm",
-            "undone.scanned_row",
+            f"{first_rule(harms)} as harm",
+            "row as scanned_row",
             "if(undone.op = 'delete', null, undone.row) as right_row",
             "undone.log_offset as change_offset",
-            "last_write > high_offset as healed",
+            "next is not null as healed",
         )
+        .where("harm is not null")
     )

@@ -43,7 +43,9 @@ def capture(
     Messages that an earlier run has handled are skipped, so ``messages`` may be the whole stream
     again or only what is new.
     """
-    return extend_log(CapturedLog.latest(messages.sparkSession, log_folder), messages, table, source, max_rows).publish()
+    return extend_log(
+        CapturedLog.latest(messages.sparkSession, log_folder), messages, table, source, max_rows
+    ).publish()
 
 
 def extend_log(
@@ -65,7 +67,9 @@ def extend_log(
         logger.warning("capture of %s stopped: %s", table.name, fault)
         encoded = encoded.where(f"msg_no < {fault.position}")
 
-    last_message, last_commit = encoded.selectExpr("max(msg_no)", "max(msg_no) filter (where msg_type = 'commit')").first()
+    last_message, last_commit = encoded.selectExpr(
+        "max(msg_no)", "max(msg_no) filter (where msg_type = 'commit')"
+    ).first()
     nothing_new = last_message is None or handled is not None and last_message <= handled
     if nothing_new and log.number:
         return log

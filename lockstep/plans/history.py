@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_bound
-from lockstep.operators.changes import barriers, between, find_repeats, keep_new, last_changes, new_transactions, transactions
+from lockstep.operators.changes import (
+    LOG_ORDER,
+    barriers,
+    between,
+    find_repeats,
+    keep_new,
+    last_changes,
+    new_transactions,
+    transactions,
+)
 from lockstep.operators.ordered import scan, sum_before
 from lockstep.sources.replica import Replica
-from lockstep.workspace import stage
+from lockstep.workspace import small_table, stage
 
 # How many versions share one pass over the changes, and so how many gates are fetched at a time.
 VERSIONS_PER_PASS = 64
 
 # Versions are published here far more often than they are read, so edits may pile up for longer.
-_FOLD_AFTER = 512
+_COMPACT_AFTER = 512
 
 _SUM = "decimal(38, 0)"
 
@@ -45,7 +53,7 @@ def _publish_pass(replica: Replica, changes: DataFrame, entries: DataFrame, gate
     )
     edits = replica.write_split("edits", last_changes(changes, "step").select("key", "op", "row", "step"), "step")
     ledgers = replica.write_split("ledger", entries.select(*replica.ledger.columns), "step")
-    last_lsns = dict(entries.groupBy("step").agg(F.expr("max_by(lsn, struct(log_offset, last_seq))")).collect())
+    last_lsns = dict(changes.groupBy("step").agg(F.expr(f"max_by(lsn, {LOG_ORDER})")).collect())
 
     for gate in gates:
         replica = replica.next_step()
@@ -53,46 +61,64 @@ def _publish_pass(replica: Replica, changes: DataFrame, entries: DataFrame, gate
             replica = replica.with_edits(edits[replica.step])
         if replica.step in ledgers:
             replica = replica.append(ledger=ledgers[replica.step]).with_job(last_lsn=last_lsns[replica.step])
-        replica = replica.with_job(next_offset=gate).publish(fold_after=_FOLD_AFTER)
+        replica = replica.with_job(next_offset=gate).publish(compact_after=_COMPACT_AFTER)
     return replica
 
 
 def summarize_versions(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Read back every version in ``path``: its checkpoint, row and ledger counts and ``column`` total.
+    """Read back each checkpoint in ``path`` with its row and ledger counts and its ``column`` total.
 
     Versions that share a base table are summed from one reading of it, plus what each step
     changed, instead of one reading each.
     """
-    checkpoints, last_on_base = [], {}
+    checkpoints, series = {}, []
     for version in Replica.history(spark, path):
-        last_on_base[version.tables["rows"].paths] = version
-        checkpoints.append((version.number, len(last_on_base), version.step, version.job.next_offset, version.job.last_lsn))
-    schema = "version bigint, base bigint, step bigint, next_offset bigint, last_lsn string"
-    names = [field.split()[0] for field in schema.split(",")]
-    versions = spark.createDataFrame(pa.table(dict(zip(names, zip(*checkpoints)))), schema)
-
-    steps = reduce(
-        DataFrame.union,
-        (_step_totals(last, column).withColumn("base", F.lit(base)) for base, last in enumerate(last_on_base.values(), 1)),
+        if series and _extends(version, series[-1]):
+            series.pop()
+        series.append(version)
+        found = {
+            "version": version.number,
+            "series": len(series),
+            "step": version.step,
+            "last_lsn": version.job.last_lsn,
+        }
+        checkpoints.setdefault(version.job.next_offset, found)
+    versions = small_table(
+        spark,
+        [{"next_offset": offset, **found} for offset, found in checkpoints.items()],
+        "version bigint, series int, step bigint, next_offset bigint, last_lsn string",
     )
-    events = stage(versions.unionByName(steps, allowMissingColumns=True))
+    steps = (_step_totals(last, column).withColumn("series", F.lit(number)) for number, last in enumerate(series, 1))
+    events = stage(versions.unionByName(reduce(DataFrame.union, steps), allowMissingColumns=True))
     totals = {name: sum_before(f"{name}_change") for name in ("row_count", "total", "ledger_count")}
     return (
-        scan(events, "step", "version", within=["base"], **totals)
+        scan(events, "step", "version", within=["series"], **totals)
         .where("version is not null")
         .select("version", "next_offset", *totals, "last_lsn")
     )
 
 
+def _extends(later: Replica, earlier: Replica) -> bool:
+    """Whether ``later`` only appends edits to ``earlier``, so that its files hold both versions."""
+    edits = earlier.tables["edits"].paths
+    return later.tables["rows"].paths == earlier.tables["rows"].paths and later.tables[
+        "edits"
+    ].paths[: len(edits)] == edits
+
+
 def _step_totals(replica: Replica, column: str) -> DataFrame:
     """By how much each step changed the totals. A key has at most one state per unfolded step."""
-    base = replica.read("rows").selectExpr(f"`{replica.table.key}` as key", "0L as step", "1 as present", f"`{column}` as value")
+    base = replica.read("rows").selectExpr(
+        f"`{replica.table.key}` as key", "0L as step", "1 as present", f"`{column}` as value"
+    )
     edits = replica.read("edits").selectExpr("key", "step", "int(op != 'delete')", f"row.`{column}`")
     earlier = "over (partition by key order by step)"
     rows = (
         base.union(edits)
         .withColumn("value", F.expr(f"cast(coalesce(value, 0) * present as {_SUM})"))
-        .selectExpr("step", f"present - lag(present, 1, 0) {earlier} as rows", f"value - lag(value, 1, 0) {earlier} as total")
+        .selectExpr(
+            "step", f"present - lag(present, 1, 0) {earlier} as rows", f"value - lag(value, 1, 0) {earlier} as total"
+        )
     )
     return (
         rows.unionByName(replica.ledger.selectExpr("step", "1 as entries"), allowMissingColumns=True)

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.model import Job, Source, Table
-from lockstep.operators.changes import between, find_repeats, flag_new, keep_new, last_changes, new_transactions, transactions
+from lockstep.operators.changes import (
+    between,
+    find_repeats,
+    flag_new,
+    keep_new,
+    last_changes,
+    new_transactions,
+    transactions,
+)
 from lockstep.operators.log import Log, first_faults, first_offset, require_history
 from lockstep.plans.capture import CapturedLog, capture
 from lockstep.sources.jdbc import Database, RelationalReplica
@@ -30,7 +38,7 @@ def admit(replica: Replica, changes: DataFrame) -> tuple[Replica, DataFrame | No
     fresh = new_transactions(delivered, repeats)
     last_offset, last_lsn = (
         delivered.select("last_offset")
-        .unionByName(fresh.selectExpr("struct(log_offset, last_seq, lsn) as applied"), allowMissingColumns=True)
+        .unionByName(fresh.selectExpr("struct(log_offset, lsn) as applied"), allowMissingColumns=True)
         .selectExpr("max(last_offset)", "max(applied).lsn")
         .first()
     )

@@ -80,7 +80,9 @@ def verify_at_gate(replica: Replica, log: Log, gate: int | None, frozen: DataFra
         return Verification(job_id, gate, "not_ready", str(refusal))
     found = stage(differences(frozen, held_at(replica, log, gate).rows, replica.table.key))
     differing, extra = found.selectExpr("count(*)", "count_if(kind = 'extra')").first()
-    verification = Verification(job_id, gate, "different" if differing else "equal", None, frozen.count() + extra, found)
+    verification = Verification(
+        job_id, gate, "different" if differing else "equal", None, frozen.count() + extra, found
+    )
     logger.info("job %s is %s at %d over %d rows", job_id, verification.status, gate, verification.rows_checked)
     return verification
 

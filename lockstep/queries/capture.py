@@ -112,7 +112,9 @@ def fragment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each transaction would be cut into log records. Those that no cut can fit are reported."""
     tables = Warehouse(spark, data_dir)
     sizes = stage(
-        messages.frame_messages(tables.messages.selectExpr("*", f"{FRAMING_BYTES} + {text_bytes(f'({IMAGE})')} as size_bytes"))
+        messages.frame_messages(
+            tables.messages.selectExpr("*", f"{FRAMING_BYTES} + {text_bytes(f'({IMAGE})')} as size_bytes")
+        )
         .where("commit_no is not null")
         .selectExpr("commit_no", "seq", "total_count", "size_bytes", f"{MAX_WRITE_BYTES} as budget")
     )

@@ -8,7 +8,8 @@ TABLE_VERDICTS = f"""
 SELECT schema_name, table_name, count(*) AS column_count,
        count(*) FILTER (type_name || ':' || type_oid NOT IN ({_SUPPORTED})) AS unsupported_count,
        if(count(*) FILTER (is_key) = 1, max(column_name) FILTER (is_key), NULL) AS key_column,
-       CASE WHEN schema_name NOT SIMILAR TO '[A-Za-z_][A-Za-z0-9_]*' OR table_name NOT SIMILAR TO '[A-Za-z_][A-Za-z0-9_]*' THEN 'bad_name'
+       CASE WHEN schema_name NOT SIMILAR TO '[A-Za-z_][A-Za-z0-9_]*'
+                OR table_name NOT SIMILAR TO '[A-Za-z_][A-Za-z0-9_]*' THEN 'bad_name'
             WHEN bool_or(replica_identity <> 'f') THEN 'replica_identity'
             WHEN count(*) FILTER (is_key) = 0 THEN 'no_key'
             WHEN count(*) FILTER (is_key) > 1 THEN 'composite_key'

@@ -16,7 +16,8 @@ from lockstep.sources.scans import write_scans
 
 
 @empty_if_refused(
-    "chunk_no bigint, chunk_min bigint, chunk_max bigint, row_count bigint, upper_bound bigint, attempt string, status string"
+    """chunk_no bigint, chunk_min bigint, chunk_max bigint, row_count bigint,
+    upper_bound bigint, attempt string, status string"""
 )
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a fresh copy of ``accounts`` and return its sealed manifest."""
@@ -39,7 +40,9 @@ def scan_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the unfinished chunks of all running jobs in one pass, and store the rows per attempt."""
     tables = Warehouse(spark, data_dir)
     unfinished = manifests.unfinished_chunks(tables.manifests, tables.jobs.where("active and discovery_complete"))
-    scanned = chunks.scan_chunks(keyed(tables.snapshot("validation"), ACCOUNTS), unfinished.select(*WINDOW, "upper_bound"))
+    scanned = chunks.scan_chunks(
+        keyed(tables.snapshot("validation"), ACCOUNTS), unfinished.select(*WINDOW, "upper_bound")
+    )
     return write_scans(scanned.select(*WINDOW, "row.*"), tables.output("scans"))
 
 
@@ -47,7 +50,9 @@ def keyset_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's stored keys up to its bound, cut into pages of equal row count."""
     tables = Warehouse(spark, data_dir)
     keys = tables.replicas.join(tables.jobs, "job_id").where("id <= upper_bound").selectExpr("job_id", "id as key")
-    return chunks.key_pages(keys, chunks.CHUNK_ROWS, ["job_id"]).withColumnsRenamed({"min_key": "min_id", "max_key": "max_id"})
+    return chunks.key_pages(keys, chunks.CHUNK_ROWS, ["job_id"]).withColumnsRenamed(
+        {"min_key": "min_id", "max_key": "max_id"}
+    )
 
 
 def resume_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

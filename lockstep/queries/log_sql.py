@@ -21,7 +21,8 @@ nodes AS (
 mistyped AS (
     SELECT log_offset FROM nodes WHERE CASE
         WHEN place SIMILAR TO '(\.Changes#)?(\.SchemaID|\.Source\.(Generation|SystemID|LSN))'
-            OR place SIMILAR TO '\.Changes#\.(Op|Row\.Values#\.Text|Marker\.(ID|Kind|JobID|Attempt))' THEN type <> 'VARCHAR'
+            OR place SIMILAR TO '\.Changes#\.(Op|Row\.Values#\.Text|Marker\.(ID|Kind|JobID|Attempt))'
+            THEN type <> 'VARCHAR'
         WHEN place SIMILAR TO '\.(Version|FragmentIndex|Count|TotalCount)|(\.Changes#)?\.Source\.XID'
             OR place SIMILAR TO '\.Changes#\.(Row\.Values#\.(Kind|Int)|Marker\.Chunk(Min|Max))'
             THEN type NOT IN ('BIGINT', 'UBIGINT') OR try_cast(atom::VARCHAR AS BIGINT) IS NULL

@@ -62,7 +62,9 @@ def replica_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint that each active job reaches on the retained log, and where it must stop."""
     tables = Warehouse(spark, data_dir)
     log = Log.decode(tables.records)
-    return fleet.reachable_checkpoints(log, ACCOUNTS, fleet.readable_jobs(tables.jobs, log.oldest_offset), tables.ledgers)
+    return fleet.reachable_checkpoints(
+        log, ACCOUNTS, fleet.readable_jobs(tables.jobs, log.oldest_offset), tables.ledgers
+    )
 
 
 def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delta_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys would need a recheck since each barrier, to size a promotion's key limit."""
-    return traffic.traffic_since_barriers(Warehouse(spark, data_dir).archive).withColumnRenamed("key_count", "approx_keys")
+    return traffic.traffic_since_barriers(Warehouse(spark, data_dir).archive).withColumnRenamed(
+        "key_count", "approx_keys"
+    )
 
 
 def apply_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,9 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counters of applied changes, markers and replays, kept from the change stream."""
     tables = Warehouse(spark, data_dir)
-    changes = tables.archive.select("log_offset", "seq", "generation", "lsn", "xid", "op", "key", "marker_kind", "appended_at")
+    changes = tables.archive.select(
+        "log_offset", "seq", "generation", "lsn", "xid", "op", "key", "marker_kind", "appended_at"
+    )
     return _run(tables, changes, Version.latest(spark, tables.output("metrics")), MinuteCounters).read("metrics")
 
 

@@ -6,7 +6,6 @@ from dataclasses import asdict
 from functools import reduce
 from logging import getLogger
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from lockstep.operators import changes, compare
 from lockstep.operators.log import Log
 from lockstep.plans import promote, verify
 from lockstep.queries.warehouse import ACCOUNT_COLUMNS, ACCOUNTS, Warehouse, empty_if_refused
-from lockstep.workspace import concurrently, empty, stage
+from lockstep.workspace import concurrently, empty, small_table, stage
 
 logger = getLogger(__name__)
 
@@ -29,7 +28,9 @@ def verify_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing, extra and changed row in the copy of ``widgets``, with the unequal columns."""
     tables = Warehouse(spark, data_dir)
-    return compare.differences(tables.widgets, tables.widgets_replica, "id").selectExpr("key as id", "kind", "changed_columns")
+    return compare.differences(tables.widgets, tables.widgets_replica, "id").selectExpr(
+        "key as id", "kind", "changed_columns"
+    )
 
 
 def drift_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,9 @@ def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored replica of ``shadow``, rechecked on the keys written between the two barriers."""
     tables = Warehouse(spark, data_dir)
-    aligned = compare.align_keys(tables.snapshot("promotion"), tables.rows_of("shadow"), _keys_between_fences(tables), "id")
+    aligned = compare.align_keys(
+        tables.snapshot("promotion"), tables.rows_of("shadow"), _keys_between_fences(tables), "id"
+    )
     return aligned.selectExpr(
         "key as id",
         "coalesce(kind, 'equal') as status",
@@ -153,8 +156,9 @@ def promote_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
             return asdict(promote.Promotion(jobs[1], *fences.gates))
         return asdict(promote.promote(serving, candidate, log, fences))
 
-    return spark.createDataFrame(
-        pa.Table.from_pylist(concurrently(spark, attempt, [("live", "shadow"), ("shadow", "live")])),
+    return small_table(
+        spark,
+        concurrently(spark, attempt, [("live", "shadow"), ("shadow", "live")]),
         """candidate string, validation_gate bigint, promotion_gate bigint,
         full_diffs bigint, delta_keys bigint, delta_diffs bigint, outcome string""",
     )
@@ -167,5 +171,7 @@ def online_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     serving, _ = promote.resync(tables.replica("live"), tables.replica("shadow"), *_log_and_fences(tables))
     roles = {"public": serving.rows, "retired": serving.retired_rows}
     return reduce(
-        DataFrame.union, (rows.select(F.lit(role).alias("role"), "*") for role, rows in roles.items() if rows is not None)
+        DataFrame.union, (
+            rows.select(F.lit(role).alias("role"), "*") for role, rows in roles.items() if rows is not None
+        )
     )

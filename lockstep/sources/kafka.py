@@ -47,7 +47,9 @@ class Topic:
     def stream(self, spark: SparkSession, start: int | None = None, records_per_batch: int = 1_000_000) -> DataFrame:
         """The records from ``start`` on as a stream of bounded batches."""
         reader = spark.readStream.format("kafka").options(**self.reader_options(start))
-        reader = reader.options(minPartitions=spark.sparkContext.defaultParallelism, maxOffsetsPerTrigger=records_per_batch)
+        reader = reader.options(
+            minPartitions=spark.sparkContext.defaultParallelism, maxOffsetsPerTrigger=records_per_batch
+        )
         return as_records(reader.load())
 
     def append(self, records: DataFrame, start: int, end: int, records_per_write: int = 100_000) -> None:

@@ -13,14 +13,14 @@ from lockstep.errors import DestinationNotEmpty, NotReady, SchemaMismatch, Stale
 from lockstep.model import Job, Table
 from lockstep.operators.compare import require_same_schema
 from lockstep.operators.merge import apply_edits
-from lockstep.sources.versions import PARTS, VERSIONS, Parts, Version
-from lockstep.workspace import stage
+from lockstep.sources.versions import MAX_PARTS, PARTS, VERSIONS, Parts, Version
+from lockstep.workspace import input_bytes, stage
 
 LEDGER_SCHEMA = "generation string, lsn string, xid bigint, step bigint"
 CHUNKS_SCHEMA = "job_id string, attempt string, chunk_min bigint, chunk_max bigint, status string"
 
-# How many steps of edits readers merge by themselves before the table is written anew.
-MAX_UNFOLDED_STEPS = 32
+# The base table is written anew only when its edits have grown to this share of its size.
+_FOLD_AT_SHARE = 0.1
 
 
 class Replica(Version):
@@ -37,7 +37,9 @@ class Replica(Version):
         occupied = stored.number and (stored.job.job_id != job.job_id or stored.step or stored.tables["rows"].paths)
         if occupied or set(stored.folder.names()) - {VERSIONS, PARTS}:
             raise DestinationNotEmpty(f"{path} is not empty")
-        edits = StructType().add("key", LongType()).add("op", StringType()).add("row", table.schema).add("step", LongType())
+        edits = StructType().add("key", LongType()).add("op", StringType()).add(
+            "row", table.schema
+        ).add("step", LongType())
         return stored.note(table=dataclasses.asdict(table), job=dataclasses.asdict(job), step=0, unfolded=0).replace(
             rows=Parts(table.schema),
             edits=Parts(edits),
@@ -116,7 +118,9 @@ class Replica(Version):
     def _last_edits(self, name: str, steps: int) -> DataFrame:
         if steps <= 1:
             return self.read(name)
-        return self.read(name).groupBy("key").agg(F.expr("max_by(struct(op, row), step) as last")).select("key", "last.*")
+        return self.read(name).groupBy("key").agg(
+            F.expr("max_by(struct(op, row, step), step) as last")
+        ).select("key", "last.*")
 
     def with_job(self, **changes: Any) -> Self:
         """Change the checkpoint, which never moves back."""
@@ -145,7 +149,9 @@ class Replica(Version):
             retired_edits=self.tables["edits"],
             rows=other.tables["rows"],
             edits=other.tables["edits"],
-        ).note(retired_unfolded=self.facts["unfolded"], unfolded=other.facts["unfolded"], step=max(self.step, other.step))
+        ).note(
+            retired_unfolded=self.facts["unfolded"], unfolded=other.facts["unfolded"], step=max(self.step, other.step)
+        )
 
     def fold(self) -> Self:
         """Merge the edits into the base table, so that readers need no join."""
@@ -156,11 +162,20 @@ class Replica(Version):
         rows = apply_edits(self.read("rows"), edits, self.table.key)
         return self.replace(rows=rows, edits=Parts(self.tables["edits"].schema)).note(unfolded=0)
 
-    def publish(self, fold_after: int = MAX_UNFOLDED_STEPS) -> Self:
-        """Publish, folding first if edits have piled up or the base table has yet to be written."""
-        replica, unfolded = self, self.facts["unfolded"]
-        if self.changed and unfolded > fold_after:
-            replica = self.fold().replace(ledger=self.ledger)
-        elif unfolded and not self.tables["rows"].paths:
-            replica = self.fold()
-        return Version.publish(replica)
+    def compact(self) -> Self:
+        """Gather the ledger and the edits in one part each, and fold the edits once they are large."""
+        replica = self.replace(ledger=self.ledger)
+        if input_bytes(self.read("edits")) >= _FOLD_AT_SHARE * input_bytes(self.read("rows")):
+            return replica.fold()
+        return replica.replace(edits=self._last_edits("edits", self.facts["unfolded"])).note(unfolded=1)
+
+    def publish(self, compact_after: int = MAX_PARTS) -> Self:
+        """Publish this step, and after it a compacted version if many steps have piled up.
+
+        A base table that has yet to be written takes its edits in at once.
+        """
+        is_new = self.facts["unfolded"] and not self.tables["rows"].paths
+        published = Version.publish(self.fold() if is_new else self)
+        if self.changed and published.facts["unfolded"] > compact_after:
+            return Version.publish(published.compact())
+        return published

@@ -29,6 +29,9 @@ from lockstep.workspace import Folder, concurrently, empty
 VERSIONS = "_versions"
 PARTS = "_parts"
 
+# How many appends a table that every step reads may gather before they are written as one.
+MAX_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Parts:
@@ -126,7 +129,10 @@ class Version:
     def append(self, **tables: DataFrame | Parts) -> Self:
         """Add rows to tables. Only the new rows will be written."""
         return self.replace(
-            **{name: self.tables[name] + Parts.of(rows) if name in self.tables else rows for name, rows in tables.items()}
+            **{
+                name: self.tables[name] + Parts.of(rows) if name in self.tables else rows
+                for name, rows in tables.items()
+            }
         )
 
     def write(self, **tables: DataFrame) -> list[Parts]:

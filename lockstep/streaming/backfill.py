@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.model import MAX_KEY, MIN_KEY
-from lockstep.operators.changes import LOG_ORDER
+from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, between
 from lockstep.operators.chunks import RANGE
 from lockstep.operators.manifests import COMPLETED
 from lockstep.operators.ordered import max_before, scan, sum_before
-from lockstep.operators.windows import WINDOW, candidates, reconcile, touched_keys
+from lockstep.operators.ranges import join_ranges
+from lockstep.operators.windows import WINDOW, candidates, reconcile
 from lockstep.plans.backfill import with_chunks
 from lockstep.plans.replicate import admit
 from lockstep.sources.replica import Replica
@@ -47,11 +48,19 @@ class Backfill(Consumer[Replica]):
         released = candidates(self.scans, windows.where(f"high_offset >= {start}"))
         edits = reconcile(fresh, released.join(evictions, [*WINDOW, "key"], "left_anti"))
         evictions = evictions.join(still_open, WINDOW, "left_semi")
-        if not still_open.isEmpty():
-            evictions = evictions.union(touched_keys(fresh, still_open).select(*WINDOW, "key")).distinct()
+        if (opened := still_open.selectExpr("min(low_offset)").first()[0]) is not None:
+            evictions = evictions.union(_touches(between(fresh, opened, None), still_open)).distinct()
         return state.with_edits(edits).replace(evictions=evictions)
 
 
+def _touches(changes: DataFrame, still_open: DataFrame) -> DataFrame:
+    """The keys that ``changes`` touch in windows without an end: those last written after ``low``."""
+    last_writes = changes.where(IS_ROW_CHANGE).groupBy("key").agg(F.expr("max(log_offset) as last_write"))
+    return join_ranges(
+        stage(last_writes), "key", still_open, *RANGE
+    ).where("last_write >= low_offset").select(*WINDOW, "key")
+
+
 def _track_markers(chunks: DataFrame, changes: DataFrame) -> DataFrame:
     """The manifest with the log positions of each chunk's ``low`` and ``high`` marker so far."""
     if "low" not in chunks.columns:
@@ -70,7 +79,7 @@ def _track_markers(chunks: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.expr("coalesce(high, min(high_at) filter (where high_at > low)) as first_high"))
         .selectExpr(
             *WINDOW,
-            "case when first_high is not null then 'completed' when low is not null then 'scanning' else status end as status",
+            "if(first_high is null, if(low is null, status, 'scanning'), 'completed') as status",
             "low",
             "first_high as high",
         )
@@ -90,9 +99,13 @@ class Frontier(Consumer[Version]):
 
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
         highs = batch.where("marker_kind = 'high'").join(self.manifest.where(COMPLETED), WINDOW, "left_semi")
-        known = state.read("ranges") if "ranges" in state.tables else self.manifest.selectExpr(*RANGE, "bigint(null) as log_offset")
+        known = state.read("ranges") if "ranges" in state.tables else self.manifest.selectExpr(
+            *RANGE, "bigint(null) as log_offset"
+        )
         [ranges] = state.write(
-            ranges=known.union(highs.select(*RANGE, "log_offset")).groupBy(*RANGE).agg(F.expr("min(log_offset) as log_offset"))
+            ranges=known.union(highs.select(*RANGE, "log_offset")).groupBy(*RANGE).agg(
+                F.expr("min(log_offset) as log_offset")
+            )
         )
         progress = frontier_history(ranges.read(state.spark))
         if (seen := state.facts.get("seen_through")) is not None:
@@ -107,8 +120,9 @@ def frontier_history(ranges: DataFrame) -> DataFrame:
     """
     finished = f"coalesce(log_offset, {MAX_KEY})"
     ordered = scan(ranges, *RANGE, slowest_before=max_before(finished))
+    moments = f"stack(2, log_offset, 1, null, greatest({finished}, slowest_before), 0, chunk_max)"
     events = stage(
-        ordered.selectExpr(f"stack(2, log_offset, 1, null, greatest({finished}, slowest_before), 0, chunk_max) as (log_offset, done, passed)")
+        ordered.selectExpr(f"{moments} as (log_offset, done, passed)")
         .groupBy("log_offset")
         .agg(F.expr("sum(done) as done"), F.expr("max(passed) as passed"))
         .where("log_offset is not null and done > 0")
@@ -116,5 +130,7 @@ def frontier_history(ranges: DataFrame) -> DataFrame:
     return scan(
         events, "log_offset", done_before=sum_before("done"), passed_before=max_before("passed")
     ).selectExpr(
-        "log_offset", "done_before + done as done_count", f"greatest(passed_before, passed, {MIN_KEY}) as completed_through"
+        "log_offset",
+        "done_before + done as done_count",
+        f"greatest(passed_before, passed, {MIN_KEY}) as completed_through",
     )

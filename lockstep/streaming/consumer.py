@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.errors import StoppedAtFault
 from lockstep.operators.changes import find_repeats, flag_new, new_transactions, transactions
-from lockstep.sources.versions import Version
+from lockstep.sources.versions import MAX_PARTS, Version
 from lockstep.workspace import scratch_path, scratch_scope, stage
 
 State = TypeVar("State", bound=Version)
@@ -59,6 +59,9 @@ def with_carried(state: Version, name: str, batch: DataFrame) -> DataFrame:
 
 def record_new_transactions(state: State, changes: DataFrame) -> tuple[State, DataFrame]:
     """Add first-time transactions to the ``ledger`` table, and give ``changes`` with ``is_new``."""
-    delivered = stage(transactions(changes).drop("xid", "last_seq"))
-    repeats = find_repeats(delivered, state.read("ledger") if "ledger" in state.tables else None)
+    ledger = state.read("ledger") if "ledger" in state.tables else None
+    if ledger is not None and len(state.tables["ledger"].paths) > MAX_PARTS:
+        state = state.replace(ledger=ledger)
+    delivered = stage(transactions(changes))
+    repeats = find_repeats(delivered, ledger)
     return state.append(ledger=new_transactions(delivered, repeats).drop("last_offset")), flag_new(changes, repeats)

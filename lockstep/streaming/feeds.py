@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.sources.versions import VERSIONS, Version
 from lockstep.streaming.consumer import Consumer
 from lockstep.workspace import Folder
@@ -40,7 +39,9 @@ def follow_log(log_folder: str, consumer: Consumer, checkpoint: str, every: str
     return start(notices, on_new_versions, checkpoint, every)
 
 
-def replay(table: DataFrame, openers: Sequence[Callable[[], Consumer]], folder: str, batches: int = 3) -> list[Consumer]:
+def replay(
+    table: DataFrame, openers: Sequence[Callable[[], Consumer]], folder: str, batches: int = 3
+) -> list[Consumer]:
     """Stream a stored table, in order and in about equal ``batches``, to independent consumers.
 
     This is how an archive is reprocessed with bounded work per step. Each batch lands in an inbox
@@ -48,14 +49,12 @@ def replay(table: DataFrame, openers: Sequence[Callable[[], Consumer]], folder:
     until it has caught up, and stops. One that stops at a fault does not hold up the others.
     """
     consumers = [open_consumer() for open_consumer in openers]
-    position = F.col(consumers[0].position)
-    cuts = table.approxQuantile(consumers[0].position, [part / batches for part in range(1, batches)], 0.01) if batches > 1 else []
     inbox = f"{folder}/inbox"
-    for low, high in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
+    for batch in _slices(table, consumers[0].position, batches):
         running = [index for index, consumer in enumerate(consumers) if not consumer.stopped_by]
         if not running:
             break
-        table.where((position > low) & (position <= high)).write.mode("append").parquet(inbox)
+        batch.write.mode("append").parquet(inbox)
         stream = table.sparkSession.readStream.schema(table.schema).parquet(inbox)
         queries = {}
         try:
@@ -70,6 +69,13 @@ def replay(table: DataFrame, openers: Sequence[Callable[[], Consumer]], folder:
     return consumers
 
 
+def _slices(table: DataFrame, position: str, count: int) -> list[DataFrame]:
+    shares = [part / count for part in range(1, count)]
+    cuts = sorted({int(cut) for cut in table.approxQuantile(position, shares, 0.1 / count) if cut < MAX_KEY})
+    starts = [MIN_KEY, *(cut + 1 for cut in cuts)]
+    return [table.where(f"{position} between {low} and {high}") for low, high in zip(starts, [*cuts, MAX_KEY])]
+
+
 def _finish(query: StreamingQuery, consumer: Consumer) -> None:
     try:
         query.awaitTermination()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lockstep.model import Source, Table
+from lockstep.model import MIN_KEY, Source, Table
 from lockstep.operators.changes import between
 from lockstep.operators.envelopes import rejected_records
 from lockstep.operators.log import Log, first_offset, require_history, run_start
@@ -68,8 +68,10 @@ class Apply(Consumer[Replica]):
             return state.append(pending=batch)
         records = with_carried(state, "pending", batch)
         end = last_position + 1 if self.gate is None else min(last_position + 1, self.gate)
-        if end > state.job.next_offset:
-            state = apply_changes(*read_until_fault(state, Log.decode(records, end=end)))
+        if end > (start := state.job.next_offset):
+            # Until the stream has reached the checkpoint, a batch begins with records to skip.
+            log = Log.decode(records, start if start > state.facts.get("read_until", MIN_KEY) else None, end)
+            state = apply_changes(*read_until_fault(state, log))
         return state if state.fault else state.replace(pending=_from_run_start(records, end)).note(read_until=end)
 
     def release(self) -> None:

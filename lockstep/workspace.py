@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,20 +139,24 @@ def parallelism(spark: SparkSession) -> int:
 
 def rows_per_block(spark: SparkSession) -> int:
     """How many rows one task may order or gather by itself. Operators split anything larger."""
-    return int(spark.conf.get(ROWS_PER_BLOCK, "200000"))
+    return int(spark.conf.get(ROWS_PER_BLOCK, "50000"))
 
 
-def reads_little(frame: DataFrame) -> bool:
-    """Whether all inputs of ``frame`` together are within Spark's broadcast limit. Runs no job."""
+def input_bytes(frame: DataFrame) -> int:
+    """The size of everything that ``frame`` reads. Runs no job."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).computeStats().sizeInBytes())) for index in range(inputs.size()))
-    return size <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(int(str(inputs.apply(index).computeStats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def reads_little(frame: DataFrame) -> bool:
+    """Whether all inputs of ``frame`` together are within Spark's broadcast limit."""
+    return input_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, unique: str) -> DataFrame:
     """Use every core for costly per-row work on an input of few files or one broker partition."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame._jdf.inputFiles()) >= cores else frame.repartition(cores)
+    return frame if len(frame._jdf.inputFiles()) >= cores else frame.repartition(cores, unique)
 
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -160,6 +165,12 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few control records as a table that lives in the plan and so needs no Python workers."""
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in names}), schema)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit a few independent Spark actions together, under the caller's job group."""
     with ThreadPoolExecutor() as pool:

@@ -19,7 +19,9 @@ TEXTS = {
     "int2": (["-32768", "32767"], ["32768"]),
     "int4": (["-2147483648", "0"], ["2147483648", "1.0", " 1", "1\n", "٣"]),
     "int8": (["9223372036854775807", "-9223372036854775808"], ["9223372036854775808", "1e3", ""]),
-    "float4": (["0.1", "-0", "123456", "1e+06", "-1.25e+06", "0.0001", "3.4028235e+38", "NaN"], ["1e+39", "1e-60", "1f"]),
+    "float4": (
+        ["0.1", "-0", "123456", "1e+06", "-1.25e+06", "0.0001", "3.4028235e+38", "NaN"], ["1e+39", "1e-60", "1f"]
+    ),
     "float8": (["1.5e-07", "0", "100", "123456789012345", "1e+15", "1e+100", "-Infinity"], ["1e+400", "inf", "0x1p3"]),
     "date": (["2024-02-29", "0001-01-01"], ["2023-02-29", "0044-03-15 BC", "infinity", "2024-2-9"]),
     "timestamp": (["2024-03-10 02:30:00", "1969-12-31 23:59:59.5"], ["2024-01-01 24:00:00", "2024-01-01T00:00:00"]),
@@ -41,14 +43,18 @@ def test_text_converts_exactly_or_not_at_all_in_any_time_zone(spark, type_name):
     good, bad = TEXTS.get(type_name, VERBATIM)
     kind = field_of(type_name).spark_type
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        typed = table(spark, [(text,) for text in good + bad], "text string").selectExpr(f"{parse_text('text', kind)} as v")
+        typed = table(spark, [(text,) for text in good + bad], "text string").selectExpr(
+            f"{parse_text('text', kind)} as v"
+        )
         assert [row[0] for row in typed.selectExpr(render_text("v", kind)).collect()] == good + [None] * len(bad)
 
 
 def test_a_row_of_all_types_survives_its_staging_payload(spark):
     layout = Table("everything", (KEY, *map(field_of, TYPE_OIDS)))
     filled = cells(1, *(TEXTS.get(name, VERBATIM)[0][0] for name in TYPE_OIDS))
-    images = table(spark, [(filled,), (cells(2, *[None] * len(TYPE_OIDS)),)], "image array<struct<tag: string, text: string>>")
+    images = table(
+        spark, [(filled,), (cells(2, *[None] * len(TYPE_OIDS)),)], "image array<struct<tag: string, text: string>>"
+    )
     rows = from_cells(images, "image", layout).where("bad_columns = ''").select("row.*")
     restored = from_payloads(to_canonical(rows, layout).select("payload"), "payload", layout)
     assert restored.where("bad_columns = ''").select("row.*").toArrow().to_pylist() == rows.toArrow().to_pylist()

@@ -8,7 +8,19 @@ import pytest
 from lockstep.cli import main
 from lockstep.model import MIN_KEY
 from lockstep.queries.warehouse import ACCOUNTS
-from tests.builders import JOB, SOURCE, accounts, cells, insert, manifest, messages, owners, relation, scans, transaction
+from tests.builders import (
+    JOB,
+    SOURCE,
+    accounts,
+    cells,
+    insert,
+    manifest,
+    messages,
+    owners,
+    relation,
+    scans,
+    transaction,
+)
 
 
 @pytest.fixture
@@ -29,7 +41,13 @@ def test_a_table_is_captured_loaded_and_verified(spark, tmp_path, run):
         frame.write.parquet(str(tmp_path / name))
         return tmp_path / name
 
-    rows = [marker_row("barrier"), marker_row("low"), insert(2), marker_row("high"), marker_row("barrier", "validation")]
+    rows = [
+        marker_row("barrier"),
+        marker_row("low"),
+        insert(2),
+        marker_row("high"),
+        marker_row("barrier", "validation"),
+    ]
     stream = [relation(), relation(2, "sync_marker")]
     for number, row in enumerate(rows):
         stream += transaction(f"0/{number}", row)
@@ -50,7 +68,9 @@ def test_a_table_is_captured_loaded_and_verified(spark, tmp_path, run):
 
 def test_a_quiet_table_is_copied_and_exported(spark, folder, run):
     accounts(spark, {1: "a", 5: "b"}).write.parquet(f"{folder}/source")
-    assert run("status", replica=f"{folder}/copy") == (2, {"refused": "NotReady", "reason": f"{folder}/copy holds no replica"})
+    assert run("status", replica=f"{folder}/copy") == (
+        2, {"refused": "NotReady", "reason": f"{folder}/copy holds no replica"}
+    )
     assert run("copy", job_id="nightly-1", source=f"{folder}/source", key="id", replica=f"{folder}/copy")[0] == 0
     assert run("export", replica=f"{folder}/copy", output=f"{folder}/plain")[0] == 0
     assert owners(spark.read.parquet(f"{folder}/plain")) == {1: "a", 5: "b"}

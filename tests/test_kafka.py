@@ -27,6 +27,10 @@ def test_a_reader_starts_at_an_absolute_offset_and_fails_on_lost_history():
 def test_records_are_sent_in_order_and_in_whole_transactions(spark, monkeypatch):
     sent = []
     monkeypatch.setattr(Topic, "send", lambda _, ordered: sent.append([row.log_offset for row in ordered.collect()]))
-    log = [envelope("0/1", write(n), index=n, final=n == size - 1, total=size) for size in (3, 1, 1, 1) for n in range(size)]
+    log = [
+        envelope("0/1", write(n), index=n, final=n == size - 1, total=size)
+        for size in (3, 1, 1, 1)
+        for n in range(size)
+    ]
     TOPIC.append(records(spark, log).repartition(4), start=0, end=6, records_per_write=2)
     assert sent == [[0, 1, 2], [3, 4], [5]]

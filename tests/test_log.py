@@ -131,7 +131,10 @@ def test_each_job_stops_at_the_first_fault_from_its_own_checkpoint(spark):
     )
     jobs = [replace(JOB, generation="gen:1"), *(replace(JOB, next_offset=offset) for offset in (0, 2, 3, 4, 5, 6))]
     rules = ["generation", "schema", "system", "operation", "null_value", "orphan"]
-    assert first_faults(log.hazards(log.changes(ACCOUNTS)), jobs) == [*(Fault(*fault) for fault in enumerate(rules)), None]
+    assert first_faults(log.hazards(log.changes(ACCOUNTS)), jobs) == [
+        *(Fault(*fault) for fault in enumerate(rules)),
+        None,
+    ]
 
 
 def test_encoded_changes_decode_to_themselves(spark, at_scale):

@@ -22,7 +22,9 @@ AT_PROMOTION = {1: "b", 3: "c"}
 @pytest.fixture(scope="module")
 def log(spark):
     validation, promotion = (marker("barrier", attempt=f"{fence}:1") for fence in ("validation", "promotion"))
-    return Log.decode(records(spark, commits(write(1, "b"), validation, delete(2), write(3, "c"), promotion, write(4, "d"))))
+    return Log.decode(
+        records(spark, commits(write(1, "b"), validation, delete(2), write(3, "c"), promotion, write(4, "d")))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +86,12 @@ def test_cells_are_compared_exactly(spark, folder):
     source = table(spark, [(1, None, "a", nan), (2, None, "a", 0.0), (3, "", "é", 0.0), (4, "a", "a", 1.0)], schema)
     copy = table(spark, [(1, None, "a", nan), (2, "a", None, -0.0), (3, None, "é", 0.0), (5, "a", "a", 1.0)], schema)
     found = compare.differences(source, copy, "id").select("key", "kind", "changed_columns")
-    assert sorted(bag(found)) == [(2, "changed", "a,b,x"), (3, "changed", "a,b"), (4, "missing", None), (5, "extra", None)]
+    assert sorted(bag(found)) == [
+        (2, "changed", "a,b,x"),
+        (3, "changed", "a,b"),
+        (4, "missing", None),
+        (5, "extra", None),
+    ]
     assert compare.summarize(source, copy, "id").first() == (4, 4, 2, "changed", 1, False)
 
     mended = repair(source, copy, "id", folder).read("rows")

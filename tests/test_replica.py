@@ -10,12 +10,27 @@ from lockstep.operators.changes import last_changes
 from lockstep.operators.merge import delete_keys, upsert_rows
 from lockstep.plans.history import publish_at_barriers, summarize_versions
 from lockstep.plans.replicate import apply_changes, catch_up
+from lockstep.queries.warehouse import ACCOUNTS
 from lockstep.workspace import Folder
-from tests.builders import JOB, accounts, archive, bag, commits, delete, envelope, marker, owners, records, replica, write
+from tests.builders import (
+    JOB,
+    accounts,
+    archive,
+    bag,
+    commits,
+    delete,
+    envelope,
+    marker,
+    owners,
+    records,
+    replica,
+    write,
+)
 
 
 def edited(stored, *changes):
-    return stored.next_step().with_edits(last_changes(archive(stored.spark, commits(*changes))))
+    moved = stored.next_step().with_job(next_offset=stored.job.next_offset + 1)
+    return moved.with_edits(last_changes(archive(stored.spark, commits(*changes))))
 
 
 def test_each_transaction_applies_wholly_and_once_across_runs(spark, folder):
@@ -73,17 +88,27 @@ def test_a_stale_writer_and_a_backward_checkpoint_are_refused(spark, folder):
 def test_folding_changes_neither_the_rows_nor_older_versions(spark, folder):
     current = replica(spark, folder, {1: "a", 2: "a"}).publish()
     for changes in ([delete(1), write(3, "b")], [write(1, "c"), delete(3)], [write(2, "d")]):
-        current = edited(current, *changes).publish(fold_after=2)
+        current = edited(current, *changes).publish(compact_after=2)
     assert not current.tables["edits"].paths
     assert [owners(version.rows) for version in Replica.history(spark, folder)] == [
         {1: "a", 2: "a"},
         {2: "a", 3: "b"},
         {1: "c", 2: "a"},
         {1: "c", 2: "d"},
+        {1: "c", 2: "d"},
     ]
     assert [row.total for row in sorted(summarize_versions(spark, folder, "id").collect())] == [3, 5, 3, 3]
 
 
+def test_a_few_edits_are_compacted_without_rewriting_a_large_table(spark, folder):
+    large = spark.range(50_000).selectExpr("id", "sha1(string(id)) as owner", "0L as balance_cents")
+    current = first = Replica.adopt(folder, ACCOUNTS, JOB, large).publish()
+    for changes in ([delete(1), write(-3, "b")], [write(1, "c"), delete(2)], [write(-3, "d")]):
+        current = edited(current, *changes).publish(compact_after=1)
+    assert (current.tables["rows"].paths, len(current.tables["edits"].paths)) == (first.tables["rows"].paths, 1)
+    assert owners(current.reopened().rows.where("id in (-3, 1, 2)")) == {-3: "d", 1: "c"}
+
+
 def test_each_barrier_version_holds_exactly_the_changes_below_it(spark, folder):
     first, second = (marker("barrier", attempt=name) for name in ("first", "second"))
     changes = archive(spark, commits(write(10), first, delete(1), write(20), second, delete(10)))

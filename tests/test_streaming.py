@@ -99,7 +99,9 @@ def test_a_streamed_backfill_equals_the_source_when_cut_inside_windows(spark, fo
 def test_the_frontier_jumps_when_the_chunk_that_held_it_back_finishes(spark, folder, at_scale):
     ranges = [(n, n) for n in range(1, 7)]
     changes = archive(spark, commits(*(marker("high", (n, n)) for n in (1, 3, 4, 3, 2, 6))))
-    followed = feed(lambda state: Frontier(state, manifest(spark, ranges)), Version.latest(spark, folder), changes, 3, 6)
+    followed = feed(
+        lambda state: Frontier(state, manifest(spark, ranges)), Version.latest(spark, folder), changes, 3, 6
+    )
     assert sorted(bag(followed.read("progress")).elements()) == [(0, 1, 1), (1, 2, 1), (2, 3, 1), (4, 4, 4), (5, 5, 4)]
 
 
