@@ -1,7 +1,7 @@
 """The jobs as commands, for ``python -m lockstep`` or ``spark-submit``.
 
 Inputs are Parquet paths. Each command prints one JSON object. The exit status is 0 on success,
-1 if the job stopped at a fault or found differences, and 2 if it was refused.
+1 if the job stopped at a fault or found differences, and 2 if it was refused or an input is missing.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.errors import ReplicationError
+from lockstep.errors import NotReady, ReplicationError
 from lockstep.model import Job, Source, Table
 from lockstep.operators import compare
 from lockstep.operators.changes import fence_gates, keyed
 from lockstep.operators.chunks import CHUNK_ROWS
-from lockstep.operators.log import Log
-from lockstep.plans import backfill, capture, promote, replicate, verify
+from lockstep.operators.log import ChangeLog
+from lockstep.plans import backfill, capture, planning, promote, quiet, replicate, verify
 from lockstep.sources import schemas
 from lockstep.sources.replica import Replica
 
@@ -54,7 +55,7 @@ class Commands:
         """Start a job and write its chunk manifest."""
         layout = _load_table(table)
         job = Job.fresh(job_id, layout, Source(system_id, generation))
-        return _report(backfill.plan_backfill(job, layout, self._rows(source), replica, chunk_rows))
+        return _report(planning.plan_backfill(job, layout, self._rows(source), replica, chunk_rows))
 
     def load(self, replica: str, log: str, manifest: str, scans: str) -> Outcome:
         """Fill a planned replica from the scans of its completed chunks and the log."""
@@ -65,20 +66,20 @@ class Commands:
 
     def resume(self, replica: str, system_id: str, log: str, scans: str, generation: str = "gen:0") -> Outcome:
         """Redo the unfinished chunks of an interrupted backfill under its next attempt."""
-        stopped = Replica.open(self.spark, replica)
+        stopped = self._active(replica)
         rows = self._scans(scans, stopped.table)
         return _report(backfill.resume_backfill(stopped, Source(system_id, generation), self._records(log), rows))
 
     def catch_up(self, replica: str, log: str) -> Outcome:
         """Apply the log from the replica's checkpoint on."""
-        return _report(replicate.catch_up(Replica.open(self.spark, replica), self._records(log)))
+        return _report(replicate.catch_up(self._active(replica), self._records(log)))
 
     def copy(self, job_id: str, source: str, key: str, replica: str, chunk_rows: int = CHUNK_ROWS) -> Outcome:
         """Copy a table that nobody writes to."""
         rows = self._rows(source)
         table = Table.from_schema("files", rows.schema, key)
         job = Job.fresh(job_id, table, Source("files"))
-        return _report(backfill.copy_quiet_table(job, table, rows, replica, chunk_rows))
+        return _report(quiet.copy_quiet_table(job, table, rows, replica, chunk_rows))
 
     def compare(self, source: str, copy: str, key: str) -> Outcome:
         """Compare two tables cell by cell. Either may be a replica folder."""
@@ -88,8 +89,9 @@ class Commands:
     def verify(self, replica: str, log: str, frozen: str, fence: str = "validation") -> Outcome:
         """Compare a replica with the source as it was frozen at a barrier."""
         stored = Replica.open(self.spark, replica)
-        decoded = Log.decode(self._records(log), stored.job.next_offset - 1)
-        result = verify.verify_at_gate(stored, decoded, *fence_gates(decoded.raw_changes, fence), self._rows(frozen))
+        retained = ChangeLog(self._records(log))
+        [gate] = fence_gates(retained.barrier_markers, fence, since=stored.job.next_offset)
+        result = verify.verify_at_gate(stored, retained, gate, self._rows(frozen))
         differing = None if result.differences is None else result.differences.count()
         return {**vars(result), "differences": differing}, result.status == "equal"
 
@@ -104,9 +106,9 @@ class Commands:
     ) -> Outcome:
         """Validate a rebuilt replica at two barriers and swap it in."""
         replicas = [Replica.open(self.spark, path) for path in (serving, candidate)]
-        decoded = Log.decode(self._records(log), min(replica.job.next_offset for replica in replicas) - 1)
-        fences = promote.Fences.find(decoded, self._rows(at_validation), self._rows(at_promotion))
-        result = promote.promote(*replicas, decoded, fences, max_delta_keys)
+        retained, since = ChangeLog(self._records(log)), max(replica.job.next_offset for replica in replicas)
+        fences = promote.Fences.find(retained, self._rows(at_validation), self._rows(at_promotion), since)
+        result = promote.promote(*replicas, retained, fences, max_delta_keys)
         return asdict(result), result.outcome == "promoted"
 
     def status(self, replica: str) -> Outcome:
@@ -119,6 +121,12 @@ class Commands:
         stored.rows.write.parquet(output)
         return _report(stored)[0], True
 
+    def _active(self, path: str) -> Replica:
+        replica = Replica.open(self.spark, path)
+        if not replica.job.active:
+            raise NotReady(f"job {replica.job.job_id} is inactive")
+        return replica
+
     def _rows(self, path: str) -> DataFrame:
         stored = Replica.latest(self.spark, path)
         return stored.rows if stored.number else self.spark.read.parquet(path)
@@ -159,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("lockstep").getOrCreate()
     try:
         report, succeeded = options.pop("method")(Commands(spark), **options)
-    except ReplicationError as refusal:
+    except (ReplicationError, AnalysisException, OSError) as refusal:
         print(json.dumps({"refused": type(refusal).__name__, "reason": str(refusal)}))
         return 2
     print(json.dumps(report))

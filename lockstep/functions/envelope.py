@@ -46,6 +46,16 @@ def parse(value: str) -> str:
     return f"if({_has_mistyped_text(value)}, null, get(get({whole}, 0).body, 0))"
 
 
+def _hides_letters(value: str) -> str:
+    """True if the JSON text spells an ASCII letter as an escape, which a text search would miss."""
+    return rf"(contains({value}, r'\u00') and {value} rlike r'\\u00[4-7]')"
+
+
+def may_hold_barrier(value: str) -> str:
+    """True for every record with a barrier in it, and for few others, without parsing."""
+    return f"(contains({value}, 'barrier') or {_hides_letters(value)})"
+
+
 def _has_mistyped_text(value: str) -> str:
     """True if a text field holds another JSON type, which ``from_json`` would quietly stringify.
 
@@ -63,7 +73,7 @@ def _has_mistyped_text(value: str) -> str:
 
     marker = mistyped("c.Marker.ID", "c.Marker.Kind", "c.Marker.JobID", "c.Marker.Attempt")
     change = f"{header('c')} or {mistyped('c.Op')} or {marker} or exists(c.Row.Values, v -> {mistyped('v.Text')})"
-    return rf"""({value} rlike r'{suspect}' or contains({value}, r'\u00') and {value} rlike r'\\u00[4-7]')
+    return f"""({value} rlike r'{suspect}' or {_hides_letters(value)})
         and exists(
             array(from_json({value}, '{_envelope_type("variant")}')),
             e -> {header("e")} or exists(e.Changes, c -> {change}))"""
@@ -127,6 +137,17 @@ def encode_row(table: Table, values: Sequence[str]) -> str:
     return f"struct(array({', '.join(cells)}) as Values)"
 
 
+def encode_image(table: Table, image: str) -> str:
+    """A ``Row`` from the tagged cells of a decodable message. Its size does not grow with the table's width."""
+    integers = ", ".join(str(index) for index, field in enumerate(table.fields) if field.is_integer)
+    cell = f"""case
+        when cell.tag = 'n' then struct({NULL_CELL} as Kind, 0L as Int, '' as Text)
+        when index in ({integers}) then struct({INT_CELL} as Kind, try_cast(cell.text as bigint) as Int, '' as Text)
+        else struct({TEXT_CELL} as Kind, 0L as Int, cell.text as Text)
+    end"""
+    return f"struct(transform({image}, (cell, index) -> {cell}) as Values)"
+
+
 def encode_change(row: str, marker: str) -> str:
     """The JSON of a change with a ``Row``, or where that is null with the ``marker`` struct.
 

@@ -172,7 +172,11 @@ class Source:
 
 @dataclass(frozen=True)
 class Job:
-    """A copy job's pinned identity and its checkpoint."""
+    """A copy job's pinned identity and its checkpoint.
+
+    ``next_offset`` is the first log offset not yet applied. ``completed_through`` is the key up to
+    which the backfill is complete, or None until a backfill step has worked it out.
+    """
 
     job_id: str
     dest_table: str
@@ -185,7 +189,7 @@ class Job:
     discovery_complete: bool = False
     next_offset: int = 0
     active: bool = True
-    completed_through: int = MIN_KEY
+    completed_through: int | None = None
     last_lsn: str | None = None
 
     @classmethod

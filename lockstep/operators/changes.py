@@ -15,7 +15,7 @@ from lockstep.functions.rules import first_rule
 from lockstep.model import MIN_KEY, Table
 from lockstep.operators.ordered import Blocks, first_after, scan
 from lockstep.operators.skew import salted_join
-from lockstep.workspace import stage
+from lockstep.workspace import reads_little, stage
 
 MARKER_COLUMNS = ("marker_id", "marker_kind", "job_id", "attempt", "chunk_min", "chunk_max")
 TRANSACTION = ["generation", "lsn"]
@@ -49,6 +49,10 @@ def find_repeats(delivered: DataFrame, ledger: DataFrame | None = None, start: i
         *TRANSACTION, f"if(log_offset < {start}, null, log_offset) as new_at"
     )
     if ledger is not None:
+        if not reads_little(ledger):
+            # The order of LSN texts means nothing, but their bounds let Parquet skip most old entries.
+            lowest, highest = delivered.selectExpr("min(lsn)", "max(lsn)").first()
+            ledger = ledger.where(F.col("lsn").between(F.lit(lowest), F.lit(highest)))
         applied = ledger.join(delivered, TRANSACTION, "left_semi").selectExpr(*TRANSACTION, "null")
         repeats = repeats.union(applied).groupBy(*TRANSACTION).agg(
             F.expr("if(count(*) = 1, max(new_at), null) as new_at")
@@ -179,10 +183,10 @@ def barriers(changes: DataFrame) -> DataFrame:
     )
 
 
-def fence_gates(changes: DataFrame, *fences: str) -> list[int | None]:
-    """For each fence, the gate of the first barrier whose attempt starts with the fence's name."""
+def fence_gates(changes: DataFrame, *fences: str, since: int = MIN_KEY) -> list[int | None]:
+    """For each fence, the first gate from ``since`` on of a barrier whose attempt starts with its name."""
     gates = [F.min(F.when(F.col("attempt").startswith(fence), F.expr("log_offset + 1"))) for fence in fences]
-    return list(changes.where("marker_kind = 'barrier'").agg(*gates).first())
+    return list(changes.where(f"marker_kind = 'barrier' and log_offset + 1 >= {since}").agg(*gates).first())
 
 
 def start_gate(changes: DataFrame, job_id: str) -> int | None:

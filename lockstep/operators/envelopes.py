@@ -9,7 +9,6 @@ from lockstep.functions import envelope
 from lockstep.functions.canonical import render_text
 from lockstep.model import Source, Table
 from lockstep.operators.changes import IS_ROW_CHANGE, MARKER_COLUMNS
-from lockstep.operators.messages import image_value
 from lockstep.operators.ordered import Blocks, scan, sum_before
 from lockstep.operators.packing import pack, summarize_fragments
 from lockstep.workspace import spread, stage
@@ -51,8 +50,12 @@ def explode_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per change, at its ``position`` in its record, or one at position 0 for an invalid record.
 
     ``cells`` and ``schema_id`` are null for a change without a row, and so are the marker columns
-    for one without a marker.
+    for one without a marker. A cell has a ``number`` or a ``text`` only if it is of that ``kind``.
     """
+    cell = f"""struct(
+        coalesce(v.Kind, {envelope.NULL_CELL}) as kind,
+        if(v.Kind = {envelope.INT_CELL}, coalesce(v.Int, 0), null) as number,
+        if(v.Kind = {envelope.TEXT_CELL}, coalesce(v.Text, ''), null) as text)"""
     marker = {
         "marker_id": "coalesce(change.Marker.ID, '')",
         "marker_kind": "coalesce(change.Marker.Kind, '')",
@@ -66,7 +69,7 @@ def explode_envelopes(envelopes: DataFrame) -> DataFrame:
         "coalesce(place, 0) as position",
         "coalesce(change.Op, '') as op",
         "if(change.Row is null, null, coalesce(change.SchemaID, '')) as schema_id",
-        "if(change.Row is null, null, coalesce(change.Row.Values, array())) as cells",
+        f"if(change.Row is null, null, transform(coalesce(change.Row.Values, array()), v -> {cell})) as cells",
         *(f"if(change.Marker is null, null, {value}) as {name}" for name, value in marker.items()),
     )
 
@@ -84,7 +87,7 @@ def encode_messages(inspected: DataFrame, table: Table, source: Source) -> DataF
     ``budget`` is the room that a record of its transaction has for changes. A change that would
     not fit an otherwise empty record makes its message an ``oversized`` fault.
     """
-    row = envelope.encode_row(table, [image_value(field, index) for index, field in enumerate(table.fields)])
+    row = envelope.encode_image(table, "image")
     longest_empty_record = envelope.encode_envelope("''", "total_count", "false", "total_count")
     return (
         inspected.withColumns(

@@ -13,7 +13,7 @@ from lockstep.functions.rules import first_rule
 from lockstep.model import MAX_KEY, Source, Table
 from lockstep.operators.catalog import by_position
 from lockstep.operators.changes import TRANSACTION
-from lockstep.operators.log import Log, foreign_rule
+from lockstep.operators.log import DecodedLog, foreign_rule
 from lockstep.operators.manifests import COMPLETED, NEXT_ATTEMPT, with_backfilled
 from lockstep.operators.ranges import join_ranges, sum_over_ranges
 from lockstep.workspace import stage
@@ -87,7 +87,7 @@ def lag(jobs: DataFrame, records: DataFrame, limit: int = MAX_LAG) -> DataFrame:
     )
 
 
-def reachable_checkpoints(log: Log, table: Table, jobs: DataFrame, ledgers: DataFrame) -> DataFrame:
+def reachable_checkpoints(log: DecodedLog, table: Table, jobs: DataFrame, ledgers: DataFrame) -> DataFrame:
     """The checkpoint that each job would reach on ``log``, and the fault that would stop it."""
     hazards = stage(log.hazards(log.changes(table)).distinct())
     pinned = jobs.selectExpr("job_id", "next_offset", "struct(system_id, generation, schema_id) as pinned")

@@ -11,19 +11,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from lockstep.errors import HistoryLost
 from lockstep.functions.canonical import parse_text
-from lockstep.functions.envelope import INT_CELL, NULL_CELL, TEXT_CELL
+from lockstep.functions.envelope import INT_CELL, NULL_CELL, TEXT_CELL, may_hold_barrier
 from lockstep.functions.rules import first_rule
-from lockstep.model import MIN_KEY, Fault, Job, Table
+from lockstep.model import MIN_KEY, Fault, Field, Job, Table
 from lockstep.operators.changes import MARKER_COLUMNS, between
 from lockstep.operators.envelopes import decode_envelopes, explode_envelopes
 from lockstep.operators.ordered import Blocks, first_after, last_before, scan, sum_before, with_rank
-from lockstep.workspace import stage
+from lockstep.workspace import reads_little, stage
 
 SOURCE = ("system_id", "generation", "lsn", "xid")
 _ALONE = "fragment_index = 0 and is_final and change_count = total_count"
@@ -116,27 +118,52 @@ def _trace_runs(envelopes: DataFrame) -> DataFrame:
     ).where("finding is not null or final_offset is not null")
 
 
+def _typed_cell(field: Field, index: int) -> str:
+    if field.is_integer:
+        return f"try_cast(get(cells, {index}).number as {field.spark_type.simpleString()})"
+    return parse_text(f"get(cells, {index}).text", field.spark_type)
+
+
+def _row_rule(table: Table) -> str:
+    """SQL for the first reason why ``table`` cannot take a change's ``cells`` as its typed ``row``."""
+    kinds = {field: f"get(cells, {index}).kind" for index, field in enumerate(table.fields)}
+    key_kind = kinds[table.fields[table.key_index]]
+    unconverted = [
+        f"{kind} != {NULL_CELL} and row.`{field.name}` is null"
+        for field, kind in kinds.items()
+        if not isinstance(field.spark_type, StringType | LongType)
+    ]
+    rules = {
+        "operation": "op not in ('insert', 'update', 'delete')",
+        "width": f"array_size(cells) != {len(kinds)}",
+        "null_key": f"{key_kind} = {NULL_CELL}",
+        "key_type": f"{key_kind} != {INT_CELL}",
+        "null_value": " or ".join(f"{kind} = {NULL_CELL}" for field, kind in kinds.items() if not field.nullable),
+        "cell_kind": " or ".join(
+            f"{kind} not in ({NULL_CELL}, {INT_CELL if field.is_integer else TEXT_CELL})"
+            for field, kind in kinds.items()
+        ),
+        "cell_value": " or ".join(unconverted) or "false",
+    }
+    return first_rule(rules)
+
+
 @dataclass(frozen=True)
-class Log:
+class DecodedLog:
     """A stretch of the log, parsed once into staged tables that all of its views read."""
 
-    records: DataFrame
     parsed: DataFrame
 
     @classmethod
-    def decode(cls, records: DataFrame, start: int | None = None, end: int | None = None) -> Log:
+    def decode(cls, records: DataFrame, start: int | None = None, end: int | None = None) -> DecodedLog:
         """Parse what is needed to read the offsets from ``start`` to below ``end``."""
         needed = between(records, MIN_KEY if start is None else run_start(records, start), end)
-        return cls(records, stage(explode_envelopes(decode_envelopes(needed))))
+        return cls(stage(explode_envelopes(decode_envelopes(needed))))
 
     @classmethod
-    def decode_headers(cls, records: DataFrame) -> Log:
+    def decode_headers(cls, records: DataFrame) -> DecodedLog:
         """Validate the records but keep no changes, for views of whole transactions."""
-        return cls(records, stage(decode_envelopes(records).selectExpr("* except (changes)", "0 as position")))
-
-    @cached_property
-    def oldest_offset(self) -> int:
-        return first_offset(self.records)
+        return cls(stage(decode_envelopes(records).selectExpr("* except (changes)", "0 as position")))
 
     @property
     def envelopes(self) -> DataFrame:
@@ -186,30 +213,9 @@ class Log:
 
     def changes(self, table: Table) -> DataFrame:
         """``raw_changes`` with a typed ``key`` and ``row``, and the ``rule`` an unsound row breaks."""
-        kinds = [f"coalesce(get(cells, {index}).Kind, {NULL_CELL})" for index in range(len(table.fields))]
-        values, nulls, mistyped, lossy = [], [], [], []
-        for index, (field, kind) in enumerate(zip(table.fields, kinds)):
-            if field.is_integer:
-                expected = INT_CELL
-                value = f"try_cast(coalesce(get(cells, {index}).Int, 0) as {field.spark_type.simpleString()})"
-            else:
-                expected = TEXT_CELL
-                value = parse_text(f"coalesce(get(cells, {index}).Text, '')", field.spark_type)
-            values.append(f"if({kind} = {expected}, {value}, null) as `{field.name}`")
-            nulls.append("false" if field.nullable else f"{kind} = {NULL_CELL}")
-            mistyped.append(f"{kind} not in ({NULL_CELL}, {expected})")
-            lossy.append(f"{kind} != {NULL_CELL} and row.`{field.name}` is null")
-        rules = {
-            "operation": "op not in ('insert', 'update', 'delete')",
-            "width": f"array_size(cells) != {len(table.fields)}",
-            "null_key": f"{kinds[table.key_index]} = {NULL_CELL}",
-            "key_type": f"{kinds[table.key_index]} != {INT_CELL}",
-            "null_value": " or ".join(nulls),
-            "cell_kind": " or ".join(mistyped),
-            "cell_value": " or ".join(lossy),
-        }
-        return self.raw_changes.selectExpr("*", f"struct({', '.join(values)}) as row").selectExpr(
-            "*", f"row.`{table.key}` as key", f"if(cells is null, null, {first_rule(rules)}) as rule"
+        values = ", ".join(f"{_typed_cell(field, index)} as `{field.name}`" for index, field in enumerate(table.fields))
+        return self.raw_changes.selectExpr("*", f"struct({values}) as row").selectExpr(
+            "*", f"row.`{table.key}` as key", f"if(cells is null, null, {_row_rule(table)}) as rule"
         )
 
     def hazards(self, changes: DataFrame) -> DataFrame:
@@ -224,6 +230,45 @@ class Log:
         return invalid.union(broken).unionByName(origins, allowMissingColumns=True)
 
 
+class ChangeLog:
+    """The retained records, of which jobs that work between barriers parse only what they need."""
+
+    def __init__(self, records: DataFrame):
+        self.records = records
+        self._decoded: dict[tuple[int | None, int | None], DecodedLog] = {}
+        self._lock = Lock()
+
+    @cached_property
+    def oldest_offset(self) -> int:
+        return first_offset(self.records)
+
+    def covering(self, start: int | None = None, end: int | None = None) -> DecodedLog:
+        """At least the offsets from ``start`` to below ``end``. A small log is parsed whole, once."""
+        if reads_little(self.records):
+            start = end = None
+        with self._lock:
+            for (low, high), decoded in self._decoded.items():
+                starts_in_time = low is None or start is not None and low <= start
+                if starts_in_time and (high is None or end is not None and end <= high):
+                    return decoded
+            decoded = self._decoded[start, end] = DecodedLog.decode(self.records, start, end)
+            return decoded
+
+    @cached_property
+    def barrier_markers(self) -> DataFrame:
+        """Every delivered barrier, as a table of changes.
+
+        A text search finds the few records that can hold one. That settles it unless a barrier
+        shares a transaction of several records, whose other fragments then have to be read too.
+        """
+        is_barrier = "marker_kind = 'barrier'"
+        if not reads_little(self.records):
+            found = DecodedLog.decode(self.records.where(may_hold_barrier("record_value"))).parsed.where(is_barrier)
+            if found.where(f"not ({_ALONE})").isEmpty():
+                return found.withColumnRenamed("position", "seq")
+        return self.covering().raw_changes.where(is_barrier)
+
+
 def foreign_rule(system_id: Column, generation: Column, schema_id: Column) -> Column:
     """Which part of a pinned identity a change contradicts, if any. Markers have no schema."""
     return (
@@ -244,7 +289,7 @@ def first_faults(hazards: DataFrame, jobs: Sequence[Job]) -> list[Fault | None]:
     return [fault and Fault(*fault) for fault in hazards.agg(*map(first_for, jobs)).first()]
 
 
-def foreign_deliveries(log: Log, job: Job) -> DataFrame:
+def foreign_deliveries(log: DecodedLog, job: Job) -> DataFrame:
     """Deliveries from another generation, system or schema than ``job`` has pinned."""
     found = "case rule when 'generation' then generation when 'system' then system_id else schema_id end"
     return (

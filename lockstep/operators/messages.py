@@ -127,7 +127,7 @@ def descriptions_in_force(messages: DataFrame) -> DataFrame:
     )
 
 
-def image_value(field: Field, index: int) -> str:
+def _image_value(field: Field, index: int) -> str:
     """SQL for one cell of ``image``: a 64-bit number in an integer column, otherwise its text."""
     text = cell_text(f"get(image, {index})")
     return parse_text(text, LongType()) if field.is_integer else text
@@ -136,7 +136,7 @@ def image_value(field: Field, index: int) -> str:
 def _image_marker() -> str:
     """SQL for the marker in ``image``. A deleted marker keeps only its id."""
     fields = (
-        f"if({index} = 0 or msg_type != 'delete', {image_value(MARKER_FIELDS[index], index)}, null) as {name}"
+        f"if({index} = 0 or msg_type != 'delete', {_image_value(MARKER_FIELDS[index], index)}, null) as {name}"
         for index, name in enumerate(_MARKER_NAMES)
     )
     return f"struct({', '.join(fields)})"
@@ -144,7 +144,7 @@ def _image_marker() -> str:
 
 def _has_bad_integer(fields: tuple[Field, ...]) -> str:
     return " or ".join(
-        f"get(image, {index}).tag = 't' and {image_value(field, index)} is null"
+        f"get(image, {index}).tag = 't' and {_image_value(field, index)} is null"
         for index, field in enumerate(fields)
         if field.is_integer
     )
@@ -221,7 +221,7 @@ def inspect_messages(messages: DataFrame, table: Table, max_rows: int = MAX_TRAN
 
 def named_cells(decoded: DataFrame, table: Table) -> DataFrame:
     """The decodable row messages of ``table``, with their cells under its column names in ``row``."""
-    row = ", ".join(f"{image_value(field, index)} as `{field.name}`" for index, field in enumerate(table.fields))
+    row = ", ".join(f"{_image_value(field, index)} as `{field.name}`" for index, field in enumerate(table.fields))
     return decoded.where(f"{IS_ROW} and row_rule is null and not is_marker").selectExpr(
         "msg_no", "msg_type as op", f"struct({row}) as row"
     )

@@ -61,6 +61,11 @@ def completed_windows(windows: DataFrame, manifest: DataFrame) -> DataFrame:
     return windows.where("state = 'closed'").join(manifest.where("status = 'completed'"), WINDOW, "left_semi")
 
 
+def scans_between(scans: DataFrame, job_id: str, low: int | None, high: int | None) -> DataFrame:
+    """One job's scans of a key range, none without one. The filter lets Spark skip the other files."""
+    return scans.where((F.col("job_id") == job_id) & F.col("key").between(F.lit(low), F.lit(high)))
+
+
 def candidates(scans: DataFrame, windows: DataFrame) -> DataFrame:
     """The scanned rows inside the range of one of ``windows``, with its offsets. Copies stay in."""
     return salted_join(scans.where(IN_RANGE), windows.select(*WINDOW, *SPAN), WINDOW, spread_by=["key"])

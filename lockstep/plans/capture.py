@@ -43,9 +43,8 @@ def capture(
     Messages that an earlier run has handled are skipped, so ``messages`` may be the whole stream
     again or only what is new.
     """
-    return extend_log(
-        CapturedLog.latest(messages.sparkSession, log_folder), messages, table, source, max_rows
-    ).publish()
+    log = CapturedLog.latest(messages.sparkSession, log_folder)
+    return extend_log(log, messages, table, source, max_rows).publish()
 
 
 def extend_log(

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import NotReady
 from lockstep.model import Job, Source, Table
-from lockstep.operators.changes import barriers, keyed
+from lockstep.operators.changes import barriers, between, keyed
 from lockstep.operators.chunks import CHUNK_ROWS, RANGE
-from lockstep.operators.log import Log, first_offset
+from lockstep.operators.log import ChangeLog, first_offset, require_history
 from lockstep.operators.manifests import COMPLETED
 from lockstep.operators.ranges import join_ranges
 from lockstep.operators.windows import WINDOW
-from lockstep.plans.backfill import begin_next_attempt, merge_scans, plan_backfill
+from lockstep.plans.backfill import begin_next_attempt, merge_scans
+from lockstep.plans.planning import plan_backfill
 from lockstep.sources.live import LiveSource
 from lockstep.sources.replica import Replica
 from lockstep.workspace import scratch_scope, stage
@@ -45,7 +46,7 @@ def backfill_live(
         replica = begin_next_attempt(replica, Source(job.system_id, job.generation), first_offset(records)).publish()
     else:
         # The keys are read only once the log is proven to hold every later change.
-        log_end = records.selectExpr("max(log_offset)").first()[0]
+        log_end = records.selectExpr("coalesce(max(log_offset), 0)").first()[0]
         _, gate = await_barrier(source, source.barrier(job), log_end, timeout)
         replica = plan_backfill(replace(job, next_offset=gate), table, stage(source.keys()), destination, chunk_rows)
 
@@ -62,18 +63,19 @@ def _copy_wave(replica: Replica, source: LiveSource, wave: DataFrame, timeout: f
     rows = stage(keyed(source.scan(wave), replica.table))
     source.mark(replica.job, "high", wave)
     log, _ = await_barrier(source, source.barrier(replica.job), replica.job.next_offset, timeout)
-    replica = merge_scans(replica, log, join_ranges(rows, "key", wave, *RANGE), wave).publish()
+    require_history(replica.job, first_offset(source.records()))
+    replica = merge_scans(replica, log.covering(), join_ranges(rows, "key", wave, *RANGE), wave).publish()
     if not replica.chunks.where(f"not {COMPLETED}").join(wave, WINDOW, "left_semi").isEmpty():
         raise NotReady(f"job {replica.job.job_id} could not close its windows: {replica.fault or 'faulty markers'}")
     return replica
 
 
-def await_barrier(source: LiveSource, marker_id: str, start: int | None, timeout: float) -> tuple[Log, int]:
+def await_barrier(source: LiveSource, marker_id: str, start: int, timeout: float) -> tuple[ChangeLog, int]:
     """Wait until capture has logged a barrier. Gives the log from ``start`` on and the barrier's gate."""
     deadline = time.monotonic() + timeout
     while True:
-        log = Log.decode(source.records(), start)
-        if found := barriers(log.raw_changes).where(F.col("marker_id") == marker_id).select("gate").collect():
+        log = ChangeLog(between(source.records(), start, None))
+        if found := barriers(log.barrier_markers).where(F.col("marker_id") == marker_id).select("gate").collect():
             return log, found[0].gate
         if time.monotonic() >= deadline:
             raise NotReady(f"barrier {marker_id} did not reach the log in {timeout} seconds; is capture running?")

@@ -14,11 +14,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from lockstep.errors import HistoryLost, NotReady
+from lockstep.model import MIN_KEY
 from lockstep.operators.changes import changed_keys, fence_gates
 from lockstep.operators.compare import align_keys, differences
-from lockstep.operators.log import Log
+from lockstep.operators.log import ChangeLog
 from lockstep.plans.replicate import apply_changes, read_until_fault
-from lockstep.plans.verify import held_at, require_reachable, require_serving
+from lockstep.plans.verify import held_at, read_to_gates, require_serving
 from lockstep.sources.replica import Replica
 from lockstep.workspace import concurrently, stage
 
@@ -38,8 +39,9 @@ class Fences:
     at_promotion: DataFrame
 
     @classmethod
-    def find(cls, log: Log, at_validation: DataFrame, at_promotion: DataFrame) -> Fences:
-        return cls(*fence_gates(log.raw_changes, *FENCES), at_validation, at_promotion)
+    def find(cls, log: ChangeLog, at_validation: DataFrame, at_promotion: DataFrame, since: int = MIN_KEY) -> Fences:
+        """The first barrier of each kind. ``since`` passes over those of earlier promotions."""
+        return cls(*fence_gates(log.barrier_markers, *FENCES, since=since), at_validation, at_promotion)
 
     @property
     def gates(self) -> tuple[int | None, int | None]:
@@ -59,16 +61,15 @@ class Promotion:
     outcome: str = "not_ready"
 
 
-def converge(first: Replica, second: Replica, records: DataFrame) -> tuple[Replica, Replica]:
+def converge(first: Replica, second: Replica, log: ChangeLog) -> tuple[Replica, Replica]:
     """Publish two replicas of one log at the later of their checkpoints."""
-    start, gate = sorted(replica.job.next_offset for replica in (first, second))
-    log = Log.decode(records, start, gate)
-    require_reachable([first, second], log, gate)
-    return tuple(concurrently(first.spark, lambda replica: held_at(replica, log, gate).publish(), [first, second]))
+    gate = max(first.job.next_offset, second.job.next_offset)
+    changes = read_to_gates([first, second], log, gate)
+    return tuple(concurrently(first.spark, lambda replica: held_at(replica, changes, gate).publish(), [first, second]))
 
 
 def promote(
-    serving: Replica, candidate: Replica, log: Log, fences: Fences, max_delta_keys: int | None = MAX_DELTA_KEYS
+    serving: Replica, candidate: Replica, log: ChangeLog, fences: Fences, max_delta_keys: int | None = MAX_DELTA_KEYS
 ) -> Promotion:
     """Swap ``candidate`` in if both jobs are fit and it equals the source; else change nothing."""
     try:
@@ -83,13 +84,13 @@ def promote(
         return Promotion(candidate.job.job_id, *fences.gates)
 
 
-def resync(serving: Replica, candidate: Replica, log: Log, fences: Fences) -> tuple[Replica, Promotion]:
+def resync(serving: Replica, candidate: Replica, log: ChangeLog, fences: Fences) -> tuple[Replica, Promotion]:
     """Swap ``candidate`` in if it equals the source, and either way let the serving job carry on.
 
     There is no limit on changed keys, and the comparison alone decides whether it is fit.
     """
     serving, promotion = _cut_over(serving, candidate, log, fences, max_delta_keys=None)
-    return apply_changes(*read_until_fault(serving, log)).publish(), promotion
+    return apply_changes(*read_until_fault(serving, log.covering(serving.job.next_offset))).publish(), promotion
 
 
 def _recorded(serving: Replica, candidate: Replica) -> Promotion | None:
@@ -98,31 +99,35 @@ def _recorded(serving: Replica, candidate: Replica) -> Promotion | None:
 
 
 def _cut_over(
-    serving: Replica, candidate: Replica, log: Log, fences: Fences, max_delta_keys: int | None
+    serving: Replica, candidate: Replica, log: ChangeLog, fences: Fences, max_delta_keys: int | None
 ) -> tuple[Replica, Promotion]:
     promotion = _recorded(serving, candidate)
     if promotion is None:
-        require_reachable([serving, candidate], log, *fences.gates)
-        validated, promotion = _validate(candidate, log, fences, max_delta_keys)
+        changes = read_to_gates([serving, candidate], log, *fences.gates)
+        validated, promotion = _validate(candidate, changes, fences, max_delta_keys)
         if promotion.outcome != "promoted":
             logger.warning("promotion refused: %s", promotion)
             return serving, promotion
         records = {**serving.facts.get("promotions", {}), promotion.candidate: asdict(promotion)}
-        serving = held_at(serving, log, fences.promotion_gate).swap_in(validated).note(promotions=records).publish()
+        serving = held_at(serving, changes, fences.promotion_gate).swap_in(validated).note(promotions=records).publish()
     # The swap above is the commit point. If the run dies before this line, a retry finishes it.
     candidate.with_job(active=False).publish()
     return serving, promotion
 
 
-def _validate(candidate: Replica, log: Log, fences: Fences, max_delta_keys: int | None) -> tuple[Replica, Promotion]:
+def _validate(
+    candidate: Replica, changes: DataFrame, fences: Fences, max_delta_keys: int | None
+) -> tuple[Replica, Promotion]:
     key = candidate.table.key
-    at_validation = held_at(candidate, log, fences.validation_gate)
-    full_diffs = differences(fences.at_validation, at_validation.rows, key).count()
-
-    at_promotion = held_at(at_validation, log, fences.promotion_gate)
-    keys = stage(changed_keys(log.changes(candidate.table), *fences.gates))
-    rechecked = align_keys(fences.at_promotion, at_promotion.rows, keys, key)
-    delta_keys, delta_diffs = rechecked.selectExpr("count(*)", "count(kind)").first()
+    at_validation = held_at(candidate, changes, fences.validation_gate)
+    at_promotion = held_at(at_validation, changes, fences.promotion_gate)
+    compared = differences(fences.at_validation, at_validation.rows, key)
+    rechecked = align_keys(fences.at_promotion, at_promotion.rows, stage(changed_keys(changes, *fences.gates)), key)
+    (full_diffs,), (delta_keys, delta_diffs) = concurrently(
+        candidate.spark,
+        lambda counts: counts.first(),
+        [compared.selectExpr("count(*)"), rechecked.selectExpr("count(*)", "count(kind)")],
+    )
 
     if full_diffs:
         outcome = "full_mismatch"

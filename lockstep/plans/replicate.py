@@ -17,7 +17,7 @@ from lockstep.operators.changes import (
     new_transactions,
     transactions,
 )
-from lockstep.operators.log import Log, first_faults, first_offset, require_history
+from lockstep.operators.log import DecodedLog, first_faults, first_offset, require_history
 from lockstep.plans.capture import CapturedLog, capture
 from lockstep.sources.jdbc import Database, RelationalReplica
 from lockstep.sources.replica import Replica
@@ -54,7 +54,7 @@ def apply_changes(replica: Replica, changes: DataFrame) -> Replica:
     return replica if fresh is None else replica.with_edits(last_changes(fresh))
 
 
-def read_until_fault(replica: Replica, log: Log, check_replays: bool = True) -> tuple[Replica, DataFrame]:
+def read_until_fault(replica: Replica, log: DecodedLog, check_replays: bool = True) -> tuple[Replica, DataFrame]:
     """Note the job's first fault in ``log``, and give the changes from its checkpoint up to there.
 
     Without ``check_replays``, a row that the table cannot hold is no fault in a transaction
@@ -77,7 +77,7 @@ def catch_up(replica: Replica, records: DataFrame, gate: int | None = None, chec
     Only the records from the checkpoint on are parsed. The fault, if any, is in ``Replica.fault``.
     """
     require_history(replica.job, first_offset(records))
-    log = Log.decode(records, replica.job.next_offset, gate)
+    log = DecodedLog.decode(records, replica.job.next_offset, gate)
     return apply_changes(*read_until_fault(replica, log, check_replays)).publish()
 
 

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.errors import HistoryLost, NotReady, VerificationFailed
-from lockstep.operators.changes import IS_ROW_CHANGE, between, find_repeats, keep_new, last_changes, transactions
+from lockstep.operators.changes import (
+    IS_ROW_CHANGE,
+    TRANSACTION,
+    between,
+    find_repeats,
+    keep_new,
+    last_changes,
+    transactions,
+)
 from lockstep.operators.compare import differences, repair_edits
-from lockstep.operators.log import Log, first_faults, require_history
+from lockstep.operators.log import ChangeLog, first_faults, require_history
 from lockstep.operators.merge import apply_edits
 from lockstep.plans.backfill import is_backfilled
 from lockstep.plans.replicate import admit, read_until_fault
@@ -43,8 +51,8 @@ def require_serving(replica: Replica) -> None:
         raise NotReady(f"job {replica.job.job_id} has not finished its backfill")
 
 
-def require_reachable(replicas: Sequence[Replica], log: Log, *gates: int | None) -> None:
-    """Refuse unless every job can read ``log`` up to each of ``gates`` in turn without a fault."""
+def read_to_gates(replicas: Sequence[Replica], log: ChangeLog, *gates: int | None) -> DataFrame:
+    """The changes that take the jobs through each of ``gates`` in turn. Refuses if one cannot get there."""
     if None in gates:
         raise NotReady("the log lacks a barrier")
     jobs = [replica.job for replica in replicas]
@@ -52,20 +60,24 @@ def require_reachable(replicas: Sequence[Replica], log: Log, *gates: int | None)
         require_history(job, log.oldest_offset)
         if [job.next_offset, *gates] != sorted([job.next_offset, *gates]):
             raise NotReady(f"job {job.job_id} at {job.next_offset} cannot move forward through {gates}")
-    for job, fault in zip(jobs, first_faults(log.hazards(log.changes(replicas[0].table)), jobs)):
+    start = min(job.next_offset for job in jobs)
+    decoded = log.covering(start, gates[-1])
+    changes = between(decoded.changes(replicas[0].table), start, gates[-1])
+    for job, fault in zip(jobs, first_faults(decoded.hazards(changes), jobs)):
         if fault and fault.position < gates[-1]:
             raise NotReady(f"job {job.job_id} stops before {gates[-1]}: {fault}")
+    return stage(changes.select("log_offset", "seq", *TRANSACTION, "xid", "op", "key", "row"))
 
 
-def held_at(replica: Replica, log: Log, gate: int) -> Replica:
-    """The unpublished state of a job that has applied exactly the log below a reachable ``gate``."""
+def held_at(replica: Replica, changes: DataFrame, gate: int) -> Replica:
+    """The unpublished state of a job that has applied exactly the ``changes`` below ``gate``."""
     if replica.job.next_offset >= gate:
         return replica
-    moved, fresh = admit(replica, between(log.changes(replica.table), replica.job.next_offset, gate))
+    moved, fresh = admit(replica, between(changes, replica.job.next_offset, gate))
     return moved if fresh is None else moved.with_edits(stage(last_changes(fresh)))
 
 
-def verify_at_gate(replica: Replica, log: Log, gate: int | None, frozen: DataFrame) -> Verification:
+def verify_at_gate(replica: Replica, log: ChangeLog, gate: int | None, frozen: DataFrame) -> Verification:
     """Compare a replica at a barrier's ``gate`` with the source as it was ``frozen`` there.
 
     Comparing two moving tables shows differences that are only lag. At one log position every
@@ -74,11 +86,11 @@ def verify_at_gate(replica: Replica, log: Log, gate: int | None, frozen: DataFra
     job_id = replica.job.job_id
     try:
         require_serving(replica)
-        require_reachable([replica], log, gate)
+        changes = read_to_gates([replica], log, gate)
     except (NotReady, HistoryLost) as refusal:
         logger.warning("job %s cannot be verified: %s", job_id, refusal)
         return Verification(job_id, gate, "not_ready", str(refusal))
-    found = stage(differences(frozen, held_at(replica, log, gate).rows, replica.table.key))
+    found = stage(differences(frozen, held_at(replica, changes, gate).rows, replica.table.key))
     differing, extra = found.selectExpr("count(*)", "count_if(kind = 'extra')").first()
     verification = Verification(
         job_id, gate, "different" if differing else "equal", None, frozen.count() + extra, found
@@ -87,11 +99,11 @@ def verify_at_gate(replica: Replica, log: Log, gate: int | None, frozen: DataFra
     return verification
 
 
-def pending_changes(replica: Replica, log: Log, gate: int | None) -> DataFrame:
+def pending_changes(replica: Replica, log: ChangeLog, gate: int | None) -> DataFrame:
     """The changes that the job would still apply before ``gate`` or its first fault."""
     if gate is None:
         raise NotReady("the log lacks a barrier")
-    _, readable = read_until_fault(replica, log)
+    _, readable = read_until_fault(replica, log.covering(replica.job.next_offset, gate))
     changes = between(readable, replica.job.next_offset, gate)
     return keep_new(changes, find_repeats(stage(transactions(changes)), replica.ledger))
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.cells import IMAGE, text_bytes
-from lockstep.functions.envelope import INT_CELL, MAX_WRITE_BYTES, TEXT_CELL
+from lockstep.functions.envelope import MAX_WRITE_BYTES
 from lockstep.operators import canonical, messages
-from lockstep.operators.log import Log
+from lockstep.operators.log import DecodedLog
 from lockstep.operators.ordered import with_rank
 from lockstep.operators.packing import pack, summarize_fragments
 from lockstep.operators.skew import salted_join
@@ -28,9 +28,9 @@ FRAMING_BYTES = 600
 def capture_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture every transaction before the first fault into a log, and read its changes back."""
     tables = Warehouse(spark, data_dir)
-    log = Log.decode(capture(tables.messages, WIDGETS, CAPTURE_SOURCE, tables.output("log")).records)
+    log = DecodedLog.decode(capture(tables.messages, WIDGETS, CAPTURE_SOURCE, tables.output("log")).records)
     numbered = with_rank(log.envelopes.where("is_final").select("log_offset"), "log_offset", "tx_no")
-    cells = f"transform(cells, c -> case c.Kind when {INT_CELL} then string(c.Int) when {TEXT_CELL} then c.Text end)"
+    cells = "transform(cells, cell -> coalesce(string(cell.number), cell.text))"
     return salted_join(log.raw_changes, numbered, ["log_offset"], spread_by=["seq"]).selectExpr(
         "tx_no", "seq", "lsn", "xid", "op", f"{cells} as cells", "marker_id", "log_offset"
     )

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from logging import getLogger
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators import changes, windows
 from lockstep.operators.changes import drop_replays
 from lockstep.operators.windows import WINDOW
+from lockstep.plans.backfill import update_staging
 from lockstep.queries.warehouse import Warehouse
-from lockstep.sources.versions import Version
 from lockstep.workspace import stage, write_table
 
-logger = getLogger(__name__)
-
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery is new to job ``standby``, whose ledger is written out with the new ones."""
@@ -84,16 +80,7 @@ def race_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staging table of unfinished chunks, setting aside rows scanned outside their range."""
     tables = Warehouse(spark, data_dir)
-    staged = (
-        Version.latest(spark, tables.output("staging"))
-        .replace(
-            candidates=windows.stage_candidates(drop_replays(tables.archive), tables.scans, tables.manifests),
-            rejected=tables.scans.where(f"not {windows.IN_RANGE}"),
-        )
-        .publish()
-    )
-    if rejected := staged.read("rejected").count():
-        logger.warning("%d scanned rows lie outside their chunk", rejected)
+    staged = update_staging(tables.archive, tables.scans, tables.manifests, tables.output("staging"))
     return staged.read("candidates").selectExpr(*WINDOW, "key as id", "row.owner", "row.balance_cents", "evicted")
 
 

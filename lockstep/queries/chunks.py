@@ -10,7 +10,7 @@ from lockstep.operators.changes import keyed
 from lockstep.operators.chunks import RANGE
 from lockstep.operators.splitting import split_oversized
 from lockstep.operators.windows import WINDOW
-from lockstep.plans import backfill
+from lockstep.plans import planning
 from lockstep.queries.warehouse import ACCOUNTS, ACCOUNTS_SOURCE, Warehouse, empty_if_refused
 from lockstep.sources.scans import write_scans
 
@@ -23,7 +23,7 @@ def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a fresh copy of ``accounts`` and return its sealed manifest."""
     tables = Warehouse(spark, data_dir)
     job = Job.fresh("rebuild", ACCOUNTS, ACCOUNTS_SOURCE)
-    planned = backfill.plan_backfill(
+    planned = planning.plan_backfill(
         job, ACCOUNTS, tables.snapshot("validation"), tables.output(job.job_id), catalog=tables.catalog("source")
     )
     return planned.chunks.selectExpr(
@@ -59,7 +59,7 @@ def resume_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish every interrupted chunk discovery from its cursor, and return the new chunks."""
     tables = Warehouse(spark, data_dir)
     keys = tables.snapshot("validation").selectExpr("id as key")
-    return backfill.resume_discovery(tables.jobs, keys, tables.output("discovery")).read("chunks").drop("status")
+    return planning.resume_discovery(tables.jobs, keys, tables.output("discovery")).read("chunks").drop("status")
 
 
 def fixed_width_chunks(spark: SparkSession, data_dir: str, width: int = 1_000) -> DataFrame:
@@ -93,4 +93,4 @@ def split_oversized_chunks(spark: SparkSession, data_dir: str, budget: int = 4_0
 def reschedule_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every interrupted job to its next attempt, and return the manifests they work from."""
     tables = Warehouse(spark, data_dir)
-    return backfill.reschedule_jobs(tables.jobs, tables.manifests, tables.output("attempts")).read("chunks")
+    return planning.reschedule_jobs(tables.jobs, tables.manifests, tables.output("attempts")).read("chunks")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.operators import envelopes
 from lockstep.operators.changes import barriers, between, fence_gates
 from lockstep.operators.fleet import readable_jobs, slice_deliveries
-from lockstep.operators.log import Log, first_offset, foreign_deliveries, in_batches, require_history
+from lockstep.operators.log import ChangeLog, DecodedLog, first_offset, foreign_deliveries, in_batches, require_history
 from lockstep.queries.warehouse import ACCOUNTS, CAPTURE_SOURCE, Warehouse, empty_if_refused
 from lockstep.sources.versions import Version
 from lockstep.workspace import write_table
@@ -47,32 +47,32 @@ def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's verdict and header. Invalid records go to a quarantine with their raw value."""
     tables = Warehouse(spark, data_dir)
-    decoded = Log.decode_headers(tables.records).envelopes
+    decoded = DecodedLog.decode_headers(tables.records).envelopes
     write_table(envelopes.rejected_records(decoded), tables.output("quarantine"))
     return decoded.drop("rejected_value")
 
 
 def assemble_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete delivery of a transaction, without abandoned or orphaned fragments."""
-    return Log.decode_headers(Warehouse(spark, data_dir).records).deliveries
+    return DecodedLog.decode_headers(Warehouse(spark, data_dir).records).deliveries
 
 
 def check_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken, abandoned and still pending fragment sequences, and which of them stop a job."""
-    return Log.decode_headers(Warehouse(spark, data_dir).records).findings
+    return DecodedLog.decode_headers(Warehouse(spark, data_dir).records).findings
 
 
 def explode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivered changes as a table of single rows in source order."""
     tables = Warehouse(spark, data_dir)
-    changes = Log.decode(tables.records).changes(ACCOUNTS)
+    changes = DecodedLog.decode(tables.records).changes(ACCOUNTS)
     flat = changes.select("log_offset", "seq", "generation", "lsn", "op", "row.*", "marker_id", "marker_kind")
     return write_table(flat, tables.output("changes"))
 
 
 def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged rows that ``accounts`` could not accept, each with the first rule it breaks."""
-    changes = Log.decode(Warehouse(spark, data_dir).records).changes(ACCOUNTS)
+    changes = DecodedLog.decode(Warehouse(spark, data_dir).records).changes(ACCOUNTS)
     return changes.where("rule is not null").select("log_offset", "seq", "lsn", "rule")
 
 
@@ -81,18 +81,18 @@ def check_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries from another generation, system or schema than job ``live`` has pinned."""
     tables = Warehouse(spark, data_dir)
     job = tables.job("live")
-    return foreign_deliveries(Log.decode(tables.records), job)
+    return foreign_deliveries(DecodedLog.decode(tables.records), job)
 
 
 def find_barriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact log position that each barrier marker names."""
-    return barriers(Log.decode(Warehouse(spark, data_dir).records).raw_changes)
+    return barriers(ChangeLog(Warehouse(spark, data_dir).records).barrier_markers)
 
 
 def slice_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active job, the whole transactions between its checkpoint and the promotion gate."""
     tables = Warehouse(spark, data_dir)
-    log = Log.decode(tables.records)
-    [gate] = fence_gates(log.raw_changes, "promotion")
-    deliveries = log.deliveries.select("final_offset", "first_offset", "lsn", "change_count")
+    log = ChangeLog(tables.records)
+    [gate] = fence_gates(log.barrier_markers, "promotion")
+    deliveries = log.covering(end=gate).deliveries.select("final_offset", "first_offset", "lsn", "change_count")
     return slice_deliveries(deliveries, readable_jobs(tables.jobs, log.oldest_offset), gate)

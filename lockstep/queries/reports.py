@@ -9,7 +9,7 @@ from lockstep.model import MIN_KEY
 from lockstep.operators import fleet, manifests, metrics, traffic
 from lockstep.operators.changes import drop_replays
 from lockstep.operators.chunks import MAX_SCAN_ROWS
-from lockstep.operators.log import Log
+from lockstep.operators.log import DecodedLog, first_offset
 from lockstep.operators.scan_cost import ScanCost, suggest_chunk_rows, timed_chunks
 from lockstep.operators.skew import hot_values
 from lockstep.queries.warehouse import ACCOUNTS, ACCOUNTS_SOURCE, Warehouse
@@ -61,10 +61,8 @@ def replication_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint that each active job reaches on the retained log, and where it must stop."""
     tables = Warehouse(spark, data_dir)
-    log = Log.decode(tables.records)
-    return fleet.reachable_checkpoints(
-        log, ACCOUNTS, fleet.readable_jobs(tables.jobs, log.oldest_offset), tables.ledgers
-    )
+    jobs = fleet.readable_jobs(tables.jobs, first_offset(tables.records))
+    return fleet.reachable_checkpoints(DecodedLog.decode(tables.records), ACCOUNTS, jobs, tables.ledgers)
 
 
 def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

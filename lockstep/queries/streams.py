@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lockstep.errors import HistoryLost, NotReady
 from lockstep.model import MIN_KEY, Job
 from lockstep.operators.changes import barriers
-from lockstep.operators.log import Log, first_offset, require_history
+from lockstep.operators.log import ChangeLog, first_offset, require_history
 from lockstep.plans.capture import CapturedLog
 from lockstep.queries.warehouse import (
     ACCOUNT_COLUMNS,
@@ -91,8 +91,8 @@ def stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed ``live`` and ``shadow`` from one log, each at its own pace, and hold both at the last barrier."""
     tables = Warehouse(spark, data_dir)
-    log = Log.decode(tables.records)
-    gate = barriers(log.raw_changes).selectExpr("max(gate)").first()[0]
+    log = ChangeLog(tables.records)
+    gate = barriers(log.barrier_markers).selectExpr("max(gate)").first()[0]
     openers = []
     for job_id in ("live", "shadow"):
         try:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import NotReady
 from lockstep.operators import changes, compare
-from lockstep.operators.log import Log
+from lockstep.operators.log import ChangeLog
 from lockstep.plans import promote, verify
 from lockstep.queries.warehouse import ACCOUNT_COLUMNS, ACCOUNTS, Warehouse, empty_if_refused
 from lockstep.workspace import concurrently, empty, small_table, stage
@@ -55,8 +55,8 @@ def compare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_at_barrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row in which ``live`` or ``shadow`` differs from the source at the validation barrier."""
     tables = Warehouse(spark, data_dir)
-    log = Log.decode(tables.records)
-    [gate] = changes.fence_gates(log.raw_changes, "validation")
+    log = ChangeLog(tables.records)
+    [gate] = changes.fence_gates(log.barrier_markers, "validation")
     none = empty(
         spark,
         """job_id string, id bigint, kind string, source_owner string, source_balance bigint,
@@ -81,8 +81,8 @@ def explain_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     found = compare.differences(tables.snapshot("validation"), tables.rows_of("live"), "id").select("key", "kind")
     try:
-        replica, log = tables.replica("live"), Log.decode(tables.records)
-        pending = verify.pending_changes(replica, log, *changes.fence_gates(log.raw_changes, "validation"))
+        replica, log = tables.replica("live"), ChangeLog(tables.records)
+        pending = verify.pending_changes(replica, log, *changes.fence_gates(log.barrier_markers, "validation"))
     except NotReady as refusal:
         logger.warning("no difference can be put down to lag: %s", refusal)
         pending = empty(spark, "key bigint, op string")
@@ -90,11 +90,11 @@ def explain_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keys_between_fences(tables: Warehouse) -> DataFrame:
-    log = Log.decode(tables.records)
-    start, end = changes.fence_gates(log.raw_changes, *promote.FENCES)
+    log = ChangeLog(tables.records)
+    start, end = changes.fence_gates(log.barrier_markers, *promote.FENCES)
     if start is None or end is None or end <= start:
         raise NotReady(f"the validation gate {start} and the promotion gate {end} enclose no stretch of the log")
-    return stage(changes.changed_keys(log.changes(ACCOUNTS), start, end))
+    return stage(changes.changed_keys(log.covering(start, end).changes(ACCOUNTS), start, end))
 
 
 @empty_if_refused("id bigint, change_count bigint, last_offset bigint")
@@ -128,7 +128,7 @@ def converge_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``live`` and ``shadow`` at one log position, and list where they disagree."""
     tables = Warehouse(spark, data_dir)
     stored = tables.replica("live"), tables.replica("shadow")
-    live, shadow = promote.converge(*stored, tables.records)
+    live, shadow = promote.converge(*stored, ChangeLog(tables.records))
     return compare.differences(live.rows, shadow.rows, "id").selectExpr(
         "key as id",
         "case kind when 'missing' then 'live_only' when 'extra' then 'shadow_only' else kind end as kind",
@@ -138,8 +138,8 @@ def converge_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _log_and_fences(tables: Warehouse) -> tuple[Log, promote.Fences]:
-    log = Log.decode(tables.records)
+def _log_and_fences(tables: Warehouse) -> tuple[ChangeLog, promote.Fences]:
+    log = ChangeLog(tables.records)
     return log, promote.Fences.find(log, tables.snapshot("validation"), tables.snapshot("promotion"))
 
 

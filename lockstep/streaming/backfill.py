@@ -11,7 +11,7 @@ from lockstep.operators.chunks import RANGE
 from lockstep.operators.manifests import COMPLETED
 from lockstep.operators.ordered import max_before, scan, sum_before
 from lockstep.operators.ranges import join_ranges
-from lockstep.operators.windows import WINDOW, candidates, reconcile
+from lockstep.operators.windows import WINDOW, candidates, reconcile, scans_between
 from lockstep.plans.backfill import with_chunks
 from lockstep.plans.replicate import admit
 from lockstep.sources.replica import Replica
@@ -42,14 +42,19 @@ class Backfill(Consumer[Replica]):
             return state
         state = with_chunks(state, _track_markers(state.chunks, fresh))
         windows = state.chunks.selectExpr(*WINDOW, "low.log_offset as low_offset", "high.log_offset as high_offset")
-        still_open = windows.where("low_offset is not null and high_offset is null")
+        is_open, just_closed = "low_offset is not null and high_offset is null", f"high_offset >= {start}"
+        opened, low, high = windows.selectExpr(
+            f"min(low_offset) filter (where {is_open})",
+            f"min(chunk_min) filter (where {just_closed})",
+            f"max(chunk_max) filter (where {just_closed})",
+        ).first()
         evictions = state.read("evictions") if "evictions" in state.tables else empty(state.spark, _EVICTIONS)
 
-        released = candidates(self.scans, windows.where(f"high_offset >= {start}"))
+        released = candidates(scans_between(self.scans, state.job.job_id, low, high), windows.where(just_closed))
         edits = reconcile(fresh, released.join(evictions, [*WINDOW, "key"], "left_anti"))
-        evictions = evictions.join(still_open, WINDOW, "left_semi")
-        if (opened := still_open.selectExpr("min(low_offset)").first()[0]) is not None:
-            evictions = evictions.union(_touches(between(fresh, opened, None), still_open)).distinct()
+        evictions = evictions.join(windows.where(is_open), WINDOW, "left_semi")
+        if opened is not None:
+            evictions = evictions.union(_touches(between(fresh, opened, None), windows.where(is_open))).distinct()
         return state.with_edits(edits).replace(evictions=evictions)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lockstep.model import MIN_KEY, Source, Table
 from lockstep.operators.changes import between
 from lockstep.operators.envelopes import rejected_records
-from lockstep.operators.log import Log, first_offset, require_history, run_start
+from lockstep.operators.log import DecodedLog, first_offset, require_history, run_start
 from lockstep.plans.capture import CapturedLog, extend_log
 from lockstep.plans.replicate import apply_changes, read_until_fault
 from lockstep.sources.replica import Replica
@@ -38,7 +38,7 @@ class Assemble(Consumer[Version]):
 
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
         records = with_carried(state, "pending", batch)
-        log = Log.decode(records)
+        log = DecodedLog.decode(records)
         orphans = records.join(log.findings.where("finding = 'orphan'"), "log_offset")
         changes = log.raw_changes
         quarantine = rejected_records(log.envelopes).union(orphans.select("log_offset", "finding", "record_value"))
@@ -70,7 +70,7 @@ class Apply(Consumer[Replica]):
         end = last_position + 1 if self.gate is None else min(last_position + 1, self.gate)
         if end > (start := state.job.next_offset):
             # Until the stream has reached the checkpoint, a batch begins with records to skip.
-            log = Log.decode(records, start if start > state.facts.get("read_until", MIN_KEY) else None, end)
+            log = DecodedLog.decode(records, start if start > state.facts.get("read_until", MIN_KEY) else None, end)
             state = apply_changes(*read_until_fault(state, log))
         return state if state.fault else state.replace(pending=_from_run_start(records, end)).note(read_until=end)
 

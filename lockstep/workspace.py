@@ -35,11 +35,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._fs = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # Absolute, because one folder's versions may name the files of another.
+        self.path = self._fs.makeQualified(location).toString()
 
     def _locate(self, name: str = ""):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def names(self, inside: str = "") -> list[str]:
         """The sorted entries of the folder or of one subfolder; none if it does not exist."""

@@ -8,9 +8,8 @@ from lockstep import Replica, Source
 from lockstep.errors import DestinationNotEmpty, HistoryLost, KeyViolation, NotReady, SourceChanged, VerificationFailed
 from lockstep.operators import windows
 from lockstep.operators.changes import drop_replays
-from lockstep.plans import backfill
+from lockstep.plans import backfill, quiet
 from lockstep.queries.warehouse import ACCOUNTS
-from lockstep.workspace import stage
 from tests.builders import (
     JOB,
     SOURCE,
@@ -83,15 +82,17 @@ def test_a_load_without_eviction_is_shown_to_corrupt_rows(spark, at_scale):
     assert [row.key for row in windows.flag_evictions(changes, scanned).where("not evicted").collect()] == [4]
 
 
-def test_an_eviction_outlives_a_later_scan_until_the_chunk_completes(spark):
-    def staging(log, seen, status, staged=None):
-        changes = archive(spark, commits(*log))
-        return stage(windows.stage_candidates(changes, scans(spark, seen), manifest(spark, [A], status), staged))
+def test_an_eviction_outlives_a_later_scan_until_the_chunk_completes(spark, folder):
+    def update(log, seen, status):
+        inputs = archive(spark, commits(*log)), scans(spark, seen), manifest(spark, [A], status)
+        return backfill.update_staging(*inputs, folder)
 
-    tombstones = staging([LOW, delete(2)], {}, "scanning")
-    staged = staging([LOW], {A: SEEN}, "scanning", tombstones)
-    assert sorted(bag(staged.select("key", "row.owner", "evicted"))) == [(1, "scan", False), (2, "scan", True)]
-    assert staging([LOW, HIGH], {A: SEEN}, "completed", staged).isEmpty()
+    update([LOW, delete(2)], {}, "scanning")
+    staged = update([LOW], {A: {**SEEN, 99: "outside its range"}}, "scanning")
+    flags = staged.read("candidates").select("key", "row.owner", "evicted")
+    assert sorted(bag(flags)) == [(1, "scan", False), (2, "scan", True)]
+    assert staged.read("rejected").first().key == 99
+    assert update([LOW, HIGH], {A: SEEN}, "completed").read("candidates").isEmpty()
 
 
 def test_an_initial_load_from_the_raw_log_equals_the_source(spark, folder):
@@ -137,8 +138,13 @@ def test_a_restart_keeps_completed_chunks_and_ignores_the_abandoned_attempt(spar
         backfill.resume_backfill(stopped, Source("another"), log, seen)
     with pytest.raises(HistoryLost):
         backfill.resume_backfill(stopped, SOURCE, log.where("log_offset > 0"), seen)
-    resumed = backfill.resume_backfill(stopped, SOURCE, log, seen)
-    assert (resumed.number, resumed.job.attempt, resumed.job.completed_through) == (1, retry.attempt, 9)
+    backfill.resume_backfill(stopped, SOURCE, log, seen)
+    rescheduled, resumed = Replica.history(spark, folder)
+    assert sorted(bag(rescheduled.chunks.select("attempt", "status"))) == [
+        (JOB.attempt, "completed"),
+        (retry.attempt, "pending"),
+    ]
+    assert (resumed.job.attempt, resumed.job.completed_through) == (retry.attempt, 9)
     assert owners(resumed.rows) == {**SEEN, 7: "redone"}
     again = backfill.resume_backfill(Replica.open(spark, folder), SOURCE, log, seen)
     assert (again.job, owners(again.rows)) == (resumed.job, {**SEEN, 7: "redone"})
@@ -146,7 +152,7 @@ def test_a_restart_keeps_completed_chunks_and_ignores_the_abandoned_attempt(spar
 
 def test_an_interrupted_copy_goes_on_from_its_completed_chunks(spark, folder, monkeypatch):
     source = {key: str(key) for key in range(7)}
-    rows, scanned, scan_range = accounts(spark, source), [], backfill.scan_range
+    rows, scanned, scan_range = accounts(spark, source), [], quiet.scan_range
 
     def lose_the_second_scan(frame, key, low, high):
         scanned.append(high)
@@ -154,16 +160,16 @@ def test_an_interrupted_copy_goes_on_from_its_completed_chunks(spark, folder, mo
             raise ConnectionError
         return scan_range(frame, key, low, high)
 
-    monkeypatch.setattr(backfill, "scan_range", lose_the_second_scan)
+    monkeypatch.setattr(quiet, "scan_range", lose_the_second_scan)
     with pytest.raises(ConnectionError):
-        backfill.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2, chunks_per_step=2)
-    copy = backfill.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2, chunks_per_step=2)
+        quiet.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2, chunks_per_step=2)
+    copy = quiet.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2, chunks_per_step=2)
     assert (scanned, owners(copy.rows), copy.job.completed_through) == ([3, 6, 6], source, 6)
     with pytest.raises(VerificationFailed):
-        backfill.verify_chunks(copy, accounts(spark, {**source, 3: "3 "}))
+        quiet.verify_chunks(copy, accounts(spark, {**source, 3: "3 "}))
 
 
 def test_a_table_with_a_repeated_key_is_not_copied(spark, folder):
     rows = accounts(spark, SEEN)
     with pytest.raises(KeyViolation):
-        backfill.copy_quiet_table(JOB, ACCOUNTS, rows.union(rows), folder)
+        quiet.copy_quiet_table(JOB, ACCOUNTS, rows.union(rows), folder)

@@ -7,7 +7,7 @@ import pytest
 from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.operators import chunks, manifests
 from lockstep.operators.splitting import split_oversized
-from lockstep.plans.backfill import plan_backfill, resume_discovery
+from lockstep.plans.planning import plan_backfill, resume_discovery
 from lockstep.queries.warehouse import ACCOUNTS
 from lockstep.sources import schemas
 from lockstep.sources.replica import CHUNKS_SCHEMA

@@ -18,6 +18,7 @@ from tests.builders import (
     messages,
     owners,
     relation,
+    replica,
     scans,
     transaction,
 )
@@ -74,3 +75,11 @@ def test_a_quiet_table_is_copied_and_exported(spark, folder, run):
     assert run("copy", job_id="nightly-1", source=f"{folder}/source", key="id", replica=f"{folder}/copy")[0] == 0
     assert run("export", replica=f"{folder}/copy", output=f"{folder}/plain")[0] == 0
     assert owners(spark.read.parquet(f"{folder}/plain")) == {1: "a", 5: "b"}
+
+
+def test_an_inactive_job_and_a_missing_input_are_refusals(spark, folder, run):
+    replica(spark, folder).with_job(active=False).publish()
+    assert run("catch-up", replica=folder, log="unread") == (
+        2, {"refused": "NotReady", "reason": "job copy is inactive"}
+    )
+    assert run("compare", source=f"{folder}/nowhere", copy=folder, key="id")[0] == 2

@@ -4,9 +4,12 @@ import json
 import random
 from dataclasses import replace
 
+import pytest
+
 from lockstep import Fault
+from lockstep.operators.changes import barriers
 from lockstep.operators.envelopes import decode_envelopes, encode_changes
-from lockstep.operators.log import Log, first_faults
+from lockstep.operators.log import ChangeLog, DecodedLog, first_faults
 from lockstep.queries.warehouse import ACCOUNTS
 from tests.builders import JOB, SOURCE, archive, bag, delete, envelope, marker, records, write
 
@@ -100,7 +103,7 @@ def test_assembly_matches_a_sequential_reader_on_a_damaged_log(spark, either_sca
     damaged = damaged_log(seed=3)
     deliveries, findings = read_sequentially(damaged)
     assert set(findings.values()) == {"abandoned", "interrupted", "orphan", "pending", "wrong_total"}
-    log = Log.decode(records(spark, damaged))
+    log = DecodedLog.decode(records(spark, damaged))
     assert sorted(bag(log.deliveries.select("final_offset", "first_offset"))) == deliveries
     assert sorted(bag(log.findings.select("log_offset", "finding"))) == sorted(findings.items())
     positions = [(last, seq) for last, first in deliveries for seq in range(last - first + 1)]
@@ -109,13 +112,30 @@ def test_assembly_matches_a_sequential_reader_on_a_damaged_log(spark, either_sca
 
 def test_reading_from_inside_a_run_takes_the_whole_transaction(spark):
     run = {10 + n: envelope("0/2", write(n), index=n, final=n == 2, total=3) for n in range(3)}
-    log = Log.decode(records(spark, {3: "unreadable", **run}), start=12)
+    log = DecodedLog.decode(records(spark, {3: "unreadable", **run}), start=12)
     assert sorted(bag(log.changes(ACCOUNTS).select("log_offset", "seq", "key"))) == [(12, n, n) for n in range(3)]
     assert log.envelopes.count() == 3
 
 
+@pytest.mark.parametrize("in_a_run", [False, True])
+def test_the_search_for_barriers_misses_none(spark, at_scale, in_a_run):
+    plain, escaped, fragmented, abandoned = (marker("barrier", attempt=name) for name in "abcd")
+    log = [
+        envelope("0/0", write(1, "barrier")),
+        envelope("0/1", plain),
+        json.dumps(envelope("0/2", escaped)).replace("barrier", "\\u0062arrier"),
+        envelope("0/1", plain),
+    ]
+    if in_a_run:
+        log.append(envelope("0/3", fragmented, final=False, total=2))
+        log.append(envelope("0/3", write(1), index=1, total=2))
+        log.append(envelope("0/4", abandoned, final=False, total=2))
+    found = barriers(ChangeLog(records(spark, log)).barrier_markers).select("attempt", "gate", "deliveries")
+    assert sorted(bag(found)) == [("a", 2, 2), ("b", 3, 1), ("c", 6, 1)][: 2 + in_a_run]
+
+
 def test_each_job_stops_at_the_first_fault_from_its_own_checkpoint(spark):
-    log = Log.decode(
+    log = DecodedLog.decode(
         records(
             spark,
             [
@@ -144,4 +164,4 @@ def test_encoded_changes_decode_to_themselves(spark, at_scale):
     encoded = encode_changes(changes.union(changes), ACCOUNTS, SOURCE.system_id, changes_per_record=3)
     assert sorted(bag(encoded.select("log_offset")).elements()) == [(offset,) for offset in range(9)]
     columns = ["seq", "lsn", "op", "row.*", "marker_id", "marker_kind", "chunk_max"]
-    assert bag(Log.decode(encoded).changes(ACCOUNTS).select(*columns)) == bag(changes.select(*columns))
+    assert bag(DecodedLog.decode(encoded).changes(ACCOUNTS).select(*columns)) == bag(changes.select(*columns))

@@ -8,7 +8,7 @@ from lockstep import Replica
 from lockstep.errors import SchemaMismatch
 from lockstep.model import MIN_KEY
 from lockstep.operators import compare
-from lockstep.operators.log import Log
+from lockstep.operators.log import ChangeLog
 from lockstep.plans.promote import Fences, promote, resync
 from lockstep.plans.verify import repair, verify_at_gate
 from tests.builders import JOB, accounts, bag, commits, delete, manifest, marker, owners, records, replica, table, write
@@ -22,7 +22,7 @@ AT_PROMOTION = {1: "b", 3: "c"}
 @pytest.fixture(scope="module")
 def log(spark):
     validation, promotion = (marker("barrier", attempt=f"{fence}:1") for fence in ("validation", "promotion"))
-    return Log.decode(
+    return ChangeLog(
         records(spark, commits(write(1, "b"), validation, delete(2), write(3, "c"), promotion, write(4, "d")))
     )
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from lockstep.workspace import scratch_scope, shared_root, stage
+from lockstep.workspace import Folder, scratch_scope, shared_root, stage
 
 
 def session_on(master, **conf):
@@ -26,3 +26,7 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
         assert inside.is_relative_to(shared_root(spark).removeprefix("file:"))
     assert not inside.exists()
     assert outside.count() == 3
+
+
+def test_a_folder_has_the_same_path_from_any_working_directory(spark):
+    assert Folder(spark, "replicas/live/").path.startswith("file:/")
