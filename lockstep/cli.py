@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lockstep.errors import NotReady, ReplicationError
 from lockstep.model import Job, Source, Table
 from lockstep.operators import compare
+from lockstep.operators.catalog import load_table
 from lockstep.operators.changes import fence_gates, keyed
 from lockstep.operators.chunks import CHUNK_ROWS
 from lockstep.operators.log import ChangeLog
 from lockstep.plans import backfill, capture, planning, promote, quiet, replicate, verify
 from lockstep.sources import schemas
 from lockstep.sources.replica import Replica
+from lockstep.streaming import feeds
+from lockstep.streaming.log import Apply
 
 Outcome = tuple[dict, bool]
 
@@ -36,10 +39,15 @@ class Commands:
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    def describe(self, catalog: str, name: str, namespace: str = "public") -> Outcome:
+        """Print the table file of a source table from a catalog export."""
+        columns = self.spark.read.schema(schemas.CATALOG).parquet(catalog).where("db_side = 'source'")
+        return asdict(load_table(columns, namespace, name)), True
+
     def capture(self, table: str, system_id: str, messages: str, log: str, generation: str = "gen:0") -> Outcome:
         """Append committed transactions to a log folder."""
         stream = self.spark.read.schema(schemas.MESSAGES).parquet(messages)
-        captured = capture.capture(stream, _load_table(table), Source(system_id, generation), log)
+        captured = capture.capture(stream, _read_table_file(table), Source(system_id, generation), log)
         return dict(captured.facts), captured.fault is None
 
     def plan(
@@ -53,7 +61,7 @@ class Commands:
         chunk_rows: int = CHUNK_ROWS,
     ) -> Outcome:
         """Start a job and write its chunk manifest."""
-        layout = _load_table(table)
+        layout = _read_table_file(table)
         job = Job.fresh(job_id, layout, Source(system_id, generation))
         return _report(planning.plan_backfill(job, layout, self._rows(source), replica, chunk_rows))
 
@@ -74,6 +82,12 @@ class Commands:
         """Apply the log from the replica's checkpoint on."""
         return _report(replicate.catch_up(self._active(replica), self._records(log)))
 
+    def follow(self, replica: str, log: str, checkpoint: str, every: str = "") -> Outcome:
+        """Stream a captured log to a replica at an interval such as '10 seconds', or until caught up."""
+        consumer = Apply(self._active(replica))
+        feeds.await_stop(feeds.follow_log(log, consumer, checkpoint, every), consumer)
+        return _report(consumer.state)
+
     def copy(self, job_id: str, source: str, key: str, replica: str, chunk_rows: int = CHUNK_ROWS) -> Outcome:
         """Copy a table that nobody writes to."""
         rows = self._rows(source)
@@ -139,7 +153,7 @@ class Commands:
         return keyed(self.spark.read.schema(schemas.scans(table)).parquet(path), table)
 
 
-def _load_table(path: str) -> Table:
+def _read_table_file(path: str) -> Table:
     return Table.from_dict(json.loads(Path(path).read_text()))
 
 

@@ -63,6 +63,7 @@ class Field:
 
     ``precision`` and ``scale`` apply to ``numeric``. Set ``as_text`` to carry a column as text
     because it holds values that Spark has no room for, such as ``infinity`` or dates BC.
+    ``ordinal`` is the column's number in the catalog, needed only if dropped columns left gaps.
     """
 
     name: str
@@ -71,6 +72,7 @@ class Field:
     precision: int | None = None
     scale: int = 0
     as_text: bool = False
+    ordinal: int | None = None
 
     @property
     def type_oid(self) -> int:
@@ -106,7 +108,8 @@ class Table:
         unsupported = [field.name for field in self.fields if field.type_name not in TYPE_OIDS]
         if unsupported:
             raise UnsupportedTable(f"{self.name} has columns of unsupported types: {unsupported}")
-        if Field(self.key, "int8", nullable=False) not in self.fields:
+        keys = [(field.spark_type, field.nullable) for field in self.fields if field.name == self.key]
+        if keys != [(T.LongType(), False)]:
             raise UnsupportedTable(f"{self.name} needs {self.key!r} as a non-null int8 key")
 
     @classmethod
@@ -148,14 +151,14 @@ class Table:
             "replica_identity": "f",
             "columns": [
                 {
-                    "ordinal": ordinal,
+                    "ordinal": field.ordinal or position,
                     "name": field.name,
                     "type_name": field.type_name,
                     "type_oid": field.type_oid,
                     "nullable": field.nullable,
                     "primary_key": field.name == self.key,
                 }
-                for ordinal, field in enumerate(self.fields, start=1)
+                for position, field in enumerate(self.fields, start=1)
             ],
         }
         text = json.dumps(descriptor, separators=(",", ":"))

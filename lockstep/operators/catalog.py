@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import UnsupportedTable
 from lockstep.functions.rules import first_rule, matches
-from lockstep.model import IDENTIFIER, TYPE_OIDS
+from lockstep.model import IDENTIFIER, TYPE_OIDS, Field, Table
 from lockstep.operators.ordered import Blocks, scan, sum_before
 
 TABLE = ["schema_name", "table_name"]
@@ -72,13 +72,24 @@ def fingerprints(columns: DataFrame, *per: str) -> DataFrame:
 
 def require_replicable(columns: DataFrame, namespace: str, name: str) -> None:
     """Refuse a table that the catalog lacks or that cannot be replicated."""
-    own = columns.where((F.col("schema_name") == namespace) & (F.col("table_name") == name))
-    found = check_contracts(own).collect()
+    found = check_contracts(_columns_of(columns, namespace, name)).collect()
     verdict = found[0].verdict if found else "not in the catalog"
     if verdict != "ok":
         raise UnsupportedTable(f"{namespace}.{name} cannot be replicated: {verdict}")
 
 
+def load_table(columns: DataFrame, namespace: str, name: str) -> Table:
+    """The layout of one replicable table. The catalog has no precisions, so ``numeric`` stays text."""
+    require_replicable(columns, namespace, name)
+    own = sorted(_columns_of(columns, namespace, name).collect(), key=lambda column: column.ordinal)
+    fields = (Field(column.column_name, column.type_name, column.is_nullable, ordinal=column.ordinal) for column in own)
+    return Table(name, tuple(fields), next(column.column_name for column in own if column.is_key), namespace)
+
+
+def _columns_of(columns: DataFrame, namespace: str, name: str) -> DataFrame:
+    return columns.where((F.col("schema_name") == namespace) & (F.col("table_name") == name))
+
+
 def by_position(columns: DataFrame) -> DataFrame:
     """Each column's ``layout`` at its ``column_no`` from 1. Dropped columns leave ordinal gaps."""
     narrow = columns.selectExpr(*TABLE, "ordinal", f"{LAYOUT} as layout")

@@ -62,7 +62,7 @@ def replay(
                 consumers[index] = openers[index]()
                 queries[index] = start(stream, consumers[index], f"{folder}/progress-{index}")
             for index, query in queries.items():
-                _finish(query, consumers[index])
+                await_stop(query, consumers[index])
         finally:
             for query in queries.values():
                 query.stop()
@@ -76,7 +76,8 @@ def _slices(table: DataFrame, position: str, count: int) -> list[DataFrame]:
     return [table.where(f"{position} between {low} and {high}") for low, high in zip(starts, [*cuts, MAX_KEY])]
 
 
-def _finish(query: StreamingQuery, consumer: Consumer) -> None:
+def await_stop(query: StreamingQuery, consumer: Consumer) -> None:
+    """Wait for a query to end. A stop at a fault is left in ``consumer.stopped_by``; other failures raise."""
     try:
         query.awaitTermination()
     except StreamingQueryException:

@@ -63,6 +63,7 @@ def test_a_table_is_captured_loaded_and_verified(spark, tmp_path, run):
     assert run("plan", **source, job_id=JOB.job_id, source=before, replica=folders["replica"])[1]["upper_bound"] == 1
     assert run("load", **folders, manifest=chunks, scans=seen)[1]["next_offset"] == 5
     assert run("verify", **folders, frozen=after)[1]["status"] == "equal"
+    assert run("follow", **folders, checkpoint=tmp_path / "progress")[1]["next_offset"] == 5
     status, verdict = run("compare", source=before, copy=folders["replica"], key="id")
     assert (status, verdict["first_id"], verdict["first_kind"]) == (1, 2, "extra")
 
