@@ -65,9 +65,8 @@ def seal_pages(pages: DataFrame, spans: DataFrame) -> DataFrame:
 
 def discover_chunks(keys: DataFrame, jobs: DataFrame, size: int = CHUNK_ROWS) -> DataFrame:
     """The pending chunks that each job with unfinished discovery lacks beyond its cursor."""
-    spans = jobs.where(
-        "not discovery_complete and (discovery_cursor is null or discovery_cursor < upper_bound)"
-    ).selectExpr(
+    interrupted = jobs.where("not discovery_complete and (discovery_cursor is null or discovery_cursor < upper_bound)")
+    spans = interrupted.selectExpr(
         "job_id", "attempt", f"coalesce(try_add(discovery_cursor, 1), {MIN_KEY}) as first_key", "upper_bound"
     )
     wanted = stage(join_ranges(keys.select("key"), "key", spans, "first_key", "upper_bound").select("job_id", "key"))
@@ -132,6 +131,5 @@ def chunk_sizes(
     weights: DataFrame, chunks: DataFrame, max_rows: int = MAX_SCAN_ROWS, max_bytes: int = MAX_SCAN_BYTES
 ) -> DataFrame:
     """The rows and bytes that a scan of each distinct range would hold, and whether it may."""
-    return sum_over_ranges(
-        weights, "key", chunks.select(*RANGE).distinct(), *RANGE, row_count="1", size_bytes="bytes"
-    ).selectExpr("*", f"row_count > {max_rows} or size_bytes > {max_bytes} as over_limit")
+    sized = sum_over_ranges(weights, "key", chunks.select(*RANGE).distinct(), *RANGE, row_count="1", size_bytes="bytes")
+    return sized.selectExpr("*", f"row_count > {max_rows} or size_bytes > {max_bytes} as over_limit")

@@ -109,7 +109,7 @@ def encode_messages(inspected: DataFrame, table: Table, source: Source) -> DataF
             "msg_no",
             "msg_type",
             "coalesce(fault, if(size_bytes > budget, 'oversized', null)) as fault",
-            *("commit_no", "seq", "total_count", "is_marker", "change", "size_bytes", "budget"),
+            *("commit_no", "begin_xid", "seq", "total_count", "is_marker", "change", "size_bytes", "budget"),
             *_STAMP,
         )
     )

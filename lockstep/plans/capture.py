@@ -66,10 +66,9 @@ def extend_log(
         logger.warning("capture of %s stopped: %s", table.name, fault)
         encoded = encoded.where(f"msg_no < {fault.position}")
 
-    last_message, last_commit = encoded.selectExpr(
-        "max(msg_no)", "max(msg_no) filter (where msg_type = 'commit')"
-    ).first()
-    nothing_new = last_message is None or handled is not None and last_message <= handled
+    ends = encoded.selectExpr("max(msg_no)", "max(msg_no) filter (where msg_type = 'commit')")
+    last_message, last_commit = ends.first()
+    nothing_new = last_message is None or (handled is not None and last_message <= handled)
     if nothing_new and log.number:
         return log
 
@@ -90,7 +89,7 @@ def extend_log(
 
 
 def _summarize_commits(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("commit_no", F.col("lsn").alias("commit_lsn"), "xid").agg(
+    return changes.groupBy("commit_no", F.col("lsn").alias("commit_lsn"), F.col("begin_xid").alias("xid")).agg(
         *(F.expr(f"count_if(not is_marker and msg_type = '{op}') as {op}s") for op in ("insert", "update", "delete")),
         F.expr("count_if(is_marker) as markers"),
     )

@@ -100,26 +100,22 @@ def summarize_versions(spark: SparkSession, path: str, column: str) -> DataFrame
 
 def _extends(later: Replica, earlier: Replica) -> bool:
     """Whether ``later`` only appends edits to ``earlier``, so that its files hold both versions."""
-    edits = earlier.tables["edits"].paths
-    return later.tables["rows"].paths == earlier.tables["rows"].paths and later.tables[
-        "edits"
-    ].paths[: len(edits)] == edits
+    before, after = earlier.tables["edits"].paths, later.tables["edits"].paths
+    return later.tables["rows"].paths == earlier.tables["rows"].paths and after[: len(before)] == before
 
 
 def _step_totals(replica: Replica, column: str) -> DataFrame:
-    """By how much each step changed the totals. A key has at most one state per unfolded step."""
-    base = replica.read("rows").selectExpr(
-        f"`{replica.table.key}` as key", "0L as step", "1 as present", f"`{column}` as value"
-    )
-    edits = replica.read("edits").selectExpr("key", "step", "int(op != 'delete')", f"row.`{column}`")
-    earlier = "over (partition by key order by step)"
-    rows = (
-        base.union(edits)
-        .withColumn("value", F.expr(f"cast(coalesce(value, 0) * present as {_SUM})"))
-        .selectExpr(
-            "step", f"present - lag(present, 1, 0) {earlier} as rows", f"value - lag(value, 1, 0) {earlier} as total"
-        )
-    )
+    """By how much each step changed the totals. Only edited keys are shuffled, once per unfolded step."""
+
+    def states(rows: DataFrame, key: str, step: str, present: str, value: str) -> DataFrame:
+        total = f"cast(if({present}, coalesce({value}, 0), 0) as {_SUM})"
+        return rows.selectExpr(f"{key} as key", f"{step} as step", f"int({present}) as rows", f"{total} as total")
+
+    base = states(replica.read("rows"), f"`{replica.table.key}`", "0L", "true", f"`{column}`")
+    edits = states(replica.read("edits"), "key", "step", "op != 'delete'", f"row.`{column}`")
+    changes = (f"{name} - lag({name}, 1, 0) over (partition by key order by step)" for name in ("rows", "total"))
+    edited = base.join(edits, "key", "left_semi").union(edits).selectExpr("step", *changes).where("step > 0")
+    rows = base.drop("key").union(edited)
     return (
         rows.unionByName(replica.ledger.selectExpr("step", "1 as entries"), allowMissingColumns=True)
         .groupBy("step")

@@ -34,8 +34,7 @@ def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the proposed key of each file table is filled and unique."""
     tables = Warehouse(spark, data_dir)
     profiles = (
-        key_profile(
-            tables.read(name), key
-        ).select(F.lit(name).alias("table_name"), "*") for name, key in PROPOSED_KEYS.items()
+        key_profile(tables.read(name), key).select(F.lit(name).alias("table_name"), "*")
+        for name, key in PROPOSED_KEYS.items()
     )
     return reduce(DataFrame.union, profiles)

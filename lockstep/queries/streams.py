@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from logging import getLogger
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the messages of ``widgets`` continuously, and list the published transactions."""
     tables = Warehouse(spark, data_dir)
     log = CapturedLog.latest(spark, tables.output("log"))
-    return _run(tables, tables.messages, log, lambda state: Capture(state, WIDGETS, CAPTURE_SOURCE)).commits
+    return _run(tables, tables.messages, log, partial(Capture, table=WIDGETS, source=CAPTURE_SOURCE)).commits
 
 
 def stream_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = tables.manifest_of("live").where("status = 'completed'").withColumn("status", F.lit("pending"))
     job = Job.fresh("live", ACCOUNTS, ACCOUNTS_SOURCE, next_offset=MIN_KEY)
     replica = Replica.adopt(tables.output("live"), ACCOUNTS, job, empty(spark, ACCOUNTS.schema), chunks=chunks)
-    return _run(tables, tables.archive, replica, lambda state: Backfill(state, tables.scans)).rows
+    return _run(tables, tables.archive, replica, partial(Backfill, read_scans=lambda: tables.scans)).rows
 
 
 def stream_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +123,5 @@ def stream_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     changes = tables.archive.select("log_offset", "marker_kind", "job_id", "attempt", "chunk_min", "chunk_max")
     progress = Version.latest(spark, tables.output("frontier"))
-    return _run(tables, changes, progress, lambda state: Frontier(state, tables.manifest_of("live"))).read("progress")
+    follower = partial(Frontier, read_manifest=lambda: tables.manifest_of("live"))
+    return _run(tables, changes, progress, follower).read("progress")

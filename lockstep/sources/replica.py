@@ -7,12 +7,13 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from lockstep.errors import DestinationNotEmpty, NotReady, SchemaMismatch, StaleWriter
 from lockstep.model import Job, Table
 from lockstep.operators.compare import require_same_schema
 from lockstep.operators.merge import apply_edits
+from lockstep.sources import schemas
 from lockstep.sources.versions import MAX_PARTS, PARTS, VERSIONS, Parts, Version
 from lockstep.workspace import input_bytes, stage
 
@@ -27,7 +28,8 @@ class Replica(Version):
     """The state of one copy job.
 
     Each *step* of the job appends only the keys it changed, so its cost follows the batch and not
-    the table. ``rows`` lays those edits over the base table.
+    the table. ``rows`` lays those edits over the base table. The fact ``unfolded`` counts the steps
+    whose edits are not yet part of it.
     """
 
     @classmethod
@@ -37,9 +39,7 @@ class Replica(Version):
         occupied = stored.number and (stored.job.job_id != job.job_id or stored.step or stored.tables["rows"].paths)
         if occupied or set(stored.folder.names()) - {VERSIONS, PARTS}:
             raise DestinationNotEmpty(f"{path} is not empty")
-        edits = StructType().add("key", LongType()).add("op", StringType()).add(
-            "row", table.schema
-        ).add("step", LongType())
+        edits = StructType.fromDDL(f"key bigint, op string, row struct<{schemas.rows(table)}>, step bigint")
         return stored.note(table=dataclasses.asdict(table), job=dataclasses.asdict(job), step=0, unfolded=0).replace(
             rows=Parts(table.schema),
             edits=Parts(edits),
@@ -116,11 +116,8 @@ class Replica(Version):
         return apply_edits(rows, self._last_edits(edits, steps), self.table.key) if steps else rows
 
     def _last_edits(self, name: str, steps: int) -> DataFrame:
-        if steps <= 1:
-            return self.read(name)
-        return self.read(name).groupBy("key").agg(
-            F.expr("max_by(struct(op, row, step), step) as last")
-        ).select("key", "last.*")
+        edits, last = self.read(name), F.expr("max_by(struct(op, row, step), step) as last")
+        return edits if steps <= 1 else edits.groupBy("key").agg(last).select("key", "last.*")
 
     def with_job(self, **changes: Any) -> Self:
         """Change the checkpoint, which never moves back."""
@@ -144,13 +141,11 @@ class Replica(Version):
 
     def swap_in(self, other: Replica) -> Self:
         """Retire these rows and serve those of ``other``, whose files are shared and not copied."""
-        return self.replace(
-            retired_rows=self.tables["rows"],
-            retired_edits=self.tables["edits"],
-            rows=other.tables["rows"],
-            edits=other.tables["edits"],
-        ).note(
-            retired_unfolded=self.facts["unfolded"], unfolded=other.facts["unfolded"], step=max(self.step, other.step)
+        return (
+            self.replace(retired_rows=self.tables["rows"], retired_edits=self.tables["edits"])
+            .note(retired_unfolded=self.facts["unfolded"])
+            .replace(rows=other.tables["rows"], edits=other.tables["edits"])
+            .note(unfolded=other.facts["unfolded"], step=max(self.step, other.step))
         )
 
     def fold(self) -> Self:

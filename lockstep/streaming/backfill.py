@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,12 @@ class Backfill(Consumer[Replica]):
 
     A chunk of the replica's manifest opens at its first ``low`` marker and completes at the first
     ``high`` after that. The keys touched in windows that are still open are kept as ``evictions``.
-    ``scans`` must hold a chunk's rows by the time its high marker is logged.
+    ``read_scans`` is called for each batch, and must give a chunk's rows once its high marker is logged.
     """
 
-    def __init__(self, replica: Replica, scans: DataFrame):
+    def __init__(self, replica: Replica, read_scans: Callable[[], DataFrame]):
         super().__init__(replica)
-        self.scans = scans
+        self.read_scans = read_scans
 
     def step(self, state: Replica, batch: DataFrame, last_position: int | None) -> Replica:
         start = state.job.next_offset
@@ -50,7 +52,8 @@ class Backfill(Consumer[Replica]):
         ).first()
         evictions = state.read("evictions") if "evictions" in state.tables else empty(state.spark, _EVICTIONS)
 
-        released = candidates(scans_between(self.scans, state.job.job_id, low, high), windows.where(just_closed))
+        scans = scans_between(self.read_scans(), state.job.job_id, low, high)
+        released = candidates(scans, windows.where(just_closed))
         edits = reconcile(fresh, released.join(evictions, [*WINDOW, "key"], "left_anti"))
         evictions = evictions.join(windows.where(is_open), WINDOW, "left_semi")
         if opened is not None:
@@ -61,9 +64,8 @@ class Backfill(Consumer[Replica]):
 def _touches(changes: DataFrame, still_open: DataFrame) -> DataFrame:
     """The keys that ``changes`` touch in windows without an end: those last written after ``low``."""
     last_writes = changes.where(IS_ROW_CHANGE).groupBy("key").agg(F.expr("max(log_offset) as last_write"))
-    return join_ranges(
-        stage(last_writes), "key", still_open, *RANGE
-    ).where("last_write >= low_offset").select(*WINDOW, "key")
+    in_range = join_ranges(stage(last_writes), "key", still_open, *RANGE)
+    return in_range.where("last_write >= low_offset").select(*WINDOW, "key")
 
 
 def _track_markers(chunks: DataFrame, changes: DataFrame) -> DataFrame:
@@ -94,24 +96,20 @@ def _track_markers(chunks: DataFrame, changes: DataFrame) -> DataFrame:
 class Frontier(Consumer[Version]):
     """Appends a ``progress`` row, with the job's key frontier, each time a chunk finishes.
 
-    ``manifest`` holds one job's chunks. A range finishes at its first high marker under an attempt
-    that the manifest has as completed.
+    ``read_manifest`` gives one job's chunks as they are now. A range finishes at its first high
+    marker under an attempt that the manifest has as completed.
     """
 
-    def __init__(self, state: Version, manifest: DataFrame):
+    def __init__(self, state: Version, read_manifest: Callable[[], DataFrame]):
         super().__init__(state)
-        self.manifest = manifest
+        self.read_manifest = read_manifest
 
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
-        highs = batch.where("marker_kind = 'high'").join(self.manifest.where(COMPLETED), WINDOW, "left_semi")
-        known = state.read("ranges") if "ranges" in state.tables else self.manifest.selectExpr(
-            *RANGE, "bigint(null) as log_offset"
-        )
-        [ranges] = state.write(
-            ranges=known.union(highs.select(*RANGE, "log_offset")).groupBy(*RANGE).agg(
-                F.expr("min(log_offset) as log_offset")
-            )
-        )
+        manifest = self.read_manifest()
+        highs = batch.where("marker_kind = 'high'").join(manifest.where(COMPLETED), WINDOW, "left_semi")
+        known = state.read("ranges") if state.number else manifest.selectExpr(*RANGE, "bigint(null) as log_offset")
+        finishes = known.union(highs.select(*RANGE, "log_offset"))
+        [ranges] = state.write(ranges=finishes.groupBy(*RANGE).agg(F.expr("min(log_offset) as log_offset")))
         progress = frontier_history(ranges.read(state.spark))
         if (seen := state.facts.get("seen_through")) is not None:
             progress = progress.where(f"log_offset > {seen}")
@@ -132,9 +130,8 @@ def frontier_history(ranges: DataFrame) -> DataFrame:
         .agg(F.expr("sum(done) as done"), F.expr("max(passed) as passed"))
         .where("log_offset is not null and done > 0")
     )
-    return scan(
-        events, "log_offset", done_before=sum_before("done"), passed_before=max_before("passed")
-    ).selectExpr(
+    running = scan(events, "log_offset", done_before=sum_before("done"), passed_before=max_before("passed"))
+    return running.selectExpr(
         "log_offset",
         "done_before + done as done_count",
         f"greatest(passed_before, passed, {MIN_KEY}) as completed_through",

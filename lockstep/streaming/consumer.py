@@ -42,7 +42,7 @@ class Consumer(ABC, Generic[State]):
             unseen = spark.read.schema(batch.schema).parquet(path)
             last = unseen.selectExpr(f"max({self.position})").first()[0]
             if last is not None or not self.state.number:
-                self._publish(self.step(self.state, unseen, last), last)
+                self._publish(self.step(self.state.with_fault(None), unseen, last), last)
 
     def _publish(self, state: State, last_position: int | None) -> None:
         """At a fault, publish what came before it and fail the batch, so that Spark offers it again."""

@@ -90,6 +90,13 @@ def test_a_large_transaction_fills_bounded_records_in_order(spark, folder):
     assert sorted(bag(log.records.select("log_offset", "record_key"))) == [(n, "system-1:gen:0:0/1") for n in (0, 1)]
 
 
+def test_a_missing_xid_is_zero_in_the_log_and_null_among_the_commits(spark, folder):
+    stream = [relation(), {"msg_type": "begin"}, insert(1), {"msg_type": "commit", "commit_lsn": "0/1"}]
+    log = capture(messages(spark, stream), ACCOUNTS, SOURCE, folder)
+    assert logged(log)[0]["Source"]["XID"] == 0
+    assert log.commits.first() == (30, "0/1", None, 1, 0, 0, 0)
+
+
 def test_a_restart_finishes_the_open_transaction_and_never_passes_a_fault(spark, folder):
     grows_when_escaped = insert(4, '"' * 500_000)
     stream = messages(

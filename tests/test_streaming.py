@@ -1,5 +1,7 @@
 """Streams give the batch result for any cuts, repeats and restarts."""
 
+from functools import partial
+
 import pytest
 
 from lockstep import Fault, Replica
@@ -58,6 +60,9 @@ def test_a_fault_across_two_batches_stops_the_stream_every_time(spark, folder):
             feed(Apply, stored, log, 8)
     assert (owners(stored.reopened().rows), stored.reopened().fault) == ({1: "x"}, Fault(7, "interrupted"))
 
+    mended = feed(Apply, stored, records(spark, {7: envelope("0/3", write(3))}), 8)
+    assert (set(owners(mended.rows)), mended.fault) == ({1, 3}, None)
+
 
 def test_a_stream_that_starts_after_the_checkpoint_is_refused(spark, folder):
     with pytest.raises(HistoryLost):
@@ -90,7 +95,8 @@ def test_a_streamed_backfill_equals_the_source_when_cut_inside_windows(spark, fo
     history = random_history(seed=11)
     seen, size = scans(spark, history.seen), len(history.log)
     empty = replica(spark, folder, chunks=manifest(spark, RANGES, "pending"))
-    filled = feed(lambda state: Backfill(state, seen), empty, archive(spark, history.log), size // 2, size - 1, size)
+    consumer = partial(Backfill, read_scans=lambda: seen)
+    filled = feed(consumer, empty, archive(spark, history.log), size // 2, size - 1, size)
     assert owners(filled.rows) == history.source
     assert filled.job.completed_through == RANGES[-1][1]
     assert filled.read("evictions").isEmpty()
@@ -99,9 +105,8 @@ def test_a_streamed_backfill_equals_the_source_when_cut_inside_windows(spark, fo
 def test_the_frontier_jumps_when_the_chunk_that_held_it_back_finishes(spark, folder, at_scale):
     ranges = [(n, n) for n in range(1, 7)]
     changes = archive(spark, commits(*(marker("high", (n, n)) for n in (1, 3, 4, 3, 2, 6))))
-    followed = feed(
-        lambda state: Frontier(state, manifest(spark, ranges)), Version.latest(spark, folder), changes, 3, 6
-    )
+    consumer = partial(Frontier, read_manifest=lambda: manifest(spark, ranges))
+    followed = feed(consumer, Version.latest(spark, folder), changes, 3, 6)
     assert sorted(bag(followed.read("progress")).elements()) == [(0, 1, 1), (1, 2, 1), (2, 3, 1), (4, 4, 4), (5, 5, 4)]
 
 
