@@ -32,6 +32,13 @@ from lockstep.streaming.log import Apply
 
 Outcome = tuple[dict, bool]
 
+# Defaults that suit wide tables and values of up to a megabyte. Spark's own configuration wins.
+SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "128",
+}
+
 
 class Commands:
     """One public method per command. Its parameters are the command's options."""
@@ -175,10 +182,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _new_session() -> SparkSession:
+    spark = SparkSession.builder.appName("lockstep").getOrCreate()
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, spark.sparkContext.getConf().get(name, value))
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName("lockstep").getOrCreate()
+    spark = SparkSession.getActiveSession() or _new_session()
     try:
         report, succeeded = options.pop("method")(Commands(spark), **options)
     except (ReplicationError, AnalysisException, OSError) as refusal:

@@ -17,7 +17,6 @@ _DATE_TIME = _DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6
 _INSTANT = _DATE_TIME + r"\+00"
 _FINITE = r"-?[0-9]+(?:\.[0-9]+)?(?:e[+-][0-9]+)?"
 _ZERO = r"-?[0.]+(?:e.*)?"
-_HEX = r"\\x[0-9a-f]*"
 
 
 def parse_text(text: str, kind: T.DataType) -> str:
@@ -27,7 +26,8 @@ def parse_text(text: str, kind: T.DataType) -> str:
         case T.StringType():
             return text
         case T.BinaryType():
-            return f"if({matches(text, _HEX)} and octet_length({text}) % 2 = 0, unhex(substr({text}, 3)), null)"
+            decoded = f"unhex(substr({text}, 3))"
+            return f"if({render_text(decoded, kind)} = {text}, {decoded}, null)"
         case T.FloatType() | T.DoubleType():
             in_range = f"abs({cast}) < double('inf') and ({cast} != 0 or {matches(text, _ZERO)})"
             special = f"{text} in ('NaN', 'Infinity', '-Infinity')"

@@ -102,6 +102,7 @@ def header(envelope: str) -> str:
 def verdict(value: str, envelope: str, head: str) -> str:
     """The first rule that a record breaks, or ``ok``, given its parsed envelope and header."""
     changes, schema_id = f"{envelope}.Changes", f"{envelope}.SchemaID"
+    other_source = f"{_source('c')} != {head}.source"
     rules = {
         "too_large": f"octet_length({value}) > {MAX_READ_BYTES}",
         "malformed": f"{envelope} is null",
@@ -109,7 +110,7 @@ def verdict(value: str, envelope: str, head: str) -> str:
         "identity": f"'' in ({head}.source.system_id, {head}.source.generation, {head}.source.lsn)",
         "count": f"{head}.change_count < 1 or not {head}.change_count <=> array_size({changes})",
         "fragment": f"{head}.fragment_index < 0 or {head}.total_count < {head}.change_count",
-        "change_source": f"exists({changes}, c -> {_source('c')} != {head}.source)",
+        "change_source": f"exists({changes}, c -> not c.Source <=> {envelope}.Source and {other_source})",
         "no_payload": f"exists({changes}, c -> c.Row is null and c.Marker is null)",
         "schema_mix": f"{schema_id} != '' and exists({changes}, c -> c.SchemaID not in ('', {schema_id}))",
     }

@@ -12,6 +12,7 @@ from lockstep.functions.rules import first_bound
 from lockstep.model import MIN_KEY, Table
 from lockstep.operators.ordered import with_rank
 from lockstep.operators.ranges import join_ranges, sum_over_ranges
+from lockstep.operators.skew import per_job
 from lockstep.workspace import empty, stage
 
 RANGE = ["chunk_min", "chunk_max"]
@@ -46,7 +47,7 @@ def seal_pages(pages: DataFrame, spans: DataFrame) -> DataFrame:
     one before. A start that no page follows becomes an empty range up to the bound.
     """
     after_pages = (
-        pages.join(spans, "job_id")
+        pages.join(per_job(spans), "job_id")
         .where("max_key < upper_bound")
         .selectExpr(*spans.columns, "page_no + 1 as page_no", "max_key + 1 as chunk_min")
     )

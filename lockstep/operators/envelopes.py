@@ -9,13 +9,14 @@ from lockstep.functions import envelope
 from lockstep.functions.canonical import render_text
 from lockstep.model import Source, Table
 from lockstep.operators.changes import IS_ROW_CHANGE, MARKER_COLUMNS
-from lockstep.operators.ordered import Blocks, scan, sum_before
+from lockstep.operators.ordered import BLOCK, Blocks, scan, sum_before
 from lockstep.operators.packing import pack, summarize_fragments
 from lockstep.workspace import spread, stage
 
 _STAMP = ("system_id", "generation", "lsn", "xid", "schema_id")
 
-# A fragment's changes fit one log record, so this list is bounded.
+# A fragment's changes fit one log record, so this list is bounded. JSON compresses so well that
+# Spark would take gigabytes of it for small enough to broadcast; its joins ask for a merge.
 _JOINED_CHANGES = "array_join(sort_array(collect_list(struct(seq, change))).change, ',')"
 
 
@@ -116,12 +117,18 @@ def encode_messages(inspected: DataFrame, table: Table, source: Source) -> DataF
 
 
 def pack_records(changes: DataFrame, first_offset: int) -> DataFrame:
-    """Log records, numbered from ``first_offset``, for committed rows of ``encode_messages``."""
-    fragments = summarize_fragments(
-        pack(changes, "commit_no"), "commit_no", *_STAMP, msg_no="min(msg_no)", changes=_JOINED_CHANGES
-    )
-    numbered = scan(fragments, "msg_no", blocks=Blocks.of(changes, "msg_no"), earlier=sum_before("1"))
-    return _as_records(numbered, f"earlier + {first_offset}").select("log_offset", "record_key", "record_value")
+    """Log records, numbered from ``first_offset``, for committed rows of ``encode_messages``.
+
+    Only their headers are numbered, because a window keeps thousands of its rows on the heap.
+    The records come out in stretches of offsets, so that readers can skip to theirs.
+    """
+    packed, blocks = pack(changes, "commit_no"), Blocks.of(changes, "msg_no")
+    fragment = ["commit_no", *_STAMP, "total_count", "fragment_index"]
+    headers = blocks.assign(summarize_fragments(packed, "commit_no", *_STAMP, msg_no="min(msg_no)"), "msg_no")
+    numbered = scan(headers, "msg_no", blocks=blocks, earlier=sum_before("1"))
+    bodies = packed.groupBy(*fragment).agg(F.expr(f"{_JOINED_CHANGES} as changes"))
+    fragments = bodies.join(numbered.hint("merge"), fragment).repartition(BLOCK).sortWithinPartitions("earlier")
+    return _as_records(fragments, f"earlier + {first_offset}").select("log_offset", "record_key", "record_value")
 
 
 def encode_changes(
@@ -166,7 +173,7 @@ def encode_changes(
         .agg(F.expr("int(count(*)) as change_count"), F.expr(f"{_JOINED_CHANGES} as changes"))
     )
     fragments = (
-        bodies.join(slots, [*transaction, "fragment_index"])
+        bodies.join(slots.hint("merge"), [*transaction, "fragment_index"])
         .withColumns(stamp)
         .selectExpr("*", f"fragment_index = {last_index} as is_final")
     )

@@ -16,6 +16,7 @@ from lockstep.operators.changes import TRANSACTION
 from lockstep.operators.log import DecodedLog, foreign_rule
 from lockstep.operators.manifests import COMPLETED, NEXT_ATTEMPT, with_backfilled
 from lockstep.operators.ranges import join_ranges, sum_over_ranges
+from lockstep.operators.skew import per_job
 from lockstep.workspace import stage
 
 MAX_LAG = 10_000
@@ -42,7 +43,7 @@ def restart_verdicts(
 ) -> DataFrame:
     """Whether each stopped job may restart, and under which attempt. Nothing is changed."""
     progress = (
-        manifest.join(jobs.selectExpr("job_id", "attempt as current_attempt"), "job_id")
+        manifest.join(per_job(jobs.selectExpr("job_id", "attempt as current_attempt")), "job_id")
         .groupBy("job_id")
         .agg(
             F.expr(f"count_if(attempt = current_attempt and not {COMPLETED}) as unfinished"),
@@ -137,17 +138,13 @@ def audit_ledgers(ledgers: DataFrame, changes: DataFrame, jobs: DataFrame) -> Da
     of the checkpoint would be skipped without ever having been applied.
     """
     logged = stage(changes.groupBy(*TRANSACTION).agg(F.expr("min(log_offset) as first_offset")))
-    recorded = ledgers.select("job_id", *TRANSACTION).join(logged, TRANSACTION).join(
-        jobs.select("job_id", "next_offset"), "job_id"
-    )
-    spans = stage(
-        recorded.groupBy("job_id").agg(
-            F.expr("min(first_offset) as start"), F.expr("try_subtract(max(next_offset), 1) as end")
-        )
-    )
-    unrecorded = join_ranges(logged, "first_offset", spans, "start", "end").join(
-        ledgers, ["job_id", *TRANSACTION], "left_anti"
+    checkpoints = per_job(jobs.select("job_id", "next_offset"))
+    recorded = ledgers.select("job_id", *TRANSACTION).join(logged, TRANSACTION).join(checkpoints, "job_id")
+    spans = recorded.groupBy("job_id").agg(
+        F.expr("min(first_offset) as start"), F.expr("try_subtract(max(next_offset), 1) as end")
     )
+    due = join_ranges(logged, "first_offset", stage(spans), "start", "end")
+    unrecorded = due.join(ledgers, ["job_id", *TRANSACTION], "left_anti")
     columns = ["job_id", *TRANSACTION, "first_offset"]
     return unrecorded.selectExpr(*columns, "'unrecorded' as finding").union(
         recorded.where("first_offset >= next_offset").selectExpr(*columns, "'ahead'")
@@ -164,11 +161,8 @@ def promotion_verdicts(
     jobs = stage(with_backfilled(jobs, manifest))
     is_serving = F.col("job_id") == serving_id
     serving = jobs.where(is_serving)
-    layouts = stage(
-        by_position(columns.join(jobs.selectExpr("dest_table as table_name"), "table_name", "left_semi")).selectExpr(
-            "table_name as dest_table", "column_no", "layout"
-        )
-    )
+    in_use = columns.join(per_job(jobs.selectExpr("dest_table as table_name")), "table_name", "left_semi")
+    layouts = stage(by_position(in_use).selectExpr("table_name as dest_table", "column_no", "layout"))
     wanted = layouts.join(serving, "dest_table", "left_semi").selectExpr("column_no", "layout as wanted")
     likeness = (
         layouts.join(wanted, "column_no", "left")

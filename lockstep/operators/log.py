@@ -1,9 +1,7 @@
 """The raw log as whole transactions, single changes, barriers and faults.
 
-A *run* starts at a valid record with fragment index 0 and takes the records at the very next
-offsets, as long as they have the same source and total and the next index, up to a final one.
-A finished run whose counts add up is a *delivery*. It and its changes sit at its last offset, so
-a cut between two offsets never splits a transaction.
+A delivered transaction and all its changes sit at the offset of its last record, so a cut
+between two offsets never splits a transaction.
 """
 
 from __future__ import annotations
@@ -15,21 +13,17 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from lockstep.errors import HistoryLost
-from lockstep.functions.canonical import parse_text
-from lockstep.functions.envelope import INT_CELL, NULL_CELL, TEXT_CELL, may_hold_barrier
-from lockstep.functions.rules import first_rule
-from lockstep.model import MIN_KEY, Fault, Field, Job, Table
+from lockstep.functions.envelope import may_hold_barrier
+from lockstep.functions.rows import row_rule, typed_row
+from lockstep.model import MIN_KEY, Fault, Job, Table
 from lockstep.operators.changes import MARKER_COLUMNS, between
 from lockstep.operators.envelopes import decode_envelopes, explode_envelopes
-from lockstep.operators.ordered import Blocks, first_after, last_before, scan, sum_before, with_rank
+from lockstep.operators.ordered import with_rank
+from lockstep.operators.runs import IS_WHOLE, SOURCE, run_start, trace_runs
 from lockstep.workspace import reads_little, stage
 
-SOURCE = ("system_id", "generation", "lsn", "xid")
-_ALONE = "fragment_index = 0 and is_final and change_count = total_count"
-
 
 def first_offset(records: DataFrame) -> int:
     """The oldest offset that the log retains, 0 if it is empty."""
@@ -42,112 +36,12 @@ def require_history(job: Job, oldest_offset: int) -> None:
         raise HistoryLost(f"job {job.job_id} needs offset {job.next_offset}, but the log starts at {oldest_offset}")
 
 
-def run_start(records: DataFrame, offset: int) -> int:
-    """Where to start decoding so that everything from ``offset`` on reads as in the whole log.
-
-    That is the first fragment of whatever run the last record before ``offset`` belongs to.
-    """
-    previous = records.where(f"log_offset < {offset}").selectExpr("max(log_offset)").first()[0]
-    if previous is None:
-        return offset
-    index = records.where(f"log_offset = {previous}").selectExpr(
-        "greatest(from_json(record_value, 'FragmentIndex bigint').FragmentIndex, 0)"
-    )
-    return max(previous - index.collect()[0][0], MIN_KEY)
-
-
 def in_batches(records: DataFrame, size: int) -> DataFrame:
     """Add ``batch_no``, which cuts the records in offset order into batches of ``size``."""
     ranked = with_rank(records, "log_offset", "batch_no")
     return ranked.withColumn("batch_no", F.expr(f"batch_no div {size}"))
 
 
-def _trace_runs(envelopes: DataFrame) -> DataFrame:
-    """Judge every record from headers alone, and keep those that are not a sound transaction by themselves.
-
-    All records of one run agree on ``offset - index``. Among those that do, the run is the
-    unbroken sequence of indexes from 0 up to the first final one.
-    """
-    run = ["first_offset", *SOURCE, "total_count"]
-    blocks = Blocks.of(envelopes, "log_offset")
-    headers = blocks.assign(
-        envelopes.selectExpr(
-            *("log_offset", "version", *SOURCE, "fragment_index", "is_final", "change_count", "total_count"),
-            f"coalesce(try_subtract(log_offset, fragment_index), {MIN_KEY}) as first_offset",
-        ),
-        "log_offset",
-    )
-    counted = scan(
-        headers.where(f"not ({_ALONE})"),
-        "log_offset",
-        within=run,
-        blocks=blocks,
-        earlier=sum_before("1"),
-        earlier_finals=sum_before("int(is_final)"),
-        first_seq=sum_before("change_count"),
-        next_index=first_after("fragment_index"),
-    )
-    flaws = {
-        "orphan": "earlier != fragment_index or earlier_finals > 0",
-        "wrong_total": "is_final and first_seq + change_count != total_count",
-        "unfinished": "not is_final and not next_index <=> fragment_index + 1",
-    }
-    delivers = "if(is_final and flaw is null, log_offset, null)"
-    judged = counted.selectExpr("*", f"{first_rule(flaws)} as flaw")
-    placed = scan(judged, "log_offset", within=run, blocks=blocks, delivered_at=first_after(delivers))
-
-    # Whether an unfinished run is harmless depends on the record after it, whatever that is.
-    everything = placed.selectExpr(
-        *headers.columns, "flaw", "first_seq", f"coalesce({delivers}, delivered_at) as final_offset"
-    ).unionByName(headers.where(f"({_ALONE}) is not false"), allowMissingColumns=True)
-    neighboured = scan(
-        everything,
-        "log_offset",
-        blocks=blocks,
-        after_unfinished=last_before("flaw <=> 'unfinished'"),
-        next_record=first_after("log_offset"),
-    )
-    findings = {
-        "interrupted": "version = 1 and after_unfinished",
-        "pending": "flaw = 'unfinished' and next_record is null",
-        "abandoned": "flaw = 'unfinished'",
-    }
-    return neighboured.selectExpr(
-        *("log_offset", "lsn", "fragment_index", "first_offset", "final_offset", "first_seq"),
-        f"coalesce({first_rule(findings)}, flaw) as finding",
-    ).where("finding is not null or final_offset is not null")
-
-
-def _typed_cell(field: Field, index: int) -> str:
-    if field.is_integer:
-        return f"try_cast(get(cells, {index}).number as {field.spark_type.simpleString()})"
-    return parse_text(f"get(cells, {index}).text", field.spark_type)
-
-
-def _row_rule(table: Table) -> str:
-    """SQL for the first reason why ``table`` cannot take a change's ``cells`` as its typed ``row``."""
-    kinds = {field: f"get(cells, {index}).kind" for index, field in enumerate(table.fields)}
-    key_kind = kinds[table.fields[table.key_index]]
-    unconverted = [
-        f"{kind} != {NULL_CELL} and row.`{field.name}` is null"
-        for field, kind in kinds.items()
-        if not isinstance(field.spark_type, StringType | LongType)
-    ]
-    rules = {
-        "operation": "op not in ('insert', 'update', 'delete')",
-        "width": f"array_size(cells) != {len(kinds)}",
-        "null_key": f"{key_kind} = {NULL_CELL}",
-        "key_type": f"{key_kind} != {INT_CELL}",
-        "null_value": " or ".join(f"{kind} = {NULL_CELL}" for field, kind in kinds.items() if not field.nullable),
-        "cell_kind": " or ".join(
-            f"{kind} not in ({NULL_CELL}, {INT_CELL if field.is_integer else TEXT_CELL})"
-            for field, kind in kinds.items()
-        ),
-        "cell_value": " or ".join(unconverted) or "false",
-    }
-    return first_rule(rules)
-
-
 @dataclass(frozen=True)
 class DecodedLog:
     """A stretch of the log, parsed once into staged tables that all of its views read."""
@@ -172,17 +66,17 @@ class DecodedLog:
 
     @cached_property
     def _runs(self) -> DataFrame:
-        return stage(_trace_runs(self.envelopes))
+        return stage(trace_runs(self.envelopes))
 
     def _delivered(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` in deliveries. Those of one record, which are most, need no join."""
-        whole = rows.where(_ALONE).selectExpr(
+        whole = rows.where(IS_WHOLE).selectExpr(
             "*", "log_offset as first_offset", "log_offset as final_offset", "0L as first_seq"
         )
         placed = self._runs.where("final_offset is not null").select(
             "log_offset", "first_offset", "final_offset", "first_seq"
         )
-        return whole.unionByName(rows.where(f"not ({_ALONE})").join(placed, "log_offset"))
+        return whole.unionByName(rows.where(f"not {IS_WHOLE}").join(placed, "log_offset"))
 
     @property
     def deliveries(self) -> DataFrame:
@@ -213,9 +107,8 @@ class DecodedLog:
 
     def changes(self, table: Table) -> DataFrame:
         """``raw_changes`` with a typed ``key`` and ``row``, and the ``rule`` an unsound row breaks."""
-        values = ", ".join(f"{_typed_cell(field, index)} as `{field.name}`" for index, field in enumerate(table.fields))
-        return self.raw_changes.selectExpr("*", f"struct({values}) as row").selectExpr(
-            "*", f"row.`{table.key}` as key", f"if(cells is null, null, {_row_rule(table)}) as rule"
+        return self.raw_changes.selectExpr("*", f"{typed_row(table)} as row").selectExpr(
+            "*", f"row.`{table.key}` as key", f"if(cells is null, null, {row_rule(table)}) as rule"
         )
 
     def hazards(self, changes: DataFrame) -> DataFrame:
@@ -248,8 +141,8 @@ class ChangeLog:
             start = end = None
         with self._lock:
             for (low, high), decoded in self._decoded.items():
-                starts_in_time = low is None or start is not None and low <= start
-                if starts_in_time and (high is None or end is not None and end <= high):
+                starts_in_time = low is None or (start is not None and low <= start)
+                if starts_in_time and (high is None or (end is not None and end <= high)):
                     return decoded
             decoded = self._decoded[start, end] = DecodedLog.decode(self.records, start, end)
             return decoded
@@ -264,7 +157,7 @@ class ChangeLog:
         is_barrier = "marker_kind = 'barrier'"
         if not reads_little(self.records):
             found = DecodedLog.decode(self.records.where(may_hold_barrier("record_value"))).parsed.where(is_barrier)
-            if found.where(f"not ({_ALONE})").isEmpty():
+            if found.where(f"not {IS_WHOLE}").isEmpty():
                 return found.withColumnRenamed("position", "seq")
         return self.covering().raw_changes.where(is_barrier)
 

@@ -13,6 +13,7 @@ from lockstep.functions.rules import matches
 from lockstep.model import MIN_KEY
 from lockstep.operators.chunks import RANGE
 from lockstep.operators.ordered import Blocks, first_after, last_before, scan
+from lockstep.operators.skew import per_job
 
 MANIFEST = ["job_id", "attempt", *RANGE, "status"]
 COMPLETED = "status = 'completed'"
@@ -25,13 +26,13 @@ NEXT_ATTEMPT = f"""if({matches("attempt", "gen:[0-9]{1,9}:attempt:[0-9]{1,9}")},
 
 def unfinished_chunks(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
     """The chunks of each job's current attempt that are not completed, with the job's columns."""
-    return manifest.select(*MANIFEST).where(f"not {COMPLETED}").join(jobs, ["job_id", "attempt"])
+    return manifest.select(*MANIFEST).where(f"not {COMPLETED}").join(per_job(jobs), ["job_id", "attempt"])
 
 
 def coverage_violations(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every way in which a job's ranges fail to cover the keys up to its ``upper_bound`` once."""
     bounds = jobs.select("job_id", "upper_bound")
-    ranges = manifest.join(bounds, "job_id").select("job_id", *RANGE, "upper_bound").distinct()
+    ranges = manifest.join(per_job(bounds), "job_id").select("job_id", *RANGE, "upper_bound").distinct()
     rules = {
         "wrong_start": f"previous_max is null and chunk_min != {MIN_KEY}",
         "inverted": "chunk_min > chunk_max",
@@ -73,12 +74,12 @@ def frontier_of(chunks: DataFrame) -> int:
 
 def completed_frontier(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per job, the key up to which every chunk is done, though chunks finish in any order."""
-    attempts = jobs.selectExpr("job_id", "attempt as current_attempt")
+    attempts = per_job(jobs.selectExpr("job_id", "attempt as current_attempt"))
     ranges = range_states(manifest.join(attempts, "job_id").where(f"{COMPLETED} or attempt = current_attempt"))
     blockers = ranges.where("not done").groupBy("job_id").agg(F.expr(f"min({_POSITION}) as blocker"))
     leading = f"blocker is null or {_POSITION} < blocker"
     counts = (
-        ranges.join(blockers, "job_id", "left")
+        ranges.join(per_job(blockers, jobs), "job_id", "left")
         .groupBy("job_id")
         .agg(
             F.expr("count(*) as range_count"),
@@ -127,7 +128,7 @@ def begin_next_attempts(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def reschedule(manifest: DataFrame, restarted: DataFrame) -> DataFrame:
     """The manifests that the jobs of ``begin_next_attempts`` work from: done work is never redone."""
-    completed = manifest.where(COMPLETED).select(*MANIFEST).join(restarted, "job_id", "left_semi")
+    completed = manifest.where(COMPLETED).select(*MANIFEST).join(per_job(restarted), "job_id", "left_semi")
     redone = (
         unfinished_chunks(manifest, restarted)
         .join(completed, ["job_id", *RANGE], "left_anti")

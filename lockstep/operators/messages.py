@@ -150,8 +150,8 @@ def _has_bad_integer(fields: tuple[Field, ...]) -> str:
     )
 
 
-def _judge_rows(messages: DataFrame, table: Table) -> DataFrame:
-    """Judge each row message both as data and as a marker, before it is known which it is.
+def _check_rows(messages: DataFrame, table: Table) -> DataFrame:
+    """Check each row message both as data and as a marker, before it is known which it is.
 
     One of the two fails at once on its width. In return the cells need not be shuffled with the
     stream, unless a later step asks for the ``image``.
@@ -197,7 +197,7 @@ def _settle_rules(described: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame, table: Table) -> DataFrame:
     """Add each row message's ``image``, its ``marker`` if it ``is_marker``, and any ``row_rule`` it breaks."""
-    return _settle_rules(_carry_digests(_judge_rows(messages, table)))
+    return _settle_rules(_carry_digests(_check_rows(messages, table)))
 
 
 def inspect_messages(messages: DataFrame, table: Table, max_rows: int = MAX_TRANSACTION_ROWS) -> DataFrame:
@@ -211,7 +211,7 @@ def inspect_messages(messages: DataFrame, table: Table, max_rows: int = MAX_TRAN
         when msg_type not in ('begin', 'commit', 'relation') then 'unsupported'
     end"""
     blocks = Blocks.of(messages, "msg_no")
-    framed = frame_messages(_judge_rows(messages, table), blocks)
+    framed = frame_messages(_check_rows(messages, table), blocks)
     return (
         _settle_rules(_carry_digests(framed, blocks))
         .selectExpr("*", f"{operation_rule} as operation_rule")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lockstep.operators.changes import changes_per_offset
 from lockstep.operators.ranges import sum_over_ranges
+from lockstep.operators.skew import per_job
 from lockstep.operators.windows import SPAN, WINDOW, candidates, completed_windows, flag_evictions, pair_markers
 from lockstep.workspace import stage
 
@@ -42,7 +43,7 @@ def job_metrics(changes: DataFrame, scans: DataFrame, manifest: DataFrame, jobs:
     )
     windows = stage(
         completed_windows(pair_markers(changes), manifest)
-        .join(spans, "job_id")
+        .join(per_job(spans), "job_id")
         .where("low_offset >= started_at and high_offset <= applied_through")
     )
     traffic = sum_over_ranges(

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.workspace import parallelism, reads_little
+from lockstep.workspace import input_bytes, parallelism, reads_little
 
 HOT_SHARE = 0.002
 _SMALLEST_SHARE = 0.0001
+_CONTROL_TABLE_BYTES = 1 << 20
 
 
 def hot_values(frame: DataFrame, value: str, share: float = HOT_SHARE) -> DataFrame:
@@ -38,6 +39,15 @@ def hot_condition(frame: DataFrame, columns: Sequence[str]) -> str | None:
     return f"{digest} in ({', '.join(digests)})" if digests else None
 
 
+def per_job(frame: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
+    """Prepare a table of one row per job for a join in which a single job may own most rows.
+
+    It is broadcast if ``jobs``, the table that bounds its rows, measures at most a megabyte.
+    A larger one is shuffled, and adaptive execution splits the partitions of the large jobs.
+    """
+    return F.broadcast(frame) if input_bytes(frame if jobs is None else jobs) <= _CONTROL_TABLE_BYTES else frame
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

@@ -89,8 +89,9 @@ def resync(serving: Replica, candidate: Replica, log: ChangeLog, fences: Fences)
 
     There is no limit on changed keys, and the comparison alone decides whether it is fit.
     """
+    to_the_end = log.covering(min(serving.job.next_offset, candidate.job.next_offset))
     serving, promotion = _cut_over(serving, candidate, log, fences, max_delta_keys=None)
-    return apply_changes(*read_until_fault(serving, log.covering(serving.job.next_offset))).publish(), promotion
+    return apply_changes(*read_until_fault(serving, to_the_end)).publish(), promotion
 
 
 def _recorded(serving: Replica, candidate: Replica) -> Promotion | None:

@@ -8,6 +8,7 @@ from lockstep.model import Job
 from lockstep.operators import chunks, manifests
 from lockstep.operators.changes import keyed
 from lockstep.operators.chunks import RANGE
+from lockstep.operators.skew import per_job
 from lockstep.operators.splitting import split_oversized
 from lockstep.operators.windows import WINDOW
 from lockstep.plans import planning
@@ -49,10 +50,9 @@ def scan_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyset_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's stored keys up to its bound, cut into pages of equal row count."""
     tables = Warehouse(spark, data_dir)
-    keys = tables.replicas.join(tables.jobs, "job_id").where("id <= upper_bound").selectExpr("job_id", "id as key")
-    return chunks.key_pages(keys, chunks.CHUNK_ROWS, ["job_id"]).withColumnsRenamed(
-        {"min_key": "min_id", "max_key": "max_id"}
-    )
+    within_bound = tables.replicas.join(per_job(tables.jobs), "job_id").where("id <= upper_bound")
+    pages = chunks.key_pages(within_bound.selectExpr("job_id", "id as key"), chunks.CHUNK_ROWS, ["job_id"])
+    return pages.withColumnsRenamed({"min_key": "min_id", "max_key": "max_id"})
 
 
 def resume_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from lockstep.model import MIN_KEY, Source, Table
 from lockstep.operators.changes import between
 from lockstep.operators.envelopes import rejected_records
-from lockstep.operators.log import DecodedLog, first_offset, require_history, run_start
+from lockstep.operators.log import DecodedLog, first_offset, require_history
+from lockstep.operators.runs import run_start
 from lockstep.plans.capture import CapturedLog, extend_log
 from lockstep.plans.replicate import apply_changes, read_until_fault
 from lockstep.sources.replica import Replica

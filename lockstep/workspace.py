@@ -54,7 +54,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

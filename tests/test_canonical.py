@@ -15,7 +15,7 @@ KEY = Field("id", "int8", nullable=False)
 # Per type: texts that must come back unchanged, and deliberately broken ones made up for the test.
 TEXTS = {
     "bool": (["true", "false"], ["T", "yes", "1", ""]),
-    "bytea": (["\\x00ff", "\\x", "\\x" + "ab" * 50_000], ["\\xF0", "\\x0", "00"]),
+    "bytea": (["\\x00ff", "\\x", "\\x" + "ab" * 50_000], ["\\xF0", "\\x0", "\\xzz", "\\x\u00e9\u00e9", "00", ""]),
     "int2": (["-32768", "32767"], ["32768"]),
     "int4": (["-2147483648", "0"], ["2147483648", "1.0", " 1", "1\n", "٣"]),
     "int8": (["9223372036854775807", "-9223372036854775808"], ["9223372036854775808", "1e3", ""]),
