@@ -10,6 +10,7 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Sequence
 from dataclasses import asdict
 from pathlib import Path
@@ -29,6 +30,7 @@ from lockstep.sources import schemas
 from lockstep.sources.replica import Replica
 from lockstep.streaming import feeds
 from lockstep.streaming.log import Apply
+from lockstep.workspace import write_table
 
 Outcome = tuple[dict, bool]
 
@@ -142,6 +144,14 @@ class Commands:
         stored.rows.write.parquet(output)
         return _report(stored)[0], True
 
+    def query(self, name: str, data_dir: str, output: str) -> Outcome:
+        """Write the result of a ready-made query, such as reports.lag_report, to a new folder."""
+        try:
+            run = pkgutil.resolve_name(f"lockstep.queries.{name}")
+        except (AttributeError, ImportError, ValueError):
+            raise NotReady(f"there is no query {name}") from None
+        return {"query": name, "rows": write_table(run(self.spark, data_dir), output).count()}, True
+
     def _active(self, path: str) -> Replica:
         replica = Replica.open(self.spark, path)
         if not replica.job.active:

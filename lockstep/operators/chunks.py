@@ -91,7 +91,8 @@ def balanced_chunks(keys: DataFrame, count: int) -> DataFrame:
     """``count`` gap-free ranges of nearly equal row count, or one per key if there are fewer.
 
     Two scans and no shuffle of the keys: a KLL sketch picks the bounds, which unlike
-    ``percentile_approx`` keeps all 64 bits of a key, and the second scan counts exactly.
+    ``percentile_approx`` keeps all 64 bits of a key, and the second scan counts exactly. It is
+    meant for up to some hundreds of ranges; ``key_pages`` cuts any number.
     """
     sketch = stage(
         keys.selectExpr(f"kll_sketch_agg_bigint(key, {_SKETCH_SIZE}) as sketch", "count(*) as n", "max(key) as top")

@@ -26,8 +26,8 @@ from tests.builders import (
 
 @pytest.fixture
 def run(spark, capsys):
-    def run_command(name, **options):
-        status = main([name, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())])
+    def run_command(command, **options):
+        status = main([command, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())])
         return status, json.loads(capsys.readouterr().out)
 
     return run_command
@@ -84,3 +84,8 @@ def test_an_inactive_job_and_a_missing_input_are_refusals(spark, folder, run):
         2, {"refused": "NotReady", "reason": "job copy is inactive"}
     )
     assert run("compare", source=f"{folder}/nowhere", copy=folder, key="id")[0] == 2
+
+
+def test_a_ready_made_query_runs_by_name(folder, data_dir, run):
+    assert run("query", name="verification.verify_replica", data_dir=data_dir, output=f"{folder}/out")[1]["rows"] == 1
+    assert run("query", name="reports.unknown", data_dir=data_dir, output=f"{folder}/none")[0] == 2
