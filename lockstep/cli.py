@@ -24,6 +24,7 @@ from lockstep.operators import compare
 from lockstep.operators.catalog import load_table
 from lockstep.operators.changes import fence_gates, keyed
 from lockstep.operators.chunks import CHUNK_ROWS
+from lockstep.operators.keys import require_keyed
 from lockstep.operators.log import ChangeLog
 from lockstep.plans import backfill, capture, planning, promote, quiet, replicate, verify
 from lockstep.sources import schemas
@@ -106,7 +107,10 @@ class Commands:
 
     def compare(self, source: str, copy: str, key: str) -> Outcome:
         """Compare two tables cell by cell. Either may be a replica folder."""
-        verdict = compare.summarize(self._rows(source), self._rows(copy), key).first()
+        tables = self._rows(source), self._rows(copy)
+        for rows in tables:
+            require_keyed(rows, key)
+        verdict = compare.summarize(*tables, key).first()
         return verdict.asDict(), verdict.is_equal
 
     def verify(self, replica: str, log: str, frozen: str, fence: str = "validation") -> Outcome:

@@ -1,7 +1,7 @@
 """Exact comparison of a keyed table with its copy.
 
 Cells are compared, never checksums. Null equals null and nothing else, NaN equals NaN, and text
-and bytes must match exactly.
+and bytes must match exactly. Both tables must be keyed; ``keys.require_keyed`` checks that for files.
 """
 
 from __future__ import annotations

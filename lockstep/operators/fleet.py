@@ -88,29 +88,34 @@ def lag(jobs: DataFrame, records: DataFrame, limit: int = MAX_LAG) -> DataFrame:
     )
 
 
-def reachable_checkpoints(log: DecodedLog, table: Table, jobs: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """The checkpoint that each job would reach on ``log``, and the fault that would stop it."""
+def _stop_offsets(log: DecodedLog, table: Table, jobs: DataFrame) -> DataFrame:
+    """Each job's first fault from its checkpoint on, for the jobs that meet one."""
     hazards = stage(log.hazards(log.changes(table)).distinct())
     pinned = jobs.selectExpr("job_id", "next_offset", "struct(system_id, generation, schema_id) as pinned")
     foreign = foreign_rule(F.col("pinned.system_id"), F.col("pinned.generation"), F.col("pinned.schema_id"))
-    stops = (
+    return (
         _ahead_of_jobs(hazards, "log_offset", pinned)
         .where(F.coalesce("rule", foreign).isNotNull())
         .groupBy("job_id")
         .agg(F.expr("min(log_offset) as stop_offset"))
     )
+
+
+def reachable_checkpoints(log: DecodedLog, table: Table, jobs: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The checkpoint that each job would reach on ``log``, and the fault that would stop it."""
     spans = stage(
-        jobs.join(stops, "job_id", "left").selectExpr(
+        jobs.join(_stop_offsets(log, table, jobs), "job_id", "left").selectExpr(
             "job_id", "next_offset", "stop_offset", f"coalesce(stop_offset - 1, {MAX_KEY}) as last_wanted"
         )
     )
+    deliveries = log.deliveries.select("final_offset", *TRANSACTION)
     read = (
-        join_ranges(
-            log.deliveries.select("final_offset", *TRANSACTION), "final_offset", spans, "next_offset", "last_wanted"
-        )
+        join_ranges(deliveries, "final_offset", spans, "next_offset", "last_wanted")
         .groupBy("job_id", *TRANSACTION)
         .agg(
-            F.expr("min(final_offset) as first"), F.expr("max(final_offset) as last"), F.expr("count(*) as deliveries")
+            F.expr("min(final_offset) as first"),
+            F.expr("max(final_offset) as last"),
+            F.expr("count(*) as deliveries"),
         )
         .join(ledgers.selectExpr("job_id", *TRANSACTION, "true as known"), ["job_id", *TRANSACTION], "left")
         .groupBy("job_id")

@@ -42,7 +42,9 @@ class Backfill(Consumer[Replica]):
         state, fresh = admit(state, batch)
         if fresh is None:
             return state
-        state = with_chunks(state, _track_markers(state.chunks, fresh))
+        own_markers = batch.where(F.col("job_id") == state.job.job_id)
+        if "low" not in state.chunks.columns or own_markers.count():
+            state = with_chunks(state, _track_markers(state.chunks, fresh))
         windows = state.chunks.selectExpr(*WINDOW, "low.log_offset as low_offset", "high.log_offset as high_offset")
         is_open, just_closed = "low_offset is not null and high_offset is null", f"high_offset >= {start}"
         opened, low, high = windows.selectExpr(
@@ -107,6 +109,8 @@ class Frontier(Consumer[Version]):
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
         manifest = self.read_manifest()
         highs = batch.where("marker_kind = 'high'").join(manifest.where(COMPLETED), WINDOW, "left_semi")
+        if state.number and not highs.count():
+            return state
         known = state.read("ranges") if state.number else manifest.selectExpr(*RANGE, "bigint(null) as log_offset")
         finishes = known.union(highs.select(*RANGE, "log_offset"))
         [ranges] = state.write(ranges=finishes.groupBy(*RANGE).agg(F.expr("min(log_offset) as log_offset")))

@@ -19,7 +19,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseTransparentHugePages")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.explainMode", "simple")

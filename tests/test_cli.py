@@ -89,3 +89,10 @@ def test_an_inactive_job_and_a_missing_input_are_refusals(spark, folder, run):
 def test_a_ready_made_query_runs_by_name(folder, data_dir, run):
     assert run("query", name="verification.verify_replica", data_dir=data_dir, output=f"{folder}/out")[1]["rows"] == 1
     assert run("query", name="reports.unknown", data_dir=data_dir, output=f"{folder}/none")[0] == 2
+
+
+def test_a_copy_with_a_repeated_row_is_not_called_equal(spark, folder, run):
+    rows = accounts(spark, {1: "a"})
+    rows.write.parquet(f"{folder}/source")
+    rows.union(rows).write.parquet(f"{folder}/copy")
+    assert run("compare", source=f"{folder}/source", copy=f"{folder}/copy", key="id")[1]["refused"] == "KeyViolation"
