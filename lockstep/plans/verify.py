@@ -26,7 +26,7 @@ from lockstep.plans.backfill import is_backfilled
 from lockstep.plans.replicate import admit, read_until_fault
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
-from lockstep.workspace import stage
+from lockstep.workspace import concurrently, stage
 
 logger = logging.getLogger(__name__)
 
@@ -99,6 +99,15 @@ def verify_at_gate(replica: Replica, log: ChangeLog, gate: int | None, frozen: D
     return verification
 
 
+def verify_all_at_gate(
+    replicas: Sequence[Replica], log: ChangeLog, gate: int | None, frozen: DataFrame
+) -> list[Verification]:
+    """Verify a few replicas of one log side by side, parsing the stretch they need only once."""
+    if replicas and gate is not None:
+        log.covering(min(replica.job.next_offset for replica in replicas), gate)
+    return concurrently(frozen.sparkSession, lambda replica: verify_at_gate(replica, log, gate, frozen), replicas)
+
+
 def pending_changes(replica: Replica, log: ChangeLog, gate: int | None) -> DataFrame:
     """The changes that the job would still apply before ``gate`` or its first fault."""
     if gate is None:

@@ -9,7 +9,7 @@ from logging import getLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.errors import HistoryLost, NotReady
+from lockstep.errors import HistoryLost
 from lockstep.model import MIN_KEY, Job
 from lockstep.operators.changes import barriers
 from lockstep.operators.log import ChangeLog, first_offset, require_history
@@ -94,13 +94,12 @@ def stream_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     log = ChangeLog(tables.records)
     gate = barriers(log.barrier_markers).selectExpr("max(gate)").first()[0]
     openers = []
-    for job_id in ("live", "shadow"):
+    for replica in tables.known_replicas("live", "shadow"):
         try:
-            replica = tables.replica(job_id)
             require_history(replica.job, log.oldest_offset)
             openers.append(lambda replica=replica: Apply(replica.reopened(), gate))
-        except (NotReady, HistoryLost) as refusal:
-            logger.warning("job %s is not fed: %s", job_id, refusal)
+        except HistoryLost as refusal:
+            logger.warning("one job is not fed: %s", refusal)
     held = [consumer.state for consumer in replay(tables.records, openers, tables.output("stream"))] if openers else []
     return reduce(
         DataFrame.union,

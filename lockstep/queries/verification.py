@@ -57,23 +57,16 @@ def verify_at_barrier(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     log = ChangeLog(tables.records)
     [gate] = changes.fence_gates(log.barrier_markers, "validation")
-    none = empty(
-        spark,
-        """job_id string, id bigint, kind string, source_owner string, source_balance bigint,
-        replica_owner string, replica_balance bigint""",
+    replicas, frozen = tables.known_replicas("live", "shadow", with_chunks=True), tables.snapshot("validation")
+    sides = [f"{side}.{column}" for side in ("source", "replica") for column in ("owner", "balance_cents")]
+    found = (
+        result.differences.select(F.lit(result.job_id), "key", "kind", *sides)
+        for result in verify.verify_all_at_gate(replicas, log, gate, frozen)
+        if result.status == "different"
     )
-
-    def differences_of(job_id: str) -> DataFrame:
-        try:
-            replica = tables.replica(job_id, with_chunks=True)
-        except NotReady as refusal:
-            logger.warning("nothing to verify: %s", refusal)
-            return none
-        found = verify.verify_at_gate(replica, log, gate, tables.snapshot("validation")).differences
-        sides = (f"{side}.{column}" for side in ("source", "replica") for column in ("owner", "balance_cents"))
-        return none if found is None else found.select(F.lit(job_id), "key", "kind", *sides)
-
-    return reduce(DataFrame.union, concurrently(spark, differences_of, ["live", "shadow"]), none)
+    columns = """job_id string, id bigint, kind string, source_owner string, source_balance bigint,
+        replica_owner string, replica_balance bigint"""
+    return reduce(DataFrame.union, found, empty(spark, columns))
 
 
 def explain_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +142,10 @@ def promote_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     log, fences = _log_and_fences(tables)
 
     def attempt(jobs: tuple[str, str]) -> dict:
-        try:
-            serving, candidate = (tables.replica(job_id, with_chunks=True) for job_id in jobs)
-        except NotReady as refusal:
-            logger.warning("nothing to promote: %s", refusal)
+        replicas = tables.known_replicas(*jobs, with_chunks=True)
+        if len(replicas) < len(jobs):
             return asdict(promote.Promotion(jobs[1], *fences.gates))
-        return asdict(promote.promote(serving, candidate, log, fences))
+        return asdict(promote.promote(*replicas, log, fences))
 
     return small_table(
         spark,

@@ -140,6 +140,16 @@ class Warehouse:
             self.output(job_id), ACCOUNTS, self.job(job_id), self.rows_of(job_id), self.ledger_of(job_id), chunks
         )
 
+    def known_replicas(self, *job_ids: str, with_chunks: bool = False) -> list[Replica]:
+        """The ``replica`` of each job that exists. The others are logged."""
+        found = []
+        for job_id in job_ids:
+            try:
+                found.append(self.replica(job_id, with_chunks))
+            except NotReady as refusal:
+                logger.warning("%s", refusal)
+        return found
+
 
 def empty_if_refused(columns: str) -> Callable[[Query], Query]:
     """Make a query log the reason and return no rows when its job is missing or cannot run."""

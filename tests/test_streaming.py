@@ -1,5 +1,6 @@
 """Streams give the batch result for any cuts, repeats and restarts."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -11,13 +12,15 @@ from lockstep.queries.warehouse import ACCOUNTS
 from lockstep.sources.versions import Version
 from lockstep.streaming.backfill import Backfill, Frontier
 from lockstep.streaming.changes import Dedupe
-from lockstep.streaming.feeds import follow_log
+from lockstep.streaming.feeds import follow_log, replay
 from lockstep.streaming.log import Apply, Assemble, Capture
 from tests.builders import (
+    JOB,
     SOURCE,
     archive,
     bag,
     commits,
+    delete,
     envelope,
     insert,
     manifest,
@@ -77,6 +80,17 @@ def test_records_past_a_gate_wait_and_are_not_lost(spark, folder):
     assert set(owners(held.reopened().rows)) == {0, 1, 2, 3}
 
 
+def test_a_job_that_stops_does_not_hold_up_another_on_the_same_log(spark, folder):
+    log = records(spark, commits(write(1), write(2)))
+    stored = [
+        replica(spark, f"{folder}/foreign", job=replace(JOB, system_id="another")),
+        replica(spark, f"{folder}/own"),
+    ]
+    stopped, running = replay(log, [lambda state=state: Apply(state.reopened()) for state in stored], folder, batches=2)
+    assert (stopped.state.fault, owners(stopped.state.rows)) == (Fault(0, "system"), {})
+    assert (running.stopped_by, set(owners(running.state.rows))) == (None, {1, 2})
+
+
 def test_bad_records_are_quarantined_once(spark, folder):
     log = records(spark, ["unreadable", envelope("0/1", write(1), index=1), envelope("0/2", write(2))])
     assembled = feed(Assemble, Version.latest(spark, folder), log, 2, 3)
@@ -91,6 +105,16 @@ def test_a_replay_is_dropped_however_late_it_comes(spark, folder):
     assert sorted(bag(clean.read("changes").select("log_offset", "lsn")).elements()) == [(0, "a"), (1, "b"), (2, "c")]
 
 
+def test_evictions_from_an_earlier_batch_hold_when_the_window_closes(spark, folder):
+    chunk = (1, 5)
+    log = commits(delete(3), marker("low", chunk), write(1, "new"), delete(2), write(9, "new"), marker("high", chunk))
+    changes, seen = archive(spark, log), scans(spark, {chunk: dict.fromkeys((1, 2, 3), "scan")})
+    consumer = partial(Backfill, read_scans=lambda: seen)
+    inside = feed(consumer, replica(spark, folder, chunks=manifest(spark, [chunk], "pending")), changes, 3, 5)
+    assert (owners(inside.rows), inside.chunks.first().status) == ({1: "new", 9: "new"}, "scanning")
+    assert owners(feed(consumer, inside, changes, 6).rows) == {1: "new", 3: "scan", 9: "new"}
+
+
 def test_a_streamed_backfill_equals_the_source_when_cut_inside_windows(spark, folder):
     history = random_history(seed=11)
     seen, size = scans(spark, history.seen), len(history.log)
