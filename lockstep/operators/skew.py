@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 from lockstep.workspace import input_bytes, parallelism, reads_little
 
 HOT_SHARE = 0.002
+MERGE_WAYS = 512
 _SMALLEST_SHARE = 0.0001
 _CONTROL_TABLE_BYTES = 1 << 20
 
 
+def partial_sketches(frame: DataFrame, sketch: str) -> DataFrame:
+    """At most ``MERGE_WAYS`` rows of ``sketch`` and ``rows`` that together cover ``frame``.
+
+    Each merges the sketches of its share of the input tasks, so that no task has to read them all.
+    """
+    ways = frame.withColumn("_way", F.spark_partition_id() % MERGE_WAYS)
+    return ways.groupBy("_way").agg(F.expr(f"{sketch} as sketch"), F.expr("count(*) as rows"))
+
+
 def hot_values(frame: DataFrame, value: str, share: float = HOT_SHARE) -> DataFrame:
     """Every ``value`` with at least ``share`` of the non-null rows, and none with under half of that.
 
@@ -22,10 +32,12 @@ def hot_values(frame: DataFrame, value: str, share: float = HOT_SHARE) -> DataFr
     frequent-items sketch, so no value is shuffled and there are at most ``2 / share`` results.
     The sketch is sized to err by less than an eighth of ``share``.
     """
-    sketch = f"approx_top_k({value}, {math.ceil(2 / share)}, {math.ceil(28 / share)})"
+    tracked = math.ceil(28 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)})"
     return (
-        frame.where(f"{value} is not null")
-        .selectExpr(f"{sketch} as top", "count(*) as total")
+        partial_sketches(frame.where(f"{value} is not null"), f"approx_top_k_accumulate({value}, {tracked})")
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"{top} as top"), F.expr("sum(rows) as total"))
         .selectExpr("inline(top) as (value, estimate)", "total")
         .where(f"estimate >= {0.75 * share} * total")
     )

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 ROWS_PER_BLOCK = "spark.lockstep.rowsPerBlock"
+OUTPUT_DIR = "spark.lockstep.outputDir"
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
@@ -58,12 +60,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> bool:
+    def create(self, name: str, content: str | bytes) -> bool:
         """Make a file appear whole or not at all. False if the name is already taken."""
         target, draft = self._locate(name), self._locate(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         return not self._fs.exists(target) and self._fs.rename(draft, target)
@@ -73,7 +75,7 @@ class _ScratchFolder(Folder):
     """A folder with a fresh random name. It is the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
+        super().__init__(spark, f"{shared_root(spark)}/lockstep/scratch-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._locate())
 
     def remove(self) -> None:
@@ -91,17 +93,26 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lockstep-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="lockstep-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/lockstep/{purpose}-{uuid.uuid4().hex}"
+    """A path for a job's lasting output that no other run uses.
+
+    It lies in ``spark.lockstep.outputDir``, or in the shared folder if that is not set.
+    """
+    root = spark.conf.get(OUTPUT_DIR, None) or f"{shared_root(spark)}/lockstep"
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @cache
-def _application_scratch(spark: SparkSession) -> str:
+def application_scratch(spark: SparkSession) -> str:
+    """A folder of this session's own that is removed when the application ends."""
     folder = _ScratchFolder(spark)
     folder.remove_on_exit()
     return folder.path
@@ -109,7 +120,7 @@ def _application_scratch(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A fresh path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    return f"{_scratch.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
+    return f"{_scratch.get() or application_scratch(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -124,6 +135,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to a new Parquet folder and return what was written."""
     frame.write.parquet(path)

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,21 +18,6 @@ SOURCE = Source("system-1")
 JOB = Job.fresh("copy", ACCOUNTS, SOURCE)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def table(spark, rows, schema):
     """A DataFrame from tuples, or from dicts in which a missing column is null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

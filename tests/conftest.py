@@ -5,8 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from lockstep.workspace import ROWS_PER_BLOCK
-from tests.builders import settings
+from lockstep.workspace import ROWS_PER_BLOCK, settings
 
 
 def pytest_addoption(parser):

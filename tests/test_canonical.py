@@ -8,7 +8,8 @@ from lockstep.functions.canonical import parse_text, render_text
 from lockstep.model import TYPE_OIDS
 from lockstep.operators.canonical import from_cells, from_payloads, to_canonical
 from lockstep.queries.warehouse import ACCOUNTS, WIDGETS
-from tests.builders import cells, settings, table
+from lockstep.workspace import settings
+from tests.builders import cells, table
 
 KEY = Field("id", "int8", nullable=False)
 

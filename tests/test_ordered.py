@@ -9,7 +9,8 @@ from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.operators.ordered import BLOCK, Blocks, first_after, last_before, max_before, scan, sum_before, with_rank
 from lockstep.operators.ranges import join_ranges, sum_over_ranges
 from lockstep.operators.skew import hot_values, salted_join
-from tests.builders import bag, settings, table
+from lockstep.workspace import settings
+from tests.builders import bag, table
 
 KEYS = [MIN_KEY, MIN_KEY + 1, *range(-50, 150, 3), *range(2**62, 2**62 + 20), MAX_KEY - 1, MAX_KEY]
 
