@@ -81,15 +81,14 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     without a rate is left out. Draws depend on ``seed``, ``doc_id`` and ``text``, nulls included,
     so repeated rows each get the same count.
     """
-    packed = docs.select(
-        F.struct("source").alias("key"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"),
-        F.struct("*").alias("row"),
-    )
+    # The input's columns travel under their numbers, where no name of theirs can clash.
+    carried = [f"column_{number}" for number in range(len(docs.columns))]
+    identity = F.xxhash64(F.lit(seed), "doc_id", "text")
+    packed = docs.select(F.struct("source"), identity, "*").toDF("key", "identity", *carried)
     rated = salted_join(packed, rates.select(F.struct("source").alias("key"), "rate"), ["key"], ["identity"])
     counted = rated.withColumn("copies", poisson_quantile(F.col("rate"), uniform("identity")))
     runs = counted.withColumn("first", F.expr(f"explode(if(copies > 0, sequence(1, copies, {COPIES_PER_TASK}), null))"))
     if not rates.where(F.col("rate") > COPIES_PER_TASK).isEmpty():
         runs = runs.repartition("identity", "first")
     copies = runs.withColumn("copy", F.expr(f"explode(sequence(first, least(copies, first + {COPIES_PER_TASK - 1})))"))
-    return copies.select("row", F.xxhash64("identity", "copy").alias("place")).orderBy("place").select("row.*")
+    return copies.orderBy(F.xxhash64("identity", "copy")).select(*carried).toDF(*docs.columns)
