@@ -12,26 +12,27 @@ import json
 import logging
 import pkgutil
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.errors import NotReady, ReplicationError
-from lockstep.model import Job, Source, Table
+from lockstep.model import MAX_READ_BYTES, MAX_WRITE_BYTES, Job, Source, Table
 from lockstep.operators import compare
 from lockstep.operators.catalog import load_table
 from lockstep.operators.changes import fence_gates, keyed
 from lockstep.operators.chunks import CHUNK_ROWS
 from lockstep.operators.keys import require_keyed
 from lockstep.operators.log import ChangeLog
-from lockstep.plans import backfill, capture, planning, promote, quiet, replicate, verify
+from lockstep.plans import backfill, capture, gates, planning, promote, quiet, replicate, restart, retention, verify
 from lockstep.sources import schemas
+from lockstep.sources.jdbc import Database
 from lockstep.sources.replica import Replica
 from lockstep.streaming import feeds
 from lockstep.streaming.log import Apply
-from lockstep.workspace import write_table
+from lockstep.workspace import small_table, write_table
 
 Outcome = tuple[dict, bool]
 
@@ -54,10 +55,19 @@ class Commands:
         columns = self.spark.read.schema(schemas.CATALOG).parquet(catalog).where("db_side = 'source'")
         return asdict(load_table(columns, namespace, name)), True
 
-    def capture(self, table: str, system_id: str, messages: str, log: str, generation: str = "gen:0") -> Outcome:
+    def capture(
+        self,
+        table: str,
+        system_id: str,
+        messages: str,
+        log: str,
+        generation: str = "gen:0",
+        max_record_bytes: int = MAX_WRITE_BYTES,
+    ) -> Outcome:
         """Append committed transactions to a log folder."""
         stream = self.spark.read.schema(schemas.MESSAGES).parquet(messages)
-        captured = capture.capture(stream, _read_table_file(table), Source(system_id, generation), log)
+        source = Source(system_id, generation)
+        captured = capture.capture(stream, _read_table_file(table), source, log, max_record_bytes=max_record_bytes)
         return dict(captured.facts), captured.fault is None
 
     def plan(
@@ -69,10 +79,11 @@ class Commands:
         replica: str,
         generation: str = "gen:0",
         chunk_rows: int = CHUNK_ROWS,
+        max_record_bytes: int = MAX_READ_BYTES,
     ) -> Outcome:
         """Start a job and write its chunk manifest."""
         layout = _read_table_file(table)
-        job = Job.fresh(job_id, layout, Source(system_id, generation))
+        job = replace(Job.fresh(job_id, layout, Source(system_id, generation)), max_record_bytes=max_record_bytes)
         return _report(planning.plan_backfill(job, layout, self._rows(source), replica, chunk_rows))
 
     def load(self, replica: str, log: str, manifest: str, scans: str) -> Outcome:
@@ -82,22 +93,45 @@ class Commands:
         rows = self._scans(scans, planned.table)
         return _report(backfill.initial_load(planned.job, planned.table, self._records(log), chunks, rows, replica))
 
-    def resume(self, replica: str, system_id: str, log: str, scans: str, generation: str = "gen:0") -> Outcome:
-        """Redo the unfinished chunks of an interrupted backfill under its next attempt."""
-        stopped = self._active(replica)
-        rows = self._scans(scans, stopped.table)
-        return _report(backfill.resume_backfill(stopped, Source(system_id, generation), self._records(log), rows))
+    def resume(self, replica: str, system_id: str, log: str, scans: str, source: str = "") -> Outcome:
+        """Restart a stopped job under its next attempt. One that was still planning needs the source's rows."""
+        stopped = Replica.open(self.spark, replica)
+        inputs = self._log(log, stopped), self._scans(scans, stopped.table)
+        return _report(restart.restart(stopped, *inputs, system_id, rows=self._rows(source) if source else None))
 
     def catch_up(self, replica: str, log: str) -> Outcome:
         """Apply the log from the replica's checkpoint on."""
-        return _report(replicate.catch_up(self._active(replica), self._records(log)))
+        return _report(replicate.catch_up(Replica.open(self.spark, replica), self._records(log)))
 
     def follow(self, replica: str, log: str, checkpoint: str, every: str = "") -> Outcome:
         """Stream a captured log to a replica at an interval such as '10 seconds', or until caught up."""
-        consumer = Apply(self._active(replica))
+        consumer = Apply(Replica.open(self.spark, replica))
+        consumer.state.require_active()
         feeds.await_stop(feeds.follow_log(log, consumer, checkpoint, every), consumer)
         return _report(consumer.state)
 
+    def gate(self, replicas: str, offset: int) -> Outcome:
+        """Set or move the offset at which jobs wait, running or not. Separate their folders by commas."""
+        return _report_all(gates.set_gate(self._replicas(replicas), offset))
+
+    def clear_gate(self, replicas: str) -> Outcome:
+        """Let jobs that wait at a gate carry on."""
+        return _report_all(gates.clear_gate(self._replicas(replicas)))
+
+    def fold(self, replica: str) -> Outcome:
+        """Write what a stream has appended to a replica as one plain table."""
+        return _report(replicate.fold_stream(Replica.open(self.spark, replica)))[0], True
+
+    def trim(self, log: str, replicas: str, output: str) -> Outcome:
+        """Write a new log without the records that none of these replicas still needs."""
+        readers = self._replicas(replicas)
+        jobs = small_table(self.spark, [asdict(reader.job) for reader in readers], schemas.JOBS)
+        return dict(retention.trim_log(self._log(log, *readers), jobs, output).facts), True
+
+    def copy_table(self, url: str, namespace: str, name: str, replica: str, key: str = "id") -> Outcome:
+        """Copy a table that nobody writes to out of the database at a JDBC URL."""
+        return _report(quiet.copy_database_table(Database(self.spark, url), namespace, name, replica, key))
+
     def copy(self, job_id: str, source: str, key: str, replica: str, chunk_rows: int = CHUNK_ROWS) -> Outcome:
         """Copy a table that nobody writes to."""
         rows = self._rows(source)
@@ -116,7 +150,7 @@ class Commands:
     def verify(self, replica: str, log: str, frozen: str, fence: str = "validation") -> Outcome:
         """Compare a replica with the source as it was frozen at a barrier."""
         stored = Replica.open(self.spark, replica)
-        retained = ChangeLog(self._records(log))
+        retained = self._log(log, stored)
         [gate] = fence_gates(retained.barrier_markers, fence, since=stored.job.next_offset)
         result = verify.verify_at_gate(stored, retained, gate, self._rows(frozen))
         differing = None if result.differences is None else result.differences.count()
@@ -133,9 +167,16 @@ class Commands:
     ) -> Outcome:
         """Validate a rebuilt replica at two barriers and swap it in."""
         replicas = [Replica.open(self.spark, path) for path in (serving, candidate)]
-        retained, since = ChangeLog(self._records(log)), max(replica.job.next_offset for replica in replicas)
-        fences = promote.Fences.find(retained, self._rows(at_validation), self._rows(at_promotion), since)
-        result = promote.promote(*replicas, retained, fences, max_delta_keys)
+        result = promote.promote(*replicas, *self._fenced(replicas, log, at_validation, at_promotion), max_delta_keys)
+        return asdict(result), result.outcome == "promoted"
+
+    def cut_over(
+        self, serving: str, candidate: str, log: str, at_validation: str, at_promotion: str, timeout: float = 3600.0
+    ) -> Outcome:
+        """Do the same while both jobs are being followed, by holding their streams at the barriers."""
+        replicas = [Replica.open(self.spark, path) for path in (serving, candidate)]
+        retained, fences = self._fenced(replicas, log, at_validation, at_promotion)
+        result, _ = gates.cut_over(*replicas, retained, fences, timeout=timeout)
         return asdict(result), result.outcome == "promoted"
 
     def status(self, replica: str) -> Outcome:
@@ -156,11 +197,15 @@ class Commands:
             raise NotReady(f"there is no query {name}") from None
         return {"query": name, "rows": write_table(run(self.spark, data_dir), output).count()}, True
 
-    def _active(self, path: str) -> Replica:
-        replica = Replica.open(self.spark, path)
-        if not replica.job.active:
-            raise NotReady(f"job {replica.job.job_id} is inactive")
-        return replica
+    def _replicas(self, paths: str) -> list[Replica]:
+        return [Replica.open(self.spark, path) for path in paths.split(",")]
+
+    def _log(self, path: str, *readers: Replica) -> ChangeLog:
+        return ChangeLog(self._records(path), min(reader.job.max_record_bytes for reader in readers))
+
+    def _fenced(self, replicas: Sequence[Replica], log: str, *frozen: str) -> tuple[ChangeLog, promote.Fences]:
+        retained, since = self._log(log, *replicas), max(replica.job.next_offset for replica in replicas)
+        return retained, promote.Fences.find(retained, *map(self._rows, frozen), since)
 
     def _rows(self, path: str) -> DataFrame:
         stored = Replica.latest(self.spark, path)
@@ -182,6 +227,10 @@ def _report(replica: Replica) -> Outcome:
     return {"version": replica.number, **asdict(replica.job), "fault": replica.facts.get("fault")}, not replica.fault
 
 
+def _report_all(replicas: Sequence[Replica]) -> Outcome:
+    return {"jobs": [_report(replica)[0] for replica in replicas]}, True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lockstep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

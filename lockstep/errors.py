@@ -1,9 +1,16 @@
 """Reasons for which a job refuses to run. A refused job has changed no stored state."""
 
+import re
+
 
 class ReplicationError(Exception):
     """Base class of every refusal."""
 
+    @property
+    def rule(self) -> str:
+        """The name under which reports list this refusal, such as ``history_lost``."""
+        return re.sub("(?<=.)(?=[A-Z])", "_", type(self).__name__).lower()
+
 
 class UnsupportedTable(ReplicationError):
     """The table has a name, type or key that cannot be replicated."""
@@ -21,6 +28,10 @@ class SourceChanged(ReplicationError):
     """The source is not the system, generation or schema that the job pinned."""
 
 
+class SchemaDrift(SourceChanged):
+    """The source table no longer has the layout that the job pinned."""
+
+
 class HistoryLost(ReplicationError):
     """The log no longer reaches back to the job's checkpoint."""
 
@@ -33,10 +44,22 @@ class InvalidManifest(ReplicationError):
     """The planned chunks do not cover the key space exactly once."""
 
 
+class ShortManifest(InvalidManifest):
+    """No chunk is left to do, and yet the completed ones stop short of the upper key bound."""
+
+
 class NotReady(ReplicationError):
     """A job or log is not in the state that the requested step needs."""
 
 
+class Inactive(NotReady):
+    """The job has been switched off, for example by a promotion."""
+
+
+class BadAttempt(NotReady):
+    """The job has chunks to redo, but no next attempt can be derived from the name of its current one."""
+
+
 class StaleWriter(ReplicationError):
     """A write would move a checkpoint back or overwrite a newer version."""
 

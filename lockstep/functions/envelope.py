@@ -7,14 +7,14 @@ and ``Marker`` stay null. Arguments and results are SQL expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from lockstep.functions.rules import first_rule
 from lockstep.model import Table
 
-# Size limits of a log record in UTF-8 bytes: what readers accept and what capture writes.
-MAX_READ_BYTES = 1_048_576
-MAX_WRITE_BYTES = 921_600
+# A number that no record can know, with which the parser marks both ends of a record.
+_SEAL = secrets.randbits(63)
 
 # The kinds of a logged cell.
 NULL_CELL, INT_CELL, TEXT_CELL = 0, 1, 2
@@ -35,15 +35,16 @@ def _envelope_type(text: str) -> str:
 def parse(value: str) -> str:
     """The envelope in ``value``, or null unless that is exactly one JSON object of the right types.
 
-    ``from_json`` stops reading after the first JSON value. Parsing the text inside a wrapper makes
-    anything that trails the envelope an error.
+    ``from_json`` stops reading after the first JSON value. So the text is parsed as the middle of a
+    list of three, between two seals. A text that trails its envelope or closes the list parts them.
     """
     wrapped = f"""from_json(
-        '{{"body":[' || {value} || '],"closed":true}}',
-        'body array<{_envelope_type("string")}>, closed boolean, error string',
+        '{{"body":[{{"Version":{_SEAL}}},' || {value} || ',{{"Version":{_SEAL}}}]}}',
+        'body array<{_envelope_type("string")}>, error string',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'))"""
-    whole = f"filter(array({wrapped}), w -> w.error is null and w.closed and array_size(w.body) = 1)"
-    return f"if({_has_mistyped_text(value)}, null, get(get({whole}, 0).body, 0))"
+    sealed = f"array_size(w.body) = 3 and get(w.body, 0).Version = {_SEAL} and get(w.body, 2).Version = {_SEAL}"
+    whole = f"filter(array({wrapped}), w -> w.error is null and {sealed})"
+    return f"if({_has_mistyped_text(value)}, null, get(get({whole}, 0).body, 1))"
 
 
 def _hides_letters(value: str) -> str:
@@ -99,12 +100,12 @@ def header(envelope: str) -> str:
         if({envelope}.Version = 1, {count}, coalesce({envelope}.TotalCount, 0)) as total_count)"""
 
 
-def verdict(value: str, envelope: str, head: str) -> str:
+def verdict(value: str, envelope: str, head: str, max_bytes: int) -> str:
     """The first rule that a record breaks, or ``ok``, given its parsed envelope and header."""
     changes, schema_id = f"{envelope}.Changes", f"{envelope}.SchemaID"
     other_source = f"{_source('c')} != {head}.source"
     rules = {
-        "too_large": f"octet_length({value}) > {MAX_READ_BYTES}",
+        "too_large": f"octet_length({value}) > {max_bytes}",
         "malformed": f"{envelope} is null",
         "version": f"{head}.version not in (1, 2)",
         "identity": f"'' in ({head}.source.system_id, {head}.source.generation, {head}.source.lsn)",

@@ -15,6 +15,12 @@ MIN_KEY = -(2**63)
 MAX_KEY = 2**63 - 1
 IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 
+# Sizes of a log record in UTF-8 bytes. Readers accept the first and capture fills records up to the
+# second, which suits a broker. The third holds any decodable row, even if JSON escapes all its text.
+MAX_READ_BYTES = 1_048_576
+MAX_WRITE_BYTES = 921_600
+ANY_ROW_BYTES = 8_388_608
+
 # The PostgreSQL types that can be replicated, with their catalog OIDs.
 TYPE_OIDS = {
     "bool": 16,
@@ -113,7 +119,7 @@ class Table:
             raise UnsupportedTable(f"{self.name} needs {self.key!r} as a non-null int8 key")
 
     @classmethod
-    def from_schema(cls, name: str, schema: T.StructType, key: str) -> Table:
+    def from_schema(cls, name: str, schema: T.StructType, key: str, namespace: str = "public") -> Table:
         """Describe a Spark table, for example a set of Parquet files."""
         type_names = {spark_type: type_name for type_name, spark_type in _SPARK_TYPES.items()}
 
@@ -123,7 +129,7 @@ class Table:
                 return Field(column.name, "numeric", nullable, kind.precision, kind.scale)
             return Field(column.name, type_names.get(kind, kind.simpleString()), nullable)
 
-        return cls(name, tuple(describe(column) for column in schema), key)
+        return cls(name, tuple(describe(column) for column in schema), key, namespace)
 
     @classmethod
     def from_dict(cls, stored: dict) -> Table:
@@ -178,7 +184,8 @@ class Job:
     """A copy job's pinned identity and its checkpoint.
 
     ``next_offset`` is the first log offset not yet applied. ``completed_through`` is the key up to
-    which the backfill is complete, or None until a backfill step has worked it out.
+    which the backfill is complete, or None until a backfill step has worked it out. While ``gate``
+    is set, the job applies nothing at or after that offset.
     """
 
     job_id: str
@@ -194,6 +201,8 @@ class Job:
     active: bool = True
     completed_through: int | None = None
     last_lsn: str | None = None
+    gate: int | None = None
+    max_record_bytes: int = MAX_READ_BYTES
 
     @classmethod
     def fresh(cls, job_id: str, table: Table, source: Source, next_offset: int = 0) -> Job:
@@ -214,9 +223,9 @@ class Job:
 
     @property
     def next_attempt(self) -> str | None:
-        """The attempt with its trailing number raised by one, or None if it has no number."""
-        number = re.search(r"[0-9]+\Z", self.attempt)
-        return number and f"{self.attempt[: number.start()]}{int(number.group()) + 1}"
+        """The attempt after this one, or None if this one is not of the form ``gen:G:attempt:N``."""
+        numbers = re.fullmatch("gen:([0-9]{1,9}):attempt:([0-9]{1,9})", self.attempt)
+        return numbers and f"gen:{int(numbers[1])}:attempt:{int(numbers[2]) + 1}"
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,10 @@ later offset, and only its first delivery counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_rule
@@ -22,6 +25,9 @@ TRANSACTION = ["generation", "lsn"]
 IS_ROW_CHANGE = "key is not null and op in ('insert', 'update', 'delete')"
 LOG_ORDER = "struct(log_offset, seq)"
 
+_LSN_PREFIX = 10
+_LSN_RANGES = 128
+
 
 def keyed(frame: DataFrame, table: Table) -> DataFrame:
     """Fold the columns of ``table`` into ``key`` and ``row``, where they clash with no others."""
@@ -38,21 +44,16 @@ def transactions(changes: DataFrame) -> DataFrame:
     )
 
 
-def find_repeats(delivered: DataFrame, ledger: DataFrame | None = None, start: int = MIN_KEY) -> DataFrame:
+def find_repeats(delivered: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Stage those of the ``transactions`` that have a delivery to skip.
 
-    ``new_at`` is the offset of the one delivery that counts. It is null if the transaction first
-    came before ``start`` or is in ``ledger``. Repeats are usually few, so joining the changes to
-    them takes no shuffle; and for a small batch the ever-growing ledger is only scanned.
+    ``new_at`` is the offset of the one delivery that counts. It is null if the transaction is in
+    ``ledger``. Repeats are usually few, so joining the changes to them takes no shuffle.
     """
-    repeats = delivered.where(f"last_offset > log_offset or log_offset < {start}").selectExpr(
-        *TRANSACTION, f"if(log_offset < {start}, null, log_offset) as new_at"
-    )
+    repeats = delivered.where("last_offset > log_offset").selectExpr(*TRANSACTION, "log_offset as new_at")
     if ledger is not None:
         if not reads_little(ledger):
-            # The order of LSN texts means nothing, but their bounds let Parquet skip most old entries.
-            lowest, highest = delivered.selectExpr("min(lsn)", "max(lsn)").first()
-            ledger = ledger.where(F.col("lsn").between(F.lit(lowest), F.lit(highest)))
+            ledger = ledger.where(near_lsns(delivered))
         applied = ledger.join(delivered, TRANSACTION, "left_semi").selectExpr(*TRANSACTION, "null")
         repeats = repeats.union(applied).groupBy(*TRANSACTION).agg(
             F.expr("if(count(*) = 1, max(new_at), null) as new_at")
@@ -60,6 +61,25 @@ def find_repeats(delivered: DataFrame, ledger: DataFrame | None = None, start: i
     return stage(repeats)
 
 
+def near_lsns(delivered: DataFrame) -> Column:
+    """A few ranges of LSN texts that hold all of ``delivered``, with which Parquet skips most of a ledger.
+
+    The order of LSN texts means nothing, but those of one time start alike. So the ranges follow
+    the longest prefix that keeps them few, and a late replay gets a narrow one of its own.
+    """
+    prefixes = delivered.selectExpr("lsn", f"explode(sequence(0, {_LSN_PREFIX}, 2)) as width")
+    ranges = (
+        prefixes.groupBy("width", F.expr("left(lsn, width)"))
+        .agg(F.expr("min(lsn) as low"), F.expr("max(lsn) as high"))
+        .orderBy("width")
+        .take(_LSN_RANGES + 1)
+    )
+    cut_short = ranges[-1].width if len(ranges) > _LSN_RANGES else None
+    width = max((found.width for found in ranges if found.width != cut_short), default=0)
+    within = (F.col("lsn").between(found.low, found.high) for found in ranges if found.width == width)
+    return reduce(operator.or_, within, F.lit(False))
+
+
 def flag_new(changes: DataFrame, repeats: DataFrame) -> DataFrame:
     """Add ``is_new``: whether the change is in the delivery of its transaction that counts."""
     joined = salted_join(

@@ -12,7 +12,7 @@ from lockstep.functions.rules import first_bound
 from lockstep.model import MIN_KEY, Table
 from lockstep.operators.ordered import with_rank
 from lockstep.operators.ranges import join_ranges, sum_over_ranges
-from lockstep.operators.skew import per_job
+from lockstep.operators.skew import partial_sketches, per_job
 from lockstep.workspace import empty, stage
 
 RANGE = ["chunk_min", "chunk_max"]
@@ -94,9 +94,9 @@ def balanced_chunks(keys: DataFrame, count: int) -> DataFrame:
     ``percentile_approx`` keeps all 64 bits of a key, and the second scan counts exactly. It is
     meant for up to some hundreds of ranges; ``key_pages`` cuts any number.
     """
-    sketch = stage(
-        keys.selectExpr(f"kll_sketch_agg_bigint(key, {_SKETCH_SIZE}) as sketch", "count(*) as n", "max(key) as top")
-    )
+    partial = partial_sketches(keys, f"kll_sketch_agg_bigint(key, {_SKETCH_SIZE})", top="max(key)")
+    merged = f"kll_merge_agg_bigint(sketch, {_SKETCH_SIZE}) as sketch"
+    sketch = stage(partial.selectExpr(merged, "coalesce(sum(rows), 0) as n", "max(top) as top"))
     total, highest = sketch.select("n", "top").first()
     if total == 0:
         return empty(keys.sparkSession, "chunk_no int, chunk_min bigint, chunk_max bigint, row_count bigint")

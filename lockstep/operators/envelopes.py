@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from lockstep.functions import envelope
 from lockstep.functions.canonical import render_text
-from lockstep.model import Source, Table
-from lockstep.operators.changes import IS_ROW_CHANGE, MARKER_COLUMNS
+from lockstep.model import MAX_READ_BYTES, MAX_WRITE_BYTES, Source, Table
+from lockstep.operators.changes import IS_ROW_CHANGE, MARKER_COLUMNS, TRANSACTION
 from lockstep.operators.ordered import BLOCK, Blocks, scan, sum_before
 from lockstep.operators.packing import pack, summarize_fragments
+from lockstep.operators.skew import salted_join
 from lockstep.workspace import spread, stage
 
+# A safe estimate of a change as JSON: its framing, and the longest escape for each byte of its text.
+_FRAMING_BYTES = 400
+_ESCAPE_BYTES = 6
+
 _STAMP = ("system_id", "generation", "lsn", "xid", "schema_id")
 
 # A fragment's changes fit one log record, so this list is bounded. JSON compresses so well that
@@ -20,7 +25,7 @@ _STAMP = ("system_id", "generation", "lsn", "xid", "schema_id")
 _JOINED_CHANGES = "array_join(sort_array(collect_list(struct(seq, change))).change, ',')"
 
 
-def decode_envelopes(records: DataFrame) -> DataFrame:
+def decode_envelopes(records: DataFrame, max_bytes: int = MAX_READ_BYTES) -> DataFrame:
     """Parse each record and give it a ``verdict``.
 
     A valid record has its header fields and ``changes``. An invalid one has only its raw
@@ -32,12 +37,12 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
         **{name: f"head.{name}" for name in ("fragment_index", "is_final", "change_count", "total_count")},
         "changes": "parsed.Changes",
     }
-    readable = f"octet_length(record_value) <= {envelope.MAX_READ_BYTES}"
+    readable = f"octet_length(record_value) <= {max_bytes}"
     return (
         spread(records.select("log_offset", "record_value"), "log_offset")
         .selectExpr("*", f"if({readable}, {envelope.parse('record_value')}, null) as parsed")
         .selectExpr("*", f"{envelope.header('parsed')} as head")
-        .selectExpr("*", f"{envelope.verdict('record_value', 'parsed', 'head')} as verdict")
+        .selectExpr("*", f"{envelope.verdict('record_value', 'parsed', 'head', max_bytes)} as verdict")
         .selectExpr(
             "log_offset",
             "verdict",
@@ -82,14 +87,16 @@ def rejected_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def encode_messages(inspected: DataFrame, table: Table, source: Source) -> DataFrame:
+def encode_messages(inspected: DataFrame, table: Table, source: Source, max_record_bytes: int) -> DataFrame:
     """Replace the cells of inspected messages by the JSON ``change`` of each committed row.
 
-    ``budget`` is the room that a record of its transaction has for changes. A change that would
-    not fit an otherwise empty record makes its message an ``oversized`` fault.
+    ``budget`` is the room that a record of its transaction has for changes. A larger change gets a
+    record of its own, and is a ``record_too_large`` fault if that would exceed ``max_record_bytes``.
     """
     row = envelope.encode_image(table, "image")
     longest_empty_record = envelope.encode_envelope("''", "total_count", "false", "total_count")
+    own_record = envelope.encode_envelope("change", "seq", "seq + 1 = total_count", "1")
+    too_large = f"size_bytes > budget and octet_length({own_record}) > {max_record_bytes}"
     return (
         inspected.withColumns(
             {
@@ -104,12 +111,12 @@ def encode_messages(inspected: DataFrame, table: Table, source: Source) -> DataF
         .selectExpr(
             "*",
             "octet_length(change) + length(',') as size_bytes",
-            f"{envelope.MAX_WRITE_BYTES} + length(',') - octet_length({longest_empty_record}) as budget",
+            f"{MAX_WRITE_BYTES} + length(',') - octet_length({longest_empty_record}) as budget",
         )
         .selectExpr(
             "msg_no",
             "msg_type",
-            "coalesce(fault, if(size_bytes > budget, 'oversized', null)) as fault",
+            f"coalesce(fault, if({too_large}, 'record_too_large', null)) as fault",
             *("commit_no", "begin_xid", "seq", "total_count", "is_marker", "change", "size_bytes", "budget"),
             *_STAMP,
         )
@@ -136,7 +143,8 @@ def encode_changes(
 ) -> DataFrame:
     """Log records for decoded changes, so that an archive can be published again as a log.
 
-    Replays stay in, because consumers drop them. Repeated rows are written once.
+    Replays stay in, because consumers drop them. Repeated rows are written once. A record takes up
+    to ``changes_per_record`` changes, and fewer if their estimated size would overfill it.
     """
     transaction = ["log_offset", "generation", "lsn", "xid"]
     values = [
@@ -149,17 +157,26 @@ def encode_changes(
         .distinct()
     )
 
-    sizes = distinct.groupBy(*transaction).agg(F.expr("int(count(*)) as total_count"))
-    last_index = f"int((total_count - 1) div {changes_per_record})"
-    slots = scan(
-        sizes, *transaction, blocks=Blocks.of(distinct, "log_offset"), earlier=sum_before(f"{last_index} + 1")
-    ).selectExpr(*transaction, "total_count", "earlier", f"explode(sequence(0, {last_index})) as fragment_index")
+    texts = [*TRANSACTION, "op", *MARKER_COLUMNS[:4]]
+    texts += [value for field, value in zip(table.fields, values) if not field.is_integer]
+    text_bytes = " + ".join(f"coalesce(octet_length({text}), 0)" for text in texts)
+    blocks = Blocks.of_hot_groups(distinct, "position", transaction)
+    numbered = scan(distinct, "position", within=transaction, blocks=blocks, earlier=sum_before("1"))
+    totals = distinct.groupBy(*transaction).agg(F.expr("int(count(*)) as total_count"))
+    sized = salted_join(numbered, totals, transaction, ["position"], like=distinct).selectExpr(
+        "* except (earlier)",
+        "int(earlier) as seq",
+        f"struct({', '.join(transaction)}) as delivery",
+        f"{_FRAMING_BYTES} + {_ESCAPE_BYTES}L * ({text_bytes}) as size_bytes",
+        f"{MAX_WRITE_BYTES} as budget",
+    )
+    packed = pack(stage(sized), "delivery", changes_per_record)
+    headers = stage(summarize_fragments(packed, *transaction))
+    slots = scan(headers, *transaction, "fragment_index", earlier=sum_before("1"))
 
     stamp = {"system_id": F.lit(system_id), "schema_id": F.lit(table.fingerprint)}
-    blocks = Blocks.of_hot_groups(distinct, "position", transaction)
     bodies = (
-        scan(distinct, "position", within=transaction, blocks=blocks, seq=sum_before("1"))
-        .withColumn("fragment_index", F.expr(f"int(seq div {changes_per_record})"))
+        packed
         # A change is many times larger as JSON, so it is shuffled first and encoded after.
         .repartition(*transaction, "fragment_index")
         .withColumns(stamp)
@@ -170,14 +187,10 @@ def encode_changes(
         )
         .selectExpr("*", f"{envelope.encode_change('cells', 'marker')} as change")
         .groupBy(*transaction, "fragment_index")
-        .agg(F.expr("int(count(*)) as change_count"), F.expr(f"{_JOINED_CHANGES} as changes"))
-    )
-    fragments = (
-        bodies.join(slots.hint("merge"), [*transaction, "fragment_index"])
-        .withColumns(stamp)
-        .selectExpr("*", f"fragment_index = {last_index} as is_final")
+        .agg(F.expr(f"{_JOINED_CHANGES} as changes"))
     )
-    return _as_records(fragments, f"{first_offset} + earlier + fragment_index")
+    fragments = bodies.join(slots.hint("merge"), [*transaction, "fragment_index"]).withColumns(stamp)
+    return _as_records(fragments, f"{first_offset} + earlier")
 
 
 def _as_records(fragments: DataFrame, offset: str) -> DataFrame:

@@ -15,6 +15,7 @@ from lockstep.operators.catalog import by_position
 from lockstep.operators.changes import TRANSACTION
 from lockstep.operators.log import DecodedLog, foreign_rule
 from lockstep.operators.manifests import COMPLETED, NEXT_ATTEMPT, with_backfilled
+from lockstep.operators.ordered import scan, sum_before
 from lockstep.operators.ranges import join_ranges, sum_over_ranges
 from lockstep.operators.skew import per_job
 from lockstep.workspace import stage
@@ -38,6 +39,14 @@ def slice_deliveries(deliveries: DataFrame, jobs: DataFrame, gate: int | None) -
     return _ahead_of_jobs(deliveries, "final_offset", jobs.select("job_id", "next_offset"), gate).drop("next_offset")
 
 
+def with_waiting_jobs(records: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Add ``waiting_jobs``: how many of ``jobs`` have yet to read each record."""
+    checkpoints = jobs.selectExpr("next_offset as log_offset", "false as is_record")
+    events = records.selectExpr("*", "true as is_record").unionByName(checkpoints, allowMissingColumns=True)
+    counted = scan(events, "log_offset", "is_record", waiting_jobs=sum_before("int(not is_record)"))
+    return counted.where("is_record").drop("is_record")
+
+
 def restart_verdicts(
     jobs: DataFrame, manifest: DataFrame, table: Table, source: Source, oldest_offset: int
 ) -> DataFrame:

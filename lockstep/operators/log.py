@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lockstep.errors import HistoryLost
 from lockstep.functions.envelope import may_hold_barrier
 from lockstep.functions.rows import row_rule, typed_row
-from lockstep.model import MIN_KEY, Fault, Job, Table
+from lockstep.model import MAX_READ_BYTES, MIN_KEY, Fault, Job, Table
 from lockstep.operators.changes import MARKER_COLUMNS, between
 from lockstep.operators.envelopes import decode_envelopes, explode_envelopes
 from lockstep.operators.ordered import with_rank
@@ -49,15 +49,17 @@ class DecodedLog:
     parsed: DataFrame
 
     @classmethod
-    def decode(cls, records: DataFrame, start: int | None = None, end: int | None = None) -> DecodedLog:
+    def decode(
+        cls, records: DataFrame, start: int | None = None, end: int | None = None, max_bytes: int = MAX_READ_BYTES
+    ) -> DecodedLog:
         """Parse what is needed to read the offsets from ``start`` to below ``end``."""
         needed = between(records, MIN_KEY if start is None else run_start(records, start), end)
-        return cls(stage(explode_envelopes(decode_envelopes(needed))))
+        return cls(stage(explode_envelopes(decode_envelopes(needed, max_bytes))))
 
     @classmethod
-    def decode_headers(cls, records: DataFrame) -> DecodedLog:
+    def decode_headers(cls, records: DataFrame, max_bytes: int = MAX_READ_BYTES) -> DecodedLog:
         """Validate the records but keep no changes, for views of whole transactions."""
-        return cls(stage(decode_envelopes(records).selectExpr("* except (changes)", "0 as position")))
+        return cls(stage(decode_envelopes(records, max_bytes).selectExpr("* except (changes)", "0 as position")))
 
     @property
     def envelopes(self) -> DataFrame:
@@ -126,8 +128,9 @@ class DecodedLog:
 class ChangeLog:
     """The retained records, of which jobs that work between barriers parse only what they need."""
 
-    def __init__(self, records: DataFrame):
+    def __init__(self, records: DataFrame, max_record_bytes: int = MAX_READ_BYTES):
         self.records = records
+        self.max_record_bytes = max_record_bytes
         self._decoded: dict[tuple[int | None, int | None], DecodedLog] = {}
         self._lock = Lock()
 
@@ -144,7 +147,7 @@ class ChangeLog:
                 starts_in_time = low is None or (start is not None and low <= start)
                 if starts_in_time and (high is None or (end is not None and end <= high)):
                     return decoded
-            decoded = self._decoded[start, end] = DecodedLog.decode(self.records, start, end)
+            decoded = self._decoded[start, end] = DecodedLog.decode(self.records, start, end, self.max_record_bytes)
             return decoded
 
     @cached_property
@@ -156,7 +159,8 @@ class ChangeLog:
         """
         is_barrier = "marker_kind = 'barrier'"
         if not reads_little(self.records):
-            found = DecodedLog.decode(self.records.where(may_hold_barrier("record_value"))).parsed.where(is_barrier)
+            suspects = self.records.where(may_hold_barrier("record_value"))
+            found = DecodedLog.decode(suspects, max_bytes=self.max_record_bytes).parsed.where(is_barrier)
             if found.where(f"not {IS_WHOLE}").isEmpty():
                 return found.withColumnRenamed("position", "seq")
         return self.covering().raw_changes.where(is_barrier)

@@ -6,11 +6,13 @@ chunk keeps the attempt that finished it; the others come again under the next a
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.functions.rules import matches
-from lockstep.model import MIN_KEY
+from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.operators.chunks import RANGE
 from lockstep.operators.ordered import Blocks, first_after, last_before, scan
 from lockstep.operators.skew import per_job
@@ -62,14 +64,35 @@ def range_states(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy("job_id", *RANGE).agg(F.expr(f"bool_or({COMPLETED}) as done"))
 
 
-def frontier_of(chunks: DataFrame) -> int:
-    """The largest key of the leading completed ranges in the manifest of one job."""
-    ranges = range_states(chunks)
-    blocker, highest = ranges.selectExpr(f"min({_POSITION}) filter (where not done)", "max(chunk_max)").first()
-    if blocker is not None:
-        leading = f"{_POSITION} < (bigint({blocker.chunk_min}), bigint({blocker.chunk_max}))"
-        highest = chunks.where(leading).selectExpr("max(chunk_max)").first()[0]
-    return MIN_KEY if highest is None else highest
+@dataclass(frozen=True)
+class KeyFrontier:
+    """``through`` is the largest key of the leading completed ranges in the manifest of one job.
+
+    All ranges that start before ``resume_at`` are done, and none that starts after ``reach``. So
+    moving the frontier takes a look only at the chunks that are being worked on.
+    """
+
+    through: int = MIN_KEY
+    resume_at: int = MIN_KEY
+    reach: int = MAX_KEY
+
+    def in_play(self, newest: int) -> str:
+        """SQL for the ranges that can move the frontier, once some that start up to ``newest`` have finished."""
+        return f"chunk_min between {self.resume_at} and {max(self.reach, newest)}"
+
+    def advance(self, chunks: DataFrame, newest: int = MIN_KEY) -> KeyFrontier:
+        chunks = chunks.where(self.in_play(newest))
+        ends = (f"min({_POSITION}) filter (where not done)", "max(chunk_min) filter (where done)", "max(chunk_max)")
+        blocker, reach, through = range_states(chunks).selectExpr(*ends).first()
+        if blocker is not None:
+            leading = f"{_POSITION} < (bigint({blocker.chunk_min}), bigint({blocker.chunk_max}))"
+            through = chunks.where(leading).selectExpr("max(chunk_max)").first()[0]
+        reach = self.resume_at if reach is None else reach
+        return KeyFrontier(
+            self.through if through is None else max(through, self.through),
+            reach if blocker is None else blocker.chunk_min,
+            reach,
+        )
 
 
 def completed_frontier(manifest: DataFrame, jobs: DataFrame) -> DataFrame:

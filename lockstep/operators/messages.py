@@ -12,9 +12,8 @@ from pyspark.sql.types import LongType
 
 from lockstep.functions.canonical import parse_text
 from lockstep.functions.cells import HAS_FULL_OLD_IMAGE, IMAGE, cell_text, is_readable, text_bytes
-from lockstep.functions.envelope import MAX_WRITE_BYTES
 from lockstep.functions.rules import first_rule
-from lockstep.model import Field, Table
+from lockstep.model import MAX_WRITE_BYTES, Field, Table
 from lockstep.operators.ordered import Blocks, first_after, last_before, scan, sum_before
 
 MAX_TRANSACTION_ROWS = 1_000_000

@@ -16,30 +16,31 @@ from lockstep.operators.ordered import first_after, scan, sum_before
 from lockstep.workspace import rows_per_block, stage
 
 
-def pack(changes: DataFrame, transaction: str) -> DataFrame:
+def pack(changes: DataFrame, transaction: str, max_count: int = 2**30) -> DataFrame:
     """Add ``fragment_index``, counting from 0 in each transaction.
 
     ``changes`` has ``seq`` (0, 1, 2, ... per transaction), ``total_count``, a positive
-    ``size_bytes`` and the transaction's ``budget``, which no single change may exceed.
+    ``size_bytes`` and the transaction's ``budget``. A fragment holds at most ``max_count`` changes,
+    and a change that exceeds the budget gets one of its own.
     """
-    sizes = changes.select(transaction, "seq", "total_count", "size_bytes", "budget")
+    sizes = changes.selectExpr(transaction, "seq", "total_count", "least(size_bytes, budget) as size_bytes", "budget")
     is_long = f"total_count > {rows_per_block(changes.sparkSession)}"
-    spans = _cut_by_folding(sizes.where(f"not {is_long}"), transaction)
+    spans = _cut_by_folding(sizes.where(f"not {is_long}"), transaction, max_count)
     if sizes.where(is_long).count():
-        spans = spans.unionByName(_cut_by_doubling(sizes.where(is_long), transaction))
+        spans = spans.unionByName(_cut_by_doubling(sizes.where(is_long), transaction, max_count))
     placed = spans.where("fragment_index > 0").selectExpr(
         transaction, "fragment_index", "explode(sequence(seq, last_seq)) as seq"
     )
     return changes.join(stage(placed), [transaction, "seq"], "left").fillna(0, ["fragment_index"])
 
 
-def _cut_by_folding(sizes: DataFrame, transaction: str) -> DataFrame:
+def _cut_by_folding(sizes: DataFrame, transaction: str, max_count: int) -> DataFrame:
     """Each fragment's first and last ``seq``, for transactions whose sizes fit in one row."""
-    starts = """aggregate(
+    starts = f"""aggregate(
         sort_array(changes),
         struct(0L as used, array(0) as starts),
         (open, change) -> if(
-            open.used + change.size_bytes <= budget,
+            open.used + change.size_bytes <= budget and change.seq - element_at(open.starts, -1) < {max_count},
             struct(open.used + change.size_bytes as used, open.starts as starts),
             struct(bigint(change.size_bytes) as used, array_append(open.starts, change.seq) as starts)),
         packed -> packed.starts)"""
@@ -47,7 +48,7 @@ def _cut_by_folding(sizes: DataFrame, transaction: str) -> DataFrame:
         sizes.where("total_count > 1")
         .groupBy(transaction, "total_count", "budget")
         .agg(F.expr("collect_list(struct(seq, size_bytes)) as changes"), F.expr("sum(size_bytes) as total"))
-        .where("total > budget")
+        .where(f"total > budget or total_count > {max_count}")
         .selectExpr(transaction, "total_count", f"{starts} as starts")
         .selectExpr("*", "posexplode_outer(starts) as (fragment_index, seq)")
         .selectExpr(
@@ -59,17 +60,17 @@ def _cut_by_folding(sizes: DataFrame, transaction: str) -> DataFrame:
     )
 
 
-def _cut_by_doubling(sizes: DataFrame, transaction: str) -> DataFrame:
-    """The same for transactions of any length. Two neighbouring fragments always exceed the budget."""
-    bounds = sizes.groupBy(transaction).agg(F.expr("2 * sum(size_bytes) div min(budget) as cuts"))
-    most_cuts = bounds.selectExpr("max(cuts)").first()[0]
-    hops = _first_hops(sizes, transaction)
+def _cut_by_doubling(sizes: DataFrame, transaction: str, max_count: int) -> DataFrame:
+    """The same for transactions of any length. Two neighbouring fragments always exceed a limit."""
+    cuts = F.expr(f"2 * sum(size_bytes) div min(budget) + count(*) div {max_count} as cuts")
+    most_cuts = sizes.groupBy(transaction).agg(cuts).selectExpr("max(cuts)").first()[0]
+    hops = _first_hops(sizes, transaction, max_count)
     for doubling in range(most_cuts.bit_length()):
         hops = _double(stage(hops), transaction, stride=2**doubling)
     return hops.where("fragment_index is not null").select(transaction, "fragment_index", "seq", "last_seq")
 
 
-def _first_hops(sizes: DataFrame, transaction: str) -> DataFrame:
+def _first_hops(sizes: DataFrame, transaction: str, max_count: int) -> DataFrame:
     """For each change, the first later one that a fragment starting here has no room for."""
     laid_out = scan(sizes, "seq", within=[transaction], start=sum_before("size_bytes"))
     marks = laid_out.selectExpr(
@@ -79,11 +80,12 @@ def _first_hops(sizes: DataFrame, transaction: str) -> DataFrame:
         "stack(2, start + size_bytes, false, start + budget, true) as (byte, is_limit)",
     )
     limits = scan(stage(marks), "byte", "is_limit", within=[transaction], hop=first_after("if(is_limit, null, seq)"))
+    hop = f"least(hop, if(total_count - seq > {max_count}, seq + {max_count}, null))"
     return limits.where("is_limit").selectExpr(
         transaction,
         "seq",
-        "hop",
-        "coalesce(hop, total_count) - 1 as last_seq",
+        f"{hop} as hop",
+        f"coalesce({hop}, total_count) - 1 as last_seq",
         "if(seq = 0, 0, null) as fragment_index",
     )
 

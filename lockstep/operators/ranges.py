@@ -7,42 +7,48 @@ overlap, nest, be inverted or span all 64 bits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.operators.ordered import BLOCK, Blocks, scan, sum_before
 
-# Every range start opens a new segment, so a range covers a run of consecutive segments.
-_SEGMENT = f"sum(_opens) over (partition by {BLOCK} order by _at) as _segment"
-
 
-def join_ranges(points: DataFrame, point: str, ranges: DataFrame, low: str, high: str) -> DataFrame:
-    """One row per point and distinct range that holds it, with the columns of both.
+def join_ranges(
+    points: DataFrame, point: str, ranges: DataFrame, low: str, high: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per point and distinct range that holds it and agrees on ``within``, with the columns of both.
 
+    A *segment* is a run of points that no range end interrupts. Each range is joined to the segments
+    that it covers, and none of those is empty, so no step has more rows than the input or the result.
     Points of equal value meet in one task, so aggregate a hot value before joining it.
     """
     ranges = ranges.where(f"{low} <= {high}")
-    located = points.selectExpr(f"{point} as _at", "0 as _opens", "struct(*) as _point")
+    others = ", ".join(f"`{column}`" for column in points.columns if column not in within)
+    located = points.selectExpr(*within, f"{point} as _at", "0 as _side", f"struct({others}) as _point")
     blocks = Blocks.of(located.select("_at").union(ranges.select(low)), "_at")
     pieces = blocks.assign(blocks.assign(ranges, low, "_first"), high, "_last").selectExpr(
-        f"struct({', '.join(ranges.columns)}) as _range", f"explode(sequence(_first, _last)) as {BLOCK}"
+        *within, f"struct({', '.join(ranges.columns)}) as _range", f"explode(sequence(_first, _last)) as {BLOCK}"
     )
+    ends = pieces.selectExpr("*", f"stack(2, _range.{low}, -1, _range.{high}, 1) as (_at, _side)")
 
-    covered = (
-        pieces.selectExpr("*", f"stack(2, _range.{low}, 1, _range.{high}, 0) as (_at, _opens)")
-        .selectExpr(BLOCK, "_range", _SEGMENT)
-        .groupBy(BLOCK, "_range")
-        .agg(F.expr("sequence(min(_segment), max(_segment)) as _segments"))
-        .selectExpr(BLOCK, "_range", "explode(_segments) as _segment")
-    )
-    starts = pieces.selectExpr(BLOCK, f"_range.{low} as _at", "1 as _opens")
-    placed = (
+    group = [*within, BLOCK]
+    along = f"over (partition by {', '.join(group)} order by _at, _side)"
+    events = (
         blocks.assign(located, "_at")
-        .unionByName(starts, allowMissingColumns=True)
-        .selectExpr("*", _SEGMENT)
-        .where("_opens = 0 and _segment > 0")
+        .unionByName(ends, allowMissingColumns=True)
+        .selectExpr("*", f"_side = 0 and lag(_side, 1, 0) {along} != 0 as _opens")
+        .selectExpr("*", f"count_if(_opens) {along} as _segment")
+    )
+    covered = (
+        events.where("_side != 0")
+        .groupBy(*group, "_range")
+        .agg(F.expr("min(_segment) as _before"), F.expr("max(_segment) as _last"))
+        .where("_last > _before")
+        .selectExpr(*group, "_range", "explode(sequence(_before + 1, _last)) as _segment")
     )
-    return placed.join(covered, [BLOCK, "_segment"]).where(f"_at <= _range.{high}").select("_range.*", "_point.*")
+    return events.where("_side = 0").drop("_range").join(covered, [*group, "_segment"]).select("_range.*", "_point.*")
 
 
 def sum_over_ranges(

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from lockstep.operators.manifests import COMPLETED
 from lockstep.operators.windows import IN_RANGE, WINDOW
 
-# How many of a job's latest chunks a size suggestion looks at, and how many it needs.
-_RECENT_CHUNKS = 32
-_WARM_UP_CHUNKS = 3
-
 
 def timed_chunks(manifest: DataFrame, scans: DataFrame) -> DataFrame:
     """The completed, non-empty chunks with their ``row_count`` and the ``seconds`` they took."""
@@ -55,18 +51,26 @@ class ScanCost:
         return F.lit(self.per_chunk).cast("double") + F.lit(self.per_row).cast("double") * row_count
 
 
-def suggest_chunk_rows(examples: DataFrame, target_seconds: float, smallest: int, largest: int) -> DataFrame:
-    """Per job, the chunk size that would bring its latest ``timed_chunks`` to ``target_seconds``.
+def suggest_chunk_rows(
+    examples: DataFrame,
+    target_seconds: float,
+    smallest: int,
+    largest: int,
+    recent_chunks: int | None = None,
+    warm_up_chunks: int = 1,
+) -> DataFrame:
+    """Per job, the chunk size that would bring its ``timed_chunks`` to ``target_seconds``.
 
-    The median of recent chunks follows the current load and ignores outliers. To keep the size
-    from swinging, it stays put until a few chunks are timed and at most halves or doubles.
+    It goes by medians, which ignore outliers, and at most halves or doubles. By default every chunk
+    counts. Set ``recent_chunks`` to follow the current load with only so many of the latest, and
+    ``warm_up_chunks`` to leave the size alone until that many are timed.
     """
-    recency = "row_number() over (partition by job_id order by finished_at desc, attempt, chunk_min, chunk_max)"
-    factor = f"if(chunks < {_WARM_UP_CHUNKS}, 1, least(2, greatest(0.5, double({target_seconds}) / median_seconds)))"
+    if recent_chunks is not None:
+        recency = "row_number() over (partition by job_id order by finished_at desc, attempt, chunk_min, chunk_max)"
+        examples = examples.selectExpr("*", f"{recency} as recency").where(f"recency <= {recent_chunks}")
+    factor = f"if(chunks < {warm_up_chunks}, 1, least(2, greatest(0.5, double({target_seconds}) / median_seconds)))"
     return (
-        examples.selectExpr("*", f"{recency} as recency")
-        .where(f"recency <= {_RECENT_CHUNKS}")
-        .groupBy("job_id")
+        examples.groupBy("job_id")
         .agg(
             F.expr("count(*) as chunks"),
             F.expr("median(row_count) as median_rows"),

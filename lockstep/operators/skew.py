@@ -16,13 +16,14 @@ _SMALLEST_SHARE = 0.0001
 _CONTROL_TABLE_BYTES = 1 << 20
 
 
-def partial_sketches(frame: DataFrame, sketch: str) -> DataFrame:
-    """At most ``MERGE_WAYS`` rows of ``sketch`` and ``rows`` that together cover ``frame``.
+def partial_sketches(frame: DataFrame, sketch: str, **more: str) -> DataFrame:
+    """At most ``MERGE_WAYS`` rows of ``sketch``, ``rows`` and ``more`` aggregates that together cover ``frame``.
 
     Each merges the sketches of its share of the input tasks, so that no task has to read them all.
     """
     ways = frame.withColumn("_way", F.spark_partition_id() % MERGE_WAYS)
-    return ways.groupBy("_way").agg(F.expr(f"{sketch} as sketch"), F.expr("count(*) as rows"))
+    aggregates = {"sketch": sketch, "rows": "count(*)", **more}
+    return ways.groupBy("_way").agg(*(F.expr(f"{value} as {name}") for name, value in aggregates.items()))
 
 
 def hot_values(frame: DataFrame, value: str, share: float = HOT_SHARE) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_rule
-from lockstep.model import MAX_KEY
+from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.operators.changes import (
     IS_ROW_CHANGE,
     LOG_ORDER,
@@ -25,11 +25,12 @@ from lockstep.operators.changes import (
 from lockstep.operators.ordered import Running, first_after, last_before, scan, sum_before
 from lockstep.operators.ranges import join_ranges
 from lockstep.operators.skew import salted_join
-from lockstep.workspace import stage
+from lockstep.workspace import measured, stage
 
 WINDOW = ["job_id", "attempt", "chunk_min", "chunk_max"]
 SPAN = ["low_offset", "high_offset"]
 IN_RANGE = "key between chunk_min and chunk_max"
+_PERIOD = ["scale", "period"]
 _WRITE_OFFSET = "if(side = 0, log_offset, null)"
 
 
@@ -86,13 +87,36 @@ def _at_high(scanned: DataFrame) -> DataFrame:
     return scanned.distinct().selectExpr("*", "high_offset as log_offset", "1 as side")
 
 
+def keys_near_windows(writes: DataFrame, windows: DataFrame, last_write: int) -> DataFrame:
+    """Pair each window with the keys of its range that were written at about its time.
+
+    A window falls into at most two *periods* of the log whose length is the power of four just above
+    its own. It meets only the keys written in those periods, however many windows cover the same keys.
+    """
+    end = f"greatest(least(high_offset, {last_write}), low_offset)"
+    scale = f"int(least(length(bin(coalesce(try_subtract({end}, low_offset), {MAX_KEY}))) + 1, 62) div 2 * 2)"
+    placed, scales = measured(
+        windows.selectExpr(*WINDOW, *SPAN, f"{scale} as scale").selectExpr(
+            "*", f"explode(sequence(shiftright(low_offset, scale), shiftright({end}, scale))) as period"
+        ),
+        "bit_or(shiftleft(1L, scale))",
+    )
+    used = ", ".join(str(scale) for scale in range(63) if (scales or 1) >> scale & 1)
+    keys = (
+        writes.selectExpr("key", "log_offset", f"explode(array({used})) as scale")
+        .selectExpr("key", "scale", "shiftright(log_offset, scale) as period")
+        .distinct()
+        .join(placed, _PERIOD, "left_semi")
+    )
+    return join_ranges(stage(keys), "key", placed, "chunk_min", "chunk_max", _PERIOD).drop(*_PERIOD).distinct()
+
+
 def touched_keys(changes: DataFrame, windows: DataFrame) -> DataFrame:
     """Per window, the keys of its range that changed while it was open, scanned or not."""
-    keys = stage(changes.where(IS_ROW_CHANGE).select("key").distinct())
-    ends = join_ranges(keys, "key", windows.select(*WINDOW, *SPAN), "chunk_min", "chunk_max").selectExpr(
+    writes, last_write = measured(distinct_row_changes(changes).groupBy("key", "log_offset").count(), "max(log_offset)")
+    ends = stage(keys_near_windows(writes, windows, MIN_KEY if last_write is None else last_write)).selectExpr(
         *WINDOW, "key", f"stack(2, low_offset, -1, coalesce(high_offset, {MAX_KEY}), 1) as (log_offset, side)"
     )
-    writes = distinct_row_changes(changes).groupBy("key", "log_offset").count()
     return (
         _probe(changes, writes, ends, earlier=sum_before("count"), next_write=first_after(_WRITE_OFFSET))
         .groupBy(*WINDOW, "key")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.errors import SourceChanged
-from lockstep.model import Fault, Source, Table
+from lockstep.model import MAX_WRITE_BYTES, Fault, Source, Table
 from lockstep.operators.envelopes import encode_messages, pack_records
 from lockstep.operators.messages import MAX_TRANSACTION_ROWS, descriptions_in_force, inspect_messages
 from lockstep.sources.versions import Version
-from lockstep.workspace import stage
+from lockstep.workspace import measured
 
 logger = logging.getLogger(__name__)
 
@@ -36,19 +36,30 @@ class CapturedLog(Version):
 
 
 def capture(
-    messages: DataFrame, table: Table, source: Source, log_folder: str, max_rows: int = MAX_TRANSACTION_ROWS
+    messages: DataFrame,
+    table: Table,
+    source: Source,
+    log_folder: str,
+    max_rows: int = MAX_TRANSACTION_ROWS,
+    max_record_bytes: int = MAX_WRITE_BYTES,
 ) -> CapturedLog:
     """Append every transaction that commits before the first fault to the log in ``log_folder``.
 
     Messages that an earlier run has handled are skipped, so ``messages`` may be the whole stream
-    again or only what is new.
+    again or only what is new. A row too large for a usual record gets one of its own, of at most
+    ``max_record_bytes``. With ``ANY_ROW_BYTES`` no row is refused, but readers need the same limit.
     """
     log = CapturedLog.latest(messages.sparkSession, log_folder)
-    return extend_log(log, messages, table, source, max_rows).publish()
+    return extend_log(log, messages, table, source, max_rows, max_record_bytes).publish()
 
 
 def extend_log(
-    log: CapturedLog, messages: DataFrame, table: Table, source: Source, max_rows: int = MAX_TRANSACTION_ROWS
+    log: CapturedLog,
+    messages: DataFrame,
+    table: Table,
+    source: Source,
+    max_rows: int = MAX_TRANSACTION_ROWS,
+    max_record_bytes: int = MAX_WRITE_BYTES,
 ) -> CapturedLog:
     """The unpublished state of ``log`` after ``messages``."""
     identity = {**asdict(source), "schema_id": table.fingerprint}
@@ -58,9 +69,13 @@ def extend_log(
     if handled is not None:
         messages = log.read("carried").unionByName(messages.where(f"msg_no > {handled}"))
 
-    encoded = stage(encode_messages(inspect_messages(messages, table, max_rows), table, source))
-    found = encoded.where("fault is not null").selectExpr("min(struct(msg_no, fault))").first()[0]
-    fault = found and Fault(*found)
+    fault_at = "if(fault is null, null, msg_no)"
+    encoded, position, rule = measured(
+        encode_messages(inspect_messages(messages, table, max_rows), table, source, max_record_bytes),
+        f"min({fault_at})",
+        f"min_by(fault, {fault_at})",
+    )
+    fault = rule and Fault(position, rule)
     log = log.note(identity=identity).with_fault(fault)
     if fault:
         logger.warning("capture of %s stopped: %s", table.name, fault)

@@ -1,9 +1,7 @@
-"""A replica as a series of versions, one at each barrier, and totals that audit them."""
+"""A replica as a series of plain tables, one at each barrier, and totals that audit them."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,114 +12,95 @@ from lockstep.operators.changes import (
     between,
     find_repeats,
     keep_new,
+    keyed,
     last_changes,
     new_transactions,
     transactions,
 )
-from lockstep.operators.ordered import scan, sum_before
+from lockstep.plans.replicate import seen_transactions
 from lockstep.sources.replica import Replica
-from lockstep.workspace import small_table, stage
-
-# How many versions share one pass over the changes, and so how many gates are fetched at a time.
-VERSIONS_PER_PASS = 64
+from lockstep.sources.versions import PARTS, SPLIT, VERSIONS
+from lockstep.workspace import empty, stage
 
-# Versions are published here far more often than they are read, so edits may pile up for longer.
-_COMPACT_AFTER = 512
+# How many versions share one pass over the rows, and so how many gates are fetched at a time.
+VERSIONS_PER_PASS = 32
 
 _SUM = "decimal(38, 0)"
+_NAMED_PARTS = "struct<parts: array<struct<prefix: string, first: bigint, last: bigint>>>"
+_VERSION_FILE = f"""number bigint, tables struct<rows: {_NAMED_PARTS}, ledger: {_NAMED_PARTS}>,
+    facts struct<unfolded: bigint, job: struct<next_offset: bigint, last_lsn: string>>"""
 
 
 def publish_at_barriers(replica: Replica, changes: DataFrame, versions_per_pass: int = VERSIONS_PER_PASS) -> Replica:
     """Apply the archive ``changes``, publishing a version at each barrier gate and at its end.
 
-    Each version holds exactly the changes below its offset, so a restart goes on from the last.
+    Each version is a table of its own that holds exactly the changes below its offset, so a restart
+    goes on from the last.
     """
-    replica, start = replica.publish(), replica.job.next_offset
-    delivered = stage(transactions(changes).where(f"last_offset >= {start}"))
-    repeats = find_repeats(delivered, replica.ledger, start)
-    fresh, entries = keep_new(changes, repeats), new_transactions(delivered, repeats)
+    replica, ahead = replica.fold().publish(), between(changes, replica.job.next_offset, None)
+    delivered = stage(transactions(ahead))
+    repeats = find_repeats(delivered, seen_transactions(replica, changes))
+    fresh, entries = keep_new(ahead, repeats), new_transactions(delivered, repeats)
     gates = stage(barriers(changes).select("gate").union(delivered.selectExpr("max(last_offset) + 1")).distinct())
-    while ahead := gates.where(f"gate > {replica.job.next_offset}").orderBy("gate").take(versions_per_pass):
-        replica = _publish_pass(replica, fresh, entries, [row.gate for row in ahead])
+    while coming := gates.where(f"gate > {replica.job.next_offset}").orderBy("gate").take(versions_per_pass):
+        replica = _publish_pass(replica, fresh, entries, [row.gate for row in coming])
     return replica
 
 
 def _publish_pass(replica: Replica, changes: DataFrame, entries: DataFrame, gates: list[int]) -> Replica:
-    step = F.expr(f"bigint({first_bound('log_offset', [gate - 1 for gate in gates], start=replica.step + 1)})")
+    version = F.expr(first_bound("log_offset", [gate - 1 for gate in gates]))
     changes, entries = (
-        between(logged, replica.job.next_offset, gates[-1]).withColumn("step", step) for logged in (changes, entries)
+        between(logged, replica.job.next_offset, gates[-1]).withColumn("version", version)
+        for logged in (changes, entries)
     )
-    edits = replica.write_split("edits", last_changes(changes, "step").select("key", "op", "row", "step"), "step")
-    ledgers = replica.write_split("ledger", entries.select(*replica.ledger.columns), "step")
-    last_lsns = dict(changes.groupBy("step").agg(F.expr(f"max_by(lsn, {LOG_ORDER})")).collect())
-
-    for gate in gates:
-        replica = replica.next_step()
-        if replica.step in edits:
-            replica = replica.with_edits(edits[replica.step])
-        if replica.step in ledgers:
-            replica = replica.append(ledger=ledgers[replica.step]).with_job(last_lsn=last_lsns[replica.step])
-        replica = replica.with_job(next_offset=gate).publish(compact_after=_COMPACT_AFTER)
+    tables = replica.write_split("rows", _rows_of_versions(replica, changes, len(gates)))
+    ledgers = replica.write_split("ledger", entries.select(*replica.ledger.columns, F.col("version").alias(SPLIT)))
+    last_lsns = dict(changes.groupBy("version").agg(F.expr(f"max_by(lsn, {LOG_ORDER})")).collect())
+    for number, gate in enumerate(gates):
+        moved = replica.next_step().with_job(next_offset=gate, last_lsn=last_lsns.get(number, replica.job.last_lsn))
+        replica = moved.replace(rows=tables[number]).append(ledger=ledgers[number]).publish()
     return replica
 
 
+def _rows_of_versions(replica: Replica, changes: DataFrame, count: int) -> DataFrame:
+    """Each row once for every one of ``count`` versions in which it stands."""
+    edits = stage(last_changes(changes, "version"))
+    first_edits = edits.groupBy("key").agg(F.expr("min(version) as until"))
+    stored = keyed(replica.rows, replica.table).join(first_edits, "key", "left")
+    stored = stored.selectExpr("row", "0 as version", "until")
+    written = edits.selectExpr("*", "lead(version) over (partition by key order by version) as until")
+    spans = stored.union(written.where("op != 'delete'").select(*stored.columns)).fillna(count, ["until"])
+    return spans.where("version < until").select("row.*", F.expr("explode(sequence(version, until - 1))").alias(SPLIT))
+
+
 def summarize_versions(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Read back each checkpoint in ``path`` with its row and ledger counts and its ``column`` total.
+    """Each version in ``path`` that is a plain table, with its row and ledger counts and its ``column`` total.
 
-    Versions that share a base table are summed from one reading of it, plus what each step
-    changed, instead of one reading each.
+    Spark reads the version files and all the rows that they name, so the figures are those of what was written.
     """
-    checkpoints, series = {}, []
-    for version in Replica.history(spark, path):
-        if series and _extends(version, series[-1]):
-            series.pop()
-        series.append(version)
-        found = {
-            "version": version.number,
-            "series": len(series),
-            "step": version.step,
-            "last_lsn": version.job.last_lsn,
-        }
-        checkpoints.setdefault(version.job.next_offset, found)
-    versions = small_table(
-        spark,
-        [{"next_offset": offset, **found} for offset, found in checkpoints.items()],
-        "version bigint, series int, step bigint, next_offset bigint, last_lsn string",
-    )
-    steps = (_step_totals(last, column).withColumn("series", F.lit(number)) for number, last in enumerate(series, 1))
-    events = stage(versions.unionByName(reduce(DataFrame.union, steps), allowMissingColumns=True))
-    totals = {name: sum_before(f"{name}_change") for name in ("row_count", "total", "ledger_count")}
+    replica = Replica.open(spark, path)
+    files = spark.read.schema(_VERSION_FILE).json(f"{replica.folder.path}/{VERSIONS}/*.json")
+    versions = files.where("facts.unfolded = 0").selectExpr("number as version", "facts.job.*", "tables.*")
+    rows = _totals(replica, versions, "rows", row_count="1", total=f"cast(`{column}` as {_SUM})")
+    ledgers = _totals(replica, versions, "ledger", ledger_count="1")
     return (
-        scan(events, "step", "version", within=["series"], **totals)
-        .where("version is not null")
-        .select("version", "next_offset", *totals, "last_lsn")
+        versions.join(rows, "version", "left")
+        .join(ledgers, "version", "left")
+        .select("version", "next_offset", "row_count", "total", "ledger_count", "last_lsn")
+        .fillna(0)
     )
 
 
-def _extends(later: Replica, earlier: Replica) -> bool:
-    """Whether ``later`` only appends edits to ``earlier``, so that its files hold both versions."""
-    before, after = earlier.tables["edits"].paths, later.tables["edits"].paths
-    return later.tables["rows"].paths == earlier.tables["rows"].paths and after[: len(before)] == before
-
-
-def _step_totals(replica: Replica, column: str) -> DataFrame:
-    """By how much each step changed the totals. Only edited keys are shuffled, once per unfolded step."""
-
-    def states(rows: DataFrame, key: str, step: str, present: str, value: str) -> DataFrame:
-        total = f"cast(if({present}, coalesce({value}, 0), 0) as {_SUM})"
-        return rows.selectExpr(f"{key} as key", f"{step} as step", f"int({present}) as rows", f"{total} as total")
-
-    base = states(replica.read("rows"), f"`{replica.table.key}`", "0L", "true", f"`{column}`")
-    edits = states(replica.read("edits"), "key", "step", "op != 'delete'", f"row.`{column}`")
-    changes = (f"{name} - lag({name}, 1, 0) over (partition by key order by step)" for name in ("rows", "total"))
-    edited = base.join(edits, "key", "left_semi").union(edits).selectExpr("step", *changes).where("step > 0")
-    rows = base.drop("key").union(edited)
-    return (
-        rows.unionByName(replica.ledger.selectExpr("step", "1 as entries"), allowMissingColumns=True)
-        .groupBy("step")
-        .agg(
-            F.expr("sum(rows) as row_count_change"),
-            F.expr("sum(total) as total_change"),
-            F.expr("sum(entries) as ledger_count_change"),
-        )
+def _totals(replica: Replica, versions: DataFrame, name: str, **measures: str) -> DataFrame:
+    """For each version, the sums of ``measures`` over the parts of its table ``name``."""
+    schema = replica.tables[name].schema
+    rows = empty(replica.spark, schema).withColumn("_part", F.lit(""))
+    if any(entry.startswith(f"{name}-") for entry in replica.folder.names(PARTS)):
+        reader = replica.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(f"{replica.folder.path}/{PARTS}/{name}-*")
+        rows = rows.withColumn("_part", F.regexp_extract("_metadata.file_path", f".*/({PARTS}/.*)/", 1))
+    sums = rows.groupBy("_part").agg(*(F.expr(f"sum({value}) as {total}") for total, value in measures.items()))
+    named = versions.selectExpr("version", f"inline({name}.parts)").selectExpr(
+        "version", "explode(transform(sequence(first, last), number -> prefix || number)) as _part"
     )
+    return named.join(sums, "_part").groupBy("version").agg(*(F.sum(total).alias(total) for total in measures))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import replace
 
@@ -9,20 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.errors import NotReady
-from lockstep.model import Job, Source, Table
+from lockstep.model import MAX_READ_BYTES, Job, Table
 from lockstep.operators.changes import barriers, between, keyed
 from lockstep.operators.chunks import CHUNK_ROWS, RANGE
 from lockstep.operators.log import ChangeLog, first_offset, require_history
 from lockstep.operators.manifests import COMPLETED
 from lockstep.operators.ranges import join_ranges
 from lockstep.operators.windows import WINDOW
-from lockstep.plans.backfill import begin_next_attempt, merge_scans
+from lockstep.plans.backfill import complete_chunks, merge_windows
 from lockstep.plans.planning import plan_backfill
+from lockstep.plans.restart import begin_next_attempt
 from lockstep.sources.live import LiveSource
 from lockstep.sources.replica import Replica
 from lockstep.workspace import scratch_scope, stage
 
-CHUNKS_PER_WAVE = 1_024
+# A manifest is copied in about so many waves, each of at least and at most so many chunks.
+_WAVES = 256
+_SMALLEST_WAVE, _LARGEST_WAVE = 1_024, 65_536
 _POLL_SECONDS = 1.0
 
 
@@ -32,29 +36,32 @@ def backfill_live(
     source: LiveSource,
     destination: str,
     chunk_rows: int = CHUNK_ROWS,
-    chunks_per_wave: int = CHUNKS_PER_WAVE,
+    chunks_per_wave: int | None = None,
     timeout: float = 300.0,
 ) -> Replica:
     """Copy a table without pausing its writers, one published wave of chunks at a time.
 
-    A restart keeps the completed chunks and scans the others again under a new attempt.
-    ``timeout`` is how many seconds a barrier may take to reach the log.
+    A restart keeps the completed chunks and scans the others again under a new attempt. Waves
+    grow with the manifest unless ``chunks_per_wave`` is given. ``timeout`` is
+    how many seconds a barrier may take to reach the log.
     """
     records = source.records()
     replica = Replica.latest(records.sparkSession, destination)
     if replica.number and (replica.job.job_id, replica.table) == (job.job_id, table):
-        replica = begin_next_attempt(replica, Source(job.system_id, job.generation), first_offset(records)).publish()
+        replica = begin_next_attempt(replica, first_offset(records), job.system_id, table).publish()
     else:
         # The keys are read only once the log is proven to hold every later change.
         log_end = records.selectExpr("coalesce(max(log_offset), 0)").first()[0]
-        _, gate = await_barrier(source, source.barrier(job), log_end, timeout)
+        _, gate = await_barrier(source, source.barrier(job), log_end, timeout, job.max_record_bytes)
         replica = plan_backfill(replace(job, next_offset=gate), table, stage(source.keys()), destination, chunk_rows)
 
-    while not (unfinished := replica.chunks.where(f"not {COMPLETED}")).isEmpty():
+    remaining = replica.chunks.where(f"not {COMPLETED}").count()
+    size = chunks_per_wave or min(max(math.ceil(remaining / _WAVES), _SMALLEST_WAVE), _LARGEST_WAVE)
+    for _ in range(0, remaining, size):
         with scratch_scope(replica.spark):
-            wave = stage(unfinished.select(*WINDOW).orderBy(*RANGE).limit(chunks_per_wave))
+            wave = stage(replica.chunks.where(f"not {COMPLETED}").select(*WINDOW).orderBy(*RANGE).limit(size))
             replica = _copy_wave(replica, source, wave, timeout)
-    return replica
+    return replica.fold().publish()
 
 
 def _copy_wave(replica: Replica, source: LiveSource, wave: DataFrame, timeout: float) -> Replica:
@@ -62,19 +69,24 @@ def _copy_wave(replica: Replica, source: LiveSource, wave: DataFrame, timeout: f
     # Spark is lazy and retries tasks, so the rows must be on disk before the windows close.
     rows = stage(keyed(source.scan(wave), replica.table))
     source.mark(replica.job, "high", wave)
-    log, _ = await_barrier(source, source.barrier(replica.job), replica.job.next_offset, timeout)
-    require_history(replica.job, first_offset(source.records()))
-    replica = merge_scans(replica, log.covering(), join_ranges(rows, "key", wave, *RANGE), wave).publish()
-    if not replica.chunks.where(f"not {COMPLETED}").join(wave, WINDOW, "left_semi").isEmpty():
-        raise NotReady(f"job {replica.job.job_id} could not close its windows: {replica.fault or 'faulty markers'}")
+    job = replica.job
+    log, _ = await_barrier(source, source.barrier(job), job.next_offset, timeout, job.max_record_bytes)
+    require_history(job, first_offset(source.records()))
+    replica, outcomes = merge_windows(replica, log.covering(), join_ranges(rows, "key", wave, *RANGE), wave)
+    newest, unfinished = outcomes.selectExpr("max(chunk_min)", f"count_if(not {COMPLETED})").first()
+    replica = complete_chunks(replica, outcomes.where(COMPLETED), newest).publish()
+    if unfinished:
+        raise NotReady(f"job {job.job_id} could not close its windows: {replica.fault or 'faulty markers'}")
     return replica
 
 
-def await_barrier(source: LiveSource, marker_id: str, start: int, timeout: float) -> tuple[ChangeLog, int]:
+def await_barrier(
+    source: LiveSource, marker_id: str, start: int, timeout: float, max_record_bytes: int = MAX_READ_BYTES
+) -> tuple[ChangeLog, int]:
     """Wait until capture has logged a barrier. Gives the log from ``start`` on and the barrier's gate."""
     deadline = time.monotonic() + timeout
     while True:
-        log = ChangeLog(between(source.records(), start, None))
+        log = ChangeLog(between(source.records(), start, None), max_record_bytes)
         if found := barriers(log.barrier_markers).where(F.col("marker_id") == marker_id).select("gate").collect():
             return log, found[0].gate
         if time.monotonic() >= deadline:

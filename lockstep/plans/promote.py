@@ -18,7 +18,7 @@ from lockstep.model import MIN_KEY
 from lockstep.operators.changes import changed_keys, fence_gates
 from lockstep.operators.compare import align_keys, differences
 from lockstep.operators.log import ChangeLog
-from lockstep.plans.replicate import apply_changes, read_until_fault
+from lockstep.plans.replicate import apply_log
 from lockstep.plans.verify import held_at, read_to_gates, require_serving
 from lockstep.sources.replica import Replica
 from lockstep.workspace import concurrently, stage
@@ -65,7 +65,21 @@ def converge(first: Replica, second: Replica, log: ChangeLog) -> tuple[Replica,
     """Publish two replicas of one log at the later of their checkpoints."""
     gate = max(first.job.next_offset, second.job.next_offset)
     changes = read_to_gates([first, second], log, gate)
-    return tuple(concurrently(first.spark, lambda replica: held_at(replica, changes, gate).publish(), [first, second]))
+    return tuple(concurrently(first.spark, lambda job: held_at(job, changes, gate).fold().publish(), [first, second]))
+
+
+def require_promotable(serving: Replica, candidate: Replica) -> None:
+    """Refuse unless these are two active, backfilled jobs of one source."""
+    _require_two_jobs(serving, candidate)
+    require_serving(serving)
+    require_serving(candidate)
+    if serving.job.identity != candidate.job.identity:
+        raise NotReady("the jobs pin different sources")
+
+
+def _require_two_jobs(serving: Replica, candidate: Replica) -> None:
+    if serving.folder.path == candidate.folder.path:
+        raise NotReady(f"job {serving.job.job_id} cannot replace itself")
 
 
 def promote(
@@ -73,11 +87,8 @@ def promote(
 ) -> Promotion:
     """Swap ``candidate`` in if both jobs are fit and it equals the source; else change nothing."""
     try:
-        if not _recorded(serving, candidate):
-            require_serving(serving)
-            require_serving(candidate)
-            if serving.job.identity != candidate.job.identity:
-                raise NotReady("the jobs pin different sources")
+        if not recorded(serving, candidate):
+            require_promotable(serving, candidate)
         return _cut_over(serving, candidate, log, fences, max_delta_keys)[1]
     except (NotReady, HistoryLost) as refusal:
         logger.warning("job %s cannot be promoted: %s", candidate.job.job_id, refusal)
@@ -89,28 +100,44 @@ def resync(serving: Replica, candidate: Replica, log: ChangeLog, fences: Fences)
 
     There is no limit on changed keys, and the comparison alone decides whether it is fit.
     """
+    _require_two_jobs(serving, candidate)
     to_the_end = log.covering(min(serving.job.next_offset, candidate.job.next_offset))
     serving, promotion = _cut_over(serving, candidate, log, fences, max_delta_keys=None)
-    return apply_changes(*read_until_fault(serving, to_the_end)).publish(), promotion
+    return apply_log(serving, to_the_end).fold().publish(), promotion
 
 
-def _recorded(serving: Replica, candidate: Replica) -> Promotion | None:
-    stored = serving.facts.get("promotions", {}).get(candidate.job.job_id)
+def recorded(serving: Replica, candidate: Replica) -> Promotion | None:
+    """The record of this very candidate's promotion. It goes by folder, because rebuilds reuse job names."""
+    stored = serving.facts.get("promotions", {}).get(candidate.folder.path)
     return stored and Promotion(**stored)
 
 
+def swapped(serving: Replica, candidate: Replica, promotion: Promotion) -> Replica:
+    """The unpublished state of the serving job with the candidate's rows and the record of the swap."""
+    records = {**serving.facts.get("promotions", {}), candidate.folder.path: asdict(promotion)}
+    return serving.swap_in(candidate).note(promotions=records)
+
+
+def outcome_of(full_diffs: int, delta_keys: int, delta_diffs: int, max_delta_keys: int | None) -> str:
+    if full_diffs:
+        return "full_mismatch"
+    if max_delta_keys is not None and delta_keys > max_delta_keys:
+        return "too_many_keys"
+    return "delta_mismatch" if delta_diffs else "promoted"
+
+
 def _cut_over(
     serving: Replica, candidate: Replica, log: ChangeLog, fences: Fences, max_delta_keys: int | None
 ) -> tuple[Replica, Promotion]:
-    promotion = _recorded(serving, candidate)
+    promotion = recorded(serving, candidate)
     if promotion is None:
         changes = read_to_gates([serving, candidate], log, *fences.gates)
         validated, promotion = _validate(candidate, changes, fences, max_delta_keys)
         if promotion.outcome != "promoted":
             logger.warning("promotion refused: %s", promotion)
             return serving, promotion
-        records = {**serving.facts.get("promotions", {}), promotion.candidate: asdict(promotion)}
-        serving = held_at(serving, changes, fences.promotion_gate).swap_in(validated).note(promotions=records).publish()
+        retiring = held_at(serving, changes, fences.promotion_gate).fold()
+        serving = swapped(retiring, validated.fold(), promotion).publish()
     # The swap above is the commit point. If the run dies before this line, a retry finishes it.
     candidate.with_job(active=False).publish()
     return serving, promotion
@@ -129,11 +156,5 @@ def _validate(
         lambda counts: counts.first(),
         [compared.selectExpr("count(*)"), rechecked.selectExpr("count(*)", "count(kind)")],
     )
-
-    if full_diffs:
-        outcome = "full_mismatch"
-    elif max_delta_keys is not None and delta_keys > max_delta_keys:
-        outcome = "too_many_keys"
-    else:
-        outcome = "delta_mismatch" if delta_diffs else "promoted"
+    outcome = outcome_of(full_diffs, delta_keys, delta_diffs, max_delta_keys)
     return at_promotion, Promotion(candidate.job.job_id, *fences.gates, full_diffs, delta_keys, delta_diffs, outcome)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.model import Job, Source, Table
+from lockstep.errors import StaleWriter
+from lockstep.model import ANY_ROW_BYTES, Job, Source, Table
 from lockstep.operators.changes import (
+    TRANSACTION,
     between,
     find_repeats,
     flag_new,
@@ -21,64 +24,103 @@ from lockstep.operators.log import DecodedLog, first_faults, first_offset, requi
 from lockstep.plans.capture import CapturedLog, capture
 from lockstep.sources.jdbc import Database, RelationalReplica
 from lockstep.sources.replica import Replica
-from lockstep.workspace import stage
+from lockstep.sources.versions import Parts
+from lockstep.workspace import measured, stage
 
 logger = logging.getLogger(__name__)
 
 
-def admit(replica: Replica, changes: DataFrame) -> tuple[Replica, DataFrame | None]:
+def admit(replica: Replica, changes: DataFrame, with_past: bool = True) -> tuple[Replica, DataFrame | None]:
     """Begin a step that moves ledger and checkpoint past ``changes``, and give those to apply.
 
     They are the first deliveries, from the checkpoint on, that the ledger does not hold. If
-    nothing lies beyond the checkpoint, the replica is unchanged and there are none.
+    nothing lies beyond the checkpoint, the replica is unchanged and there are none. Without
+    ``with_past``, the caller vouches that no change lies before the checkpoint.
     """
-    start = replica.job.next_offset
-    delivered = stage(transactions(changes).where(f"last_offset >= {start}"))
-    repeats = find_repeats(delivered, replica.ledger, start)
-    fresh = new_transactions(delivered, repeats)
-    last_offset, last_lsn = (
-        delivered.select("last_offset")
-        .unionByName(fresh.selectExpr("struct(log_offset, lsn) as applied"), allowMissingColumns=True)
-        .selectExpr("max(last_offset)", "max(applied).lsn")
-        .first()
-    )
+    ahead = between(changes, replica.job.next_offset, None)
+    delivered, last_offset = measured(transactions(ahead), "max(last_offset)")
     if last_offset is None:
         return replica, None
+    repeats = find_repeats(delivered, seen_transactions(replica, changes if with_past else None))
+    fresh, last_lsn = measured(new_transactions(delivered, repeats), "max_by(lsn, log_offset)")
     moved = replica.next_step().with_job(next_offset=last_offset + 1, last_lsn=last_lsn or replica.job.last_lsn)
-    return moved.with_ledger_entries(fresh), keep_new(between(changes, start, None), repeats)
+    return moved.with_ledger_entries(fresh), keep_new(ahead, repeats)
 
 
-def apply_changes(replica: Replica, changes: DataFrame) -> Replica:
+def seen_transactions(replica: Replica, archive: DataFrame | None = None) -> DataFrame | None:
+    """The transactions that a job must skip: its ledger, and those in ``archive`` before its checkpoint."""
+    if archive is None:
+        return replica.ledger if replica.holds("ledger") else None
+    past = archive.where(f"log_offset < {replica.job.next_offset}")
+    return replica.ledger.select(*TRANSACTION).union(past.select(*TRANSACTION))
+
+
+def apply_changes(replica: Replica, changes: DataFrame, with_past: bool = True) -> Replica:
     """The unpublished state of ``replica`` after decoded ``changes``, which may hold replays."""
-    replica, fresh = admit(replica, changes)
+    replica, fresh = admit(replica, changes, with_past)
     return replica if fresh is None else replica.with_edits(last_changes(fresh))
 
 
+def apply_log(replica: Replica, log: DecodedLog, check_replays: bool = True) -> Replica:
+    """The unpublished state of ``replica`` after ``log``, up to its first fault."""
+    return apply_changes(*read_until_fault(replica, log, check_replays), with_past=False)
+
+
 def read_until_fault(replica: Replica, log: DecodedLog, check_replays: bool = True) -> tuple[Replica, DataFrame]:
-    """Note the job's first fault in ``log``, and give the changes from its checkpoint up to there.
+    """Note the job's first fault in ``log``, and give the changes from its checkpoint up to there or its gate.
 
     Without ``check_replays``, a row that the table cannot hold is no fault in a transaction
     that would be skipped anyway.
     """
     job = replica.job
-    checked = changes = between(log.changes(replica.table), job.next_offset, None)
+    checked = changes = between(log.changes(replica.table), job.next_offset, job.gate)
     if not check_replays:
         repeats = find_repeats(stage(transactions(changes)), replica.ledger)
         checked = flag_new(changes, repeats).withColumn("rule", F.expr("if(is_new, rule, null)"))
-    [fault] = first_faults(log.hazards(checked), [job])
+    [fault] = first_faults(between(log.hazards(checked), job.next_offset, job.gate), [job])
     if fault:
         logger.warning("job %s stopped: %s", job.job_id, fault)
     return replica.with_fault(fault), between(changes, job.next_offset, fault and fault.position)
 
 
 def catch_up(replica: Replica, records: DataFrame, gate: int | None = None, check_replays: bool = True) -> Replica:
-    """Apply the raw log from the checkpoint up to ``gate`` or the first fault, and publish.
+    """Apply the raw log from the checkpoint up to a gate or the first fault, and publish the new table.
+
+    It stops at ``gate`` or at the job's own, whichever comes first. Only the records from the
+    checkpoint on are parsed. The fault, if any, is in ``Replica.fault``.
+    """
+    job = replica.job
+    replica.require_active()
+    require_history(job, first_offset(records))
+    end = min((limit for limit in (gate, job.gate) if limit is not None), default=None)
+    log = DecodedLog.decode(records, job.next_offset, end, job.max_record_bytes)
+    return apply_log(replica, log, check_replays).fold().publish()
+
+
+def fold_stream(replica: Replica) -> Replica:
+    """Write what a stream has appended to a published replica as one plain table and one ledger.
 
-    Only the records from the checkpoint on are parsed. The fault, if any, is in ``Replica.fault``.
+    This is upkeep for the owner to schedule, and makes reading cheaper. A running ``Apply`` need not
+    stop: whatever it appends meanwhile stays on top of the new tables.
     """
-    require_history(replica.job, first_offset(records))
-    log = DecodedLog.decode(records, replica.job.next_offset, gate)
-    return apply_changes(*read_until_fault(replica, log, check_replays)).publish()
+    before, steps = replica.tables, replica.facts["unfolded"]
+    if not steps:
+        return replica
+    rows, ledger = replica.write(rows=replica.fold().rows, ledger=replica.ledger.orderBy(*TRANSACTION))
+
+    def swap(latest: Replica) -> Replica:
+        added = {}
+        for name in ("rows", "edits", "ledger"):
+            folded, now = before[name].paths, latest.tables[name].paths
+            if now[: len(folded)] != folded:
+                raise StaleWriter(f"another job has replaced the {name} of {latest.folder.path}")
+            added[name] = Parts(before[name].schema, now[len(folded) :])
+        if added["rows"].paths:
+            raise StaleWriter(f"another job has written the rows of {latest.folder.path}")
+        latest = latest.replace(rows=rows, edits=added["edits"], ledger=ledger + added["ledger"])
+        return latest.note(unfolded=latest.facts["unfolded"] - steps)
+
+    return replica.update(swap)
 
 
 def replicate(
@@ -87,10 +129,12 @@ def replicate(
     """Capture ``messages`` into ``destination/log`` and apply that to ``destination/replica``.
 
     ``initial_rows`` is the source table just before the first message. The log's ``fault`` names
-    a message that stopped capture, and the replica's a row that does not convert exactly.
+    a message that stopped capture, and the replica's a row that does not convert exactly. The
+    log passes through no broker, so its records may be as large as any row needs.
     """
-    log = capture(messages, table, source, f"{destination}/log")
-    replica = Replica.adopt(f"{destination}/replica", table, Job.fresh(table.name, table, source), initial_rows)
+    log = capture(messages, table, source, f"{destination}/log", max_record_bytes=ANY_ROW_BYTES)
+    job = replace(Job.fresh(table.name, table, source), max_record_bytes=ANY_ROW_BYTES)
+    replica = Replica.adopt(f"{destination}/replica", table, job, initial_rows)
     return log, catch_up(replica, log.records, check_replays=False)
 
 

@@ -45,21 +45,25 @@ class Verification:
 
 def require_serving(replica: Replica) -> None:
     """Refuse a job whose table is not meant to be complete."""
-    if not replica.job.active:
-        raise NotReady(f"job {replica.job.job_id} is inactive")
+    replica.require_active()
     if not is_backfilled(replica):
         raise NotReady(f"job {replica.job.job_id} has not finished its backfill")
 
 
-def read_to_gates(replicas: Sequence[Replica], log: ChangeLog, *gates: int | None) -> DataFrame:
-    """The changes that take the jobs through each of ``gates`` in turn. Refuses if one cannot get there."""
+def require_before_gates(replicas: Sequence[Replica], log: ChangeLog, *gates: int | None) -> None:
+    """Refuse unless the log reaches back to each job's checkpoint, and ``gates`` follow it in order."""
     if None in gates:
         raise NotReady("the log lacks a barrier")
-    jobs = [replica.job for replica in replicas]
-    for job in jobs:
+    for job in (replica.job for replica in replicas):
         require_history(job, log.oldest_offset)
         if [job.next_offset, *gates] != sorted([job.next_offset, *gates]):
             raise NotReady(f"job {job.job_id} at {job.next_offset} cannot move forward through {gates}")
+
+
+def read_to_gates(replicas: Sequence[Replica], log: ChangeLog, *gates: int | None) -> DataFrame:
+    """The changes that take the jobs through each of ``gates`` in turn. Refuses if one cannot get there."""
+    require_before_gates(replicas, log, *gates)
+    jobs = [replica.job for replica in replicas]
     start = min(job.next_offset for job in jobs)
     decoded = log.covering(start, gates[-1])
     changes = between(decoded.changes(replicas[0].table), start, gates[-1])
@@ -73,7 +77,8 @@ def held_at(replica: Replica, changes: DataFrame, gate: int) -> Replica:
     """The unpublished state of a job that has applied exactly the ``changes`` below ``gate``."""
     if replica.job.next_offset >= gate:
         return replica
-    moved, fresh = admit(replica, between(changes, replica.job.next_offset, gate))
+    moved, fresh = admit(replica, between(changes, replica.job.next_offset, gate), with_past=False)
+    moved = moved.with_job(next_offset=gate)
     return moved if fresh is None else moved.with_edits(stage(last_changes(fresh)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.cells import IMAGE, text_bytes
-from lockstep.functions.envelope import MAX_WRITE_BYTES
+from lockstep.model import MAX_WRITE_BYTES
 from lockstep.operators import canonical, messages
 from lockstep.operators.log import DecodedLog
 from lockstep.operators.ordered import with_rank

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from logging import getLogger
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.model import MAX_WRITE_BYTES
 from lockstep.operators import envelopes
 from lockstep.operators.changes import barriers, between, fence_gates
-from lockstep.operators.fleet import readable_jobs, slice_deliveries
+from lockstep.operators.fleet import readable_jobs, slice_deliveries, with_waiting_jobs
 from lockstep.operators.log import ChangeLog, DecodedLog, first_offset, foreign_deliveries, in_batches, require_history
+from lockstep.plans import retention
 from lockstep.queries.warehouse import ACCOUNTS, CAPTURE_SOURCE, Warehouse, empty_if_refused
+from lockstep.sources import schemas
 from lockstep.sources.versions import Version
 from lockstep.workspace import write_table
 
+logger = getLogger(__name__)
+
 RECORDS_PER_BATCH = 100
 CHANGES_PER_RECORD = 1_000
 
@@ -41,6 +48,9 @@ def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     records = envelopes.encode_changes(tables.archive, ACCOUNTS, CAPTURE_SOURCE.system_id, CHANGES_PER_RECORD)
     log = Version.latest(spark, tables.output("log")).append(records=records).publish()
+    sizes = log.read("records").selectExpr("log_offset", "record_key", "octet_length(record_value) as value_bytes")
+    if count := write_table(sizes.where(f"value_bytes > {MAX_WRITE_BYTES}"), tables.output("oversized")).count():
+        logger.warning("%d records hold a single change and still exceed %d bytes", count, MAX_WRITE_BYTES)
     return log.read("records").withColumnRenamed("log_offset", "new_offset")
 
 
@@ -96,3 +106,12 @@ def slice_log(spark: SparkSession, data_dir: str) -> DataFrame:
     [gate] = fence_gates(log.barrier_markers, "promotion")
     deliveries = log.covering(end=gate).deliveries.select("final_offset", "first_offset", "lsn", "change_count")
     return slice_deliveries(deliveries, readable_jobs(tables.jobs, log.oldest_offset), gate)
+
+
+def trim_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log without the records that no active job needs, and count the jobs that wait for each of the rest."""
+    tables = Warehouse(spark, data_dir)
+    records = tables.read("log_records", f"{schemas.RECORDS}, appended_at timestamp")
+    trimmed = retention.trim_log(ChangeLog(records), tables.jobs, tables.output("log"))
+    kept = trimmed.records.selectExpr("* except (record_value)", "bigint(octet_length(record_value)) as value_bytes")
+    return with_waiting_jobs(kept, trimmed.read("holding_jobs"))

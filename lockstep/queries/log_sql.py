@@ -142,16 +142,23 @@ GROUP BY batch_no"""
 
 # The spelling of the JSON is left open, so this has all columns of the records but their value.
 REPUBLISHED_HEADERS = """
-WITH numbered AS (
-    SELECT *, ((row_number() OVER (tx ORDER BY seq) - 1) // 1000)::INT AS fragment_index,
-           (count(*) OVER tx)::INT AS total_count
+WITH RECURSIVE transactions AS (
+    SELECT log_offset, generation, lsn, xid, count(*)::INT AS total_count,
+           list(400 + 6 * strlen(concat(generation, lsn, op, owner, marker_id, marker_kind, job_id, attempt))
+                ORDER BY seq) AS sizes
     FROM (SELECT DISTINCT * FROM account_changes
           WHERE marker_kind IS NOT NULL OR id IS NOT NULL AND op IN ('insert', 'update', 'delete'))
-    WINDOW tx AS (PARTITION BY log_offset, generation, lsn, xid))
+    GROUP BY log_offset, generation, lsn, xid),
+placed AS (
+    SELECT *, 1 AS place, 0 AS fragment_index, 1 AS held, sizes[1]::BIGINT AS used FROM transactions
+    UNION ALL
+    SELECT log_offset, generation, lsn, xid, total_count, sizes, place + 1, fragment_index + is_full::INT,
+           if(is_full, 0, held) + 1, if(is_full, 0, used) + sizes[place + 1]
+    FROM (SELECT *, held = 1000 OR used + sizes[place + 1] > 921600 AS is_full FROM placed WHERE place < total_count))
 SELECT row_number() OVER (ORDER BY log_offset, generation, lsn, xid, fragment_index) - 1 AS new_offset,
        'source-1:' || generation || ':' || lsn AS record_key, fragment_index, count(*)::INT AS change_count,
-       total_count, (fragment_index + 1) * 1000 >= total_count AS is_final
-FROM numbered GROUP BY log_offset, generation, lsn, xid, fragment_index, total_count"""
+       total_count, max(place) = total_count AS is_final
+FROM placed GROUP BY log_offset, generation, lsn, xid, fragment_index, total_count"""
 
 ENVELOPE_VERDICTS = f"""WITH {_ENVELOPES}
 SELECT a.log_offset, a.verdict, b.version::INT AS version, b.system_id, b.generation, b.lsn, b.xid,
@@ -196,3 +203,10 @@ DELIVERIES_PER_JOB = f"""WITH RECURSIVE {DELIVERED_CHANGES}
 SELECT job_id, final_offset, first_offset, lsn, change_count
 FROM gates, sync_jobs j JOIN deliveries ON final_offset >= j.next_offset
 WHERE j.active AND j.next_offset >= log_start AND (final_offset >= promotion_gate) IS NOT TRUE"""
+
+RETAINED_RECORDS = f"""WITH RECURSIVE {DELIVERED_CHANGES},
+holding AS (SELECT next_offset FROM sync_jobs, gates WHERE active AND next_offset >= log_start),
+cut AS (SELECT max(first_offset) AS cut FROM deliveries WHERE final_offset < (SELECT min(next_offset) FROM holding))
+SELECT log_offset, record_key, appended_at, strlen(record_value) AS value_bytes,
+       (SELECT count(*) FROM holding WHERE next_offset <= log_offset) AS waiting_jobs
+FROM log_records, cut WHERE (log_offset < cut) IS NOT TRUE"""

@@ -1,8 +1,9 @@
 """The results of ``replicas`` in plain SQL for DuckDB, and the steps that other modules' SQL shares."""
 
 from lockstep.queries.changes_sql import CHUNK, CLEAN_ARCHIVE, SCAN_WINDOWS
-from lockstep.queries.chunks_sql import LOWEST
+from lockstep.queries.chunks_sql import DISCOVERED_CHUNKS, FOLLOWING_ATTEMPT, LOWEST
 from lockstep.queries.log_sql import APPLIED_CHANGES, DELIVERED_CHANGES, READ_CHANGES
+from lockstep.queries.warehouse import ACCOUNTS, ACCOUNTS_SOURCE
 
 # The rows left by a table ``versions``, in which stored rows have no offset.
 LATEST_ROWS = """
@@ -47,10 +48,8 @@ RESUMED_RELOAD = f"""WITH RECURSIVE {APPLIED_CHANGES},
 clean AS (FROM applied WHERE reader = 'reload'), {SCAN_WINDOWS},
 job AS (SELECT sync_jobs.* FROM sync_jobs, gates WHERE job_id = 'reload' AND next_offset >= log_start),
 redone AS (
-    SELECT job_id, chunk_min, chunk_max,
-           regexp_replace(job.attempt, '[0-9]+$', '')
-               || (try_cast(regexp_extract(job.attempt, '[0-9]+$') AS HUGEINT) + 1) AS attempt
-    FROM job JOIN job_chunks USING (job_id, attempt) WHERE status <> 'completed'),
+    SELECT job_id, chunk_min, chunk_max, {FOLLOWING_ATTEMPT} AS attempt
+    FROM job j JOIN job_chunks USING (job_id, attempt) WHERE status <> 'completed'),
 versions AS (
     FROM (
         SELECT id, owner, balance_cents, op, log_offset, seq FROM writes
@@ -58,9 +57,53 @@ versions AS (
         SELECT id, owner, balance_cents, 'insert', high_offset, 0 FROM survivors SEMI JOIN redone USING ({CHUNK})
         UNION ALL
         SELECT id, owner, balance_cents, 'insert', NULL, NULL FROM replica_rows WHERE job_id = 'reload')
-    WHERE EXISTS (FROM job))
+    WHERE EXISTS (FROM job) AND NOT EXISTS (FROM redone WHERE attempt IS NULL))
 {LATEST_ROWS}"""
 
+RESTARTED_JOBS = f"""WITH RECURSIVE {APPLIED_CHANGES},
+stored AS (SELECT {CHUNK} FROM sync_jobs JOIN job_chunks USING (job_id, attempt) WHERE status <> 'completed'),
+todo AS (FROM stored UNION SELECT {CHUNK} FROM ({DISCOVERED_CHUNKS})),
+judged AS (
+    SELECT *, if(job_id IN (SELECT job_id FROM todo), {FOLLOWING_ATTEMPT}, attempt) AS new_attempt,
+           CASE WHEN schema_id <> '{ACCOUNTS.fingerprint}' THEN 'schema_drift'
+                WHEN system_id <> '{ACCOUNTS_SOURCE.system_id}' THEN 'source_changed'
+                WHEN NOT active THEN 'inactive'
+                WHEN next_offset < log_start THEN 'history_lost'
+                WHEN job_id NOT IN (SELECT job_id FROM todo) AND NOT EXISTS (
+                    FROM job_chunks c WHERE c.job_id = j.job_id AND status = 'completed' AND chunk_max >= upper_bound)
+                    THEN 'short_manifest'
+                WHEN job_id IN (SELECT job_id FROM todo) AND {FOLLOWING_ATTEMPT} IS NULL THEN 'bad_attempt'
+                ELSE 'restarted' END AS outcome
+    FROM sync_jobs j, gates),
+restarted AS (SELECT job_id AS reader, new_attempt FROM judged WHERE outcome = 'restarted'),
+closed AS (
+    SELECT reader, chunk_min, chunk_max, min(log_offset) AS low_offset, max(log_offset) AS high_offset
+    FROM applied a JOIN restarted USING (reader) SEMI JOIN todo USING (job_id, chunk_min, chunk_max)
+    WHERE marker_kind <> 'barrier' AND job_id = reader AND a.attempt = new_attempt
+    GROUP BY reader, chunk_min, chunk_max HAVING list(marker_kind ORDER BY log_offset, seq) = ['low', 'high']),
+held AS (
+    FROM (
+        SELECT reader AS job_id, id, balance_cents, op, log_offset, seq
+        FROM applied SEMI JOIN restarted USING (reader) WHERE id IS NOT NULL
+        UNION ALL
+        SELECT job_id, id, balance_cents, 'insert', high_offset, 0
+        FROM closed w JOIN restarted USING (reader) JOIN scanned_rows s USING (chunk_min, chunk_max)
+        WHERE job_id = reader AND attempt = new_attempt AND id BETWEEN chunk_min AND chunk_max AND NOT EXISTS (
+            FROM applied a WHERE a.reader = w.reader AND a.id = s.id AND log_offset BETWEEN low_offset AND high_offset)
+        UNION ALL
+        SELECT job_id, id, balance_cents, 'insert', NULL, NULL FROM replica_rows)
+    QUALIFY row_number() OVER (PARTITION BY job_id, id ORDER BY log_offset DESC NULLS LAST, seq DESC) = 1
+        AND op <> 'delete')
+SELECT job_id, outcome, if(outcome = 'restarted', new_attempt, attempt) AS attempt,
+       if(outcome = 'restarted',
+          (SELECT count(*) FROM todo WHERE job_id = j.job_id) - (SELECT count(*) FROM closed WHERE reader = j.job_id),
+          (SELECT count(*) FROM stored WHERE job_id = j.job_id)) AS unfinished,
+       coalesce((SELECT max(log_offset) + 1 FROM read SEMI JOIN restarted USING (reader) WHERE reader = j.job_id),
+                next_offset) AS next_offset,
+       (SELECT count(*) FROM held WHERE job_id = j.job_id) AS row_count,
+       (SELECT coalesce(sum(balance_cents), 0)::DECIMAL(38, 0) FROM held WHERE job_id = j.job_id) AS balance_sum
+FROM judged j"""
+
 CAUGHT_UP_LIVE = f"""WITH RECURSIVE {APPLIED_CHANGES},
 wanted AS (
     SELECT job_id AS label, job_id, NULL::BIGINT AS gate FROM sync_jobs, gates

@@ -104,7 +104,17 @@ def fit_scan_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out.withColumn("predicted_seconds", cost.seconds(F.col("row_count")))
 
 
-def suggest_chunk_sizes(spark: SparkSession, data_dir: str, target_seconds: float = 1.0) -> DataFrame:
-    """The rows per chunk at which each job's scans would take about ``target_seconds``."""
+def suggest_chunk_sizes(
+    spark: SparkSession,
+    data_dir: str,
+    target_seconds: float = 1.0,
+    recent_chunks: int | None = None,
+    warm_up_chunks: int = 1,
+) -> DataFrame:
+    """The rows per chunk at which each job's scans would take about ``target_seconds``.
+
+    Every timed chunk counts, unless ``recent_chunks`` or ``warm_up_chunks`` say otherwise.
+    """
     tables = Warehouse(spark, data_dir)
-    return suggest_chunk_rows(timed_chunks(tables.manifests, tables.scans), target_seconds, 1, MAX_SCAN_ROWS)
+    examples = timed_chunks(tables.manifests, tables.scans)
+    return suggest_chunk_rows(examples, target_seconds, 1, MAX_SCAN_ROWS, recent_chunks, warm_up_chunks)

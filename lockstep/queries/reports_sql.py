@@ -129,12 +129,10 @@ FROM job_chunks JOIN scanned_rows USING ({CHUNK})
 WHERE status = 'completed' AND updated_at > lease_start AND id BETWEEN chunk_min AND chunk_max GROUP BY ALL"""
 
 SUGGESTED_CHUNK_SIZES = f"""
-SELECT *, floor(least(1e6, greatest(1, median_rows * if(chunks < 3, 1, least(2, greatest(0.5, 1 / median_seconds))))))
-              ::BIGINT AS suggested_rows
+SELECT *, floor(least(1e6, greatest(1, median_rows * least(2, greatest(0.5, 1 / median_seconds)))))::BIGINT
+              AS suggested_rows
 FROM (SELECT job_id, count(*) AS chunks, median(row_count) AS median_rows, median(seconds) AS median_seconds
-      FROM (FROM ({TIMED_CHUNKS})
-            QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY updated_at DESC, {CHUNK}) <= 32)
-      GROUP BY job_id)"""
+      FROM ({TIMED_CHUNKS}) GROUP BY job_id)"""
 
 # Every delay that the latency percentiles are drawn from.
 APPLY_DELAYS = """

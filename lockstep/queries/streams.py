@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial, reduce
 from logging import getLogger
 
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.errors import HistoryLost
-from lockstep.model import MIN_KEY, Job
-from lockstep.operators.changes import barriers
+from lockstep.model import ANY_ROW_BYTES, MIN_KEY, Job
+from lockstep.operators.changes import barriers, between
 from lockstep.operators.log import ChangeLog, first_offset, require_history
+from lockstep.plans import gates, promote
 from lockstep.plans.capture import CapturedLog
+from lockstep.plans.verify import require_before_gates
 from lockstep.queries.warehouse import (
     ACCOUNT_COLUMNS,
     ACCOUNTS,
@@ -22,13 +25,14 @@ from lockstep.queries.warehouse import (
     WIDGETS,
     Warehouse,
     empty_if_refused,
+    with_account_totals,
 )
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
 from lockstep.streaming.backfill import Backfill, Frontier
 from lockstep.streaming.changes import Dedupe, MinuteCounters
 from lockstep.streaming.consumer import Consumer, State
-from lockstep.streaming.feeds import replay
+from lockstep.streaming.feeds import await_idle, follow_log, replay, slices
 from lockstep.streaming.log import Apply, Assemble, Capture
 from lockstep.workspace import empty
 
@@ -45,7 +49,8 @@ def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the messages of ``widgets`` continuously, and list the published transactions."""
     tables = Warehouse(spark, data_dir)
     log = CapturedLog.latest(spark, tables.output("log"))
-    return _run(tables, tables.messages, log, partial(Capture, table=WIDGETS, source=CAPTURE_SOURCE)).commits
+    capture = partial(Capture, table=WIDGETS, source=CAPTURE_SOURCE, max_record_bytes=ANY_ROW_BYTES)
+    return _run(tables, tables.messages, log, capture).commits
 
 
 def stream_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +86,9 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_if_refused(ACCOUNT_COLUMNS)
 def stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the replica of job ``live`` current from the raw log, until its first fault."""
+    """Switch job ``live`` on and keep its replica current from the raw log, until its first fault."""
     tables = Warehouse(spark, data_dir)
-    replica = tables.replica("live")
+    replica = tables.replica("live").with_job(active=True)
     require_history(replica.job, first_offset(tables.records))
     return _run(tables, tables.records, replica, Apply).rows
 
@@ -97,7 +102,8 @@ def stream_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     for replica in tables.known_replicas("live", "shadow"):
         try:
             require_history(replica.job, log.oldest_offset)
-            openers.append(lambda replica=replica: Apply(replica.reopened(), gate))
+            gated = replica.with_job(active=True, gate=gate)
+            openers.append(lambda gated=gated: Apply(gated.reopened()))
         except HistoryLost as refusal:
             logger.warning("one job is not fed: %s", refusal)
     held = [consumer.state for consumer in replay(tables.records, openers, tables.output("stream"))] if openers else []
@@ -108,6 +114,50 @@ def stream_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_STAGE_COLUMNS = "stage string, job_id string, next_offset bigint"
+
+
+@empty_if_refused(f"{_STAGE_COLUMNS}, row_count bigint, balance_sum decimal(38, 0), diffs bigint")
+def stream_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote ``shadow`` over ``live`` while both streams run, and report their tables at each gate and at the end.
+
+    The stored log is published again stretch by stretch, so that the streams follow it as it grows.
+    """
+    tables = Warehouse(spark, data_dir)
+    stored = [tables.replica(job_id, with_chunks=True) for job_id in ("live", "shadow")]
+    log = ChangeLog(tables.records)
+    fences = promote.Fences.find(log, tables.snapshot("validation"), tables.snapshot("promotion"))
+    promote.require_promotable(*stored)
+    require_before_gates(stored, log, *fences.gates)
+
+    growing = Version.latest(spark, tables.output("log"))
+    growing = growing.append(records=between(tables.records, MIN_KEY, fences.validation_gate - 1)).publish()
+    consumers = [Apply(replica.publish()) for replica in stored]
+    with ExitStack() as running:
+        queries = []
+        for consumer in consumers:
+            queries.append(follow_log(growing.folder.path, consumer, tables.output("stream"), every="0 seconds"))
+            running.callback(queries[-1].stop)
+
+        def wait() -> None:
+            for query, consumer in zip(queries, consumers):
+                await_idle(query, consumer)
+
+        wait()
+        gates.set_gate(stored, fences.validation_gate)
+        for stretch in slices(between(tables.records, fences.validation_gate - 1, None), "log_offset", 2):
+            growing = growing.append(records=stretch).publish()
+        _, holds = gates.cut_over(*stored, log, fences, wait=wait)
+        wait()
+
+    ends = [gates.Hold("end", replica, None) for replica in map(Replica.reopened, stored) if replica.job.active]
+    stages = [{**vars(hold.replica.job), "stage": hold.fence, "diffs": hold.diffs} for hold in holds + ends]
+    totals = with_account_totals(
+        spark, stages, f"{_STAGE_COLUMNS}, diffs bigint", [hold.replica.rows for hold in holds + ends]
+    )
+    return totals.selectExpr("* except (diffs)", "diffs")
+
+
 def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the backfill of job ``live`` again on the change stream, starting from an empty table."""
     tables = Warehouse(spark, data_dir)

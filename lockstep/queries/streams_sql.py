@@ -5,6 +5,8 @@ from lockstep.queries.changes_sql import CHUNK, CLEAN_ARCHIVE
 from lockstep.queries.chunks_sql import LOWEST
 from lockstep.queries.log_sql import APPLIED_CHANGES, DELIVERED_CHANGES
 from lockstep.queries.replicas_sql import LATEST_ROWS, TABLES_AT_GATES
+from lockstep.queries.reports_sql import BACKFILLED_JOBS
+from lockstep.queries.verification_sql import FENCED_TABLES
 
 PUBLISHED_TRANSACTIONS = f"""WITH {PUBLISHED_MESSAGES}
 SELECT commit_no, commit_lsn, xid,
@@ -68,3 +70,37 @@ moments AS (
 SELECT log_offset, count(*) FILTER (done) AS done_count,
        coalesce(max(chunk_max) FILTER (is_leading), {LOWEST}) AS completed_through
 FROM moments GROUP BY log_offset"""
+
+CUTOVER_STAGES = f"""WITH RECURSIVE {FENCED_TABLES}, {BACKFILLED_JOBS},
+fit AS (
+    SELECT stops.* FROM stops, gates
+    WHERE job_id IN ('live', 'shadow') AND active AND job_id IN (FROM backfilled)
+      AND next_offset BETWEEN log_start AND validation_gate AND validation_gate <= promotion_gate
+    QUALIFY count(*) OVER (PARTITION BY system_id, generation, schema_id) = 2),
+waits AS (
+    SELECT fence, job_id, label, gate, (SELECT count(*) FROM wrong WHERE label = w.label) AS diffs
+    FROM wanted w SEMI JOIN fit USING (job_id)
+    WHERE fence IS NOT NULL AND NOT EXISTS (FROM fit WHERE stop_offset < gate)),
+verdict AS (SELECT count(*) = 2 AS swapped FROM waits WHERE job_id = 'shadow' AND diffs = 0),
+last_rows AS (
+    FROM (
+        SELECT reader AS job_id, id, balance_cents, op, log_offset, seq FROM applied, gates, verdict
+        WHERE id IS NOT NULL AND NOT (swapped AND log_offset < promotion_gate)
+        UNION ALL
+        SELECT job_id, id, balance_cents, 'insert', NULL, NULL FROM replica_rows, verdict WHERE NOT swapped
+        UNION ALL
+        SELECT 'live', id, balance_cents, 'insert', NULL, NULL FROM tables, verdict
+        WHERE swapped AND label = 'shadow@promotion')
+    QUALIFY row_number() OVER (PARTITION BY job_id, id ORDER BY log_offset DESC NULLS LAST, seq DESC) = 1
+        AND op <> 'delete'),
+stages AS (
+    FROM waits
+    UNION ALL
+    SELECT 'end', job_id, job_id,
+           coalesce((SELECT max(log_offset) + 1 FROM read WHERE reader = fit.job_id), next_offset), NULL
+    FROM fit, verdict WHERE job_id = 'live' OR NOT swapped)
+SELECT fence AS stage, job_id, gate AS next_offset, count(id) AS row_count,
+       coalesce(sum(balance_cents), 0)::DECIMAL(38, 0) AS balance_sum, diffs
+FROM stages LEFT JOIN (
+    SELECT label, id, balance_cents FROM tables UNION ALL SELECT job_id, id, balance_cents FROM last_rows) USING (label)
+GROUP BY fence, job_id, gate, diffs"""

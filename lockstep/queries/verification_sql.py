@@ -28,7 +28,7 @@ delta AS (
     WHERE id IS NOT NULL AND log_offset >= validation_gate AND log_offset < promotion_gate GROUP BY id)"""
 
 # Both jobs at both fences, the ids that differ from the source there, and who can get that far.
-_FENCED = f"""{APPLIED_CHANGES}, {_DELTA},
+FENCED_TABLES = f"""{APPLIED_CHANGES}, {_DELTA},
 wanted AS (
     SELECT job_id || '@' || fence AS label, job_id, fence,
            if(fence = 'validation', validation_gate, promotion_gate) AS gate
@@ -108,7 +108,7 @@ FROM (FROM tables WHERE label = 'live') s FULL JOIN (FROM tables WHERE label = '
 WHERE {_ACCOUNT_KIND} IS NOT NULL
   AND (SELECT count(*) FROM wanted, gates WHERE next_offset >= log_start AND (stop_offset < gate) IS NOT TRUE) = 2"""
 
-PROMOTION_OUTCOMES = f"""WITH RECURSIVE {_FENCED}, {BACKFILLED_JOBS},
+PROMOTION_OUTCOMES = f"""WITH RECURSIVE {FENCED_TABLES}, {BACKFILLED_JOBS},
 counts AS (
     SELECT job_id AS candidate, (SELECT count(*) FROM wrong WHERE label = job_id || '@validation') AS full_diffs,
            (SELECT count(*) FROM delta) AS delta_keys,
@@ -121,7 +121,7 @@ SELECT candidate, validation_gate, promotion_gate, full_diffs, delta_keys, delta
             ELSE 'promoted' END AS outcome
 FROM (VALUES ('live'), ('shadow')) c(candidate) LEFT JOIN counts USING (candidate), gates"""
 
-RESYNCED_TABLES = f"""WITH RECURSIVE {_FENCED},
+RESYNCED_TABLES = f"""WITH RECURSIVE {FENCED_TABLES},
 later AS (
     SELECT applied.* FROM applied, gates WHERE reader = 'live' AND id IS NOT NULL AND log_offset >= promotion_gate
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY log_offset DESC, seq DESC) = 1),

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import wraps
+from functools import reduce, wraps
 from logging import getLogger
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from lockstep.model import Field, Job, Source, Table
 from lockstep.operators.changes import keyed
 from lockstep.sources import schemas
 from lockstep.sources.replica import Replica
-from lockstep.workspace import empty, new_folder
+from lockstep.workspace import empty, new_folder, small_table
 
 logger = getLogger(__name__)
 
@@ -151,6 +151,21 @@ class Warehouse:
         return found
 
 
+def with_account_totals(
+    spark: SparkSession, reports: Sequence[Mapping], columns: str, tables: Sequence[DataFrame]
+) -> DataFrame:
+    """A few ``reports``, each followed by the ``row_count`` and ``balance_sum`` of its table of accounts."""
+    lines = [{**report, "line": line} for line, report in enumerate(reports)]
+    numbered = small_table(spark, lines, f"{columns}, line int")
+    balances = (rows.select(F.lit(line), "balance_cents") for line, rows in enumerate(tables))
+    totals = (
+        reduce(DataFrame.union, balances, empty(spark, "line int, cents decimal(38, 0)"))
+        .groupBy("line")
+        .agg(F.expr("count(*) as row_count"), F.expr("sum(cents) as balance_sum"))
+    )
+    return numbered.join(totals, "line", "left").drop("line").fillna(0, ["row_count", "balance_sum"])
+
+
 def empty_if_refused(columns: str) -> Callable[[Query], Query]:
     """Make a query log the reason and return no rows when its job is missing or cannot run."""
 

@@ -57,7 +57,7 @@ class JdbcSource:
 
     def _insert_markers(self, job: Job, kind: str, ranges: Sequence[tuple[int, int]]) -> list[str]:
         ids = [f"{job.job_id}:{kind}:{uuid.uuid4().hex}" for _ in ranges]
-        insert = f'INSERT INTO "{MARKER_TABLE}" VALUES (?, ?, ?, ?, ?, ?, CURRENT_TIMESTAMP)'
+        insert = f'INSERT INTO "{self.table.namespace}"."{MARKER_TABLE}" VALUES (?, ?, ?, ?, ?, ?, CURRENT_TIMESTAMP)'
         with self.database.transaction() as transaction:
             for marker_id, (low, high) in zip(ids, ranges):
                 transaction.execute(insert, marker_id, job.job_id, job.attempt, kind, low, high)

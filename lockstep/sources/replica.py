@@ -9,27 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lockstep.errors import DestinationNotEmpty, NotReady, SchemaMismatch, StaleWriter
+from lockstep.errors import DestinationNotEmpty, Inactive, NotReady, SchemaMismatch, StaleWriter
 from lockstep.model import Job, Table
+from lockstep.operators.changes import TRANSACTION
 from lockstep.operators.compare import require_same_schema
 from lockstep.operators.merge import apply_edits
+from lockstep.operators.windows import WINDOW
 from lockstep.sources import schemas
-from lockstep.sources.versions import MAX_PARTS, PARTS, VERSIONS, Parts, Version
-from lockstep.workspace import input_bytes, stage
+from lockstep.sources.versions import PARTS, VERSIONS, Parts, Version
+from lockstep.workspace import stage
 
-LEDGER_SCHEMA = "generation string, lsn string, xid bigint, step bigint"
+LEDGER_SCHEMA = "generation string, lsn string, xid bigint"
 CHUNKS_SCHEMA = "job_id string, attempt string, chunk_min bigint, chunk_max bigint, status string"
 
-# The base table is written anew only when its edits have grown to this share of its size.
-_FOLD_AT_SHARE = 0.1
+# The tables in which a job of many steps notes its progress, instead of writing its manifest again.
+_STATUS_TABLES = {"open_chunks": "scanning", "finished_chunks": "completed"}
 
 
 class Replica(Version):
     """The state of one copy job.
 
-    Each *step* of the job appends only the keys it changed, so its cost follows the batch and not
-    the table. ``rows`` lays those edits over the base table. The fact ``unfolded`` counts the steps
-    whose edits are not yet part of it.
+    A batch job publishes the rows as a plain Parquet table. A stream cannot write the table anew
+    for each micro-batch, so each of its *steps* appends the keys that it changed, and ``rows`` lays
+    those edits over the table until the owner runs ``fold``. The fact ``unfolded`` counts such steps.
     """
 
     @classmethod
@@ -109,7 +111,16 @@ class Replica(Version):
 
     @property
     def chunks(self) -> DataFrame:
-        return self.read("chunks")
+        chunks = self.read("chunks")
+        for name, status in _STATUS_TABLES.items():
+            if self.holds(name):
+                noted = chunks.join(self.read(name).selectExpr(*WINDOW, f"'{status}' as noted"), WINDOW, "left")
+                chunks = noted.withColumn("status", F.coalesce("noted", "status")).drop("noted")
+        return chunks
+
+    def require_active(self) -> None:
+        if not self.job.active:
+            raise Inactive(f"job {self.job.job_id} is inactive")
 
     def _merged(self, base: str, edits: str, steps: int) -> DataFrame:
         rows = self.read(base)
@@ -130,14 +141,19 @@ class Replica(Version):
         """Begin a step. It may add one set of edits and any ledger entries."""
         return self.note(step=self.step + 1)
 
-    def with_edits(self, edits: DataFrame | Parts) -> Self:
-        """Apply at most one ``(key, op, row)`` per key. Written parts must carry the step already."""
-        if isinstance(edits, DataFrame):
-            edits = edits.selectExpr("key", "op", "row", f"{self.step}L as step")
+    def with_edits(self, edits: DataFrame) -> Self:
+        """Apply at most one ``(key, op, row)`` per key."""
+        edits = edits.selectExpr("key", "op", "row", f"{self.step}L as step")
         return self.append(edits=edits).note(unfolded=self.facts["unfolded"] + 1)
 
     def with_ledger_entries(self, entries: DataFrame) -> Self:
-        return self.append(ledger=entries.selectExpr("generation", "lsn", "xid", f"{self.step}L as step"))
+        """Append to the ledger. Its files are sorted, so that a lookup reads few of their pages."""
+        return self.append(ledger=entries.select(*TRANSACTION, "xid").sortWithinPartitions(*TRANSACTION))
+
+    def with_manifest(self, chunks: DataFrame | Parts) -> Self:
+        """Replace the whole manifest, and with it all notes of progress."""
+        cleared = {name: Parts(self.tables[name].schema) for name in _STATUS_TABLES if name in self.tables}
+        return self.replace(chunks=chunks, **cleared).note(frontier=None)
 
     def swap_in(self, other: Replica) -> Self:
         """Retire these rows and serve those of ``other``, whose files are shared and not copied."""
@@ -149,28 +165,12 @@ class Replica(Version):
         )
 
     def fold(self) -> Self:
-        """Merge the edits into the base table, so that readers need no join."""
-        edits, base = self._last_edits("edits", self.facts["unfolded"]), self.tables["rows"]
-        if base.paths or base.unwritten is not None:
-            # With the size of the edits known, Spark can spare the much larger base a shuffle.
+        """Make the rows one plain table, with all edits applied."""
+        if not self.facts["unfolded"]:
+            return self
+        edits = self._last_edits("edits", self.facts["unfolded"])
+        if self.holds("rows"):
+            # With the size of the edits known, Spark can spare the much larger table a shuffle.
             edits = stage(edits)
         rows = apply_edits(self.read("rows"), edits, self.table.key)
         return self.replace(rows=rows, edits=Parts(self.tables["edits"].schema)).note(unfolded=0)
-
-    def compact(self) -> Self:
-        """Gather the ledger and the edits in one part each, and fold the edits once they are large."""
-        replica = self.replace(ledger=self.ledger)
-        if input_bytes(self.read("edits")) >= _FOLD_AT_SHARE * input_bytes(self.read("rows")):
-            return replica.fold()
-        return replica.replace(edits=self._last_edits("edits", self.facts["unfolded"])).note(unfolded=1)
-
-    def publish(self, compact_after: int = MAX_PARTS) -> Self:
-        """Publish this step, and after it a compacted version if many steps have piled up.
-
-        A base table that has yet to be written takes its edits in at once.
-        """
-        is_new = self.facts["unfolded"] and not self.tables["rows"].paths
-        published = Version.publish(self.fold() if is_new else self)
-        if self.changed and published.facts["unfolded"] > compact_after:
-            return Version.publish(published.compact())
-        return published

@@ -6,20 +6,25 @@ half-written step invisible. Two writers that start from the same version compet
 file name, and the loser is refused. Published folders are never changed or removed.
 
     <folder>/_versions/0000000007.json
-    <folder>/_parts/<table>-<random>/*.parquet
+    <folder>/_parts/<table>-<writer>/<number>/*.parquet
+
+A process numbers the parts that it writes, and a version names them by ranges of numbers. So the
+file stays small however many batches a stream appends.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lockstep.errors import StaleWriter
@@ -29,8 +34,11 @@ from lockstep.workspace import Folder, concurrently, empty
 VERSIONS = "_versions"
 PARTS = "_parts"
 
-# How many appends a table that every step reads may gather before they are written as one.
-MAX_PARTS = 32
+# The column by which ``write_split`` divides rows. No replicated column can have this name.
+SPLIT = "split-no"
+
+_WRITER = uuid.uuid4().hex
+_part_numbers: dict[str, Iterator[int]] = defaultdict(itertools.count)
 
 
 @dataclass(frozen=True)
@@ -89,10 +97,7 @@ class Version:
     def parse(cls, folder: Folder, text: str) -> Self:
         stored = json.loads(text)
         tables = {
-            name: Parts(
-                StructType.fromJson(table["schema"]),
-                tuple(f"{folder.path}/{path}" if path.startswith(PARTS) else path for path in table["paths"]),
-            )
+            name: Parts(StructType.fromJson(table["schema"]), tuple(_paths_in(table["parts"], folder)))
             for name, table in stored["tables"].items()
         }
         return cls(folder, stored["number"], stored["facts"], tables)
@@ -102,9 +107,18 @@ class Version:
         return self.folder.spark
 
     def reopened(self) -> Self:
-        """What a restart finds: the folder's last whole version, or this one if there is none yet."""
-        stored = self.latest(self.spark, self.folder.path)
-        return stored if stored.number else self
+        """What a restart finds: the folder's last whole version, or this one if none is newer."""
+        number = self.number
+        while self.folder.has(_version_file(number + 1)):
+            number += 1
+        return self if number == self.number else self.parse(self.folder, self.folder.read_text(_version_file(number)))
+
+    def update(self, change: Callable[[Self], Self]) -> Self:
+        """Publish a small ``change`` of the latest version, trying again if a running job gets in first."""
+        while True:
+            changed = change(self.reopened())
+            with suppress(StaleWriter):
+                return changed.publish()
 
     @property
     def fault(self) -> Fault | None:
@@ -118,6 +132,10 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read(self.spark)
 
+    def holds(self, name: str) -> bool:
+        """Whether the table exists and may have rows."""
+        return name in self.tables and bool(self.tables[name].paths or self.tables[name].unwritten is not None)
+
     def note(self, **facts: Any) -> Self:
         changed = self.changed or any(self.facts.get(name) != value for name, value in facts.items())
         return dataclasses.replace(self, facts={**self.facts, **facts}, changed=changed)
@@ -145,15 +163,15 @@ class Version:
 
         return concurrently(self.spark, write_one, tables)
 
-    def write_split(self, name: str, rows: DataFrame, by: str) -> dict[int, Parts]:
-        """Write the parts of many coming versions in one Spark job, one per value of integer ``by``."""
-        path = self._new_part(name)
-        rows.withColumn("split", F.col(by)).hint("rebalance", "split").write.partitionBy("split").parquet(path)
-        return {
-            int(entry.removeprefix("split=")): Parts(rows.schema, (f"{path}/{entry}",))
-            for entry in Folder(self.spark, path).names()
-            if entry.startswith("split=")
-        }
+    def write_split(self, name: str, rows: DataFrame) -> dict[int, Parts]:
+        """Write the parts of many coming versions in one Spark job, one per value of the column ``SPLIT``."""
+        path, schema = self._new_part(name), rows.drop(SPLIT).schema
+        rows.write.partitionBy(SPLIT).parquet(path)
+        written = defaultdict(lambda: Parts(schema))
+        for entry in Folder(self.spark, path).names():
+            if entry.startswith(SPLIT):
+                written[int(entry.partition("=")[2])] = Parts(schema, (f"{path}/{entry}",))
+        return written
 
     def publish(self) -> Self:
         """Make all changes visible at once. Without changes, nothing is written."""
@@ -164,23 +182,43 @@ class Version:
         for name, written in zip(waiting, self.write(**waiting)):
             tables[name] += written
         published = dataclasses.replace(self, number=self.number + 1, tables=tables, changed=False)
-        if not self.folder.create(f"{VERSIONS}/{published.number:010d}.json", published._to_json()):
+        if not self.folder.create(_version_file(published.number), published._to_json()):
             raise StaleWriter(f"another writer has published version {published.number} of {self.folder.path}")
         return published
 
     def _new_part(self, name: str) -> str:
-        return f"{self.folder.path}/{PARTS}/{name}-{uuid.uuid4().hex}"
+        series = f"{self.folder.path}/{PARTS}/{name}-{_WRITER}"
+        return f"{series}/{next(_part_numbers[series])}"
 
     def _to_json(self) -> str:
         tables = {
-            name: {
-                "schema": parts.schema.jsonValue(),
-                "paths": [path.removeprefix(f"{self.folder.path}/") for path in parts.paths],
-            }
+            name: {"schema": parts.schema.jsonValue(), "parts": _as_ranges(parts.paths, self.folder)}
             for name, parts in self.tables.items()
         }
         return json.dumps({"number": self.number, "facts": self.facts, "tables": tables})
 
 
+def _as_ranges(paths: Iterable[str], folder: Folder) -> list[dict]:
+    ranges = []
+    for path in paths:
+        prefix = path.rstrip("0123456789")
+        prefix, number = prefix.removeprefix(f"{folder.path}/"), int(path[len(prefix) :])
+        if ranges and (ranges[-1]["prefix"], ranges[-1]["last"] + 1) == (prefix, number):
+            ranges[-1]["last"] = number
+        else:
+            ranges.append({"prefix": prefix, "first": number, "last": number})
+    return ranges
+
+
+def _paths_in(ranges: Iterable[dict], folder: Folder) -> Iterator[str]:
+    for parts in ranges:
+        prefix = f"{folder.path}/{parts['prefix']}" if parts["prefix"].startswith(PARTS) else parts["prefix"]
+        yield from (f"{prefix}{number}" for number in range(parts["first"], parts["last"] + 1))
+
+
+def _version_file(number: int) -> str:
+    return f"{VERSIONS}/{number:010d}.json"
+
+
 def _version_files(folder: Folder) -> list[str]:
     return [f"{VERSIONS}/{name}" for name in folder.names(VERSIONS) if name.endswith(".json")]

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.model import MAX_KEY, MIN_KEY
-from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, between
+from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, between, last_changes
 from lockstep.operators.chunks import RANGE
-from lockstep.operators.manifests import COMPLETED
+from lockstep.operators.manifests import COMPLETED, MANIFEST, KeyFrontier
 from lockstep.operators.ordered import max_before, scan, sum_before
 from lockstep.operators.ranges import join_ranges
 from lockstep.operators.windows import WINDOW, candidates, reconcile, scans_between
-from lockstep.plans.backfill import with_chunks
+from lockstep.plans.backfill import complete_chunks
 from lockstep.plans.replicate import admit
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
-from lockstep.streaming.consumer import Consumer
-from lockstep.workspace import empty, stage
+from lockstep.streaming.consumer import Consumer, with_carried
+from lockstep.workspace import empty, measured, stage
 
-_POSITION = "struct<log_offset: bigint, seq: int>"
 _EVICTIONS = "job_id string, attempt string, chunk_min bigint, chunk_max bigint, key bigint"
 
 
@@ -29,7 +29,8 @@ class Backfill(Consumer[Replica]):
     """Applies live changes at once, and writes a chunk's surviving rows when its window closes.
 
     A chunk of the replica's manifest opens at its first ``low`` marker and completes at the first
-    ``high`` after that. The keys touched in windows that are still open are kept as ``evictions``.
+    ``high`` after that. A batch writes only the chunks that it completes, the ``open_chunks``, and as
+    ``evictions`` the keys touched in those; the manifest itself is never written again.
     ``read_scans`` is called for each batch, and must give a chunk's rows once its high marker is logged.
     """
 
@@ -38,20 +39,26 @@ class Backfill(Consumer[Replica]):
         self.read_scans = read_scans
 
     def step(self, state: Replica, batch: DataFrame, last_position: int | None) -> Replica:
-        start = state.job.next_offset
         state, fresh = admit(state, batch)
         if fresh is None:
             return state
-        own_markers = batch.where(F.col("job_id") == state.job.job_id)
-        if "low" not in state.chunks.columns or own_markers.count():
-            state = with_chunks(state, _track_markers(state.chunks, fresh))
-        windows = state.chunks.selectExpr(*WINDOW, "low.log_offset as low_offset", "high.log_offset as high_offset")
-        is_open, just_closed = "low_offset is not null and high_offset is null", f"high_offset >= {start}"
-        opened, low, high = windows.selectExpr(
-            f"min(low_offset) filter (where {is_open})",
-            f"min(chunk_min) filter (where {just_closed})",
-            f"max(chunk_max) filter (where {just_closed})",
-        ).first()
+        own = fresh.where((F.col("job_id") == state.job.job_id) & F.col("marker_kind").isin("low", "high"))
+        markers, first, last = measured(
+            own.selectExpr(*WINDOW, "marker_kind", f"{LOG_ORDER} as at"), "min(chunk_min)", "max(chunk_min)"
+        )
+        if first is None and not state.facts.get("has_open_chunks"):
+            return state.with_edits(last_changes(fresh))
+        is_open, just_closed = "high_offset is null", "high_offset is not null"
+        windows, opened, low, high, newest = measured(
+            _windows_in_play(state, markers, F.col("chunk_min").between(F.lit(first), F.lit(last))),
+            f"min(if({is_open}, low_offset, null))",
+            f"min(if({just_closed}, chunk_min, null))",
+            f"max(if({just_closed}, chunk_max, null))",
+            f"max(if({just_closed}, chunk_min, null))",
+        )
+        if newest is not None:
+            state = complete_chunks(state, windows.where(just_closed), newest)
+        state = state.replace(open_chunks=windows.where(is_open).select(*WINDOW, "low"))
         evictions = state.read("evictions") if "evictions" in state.tables else empty(state.spark, _EVICTIONS)
 
         scans = scans_between(self.read_scans(), state.job.job_id, low, high)
@@ -60,7 +67,7 @@ class Backfill(Consumer[Replica]):
         evictions = evictions.join(windows.where(is_open), WINDOW, "left_semi")
         if opened is not None:
             evictions = evictions.union(_touches(between(fresh, opened, None), windows.where(is_open))).distinct()
-        return state.with_edits(edits).replace(evictions=evictions)
+        return state.with_edits(edits).replace(evictions=evictions).note(has_open_chunks=opened is not None)
 
 
 def _touches(changes: DataFrame, still_open: DataFrame) -> DataFrame:
@@ -70,28 +77,18 @@ def _touches(changes: DataFrame, still_open: DataFrame) -> DataFrame:
     return in_range.where("last_write >= low_offset").select(*WINDOW, "key")
 
 
-def _track_markers(chunks: DataFrame, changes: DataFrame) -> DataFrame:
-    """The manifest with the log positions of each chunk's ``low`` and ``high`` marker so far."""
-    if "low" not in chunks.columns:
-        chunks = chunks.selectExpr("*", f"cast(null as {_POSITION}) as low", f"cast(null as {_POSITION}) as high")
-
-    def markers(kind: str) -> DataFrame:
-        return changes.where(f"marker_kind = '{kind}'").selectExpr(*WINDOW, f"{LOG_ORDER} as {kind}_at").distinct()
-
-    first_lows = markers("low").groupBy(*WINDOW).agg(F.expr("min(low_at) as low_at"))
-    opened = chunks.join(first_lows, WINDOW, "left").selectExpr(
-        *WINDOW, "status", f"if({COMPLETED}, low, coalesce(low, low_at)) as low", "high"
-    )
+def _windows_in_play(state: Replica, markers: DataFrame, is_marked: Column) -> DataFrame:
+    """The windows that were open or that ``markers`` open, each with its high offset if they close it."""
+    unfinished = state.chunks.where(is_marked).where(f"not {COMPLETED}")
+    lows = markers.where("marker_kind = 'low'").join(unfinished, WINDOW, "left_semi").selectExpr(*WINDOW, "at as low")
     return (
-        opened.join(markers("high"), WINDOW, "left")
-        .groupBy(*WINDOW, "status", "low", "high")
-        .agg(F.expr("coalesce(high, min(high_at) filter (where high_at > low)) as first_high"))
-        .selectExpr(
-            *WINDOW,
-            "if(first_high is null, if(low is null, status, 'scanning'), 'completed') as status",
-            "low",
-            "first_high as high",
-        )
+        with_carried(state, "open_chunks", lows)
+        .groupBy(*WINDOW)
+        .agg(F.expr("min(low) as low"))
+        .join(markers.where("marker_kind = 'high'"), WINDOW, "left")
+        .groupBy(*WINDOW, "low")
+        .agg(F.expr("min(at.log_offset) filter (where at > low) as high_offset"))
+        .selectExpr("*", "low.log_offset as low_offset")
     )
 
 
@@ -99,7 +96,9 @@ class Frontier(Consumer[Version]):
     """Appends a ``progress`` row, with the job's key frontier, each time a chunk finishes.
 
     ``read_manifest`` gives one job's chunks as they are now. A range finishes at its first high
-    marker under an attempt that the manifest has as completed.
+    marker under an attempt that the manifest has as completed. A worker completes its chunk only
+    after writing that marker, so a marker may have to be kept ``waiting``. Its range then finishes
+    at the start of the first batch that finds the chunk completed.
     """
 
     def __init__(self, state: Version, read_manifest: Callable[[], DataFrame]):
@@ -107,17 +106,36 @@ class Frontier(Consumer[Version]):
         self.read_manifest = read_manifest
 
     def step(self, state: Version, batch: DataFrame, last_position: int | None) -> Version:
-        manifest = self.read_manifest()
-        highs = batch.where("marker_kind = 'high'").join(manifest.where(COMPLETED), WINDOW, "left_semi")
-        if state.number and not highs.count():
+        highs = with_carried(state, "waiting", batch.where("marker_kind = 'high'").select(*WINDOW, "log_offset"))
+        newest = highs.selectExpr("max(chunk_min)").first()[0]
+        if state.number and newest is None:
             return state
-        known = state.read("ranges") if state.number else manifest.selectExpr(*RANGE, "bigint(null) as log_offset")
-        finishes = known.union(highs.select(*RANGE, "log_offset"))
-        [ranges] = state.write(ranges=finishes.groupBy(*RANGE).agg(F.expr("min(log_offset) as log_offset")))
-        progress = frontier_history(ranges.read(state.spark))
-        if (seen := state.facts.get("seen_through")) is not None:
-            progress = progress.where(f"log_offset > {seen}")
-        return state.replace(ranges=ranges).append(progress=progress)
+        frontier = KeyFrontier(**state.facts.get("frontier", {}))
+        in_play = frontier.in_play(MIN_KEY if newest is None else newest)
+        seen, done = state.facts.get("seen_through"), state.facts.get("done_count", 0)
+        start = MIN_KEY if seen is None else seen + 1
+
+        chunks = stage(self.read_manifest().where(in_play).select(*MANIFEST))
+        confirmed = highs.join(chunks.where(COMPLETED), WINDOW, "left_semi")
+        finishes = confirmed.selectExpr(*RANGE, f"greatest(log_offset, {start}) as log_offset")
+        known = with_carried(state, "finished", finishes).where(in_play).union(chunks.selectExpr(*RANGE, "null"))
+        ranges, earlier, added = measured(
+            known.groupBy(*RANGE).agg(F.expr("min(log_offset) as log_offset")),
+            f"count_if(log_offset < {start})",
+            f"count_if(log_offset >= {start})",
+        )
+        progress = frontier_history(ranges).selectExpr(
+            "log_offset",
+            f"done_count + {done - earlier} as done_count",
+            f"greatest(completed_through, {frontier.through}) as completed_through",
+        )
+        statuses = ranges.selectExpr("'' as job_id", *RANGE, "if(log_offset is null, 'pending', 'completed') as status")
+        unfinished = chunks.join(ranges.where("log_offset is null"), RANGE, "left_semi")
+        return (
+            state.append(finished=between(ranges, start, None), progress=between(progress, start, None))
+            .replace(waiting=highs.join(unfinished, ["job_id", *RANGE], "left_semi").select(*highs.columns))
+            .note(frontier=asdict(frontier.advance(statuses, MAX_KEY)), done_count=done + added)
+        )
 
 
 def frontier_history(ranges: DataFrame) -> DataFrame:

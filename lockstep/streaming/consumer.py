@@ -7,9 +7,9 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 
-from lockstep.errors import StoppedAtFault
-from lockstep.operators.changes import find_repeats, flag_new, new_transactions, transactions
-from lockstep.sources.versions import MAX_PARTS, Version
+from lockstep.errors import ReplicationError, StoppedAtFault
+from lockstep.operators.changes import TRANSACTION, find_repeats, flag_new, new_transactions, transactions
+from lockstep.sources.versions import Version
 from lockstep.workspace import scratch_path, scratch_scope, stage
 
 State = TypeVar("State", bound=Version)
@@ -27,21 +27,31 @@ class Consumer(ABC, Generic[State]):
 
     def __init__(self, state: State):
         self.state = state
-        self.stopped_by: StoppedAtFault | None = None
+        self.stopped_by: ReplicationError | None = None
 
     @abstractmethod
     def step(self, state: State, batch: DataFrame, last_position: int | None) -> State:
-        """The unpublished state after ``batch``. Only the very first batch can be empty."""
+        """The unpublished state after ``batch``. It is empty only at first, or if the job ``is_behind``."""
+
+    def begin(self, retained: DataFrame) -> None:
+        """Look at everything that the source still holds. Each start of a stream calls this first."""
+
+    def is_behind(self) -> bool:
+        """Whether there is work even without new rows."""
+        return not self.state.number
 
     def __call__(self, batch: DataFrame, batch_id: int | None = None) -> None:
         spark, seen = self.state.spark, self.state.facts.get("seen_through")
+        if batch_id == 0:
+            self.begin(batch)
         with scratch_scope(spark):
             # The source is read once; the many passes of a step read this copy.
             path = scratch_path(spark)
-            (batch if seen is None else batch.where(f"{self.position} > {seen}")).write.parquet(path)
+            batch.where(f"{self.position} {'is not null' if seen is None else f'> {seen}'}").write.parquet(path)
             unseen = spark.read.schema(batch.schema).parquet(path)
             last = unseen.selectExpr(f"max({self.position})").first()[0]
-            if last is not None or not self.state.number:
+            if last is not None or self.is_behind():
+                last = seen if last is None else last
                 self._publish(self.step(self.state.with_fault(None), unseen, last), last)
 
     def _publish(self, state: State, last_position: int | None) -> None:
@@ -60,8 +70,7 @@ def with_carried(state: Version, name: str, batch: DataFrame) -> DataFrame:
 def record_new_transactions(state: State, changes: DataFrame) -> tuple[State, DataFrame]:
     """Add first-time transactions to the ``ledger`` table, and give ``changes`` with ``is_new``."""
     ledger = state.read("ledger") if "ledger" in state.tables else None
-    if ledger is not None and len(state.tables["ledger"].paths) > MAX_PARTS:
-        state = state.replace(ledger=ledger)
     delivered = stage(transactions(changes))
     repeats = find_repeats(delivered, ledger)
-    return state.append(ledger=new_transactions(delivered, repeats).drop("last_offset")), flag_new(changes, repeats)
+    entries = new_transactions(delivered, repeats).drop("last_offset").sortWithinPartitions(*TRANSACTION)
+    return state.append(ledger=entries), flag_new(changes, repeats)

@@ -7,11 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from lockstep.errors import NotReady
 from lockstep.model import MAX_KEY, MIN_KEY
-from lockstep.sources.versions import VERSIONS, Version
+from lockstep.plans.gates import GATE_NOTICES
+from lockstep.sources import schemas
+from lockstep.sources.versions import VERSIONS, Parts, Version
 from lockstep.streaming.consumer import Consumer
-from lockstep.workspace import Folder
+from lockstep.workspace import empty
 
 
 def start(
@@ -22,21 +26,40 @@ def start(
     return stream.writeStream.foreachBatch(consumer).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def with_gate_notices(stream: DataFrame, state: Version) -> DataFrame:
+    """``stream`` with a row of nulls whenever the gate of a published job changes.
+
+    The job then releases the records that it held back at once, even if its source is idle.
+    """
+    notices = state.spark.readStream.text(f"{state.folder.path}/{VERSIONS}", pathGlobFilter=GATE_NOTICES)
+    return stream.unionByName(notices.select(), allowMissingColumns=True)
+
+
 def follow_log(log_folder: str, consumer: Consumer, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run ``consumer`` on the records that capture publishes to ``log_folder``.
 
     The stream watches the folder's version files and not its Parquet files, which Spark could
-    list half-written or out of order.
+    list half-written or out of order. After its first batch it opens only the parts that are new.
     """
     spark = consumer.state.spark
-    folder = Folder(spark, log_folder)
-
-    def on_new_versions(versions: DataFrame, batch_id: int) -> None:
-        newest = versions.selectExpr("max_by(value, bigint(get_json_object(value, '$.number')))").first()[0]
-        consumer(Version.parse(folder, newest).read("records"), batch_id)
-
-    notices = spark.readStream.text(f"{folder.path}/{VERSIONS}", pathGlobFilter="*.json")
-    return start(notices, on_new_versions, checkpoint, every)
+    log = Version.latest(spark, log_folder)
+    if not log.number:
+        raise NotReady(f"{log_folder} holds no log")
+    consumer.begin(log.read("records"))
+    consumer.state = consumer.state.publish()
+    parts_read = 0
+
+    def on_notices(notices: DataFrame, _: int) -> None:
+        nonlocal parts_read
+        newest = notices.selectExpr("max_by(value, bigint(get_json_object(value, '$.number')))").first()[0]
+        if newest is None:
+            return consumer(empty(spark, schemas.RECORDS))
+        records = Version.parse(log.folder, newest).tables["records"]
+        consumer(Parts(StructType.fromDDL(schemas.RECORDS), records.paths[parts_read:]).read(spark))
+        parts_read = max(parts_read, len(records.paths))
+
+    versions = spark.readStream.text(f"{log.folder.path}/{VERSIONS}", pathGlobFilter="*.json")
+    return start(with_gate_notices(versions, consumer.state), on_notices, checkpoint, every)
 
 
 def replay(
@@ -49,8 +72,10 @@ def replay(
     until it has caught up, and stops. One that stops at a fault does not hold up the others.
     """
     consumers = [open_consumer() for open_consumer in openers]
+    for consumer in consumers:
+        consumer.begin(table)
     inbox = f"{folder}/inbox"
-    for batch in _slices(table, consumers[0].position, batches):
+    for batch in slices(table, consumers[0].position, batches):
         running = [index for index, consumer in enumerate(consumers) if not consumer.stopped_by]
         if not running:
             break
@@ -69,7 +94,8 @@ def replay(
     return consumers
 
 
-def _slices(table: DataFrame, position: str, count: int) -> list[DataFrame]:
+def slices(table: DataFrame, position: str, count: int) -> list[DataFrame]:
+    """``table`` in at most ``count`` consecutive stretches of ``position`` with about equally many rows."""
     shares = [part / count for part in range(1, count)]
     cuts = sorted({int(cut) for cut in table.approxQuantile(position, shares, 0.1 / count) if cut < MAX_KEY})
     starts = [MIN_KEY, *(cut + 1 for cut in cuts)]
@@ -83,3 +109,11 @@ def await_stop(query: StreamingQuery, consumer: Consumer) -> None:
     except StreamingQueryException:
         if not consumer.stopped_by:
             raise
+
+
+def await_idle(query: StreamingQuery, consumer: Consumer) -> None:
+    """Wait until a running query has handled all that has arrived, or has stopped as in ``await_stop``."""
+    try:
+        query.processAllAvailable()
+    except StreamingQueryException:
+        await_stop(query, consumer)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from lockstep.model import MIN_KEY, Source, Table
+from lockstep.errors import Inactive, StaleWriter
+from lockstep.model import MAX_WRITE_BYTES, MIN_KEY, Source, Table
 from lockstep.operators.changes import between
 from lockstep.operators.envelopes import rejected_records
-from lockstep.operators.log import DecodedLog, first_offset, require_history
+from lockstep.operators.log import DecodedLog, require_history
 from lockstep.operators.runs import run_start
 from lockstep.plans.capture import CapturedLog, extend_log
-from lockstep.plans.replicate import apply_changes, read_until_fault
+from lockstep.plans.replicate import apply_log
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
 from lockstep.streaming.consumer import Consumer, with_carried
-from lockstep.workspace import scratch_scope
 
 
 class Capture(Consumer[CapturedLog]):
@@ -22,13 +24,14 @@ class Capture(Consumer[CapturedLog]):
 
     position = "msg_no"
 
-    def __init__(self, log: CapturedLog, table: Table, source: Source):
+    def __init__(self, log: CapturedLog, table: Table, source: Source, max_record_bytes: int = MAX_WRITE_BYTES):
         super().__init__(log)
         self.table = table
         self.source = source
+        self.max_record_bytes = max_record_bytes
 
     def step(self, state: CapturedLog, batch: DataFrame, last_position: int | None) -> CapturedLog:
-        return extend_log(state, batch, self.table, self.source)
+        return extend_log(state, batch, self.table, self.source, max_record_bytes=self.max_record_bytes)
 
 
 class Assemble(Consumer[Version]):
@@ -52,36 +55,58 @@ class Assemble(Consumer[Version]):
 class Apply(Consumer[Replica]):
     """Keeps a replica current. Every state that readers see follows a whole transaction.
 
-    With a ``gate``, nothing at or after that offset is applied. Those records wait as ``pending``
-    until a consumer with a later gate, or none, takes the next batch or calls ``release``.
+    Each batch starts from the replica's latest version, so a running stream obeys what others
+    publish: a gate, a promotion, a fold or its own deactivation. Records at or after the gate wait
+    as ``pending`` until it is moved or cleared.
     """
 
-    def __init__(self, replica: Replica, gate: int | None = None):
-        super().__init__(replica)
-        self.gate = gate
+    def __call__(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        while True:
+            started = self.state = self.state.reopened()
+            try:
+                started.require_active()
+                return super().__call__(batch, batch_id)
+            except Inactive as refusal:
+                self.stopped_by = refusal
+                raise
+            except StaleWriter:
+                if started.reopened() is started:
+                    raise
+
+    def begin(self, retained: DataFrame) -> None:
+        """Refuse a log that has lost records which the job has neither applied nor kept as pending."""
+        job, seen = self.state.job, self.state.facts.get("seen_through")
+        needed = job.next_offset if seen is None else max(job.next_offset, seen + 1)
+        oldest = retained.selectExpr(f"coalesce(min(log_offset), {MIN_KEY})").first()[0]
+        require_history(replace(job, next_offset=needed), oldest)
+
+    def is_behind(self) -> bool:
+        facts = self.state.facts
+        if "read_until" not in facts:
+            return super().is_behind()
+        return facts["read_until"] < _end_of_reading(self.state, facts["seen_through"])
 
     def step(self, state: Replica, batch: DataFrame, last_position: int | None) -> Replica:
         if last_position is None:
             return state
-        if "pending" not in state.tables:
-            require_history(state.job, first_offset(batch))
-        elif self.gate is not None and state.facts["read_until"] >= self.gate:
+        job, read_until, end = state.job, state.facts.get("read_until", MIN_KEY), _end_of_reading(state, last_position)
+        if "pending" in state.tables and end <= read_until:
             return state.append(pending=batch)
         records = with_carried(state, "pending", batch)
-        end = last_position + 1 if self.gate is None else min(last_position + 1, self.gate)
-        if end > (start := state.job.next_offset):
+        if end > job.next_offset:
             # Until the stream has reached the checkpoint, a batch begins with records to skip.
-            log = DecodedLog.decode(records, start if start > state.facts.get("read_until", MIN_KEY) else None, end)
-            state = apply_changes(*read_until_fault(state, log))
-        return state if state.fault else state.replace(pending=_from_run_start(records, end)).note(read_until=end)
-
-    def release(self) -> None:
-        """Apply the records that an earlier gate held back, without waiting for a new batch."""
-        state = self.state
-        if "pending" in state.tables and state.facts["read_until"] <= state.facts["seen_through"]:
-            with scratch_scope(state.spark):
-                seen = state.facts["seen_through"]
-                self._publish(self.step(state, state.read("pending").limit(0), seen), seen)
+            start = job.next_offset if job.next_offset > read_until else None
+            state = apply_log(state, DecodedLog.decode(records, start, end, job.max_record_bytes))
+            if state.fault:
+                return state
+            if end == job.gate:
+                state = state.with_job(next_offset=end)
+        return state.replace(pending=_from_run_start(records, end)).note(read_until=end)
+
+
+def _end_of_reading(replica: Replica, last_position: int) -> int:
+    gate = replica.job.gate
+    return last_position + 1 if gate is None else min(last_position + 1, gate)
 
 
 def _from_run_start(records: DataFrame, offset: int) -> DataFrame:

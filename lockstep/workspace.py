@@ -19,7 +19,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(location))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._locate(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:
@@ -162,6 +165,14 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession))
 
 
+def measured(frame: DataFrame, *aggregates: str) -> tuple:
+    """Stage ``frame``, and return it followed by some SQL aggregates that are taken as it is written."""
+    observation = Observation()
+    metrics = {f"_{number}": F.expr(aggregate) for number, aggregate in enumerate(aggregates)}
+    staged = stage(frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return staged, *map(observation.get.get, metrics)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide step should be cut into."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

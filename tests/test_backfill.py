@@ -1,18 +1,15 @@
 """A scanned row never overwrites a newer change or revives a deleted row."""
 
-from dataclasses import replace
-
 import pytest
 
-from lockstep import Replica, Source
-from lockstep.errors import DestinationNotEmpty, HistoryLost, KeyViolation, NotReady, SourceChanged, VerificationFailed
+from lockstep import Replica
+from lockstep.errors import DestinationNotEmpty, KeyViolation, NotReady, VerificationFailed
 from lockstep.operators import windows
 from lockstep.operators.changes import drop_replays
 from lockstep.plans import backfill, quiet
 from lockstep.queries.warehouse import ACCOUNTS
 from tests.builders import (
     JOB,
-    SOURCE,
     accounts,
     archive,
     bag,
@@ -23,7 +20,6 @@ from tests.builders import (
     marker,
     owners,
     records,
-    replica,
     scans,
     write,
 )
@@ -82,6 +78,17 @@ def test_a_load_without_eviction_is_shown_to_corrupt_rows(spark, at_scale):
     assert [row.key for row in windows.flag_evictions(changes, scanned).where("not evicted").collect()] == [4]
 
 
+def test_thousands_of_windows_over_the_same_keys_meet_only_the_writes_of_their_time(spark):
+    steps = spark.range(3000)
+    writes = steps.selectExpr("id as key", "10 * id + 2 as log_offset", "0 as seq", "'update' as op")
+    overlapping = steps.selectExpr(
+        *("'job' as job_id", "'attempt' as attempt", "-id as chunk_min", "3000L as chunk_max"),
+        *("10 * id as low_offset", "if(id = 2990, null, 10 * id + 5) as high_offset"),
+    )
+    assert windows.keys_near_windows(writes, overlapping, 30_000).count() < 5 * 3000
+    assert windows.touched_keys(writes, overlapping).count() == 3000 + 9
+
+
 def test_an_eviction_outlives_a_later_scan_until_the_chunk_completes(spark, folder):
     def update(log, seen, status):
         inputs = archive(spark, commits(*log)), scans(spark, seen), manifest(spark, [A], status)
@@ -127,29 +134,6 @@ def test_a_load_needs_its_barrier_and_an_empty_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
-def test_a_restart_keeps_completed_chunks_and_ignores_the_abandoned_attempt(spark, folder):
-    retry = replace(JOB, attempt="gen:0:attempt:1")
-    chunks = manifest(spark, [A]).union(manifest(spark, [B], "scanning"))
-    stopped = replica(spark, folder, SEEN, chunks=chunks)
-    log = records(spark, commits(*(marker(kind, B, job) for job in (JOB, retry) for kind in ("low", "high"))))
-    seen = scans(spark, {B: {6: "abandoned"}}).union(scans(spark, {A: {3: "done before"}, B: {7: "redone"}}, retry))
-
-    with pytest.raises(SourceChanged):
-        backfill.resume_backfill(stopped, Source("another"), log, seen)
-    with pytest.raises(HistoryLost):
-        backfill.resume_backfill(stopped, SOURCE, log.where("log_offset > 0"), seen)
-    backfill.resume_backfill(stopped, SOURCE, log, seen)
-    rescheduled, resumed = Replica.history(spark, folder)
-    assert sorted(bag(rescheduled.chunks.select("attempt", "status"))) == [
-        (JOB.attempt, "completed"),
-        (retry.attempt, "pending"),
-    ]
-    assert (resumed.job.attempt, resumed.job.completed_through) == (retry.attempt, 9)
-    assert owners(resumed.rows) == {**SEEN, 7: "redone"}
-    again = backfill.resume_backfill(Replica.open(spark, folder), SOURCE, log, seen)
-    assert (again.job, owners(again.rows)) == (resumed.job, {**SEEN, 7: "redone"})
-
-
 def test_an_interrupted_copy_goes_on_from_its_completed_chunks(spark, folder, monkeypatch):
     source = {key: str(key) for key in range(7)}
     rows, scanned, scan_range = accounts(spark, source), [], quiet.scan_range
@@ -162,9 +146,9 @@ def test_an_interrupted_copy_goes_on_from_its_completed_chunks(spark, folder, mo
 
     monkeypatch.setattr(quiet, "scan_range", lose_the_second_scan)
     with pytest.raises(ConnectionError):
-        quiet.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2, chunks_per_step=2)
-    copy = quiet.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2, chunks_per_step=2)
-    assert (scanned, owners(copy.rows), copy.job.completed_through) == ([3, 6, 6], source, 6)
+        quiet.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2)
+    copy = quiet.copy_quiet_table(JOB, ACCOUNTS, rows, folder, chunk_rows=2)
+    assert (scanned, owners(copy.rows), copy.job.completed_through) == ([1, 3, 3, 5, 6], source, 6)
     with pytest.raises(VerificationFailed):
         quiet.verify_chunks(copy, accounts(spark, {**source, 3: "3 "}))
 

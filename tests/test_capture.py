@@ -8,7 +8,7 @@ import pytest
 
 from lockstep import Fault, Source
 from lockstep.errors import SourceChanged
-from lockstep.functions.envelope import MAX_WRITE_BYTES
+from lockstep.model import MAX_WRITE_BYTES
 from lockstep.operators.messages import inspect_messages
 from lockstep.operators.packing import pack
 from lockstep.plans.capture import capture
@@ -64,17 +64,19 @@ def test_each_message_gets_the_first_rule_it_breaks(spark, either_scale):
     assert tuple(fault for _, fault in sorted(bag(inspected))) == expected
 
 
-def test_packing_is_greedy_for_short_and_long_transactions(spark, either_scale):
+@pytest.mark.parametrize("max_count", [2, 99])
+def test_packing_is_greedy_for_short_and_long_transactions(spark, either_scale, max_count):
     dice, rows, expected = random.Random(2), [], Counter()
     for tx, length in enumerate([1, 2, 4, 5, 30]):
-        index = used = 0
+        index = used = held = 0
         for seq in range(length):
-            size = dice.choice([1, 10, 25, 50, 51, 100])
-            index, used = (index, used + size) if used + size <= 100 else (index + 1, size)
+            size = dice.choice([1, 10, 25, 50, 51, 100, 170])
+            fits = not held or (used + size <= 100 and held < max_count)
+            index, used, held = (index, used + size, held + 1) if fits else (index + 1, size, 1)
             rows.append((tx, seq, length, size, 100))
             expected[tx, seq, index] += 1
     sizes = table(spark, rows, "tx bigint, seq int, total_count int, size_bytes bigint, budget int")
-    assert bag(pack(sizes, "tx").select("tx", "seq", "fragment_index")) == expected
+    assert bag(pack(sizes, "tx", max_count).select("tx", "seq", "fragment_index")) == expected
 
 
 def test_a_large_transaction_fills_bounded_records_in_order(spark, folder):
@@ -112,7 +114,7 @@ def test_a_restart_finishes_the_open_transaction_and_never_passes_a_fault(spark,
     assert len(logged(capture(stream.where("msg_no <= 50"), ACCOUNTS, SOURCE, folder))) == 1
     log = capture(stream.where("msg_no > 50"), ACCOUNTS, SOURCE, folder)
     assert [(e["Source"]["LSN"], e["Count"]) for e in logged(log)] == [("0/1", 1), ("0/2", 2)]
-    assert log.fault == Fault(90, "oversized")
+    assert log.fault == Fault(90, "record_too_large")
     assert capture(stream, ACCOUNTS, SOURCE, folder).number == log.number
     with pytest.raises(SourceChanged):
         capture(stream, ACCOUNTS, Source("another"), folder)
@@ -130,3 +132,14 @@ def test_replication_stops_before_a_row_that_the_table_cannot_hold(spark, folder
     _, copy = replicate(messages(spark, stream), ACCOUNTS, SOURCE, accounts(spark, {1: "old", 7: "kept"}), folder)
     assert owners(copy.rows) == {1: "long", 2: "x", 3: "x", 7: "kept"}
     assert copy.fault == Fault(3, "null_value")
+
+
+def test_a_change_is_too_large_only_if_its_own_record_exceeds_the_limit(spark, folder):
+    def captured(name, *owners):
+        stream = [message for owner in owners for message in transaction("0/1", insert(1, owner))]
+        return capture(messages(spark, [relation(), *stream]), ACCOUNTS, SOURCE, f"{folder}/{name}")
+
+    room = MAX_WRITE_BYTES - len(captured("empty", "").records.first().record_value)
+    log = captured("full", "x" * room, "x" * (room + 1))
+    assert [len(record.record_value) for record in log.records.collect()] == [MAX_WRITE_BYTES]
+    assert log.fault == Fault(50, "record_too_large")

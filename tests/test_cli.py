@@ -64,6 +64,12 @@ def test_a_table_is_captured_loaded_and_verified(spark, tmp_path, run):
     assert run("load", **folders, manifest=chunks, scans=seen)[1]["next_offset"] == 5
     assert run("verify", **folders, frozen=after)[1]["status"] == "equal"
     assert run("follow", **folders, checkpoint=tmp_path / "progress")[1]["next_offset"] == 5
+    assert run("gate", replicas=folders["replica"], offset=9)[1]["jobs"][0]["gate"] == 9
+    assert run("gate", replicas=folders["replica"], offset=4)[0] == 2
+    assert run("clear-gate", replicas=folders["replica"])[1]["jobs"][0]["gate"] is None
+    assert run("fold", replica=folders["replica"])[0] == 0
+    assert run("trim", log=folders["log"], replicas=folders["replica"], output=tmp_path / "trimmed")[1] == {"cut": 4}
+    assert run("resume", **folders | {"log": tmp_path / "trimmed"}, system_id=SOURCE.system_id, scans=seen)[0] == 0
     status, verdict = run("compare", source=before, copy=folders["replica"], key="id")
     assert (status, verdict["first_id"], verdict["first_kind"]) == (1, 2, "extra")
 
@@ -80,8 +86,8 @@ def test_a_quiet_table_is_copied_and_exported(spark, folder, run):
 
 def test_an_inactive_job_and_a_missing_input_are_refusals(spark, folder, run):
     replica(spark, folder).with_job(active=False).publish()
-    assert run("catch-up", replica=folder, log="unread") == (
-        2, {"refused": "NotReady", "reason": "job copy is inactive"}
+    assert run("follow", replica=folder, log="unread", checkpoint="unused") == (
+        2, {"refused": "Inactive", "reason": "job copy is inactive"}
     )
     assert run("compare", source=f"{folder}/nowhere", copy=folder, key="id")[0] == 2
 

@@ -31,6 +31,10 @@ VERDICTS = [
     ("malformed", TEXT[:-1]),
     ("malformed", TEXT + " trailing"),
     ("malformed", f"{TEXT},{TEXT}"),
+    ("malformed", TEXT + '],"x":[1'),
+    ("malformed", TEXT + '],"closed":true} junk'),
+    ("malformed", f'{TEXT},{TEXT}],"body":[{TEXT},{TEXT}'),
+    ("malformed", TEXT + ',{"Version":2}]} junk'),
     ("malformed", TEXT.replace('"', "'")),
     ("malformed", TEXT.replace('"Op": "update"', '"\\u004fp": 3')),
     ("malformed", {**GOOD, "Count": "1"}),

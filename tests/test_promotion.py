@@ -5,12 +5,16 @@ from dataclasses import replace
 import pytest
 
 from lockstep import Replica
-from lockstep.errors import SchemaMismatch
+from lockstep.errors import NotReady, SchemaMismatch
 from lockstep.model import MIN_KEY
 from lockstep.operators import compare
 from lockstep.operators.log import ChangeLog
-from lockstep.plans.promote import Fences, promote, resync
+from lockstep.plans.gates import cut_over, set_gate
+from lockstep.plans.promote import Fences, converge, promote, resync
 from lockstep.plans.verify import repair, verify_at_gate
+from lockstep.sources.versions import Version
+from lockstep.streaming.feeds import await_idle, follow_log
+from lockstep.streaming.log import Apply
 from tests.builders import JOB, accounts, bag, commits, delete, manifest, marker, owners, records, replica, table, write
 
 START = {1: "a", 2: "a"}
@@ -72,6 +76,60 @@ def test_a_refused_promotion_changes_nothing(spark, tmp_path, log, fences, outco
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_second_rebuild_under_a_used_name_is_validated_anew(spark, folder, log, fences):
+    live, shadow = backfilled(spark, folder, "live", START), backfilled(spark, folder, "shadow", START)
+    assert promote(live, shadow, log, fences).outcome == "promoted"
+    later = Fences(5, 5, fences.at_promotion, fences.at_promotion)
+    wrong = backfilled(spark, f"{folder}/again", "shadow", DRIFTED, next_offset=5)
+    assert promote(live.reopened(), wrong, log, later).outcome == "full_mismatch"
+    assert wrong.reopened().job.active and owners(live.reopened().rows) == AT_PROMOTION
+
+
+def test_a_job_cannot_replace_itself(spark, tmp_path, log, fences):
+    live = backfilled(spark, tmp_path, "live", START)
+    files = set(tmp_path.rglob("*"))
+    assert promote(live, live, log, fences).outcome == "not_ready"
+    assert cut_over(live, live, log, fences)[0].outcome == "not_ready"
+    with pytest.raises(NotReady):
+        resync(live, live, log, fences)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_both_checkpoints_meet_at_a_gate_in_a_gap_between_offsets(spark, folder):
+    log = ChangeLog(records(spark, dict(zip((0, 9), commits(write(1, "b"), write(2, "late"))))))
+    ahead = backfilled(spark, folder, "ahead", AT_VALIDATION, next_offset=5)
+    for start in (0, 3):
+        behind = backfilled(spark, folder, f"from-{start}", AT_VALIDATION if start else START, next_offset=start)
+        converge(behind, ahead, log)
+        assert [(job.job.next_offset, owners(job.rows)) for job in map(Replica.reopened, (behind, ahead))] == [
+            (5, AT_VALIDATION)
+        ] * 2
+
+
+def test_running_streams_obey_gates_and_the_serving_one_carries_on_after_the_swap(spark, folder, log, fences):
+    jobs = live, shadow = backfilled(spark, folder, "live", DRIFTED), backfilled(spark, folder, "shadow", START)
+    growing = Version.latest(spark, f"{folder}/log").append(records=log.records.where("log_offset < 1")).publish()
+    consumers = [Apply(job) for job in jobs]
+    queries = [follow_log(f"{folder}/log", c, f"{folder}/progress-{n}", "0 seconds") for n, c in enumerate(consumers)]
+    try:
+        set_gate(jobs, fences.validation_gate)
+        growing.append(records=log.records.where("log_offset >= 1")).publish()
+        promotion, holds = cut_over(live, shadow, log, fences, timeout=300)
+        for query, consumer in zip(queries, consumers):
+            await_idle(query, consumer)
+        assert [query.isActive for query in queries] == [True, False]
+    finally:
+        for query in queries:
+            query.stop()
+    assert [(hold.replica.job.next_offset, hold.diffs) for hold in holds] == [(2, 1), (2, 0), (5, 0), (5, 0)]
+    live = live.reopened()
+    assert (promotion.outcome, live.job.gate, owners(live.rows)) == ("promoted", None, {**AT_PROMOTION, 4: "d"})
+    assert owners(live.retired_rows) == {**AT_PROMOTION, 9: "stray"}
+    assert cut_over(live, shadow, log, fences) == (promotion, []) and live.reopened() is live
+    with pytest.raises(NotReady):
+        set_gate([live], 3)
+
+
 def test_verification_sees_drift_but_not_later_changes(spark, folder, log, fences):
     live = backfilled(spark, folder, "live", DRIFTED)
     result = verify_at_gate(live, log, fences.validation_gate, fences.at_validation)

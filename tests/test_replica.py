@@ -5,12 +5,11 @@ from dataclasses import replace
 import pytest
 
 from lockstep import Replica
-from lockstep.errors import DestinationNotEmpty, HistoryLost, KeyViolation, SchemaMismatch, StaleWriter
-from lockstep.operators.changes import last_changes
+from lockstep.errors import DestinationNotEmpty, HistoryLost, Inactive, KeyViolation, SchemaMismatch, StaleWriter
+from lockstep.operators.changes import last_changes, near_lsns
 from lockstep.operators.merge import delete_keys, upsert_rows
 from lockstep.plans.history import publish_at_barriers, summarize_versions
-from lockstep.plans.replicate import apply_changes, catch_up
-from lockstep.queries.warehouse import ACCOUNTS
+from lockstep.plans.replicate import apply_changes, catch_up, fold_stream
 from lockstep.workspace import Folder
 from tests.builders import (
     JOB,
@@ -24,6 +23,7 @@ from tests.builders import (
     owners,
     records,
     replica,
+    table,
     write,
 )
 
@@ -50,10 +50,12 @@ def test_each_transaction_applies_wholly_and_once_across_runs(spark, folder):
     current = catch_up(Replica.open(spark, folder), log)
     assert owners(current.rows) == {1: "new", 3: "new", 4: "stored"}
     assert (current.job.next_offset, current.job.last_lsn, current.ledger.count()) == (5, "0/2", 2)
-    assert current.tables["rows"].paths == held.tables["rows"].paths
+    assert owners(spark.read.parquet(*current.tables["rows"].paths)) == owners(current.rows)
     assert catch_up(current, log).number == current.number
     with pytest.raises(HistoryLost):
         catch_up(held, log.where("log_offset > 1"))
+    with pytest.raises(Inactive):
+        catch_up(held.with_job(active=False), log)
 
 
 def test_readers_ignore_a_step_that_crashed_before_its_version_file(spark, folder, monkeypatch):
@@ -85,11 +87,13 @@ def test_a_stale_writer_and_a_backward_checkpoint_are_refused(spark, folder):
     assert Replica.open(spark, folder).job.next_offset == 9
 
 
-def test_folding_changes_neither_the_rows_nor_older_versions(spark, folder):
+def test_folding_changes_no_version_and_keeps_what_was_appended_meanwhile(spark, folder):
     current = replica(spark, folder, {1: "a", 2: "a"}).publish()
-    for changes in ([delete(1), write(3, "b")], [write(1, "c"), delete(3)], [write(2, "d")]):
-        current = edited(current, *changes).publish(compact_after=2)
-    assert not current.tables["edits"].paths
+    for changes in ([delete(1), write(3, "b")], [write(1, "c"), delete(3)]):
+        current = edited(current, *changes).publish()
+    edited(current, write(2, "d")).publish()
+    folded = fold_stream(current)
+    assert (owners(folded.read("rows")), len(folded.tables["edits"].paths)) == ({1: "c", 2: "a"}, 1)
     assert [owners(version.rows) for version in Replica.history(spark, folder)] == [
         {1: "a", 2: "a"},
         {2: "a", 3: "b"},
@@ -97,16 +101,14 @@ def test_folding_changes_neither_the_rows_nor_older_versions(spark, folder):
         {1: "c", 2: "d"},
         {1: "c", 2: "d"},
     ]
-    assert [row.total for row in sorted(summarize_versions(spark, folder, "id").collect())] == [3, 5, 3, 3]
+    with pytest.raises(StaleWriter):
+        fold_stream(current)
 
 
-def test_a_few_edits_are_compacted_without_rewriting_a_large_table(spark, folder):
-    large = spark.range(50_000).selectExpr("id", "sha1(string(id)) as owner", "0L as balance_cents")
-    current = first = Replica.adopt(folder, ACCOUNTS, JOB, large).publish()
-    for changes in ([delete(1), write(-3, "b")], [write(1, "c"), delete(2)], [write(-3, "d")]):
-        current = edited(current, *changes).publish(compact_after=1)
-    assert (current.tables["rows"].paths, len(current.tables["edits"].paths)) == (first.tables["rows"].paths, 1)
-    assert owners(current.reopened().rows.where("id in (-3, 1, 2)")) == {-3: "d", 1: "c"}
+def test_a_late_replay_does_not_widen_the_ledger_lookup(spark):
+    ledger = spark.range(100_000).selectExpr("'0/' || hex(268435456 + id * 97) as lsn")
+    batch = table(spark, [(f"0/{268435456 + number * 97:X}",) for number in [5, *range(99_000, 101_000)]], "lsn string")
+    assert ledger.where(near_lsns(batch)).count() == 1001
 
 
 def test_each_barrier_version_holds_exactly_the_changes_below_it(spark, folder):

@@ -2,14 +2,16 @@
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from lockstep import Fault, Replica
 from lockstep.errors import HistoryLost, StoppedAtFault
 from lockstep.plans.capture import CapturedLog, capture
+from lockstep.plans.gates import clear_gate, set_gate
 from lockstep.queries.warehouse import ACCOUNTS
-from lockstep.sources.versions import Version
+from lockstep.sources.versions import Parts, Version
 from lockstep.streaming.backfill import Backfill, Frontier
 from lockstep.streaming.changes import Dedupe
 from lockstep.streaming.feeds import follow_log, replay
@@ -67,17 +69,31 @@ def test_a_fault_across_two_batches_stops_the_stream_every_time(spark, folder):
     assert (set(owners(mended.rows)), mended.fault) == ({1, 3}, None)
 
 
-def test_a_stream_that_starts_after_the_checkpoint_is_refused(spark, folder):
-    with pytest.raises(HistoryLost):
-        Apply(replica(spark, folder))(records(spark, {5: envelope("0/1", write(1))}))
+def test_every_start_refuses_a_log_that_has_lost_what_the_job_needs(spark, folder):
+    stored = feed(Apply, replica(spark, f"{folder}/copy"), records(spark, commits(write(1))), 1)
+    trimmed = records(spark, {500: envelope("0/500", write(2))})
+    Version.latest(spark, f"{folder}/log").append(records=trimmed).publish()
+    starts = [
+        lambda: Apply(stored)(trimmed, 0),
+        lambda: replay(trimmed, [lambda: Apply(stored)], f"{folder}/replay"),
+        lambda: follow_log(f"{folder}/log", Apply(stored), f"{folder}/progress"),
+    ]
+    for start in starts:
+        with pytest.raises(HistoryLost):
+            start()
+    assert stored.reopened() is stored
 
 
 def test_records_past_a_gate_wait_and_are_not_lost(spark, folder):
-    log = records(spark, commits(*(write(n) for n in range(4))))
-    held = feed(lambda state: Apply(state, gate=2), replica(spark, folder), log, 3, 4)
-    assert (set(owners(held.rows)), held.job.next_offset) == ({0, 1}, 2)
-    Apply(held).release()
-    assert set(owners(held.reopened().rows)) == {0, 1, 2, 3}
+    log = records(spark, dict(zip((0, 1, 5, 6), commits(*(write(n) for n in range(4))))))
+    running = Apply(replica(spark, folder).publish())
+    set_gate([running.state], 3)
+    for end in (6, 7):
+        running(log.where(f"log_offset < {end}"))
+    assert (set(owners(running.state.rows)), running.state.job.next_offset) == ({0, 1}, 3)
+    clear_gate([running.state])
+    running(log.limit(0))
+    assert set(owners(running.state.rows)) == {0, 1, 2, 3}
 
 
 def test_a_job_that_stops_does_not_hold_up_another_on_the_same_log(spark, folder):
@@ -134,6 +150,29 @@ def test_the_frontier_jumps_when_the_chunk_that_held_it_back_finishes(spark, fol
     assert sorted(bag(followed.read("progress")).elements()) == [(0, 1, 1), (1, 2, 1), (2, 3, 1), (4, 4, 4), (5, 5, 4)]
 
 
+def test_the_frontier_counts_a_chunk_that_completes_after_its_high_marker(spark, folder):
+    ranges, followed = [(1, 5), (6, 9)], Version.latest(spark, folder)
+    changes = archive(spark, commits(*(marker("high", chunk) for chunk in ranges), write(1)))
+    for done in range(3):
+        chunks = manifest(spark, ranges[:done]).union(manifest(spark, ranges[done:], "scanning"))
+        followed = feed(partial(Frontier, read_manifest=lambda chunks=chunks: chunks), followed, changes, done + 1)
+    assert sorted(bag(followed.read("progress")).elements()) == [(1, 1, 5), (2, 2, 9)]
+    assert followed.read("waiting").isEmpty()
+
+
+def test_many_batches_write_each_ledger_entry_and_chunk_once_and_keep_versions_small(spark, folder):
+    ranges = [(n, n) for n in range(4)]
+    changes = archive(spark, commits(*(marker(kind, chunk) for chunk in ranges for kind in ("low", "high"))))
+    planned = replica(spark, folder, chunks=manifest(spark, [*ranges, (4, 99)], "pending")).publish()
+    consumer = partial(Backfill, read_scans=lambda: scans(spark, {chunk: {chunk[0]: "scan"} for chunk in ranges}))
+    filled = feed(consumer, planned, changes, 1, 3, 5, 7, 8)
+    assert (set(owners(filled.rows)), filled.job.completed_through) == ({0, 1, 2, 3}, 3)
+    for name, ever_written in {"ledger": 8, "chunks": 5, "finished_chunks": 4}.items():
+        assert spark.read.parquet(f"{folder}/_parts/{name}-*/*").count() == ever_written
+    sizes = [path.stat().st_size for path in sorted(Path(folder, "_versions").glob("*.json"))]
+    assert sizes[-1] < sizes[2] + 20
+
+
 def test_a_replica_follows_the_folder_that_capture_publishes_to(spark, folder):
     stream = messages(spark, [relation(), *transaction("0/1", insert(1)), *transaction("0/2", insert(2), insert(3))])
     log, copy = f"{folder}/log", f"{folder}/copy"
@@ -146,3 +185,19 @@ def test_a_replica_follows_the_folder_that_capture_publishes_to(spark, folder):
     assert follow() == {1}
     capture(stream, ACCOUNTS, SOURCE, log)
     assert follow() == {1, 2, 3}
+
+
+def test_a_follower_opens_only_the_new_parts_of_the_log(spark, folder, monkeypatch):
+    log, opened, read = records(spark, commits(*map(write, range(3)))), [], Parts.read
+    growing = Version.latest(spark, f"{folder}/log").append(records=log.where("log_offset = 0")).publish()
+    query = follow_log(f"{folder}/log", Apply(replica(spark, f"{folder}/copy")), f"{folder}/progress", "0 seconds")
+    try:
+        query.processAllAvailable()
+        monkeypatch.setattr(Parts, "read", lambda parts, session: opened.extend(parts.paths) or read(parts, session))
+        for offset in (1, 2):
+            growing = growing.append(records=log.where(f"log_offset = {offset}")).publish()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuple(path for path in opened if "/records-" in path) == growing.tables["records"].paths[1:]
+    assert set(owners(Replica.open(spark, f"{folder}/copy").rows)) == {0, 1, 2}
