@@ -2,9 +2,10 @@
 
 PartEnum signatures put every similar pair into a common *bucket*, and candidates are verified on
 their whole shingle sets. A bucket is never expanded into its pairs. Its members are first compared
-with one central member, which joins a group of near copies of any size in linear work. Only buckets
-that still span several components go on, and only pairs from different components are tried. So
-the components are those of the full join, although links inside a component are not enumerated.
+with one central member, which joins a group of near copies of any size in linear work. Only the members
+of buckets that still span several components go on. Of those, only the pairs are tried that lie in
+different components and that an exact bound on their overlap leaves possible. So the components are
+those of the full join, although links inside a component are not enumerated.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm.components import connected_components
 from lockstep.llm.documents import SHINGLE_WORDS, digest, numbered, one_row_each, settle, uniform, whole_text
+from lockstep.llm.overlap import ROOMS_SCHEMA, Rooms
 from lockstep.llm.partenum import SETS_SCHEMA, SignedSets
 from lockstep.llm.tally import with_corpus_totals
 from lockstep.operators.skew import salted_join
@@ -81,18 +83,17 @@ def _with_roots(nodes: DataFrame, forest: DataFrame) -> DataFrame:
 def _link(sets: DataFrame, percent: int) -> DataFrame:
     """The components of the sets, as ``connected_components`` gives them."""
     forest = connected_components(_verified(_pairs_with_centres(sets), sets, percent))
-    members = _with_roots(sets.select("node", "size", "signatures"), forest)
-    pending = _divided_buckets(members.select("node", "size", "root", F.explode("signatures").alias("signature")))
+    pending = _contested(_with_roots(_openings(_in_divided_buckets(sets, forest), percent), forest))
     quota = _PROBE_GROWTH
     while not pending.isEmpty():
-        # A probe meets all members of other components and then leaves the bucket. Once the
-        # outsiders have all left or joined the largest component, the bucket is finished.
+        # A probe meets its possible partners in other components and then leaves. A shingle is
+        # finished once all its outsiders have left or joined the largest component.
         is_probe = F.col("is_outsider") & (uniform("node") * F.col("outsiders") < quota)
-        links = _verified(_pairs_with_probes(pending, is_probe, percent), sets, percent)
+        links = _verified(_pairs_with_probes(pending, is_probe), sets, percent)
         if not links.isEmpty():
             forest = connected_components(forest.union(links))
-        waiting = pending.where(~is_probe & (F.col("outsiders") > quota)).select("node", "size", "signature")
-        pending = waiting if waiting.isEmpty() else _divided_buckets(_with_roots(waiting, forest))
+        waiting = pending.where(~is_probe & (F.col("outsiders") > quota)).select("shingle", "node", "size", "room")
+        pending = waiting if waiting.isEmpty() else _contested(_with_roots(waiting, forest))
         quota *= _PROBE_GROWTH
     return forest
 
@@ -105,36 +106,54 @@ def _pairs_with_centres(sets: DataFrame) -> DataFrame:
     return salted_join(members, centres, ["signature"], ["node"]).where("node != partner")
 
 
-def _divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, marking those outside the largest.
+def _in_divided_buckets(sets: DataFrame, forest: DataFrame) -> DataFrame:
+    """The sets that share a signature with a set of another component. No other can gain a link."""
+    members = _with_roots(sets.select("node", "signatures"), forest).withColumn("signature", F.explode("signatures"))
+    divided = members.groupBy("signature").agg(F.expr("min(root) != max(root) as divided")).where("divided")
+    undecided = salted_join(members, divided, ["signature"], ["node"]).select("node").distinct()
+    return settle(sets.select("node", "shingles").join(undecided, "node"))
 
-    Of buckets with exactly the same members, one is enough.
+
+def _openings(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set under those of its rarest shingles that leave it room for some set that has them too."""
+    rooms = settle(
+        with_corpus_totals(sets, ["node"], partial(Rooms, percent=percent), 8, ROOMS_SCHEMA, "8L * size(shingles)")
+    )
+    smallest = rooms.groupBy("shingle").agg(F.min("size").alias("smallest"))
+    return settle(salted_join(rooms, smallest, ["shingle"], ["node"]).where("room >= smallest").drop("smallest"))
+
+
+def _contested(openings: DataFrame) -> DataFrame:
+    """The openings under shingles that several components have, marking those outside the largest.
+
+    Of shingles with exactly the same sets, the rarest is enough, because it leaves each the most room.
     """
-    shares = members.groupBy("signature", "root").agg(
-        F.expr("count(*) as members"), F.expr("bit_xor(xxhash64(node)) as membership")
+    shares = openings.groupBy("shingle", "root").agg(
+        F.expr("count(*) as members"), F.expr("bit_xor(xxhash64(node)) as membership"), F.expr("max(room) as room")
     )
-    buckets = shares.groupBy("signature").agg(
+    shingles = shares.groupBy("shingle").agg(
         F.expr("max(struct(members, root)).root as largest"),
         F.expr("sum(members) - max(members) as outsiders"),
         F.expr("bit_xor(membership) as membership"),
+        F.expr("max(room) as room"),
     )
-    divided = settle(
-        buckets.where("outsiders > 0")
+    contested = settle(
+        shingles.where("outsiders > 0")
         .groupBy("membership", "largest", "outsiders")
-        .agg(F.min("signature").alias("signature"))
-    )
-    return settle(
-        salted_join(members, divided, ["signature"], ["node"]).selectExpr(
-            "signature", "node", "size", "root", "root != largest as is_outsider", "outsiders"
-        )
+        .agg(F.max_by("shingle", "room").alias("shingle"))
     )
+    marked = salted_join(openings, contested, ["shingle"], ["node"])
+    return settle(marked.selectExpr(*openings.columns, "root != largest as is_outsider", "outsiders"))
 
 
-def _pairs_with_probes(pending: DataFrame, is_probe: Column, percent: int) -> DataFrame:
-    probes = pending.where(is_probe).selectExpr("signature", "struct(node, size, root) as probe")
+def _pairs_with_probes(pending: DataFrame, is_probe: Column) -> DataFrame:
+    """A probe first picks the sizes that suit it, so it never meets the members of other sizes."""
+    probes = pending.where(is_probe).selectExpr("shingle", "struct(node, size, room, root) as probe")
+    sizes = pending.groupBy("shingle", "size").agg(F.max("room").alias("most_room"))
+    aimed = salted_join(probes, sizes, ["shingle"], ["probe"]).where("size <= probe.room and probe.size <= most_room")
     return (
-        salted_join(pending, probes, ["signature"], ["node"])
-        .where(f"root != probe.root and 100 * least(size, probe.size) >= {percent} * greatest(size, probe.size)")
+        salted_join(pending, aimed, ["shingle", "size"], ["node"])
+        .where("root != probe.root and probe.size <= room")
         .selectExpr("least(node, probe.node) as node", "greatest(node, probe.node) as partner")
     )
 
@@ -145,4 +164,5 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     half = salted_join(pairs, sets.selectExpr("node", "shingles as one"), ["node"], ["partner"])
     partners = sets.selectExpr("node as partner", "shingles as other")
     similar = f"{100 + percent}L * size(array_intersect(one, other)) >= {percent}L * (size(one) + size(other))"
-    return settle(salted_join(half, partners, ["partner"], ["node"], like=pairs).where(similar).select("node", "partner"))
+    whole = salted_join(half, partners, ["partner"], ["node"], like=pairs)
+    return settle(whole.where(similar).select("node", "partner"))

@@ -55,18 +55,19 @@ def with_corpus_totals(
     extract: Callable[[pa.RecordBatch], Features],
     bytes_per_feature: float,
     schema: str,
+    row_bytes: str = "octet_length(text)",
 ) -> DataFrame:
     """The reports of all blocks of ``docs``, of which one row is used for each value of ``key``.
 
-    Blocks and buckets are numbered from the size of the ``text`` column, so neither grows with the corpus.
+    Blocks and buckets are numbered from the sum of ``row_bytes``, so neither grows with the corpus.
     """
     spark = docs.sparkSession
     ship_library(spark)
     block_bytes = int(spark.conf.get(BLOCK_BYTES, str(3 << 20)))
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = math.ceil(text_bytes / bytes_per_feature / block_bytes * 2)
+    all_bytes = docs.selectExpr(f"sum({row_bytes})").first()[0] or 1
+    buckets = math.ceil(all_bytes / bytes_per_feature / block_bytes * 2)
     blocks = (
-        docs.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(math.ceil(text_bytes / block_bytes))))
+        docs.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(math.ceil(all_bytes / block_bytes))))
         .repartition("block")
         .dropDuplicates(["block", *key])
     )
