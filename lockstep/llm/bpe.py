@@ -50,7 +50,8 @@ class Tokenizer:
         model, added = config["model"], config["added_tokens"]
         unsupported = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
         unsupported += [token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized")]
-        if model["type"] != "BPE" or any(unsupported) or (config["decoder"] or {}).get("type") not in (None, "ByteLevel"):
+        decoder = (config["decoder"] or {}).get("type")
+        if model["type"] != "BPE" or any(unsupported) or decoder not in (None, "ByteLevel"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         word_end = model.get("end_of_word_suffix") or ""
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
@@ -60,7 +61,7 @@ class Tokenizer:
         any_added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._added_token = re.compile(f"({any_added})")
         # Below U+0300 no character combines, and every version of Unicode agrees on case and class.
-        self._beyond_latin = re.compile(rf"[^\x00-˿]|{any_added}")
+        self._beyond_latin = re.compile(rf"[^\x00-\u02ff]|{any_added}")
         library = tokenizers.Tokenizer.from_file(path)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._drops_white_space = (
@@ -69,7 +70,7 @@ class Tokenizer:
             and all(token.split() == [token] for token in self._added)
         )
 
-        self._has_decoder = config["decoder"] is not None
+        self._has_decoder = decoder is not None
         names = {number: name for name, number in (model["vocab"] | self._added).items()}
         self._spelled, self._bytes = np.full((2, max(names) + 1), b"", object)
         for number, name in names.items():

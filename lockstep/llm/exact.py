@@ -33,7 +33,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         folder = Folder(spark, path)
-        if not folder.names(_LAYOUT_FILE):
+        if not folder.has(_LAYOUT_FILE):
             folder.create(_LAYOUT_FILE, json.dumps({"buckets": buckets or parallelism(spark)}))
         self.spark = spark
         self.buckets = int(json.loads(folder.read_text(_LAYOUT_FILE))["buckets"])

@@ -82,7 +82,8 @@ class PieceModel:
         forward, backward = lattice.forward(), lattice.backward()
         word = lattice.word[lattice.source]
         through = forward[lattice.source] + lattice.weight + backward[lattice.target]
-        return np.bincount(lattice.piece, np.exp(through - forward[lattice.last][word]) * counts[word], len(self.pieces))
+        share = np.exp(through - forward[lattice.last][word])
+        return np.bincount(lattice.piece, share * counts[word], len(self.pieces))
 
     def updated(self, counts: np.ndarray, texts: int) -> PieceModel:
         """The same pieces reweighted by their counts in so many texts, with these weights as a prior."""

@@ -75,7 +75,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_passages: int = 48)
         whole_text().cast("binary").alias("text"),
     )
     long_enough = texts.drop("doc_id").where(F.length("text") >= length)
-    shared = settle(with_corpus_totals(long_enough, _DOCUMENT, partial(_Passages, length=length), length / 3, _PASSAGES))
+    find_passages = partial(_Passages, length=length)
+    shared = settle(with_corpus_totals(long_enough, _DOCUMENT, find_passages, length / 3, _PASSAGES))
 
     fits = F.col("crowd") <= shard_passages
     crowded = shared.where(~fits)
@@ -93,8 +94,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_passages: int = 48)
         .union(_marked(narrow.where(fits), _FIRST_COPY, length))
         .union(_marked(single, _FIRST_COPY, length))
     )
-    per_document = settle(marks.groupBy(*_DOCUMENT).agg(F.expr("collect_list(struct(start, windows, verdict)) as marks")))
-    return map_slices(texts.join(per_document, _DOCUMENT, "left"), partial(_apply_marks, length=length), _RESULT)
+    gathered = settle(marks.groupBy(*_DOCUMENT).agg(F.expr("collect_list(struct(start, windows, verdict)) as marks")))
+    return map_slices(texts.join(gathered, _DOCUMENT, "left"), partial(_apply_marks, length=length), _RESULT)
 
 
 def _anchor_length(length: int) -> int:
