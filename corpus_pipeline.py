@@ -15,13 +15,13 @@ from lockstep.llm.documents import settle
 from lockstep.llm.exact import DigestIndex
 from lockstep.llm.jaccard import drop_near_duplicates
 from lockstep.llm.queries import BPE_FILE, read_table, token_digests, tokenizer_path
-from lockstep.workspace import new_folder, spread
+from lockstep.workspace import new_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to the ``labels`` of the folder's documents finds toxic."""
     model = toxicity.train(read_table(spark, sf_dir), read_table(spark, sf_dir, "labels"))
-    return model.reject(spread(docs, "doc_id"))
+    return model.reject(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
