@@ -96,13 +96,14 @@ def train(
     It learns from a sample of at most ``max_examples`` labelled rows, and from the ``max_stems`` stems
     that lean most towards the toxic ones. ``fairness`` weighs the counterfactual penalty; 0 turns it off.
 
-    Labels with a null id or value are ignored, and a document labelled both ways is toxic. Each
-    distinct text counts once. Without any labels the model finds nothing toxic.
+    Labels with a null id or value are ignored, and a document labelled both ways is toxic. An id with
+    several texts gives one of them, and equal texts count once. Without any labels nothing is toxic.
     """
     known = labels.where("doc_id is not null and toxic is not null")
     verdicts = known.groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) as toxic"))
     sampled = F.broadcast(at_most(settle(verdicts), max_examples, "doc_id"))
     labelled = docs.select("doc_id", valid_text().alias("text")).join(sampled, "doc_id")
+    labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     stems = _leaning_stems(examples, max_stems)
