@@ -34,7 +34,7 @@ class Consumer(ABC, Generic[State]):
         """The unpublished state after ``batch``. It is empty only at first, or if the job ``is_behind``."""
 
     def begin(self, retained: DataFrame) -> None:
-        """Look at everything that the source still holds. Each start of a stream calls this first."""
+        """Look at the oldest rows that the source still holds, before any of them is consumed."""
 
     def is_behind(self) -> bool:
         """Whether there is work even without new rows."""

@@ -13,6 +13,7 @@ from lockstep.errors import NotReady
 from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.plans.gates import GATE_NOTICES
 from lockstep.sources import schemas
+from lockstep.sources.replica import Replica
 from lockstep.sources.versions import VERSIONS, Parts, Version
 from lockstep.streaming.consumer import Consumer
 from lockstep.workspace import empty
@@ -21,17 +22,20 @@ from lockstep.workspace import empty
 def start(
     stream: DataFrame, consumer: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``consumer`` at the interval ``every``, or without one until it has caught up."""
+    """Run ``consumer`` at the interval ``every``, or without one until it has caught up.
+
+    With a used ``checkpoint``, it is up to the source to notice lost records, as Kafka's does.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(consumer).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def with_gate_notices(stream: DataFrame, state: Version) -> DataFrame:
+def with_gate_notices(stream: DataFrame, replica: Replica) -> DataFrame:
     """``stream`` with a row of nulls whenever the gate of a published job changes.
 
     The job then releases the records that it held back at once, even if its source is idle.
     """
-    notices = state.spark.readStream.text(f"{state.folder.path}/{VERSIONS}", pathGlobFilter=GATE_NOTICES)
+    notices = replica.spark.readStream.text(f"{replica.folder.path}/{VERSIONS}", pathGlobFilter=GATE_NOTICES)
     return stream.unionByName(notices.select(), allowMissingColumns=True)
 
 
@@ -46,7 +50,6 @@ def follow_log(log_folder: str, consumer: Consumer, checkpoint: str, every: str
     if not log.number:
         raise NotReady(f"{log_folder} holds no log")
     consumer.begin(log.read("records"))
-    consumer.state = consumer.state.publish()
     parts_read = 0
 
     def on_notices(notices: DataFrame, _: int) -> None:
@@ -58,8 +61,11 @@ def follow_log(log_folder: str, consumer: Consumer, checkpoint: str, every: str
         consumer(Parts(StructType.fromDDL(schemas.RECORDS), records.paths[parts_read:]).read(spark))
         parts_read = max(parts_read, len(records.paths))
 
-    versions = spark.readStream.text(f"{log.folder.path}/{VERSIONS}", pathGlobFilter="*.json")
-    return start(with_gate_notices(versions, consumer.state), on_notices, checkpoint, every)
+    notices = spark.readStream.text(f"{log.folder.path}/{VERSIONS}", pathGlobFilter="*.json")
+    if isinstance(consumer.state, Replica):
+        consumer.state = consumer.state.publish()
+        notices = with_gate_notices(notices, consumer.state)
+    return start(notices, on_notices, checkpoint, every)
 
 
 def replay(
