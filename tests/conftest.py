@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from lockstep.workspace import ROWS_PER_BLOCK, settings
 
+JVM_FOR_SHORT_JOBS = "-XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder in TEST_DATA_DIR that the queries run on")
@@ -18,7 +20,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", JVM_FOR_SHORT_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.explainMode", "simple")

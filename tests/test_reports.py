@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,7 +67,9 @@ def test_a_suggested_size_follows_recent_chunks_and_moves_slowly(spark):
     seconds = {"too few": [9.0] * 2, "slow": [9.0] * 3, "near": [0.8, 0.8, 50.0], "recovered": [9.0] * 40 + [0.1] * 17}
     rows = [(job, "a", n, n, at(n), 100, took) for job in seconds for n, took in enumerate(seconds[job])]
     schema = f"job_id string, attempt string, chunk_min bigint, chunk_max bigint, finished_at timestamp, {EXAMPLES}"
-    suggested = suggest_chunk_rows(table(spark, rows, schema), target_seconds=1, smallest=1, largest=150)
+    suggest = partial(suggest_chunk_rows, table(spark, rows, schema), target_seconds=1, smallest=1, largest=150)
+    assert dict(suggest().select("job_id", "chunks").collect()) == {job: len(times) for job, times in seconds.items()}
+    suggested = suggest(recent_chunks=32, warm_up_chunks=3)
     assert dict(suggested.select("job_id", "suggested_rows").collect()) == {
         "too few": 100,
         "slow": 50,
