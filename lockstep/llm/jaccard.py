@@ -24,7 +24,6 @@ from lockstep.operators.skew import salted_join
 
 SIMILARITY_PERCENT = 75
 
-_TEXT_BYTES_PER_SIGNATURE = 4
 _PROBE_GROWTH = 64
 
 
@@ -47,9 +46,7 @@ def near_duplicate_groups(
     rows = docs.select("doc_id", _text_digest(), whole_text().alias("text"))
     texts = numbered(rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text")), "node")
     sign = partial(SignedSets, percent=percent, width=shingle_words)
-    sets = settle(
-        with_corpus_totals(texts.select("node", "text"), ["node"], sign, _TEXT_BYTES_PER_SIGNATURE, SETS_SCHEMA)
-    )
+    sets = settle(with_corpus_totals(texts.select("node", "text"), ["node"], sign, SETS_SCHEMA))
     forest = _link(sets.where("size(signatures) > 0"), percent)
 
     nodes = settle(_with_roots(texts.drop("text").join(sets.select("node", "size"), "node"), forest))
@@ -116,9 +113,8 @@ def _in_divided_buckets(sets: DataFrame, forest: DataFrame) -> DataFrame:
 
 def _openings(sets: DataFrame, percent: int) -> DataFrame:
     """Each set under those of its rarest shingles that leave it room for some set that has them too."""
-    rooms = settle(
-        with_corpus_totals(sets, ["node"], partial(Rooms, percent=percent), 8, ROOMS_SCHEMA, "8L * size(shingles)")
-    )
+    measure = partial(Rooms, percent=percent)
+    rooms = settle(with_corpus_totals(sets, ["node"], measure, ROOMS_SCHEMA, row_bytes="8L * size(shingles)"))
     smallest = rooms.groupBy("shingle").agg(F.min("size").alias("smallest"))
     return settle(salted_join(rooms, smallest, ["shingle"], ["node"]).where("room >= smallest").drop("smallest"))
 

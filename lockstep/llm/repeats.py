@@ -75,8 +75,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_passages: int = 48)
         whole_text().cast("binary").alias("text"),
     )
     long_enough = texts.drop("doc_id").where(F.length("text") >= length)
-    find_passages = partial(_Passages, length=length)
-    shared = settle(with_corpus_totals(long_enough, _DOCUMENT, find_passages, length / 3, _PASSAGES))
+    shared = settle(with_corpus_totals(long_enough, _DOCUMENT, partial(_Passages, length=length), _PASSAGES))
 
     fits = F.col("crowd") <= shard_passages
     crowded = shared.where(~fits)

@@ -1,10 +1,13 @@
 """Telling each feature of each document how often it occurs in the whole corpus.
 
 A row per feature, grouped and joined back, would shuffle many times the corpus. Instead the
-documents are dealt into *blocks* of a few megabytes. A block sends each of its distinct features
-once, as four packed bytes and a count, to the feature's *bucket*. The bucket adds up the counts and
-sends the totals back in the same order. So a feature that a third of all documents share reaches
-its bucket only once per block.
+documents are dealt into *blocks* of a few megabytes, and there are as many *buckets* of features. A
+block sends each of its distinct features once, as four packed bytes and a count, to the feature's
+bucket. The bucket adds up the counts and sends the totals back in the same order.
+
+With very many blocks, the way there takes more than one *hop*. Each hop replaces one digit of the
+sender's number by that of the bucket's, and merges what arrives before it passes it on. So messages
+stay long, and no task hears of a feature more than ``fanOut`` times, even if all documents have it.
 
 Two features of a bucket whose four bytes collide are counted together. A total may therefore be
 too high but is never too low, and every occurrence of a feature is told the same total.
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -33,11 +37,13 @@ from lockstep.llm.batches import (
 )
 
 BLOCK_BYTES = "spark.lockstep.llm.blockBytes"
+FAN_OUT = "spark.lockstep.llm.fanOut"
 
-_QUESTIONS = "block bigint, bucket bigint, tags binary, counts binary"
-_ANSWERS = "block bigint, bucket bigint, totals binary"
+_QUESTIONS = "sender bigint, receiver bigint, addresses binary, counts binary"
+_ANSWERS = "sender bigint, receiver bigint, totals binary"
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_COUNT = np.dtype("<u4")
 
 
 class Features(Protocol):
@@ -53,41 +59,35 @@ def with_corpus_totals(
     docs: DataFrame,
     key: list[str],
     extract: Callable[[pa.RecordBatch], Features],
-    bytes_per_feature: float,
     schema: str,
     row_bytes: str = "octet_length(text)",
 ) -> DataFrame:
     """The reports of all blocks of ``docs``, of which one row is used for each value of ``key``.
 
-    Blocks and buckets are numbered from the sum of ``row_bytes``, so neither grows with the corpus.
+    The blocks are numbered from the sum of ``row_bytes``, so their size does not grow with the corpus.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    block_bytes = int(spark.conf.get(BLOCK_BYTES, str(3 << 20)))
     all_bytes = docs.selectExpr(f"sum({row_bytes})").first()[0] or 1
-    buckets = math.ceil(all_bytes / bytes_per_feature / block_bytes * 2)
-    blocks = (
-        docs.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(math.ceil(all_bytes / block_bytes))))
-        .repartition("block")
-        .dropDuplicates(["block", *key])
-    )
-    questions, answers, reports = map(arrow_schema, (_QUESTIONS, _ANSWERS, schema))
+    needed = math.ceil(all_bytes / int(spark.conf.get(BLOCK_BYTES, str(3 << 20))))
+    hops = max(math.ceil(math.log(needed, int(spark.conf.get(FAN_OUT, "16384")))), 1)
+    radix = math.ceil(needed ** (1 / hops))
+    first_hop, count, reports = _Hop(radix, radix ** (hops - 1)), radix**hops, arrow_schema(schema)
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(count)))
+    blocks = blocks.repartition("block").dropDuplicates(["block", *key]).groupBy("block")
 
     def ask(block: pa.Table) -> pa.Table:
-        addresses = _addresses(extract(as_one_batch(block)).hashes, buckets)
-        return pa.table(to_batch(_questions(block["block"][0].as_py(), addresses), questions))
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        return pa.table(to_batch(_answers(as_one_batch(bucket)), answers))
+        addresses = np.sort(_addresses(extract(as_one_batch(block)).hashes, count))
+        firsts = run_starts(addresses)
+        return first_hop.questions(block["block"][0].as_py(), addresses[firsts], run_sizes(firsts, len(addresses)))
 
-    def report(block: pa.Table, replies: pa.Table) -> pa.Table:
+    def report(block: pa.Table, answers: pa.Table) -> pa.Table:
         features = extract(as_one_batch(block))
-        totals = _unpack(replies.sort_by("bucket")["totals"].combine_chunks())[0]
-        place = np.unique(_addresses(features.hashes, buckets), return_inverse=True)[1]
-        return pa.table(to_batch(features.report(totals[place].astype(np.int64)), reports))
+        place = np.unique(_addresses(features.hashes, count), return_inverse=True)[1]
+        return pa.table(to_batch(features.report(_totals(answers)[place].astype(np.int64)), reports))
 
-    replies = blocks.groupBy("block").applyInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(answer, _ANSWERS)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(report, schema)
+    answers = first_hop.answers(blocks.applyInArrow(ask, _QUESTIONS))
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(report, schema)
 
 
 def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -95,32 +95,66 @@ def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> _HALF) * np.uint64(buckets)) & ~_LOW_HALF | (hashes & _LOW_HALF)
 
 
-def _questions(block: int, addresses: np.ndarray) -> Columns:
-    addresses = np.sort(addresses)
-    firsts = run_starts(addresses)
-    distinct = addresses[firsts]
-    cuts = run_starts(distinct >> _HALF)
-    offsets = np.append(cuts, len(distinct))
-    return {
-        "block": np.full(len(cuts), block),
-        "bucket": distinct[cuts] >> _HALF,
-        "tags": _pack(distinct, offsets),
-        "counts": _pack(run_sizes(firsts, len(addresses)), offsets),
-    }
-
-
-def _answers(questions: pa.RecordBatch) -> Columns:
-    tags, offsets = _unpack(questions["tags"])
-    place = np.unique(tags, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(place, _unpack(questions["counts"])[0]), float(_LOW_HALF))
-    return {"block": questions["block"], "bucket": questions["bucket"], "totals": _pack(totals[place], offsets)}
-
-
-def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets * 4), pa.py_buffer(values.astype("<u4"))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(packed)
-    return data.view("<u4"), offsets // 4
+@dataclass(frozen=True)
+class _Hop:
+    """The hop that sets the digit of value ``unit``, in numbers of base ``radix``."""
+
+    radix: int
+    unit: int
+
+    @property
+    def _address_type(self) -> np.dtype:
+        """The last hop ends at the bucket itself, which needs only the tag."""
+        return np.dtype("<u4" if self.unit == 1 else "<u8")
+
+    def questions(self, sender: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One message for each receiver of some of the ascending, distinct ``addresses``."""
+        digits = (addresses >> _HALF).view(np.int64) // self.unit
+        cuts = run_starts(digits)
+        offsets = np.append(cuts, len(addresses))
+        return pa.table(
+            {
+                "sender": np.full(len(cuts), sender),
+                "receiver": sender + (digits[cuts] % self.radix - sender // self.unit % self.radix) * self.unit,
+                "addresses": _pack(addresses, offsets, self._address_type),
+                "counts": _pack(counts, offsets, _COUNT),
+            }
+        )
+
+    def answers(self, questions: DataFrame) -> DataFrame:
+        received = questions.repartition("receiver").groupBy("receiver")
+        if self.unit == 1:
+            return received.applyInArrow(lambda asked: self._answer(asked), _ANSWERS)
+        onward = _Hop(self.radix, self.unit // self.radix)
+        passed_on = received.applyInArrow(lambda asked: self._pass_on(asked, onward), _QUESTIONS)
+        heard = received.cogroup(onward.answers(passed_on).groupBy("sender"))
+        return heard.applyInArrow(lambda asked, answers: self._answer(asked, _totals(answers)), _ANSWERS)
+
+    def _merge(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct addresses and their counts, each entry's place among them, and the messages' offsets."""
+        addresses, offsets = _unpack(asked["addresses"], self._address_type)
+        distinct, place = np.unique(addresses, return_inverse=True)
+        counts = np.minimum(np.bincount(place, _unpack(asked["counts"], _COUNT)[0]), float(_LOW_HALF))
+        return distinct, counts, place, offsets
+
+    def _pass_on(self, asked: pa.Table, onward: _Hop) -> pa.Table:
+        return onward.questions(asked["receiver"][0].as_py(), *self._merge(asked)[:2])
+
+    def _answer(self, asked: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
+        _, counts, place, offsets = self._merge(asked)
+        packed = _pack((counts if totals is None else totals)[place], offsets, _COUNT)
+        return asked.select(["sender", "receiver"]).append_column("totals", packed)
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    return _unpack(answers.sort_by("receiver")["totals"], _COUNT)[0]
+
+
+def _pack(values: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * kind.itemsize).astype(np.int32)), pa.py_buffer(values.astype(kind))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpack(packed: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(packed.combine_chunks())
+    return data.view(kind), offsets // kind.itemsize
