@@ -21,7 +21,7 @@ from lockstep.llm.batches import Columns, flat_bytes, map_partitions, map_slices
 from lockstep.llm.documents import at_most, settle, valid_text
 
 RANDOM = "random"
-# Each rule's kind and pattern, and the least length of the pattern's last group.
+# Each rule's kind, a pattern whose last group is the secret, and the secret's least length.
 RULES = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     ("access", r"(AKIA[A-Z0-9]{16,})", 20),
@@ -51,10 +51,11 @@ class RandomnessModel:
     def scan(self, docs: DataFrame, min_length: int = 16, threshold: float = 0.5) -> DataFrame:
         """For each row, its ``doc_id`` and the ``spans`` (kind, start, end) of the secrets in its whole text.
 
-        Each rule reports its leftmost non-overlapping matches that are long enough. The model adds
-        tokens of at least ``min_length`` characters whose randomness reaches ``threshold``, unless a
-        rule's span covers them. Spans count code points, end exclusively, and are ordered by start
-        and then by rule. A null text has none. Every row is scanned by itself, whatever its id.
+        Each rule reports the secrets of its leftmost non-overlapping matches, if they are long enough;
+        of an assignment, that is the value alone. The model adds tokens of at least ``min_length``
+        characters whose randomness reaches ``threshold``, unless a rule's span covers them. Spans count
+        code points, end exclusively, and are ordered by start and then by rule. A null text has none.
+        Every row is scanned by itself, whatever its id, and other columns are ignored.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         texts = docs.select("doc_id", valid_text().alias("text"))
@@ -65,7 +66,7 @@ class RandomnessModel:
         for kind, pattern, least in RULES:
             for row, match in _matches(batch["text"], pattern):
                 if len(match[match.lastindex]) >= least:
-                    spans[row].append((kind, *match.span()))
+                    spans[row].append((kind, *match.span(match.lastindex)))
         candidates = list(_matches(batch["text"], f"({_TOKEN_CHARACTER}{{{min_length},}})={{0,2}}"))
         scores = self.randomness(pa.array([match[1] for _, match in candidates], pa.string()))
         for at in np.flatnonzero(scores >= threshold):

@@ -71,7 +71,7 @@ def test_secrets_include_every_match_of_the_rules(spark, data_dir, texts):
     rows = sorted(queries.scan_secrets(spark, data_dir).collect())
     for row, (doc_id, text) in zip(rows, sorted(texts.items()), strict=True):
         found = [
-            (kind, *match.span())
+            (kind, *match.span(group))
             for kind, (pattern, group, least) in rules.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least

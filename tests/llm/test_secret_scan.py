@@ -39,14 +39,14 @@ def test_unseen_keys_and_identifiers_are_told_apart(model):
     assert (model.randomness(pa.array(names)) >= 0.5).mean() < 0.02
 
 
-def test_rules_report_whole_matches_in_code_points_and_the_model_adds_to_them(spark, model):
+def test_rules_report_the_secrets_in_code_points_and_the_model_adds_to_them(spark, model):
     cases = {
-        "😀 API_Key\" : 'abc.d='": [("assign", 2, 20)],
-        "token=short password=token=abcdef": [("assign", 12, 33)],
+        "😀 API_Key\" : 'abc.d='": [("assign", 14, 20)],
+        "token=short password=token=abcdef": [("assign", 21, 33)],
         "secret=token: abcdef": [],
         "to\u212aen=abcdef pa\u017f\u017fword=abcdef": [],
         f"AKIA{'A' * 15}.AKIA{'A' * 16}": [("access", 20, 40)],
-        f"token = {'9f3a' * 6}": [("assign", 0, 32), ("hex", 8, 32)],
+        f"token = {'9f3a' * 6}": [("assign", 8, 32), ("hex", 8, 32)],
         "Bearer q7ZxK2mVb9RtW4nYp8LcJ3hF== for RequestHandlerFactory": [("random", 7, 33)],
     }
     found = spans(spark, model, list(cases))
@@ -58,5 +58,5 @@ def test_odd_rows_are_scanned_even_by_a_model_without_samples(spark):
     useless = table(spark, [(None, True), ("x", None), ("", False)], "token string, is_random boolean")
     untrained = secret_scan.train(secret_scan.label_samples(no_documents(spark)).union(useless))
     assert [row.spans for row in untrained.scan(odd_documents(spark)).collect()] == [[]] * len(ODD_ROWS)
-    assert spans(spark, untrained, ["x" * 500_000 + " passwd:123456"]) == [[("assign", 500_001, 500_014)]]
+    assert spans(spark, untrained, ["x" * 500_000 + " passwd:123456"]) == [[("assign", 500_008, 500_014)]]
     assert untrained.scan(no_documents(spark)).count() == 0
