@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lockstep.errors import KeyViolation
 
 
-def key_upper_bound(rows: DataFrame, key: str) -> int:
-    """The largest key, 0 for an empty table. A backfill leaves larger keys to the log."""
-    return rows.agg(F.max(key)).first()[0] or 0
+def upper_bound(key: str) -> str:
+    """SQL for the largest key, 0 for an empty table. A backfill leaves larger keys to the log."""
+    return f"coalesce(max({key}), 0)"
 
 
 def key_profile(rows: DataFrame, key: str) -> DataFrame:
@@ -23,7 +23,7 @@ def key_profile(rows: DataFrame, key: str) -> DataFrame:
             "coalesce(sum(copies) filter (where key is null), 0) as null_keys",
             "count_if(key is not null and copies > 1) as repeated_keys",
             "coalesce(sum(copies - 1) filter (where key is not null), 0) as surplus_rows",
-            "coalesce(max(key), 0) as upper_bound",
+            f"{upper_bound('key')} as upper_bound",
         )
         .selectExpr("*", "null_keys = 0 and repeated_keys = 0 as is_keyed")
     )

@@ -20,14 +20,15 @@ from lockstep.functions.rows import row_rule, typed_row
 from lockstep.model import MAX_READ_BYTES, MIN_KEY, Fault, Job, Table
 from lockstep.operators.changes import MARKER_COLUMNS, between
 from lockstep.operators.envelopes import decode_envelopes, explode_envelopes
-from lockstep.operators.ordered import with_rank
-from lockstep.operators.runs import IS_WHOLE, SOURCE, run_start, trace_runs
-from lockstep.workspace import reads_little, stage
+from lockstep.operators.ordered import Blocks, with_rank
+from lockstep.operators.runs import IS_WHOLE, RUNS_SCHEMA, SOURCE, run_start, trace_runs
+from lockstep.workspace import empty, measured, reads_little, stage
 
 
 def first_offset(records: DataFrame) -> int:
     """The oldest offset that the log retains, 0 if it is empty."""
-    return records.selectExpr("coalesce(min(log_offset), 0)").first()[0]
+    oldest = records.select("log_offset").orderBy("log_offset").first()
+    return 0 if oldest is None else oldest.log_offset
 
 
 def require_history(job: Job, oldest_offset: int) -> None:
@@ -47,6 +48,12 @@ class DecodedLog:
     """A stretch of the log, parsed once into staged tables that all of its views read."""
 
     parsed: DataFrame
+    record_count: int
+    fragment_count: int
+
+    @classmethod
+    def _of(cls, parsed: DataFrame) -> DecodedLog:
+        return cls(*measured(parsed, "count_if(position = 0)", f"count_if(position = 0 and not {IS_WHOLE})"))
 
     @classmethod
     def decode(
@@ -54,12 +61,12 @@ class DecodedLog:
     ) -> DecodedLog:
         """Parse what is needed to read the offsets from ``start`` to below ``end``."""
         needed = between(records, MIN_KEY if start is None else run_start(records, start), end)
-        return cls(stage(explode_envelopes(decode_envelopes(needed, max_bytes))))
+        return cls._of(explode_envelopes(decode_envelopes(needed, max_bytes)))
 
     @classmethod
     def decode_headers(cls, records: DataFrame, max_bytes: int = MAX_READ_BYTES) -> DecodedLog:
         """Validate the records but keep no changes, for views of whole transactions."""
-        return cls(stage(decode_envelopes(records, max_bytes).selectExpr("* except (changes)", "0 as position")))
+        return cls._of(decode_envelopes(records, max_bytes).selectExpr("* except (changes)", "0 as position"))
 
     @property
     def envelopes(self) -> DataFrame:
@@ -68,7 +75,10 @@ class DecodedLog:
 
     @cached_property
     def _runs(self) -> DataFrame:
-        return stage(trace_runs(self.envelopes))
+        """Without fragments, every valid record is a delivery and there is nothing to trace."""
+        if not self.fragment_count:
+            return empty(self.parsed.sparkSession, RUNS_SCHEMA)
+        return stage(trace_runs(self.envelopes, Blocks.of(self.envelopes, "log_offset", self.record_count)))
 
     def _delivered(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` in deliveries. Those of one record, which are most, need no join."""

@@ -41,9 +41,10 @@ class Blocks:
     only: str = "true"
 
     @classmethod
-    def of(cls, frame: DataFrame, column: str) -> Blocks:
-        """At most ``MAX_BLOCKS`` blocks, and just one for a table that is counted to be small."""
-        return cls() if _is_small(frame) else cls(_quantiles(frame, column))
+    def of(cls, frame: DataFrame, column: str, rows: int | None = None) -> Blocks:
+        """At most ``MAX_BLOCKS`` blocks, and just one for a table of few ``rows``, which are counted if not given."""
+        is_small = _is_small(frame) if rows is None else rows <= rows_per_block(frame.sparkSession)
+        return cls() if is_small else cls(_quantiles(frame, column))
 
     @classmethod
     def of_hot_groups(cls, frame: DataFrame, column: str, within: Sequence[str]) -> Blocks:

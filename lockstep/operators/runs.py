@@ -15,6 +15,8 @@ from lockstep.model import MIN_KEY
 from lockstep.operators.ordered import Blocks, first_after, last_before, scan, sum_before
 
 SOURCE = ("system_id", "generation", "lsn", "xid")
+RUNS_SCHEMA = """log_offset bigint, lsn string, fragment_index bigint, first_offset bigint, final_offset bigint,
+    first_seq bigint, finding string"""
 
 # True for a record that is a whole delivery by itself, and null for an invalid one.
 IS_WHOLE = "(fragment_index = 0 and is_final and change_count = total_count)"
@@ -25,22 +27,22 @@ def run_start(records: DataFrame, offset: int) -> int:
 
     That is the first fragment of whatever run the last record before ``offset`` belongs to.
     """
-    previous = records.where(f"log_offset < {offset}").selectExpr("max(log_offset)").first()[0]
-    if previous is None:
+    last = records.select("log_offset").where(f"log_offset < {offset}").orderBy("log_offset", ascending=False).first()
+    if last is None:
         return offset
+    previous = last.log_offset
     index = records.where(f"log_offset = {previous}").selectExpr(
         "greatest(from_json(record_value, 'FragmentIndex bigint').FragmentIndex, 0)"
     )
     return max(previous - index.collect()[0][0], MIN_KEY)
 
 
-def trace_runs(envelopes: DataFrame) -> DataFrame:
+def trace_runs(envelopes: DataFrame, blocks: Blocks) -> DataFrame:
     """The records that have a ``finding`` or are one of several fragments of a delivery.
 
     The latter have the delivery's ``first_offset`` and ``final_offset``, and the ``first_seq`` of
     their own changes in it.
     """
-    blocks = Blocks.of(envelopes, "log_offset")
     headers = envelopes.select(
         "log_offset", "version", *SOURCE, "fragment_index", "is_final", "change_count", "total_count"
     )

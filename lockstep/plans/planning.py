@@ -13,12 +13,12 @@ from lockstep.operators import manifests
 from lockstep.operators.catalog import require_replicable
 from lockstep.operators.chunks import CHUNK_ROWS, discover_chunks, key_pages, seal_pages
 from lockstep.operators.compare import require_same_schema
-from lockstep.operators.keys import key_upper_bound
+from lockstep.operators.keys import upper_bound
 from lockstep.operators.windows import WINDOW
 from lockstep.sources import schemas
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
-from lockstep.workspace import small_table, stage
+from lockstep.workspace import measured, small_table, stage
 
 
 def plan_backfill(
@@ -41,8 +41,7 @@ def plan_backfill(
     require_same_schema(rows, replica.rows.select(table.key) if rows.columns == [table.key] else replica.rows)
 
     keys = rows.select(F.col(table.key).alias("key"))
-    pages = stage(key_pages(keys, chunk_rows).withColumn("job_id", F.lit(job.job_id)))
-    bound = key_upper_bound(pages, "max_key")
+    pages, bound = measured(key_pages(keys, chunk_rows).withColumn("job_id", F.lit(job.job_id)), upper_bound("max_key"))
     replica = replica.with_job(upper_bound=bound, discovery_cursor=bound, discovery_complete=True)
     jobs = small_table(spark, [asdict(replica.job)], schemas.JOBS)
     sealed = seal_pages(pages, jobs.selectExpr("*", f"{MIN_KEY} as first_key"))
