@@ -150,7 +150,10 @@ def _vectors(row: np.ndarray, stem: np.ndarray, value: np.ndarray, rows: int) ->
 
 
 def _leaning_stems(examples: DataFrame, limit: int) -> pa.Array:
-    """The stems whose toxic examples most exceed the number expected by chance."""
+    """The stems whose toxic examples most exceed the number expected by chance.
+
+    A stem is left out if a longer one has all its examples, since it would only add unrelated words.
+    """
 
     def count(batch: pa.RecordBatch) -> Columns:
         row, stem, _, stems = _features(batch["text"])
@@ -162,7 +165,9 @@ def _leaning_stems(examples: DataFrame, limit: int) -> pa.Array:
     totals = counts.groupBy("stem").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
     surprise = F.col("toxic") * F.log(F.try_divide(F.col("toxic"), expected)) - F.col("toxic") + expected
     leaning = totals.where((F.col("toxic") > expected) & (F.col("toxic") > 1)).orderBy(surprise.desc(), "stem")
-    return leaning.limit(limit).select("stem").toArrow()["stem"].combine_chunks().cast(pa.string())
+    found = dict(leaning.limit(limit).select("stem", "examples").collect())
+    needless = {stem[:-1] for stem, support in found.items() if found.get(stem[:-1]) == support}
+    return pa.array([stem for stem in found if stem not in needless], pa.string())
 
 
 def _example_vectors(batch: pa.RecordBatch, stems: pa.Array) -> Columns:
@@ -211,7 +216,8 @@ def _fit(examples: pa.Table, pairs: pa.Table, stems: int, fairness: float) -> tu
     is_example = np.arange(len(matrix)) < len(examples)
     label = np.concatenate([examples["toxic"].to_numpy(), np.zeros(len(pairs))])
     stiffness = np.concatenate([np.zeros(len(examples)), pairs["count"].to_numpy() * fairness / _SWAPS_PER_SENTENCE])
-    sparsity = 0.04 * math.sqrt(len(examples))
+    # A stem must explain more than one example's error, and more as chance fits grow with the sample.
+    sparsity = max(0.04 * math.sqrt(len(examples)), 1.0)
     # One imaginary example, toxic by a tenth, keeps the bias finite when a class is missing.
     prior = 0.1
     weights, logit, bias = np.zeros(stems), np.zeros(len(matrix)), math.log(prior / (1 - prior))

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from pathlib import Path
 
 import pytest
 import tokenizers
@@ -53,6 +54,14 @@ def test_held_out_toxicity_is_predicted(spark, data_dir, texts, labels):
     assert sum(right) >= 0.85 * len(right)
 
 
+def test_a_few_hundred_labels_give_good_precision_and_recall(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.01"))
+    held_out = queries.score_toxicity(spark, folder).where("held_out")
+    judged = held_out.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    caught, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    assert caught >= 0.8 * max(flagged, toxic)
+
+
 def test_likelihoods_are_learned_outside_the_held_out_fold(spark, data_dir, texts):
     training = [word for doc_id, text in texts.items() if fold_of(doc_id, 7) != 2 for word in [*words_of(text), None]]
     known, rows = set(training), sorted(queries.score_likelihood(spark, data_dir).collect())
