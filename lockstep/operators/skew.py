@@ -37,6 +37,7 @@ def hot_values(frame: DataFrame, value: str, share: float = HOT_SHARE) -> DataFr
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)})"
     return (
         partial_sketches(frame.where(f"{value} is not null"), f"approx_top_k_accumulate({value}, {tracked})")
+        # A group, unlike a plain aggregate, gives no row when there is no sketch to combine.
         .groupBy(F.lit(True))
         .agg(F.expr(f"{top} as top"), F.expr("sum(rows) as total"))
         .selectExpr("inline(top) as (value, estimate)", "total")

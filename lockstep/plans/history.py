@@ -42,6 +42,8 @@ def publish_at_barriers(replica: Replica, changes: DataFrame, versions_per_pass:
     repeats = find_repeats(delivered, seen_transactions(replica, changes))
     fresh, entries = keep_new(ahead, repeats), new_transactions(delivered, repeats)
     gates = stage(barriers(changes).select("gate").union(delivered.selectExpr("max(last_offset) + 1")).distinct())
+    if replica.job.gate is not None:
+        gates = gates.where(f"gate <= {replica.job.gate}")
     while coming := gates.where(f"gate > {replica.job.next_offset}").orderBy("gate").take(versions_per_pass):
         replica = _publish_pass(replica, fresh, entries, [row.gate for row in coming])
     return replica

@@ -42,8 +42,8 @@ def backfill_live(
     """Copy a table without pausing its writers, one published wave of chunks at a time.
 
     A restart keeps the completed chunks and scans the others again under a new attempt. Waves
-    grow with the manifest unless ``chunks_per_wave`` is given. ``timeout`` is
-    how many seconds a barrier may take to reach the log.
+    grow with the manifest unless ``chunks_per_wave`` is given. ``timeout`` is how many seconds a
+    barrier may take to reach the log.
     """
     records = source.records()
     replica = Replica.latest(records.sparkSession, destination)
@@ -65,11 +65,11 @@ def backfill_live(
 
 
 def _copy_wave(replica: Replica, source: LiveSource, wave: DataFrame, timeout: float) -> Replica:
-    source.mark(replica.job, "low", wave)
+    job = replica.job
+    source.mark(job, "low", wave)
     # Spark is lazy and retries tasks, so the rows must be on disk before the windows close.
     rows = stage(keyed(source.scan(wave), replica.table))
-    source.mark(replica.job, "high", wave)
-    job = replica.job
+    source.mark(job, "high", wave)
     log, _ = await_barrier(source, source.barrier(job), job.next_offset, timeout, job.max_record_bytes)
     require_history(job, first_offset(source.records()))
     replica, outcomes = merge_windows(replica, log.covering(), join_ranges(rows, "key", wave, *RANGE), wave)

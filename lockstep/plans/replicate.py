@@ -33,11 +33,11 @@ logger = logging.getLogger(__name__)
 def admit(replica: Replica, changes: DataFrame, with_past: bool = True) -> tuple[Replica, DataFrame | None]:
     """Begin a step that moves ledger and checkpoint past ``changes``, and give those to apply.
 
-    They are the first deliveries, from the checkpoint on, that the ledger does not hold. If
-    nothing lies beyond the checkpoint, the replica is unchanged and there are none. Without
-    ``with_past``, the caller vouches that no change lies before the checkpoint.
+    They are the first deliveries, from the checkpoint up to the job's gate, that the ledger does not
+    hold. If nothing lies there, the replica is unchanged and there are none. Without ``with_past``,
+    the caller vouches that no change lies before the checkpoint.
     """
-    ahead = between(changes, replica.job.next_offset, None)
+    ahead = between(changes, replica.job.next_offset, replica.job.gate)
     delivered, last_offset = measured(transactions(ahead), "max(last_offset)")
     if last_offset is None:
         return replica, None

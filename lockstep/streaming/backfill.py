@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.errors import NotReady
 from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, between, last_changes
 from lockstep.operators.chunks import RANGE
@@ -39,6 +40,8 @@ class Backfill(Consumer[Replica]):
         self.read_scans = read_scans
 
     def step(self, state: Replica, batch: DataFrame, last_position: int | None) -> Replica:
+        if state.job.gate is not None:
+            raise NotReady(f"job {state.job.job_id} cannot wait at a gate before its backfill has finished")
         state, fresh = admit(state, batch)
         if fresh is None:
             return state

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ ROWS_PER_BLOCK = "spark.lockstep.rowsPerBlock"
 OUTPUT_DIR = "spark.lockstep.outputDir"
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_renaming = Lock()
 
 
 class Folder:
@@ -71,7 +73,9 @@ class Folder:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        return not self._fs.exists(target) and self._fs.rename(draft, target)
+        # A local rename overwrites its target, so the threads of one process take turns.
+        with _renaming:
+            return not self._fs.exists(target) and self._fs.rename(draft, target)
 
 
 class _ScratchFolder(Folder):

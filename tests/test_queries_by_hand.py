@@ -267,6 +267,16 @@ def test_keys_fill_several_pages(spark, tmp_path):
     ]
 
 
+def test_republished_records_are_cut_by_count_and_by_size(spark, tmp_path, either_scale):
+    many = [archived(1, "a", "insert", 1, "", seq) for seq in range(1001)]
+    lengths = [76_000, 76_000, 76_000, 1_000_000, 1]
+    long = [archived(2, "b", "insert", 1, "x" * length, seq) for seq, length in enumerate(lengths)]
+    with settings(spark, {OUTPUT_DIR: str(tmp_path / "outputs")}):
+        written = log.encode_envelopes(spark, deployment(tmp_path, account_changes=many + long))
+    assert sorted(bag(written.select("new_offset", "change_count"))) == list(enumerate([1000, 1, 2, 1, 1, 1]))
+    assert [row.log_offset for row in spark.read.parquet(f"{tmp_path}/outputs/oversized-*").collect()] == [4]
+
+
 def test_a_trimmed_log_keeps_the_last_passed_transaction_whole_and_is_stable(spark, tmp_path, either_scale):
     jobs = [job("slow", 104), job("fast", 107), job("lost", 5), job("off", 100, active=False)]
     expected = [(101, 0), (102, 0), (105, 1), (106, 1), (107, 2), (109, 2), (110, 2)]

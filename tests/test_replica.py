@@ -10,7 +10,7 @@ from lockstep.operators.changes import last_changes, near_lsns
 from lockstep.operators.merge import delete_keys, upsert_rows
 from lockstep.plans.history import publish_at_barriers, summarize_versions
 from lockstep.plans.replicate import apply_changes, catch_up, fold_stream
-from lockstep.workspace import Folder
+from lockstep.workspace import Folder, concurrently
 from tests.builders import (
     JOB,
     accounts,
@@ -75,6 +75,18 @@ def test_readers_ignore_a_step_that_crashed_before_its_version_file(spark, folde
     assert (owners(found.rows), found.job.next_offset, found.ledger.count()) == ({1: "new"}, 1, 1)
 
 
+def test_a_stored_gate_holds_for_the_log_and_for_the_archive(spark, folder):
+    gated, log = replica(spark, folder).with_job(gate=1), commits(write(1), write(2))
+    assert owners(apply_changes(gated, archive(spark, log)).rows) == {1: "x"}
+    assert owners(catch_up(gated, records(spark, log)).rows) == {1: "x"}
+
+
+def test_updates_that_race_for_a_version_are_all_kept(spark, folder):
+    stored = replica(spark, folder).publish()
+    concurrently(spark, lambda _: stored.update(Replica.next_step), range(12))
+    assert (stored.reopened().step, stored.reopened().number) == (12, 13)
+
+
 def test_a_stale_writer_and_a_backward_checkpoint_are_refused(spark, folder):
     stored = replica(spark, folder).publish()
     ahead = stored.with_job(next_offset=9).publish()
