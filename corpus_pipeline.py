@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.llm import mixing, toxicity
 from lockstep.llm.bpe import Tokenizer
-from lockstep.llm.documents import settle
 from lockstep.llm.exact import DigestIndex
 from lockstep.llm.jaccard import drop_near_duplicates
 from lockstep.llm.queries import BPE_FILE, read_table, token_digests, tokenizer_path
-from lockstep.workspace import new_folder
+from lockstep.workspace import new_folder, scratch_scope, write_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to an output folder named after its stage, and read again by
+    the next. A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
