@@ -11,6 +11,7 @@ import tokenizers
 import corpus_pipeline
 from lockstep.llm import queries, queries_sql
 from lockstep.llm.documents import settle
+from lockstep.workspace import OUTPUT_DIR, settings
 from tests.builders import bag
 from tests.llm.corpus import fold, no_documents, odd_documents, shingles_of, words_of
 from tests.llm.test_jaccard import similar_pairs, smallest_reachable
@@ -107,14 +108,10 @@ def test_token_digests_equal_those_of_the_library(spark, data_dir, texts):
     assert sorted(bag(queries.tokenize_documents(spark, data_dir)).elements()) == expected
 
 
-def stage_results(spark, docs, data_dir):
-    for _, stage in corpus_pipeline.STAGES:
-        docs = settle(stage(spark, docs, data_dir))
-        yield docs
-
-
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, texts, labels):
-    results = stage_results(spark, queries.read_table(spark, data_dir), data_dir)
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, folder, texts, labels):
+    with settings(spark, {OUTPUT_DIR: folder}):
+        last = corpus_pipeline.run(spark, data_dir)
+    results = [*(spark.read.parquet(f"{folder}/{name}-*") for name, _ in corpus_pipeline.STAGES[:-1]), last]
     clean, distinct, unlike, mixed, encoded = (sorted(row.doc_id for row in docs.collect()) for docs in results)
     assert sum((doc_id in clean) != toxic for doc_id, toxic in labels.items()) >= 0.95 * len(labels)
     assert distinct == sorted({fold(texts[doc_id]): doc_id for doc_id in clean}.values())
@@ -126,6 +123,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, texts, lab
 @pytest.mark.parametrize("build", [odd_documents, no_documents])
 def test_odd_and_empty_tables_pass_through_every_stage(spark, data_dir, build):
     docs = build(spark)
-    *filtered, encoded = stage_results(spark, docs, data_dir)
-    assert all(result.columns == docs.columns for result in filtered)
-    assert bag(encoded.select("doc_id")) == bag(filtered[-1].select("doc_id"))
+    *filters, (_, encode) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        docs = settle(stage(spark, docs, data_dir))
+        assert docs.columns == build(spark).columns
+    assert bag(encode(spark, docs, data_dir).select("doc_id")) == bag(docs.select("doc_id"))

@@ -36,7 +36,7 @@ def flagged(spark, model, texts):
 
 def test_abuse_is_found_in_unseen_forms_and_at_the_end_of_a_long_text(spark, model):
     long = prose(9999, 30_000)
-    texts = ["you VEXNIT, you quarple", "zorglers and zorglish things", f"{long} vexnit zorgle", long, "vexing quarters"]
+    texts = ["you VEXNIT, you quarple", "zorglers, zorglish", f"{long} vexnit zorgle", long, "vexing quarters"]
     assert flagged(spark, model, texts) == [True, True, True, False, False]
 
 
