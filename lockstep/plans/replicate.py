@@ -24,7 +24,7 @@ from lockstep.operators.log import DecodedLog, first_faults, first_offset, requi
 from lockstep.plans.capture import CapturedLog, capture
 from lockstep.sources.jdbc import Database, RelationalReplica
 from lockstep.sources.replica import Replica
-from lockstep.sources.versions import Parts
+from lockstep.sources.versions import Version
 from lockstep.workspace import measured, stage
 
 logger = logging.getLogger(__name__)
@@ -100,27 +100,26 @@ def catch_up(replica: Replica, records: DataFrame, gate: int | None = None, chec
 def fold_stream(replica: Replica) -> Replica:
     """Write what a stream has appended to a published replica as one plain table and one ledger.
 
-    This is upkeep for the owner to schedule, and makes reading cheaper. A running ``Apply`` need not
-    stop: whatever it appends meanwhile stays on top of the new tables.
+    This is upkeep for the owner to schedule, and makes reading cheaper. The stream need not stop:
+    whatever it appends meanwhile stays on top of the new tables.
     """
-    before, steps = replica.tables, replica.facts["unfolded"]
-    if not steps:
+    if not (steps := replica.facts["unfolded"]):
         return replica
-    rows, ledger = replica.write(rows=replica.fold().rows, ledger=replica.ledger.orderBy(*TRANSACTION))
+    [rows] = replica.write(rows=replica.fold().rows)
 
     def swap(latest: Replica) -> Replica:
-        added = {}
-        for name in ("rows", "edits", "ledger"):
-            folded, now = before[name].paths, latest.tables[name].paths
-            if now[: len(folded)] != folded:
-                raise StaleWriter(f"another job has replaced the {name} of {latest.folder.path}")
-            added[name] = Parts(before[name].schema, now[len(folded) :])
-        if added["rows"].paths:
+        if latest.tables["rows"].paths != replica.tables["rows"].paths:
             raise StaleWriter(f"another job has written the rows of {latest.folder.path}")
-        latest = latest.replace(rows=rows, edits=added["edits"], ledger=ledger + added["ledger"])
-        return latest.note(unfolded=latest.facts["unfolded"] - steps)
+        folded = latest.replace(rows=rows, edits=latest.appended_since(replica, "edits"))
+        return folded.note(unfolded=latest.facts["unfolded"] - steps)
 
-    return replica.update(swap)
+    return gather_ledger(replica.update(swap))
+
+
+def gather_ledger(state: Version) -> Version:
+    """Write the ledger of any streaming job as one sorted part, so that a lookup opens few files."""
+    [ledger] = state.write(ledger=state.read("ledger").orderBy(*TRANSACTION))
+    return state.update(lambda latest: latest.replace(ledger=ledger + latest.appended_since(state, "ledger")))
 
 
 def replicate(

@@ -153,6 +153,13 @@ class Version:
             }
         )
 
+    def appended_since(self, earlier: Version, name: str) -> Parts:
+        """The parts that a table has gained since an ``earlier`` version. Refuses if it was replaced instead."""
+        before, now = earlier.tables[name].paths, self.tables[name].paths
+        if now[: len(before)] != before:
+            raise StaleWriter(f"another job has replaced the {name} of {self.folder.path}")
+        return Parts(self.tables[name].schema, now[len(before) :])
+
     def write(self, **tables: DataFrame) -> list[Parts]:
         """Write tables side by side. They stay invisible until a published version names them."""
 

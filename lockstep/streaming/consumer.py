@@ -7,7 +7,7 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 
-from lockstep.errors import ReplicationError, StoppedAtFault
+from lockstep.errors import ReplicationError, StaleWriter, StoppedAtFault
 from lockstep.operators.changes import TRANSACTION, find_repeats, flag_new, new_transactions, transactions
 from lockstep.sources.versions import Version
 from lockstep.workspace import scratch_path, scratch_scope, stage
@@ -20,7 +20,8 @@ class Consumer(ABC, Generic[State]):
 
     Each step records the last position it has seen, and later batches drop everything up to
     there. A repeated batch therefore adds nothing, and a stream may even be started again from an
-    earlier position with a new Spark checkpoint.
+    earlier position with a new Spark checkpoint. A batch starts from the folder's latest version, and
+    is done again if the owner publishes another meanwhile.
     """
 
     position = "log_offset"
@@ -41,9 +42,18 @@ class Consumer(ABC, Generic[State]):
         return not self.state.number
 
     def __call__(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        spark, seen = self.state.spark, self.state.facts.get("seen_through")
         if batch_id == 0:
             self.begin(batch)
+        while True:
+            started = self.state = self.state.reopened()
+            try:
+                return self._consume(batch)
+            except StaleWriter:
+                if started.reopened() is started:
+                    raise
+
+    def _consume(self, batch: DataFrame) -> None:
+        spark, seen = self.state.spark, self.state.facts.get("seen_through")
         with scratch_scope(spark):
             # The source is read once; the many passes of a step read this copy.
             path = scratch_path(spark)

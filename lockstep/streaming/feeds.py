@@ -50,16 +50,15 @@ def follow_log(log_folder: str, consumer: Consumer, checkpoint: str, every: str
     if not log.number:
         raise NotReady(f"{log_folder} holds no log")
     consumer.begin(log.read("records"))
-    parts_read = 0
+    opened: set[str] = set()
 
     def on_notices(notices: DataFrame, _: int) -> None:
-        nonlocal parts_read
         newest = notices.selectExpr("max_by(value, bigint(get_json_object(value, '$.number')))").first()[0]
         if newest is None:
             return consumer(empty(spark, schemas.RECORDS))
-        records = Version.parse(log.folder, newest).tables["records"]
-        consumer(Parts(StructType.fromDDL(schemas.RECORDS), records.paths[parts_read:]).read(spark))
-        parts_read = max(parts_read, len(records.paths))
+        new = tuple(path for path in Version.parse(log.folder, newest).tables["records"].paths if path not in opened)
+        consumer(Parts(StructType.fromDDL(schemas.RECORDS), new).read(spark))
+        opened.update(new)
 
     notices = spark.readStream.text(f"{log.folder.path}/{VERSIONS}", pathGlobFilter="*.json")
     if isinstance(consumer.state, Replica):

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from lockstep.errors import Inactive, StaleWriter
+from lockstep.errors import Inactive
 from lockstep.model import MAX_WRITE_BYTES, MIN_KEY, Source, Table
 from lockstep.operators.changes import between
 from lockstep.operators.envelopes import rejected_records
@@ -55,23 +55,17 @@ class Assemble(Consumer[Version]):
 class Apply(Consumer[Replica]):
     """Keeps a replica current. Every state that readers see follows a whole transaction.
 
-    Each batch starts from the replica's latest version, so a running stream obeys what others
-    publish: a gate, a promotion, a fold or its own deactivation. Records at or after the gate wait
-    as ``pending`` until it is moved or cleared.
+    A running stream obeys what its owner publishes: a gate, a promotion or its own deactivation.
+    Records at or after the gate wait as ``pending`` until it is moved or cleared.
     """
 
-    def __call__(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        while True:
-            started = self.state = self.state.reopened()
-            try:
-                started.require_active()
-                return super().__call__(batch, batch_id)
-            except Inactive as refusal:
-                self.stopped_by = refusal
-                raise
-            except StaleWriter:
-                if started.reopened() is started:
-                    raise
+    def _consume(self, batch: DataFrame) -> None:
+        try:
+            self.state.require_active()
+        except Inactive as refusal:
+            self.stopped_by = refusal
+            raise
+        super()._consume(batch)
 
     def begin(self, retained: DataFrame) -> None:
         """Refuse a log that has lost records which the job has neither applied nor kept as pending."""

@@ -110,8 +110,7 @@ def test_folding_changes_no_version_and_keeps_what_was_appended_meanwhile(spark,
         {1: "a", 2: "a"},
         {2: "a", 3: "b"},
         {1: "c", 2: "a"},
-        {1: "c", 2: "d"},
-        {1: "c", 2: "d"},
+        *[{1: "c", 2: "d"}] * 3,
     ]
     with pytest.raises(StaleWriter):
         fold_stream(current)
