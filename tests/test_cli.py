@@ -8,6 +8,7 @@ import pytest
 from lockstep.cli import main
 from lockstep.model import MIN_KEY
 from lockstep.queries.warehouse import ACCOUNTS
+from lockstep.sources.derby import embedded_database
 from tests.builders import (
     JOB,
     SOURCE,
@@ -70,6 +71,9 @@ def test_a_table_is_captured_loaded_and_verified(spark, tmp_path, run):
     assert run("fold", replica=folders["replica"])[0] == 0
     assert run("trim", log=folders["log"], replicas=folders["replica"], output=tmp_path / "trimmed")[1] == {"cut": 4}
     assert run("resume", **folders | {"log": tmp_path / "trimmed"}, system_id=SOURCE.system_id, scans=seen)[0] == 0
+    same = {"serving": folders["replica"], "candidate": folders["replica"], "log": folders["log"]}
+    for command in ("promote", "cut-over"):
+        assert run(command, **same, at_validation=after, at_promotion=after)[1]["outcome"] == "not_ready"
     status, verdict = run("compare", source=before, copy=folders["replica"], key="id")
     assert (status, verdict["first_id"], verdict["first_kind"]) == (1, 2, "extra")
 
@@ -84,6 +88,17 @@ def test_a_quiet_table_is_copied_and_exported(spark, folder, run):
     assert owners(spark.read.parquet(f"{folder}/plain")) == {1: "a", 5: "b"}
 
 
+def test_a_database_table_is_copied_only_if_its_key_is_sound(spark, folder, run):
+    with embedded_database(spark) as database:
+        with database.transaction() as statements:
+            for name, keys in {"sound": "1, 5", "unkeyed": "1, NULL"}.items():
+                statements.execute(f'CREATE TABLE "shop"."{name}" ("id" BIGINT)')
+                statements.execute(f'INSERT INTO "shop"."{name}" VALUES {keys}')
+        options = {"url": database.url, "namespace": "shop", "replica": folder}
+        assert run("copy-table", **options, name="unkeyed")[1]["refused"] == "KeyViolation"
+        assert run("copy-table", **options, name="sound")[1]["completed_through"] == 5
+
+
 def test_an_inactive_job_and_a_missing_input_are_refusals(spark, folder, run):
     replica(spark, folder).with_job(active=False).publish()
     assert run("follow", replica=folder, log="unread", checkpoint="unused") == (
