@@ -7,6 +7,7 @@ their real size instead of from an estimate.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -73,7 +74,24 @@ class Folder:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        # A local rename overwrites its target, so the threads of one process take turns.
+        try:
+            return self._link(draft, target) if self.path.startswith("file:") else self._rename(draft, target)
+        finally:
+            self._fs.delete(draft, False)
+
+    def _link(self, draft, target) -> bool:
+        """A local rename overwrites its target, but a hard link fails if any other process was first."""
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        except FileExistsError:
+            return False
+        except OSError:
+            # Some mounts have no hard links.
+            return self._rename(draft, target)
+        return True
+
+    def _rename(self, draft, target) -> bool:
+        """Not every store refuses to rename over a file, so the threads of one process take turns."""
         with _renaming:
             return not self._fs.exists(target) and self._fs.rename(draft, target)
 

@@ -1,5 +1,7 @@
 """Where intermediate tables go, and what is removed."""
 
+import errno
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -30,3 +32,28 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 
 def test_a_folder_has_the_same_path_from_any_working_directory(spark):
     assert Folder(spark, "replicas/live/").path.startswith("file:/")
+
+
+def test_a_file_that_another_process_creates_at_the_last_moment_is_not_overwritten(spark, folder, monkeypatch):
+    link = os.link
+
+    def overtaken(draft, target):
+        Path(target).write_text("theirs")
+        link(draft, target)
+
+    monkeypatch.setattr(os, "link", overtaken)
+    shared = Folder(spark, f"{folder}/with a space")
+    assert not shared.create("version", "ours")
+    assert (shared.names(), shared.read_text("version")) == (["version"], "theirs")
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_a_name_is_given_once_and_no_draft_is_left(spark, folder, monkeypatch, has_links):
+    def refuse(*_):
+        raise OSError(errno.ENOTSUP, "no hard links")
+
+    if not has_links:
+        monkeypatch.setattr(os, "link", refuse)
+    shared = Folder(spark, folder)
+    assert [shared.create("version", content) for content in ("first", "second")] == [True, False]
+    assert (shared.names(), shared.read_text("version")) == (["version"], "first")
