@@ -6,18 +6,15 @@ Inputs are Parquet paths. Each command prints one JSON object. The exit status i
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import json
-import logging
 import pkgutil
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.commands import Outcome, run_command
 from lockstep.errors import NotReady, ReplicationError
 from lockstep.model import MAX_READ_BYTES, MAX_WRITE_BYTES, Job, Source, Table
 from lockstep.operators import compare
@@ -34,8 +31,6 @@ from lockstep.streaming import feeds
 from lockstep.streaming.log import Apply
 from lockstep.workspace import small_table, write_table
 
-Outcome = tuple[dict, bool]
-
 # Defaults that suit wide tables and values of up to a megabyte. Spark's own configuration wins.
 SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -231,35 +226,5 @@ def _report_all(replicas: Sequence[Replica]) -> Outcome:
     return {"jobs": [_report(replica)[0] for replica in replicas]}, True
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lockstep", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, method in vars(Commands).items():
-        if name.startswith("_"):
-            continue
-        command = commands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
-        command.set_defaults(method=method)
-        for option in list(inspect.signature(method, eval_str=True).parameters.values())[1:]:
-            presence = {"required": True} if option.default is option.empty else {"default": option.default}
-            command.add_argument(f"--{option.name.replace('_', '-')}", type=option.annotation, **presence)
-    return parser
-
-
-def _new_session() -> SparkSession:
-    spark = SparkSession.builder.appName("lockstep").getOrCreate()
-    for name, value in SETTINGS.items():
-        spark.conf.set(name, spark.sparkContext.getConf().get(name, value))
-    return spark
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.getActiveSession() or _new_session()
-    try:
-        report, succeeded = options.pop("method")(Commands(spark), **options)
-    except (ReplicationError, AnalysisException, OSError) as refusal:
-        print(json.dumps({"refused": type(refusal).__name__, "reason": str(refusal)}))
-        return 2
-    print(json.dumps(report))
-    return 0 if succeeded else 1
+    return run_command(Commands, arguments, ReplicationError, SETTINGS)
