@@ -56,6 +56,12 @@ class PieceModel:
         logs += math.log1p(-_END_PROBABILITY) - np.logaddexp.reduce(logs)
         return cls(tuple(usable), logs, math.log(_END_PROBABILITY), pd.Index(list(transitions)), piece_at)
 
+    @classmethod
+    def from_log_probabilities(cls, logs: Mapping[bytes, float], log_end: float) -> PieceModel:
+        """The model that has exactly these weights, which must be those of all the pieces of another."""
+        model = cls.from_scores(logs)
+        return replace(model, log_probabilities=np.array([logs[piece] for piece in model.pieces]), log_end=log_end)
+
     @classmethod
     def load(cls, path: str) -> PieceModel:
         """The vocabulary of a SentencePiece file, weighted by its own scores.

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.llm.batches import Columns, Words, list_array, map_partitions, map_slices, slices
 from lockstep.llm.documents import numbered, settle, whole_text
 from lockstep.llm.lattice import PieceModel
+from lockstep.llm.models import open_model, save_model
 from lockstep.operators.skew import salted_join
 
 _LATTICE_BYTES = 128 << 10
@@ -40,6 +41,21 @@ class LanguageModel:
     tokens: int
     distinct_tokens: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """The word counts grow with the corpus, so they are written and read as a table."""
+        totals = {"texts": self.texts, "tokens": self.tokens, "distinct_tokens": self.distinct_tokens}
+        pieces = pa.table({"piece": self.pieces.pieces, "log_probability": self.pieces.log_probabilities})
+        parameters = {"log_end": self.pieces.log_end, "totals": totals}
+        save_model(spark, path, "language", parameters, pieces=spark.createDataFrame(pieces), words=self.words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        stored = open_model(spark, path, "language")
+        parameters = stored.facts["parameters"]
+        logs = {bytes(piece): log_probability for piece, log_probability in stored.read("pieces").collect()}
+        pieces = PieceModel.from_log_probabilities(logs, parameters["log_end"])
+        return cls(pieces, stored.read("words"), **parameters["totals"])
+
     def score(self, docs: DataFrame, common_words: int = 250_000) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.llm.batches import Columns, flat_bytes, map_partitions, map_slices, owners_of, ranges
 from lockstep.llm.documents import at_most, settle, valid_text
+from lockstep.llm.models import open_model, save_model
 
 RANDOM = "random"
 # Each rule's kind, a pattern whose last group is the secret, and the secret's least length.
@@ -43,6 +44,15 @@ class RandomnessModel:
 
     log_ratios: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        ratios = pa.table({"trigram": np.arange(len(self.log_ratios)), "log_ratio": self.log_ratios})
+        save_model(spark, path, "randomness", {}, ratios=spark.createDataFrame(ratios))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RandomnessModel:
+        ratios = open_model(spark, path, "randomness").read("ratios").toArrow()
+        return cls(ratios.sort_by("trigram")["log_ratio"].to_numpy())
+
     def randomness(self, tokens: pa.Array) -> np.ndarray:
         """The log-likelihood ratio of each token, in nats per character."""
         trigrams, sizes = _trigrams(tokens)

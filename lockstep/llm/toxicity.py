@@ -13,7 +13,7 @@ import math
 import re
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -34,6 +34,7 @@ from lockstep.llm.batches import (
     slices,
 )
 from lockstep.llm.documents import at_most, settle, valid_text
+from lockstep.llm.models import open_model, save_model
 
 THRESHOLD = 0.3
 
@@ -62,6 +63,13 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_model(spark, path, "toxicity", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        return cls(**open_model(spark, path, "toxicity").facts["parameters"])
+
     def score(self, spark: SparkSession, column: str = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of a text without evidence."""
         ship_library(spark)
