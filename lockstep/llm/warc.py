@@ -97,6 +97,22 @@ def read_records(spark: SparkSession, path: str, wanted: DataFrame | None = None
     return map_partitions(dealt.sortWithinPartitions("bundle", "frame", "offset"), read, _RECORDS)
 
 
+def read_pages(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of each record that ``read_records`` gives.
+
+    A revisit gets the html of its response, which is fetched once even if it is not ``wanted``.
+    URLs are as the archive spells them, and html that was null is empty.
+    """
+    records = settle(read_records(spark, path, wanted))
+    responses, revisits = records.where("refers_to is null"), records.where("refers_to is not null")
+    originals = responses
+    if wanted is not None:
+        originals = settle(read_records(spark, path, revisits.selectExpr("refers_to as record_id").distinct()))
+    payloads = originals.selectExpr("record_id as refers_to", "payload")
+    restored = salted_join(revisits.drop("payload"), payloads, ["refers_to"], ["record_id"])
+    return responses.unionByName(restored).selectExpr("page_id", "url", "string(payload) as html")
+
+
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``response``: those ``columns`` of the record that holds each record's payload."""
     records = settle(records.withColumn("response_id", F.coalesce("refers_to", "record_id")))

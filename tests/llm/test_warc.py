@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,14 @@ def test_one_record_is_fetched_without_touching_other_frames_or_abandoned_bundle
     assert [row.page_id for row in warc.read_records(spark, folder, wanted).collect()] == [place.page_id]
 
 
+def test_a_revisit_is_read_with_its_html_even_if_its_response_is_not_wanted(spark, folder, at_scale):
+    warc.write_archive(table(spark, ODD_PAGES, PAGES), folder)
+    everything = warc.read_pages(spark, folder).select("page_id", "html")
+    assert bag(everything) == Counter((page_id, html or "") for page_id, _, html in ODD_PAGES)
+    wanted = table(spark, [(1,), (1,), (2,), (99,), (None,)], "page_id bigint")
+    assert bag(warc.read_pages(spark, folder, wanted)) == {ODD_PAGES[0]: 1, (2, "about:blank", ""): 1}
+
+
 def test_no_pages_make_an_empty_archive(spark, folder):
     warc.write_archive(table(spark, [], PAGES), folder)
-    assert warc.read_records(spark, folder).count() == 0
+    assert warc.read_records(spark, folder).count() == warc.read_pages(spark, folder).count() == 0
