@@ -14,7 +14,8 @@ from lockstep.llm.bpe import Tokenizer
 from lockstep.llm.exact import DigestIndex
 from lockstep.llm.jaccard import drop_near_duplicates
 from lockstep.llm.queries import BPE_FILE, read_table, token_digests, tokenizer_path
-from lockstep.workspace import new_folder, scratch_scope, write_table
+from lockstep.sources.versions import Version
+from lockstep.workspace import Folder, new_folder, scratch_scope
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,14 +54,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``.
 
-    Each result is written as Parquet to an output folder named after its stage, and read again by
-    the next. A stage's intermediate tables are removed as soon as its result is written.
+    Each result is written as Parquet in the folder ``output``, by default a new one, and read again
+    by the next stage. Run again on the same ``output``, the job goes on after its last whole stage;
+    the input tables must not have changed meanwhile. A stage's intermediate tables are removed as
+    soon as its result is written.
     """
+    done, source = Version.latest(spark, output or new_folder(spark, "corpus")), Folder(spark, sf_dir).path
+    if done.number and done.facts.get("source") != source:
+        raise FileExistsError(f"{output} holds results that were not made from {sf_dir}")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), new_folder(spark, name))
+        if not done.holds(name):
+            with scratch_scope(spark):
+                done = done.note(source=source).replace(**{name: stage(spark, docs, sf_dir)}).publish()
+        docs = done.read(name)
     return docs
+
+
+def stage_results(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The result of each stage that a run has finished in ``output``, by its name."""
+    done = Version.latest(spark, output)
+    return {name: done.read(name) for name, _ in STAGES if done.holds(name)}

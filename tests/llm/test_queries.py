@@ -111,7 +111,8 @@ def test_token_digests_equal_those_of_the_library(spark, data_dir, texts):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, folder, texts, labels):
     with settings(spark, {OUTPUT_DIR: folder}):
         last = corpus_pipeline.run(spark, data_dir)
-    results = [*(spark.read.parquet(f"{folder}/{name}-*") for name, _ in corpus_pipeline.STAGES[:-1]), last]
+    [output] = Path(folder).glob("corpus-*")
+    results = [*corpus_pipeline.stage_results(spark, str(output)).values()][:-1] + [last]
     clean, distinct, unlike, mixed, encoded = (sorted(row.doc_id for row in docs.collect()) for docs in results)
     assert sum((doc_id in clean) != toxic for doc_id, toxic in labels.items()) >= 0.95 * len(labels)
     assert distinct == sorted({fold(texts[doc_id]): doc_id for doc_id in clean}.values())
@@ -128,3 +129,25 @@ def test_odd_and_empty_tables_pass_through_every_stage(spark, data_dir, build):
         docs = settle(stage(spark, docs, data_dir))
         assert docs.columns == build(spark).columns
     assert bag(encode(spark, docs, data_dir).select("doc_id")) == bag(docs.select("doc_id"))
+
+
+def test_a_failed_run_goes_on_after_its_last_whole_stage(spark, data_dir, folder, texts, monkeypatch):
+    calls = []
+
+    def keep_ids(_, docs, __):
+        calls.append("ids")
+        return docs.select("doc_id")
+
+    def fail_once(_, docs, __):
+        calls.append("copy")
+        return docs.where("raise_error('a made-up failure') is null") if calls.count("copy") == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("ids", keep_ids), ("copy", fail_once)])
+    with pytest.raises(Exception, match="a made-up failure"):
+        corpus_pipeline.run(spark, data_dir, folder)
+    assert list(corpus_pipeline.stage_results(spark, folder)) == ["ids"]
+    for _ in range(2):
+        assert sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir, folder).collect()) == sorted(texts)
+    assert calls == ["ids", "copy", "copy"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{folder}/other tables", folder)
