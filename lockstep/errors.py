@@ -56,6 +56,10 @@ class Inactive(NotReady):
     """The job has been switched off, for example by a promotion."""
 
 
+class NoProof(NotReady):
+    """The second phase of a promotion was asked for jobs that the first has not validated."""
+
+
 class BadAttempt(NotReady):
     """The job has chunks to redo, but no next attempt can be derived from the name of its current one."""
 

@@ -35,12 +35,13 @@ def keyed(frame: DataFrame, table: Table) -> DataFrame:
     return frame.select(*others, F.col(table.key).alias("key"), F.struct(*table.names).alias("row"))
 
 
-def transactions(changes: DataFrame) -> DataFrame:
-    """One row per transaction, with the offsets of its first and its last delivery."""
+def transactions(changes: DataFrame, **more: str) -> DataFrame:
+    """One row per transaction, with the offsets of its first and its last delivery, and ``more`` aggregates."""
     return changes.groupBy(*TRANSACTION).agg(
         F.expr("min_by(xid, log_offset) as xid"),
         F.expr("min(log_offset) as log_offset"),
         F.expr("max(log_offset) as last_offset"),
+        *(F.expr(f"{value} as {name}") for name, value in more.items()),
     )
 
 
@@ -61,11 +62,12 @@ def find_repeats(delivered: DataFrame, ledger: DataFrame | None = None) -> DataF
     return stage(repeats)
 
 
-def near_lsns(delivered: DataFrame) -> Column:
+def near_lsns(delivered: DataFrame, low: str = "lsn", high: str = "lsn") -> Column:
     """A few ranges of LSN texts that hold all of ``delivered``, with which Parquet skips most of a ledger.
 
     The order of LSN texts means nothing, but those of one time start alike. So the ranges follow
-    the longest prefix that keeps them few, and a late replay gets a narrow one of its own.
+    the longest prefix that keeps them few, and a late replay gets a narrow one of its own. The result
+    holds for a row whose span from ``low`` to ``high`` meets one of them.
     """
     prefixes = delivered.selectExpr("lsn", f"explode(sequence(0, {_LSN_PREFIX}, 2)) as width")
     ranges = (
@@ -76,7 +78,7 @@ def near_lsns(delivered: DataFrame) -> Column:
     )
     cut_short = ranges[-1].width if len(ranges) > _LSN_RANGES else None
     width = max((found.width for found in ranges if found.width != cut_short), default=0)
-    within = (F.col("lsn").between(found.low, found.high) for found in ranges if found.width == width)
+    within = ((F.col(high) >= found.low) & (F.col(low) <= found.high) for found in ranges if found.width == width)
     return reduce(operator.or_, within, F.lit(False))
 
 

@@ -60,6 +60,7 @@ def seal_pages(pages: DataFrame, spans: DataFrame) -> DataFrame:
             "chunk_min",
             "coalesce(max_key, upper_bound) as chunk_max",
             "coalesce(row_count, 0) as row_count",
+            "min_key",
         )
     )
 

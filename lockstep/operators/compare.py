@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from lockstep.errors import SchemaMismatch
 from lockstep.functions.rules import first_rule
+from lockstep.operators.lookup import Indexed, Keys, fetch
 from lockstep.operators.ordered import last_before, scan
 from lockstep.workspace import stage
 
@@ -55,11 +56,18 @@ def differences(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     return align(source, copy, key).where("kind is not null")
 
 
-def align_keys(source: DataFrame, copy: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``align`` for the distinct ``keys.key`` only. A key that both tables lack is equal."""
-    wanted = keys.select(F.col("key").alias(key))
-    narrowed = (table.join(wanted, key, "left_semi").select(*table.columns) for table in (source, copy))
-    return keys.select("key").join(align(*narrowed, key), "key", "left")
+def align_keys(source: DataFrame | Indexed, copy: DataFrame | Indexed, keys: DataFrame, key: str) -> DataFrame:
+    """``align`` for the distinct ``keys.key`` only, which are fetched from both tables. One that both lack is equal."""
+    wanted = Keys.of(keys)
+    return wanted.table.join(align(fetch(source, key, wanted), fetch(copy, key, wanted), key), "key", "left")
+
+
+def count_kinds(aligned: DataFrame) -> DataFrame:
+    """One row: how many rows of ``align`` are equal, missing, extra and changed, and the first differing key."""
+    counts = (f"count_if(kind = '{kind}') as {kind}_count" for kind in KINDS)
+    return aligned.selectExpr(
+        "count_if(kind is null) as equal_count", *counts, "min(key) filter (where kind is not null) as first_id"
+    )
 
 
 def summarize(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:

@@ -124,7 +124,7 @@ def encode_messages(inspected: DataFrame, table: Table, source: Source, max_reco
 
 
 def pack_records(changes: DataFrame, first_offset: int) -> DataFrame:
-    """Log records, numbered from ``first_offset``, for committed rows of ``encode_messages``.
+    """Log records with their ``commit_no``, numbered from ``first_offset``, for committed rows of ``encode_messages``.
 
     Only their headers are numbered, because a window keeps thousands of its rows on the heap.
     The records come out in stretches of offsets, so that readers can skip to theirs.
@@ -135,7 +135,8 @@ def pack_records(changes: DataFrame, first_offset: int) -> DataFrame:
     numbered = scan(headers, "msg_no", blocks=blocks, earlier=sum_before("1"))
     bodies = packed.groupBy(*fragment).agg(F.expr(f"{_JOINED_CHANGES} as changes"))
     fragments = bodies.join(numbered.hint("merge"), fragment).repartition(BLOCK).sortWithinPartitions("earlier")
-    return _as_records(fragments, f"earlier + {first_offset}").select("log_offset", "record_key", "record_value")
+    records = _as_records(fragments, f"earlier + {first_offset}", "commit_no")
+    return records.select("log_offset", "record_key", "record_value", "commit_no")
 
 
 def encode_changes(
@@ -193,10 +194,11 @@ def encode_changes(
     return _as_records(fragments, f"{first_offset} + earlier")
 
 
-def _as_records(fragments: DataFrame, offset: str) -> DataFrame:
+def _as_records(fragments: DataFrame, offset: str, *more: str) -> DataFrame:
     return fragments.selectExpr(
         f"{offset} as log_offset",
         f"{envelope.RECORD_KEY} as record_key",
         *("fragment_index", "change_count", "total_count", "is_final"),
         f"{envelope.encode_envelope('changes', 'fragment_index', 'is_final', 'change_count')} as record_value",
+        *more,
     )

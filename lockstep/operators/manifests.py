@@ -59,6 +59,22 @@ def coverage_violations(manifest: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def covers_once(upper_bound: int) -> str:
+    """An SQL aggregate that tells whether one job's ranges cover the keys up to ``upper_bound`` exactly once.
+
+    They do if none is inverted, one starts at the lowest key, one ends at the bound, and the other starts
+    are the keys just after the other ends. Those are compared by a sum of hashes, so it needs no sort.
+    """
+
+    def total(key: str) -> str:
+        return f"sum(if({key} is null, 0, cast(xxhash64({key}) as decimal(28, 0))))"
+
+    starts, after_ends = f"nullif(chunk_min, {MIN_KEY}L)", f"try_add(nullif(chunk_max, {upper_bound}L), 1)"
+    return f"""count_if(chunk_min > chunk_max or chunk_max > {upper_bound}) = 0
+        and count_if(chunk_min = {MIN_KEY}) = 1 and count_if(chunk_max = {upper_bound}) = 1
+        and {total(starts)} = {total(after_ends)}"""
+
+
 def range_states(manifest: DataFrame) -> DataFrame:
     """Each job's distinct ranges, ``done`` if any attempt has completed them."""
     return manifest.groupBy("job_id", *RANGE).agg(F.expr(f"bool_or({COMPLETED}) as done"))

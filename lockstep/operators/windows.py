@@ -134,7 +134,7 @@ def flag_evictions(changes: DataFrame, scanned: DataFrame) -> DataFrame:
 
 
 def reconcile(changes: DataFrame, scanned: DataFrame) -> DataFrame:
-    """The net ``(key, op, row, origin)`` edits of changes and ``candidates`` of closed windows.
+    """The net ``(key, op, row, origin, log_offset)`` edits of changes and ``candidates`` of closed windows.
 
     A candidate can only have the last word if its window opened after the key's last change: a
     change in the window evicts it, and a later one replaces it. So eviction needs no join, and
@@ -157,6 +157,7 @@ def reconcile(changes: DataFrame, scanned: DataFrame) -> DataFrame:
             "if(scan is null, change.op, 'insert') as op",
             "coalesce(scan.row, change.row) as row",
             "if(scan is null, 'log', 'scan') as origin",
+            "coalesce(scan.high_offset, change.log_offset) as log_offset",
         )
     )
 

@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lockstep.errors import SourceChanged
+from lockstep.errors import DestinationNotEmpty, SourceChanged
 from lockstep.model import MAX_WRITE_BYTES, Fault, Source, Table
 from lockstep.operators.envelopes import encode_messages, pack_records
 from lockstep.operators.messages import MAX_TRANSACTION_ROWS, descriptions_in_force, inspect_messages
-from lockstep.sources.versions import Version
+from lockstep.sources import schemas
+from lockstep.sources.versions import Parts, Version
 from lockstep.workspace import measured
 
 logger = logging.getLogger(__name__)
 
+_TABLES = {
+    "records": schemas.RECORDS,
+    "commits": "commit_no bigint, commit_lsn string, xid bigint, inserts bigint, updates bigint, deletes bigint, "
+    "markers bigint",
+    "commit_offsets": "commit_no bigint, log_offset bigint",
+}
+
 
 class CapturedLog(Version):
     """A log folder. A commit is recorded in the same step as its final fragment, never before.
@@ -27,13 +37,38 @@ class CapturedLog(Version):
 
     @property
     def records(self) -> DataFrame:
-        return self.read("records")
+        """The records that have not expired."""
+        records, cut = self.read("records"), self.facts.get("cut")
+        return records if cut is None else records.where(f"log_offset >= {cut}")
 
     @property
     def commits(self) -> DataFrame:
         """One row per published transaction, with its counts of row messages by kind."""
         return self.read("commits")
 
+    @property
+    def commit_offsets(self) -> DataFrame:
+        """The last ``log_offset`` of each published transaction, whether or not its records have expired."""
+        return self.read("commit_offsets")
+
+    def started(self, table: Table, source: Source) -> Self:
+        """This log, ready for the messages of ``table``. Refuses one that capture cannot carry on."""
+        identity = {**asdict(source), "schema_id": table.fingerprint}
+        if self.facts.get("identity", identity) != identity:
+            raise SourceChanged(f"{self.folder.path} was captured from {self.facts['identity']}")
+        if "end_offset" in self.facts:
+            return self
+        if self.tables:
+            raise DestinationNotEmpty(f"{self.folder.path} holds tables, but not the state of a capture")
+        tables = {name: Parts(StructType.fromDDL(schema)) for name, schema in _TABLES.items()}
+        return self.replace(**tables).note(identity=identity, end_offset=0)
+
+    def continuing(self, other: CapturedLog) -> Self:
+        """This log with a copy of all that capture needs in order to go on where it stopped in ``other``."""
+        facts = ("identity", "end_offset", "handled_through", "seen_through", "fault")
+        tables = {name: other.read(name) for name in ("commits", "commit_offsets", "carried") if name in other.tables}
+        return self.replace(**tables).note(**{name: other.facts[name] for name in facts if name in other.facts})
+
 
 def capture(
     messages: DataFrame,
@@ -62,9 +97,7 @@ def extend_log(
     max_record_bytes: int = MAX_WRITE_BYTES,
 ) -> CapturedLog:
     """The unpublished state of ``log`` after ``messages``."""
-    identity = {**asdict(source), "schema_id": table.fingerprint}
-    if log.facts.get("identity", identity) != identity:
-        raise SourceChanged(f"{log.folder.path} was captured from {log.facts['identity']}")
+    log = log.started(table, source)
     handled = log.facts.get("handled_through")
     if handled is not None:
         messages = log.read("carried").unionByName(messages.where(f"msg_no > {handled}"))
@@ -76,7 +109,7 @@ def extend_log(
         f"min_by(fault, {fault_at})",
     )
     fault = rule and Fault(position, rule)
-    log = log.note(identity=identity).with_fault(fault)
+    log = log.with_fault(fault)
     if fault:
         logger.warning("capture of %s stopped: %s", table.name, fault)
         encoded = encoded.where(f"msg_no < {fault.position}")
@@ -84,11 +117,11 @@ def extend_log(
     ends = encoded.selectExpr("max(msg_no)", "max(msg_no) filter (where msg_type = 'commit')")
     last_message, last_commit = ends.first()
     nothing_new = last_message is None or (handled is not None and last_message <= handled)
-    if nothing_new and log.number:
+    if nothing_new:
         return log
 
     changes = encoded.where(F.col("commit_no") <= last_commit)
-    end_offset = log.facts.get("end_offset", 0)
+    end_offset = log.facts["end_offset"]
     settled = F.coalesce(F.col("msg_no") <= last_commit, F.lit(False))
     carried = descriptions_in_force(messages.where(settled)).unionByName(
         messages.where(~settled & (F.col("msg_no") <= last_message))
@@ -96,10 +129,12 @@ def extend_log(
     records, commits, carried = log.write(
         records=pack_records(changes, end_offset), commits=_summarize_commits(changes), carried=carried
     )
+    written = records.read(log.spark)
+    offsets = written.groupBy("commit_no").agg(F.expr("max(log_offset) as log_offset"))
     return (
-        log.append(records=records, commits=commits)
+        log.append(records=records, commits=commits, commit_offsets=offsets)
         .replace(carried=carried)
-        .note(handled_through=last_message, end_offset=end_offset + records.read(log.spark).count())
+        .note(handled_through=last_message, end_offset=end_offset + written.count())
     )
 
 

@@ -18,6 +18,7 @@ from lockstep.operators.changes import changed_keys
 from lockstep.operators.compare import align_keys, differences
 from lockstep.operators.log import ChangeLog
 from lockstep.plans.promote import FENCES, Fences, Promotion, outcome_of, recorded, require_promotable, swapped
+from lockstep.plans.replicate import fold_stream
 from lockstep.plans.verify import require_before_gates
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import VERSIONS
@@ -65,6 +66,12 @@ def clear_gate(replicas: Sequence[Replica]) -> list[Replica]:
     return set_gate(replicas, None)
 
 
+def release(replicas: Sequence[Replica], only_at: int | None = None) -> None:
+    """Clear the gate of those jobs that have one, or of those that have it ``only_at`` one offset."""
+    held = [replica for replica in map(Replica.reopened, replicas) if replica.job.gate is not None]
+    clear_gate([replica for replica in held if only_at in (None, replica.job.gate)])
+
+
 def _pause() -> None:
     time.sleep(1)
 
@@ -81,6 +88,23 @@ def await_gate(replica: Replica, timeout: float, wait: Callable[[], None] = _pau
     return replica
 
 
+def fold_below(replica: Replica, gate: int, timeout: float = 3600.0, wait: Callable[[], None] = _pause) -> Replica:
+    """Fold exactly the edits below ``gate`` into the table of a running job, wherever its batches are cut.
+
+    The stream waits at the gate only until it is seen there, and goes on publishing during the fold.
+    If a fault stops it earlier, all that it has applied is folded. Refuses a job that is past the gate.
+    """
+    set_gate([replica], gate)
+    try:
+        held = await_gate(replica, timeout, wait)
+    except NotReady:
+        if (held := replica.reopened()).job.gate != gate:
+            raise
+    finally:
+        release([replica], only_at=gate)
+    return fold_stream(held)
+
+
 def cut_over(
     serving: Replica,
     candidate: Replica,
@@ -107,7 +131,7 @@ def cut_over(
             counts = validated.diffs, rechecked.changed_keys, rechecked.diffs
             promotion = Promotion(candidate.job.job_id, *fences.gates, *counts, outcome_of(*counts, max_delta_keys))
             if promotion.outcome == "promoted":
-                serving.update(lambda now: swapped(_still_at(retiring.replica, now), rechecked.replica, promotion))
+                serving.update(lambda now: swapped(still_at(retiring.replica, now), rechecked.replica, promotion))
         if promotion.outcome == "promoted":
             candidate.update(lambda latest: latest.with_job(active=False))
     except (NotReady, HistoryLost) as refusal:
@@ -115,7 +139,7 @@ def cut_over(
         promotion = Promotion(candidate.job.job_id, *fences.gates)
     finally:
         if serving.folder.path != candidate.folder.path:
-            clear_gate([replica for replica in jobs if replica.reopened().job.gate is not None])
+            release(jobs)
     return promotion, holds
 
 
@@ -132,12 +156,13 @@ def _hold_and_compare(
 
     held = [await_gate(job, timeout, wait) for job in set_gate(jobs, fences.promotion_gate)]
     keys = stage(changed_keys(log.covering(*fences.gates).changes(table), *fences.gates))
-    rechecked = [align_keys(fences.at_promotion, job.rows, keys, table.key) for job in held]
+    rechecked = [align_keys(fences.at_promotion, job, keys, table.key) for job in held]
     counts = concurrently(spark, lambda rows: rows.selectExpr("count(kind)", "count(*)").first(), rechecked)
     yield from (Hold(promotion, job, *found) for job, found in zip(held, counts))
 
 
-def _still_at(held: Replica, latest: Replica) -> Replica:
+def still_at(held: Replica, latest: Replica) -> Replica:
+    """``latest``, if the job stands there as it was ``held``."""
     if latest.job != held.job:
         raise NotReady(f"job {held.job.job_id} was moved while it was being compared")
     return latest

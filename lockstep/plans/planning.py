@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lockstep.errors import InvalidManifest
@@ -18,7 +18,7 @@ from lockstep.operators.windows import WINDOW
 from lockstep.sources import schemas
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
-from lockstep.workspace import measured, small_table, stage
+from lockstep.workspace import concurrently, measured, small_table, stage
 
 
 def plan_backfill(
@@ -35,19 +35,25 @@ def plan_backfill(
     catalog, if there is one to check the table against. Nothing is published unless all checks pass.
     """
     spark = rows.sparkSession
-    if catalog is not None:
-        require_replicable(catalog, table.namespace, table.name)
     replica = Replica.create(spark, destination, table, job)
     require_same_schema(rows, replica.rows.select(table.key) if rows.columns == [table.key] else replica.rows)
 
-    keys = rows.select(F.col(table.key).alias("key"))
-    pages, bound = measured(key_pages(keys, chunk_rows).withColumn("job_id", F.lit(job.job_id)), upper_bound("max_key"))
+    def check() -> None:
+        if catalog is not None:
+            require_replicable(catalog, table.namespace, table.name)
+
+    def page() -> tuple[DataFrame, int]:
+        pages = key_pages(rows.select(F.col(table.key).alias("key")), chunk_rows)
+        return measured(pages.withColumn("job_id", F.lit(job.job_id)), upper_bound("max_key"))
+
+    _, (pages, bound) = concurrently(spark, lambda action: action(), [check, page])
     replica = replica.with_job(upper_bound=bound, discovery_cursor=bound, discovery_complete=True)
-    jobs = small_table(spark, [asdict(replica.job)], schemas.JOBS)
-    sealed = seal_pages(pages, jobs.selectExpr("*", f"{MIN_KEY} as first_key"))
-    [chunks] = replica.write(chunks=sealed.selectExpr(*WINDOW, "'pending' as status", "chunk_no", "row_count"))
-    if violations := manifests.coverage_violations(chunks.read(spark), jobs).take(1):
-        raise InvalidManifest(f"the chunks of job {job.job_id} do not cover its keys: {violations[0]}")
+    spans = small_table(spark, [asdict(replica.job)], schemas.JOBS).selectExpr("*", f"{MIN_KEY} as first_key")
+    sealed = seal_pages(pages, spans).selectExpr(*WINDOW, "'pending' as status", "chunk_no", "row_count")
+    coverage = Observation()
+    [chunks] = replica.write(chunks=sealed.observe(coverage, F.expr(f"{manifests.covers_once(bound)} as is_whole")))
+    if not coverage.get["is_whole"]:
+        raise InvalidManifest(f"the chunks of job {job.job_id} do not cover its keys exactly once")
     return replica.replace(chunks=chunks).publish()
 
 

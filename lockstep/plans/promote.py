@@ -115,7 +115,7 @@ def recorded(serving: Replica, candidate: Replica) -> Promotion | None:
 def swapped(serving: Replica, candidate: Replica, promotion: Promotion) -> Replica:
     """The unpublished state of the serving job with the candidate's rows and the record of the swap."""
     records = {**serving.facts.get("promotions", {}), candidate.folder.path: asdict(promotion)}
-    return serving.swap_in(candidate).note(promotions=records)
+    return serving.swap_in(candidate).note(promotions=records, proof=None)
 
 
 def outcome_of(full_diffs: int, delta_keys: int, delta_diffs: int, max_delta_keys: int | None) -> str:
@@ -150,7 +150,7 @@ def _validate(
     at_validation = held_at(candidate, changes, fences.validation_gate)
     at_promotion = held_at(at_validation, changes, fences.promotion_gate)
     compared = differences(fences.at_validation, at_validation.rows, key)
-    rechecked = align_keys(fences.at_promotion, at_promotion.rows, stage(changed_keys(changes, *fences.gates)), key)
+    rechecked = align_keys(fences.at_promotion, at_promotion, stage(changed_keys(changes, *fences.gates)), key)
     (full_diffs,), (delta_keys, delta_diffs) = concurrently(
         candidate.spark,
         lambda counts: counts.first(),

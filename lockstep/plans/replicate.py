@@ -23,8 +23,8 @@ from lockstep.operators.changes import (
 from lockstep.operators.log import DecodedLog, first_faults, first_offset, require_history
 from lockstep.plans.capture import CapturedLog, capture
 from lockstep.sources.jdbc import Database, RelationalReplica
+from lockstep.sources.ledger import gather_ledger, possible_entries, with_filters
 from lockstep.sources.replica import Replica
-from lockstep.sources.versions import Version
 from lockstep.workspace import measured, stage
 
 logger = logging.getLogger(__name__)
@@ -35,24 +35,29 @@ def admit(replica: Replica, changes: DataFrame, with_past: bool = True) -> tuple
 
     They are the first deliveries, from the checkpoint up to the job's gate, that the ledger does not
     hold. If nothing lies there, the replica is unchanged and there are none. Without ``with_past``,
-    the caller vouches that no change lies before the checkpoint.
+    the caller vouches that no change lies before the checkpoint. The replica's ``totals`` count the
+    deliveries as ``applied`` or ``skipped``.
     """
     ahead = between(changes, replica.job.next_offset, replica.job.gate)
-    delivered, last_offset = measured(transactions(ahead), "max(last_offset)")
+    delivered, last_offset, deliveries = measured(
+        transactions(ahead, deliveries="count_if(seq = 0)"), "max(last_offset)", "sum(greatest(deliveries, 1))"
+    )
     if last_offset is None:
         return replica, None
-    repeats = find_repeats(delivered, seen_transactions(replica, changes if with_past else None))
-    fresh, last_lsn = measured(new_transactions(delivered, repeats), "max_by(lsn, log_offset)")
+    repeats = find_repeats(delivered, seen_transactions(replica, delivered, changes if with_past else None))
+    fresh, last_lsn, applied = measured(new_transactions(delivered, repeats), "max_by(lsn, log_offset)", "count(*)")
     moved = replica.next_step().with_job(next_offset=last_offset + 1, last_lsn=last_lsn or replica.job.last_lsn)
-    return moved.with_ledger_entries(fresh), keep_new(ahead, repeats)
+    counted = moved.count(applied=applied, skipped=deliveries - applied)
+    return counted.with_ledger_entries(fresh), keep_new(ahead, repeats)
 
 
-def seen_transactions(replica: Replica, archive: DataFrame | None = None) -> DataFrame | None:
-    """The transactions that a job must skip: its ledger, and those in ``archive`` before its checkpoint."""
+def seen_transactions(replica: Replica, delivered: DataFrame, archive: DataFrame | None = None) -> DataFrame | None:
+    """At least those of the ``delivered`` transactions that are in the ledger, or in ``archive`` before the checkpoint."""
+    entries = possible_entries(replica, delivered)
     if archive is None:
-        return replica.ledger if replica.holds("ledger") else None
-    past = archive.where(f"log_offset < {replica.job.next_offset}")
-    return replica.ledger.select(*TRANSACTION).union(past.select(*TRANSACTION))
+        return entries
+    past = archive.where(f"log_offset < {replica.job.next_offset}").select(*TRANSACTION)
+    return past if entries is None else entries.select(*TRANSACTION).union(past)
 
 
 def apply_changes(replica: Replica, changes: DataFrame, with_past: bool = True) -> Replica:
@@ -75,7 +80,8 @@ def read_until_fault(replica: Replica, log: DecodedLog, check_replays: bool = Tr
     job = replica.job
     checked = changes = between(log.changes(replica.table), job.next_offset, job.gate)
     if not check_replays:
-        repeats = find_repeats(stage(transactions(changes)), replica.ledger)
+        delivered = stage(transactions(changes))
+        repeats = find_repeats(delivered, seen_transactions(replica, delivered))
         checked = flag_new(changes, repeats).withColumn("rule", F.expr("if(is_new, rule, null)"))
     [fault] = first_faults(between(log.hazards(checked), job.next_offset, job.gate), [job])
     if fault:
@@ -87,39 +93,38 @@ def catch_up(replica: Replica, records: DataFrame, gate: int | None = None, chec
     """Apply the raw log from the checkpoint up to a gate or the first fault, and publish the new table.
 
     It stops at ``gate`` or at the job's own, whichever comes first. Only the records from the
-    checkpoint on are parsed. The fault, if any, is in ``Replica.fault``.
+    checkpoint on are parsed, and of a table in key ranges only the changed ones are written. The
+    fault, if any, is in ``Replica.fault``.
     """
     job = replica.job
     replica.require_active()
     require_history(job, first_offset(records))
     end = min((limit for limit in (gate, job.gate) if limit is not None), default=None)
     log = DecodedLog.decode(records, job.next_offset, end, job.max_record_bytes)
-    return apply_log(replica, log, check_replays).fold().publish()
+    moved = apply_log(replica, log, check_replays).fold()
+    return (with_filters(moved) if moved.changed else moved).publish()
 
 
-def fold_stream(replica: Replica) -> Replica:
-    """Write what a stream has appended to a published replica as one plain table and one ledger.
+def fold_stream(replica: Replica, ranges: int | None = None) -> Replica:
+    """Merge what a stream has appended to a published replica into its table, and gather its ledger.
 
     This is upkeep for the owner to schedule, and makes reading cheaper. The stream need not stop:
-    whatever it appends meanwhile stays on top of the new tables.
+    whatever it has appended since this version stays on top of the new tables. Readers switch in one
+    step, and a fold that fails before it leaves no trace that they could see. ``ranges`` lays the table
+    out anew in so many key ranges.
     """
-    if not (steps := replica.facts["unfolded"]):
+    if not (steps := replica.facts["unfolded"]) and not ranges:
         return replica
-    [rows] = replica.write(rows=replica.fold().rows)
+    folded = replica.fold(ranges).written()
 
     def swap(latest: Replica) -> Replica:
         if latest.tables["rows"].paths != replica.tables["rows"].paths:
             raise StaleWriter(f"another job has written the rows of {latest.folder.path}")
-        folded = latest.replace(rows=rows, edits=latest.appended_since(replica, "edits"))
-        return folded.note(unfolded=latest.facts["unfolded"] - steps)
+        later = latest.with_rows_of(folded).replace(edits=latest.appended_since(replica, "edits"))
+        return later.note(unfolded=latest.facts["unfolded"] - steps)
 
-    return gather_ledger(replica.update(swap))
-
-
-def gather_ledger(state: Version) -> Version:
-    """Write the ledger of any streaming job as one sorted part, so that a lookup opens few files."""
-    [ledger] = state.write(ledger=state.read("ledger").orderBy(*TRANSACTION))
-    return state.update(lambda latest: latest.replace(ledger=ledger + latest.appended_since(state, "ledger")))
+    swapped = replica.update(swap)
+    return gather_ledger(swapped) if len(swapped.tables["ledger"].paths) > 1 else swapped
 
 
 def replicate(

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from lockstep.errors import DestinationNotEmpty
+from lockstep.model import ANY_ROW_BYTES, MIN_KEY, Job
 from lockstep.operators.changes import between
 from lockstep.operators.fleet import readable_jobs
 from lockstep.operators.log import ChangeLog, DecodedLog
+from lockstep.operators.runs import run_start
 from lockstep.plans.capture import CapturedLog
+from lockstep.sources.versions import FILE_OF_ROW, Parts
 
 logger = logging.getLogger(__name__)
 
@@ -19,17 +23,25 @@ _FIRST_LOOK = 4_096
 _LOOK_GROWTH = 64
 
 
-def trim_log(log: ChangeLog, jobs: DataFrame, folder: str) -> CapturedLog:
+def trim_log(log: ChangeLog | CapturedLog, jobs: DataFrame, folder: str) -> CapturedLog:
     """Publish the ``records`` that are still needed, unchanged, as a new log in ``folder``.
 
     An active job *holds* the log if that still reaches back to its checkpoint. The cut is at the
     first record of the last delivery that all such jobs have passed, so no transaction is split
     and each of them still finds its history. Without such a job or delivery, nothing expires. The
     fact ``cut`` and the table ``holding_jobs`` tell what was decided. ``log`` is left as it is.
+
+    If ``log`` is a captured one, capture can carry on in ``folder``. Otherwise it refuses that folder.
     """
     trimmed = CapturedLog.latest(jobs.sparkSession, folder)
     if trimmed.number and "cut" not in trimmed.facts:
         raise DestinationNotEmpty(f"{folder} is written by another job")
+    if isinstance(log, CapturedLog):
+        if trimmed.facts.get("end_offset", MIN_KEY) > log.facts.get("end_offset", MIN_KEY):
+            raise DestinationNotEmpty(f"capture has carried on in {folder}")
+        trimmed, log = trimmed.continuing(log), ChangeLog(log.records, ANY_ROW_BYTES)
+    elif "end_offset" in trimmed.facts:
+        raise DestinationNotEmpty(f"{folder} is written by capture")
     holding = readable_jobs(jobs, log.oldest_offset).select("job_id", "next_offset")
     slowest = holding.orderBy("next_offset", "job_id").first()
     cut = log.oldest_offset if slowest is None else _start_of_last_delivery(log, slowest.next_offset)
@@ -37,6 +49,38 @@ def trim_log(log: ChangeLog, jobs: DataFrame, folder: str) -> CapturedLog:
     return trimmed.replace(records=between(log.records, cut, None), holding_jobs=holding).note(cut=cut).publish()
 
 
+def expire(log: CapturedLog, readers: Sequence[Job]) -> tuple[CapturedLog, list[str]]:
+    """Expire in place what all ``readers`` have passed, while capture runs. No record is copied.
+
+    Gives the log and the folders that it no longer names, which their owner may remove.
+    """
+    before = log.reopened()
+    after = before.update(lambda latest: without_passed_records(latest, readers))
+    return after, expired_parts(before, after)
+
+
+def without_passed_records(log: CapturedLog, readers: Sequence[Job]) -> CapturedLog:
+    """The unpublished log from the start of the last run that its slowest active reader has begun.
+
+    Parts that end before that ``cut`` are dropped, and ``records`` hides the rest. A reader that has lost
+    its history already holds nothing back. Without any other, nothing expires.
+    """
+    oldest = log.facts.get("cut", MIN_KEY)
+    holding = [job.next_offset for job in readers if job.active and job.next_offset >= oldest]
+    if not holding or not log.holds("records") or (cut := run_start(log.records, min(holding))) <= oldest:
+        return log
+    files = between(log.read("records"), cut, None).selectExpr(FILE_OF_ROW).distinct()
+    needed = {f"{log.folder.path}/{file.rpartition('/')[0]}" for (file,) in files.collect()}
+    parts = log.tables["records"]
+    kept = tuple(path for path in parts.paths if path in needed or not path.startswith(f"{log.folder.path}/"))
+    return log.replace(records=Parts(parts.schema, kept)).note(cut=cut)
+
+
+def expired_parts(before: CapturedLog, after: CapturedLog) -> list[str]:
+    """The folders of records that one version of a log names and a later one does not."""
+    return sorted(set(before.tables["records"].paths) - set(after.tables["records"].paths))
+
+
 def _start_of_last_delivery(log: ChangeLog, end: int) -> int:
     """Search backwards from ``end``, so that the records which expire need not be parsed."""
     start, look = end, _FIRST_LOOK

@@ -13,10 +13,12 @@ from lockstep.errors import DestinationNotEmpty, Inactive, NotReady, SchemaMisma
 from lockstep.model import Job, Table
 from lockstep.operators.changes import TRANSACTION
 from lockstep.operators.compare import require_same_schema
+from lockstep.operators.lookup import Keys, fetch
 from lockstep.operators.merge import apply_edits
 from lockstep.operators.windows import WINDOW
 from lockstep.sources import schemas
-from lockstep.sources.versions import PARTS, VERSIONS, Parts, Version
+from lockstep.sources.ranged import RangedRows, ranges_for
+from lockstep.sources.versions import PARTS, VERSIONS, Parts
 from lockstep.workspace import stage
 
 LEDGER_SCHEMA = "generation string, lsn string, xid bigint"
@@ -26,12 +28,13 @@ CHUNKS_SCHEMA = "job_id string, attempt string, chunk_min bigint, chunk_max bigi
 _STATUS_TABLES = {"open_chunks": "scanning", "finished_chunks": "completed"}
 
 
-class Replica(Version):
+class Replica(RangedRows):
     """The state of one copy job.
 
     A batch job publishes the rows as a plain Parquet table. A stream cannot write the table anew
     for each micro-batch, so each of its *steps* appends the keys that it changed, and ``rows`` lays
     those edits over the table until the owner runs ``fold``. The fact ``unfolded`` counts such steps.
+    A table of more than one range's size is stored in key ranges, and a fold writes only those with an edit.
     """
 
     @classmethod
@@ -41,10 +44,11 @@ class Replica(Version):
         occupied = stored.number and (stored.job.job_id != job.job_id or stored.step or stored.tables["rows"].paths)
         if occupied or set(stored.folder.names()) - {VERSIONS, PARTS}:
             raise DestinationNotEmpty(f"{path} is not empty")
-        edits = StructType.fromDDL(f"key bigint, op string, row struct<{schemas.rows(table)}>, step bigint")
-        return stored.note(table=dataclasses.asdict(table), job=dataclasses.asdict(job), step=0, unfolded=0).replace(
+        edits = f"key bigint, op string, row struct<{schemas.rows(table)}>, step bigint, origin string, log_offset bigint"
+        facts = {"table": dataclasses.asdict(table), "job": dataclasses.asdict(job), "totals": {}}
+        return stored.note(**facts, step=0, unfolded=0).replace(
             rows=Parts(table.schema),
-            edits=Parts(edits),
+            edits=Parts(StructType.fromDDL(edits)),
             ledger=Parts(StructType.fromDDL(LEDGER_SCHEMA)),
             chunks=Parts(StructType.fromDDL(CHUNKS_SCHEMA)),
         )
@@ -86,6 +90,10 @@ class Replica(Version):
     def table(self) -> Table:
         return Table.from_dict(self.facts["table"])
 
+    @property
+    def key(self) -> str:
+        return self.facts["table"]["key"]
+
     @property
     def job(self) -> Job:
         return Job(**self.facts["job"])
@@ -98,6 +106,14 @@ class Replica(Version):
     def rows(self) -> DataFrame:
         return self._merged("rows", "edits", self.facts["unfolded"])
 
+    @property
+    def traced_rows(self) -> DataFrame:
+        """Each ``row`` with the ``origin``, log or scan, and ``log_offset`` of its last edit. A fold forgets both."""
+        edits = _last_edits(self.read("edits"), self.facts["unfolded"])
+        stored = self.read("rows").selectExpr(f"`{self.key}` as key", "struct(*) as row")
+        traced = edits.where("op != 'delete'").select("row", "origin", "log_offset")
+        return traced.unionByName(stored.join(edits, "key", "left_anti").select("row"), allowMissingColumns=True)
+
     @property
     def retired_rows(self) -> DataFrame | None:
         """The table that the last promotion replaced, frozen as it was then."""
@@ -122,13 +138,16 @@ class Replica(Version):
         if not self.job.active:
             raise Inactive(f"job {self.job.job_id} is inactive")
 
+    def fetch(self, keys: Keys) -> DataFrame:
+        """The current rows of some keys: those of the stored table, with their unfolded edits."""
+        stored, steps = super().fetch(keys), self.facts["unfolded"]
+        if not steps:
+            return stored
+        return apply_edits(stored, _last_edits(fetch(self.read("edits"), "key", keys), steps), self.key)
+
     def _merged(self, base: str, edits: str, steps: int) -> DataFrame:
         rows = self.read(base)
-        return apply_edits(rows, self._last_edits(edits, steps), self.table.key) if steps else rows
-
-    def _last_edits(self, name: str, steps: int) -> DataFrame:
-        edits, last = self.read(name), F.expr("max_by(struct(op, row, step), step) as last")
-        return edits if steps <= 1 else edits.groupBy("key").agg(last).select("key", "last.*")
+        return apply_edits(rows, _last_edits(self.read(edits), steps), self.key) if steps else rows
 
     def with_job(self, **changes: Any) -> Self:
         """Change the checkpoint, which never moves back."""
@@ -142,8 +161,10 @@ class Replica(Version):
         return self.note(step=self.step + 1)
 
     def with_edits(self, edits: DataFrame) -> Self:
-        """Apply at most one ``(key, op, row)`` per key."""
-        edits = edits.selectExpr("key", "op", "row", f"{self.step}L as step")
+        """Apply at most one ``(key, op, row, log_offset)`` per key. Without an ``origin``, they come from the log."""
+        if "origin" not in edits.columns:
+            edits = edits.withColumn("origin", F.lit("log"))
+        edits = edits.withColumn("step", F.expr(f"{self.step}L")).select(*self.tables["edits"].schema.names)
         return self.append(edits=edits).note(unfolded=self.facts["unfolded"] + 1)
 
     def with_ledger_entries(self, entries: DataFrame) -> Self:
@@ -160,17 +181,29 @@ class Replica(Version):
         return (
             self.replace(retired_rows=self.tables["rows"], retired_edits=self.tables["edits"])
             .note(retired_unfolded=self.facts["unfolded"])
-            .replace(rows=other.tables["rows"], edits=other.tables["edits"])
+            .with_rows_of(other)
+            .replace(edits=other.tables["edits"])
             .note(unfolded=other.facts["unfolded"], step=max(self.step, other.step))
         )
 
-    def fold(self) -> Self:
-        """Make the rows one plain table, with all edits applied."""
-        if not self.facts["unfolded"]:
+    def fold(self, ranges: int | None = None) -> Self:
+        """Apply all edits to the stored table. With a number of ``ranges``, it is laid out anew in so many."""
+        if not self.facts["unfolded"] and not ranges:
             return self
-        edits = self._last_edits("edits", self.facts["unfolded"])
+        edits = _last_edits(self.read("edits"), self.facts["unfolded"])
         if self.holds("rows"):
             # With the size of the edits known, Spark can spare the much larger table a shuffle.
             edits = stage(edits)
-        rows = apply_edits(self.read("rows"), edits, self.table.key)
-        return self.replace(rows=rows, edits=Parts(self.tables["edits"].schema)).note(unfolded=0)
+        folded = self.replace(edits=Parts(self.tables["edits"].schema)).note(unfolded=0)
+        if self.is_in_ranges and not ranges:
+            return folded.with_patch(edits)
+        stored = self.read("rows")
+        rows = apply_edits(stored, edits, self.key)
+        if not ranges and ranges_for(stored) == 1:
+            return folded.replace(rows=rows)
+        return folded.laid_out(rows, ranges or ranges_for(stored))
+
+
+def _last_edits(edits: DataFrame, steps: int) -> DataFrame:
+    last = F.max_by(F.struct(*edits.drop("key").columns), "step").alias("last")
+    return edits if steps <= 1 else edits.groupBy("key").agg(last).select("key", "last.*")

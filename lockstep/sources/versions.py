@@ -3,7 +3,7 @@
 A job's rows, ledger and position must never disagree. So it writes new Parquet folders first,
 and then one small JSON file that names them. Readers follow only those files, which makes a
 half-written step invisible. Two writers that start from the same version compete for the same
-file name, and the loser is refused. Published folders are never changed or removed.
+file name, and the loser is refused. Published folders are never changed.
 
     <folder>/_versions/0000000007.json
     <folder>/_parts/<table>-<writer>/<number>/*.parquet
@@ -18,7 +18,7 @@ import dataclasses
 import itertools
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from lockstep.errors import StaleWriter
 from lockstep.model import Fault
-from lockstep.workspace import Folder, concurrently, empty
+from lockstep.workspace import Folder, OwnFolder, concurrently, empty
 
 VERSIONS = "_versions"
 PARTS = "_parts"
@@ -37,7 +37,11 @@ PARTS = "_parts"
 # The column by which ``write_split`` divides rows. No replicated column can have this name.
 SPLIT = "split-no"
 
+# SQL for the file that a row was read from, relative to the folder that holds it.
+FILE_OF_ROW = f"regexp_extract(_metadata.file_path, '.*/({PARTS}/.*)', 1)"
+
 _WRITER = uuid.uuid4().hex
+_own_parts: set[str] = set()
 _part_numbers: dict[str, Iterator[int]] = defaultdict(itertools.count)
 
 
@@ -129,6 +133,14 @@ class Version:
     def with_fault(self, fault: Fault | None) -> Self:
         return self.note(fault=fault and dataclasses.asdict(fault))
 
+    @property
+    def totals(self) -> Counter[str]:
+        """What the steps so far have added up with ``count``."""
+        return Counter(self.facts.get("totals", {}))
+
+    def count(self, **amounts: int) -> Self:
+        return self.note(totals=dict(self.totals + Counter(amounts))) if any(amounts.values()) else self
+
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read(self.spark)
 
@@ -170,32 +182,44 @@ class Version:
 
         return concurrently(self.spark, write_one, tables)
 
-    def write_split(self, name: str, rows: DataFrame) -> dict[int, Parts]:
-        """Write the parts of many coming versions in one Spark job, one per value of the column ``SPLIT``."""
-        path, schema = self._new_part(name), rows.drop(SPLIT).schema
-        rows.write.partitionBy(SPLIT).parquet(path)
+    def write_split(self, name: str, rows: DataFrame, by: str = SPLIT) -> dict[int, Parts]:
+        """Write many parts in one Spark job, one for each value of the column ``by``."""
+        path, schema = self._new_part(name), rows.drop(by).schema
+        rows.write.partitionBy(by).parquet(path)
         written = defaultdict(lambda: Parts(schema))
         for entry in Folder(self.spark, path).names():
-            if entry.startswith(SPLIT):
+            if entry.startswith(by):
                 written[int(entry.partition("=")[2])] = Parts(schema, (f"{path}/{entry}",))
         return written
 
-    def publish(self) -> Self:
-        """Make all changes visible at once. Without changes, nothing is written."""
-        if not self.changed:
-            return self
+    def written(self) -> Self:
+        """This state with all rows in files, still unpublished."""
         waiting = {name: parts.unwritten for name, parts in self.tables.items() if parts.unwritten is not None}
         tables = {name: Parts(parts.schema, parts.paths) for name, parts in self.tables.items()}
         for name, written in zip(waiting, self.write(**waiting)):
             tables[name] += written
-        published = dataclasses.replace(self, number=self.number + 1, tables=tables, changed=False)
+        return dataclasses.replace(self, tables=tables)
+
+    def publish(self) -> Self:
+        """Make all changes visible at once. Without changes, nothing is written."""
+        if not self.changed:
+            return self
+        published = dataclasses.replace(self.written(), number=self.number + 1, changed=False)
         if not self.folder.create(_version_file(published.number), published._to_json()):
             raise StaleWriter(f"another writer has published version {published.number} of {self.folder.path}")
         return published
 
+    def remove_own_part(self, path: str) -> None:
+        """Remove a part that nobody reads any more, if this very process wrote it. Any other stays."""
+        if path in _own_parts:
+            _own_parts.remove(path)
+            OwnFolder(self.spark, path).remove()
+
     def _new_part(self, name: str) -> str:
         series = f"{self.folder.path}/{PARTS}/{name}-{_WRITER}"
-        return f"{series}/{next(_part_numbers[series])}"
+        path = f"{series}/{next(_part_numbers[series])}"
+        _own_parts.add(path)
+        return path
 
     def _to_json(self) -> str:
         tables = {

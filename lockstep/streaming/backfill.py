@@ -1,37 +1,36 @@
-"""Streaming jobs that run and follow a backfill. Batches may be cut between any two offsets."""
+"""Streaming jobs that run and follow a backfill, on the raw log or on decoded changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.errors import NotReady
-from lockstep.model import MAX_KEY, MIN_KEY
-from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, between, last_changes
+from lockstep.model import MAX_KEY, MIN_KEY, Job, Table
+from lockstep.operators.changes import IS_ROW_CHANGE, LOG_ORDER, between, last_changes, start_gate
 from lockstep.operators.chunks import RANGE
+from lockstep.operators.log import DecodedLog
 from lockstep.operators.manifests import COMPLETED, MANIFEST, KeyFrontier
 from lockstep.operators.ordered import max_before, scan, sum_before
 from lockstep.operators.ranges import join_ranges
 from lockstep.operators.windows import WINDOW, candidates, reconcile, scans_between
 from lockstep.plans.backfill import complete_chunks
-from lockstep.plans.replicate import admit
+from lockstep.plans.replicate import admit, read_until_fault
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
 from lockstep.streaming.consumer import Consumer, with_carried
+from lockstep.streaming.log import Apply
 from lockstep.workspace import empty, measured, stage
 
 _EVICTIONS = "job_id string, attempt string, chunk_min bigint, chunk_max bigint, key bigint"
 
 
 class Backfill(Consumer[Replica]):
-    """Applies live changes at once, and writes a chunk's surviving rows when its window closes.
+    """Runs ``advance_windows`` on a stream of decoded changes, cut between any two offsets.
 
-    A chunk of the replica's manifest opens at its first ``low`` marker and completes at the first
-    ``high`` after that. A batch writes only the chunks that it completes, the ``open_chunks``, and as
-    ``evictions`` the keys touched in those; the manifest itself is never written again.
     ``read_scans`` is called for each batch, and must give a chunk's rows once its high marker is logged.
     """
 
@@ -41,36 +40,87 @@ class Backfill(Consumer[Replica]):
 
     def step(self, state: Replica, batch: DataFrame, last_position: int | None) -> Replica:
         if state.job.gate is not None:
-            raise NotReady(f"job {state.job.job_id} cannot wait at a gate before its backfill has finished")
+            raise NotReady(f"job {state.job.job_id} can wait at a gate only if it reads the raw log")
         state, fresh = admit(state, batch)
-        if fresh is None:
-            return state
-        own = fresh.where((F.col("job_id") == state.job.job_id) & F.col("marker_kind").isin("low", "high"))
-        markers, first, last = measured(
-            own.selectExpr(*WINDOW, "marker_kind", f"{LOG_ORDER} as at"), "min(chunk_min)", "max(chunk_min)"
-        )
-        if first is None and not state.facts.get("has_open_chunks"):
-            return state.with_edits(last_changes(fresh))
-        is_open, just_closed = "high_offset is null", "high_offset is not null"
-        windows, opened, low, high, newest = measured(
-            _windows_in_play(state, markers, F.col("chunk_min").between(F.lit(first), F.lit(last))),
-            f"min(if({is_open}, low_offset, null))",
-            f"min(if({just_closed}, chunk_min, null))",
-            f"max(if({just_closed}, chunk_max, null))",
-            f"max(if({just_closed}, chunk_min, null))",
-        )
-        if newest is not None:
-            state = complete_chunks(state, windows.where(just_closed), newest)
-        state = state.replace(open_chunks=windows.where(is_open).select(*WINDOW, "low"))
-        evictions = state.read("evictions") if "evictions" in state.tables else empty(state.spark, _EVICTIONS)
-
-        scans = scans_between(self.read_scans(), state.job.job_id, low, high)
-        released = candidates(scans, windows.where(just_closed))
-        edits = reconcile(fresh, released.join(evictions, [*WINDOW, "key"], "left_anti"))
-        evictions = evictions.join(windows.where(is_open), WINDOW, "left_semi")
-        if opened is not None:
-            evictions = evictions.union(_touches(between(fresh, opened, None), windows.where(is_open))).distinct()
-        return state.with_edits(edits).replace(evictions=evictions).note(has_open_chunks=opened is not None)
+        return state if fresh is None else advance_windows(state, fresh, self.read_scans)
+
+
+class InitialLoad(Apply):
+    """Fills an empty replica from the raw log and the chunk scans, and then keeps it current.
+
+    The job starts at the gate of its first barrier, and ignores everything before that, faults too.
+    A step publishes its rows and ledger together with the fragments of the unfinished transaction, the
+    open windows and the chunks that it completes, so batches may be cut anywhere. It waits at a gate like
+    any replica, with its windows open.
+    """
+
+    def __init__(self, replica: Replica, read_scans: Callable[[], DataFrame], max_records: int | None = None):
+        super().__init__(replica, max_records)
+        self.read_scans = read_scans
+
+    @classmethod
+    def open(
+        cls, job: Job, table: Table, manifest: DataFrame, read_scans: Callable[[], DataFrame], destination: str
+    ) -> InitialLoad:
+        """Begin the load of ``job`` in an empty ``destination``, or resume it there.
+
+        It takes the scans of the job's chunks in ``manifest``, each under its own attempt.
+        """
+        stored = Replica.latest(manifest.sparkSession, destination)
+        if "start_gate" in stored.facts and (stored.job.job_id, stored.job.identity) == (job.job_id, job.identity):
+            return cls(stored, read_scans)
+        chunks = manifest.where(F.col("job_id") == job.job_id).selectExpr(*WINDOW, "'pending' as status")
+        replica = Replica.create(stored.spark, destination, table, replace(job, next_offset=MIN_KEY))
+        return cls(replica.with_manifest(chunks).note(start_gate=None).publish(), read_scans)
+
+    def begin(self, retained: DataFrame) -> None:
+        """A job that has read nothing yet needs no history but its barrier."""
+        if self.state.facts.get("seen_through") is not None:
+            super().begin(retained)
+
+    def apply(self, state: Replica, log: DecodedLog) -> Replica:
+        if state.facts["start_gate"] is None:
+            gate = start_gate(between(log.raw_changes, state.job.next_offset, None), state.job.job_id)
+            if gate is None:
+                return state
+            state = state.with_job(next_offset=gate).note(start_gate=gate)
+        state, fresh = admit(*read_until_fault(state, log), with_past=False)
+        return state if fresh is None else advance_windows(state, fresh, self.read_scans)
+
+
+def advance_windows(state: Replica, fresh: DataFrame, read_scans: Callable[[], DataFrame]) -> Replica:
+    """Apply the ``fresh`` changes of one step at once, and a chunk's surviving rows when its window closes.
+
+    A chunk of the replica's manifest opens at its first ``low`` marker and completes at the first
+    ``high`` after that. A step writes only the chunks that it completes, the ``open_chunks``, and as
+    ``evictions`` the keys touched in those; the manifest itself is never written again.
+    """
+    own = fresh.where((F.col("job_id") == state.job.job_id) & F.col("marker_kind").isin("low", "high"))
+    markers, first, last = measured(
+        own.selectExpr(*WINDOW, "marker_kind", f"{LOG_ORDER} as at"), "min(chunk_min)", "max(chunk_min)"
+    )
+    if first is None and not state.facts.get("has_open_chunks"):
+        return state.with_edits(last_changes(fresh))
+    is_open, just_closed = "high_offset is null", "high_offset is not null"
+    windows, opened, low, high, newest = measured(
+        _windows_in_play(state, markers, F.col("chunk_min").between(F.lit(first), F.lit(last))),
+        f"min(if({is_open}, low_offset, null))",
+        f"min(if({just_closed}, chunk_min, null))",
+        f"max(if({just_closed}, chunk_max, null))",
+        f"max(if({just_closed}, chunk_min, null))",
+    )
+    if newest is not None:
+        state = complete_chunks(state, windows.where(just_closed), newest)
+    state = state.replace(open_chunks=windows.where(is_open).select(*WINDOW, "low"))
+    evictions = state.read("evictions") if "evictions" in state.tables else empty(state.spark, _EVICTIONS)
+
+    scans = scans_between(read_scans(), state.job.job_id, low, high)
+    released = candidates(scans, windows.where(just_closed))
+    edits = reconcile(fresh, released.join(evictions, [*WINDOW, "key"], "left_anti"))
+    evictions = evictions.join(windows.where(is_open), WINDOW, "left_semi")
+    if opened is not None:
+        evictions = evictions.union(_touches(between(fresh, opened, None), windows.where(is_open))).distinct()
+    return state.with_edits(edits).replace(evictions=evictions).note(has_open_chunks=opened is not None)
 
 
 def _touches(changes: DataFrame, still_open: DataFrame) -> DataFrame:

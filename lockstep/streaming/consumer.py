@@ -1,4 +1,4 @@
-"""What all streaming jobs share: one published step per micro-batch, exactly once."""
+"""What all streaming jobs share: published steps of bounded size, each taken exactly once."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame
 
 from lockstep.errors import ReplicationError, StaleWriter, StoppedAtFault
+from lockstep.model import MIN_KEY
 from lockstep.operators.changes import TRANSACTION, find_repeats, flag_new, new_transactions, transactions
+from lockstep.sources.ledger import possible_entries, with_filters
 from lockstep.sources.versions import Version
-from lockstep.workspace import scratch_path, scratch_scope, stage
+from lockstep.streaming.admission import admit_in_steps, admit_whole
+from lockstep.workspace import scratch_scope, stage
 
 State = TypeVar("State", bound=Version)
 
@@ -18,16 +21,18 @@ State = TypeVar("State", bound=Version)
 class Consumer(ABC, Generic[State]):
     """A ``foreachBatch`` function for a source that delivers its ``position`` column in order.
 
-    Each step records the last position it has seen, and later batches drop everything up to
-    there. A repeated batch therefore adds nothing, and a stream may even be started again from an
-    earlier position with a new Spark checkpoint. A batch starts from the folder's latest version, and
-    is done again if the owner publishes another meanwhile.
+    A batch is one step, or with ``max_records`` as many as it takes for none to have more new
+    positions than that. Each step is published with the last position it has seen, and later batches
+    drop everything up to there. A repeated batch therefore adds nothing, and a stream may even be started
+    again from an earlier position with a new Spark checkpoint. A step starts from the folder's latest
+    version, and is done again if the owner publishes another meanwhile.
     """
 
     position = "log_offset"
 
-    def __init__(self, state: State):
+    def __init__(self, state: State, max_records: int | None = None):
         self.state = state
+        self.max_records = max_records
         self.stopped_by: ReplicationError | None = None
 
     @abstractmethod
@@ -41,32 +46,45 @@ class Consumer(ABC, Generic[State]):
         """Whether there is work even without new rows."""
         return not self.state.number
 
+    def needed(self, unseen: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of a backlog that the job needs, and the first position that is new to it."""
+        return unseen, MIN_KEY
+
     def __call__(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        self.state = self.state.reopened()
         if batch_id == 0:
             self.begin(batch)
+        if self.max_records is None:
+            return admit_whole(self.state.spark, self._unseen(batch), self.position, self._take)
+        backlog, first_new = self.needed(self._unseen(batch))
+        admit_in_steps(self.state.spark, backlog, self.position, self._take, self.max_records, first_new)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        seen = self.state.facts.get("seen_through")
+        return rows.where(f"{self.position} {'is not null' if seen is None else f'> {seen}'}")
+
+    def _take(self, rows: DataFrame, last: int | None) -> None:
         while True:
             started = self.state = self.state.reopened()
             try:
-                return self._consume(batch)
+                self._consume(rows, last)
+                if self.state is started or not self.is_behind():
+                    return
             except StaleWriter:
                 if started.reopened() is started:
                     raise
 
-    def _consume(self, batch: DataFrame) -> None:
-        spark, seen = self.state.spark, self.state.facts.get("seen_through")
-        with scratch_scope(spark):
-            # The source is read once; the many passes of a step read this copy.
-            path = scratch_path(spark)
-            batch.where(f"{self.position} {'is not null' if seen is None else f'> {seen}'}").write.parquet(path)
-            unseen = spark.read.schema(batch.schema).parquet(path)
-            last = unseen.selectExpr(f"max({self.position})").first()[0]
-            if last is not None or self.is_behind():
-                last = seen if last is None else last
-                self._publish(self.step(self.state.with_fault(None), unseen, last), last)
+    def _consume(self, rows: DataFrame, last: int | None) -> None:
+        seen = self.state.facts.get("seen_through")
+        last = max((position for position in (seen, last) if position is not None), default=None)
+        if last != seen or self.is_behind():
+            with scratch_scope(self.state.spark):
+                self._publish(self.step(self.state.with_fault(None), self._unseen(rows), last), last)
 
     def _publish(self, state: State, last_position: int | None) -> None:
-        """At a fault, publish what came before it and fail the batch, so that Spark offers it again."""
-        self.state = (state if state.fault else state.note(seen_through=last_position)).publish()
+        """At a fault, publish what came before it, once, and fail the batch, so that Spark offers it again."""
+        if not state.fault or state.fault != self.state.fault:
+            self.state = with_filters(state if state.fault else state.note(seen_through=last_position)).publish()
         if state.fault:
             self.stopped_by = StoppedAtFault(f"{state.folder.path} stopped: {state.fault}")
             raise self.stopped_by
@@ -79,8 +97,7 @@ def with_carried(state: Version, name: str, batch: DataFrame) -> DataFrame:
 
 def record_new_transactions(state: State, changes: DataFrame) -> tuple[State, DataFrame]:
     """Add first-time transactions to the ``ledger`` table, and give ``changes`` with ``is_new``."""
-    ledger = state.read("ledger") if "ledger" in state.tables else None
     delivered = stage(transactions(changes))
-    repeats = find_repeats(delivered, ledger)
+    repeats = find_repeats(delivered, possible_entries(state, delivered))
     entries = new_transactions(delivered, repeats).drop("last_offset").sortWithinPartitions(*TRANSACTION)
     return state.append(ledger=entries), flag_new(changes, repeats)

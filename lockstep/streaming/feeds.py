@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql.types import StructType
 
 from lockstep.errors import NotReady
 from lockstep.model import MAX_KEY, MIN_KEY
+from lockstep.plans.capture import CapturedLog
 from lockstep.plans.gates import GATE_NOTICES
 from lockstep.sources import schemas
 from lockstep.sources.replica import Replica
-from lockstep.sources.versions import VERSIONS, Parts, Version
+from lockstep.sources.versions import VERSIONS, Parts
+from lockstep.streaming.admission import RECORDS_PER_STEP
 from lockstep.streaming.consumer import Consumer
-from lockstep.workspace import empty
+from lockstep.streaming.log import Apply
 
 
 def start(
@@ -39,32 +42,88 @@ def with_gate_notices(stream: DataFrame, replica: Replica) -> DataFrame:
     return stream.unionByName(notices.select(), allowMissingColumns=True)
 
 
-def follow_log(log_folder: str, consumer: Consumer, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def follow_log(
+    log_folder: str, consumer: Consumer, checkpoint: str, every: str | None = None, max_records: int | None = None
+) -> StreamingQuery:
     """Run ``consumer`` on the records that capture publishes to ``log_folder``.
 
     The stream watches the folder's version files and not its Parquet files, which Spark could
-    list half-written or out of order. After its first batch it opens only the parts that are new.
+    list half-written or out of order. After its first batch it opens only the parts that are new. A
+    backlog is taken in steps of at most ``max_records``: by default the consumer's own limit, or a million.
     """
     spark = consumer.state.spark
-    log = Version.latest(spark, log_folder)
+    log, opened = CapturedLog.latest(spark, log_folder), set()
     if not log.number:
         raise NotReady(f"{log_folder} holds no log")
-    consumer.begin(log.read("records"))
-    opened: set[str] = set()
 
     def on_notices(notices: DataFrame, _: int) -> None:
-        newest = notices.selectExpr("max_by(value, bigint(get_json_object(value, '$.number')))").first()[0]
-        if newest is None:
-            return consumer(empty(spark, schemas.RECORDS))
-        new = tuple(path for path in Version.parse(log.folder, newest).tables["records"].paths if path not in opened)
-        consumer(Parts(StructType.fromDDL(schemas.RECORDS), new).read(spark))
-        opened.update(new)
+        nonlocal log, opened
+        earlier, log = log, log.reopened()
+        if log.facts.get("cut") != earlier.facts.get("cut"):
+            consumer.begin(log.records)
+        paths = log.tables["records"].paths
+        consumer(Parts(StructType.fromDDL(schemas.RECORDS), tuple(p for p in paths if p not in opened)).read(spark))
+        opened = set(paths)
 
     notices = spark.readStream.text(f"{log.folder.path}/{VERSIONS}", pathGlobFilter="*.json")
-    if isinstance(consumer.state, Replica):
-        consumer.state = consumer.state.publish()
-        notices = with_gate_notices(notices, consumer.state)
-    return start(notices, on_notices, checkpoint, every)
+    return start(_prepared(notices, consumer, log.records, max_records), on_notices, checkpoint, every)
+
+
+def follow_files(
+    path: str, consumer: Consumer, checkpoint: str, every: str | None = None, max_records: int | None = None
+) -> StreamingQuery:
+    """Like ``follow_log``, for a plain Parquet file or folder of records.
+
+    What is there at the start may lie in any order. Files that come later must continue the log.
+    """
+    spark, (folder, _, name) = consumer.state.spark, path.rstrip("/").rpartition("/")
+    # A stream takes a single file only as the match of a pattern.
+    stream = spark.readStream.schema(schemas.RECORDS).parquet(f"{folder or '.'}/{{{name}}}")
+    stream = _prepared(stream, consumer, spark.read.schema(schemas.RECORDS).parquet(path), max_records)
+    return start(stream, lambda batch, _: consumer(batch), checkpoint, every)
+
+
+def follow(
+    log: str, consumer: Consumer, checkpoint: str, every: str | None = None, max_records: int | None = None
+) -> StreamingQuery:
+    """``follow_log`` or ``follow_files``, whichever suits what is stored at ``log``."""
+    is_captured = CapturedLog.latest(consumer.state.spark, log).number
+    return (follow_log if is_captured else follow_files)(log, consumer, checkpoint, every, max_records)
+
+
+def _prepared(stream: DataFrame, consumer: Consumer, retained: DataFrame, max_records: int | None) -> DataFrame:
+    """Bound the consumer's steps, let it check its history, and give the stream that it has to watch."""
+    if max_records is not None and max_records < 1:
+        raise ValueError("a step must take at least one record")
+    consumer.state = consumer.state.reopened()
+    consumer.max_records = max_records or consumer.max_records or RECORDS_PER_STEP
+    consumer.begin(retained)
+    if not isinstance(consumer.state, Replica):
+        return stream
+    consumer.state = consumer.state.publish()
+    return with_gate_notices(stream, consumer.state)
+
+
+def drain(replica: Replica, log: str, checkpoint: str, max_records: int = RECORDS_PER_STEP) -> Replica:
+    """Work off all that waits in the ``log``, publishing the replica after every ``max_records`` records.
+
+    The limit decides only how often that is: a longer transaction still applies as a whole. A run that
+    is stopped goes on after its last step. It refuses an inactive job and lost history, and ends at the
+    first fault, which is then in ``Replica.fault``.
+    """
+    consumer = Apply(replica.reopened())
+    consumer.state.require_active()
+    await_stop(follow(log, consumer, checkpoint, max_records=max_records), consumer)
+    return consumer.state
+
+
+def published_steps(replica: Replica) -> Iterator[tuple[Replica, Counter[str]]]:
+    """Each version of a replica in which its stream has read records, with what that step added to the totals."""
+    before: Counter[str] = Counter()
+    for version in Replica.history(replica.spark, replica.folder.path):
+        if (added := version.totals - before)["records"]:
+            yield version, added
+        before = version.totals
 
 
 def replay(
@@ -102,15 +161,16 @@ def replay(
 def slices(table: DataFrame, position: str, count: int) -> list[DataFrame]:
     """``table`` in at most ``count`` consecutive stretches of ``position`` with about equally many rows."""
     shares = [part / count for part in range(1, count)]
-    cuts = sorted({int(cut) for cut in table.approxQuantile(position, shares, 0.1 / count) if cut < MAX_KEY})
+    quantiles = table.approxQuantile(position, shares, 0.1 / count) if shares else []
+    cuts = sorted({int(cut) for cut in quantiles if cut < MAX_KEY})
     starts = [MIN_KEY, *(cut + 1 for cut in cuts)]
     return [table.where(f"{position} between {low} and {high}") for low, high in zip(starts, [*cuts, MAX_KEY])]
 
 
-def await_stop(query: StreamingQuery, consumer: Consumer) -> None:
+def await_stop(query: StreamingQuery, consumer: Consumer, timeout: float | None = None) -> None:
     """Wait for a query to end. A stop at a fault is left in ``consumer.stopped_by``; other failures raise."""
     try:
-        query.awaitTermination()
+        query.awaitTermination(timeout)
     except StreamingQueryException:
         if not consumer.stopped_by:
             raise

@@ -56,16 +56,31 @@ class Apply(Consumer[Replica]):
     """Keeps a replica current. Every state that readers see follows a whole transaction.
 
     A running stream obeys what its owner publishes: a gate, a promotion or its own deactivation.
-    Records at or after the gate wait as ``pending`` until it is moved or cleared.
+    Records at or after the gate wait as ``pending`` until it is moved or cleared, and are then
+    worked off in steps like any backlog. The replica's ``totals`` count the ``records`` read.
     """
 
-    def _consume(self, batch: DataFrame) -> None:
+    def __init__(self, replica: Replica, max_records: int | None = None, check_replays: bool = True):
+        super().__init__(replica, max_records)
+        self.check_replays = check_replays
+
+    def apply(self, state: Replica, log: DecodedLog) -> Replica:
+        """The unpublished state after the whole transactions of one step."""
+        return apply_log(state, log, self.check_replays)
+
+    def _consume(self, rows: DataFrame, last: int | None) -> None:
         try:
             self.state.require_active()
         except Inactive as refusal:
             self.stopped_by = refusal
             raise
-        super()._consume(batch)
+        super()._consume(rows, last)
+
+    def needed(self, unseen: DataFrame) -> tuple[DataFrame, int]:
+        """Of the records before the checkpoint, only a run that it may have cut is needed."""
+        start = self.state.job.next_offset
+        is_ahead = start > self.state.facts.get("read_until", MIN_KEY)
+        return _from_run_start(unseen, start) if is_ahead else unseen, start
 
     def begin(self, retained: DataFrame) -> None:
         """Refuse a log that has lost records which the job has neither applied nor kept as pending."""
@@ -83,19 +98,31 @@ class Apply(Consumer[Replica]):
     def step(self, state: Replica, batch: DataFrame, last_position: int | None) -> Replica:
         if last_position is None:
             return state
-        job, read_until, end = state.job, state.facts.get("read_until", MIN_KEY), _end_of_reading(state, last_position)
+        job, read_until = state.job, state.facts.get("read_until", MIN_KEY)
+        start, end = max(job.next_offset, read_until), _end_of_reading(state, last_position)
         if "pending" in state.tables and end <= read_until:
             return state.append(pending=batch)
         records = with_carried(state, "pending", batch)
+        was_held = "pending" in state.tables and read_until <= state.facts["seen_through"]
+        left_over = _offset_after(between(records, start, end), self.max_records) if was_held else None
+        end = end if left_over is None else left_over
         if end > job.next_offset:
-            # Until the stream has reached the checkpoint, a batch begins with records to skip.
-            start = job.next_offset if job.next_offset > read_until else None
-            state = apply_log(state, DecodedLog.decode(records, start, end, job.max_record_bytes))
+            # Until the stream has reached the checkpoint, and after a wait, there are records to skip.
+            skips = was_held or job.next_offset > read_until
+            state = self.apply(state, DecodedLog.decode(records, start if skips else None, end, job.max_record_bytes))
+            state = state.count(records=between(records, start, state.fault.position if state.fault else end).count())
             if state.fault:
                 return state
             if end == job.gate:
                 state = state.with_job(next_offset=end)
-        return state.replace(pending=_from_run_start(records, end)).note(read_until=end)
+        state = state.replace(pending=_from_run_start(records, end)) if left_over is None else state.append(pending=batch)
+        return state.note(read_until=end)
+
+
+def _offset_after(records: DataFrame, count: int | None) -> int | None:
+    """The offset that follows the first ``count`` records, if there is a limit and they exceed it."""
+    following = count and records.select("log_offset").orderBy("log_offset").offset(count).first()
+    return following.log_offset if following else None
 
 
 def _end_of_reading(replica: Replica, last_position: int) -> int:

@@ -96,16 +96,18 @@ class Folder:
             return not self._fs.exists(target) and self._fs.rename(draft, target)
 
 
-class _ScratchFolder(Folder):
-    """A folder with a fresh random name. It is the only kind that the library ever removes."""
+class OwnFolder(Folder):
+    """A folder that this process made under a name of its own. It is the only kind that the library ever removes."""
 
+    def remove(self) -> None:
+        self._fs.delete(self._locate(), True)
+
+
+class _ScratchFolder(OwnFolder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_root(spark)}/lockstep/scratch-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._locate())
 
-    def remove(self) -> None:
-        self._fs.delete(self._locate(), True)
-
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._locate())
 
