@@ -23,12 +23,30 @@ from lockstep.operators.changes import fence_gates, keyed
 from lockstep.operators.chunks import CHUNK_ROWS
 from lockstep.operators.keys import require_keyed
 from lockstep.operators.log import ChangeLog
-from lockstep.plans import backfill, capture, gates, planning, promote, quiet, replicate, restart, retention, verify
+from lockstep.plans import (
+    backfill,
+    capture,
+    discovery,
+    gates,
+    phases,
+    planning,
+    promote,
+    quiet,
+    replicate,
+    restart,
+    retention,
+    verify,
+)
 from lockstep.sources import schemas
+from lockstep.sources.aligned import AlignedTable, buckets_for, compare_all
 from lockstep.sources.jdbc import Database
+from lockstep.sources.ranged import KeyedTable
 from lockstep.sources.replica import Replica
 from lockstep.streaming import feeds
+from lockstep.streaming.admission import RECORDS_PER_STEP
+from lockstep.streaming.backfill import InitialLoad
 from lockstep.streaming.log import Apply
+from lockstep.streaming.relay import Relay
 from lockstep.workspace import small_table, write_table
 
 # Defaults that suit wide tables and values of up to a megabyte. Spark's own configuration wins.
@@ -98,12 +116,37 @@ class Commands:
         """Apply the log from the replica's checkpoint on."""
         return _report(replicate.catch_up(Replica.open(self.spark, replica), self._records(log)))
 
-    def follow(self, replica: str, log: str, checkpoint: str, every: str = "") -> Outcome:
-        """Stream a captured log to a replica at an interval such as '10 seconds', or until caught up."""
-        consumer = Apply(Replica.open(self.spark, replica))
-        consumer.state.require_active()
-        feeds.await_stop(feeds.follow_log(log, consumer, checkpoint, every), consumer)
-        return _report(consumer.state)
+    def follow(
+        self, replica: str, log: str, checkpoint: str, every: str = "", max_records: int = RECORDS_PER_STEP
+    ) -> Outcome:
+        """Stream a log to a replica in bounded steps, at an interval such as '10 seconds' or until caught up."""
+        return _follow(Apply(Replica.open(self.spark, replica)), log, checkpoint, every, max_records)
+
+    def stream_load(
+        self,
+        replica: str,
+        log: str,
+        manifest: str,
+        scans: str,
+        checkpoint: str,
+        every: str = "",
+        max_records: int = RECORDS_PER_STEP,
+    ) -> Outcome:
+        """Fill a planned replica as a stream, while its chunks are still being scanned."""
+        planned = Replica.open(self.spark, replica)
+        chunks = self.spark.read.schema(schemas.CHUNKS).parquet(manifest)
+        load = InitialLoad.open(planned.job, planned.table, chunks, lambda: self._scans(scans, planned.table), replica)
+        return _follow(load, log, checkpoint, every, max_records)
+
+    def relay(
+        self, table: str, system_id: str, messages: str, initial_rows: str, log: str, replica: str, checkpoint: str
+    ) -> Outcome:
+        """Capture the new files of a message folder and apply them, through a log that expires behind the replica."""
+        relay = Relay(_read_table_file(table), Source(system_id), self._rows(initial_rows), log, replica)
+        with relay.running(self.spark.readStream.schema(schemas.MESSAGES).parquet(messages), checkpoint) as wait:
+            wait()
+        report, succeeded = _report(relay.replica)
+        return {**report, "capture": dict(relay.log.facts)}, succeeded and not relay.log.fault
 
     def gate(self, replicas: str, offset: int) -> Outcome:
         """Set or move the offset at which jobs wait, running or not. Separate their folders by commas."""
@@ -113,15 +156,54 @@ class Commands:
         """Let jobs that wait at a gate carry on."""
         return _report_all(gates.clear_gate(self._replicas(replicas)))
 
-    def fold(self, replica: str) -> Outcome:
-        """Write what a stream has appended to a replica as one plain table."""
-        return _report(replicate.fold_stream(Replica.open(self.spark, replica)))[0], True
+    def fold(self, replica: str, ranges: int = 0) -> Outcome:
+        """Merge what a stream has appended into a replica's table, and if asked lay it out in so many key ranges."""
+        return _report(replicate.fold_stream(Replica.open(self.spark, replica), ranges))[0], True
 
     def trim(self, log: str, replicas: str, output: str) -> Outcome:
         """Write a new log without the records that none of these replicas still needs."""
-        readers = self._replicas(replicas)
+        readers, captured = self._replicas(replicas), capture.CapturedLog.latest(self.spark, log)
         jobs = small_table(self.spark, [asdict(reader.job) for reader in readers], schemas.JOBS)
-        return dict(retention.trim_log(self._log(log, *readers), jobs, output).facts), True
+        trimmed = retention.trim_log(captured if captured.number else self._log(log, *readers), jobs, output)
+        return {"cut": trimmed.facts["cut"]}, True
+
+    def expire(self, log: str, replicas: str) -> Outcome:
+        """Expire in place what all these replicas have passed, and list the folders that may now be removed."""
+        captured = capture.CapturedLog.latest(self.spark, log)
+        if not captured.number:
+            raise NotReady(f"{log} holds no log")
+        expired, unused = retention.expire(captured, [reader.job for reader in self._replicas(replicas)])
+        return {"cut": expired.facts.get("cut"), "unused": unused}, True
+
+    def discover(
+        self, url: str, namespace: str, name: str, job_id: str, replica: str, chunk_rows: int = CHUNK_ROWS
+    ) -> Outcome:
+        """Plan a job's chunks inside the database at a JDBC URL, or go on with an interrupted plan."""
+        database = Database(self.spark, url)
+        return _report(discovery.discover_in_database(database, namespace, name, job_id, replica, chunk_rows))
+
+    def store(self, source: str, key: str, table: str, ranges: int = 0) -> Outcome:
+        """Store a table in key ranges, to be patched in place."""
+        stored = KeyedTable.store(self._rows(source), key, table, ranges)
+        return {"version": stored.number, "ranges": len(stored.range_folders)}, True
+
+    def patch(self, table: str, upserts: str = "", deletes: str = "") -> Outcome:
+        """Upsert rows and delete keys in a stored table, writing only the key ranges that they touch."""
+        before = KeyedTable.open(self.spark, table)
+        after = before.patch(*(self._rows(path) if path else before.rows.limit(0) for path in (upserts, deletes)))
+        rewritten = {number for number, _ in after.range_folders.items() ^ before.range_folders.items()}
+        return {"version": after.number, "rewritten_ranges": len(rewritten)}, True
+
+    def align(self, source: str, key: str, output: str, buckets: int = 0) -> Outcome:
+        """Store a table aligned by key. Tables with the same number of buckets compare without a shuffle."""
+        rows = self._rows(source)
+        return {"buckets": AlignedTable.store(rows, key, output, buckets or buckets_for(rows)).buckets}, True
+
+    def compare_aligned(self, source: str, copy: str) -> Outcome:
+        """Count the equal, missing, extra and changed rows of two aligned tables."""
+        tables = ({path: AlignedTable.open(self.spark, path)} for path in (source, copy))
+        verdict = compare_all(self.spark, *tables).first()
+        return verdict.asDict(), verdict.first_id is None
 
     def copy_table(self, url: str, namespace: str, name: str, replica: str, key: str = "id") -> Outcome:
         """Copy a table that nobody writes to out of the database at a JDBC URL."""
@@ -174,6 +256,22 @@ class Commands:
         result, _ = gates.cut_over(*replicas, retained, fences, timeout=timeout)
         return asdict(result), result.outcome == "promoted"
 
+    def validate(self, serving: str, candidate: str, log: str, frozen: str) -> Outcome:
+        """Compare a rebuilt replica in full at the next validation barrier, store a proof and hold both jobs there."""
+        jobs = [Replica.open(self.spark, path) for path in (serving, candidate)]
+        result = phases.validate(*jobs, self._log(log, *jobs), self._rows(frozen)).promotion
+        return asdict(result), result.outcome == "validated"
+
+    def swap(
+        self, serving: str, candidate: str, log: str, frozen: str, max_delta_keys: int = promote.MAX_DELTA_KEYS
+    ) -> Outcome:
+        """Recheck a validated replica on the keys changed up to the next promotion barrier, and swap it in."""
+        jobs = [Replica.open(self.spark, path) for path in (serving, candidate)]
+        stored = KeyedTable.latest(self.spark, frozen)
+        source = stored if "key" in stored.facts else self._rows(frozen)
+        result = phases.finish(*jobs, self._log(log, *jobs), source, max_delta_keys=max_delta_keys).promotion
+        return asdict(result), result.outcome == "promoted"
+
     def status(self, replica: str) -> Outcome:
         """Show a replica's checkpoint."""
         return _report(Replica.open(self.spark, replica))
@@ -204,7 +302,9 @@ class Commands:
 
     def _rows(self, path: str) -> DataFrame:
         stored = Replica.latest(self.spark, path)
-        return stored.rows if stored.number else self.spark.read.parquet(path)
+        if not stored.number:
+            return self.spark.read.parquet(path)
+        return stored.rows if "job" in stored.facts else stored.read("rows")
 
     def _records(self, path: str) -> DataFrame:
         captured = capture.CapturedLog.latest(self.spark, path)
@@ -218,8 +318,15 @@ def _read_table_file(path: str) -> Table:
     return Table.from_dict(json.loads(Path(path).read_text()))
 
 
+def _follow(consumer: Apply, log: str, checkpoint: str, every: str, max_records: int) -> Outcome:
+    consumer.state.require_active()
+    feeds.await_stop(feeds.follow(log, consumer, checkpoint, every, max_records), consumer)
+    return _report(consumer.state)
+
+
 def _report(replica: Replica) -> Outcome:
-    return {"version": replica.number, **asdict(replica.job), "fault": replica.facts.get("fault")}, not replica.fault
+    state = {"totals": dict(replica.totals), "fault": replica.facts.get("fault")}
+    return {"version": replica.number, **asdict(replica.job), **state}, not replica.fault
 
 
 def _report_all(replicas: Sequence[Replica]) -> Outcome:

@@ -173,14 +173,24 @@ SELECT id, name, qty::VARCHAR AS qty, price::VARCHAR AS price,
        tags, '\x' || lower(hex(data)) AS data, active::VARCHAR AS active, note
 FROM widgets"""
 
-REPLICATED_WIDGETS = f"""WITH {PUBLISHED_MESSAGES}, {_TYPED},
+_LAST_WRITES = f"""{PUBLISHED_MESSAGES}, {_TYPED},
 kept AS (SELECT * FROM published QUALIFY commit_no = min(commit_no) OVER (PARTITION BY commit_lsn)),
 writes AS (SELECT commit_no, msg_type, typed.* FROM kept JOIN typed USING (msg_no) WHERE table_name = 'widgets'),
 last_writes AS (
     SELECT * FROM writes
     WHERE (commit_no >= (SELECT min(commit_no) FROM writes WHERE id IS NULL OR name IS NULL OR bad_columns <> ''))
         IS NOT TRUE
-    QUALIFY msg_no = max(msg_no) OVER (PARTITION BY id))
+    QUALIFY msg_no = max(msg_no) OVER (PARTITION BY id))"""
+
+REPLICATED_WIDGETS = f"""WITH {_LAST_WRITES}
 SELECT * FROM widgets ANTI JOIN last_writes USING (id)
 UNION ALL
 SELECT id, name, qty, price, created, tags, data, active, note FROM last_writes WHERE msg_type <> 'delete'"""
+
+# Where records are cut is left open, so this has all columns of the relayed table but the offset.
+RELAYED_WIDGETS = f"""WITH {_LAST_WRITES},
+numbers AS (SELECT commit_no, row_number() OVER (ORDER BY commit_no) - 1 AS tx_no FROM published GROUP BY commit_no)
+SELECT *, NULL::BIGINT AS tx_no FROM widgets ANTI JOIN last_writes USING (id)
+UNION ALL
+SELECT id, name, qty, price, created, tags, data, active, note, tx_no
+FROM last_writes JOIN numbers USING (commit_no) WHERE msg_type <> 'delete'"""

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators import changes, windows
-from lockstep.operators.changes import drop_replays
+from lockstep.operators.changes import TRANSACTION, between, drop_replays
+from lockstep.operators.skew import salted_join
 from lockstep.operators.windows import WINDOW
 from lockstep.plans.backfill import update_staging
-from lockstep.queries.warehouse import Warehouse
-from lockstep.workspace import stage, write_table
+from lockstep.queries.warehouse import Warehouse, empty_if_refused
+from lockstep.sources.ledger import possible_entries, with_filters
+from lockstep.sources.versions import Version
+from lockstep.workspace import parallelism, stage, write_table
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,24 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("xid")
 
 
+@empty_if_refused("log_offset bigint, generation string, lsn string, applied_at timestamp")
+def find_late_replays(spark: SparkSession, data_dir: str, job_id: str = "standby") -> DataFrame:
+    """The deliveries ahead of a job whose transaction it has applied already, with the time when it did.
+
+    The job's ledger is stored in files by stretches of time, as a stream leaves it. The Bloom filters of
+    those files say which of them have to be opened.
+    """
+    tables = Warehouse(spark, data_dir)
+    ahead = between(tables.archive, tables.job(job_id).next_offset, None)
+    delivered = stage(ahead.select("log_offset", *TRANSACTION).distinct())
+    entries = tables.ledger_of(job_id).select(*TRANSACTION, "applied_at")
+    stretches = entries.repartitionByRange(4 * parallelism(spark), "applied_at", "lsn").sortWithinPartitions("lsn")
+    ledger = with_filters(Version.latest(spark, tables.output("ledger")).append(ledger=stretches).written()).publish()
+    found = possible_entries(ledger, delivered)
+    replays = salted_join(delivered, entries.limit(0) if found is None else found, TRANSACTION, ["log_offset"])
+    return replays.select("log_offset", *TRANSACTION, "applied_at")
+
+
 def collapse_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log compacted to the last change per key, with deletes kept as tombstones."""
     distinct = changes.distinct_row_changes(drop_replays(Warehouse(spark, data_dir).archive), "op", "row")

@@ -94,3 +94,9 @@ SELECT id, owner, balance_cents, origin FROM (
     SELECT id, owner, balance_cents, 'scan', 'insert', high_offset, 0
     FROM survivors SEMI JOIN completed USING ({CHUNK}) WHERE job_id = 'live')
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY log_offset DESC, seq DESC) = 1 AND op <> 'delete'"""
+
+LATE_REPLAYS = """
+SELECT DISTINCT log_offset, c.generation, c.lsn, applied_at
+FROM sync_jobs j JOIN account_changes c ON log_offset >= next_offset
+JOIN applied_txs t ON (t.job_id, t.generation, t.lsn) = (j.job_id, c.generation, c.lsn)
+WHERE j.job_id = 'standby'"""

@@ -31,12 +31,15 @@ versions AS (
     UNION ALL
     SELECT id, owner, balance_cents, 'insert', NULL, NULL FROM replica_rows SEMI JOIN job USING (job_id))"""
 
-LOADED_SHADOW = f"""WITH RECURSIVE {DELIVERED_CHANGES},
+# The ``clean`` changes that job shadow reads if it starts afresh.
+SHADOW_FROM_ITS_BARRIER = f"""
 readers AS (
     SELECT * REPLACE (
         (SELECT min(log_offset) + 1 FROM logged WHERE marker_kind = 'barrier' AND job_id = 'shadow') AS next_offset)
     FROM sync_jobs WHERE job_id = 'shadow'), {READ_CHANGES},
-clean AS (FROM read WHERE NOT is_replay), {SCAN_WINDOWS},
+clean AS (FROM read WHERE NOT is_replay)"""
+
+LOADED_SHADOW = f"""WITH RECURSIVE {DELIVERED_CHANGES}, {SHADOW_FROM_ITS_BARRIER}, {SCAN_WINDOWS},
 versions AS (
     SELECT id, owner, balance_cents, op, log_offset, seq FROM writes
     UNION ALL

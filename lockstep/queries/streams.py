@@ -1,7 +1,8 @@
-"""The streaming jobs, run by replaying the stored tables with a restart after every batch."""
+"""The streaming jobs, run on the stored tables. Most are restarted after every batch."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial, reduce
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import HistoryLost
 from lockstep.model import ANY_ROW_BYTES, MIN_KEY, Job
-from lockstep.operators.changes import barriers, between
+from lockstep.operators.changes import barriers, between, fence_gates
 from lockstep.operators.log import ChangeLog, first_offset, require_history
+from lockstep.operators.ordered import with_rank
+from lockstep.operators.skew import salted_join
 from lockstep.plans import gates, promote
 from lockstep.plans.capture import CapturedLog
+from lockstep.plans.replicate import fold_stream
 from lockstep.plans.verify import require_before_gates
 from lockstep.queries.warehouse import (
     ACCOUNT_COLUMNS,
@@ -29,11 +33,12 @@ from lockstep.queries.warehouse import (
 )
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
-from lockstep.streaming.backfill import Backfill, Frontier
+from lockstep.streaming.backfill import Backfill, Frontier, InitialLoad
 from lockstep.streaming.changes import Dedupe, MinuteCounters
 from lockstep.streaming.consumer import Consumer, State
-from lockstep.streaming.feeds import await_idle, follow_log, replay, slices
+from lockstep.streaming.feeds import await_idle, await_stop, drain, follow, follow_log, published_steps, replay, slices
 from lockstep.streaming.log import Apply, Assemble, Capture
+from lockstep.streaming.relay import Relay
 from lockstep.workspace import empty
 
 logger = getLogger(__name__)
@@ -93,6 +98,70 @@ def stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(tables, tables.records, replica, Apply).rows
 
 
+_STEP_COLUMNS = "step_no bigint, record_count bigint, applied_count bigint, skipped_count bigint, next_offset bigint"
+
+
+def _share_of_backlog(tables: Warehouse, replica: Replica, steps: int) -> int:
+    """The size of a step that works off a job's backlog in so many, but at least 100 records."""
+    return max(math.ceil(between(tables.records, replica.job.next_offset, None).count() / steps), 100)
+
+
+@empty_if_refused(f"{_STEP_COLUMNS}, row_count bigint, balance_sum decimal(38, 0)")
+def drain_backlog(
+    spark: SparkSession, data_dir: str, job_id: str = "shadow", max_records: int | None = None
+) -> DataFrame:
+    """Work off a job's backlog in steps of ``max_records``, by default a tenth, and report what each published."""
+    tables = Warehouse(spark, data_dir)
+    stored = tables.replica(job_id)
+    limit = max_records or _share_of_backlog(tables, stored, 10)
+    steps = list(published_steps(drain(stored, tables.path("log_records"), tables.output("stream"), limit)))
+    reports = [
+        {
+            "step_no": step_no,
+            "record_count": added["records"],
+            "applied_count": added["applied"],
+            "skipped_count": added["skipped"],
+            "next_offset": version.job.next_offset,
+        }
+        for step_no, (version, added) in enumerate(steps)
+    ]
+    return with_account_totals(spark, reports, _STEP_COLUMNS, [version.rows for version, _ in steps])
+
+
+@empty_if_refused(f"state string, {ACCOUNT_COLUMNS}")
+def fold_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the edits of ``live`` up to the validation barrier while it streams; give the new base and the whole."""
+    tables = Warehouse(spark, data_dir)
+    stored, log = tables.replica("live"), ChangeLog(tables.records)
+    stored.require_active()
+    require_history(stored.job, log.oldest_offset)
+    [gate] = fence_gates(log.barrier_markers, "validation")
+    gate = gate if gate is None else max(gate, stored.job.next_offset)
+    consumer = Apply(stored.with_job(gate=gate), _share_of_backlog(tables, stored, 4))
+    query = follow(tables.path("log_records"), consumer, tables.output("stream"), every="0 seconds")
+    try:
+        if gate is not None:
+            gates.fold_below(consumer.state, gate, wait=partial(await_stop, query, consumer, 0.1))
+        await_idle(query, consumer)
+    finally:
+        query.stop()
+    folded = stored.reopened() if gate is not None else fold_stream(stored.reopened())
+    states = {"base": folded.read("rows"), "current": folded.rows}
+    return reduce(DataFrame.union, (rows.select(F.lit(state).alias("state"), "*") for state, rows in states.items()))
+
+
+def replicate_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate ``widgets`` through a log that expires behind the replica; name each row's last transaction."""
+    tables = Warehouse(spark, data_dir)
+    relay = Relay(WIDGETS, CAPTURE_SOURCE, tables.widgets, tables.output("log"), tables.output("widgets"))
+    relay.replay(tables.messages, tables.output("stream"))
+    numbered = with_rank(relay.log.commit_offsets.select("log_offset"), "log_offset", "tx_no")
+    traced = relay.replica.traced_rows.select("row.*", "log_offset")
+    logged = salted_join(traced.where("log_offset is not null"), numbered, ["log_offset"], spread_by=["id"])
+    untouched = traced.where("log_offset is null")
+    return logged.unionByName(untouched, allowMissingColumns=True).select(*WIDGETS.names, "tx_no", "log_offset")
+
+
 def stream_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed ``live`` and ``shadow`` from one log, each at its own pace, and hold both at the last barrier."""
     tables = Warehouse(spark, data_dir)
@@ -167,6 +236,16 @@ def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(tables, tables.archive, replica, partial(Backfill, read_scans=lambda: tables.scans)).rows
 
 
+@empty_if_refused(f"{ACCOUNT_COLUMNS}, origin string, written_offset bigint")
+def stream_initial_load(spark: SparkSession, data_dir: str, job_id: str = "shadow") -> DataFrame:
+    """Fill a job's empty replica in one stream from the raw log, and tell what wrote each row, and where."""
+    tables = Warehouse(spark, data_dir)
+    scanned = tables.manifests.where("status = 'completed'")
+    load = partial(InitialLoad.open, tables.job(job_id), ACCOUNTS, scanned, lambda: tables.scans, tables.output(job_id))
+    [finished] = replay(tables.records, [load], tables.output("stream"))
+    return finished.state.traced_rows.selectExpr("row.*", "origin", "log_offset as written_offset")
+
+
 def stream_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the backfill of job ``live``: its key frontier each time a chunk finishes."""
     tables = Warehouse(spark, data_dir)

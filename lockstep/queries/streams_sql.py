@@ -4,7 +4,7 @@ from lockstep.queries.capture_sql import PUBLISHED_MESSAGES
 from lockstep.queries.changes_sql import CHUNK, CLEAN_ARCHIVE
 from lockstep.queries.chunks_sql import LOWEST
 from lockstep.queries.log_sql import APPLIED_CHANGES, DELIVERED_CHANGES
-from lockstep.queries.replicas_sql import LATEST_ROWS, TABLES_AT_GATES
+from lockstep.queries.replicas_sql import LATEST_ROWS, SHADOW_FROM_ITS_BARRIER, TABLES_AT_GATES
 from lockstep.queries.reports_sql import BACKFILLED_JOBS
 from lockstep.queries.verification_sql import FENCED_TABLES
 
@@ -42,21 +42,23 @@ wanted AS (
     WHERE job_id IN ('live', 'shadow') AND next_offset >= log_start), {TABLES_AT_GATES}
 SELECT label AS job_id, id, owner, balance_cents FROM tables"""
 
-STREAMED_BACKFILL = f"""WITH {CLEAN_ARCHIVE},
+# The versions that ``clean`` changes and the completed chunks of one job write.
+_FIRST_WINDOWS = f"""
 writes AS (FROM clean WHERE id IS NOT NULL AND op IN ('insert', 'update', 'delete')),
-markers AS (FROM clean SEMI JOIN (FROM job_chunks WHERE job_id = 'live' AND status = 'completed') USING ({CHUNK})),
+markers AS (FROM clean SEMI JOIN (FROM job_chunks WHERE job_id = '{{}}' AND status = 'completed') USING ({CHUNK})),
 windows AS (
     SELECT {CHUNK}, min(l.log_offset) AS low_offset, min(h.log_offset) AS high_offset
     FROM markers l JOIN markers h USING ({CHUNK})
     WHERE l.marker_kind = 'low' AND h.marker_kind = 'high' AND (h.log_offset, h.seq) > (l.log_offset, l.seq)
     GROUP BY ALL),
 versions AS (
-    SELECT id, owner, balance_cents, op, log_offset, seq FROM writes
+    SELECT id, owner, balance_cents, op, log_offset, seq, 'log' AS origin FROM writes
     UNION ALL
-    SELECT id, owner, balance_cents, 'insert', high_offset, 0 FROM scanned_rows s JOIN windows USING ({CHUNK})
+    SELECT id, owner, balance_cents, 'insert', high_offset, 0, 'scan' FROM scanned_rows s JOIN windows USING ({CHUNK})
     WHERE id BETWEEN chunk_min AND chunk_max
-      AND NOT EXISTS (FROM writes w WHERE w.id = s.id AND w.log_offset BETWEEN low_offset AND high_offset))
-{LATEST_ROWS}"""
+      AND NOT EXISTS (FROM writes w WHERE w.id = s.id AND w.log_offset BETWEEN low_offset AND high_offset))"""
+
+STREAMED_BACKFILL = f"WITH {CLEAN_ARCHIVE}, {_FIRST_WINDOWS.format('live')} {LATEST_ROWS}"
 
 FRONTIER_HISTORY = f"""
 WITH ranges AS (
@@ -104,3 +106,38 @@ SELECT fence AS stage, job_id, gate AS next_offset, count(id) AS row_count,
 FROM stages LEFT JOIN (
     SELECT label, id, balance_cents FROM tables UNION ALL SELECT job_id, id, balance_cents FROM last_rows) USING (label)
 GROUP BY fence, job_id, gate, diffs"""
+
+DRAINED_STEPS = f"""WITH RECURSIVE {APPLIED_CHANGES},
+job AS (SELECT stops.* FROM stops, gates WHERE job_id = 'shadow' AND active AND next_offset >= log_start),
+backlog AS (
+    SELECT log_offset, stop_offset,
+           (row_number() OVER (ORDER BY log_offset) - 1) // greatest((count(*) OVER () + 9) // 10, 100) AS step_no
+    FROM log_records, job WHERE log_offset >= next_offset),
+wanted AS (
+    SELECT step_no AS label, 'shadow' AS job_id, min(log_offset) AS start, max(log_offset) + 1 AS gate,
+           count(*) AS record_count
+    FROM backlog WHERE (log_offset >= stop_offset) IS NOT TRUE GROUP BY step_no), {TABLES_AT_GATES},
+outcomes AS (
+    SELECT DISTINCT log_offset, log_offset IN (SELECT log_offset FROM applied WHERE reader = 'shadow') AS is_applied
+    FROM read WHERE reader = 'shadow')
+SELECT label AS step_no, record_count,
+       (SELECT count(*) FROM outcomes WHERE log_offset >= start AND log_offset < gate AND is_applied) AS applied_count,
+       (SELECT count(*) FROM outcomes WHERE log_offset >= start AND log_offset < gate AND NOT is_applied)
+           AS skipped_count,
+       coalesce((SELECT max(log_offset) + 1 FROM outcomes WHERE log_offset < gate), (SELECT next_offset FROM job))
+           AS next_offset,
+       (SELECT count(*) FROM tables WHERE label = w.label) AS row_count,
+       (SELECT coalesce(sum(balance_cents), 0)::DECIMAL(38, 0) FROM tables WHERE label = w.label) AS balance_sum
+FROM wanted w"""
+
+FOLDED_STATES = f"""WITH RECURSIVE {APPLIED_CHANGES},
+wanted AS (
+    SELECT label, job_id, if(label = 'base', validation_gate, NULL) AS gate
+    FROM sync_jobs, gates, (VALUES ('base'), ('current')) s(label)
+    WHERE job_id = 'live' AND active AND next_offset >= log_start), {TABLES_AT_GATES}
+SELECT label AS state, id, owner, balance_cents FROM tables"""
+
+TRACED_INITIAL_LOAD = f"""WITH RECURSIVE {DELIVERED_CHANGES}, {SHADOW_FROM_ITS_BARRIER},
+{_FIRST_WINDOWS.format('shadow')}
+SELECT id, owner, balance_cents, origin, log_offset AS written_offset FROM versions
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY log_offset DESC, seq DESC) = 1 AND op <> 'delete'"""

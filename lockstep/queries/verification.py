@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from lockstep.errors import NotReady
 from lockstep.operators import changes, compare
 from lockstep.operators.log import ChangeLog
-from lockstep.plans import promote, verify
+from lockstep.plans import phases, promote, verify
 from lockstep.queries.warehouse import ACCOUNT_COLUMNS, ACCOUNTS, Warehouse, empty_if_refused
+from lockstep.sources.aligned import AlignedTable, buckets_for, compare_all
+from lockstep.sources.replica import Replica
 from lockstep.workspace import concurrently, empty, small_table, stage
 
 logger = getLogger(__name__)
@@ -52,6 +54,17 @@ def compare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.compare_counts(tables.snapshot("validation"), tables.replicas, tables.jobs)
 
 
+def verify_stored_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every snapshot and replica aligned by key, and count the differences of each pair without a shuffle."""
+    tables = Warehouse(spark, data_dir)
+    families = {"fence": tables.snapshots, "job_id": tables.replicas}
+    buckets = buckets_for(*families.values())
+    stored = concurrently(
+        spark, lambda by: AlignedTable.store_each(families[by], by, "id", tables.output("aligned"), buckets), families
+    )
+    return compare_all(spark, *stored).withColumnsRenamed({"copy": "job_id", "source": "fence"})
+
+
 def verify_at_barrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row in which ``live`` or ``shadow`` differs from the source at the validation barrier."""
     tables = Warehouse(spark, data_dir)
@@ -155,6 +168,32 @@ def promote_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_if_refused("phase string, id bigint, status string, owner string, balance_cents bigint, promoted boolean")
+def promote_in_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate ``shadow`` in one run and swap it in for ``live`` in another; list the keys that decided it."""
+    tables = Warehouse(spark, data_dir)
+    jobs = [tables.replica(job_id, with_chunks=True) for job_id in ("live", "shadow")]
+    fence, log = "validation", ChangeLog(tables.records)
+    result = phases.validate(*jobs, log, tables.snapshot(fence), *changes.fence_gates(log.barrier_markers, fence))
+
+    jobs = [Replica.open(spark, job.folder.path) for job in jobs]
+    [gate] = changes.fence_gates(log.barrier_markers, "promotion")
+    if result.promotion.outcome == "validated":
+        fence = "promotion"
+        result = phases.finish(*jobs, log, tables.snapshot(fence), gate)
+    else:
+        # Differences are reported only if nothing else would have kept the jobs from the swap.
+        verify.read_to_gates(jobs, log, gate)
+    return result.compared.selectExpr(
+        f"'{fence}' as phase",
+        "key as id",
+        "coalesce(kind, 'equal') as status",
+        "replica.owner",
+        "replica.balance_cents",
+        f"{result.promotion.outcome == 'promoted'} as promoted",
+    )
+
+
 @empty_if_refused(f"role string, {ACCOUNT_COLUMNS}")
 def online_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the rebuilt ``shadow`` in for ``live``, carry on, and return the public and retired table."""

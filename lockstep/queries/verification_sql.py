@@ -134,3 +134,40 @@ outcomes AS (
     WHERE label = 'shadow@promotion')
 SELECT role, id, owner, balance_cents FROM outcomes
 WHERE (SELECT count(*) FROM able) = 2 AND swapped = (SELECT count(*) = 0 FROM wrong WHERE label LIKE 'shadow@%')"""
+
+PHASED_PROMOTION = f"""WITH RECURSIVE {FENCED_TABLES}, {BACKFILLED_JOBS},
+fit AS (
+    FROM able WHERE active AND job_id IN (FROM backfilled)
+    QUALIFY count(*) OVER (PARTITION BY system_id, generation, schema_id) = 2),
+listed_keys AS (
+    SELECT 'validation' AS phase, id FROM wrong WHERE label = 'shadow@validation'
+    UNION ALL
+    SELECT 'promotion', id FROM delta WHERE NOT EXISTS (FROM wrong WHERE label = 'shadow@validation')),
+compared AS (
+    SELECT phase, k.id, coalesce({_ACCOUNT_KIND}, 'equal') AS status, r.owner, r.balance_cents
+    FROM listed_keys k
+    LEFT JOIN account_snapshots s ON s.id = k.id AND s.fence = phase
+    LEFT JOIN tables r ON r.id = k.id AND r.label = 'shadow@' || phase
+    WHERE EXISTS (FROM fit))
+SELECT *, bool_and(status = 'equal') OVER () AND count(*) OVER () <= 100000 AS promoted FROM compared"""
+
+STORED_PAIR_COUNTS = f"""
+WITH pairs AS (FROM (SELECT DISTINCT job_id FROM replica_rows), (SELECT DISTINCT fence FROM account_snapshots)),
+kinds AS (
+    SELECT job_id, fence, id, {_ACCOUNT_KIND} AS kind
+    FROM (FROM pairs JOIN account_snapshots USING (fence)) s
+    FULL JOIN (FROM pairs JOIN replica_rows USING (job_id)) r USING (job_id, fence, id))
+SELECT job_id, fence, count(*) FILTER (kind IS NULL) AS equal_count,
+       count(*) FILTER (kind = 'missing') AS missing_count, count(*) FILTER (kind = 'extra') AS extra_count,
+       count(*) FILTER (kind = 'changed') AS changed_count, min(id) FILTER (kind IS NOT NULL) AS first_id
+FROM kinds GROUP BY job_id, fence"""
+
+PATCHED_RANGES = f"""WITH {_WIDGET_KINDS},
+pages AS (
+    SELECT max(id) AS last_id
+    FROM (SELECT id, (row_number() OVER (ORDER BY id) - 1) // ((count(*) OVER () + 63) // 64) AS page
+          FROM widgets_replica)
+    GROUP BY page QUALIFY page < max(page) OVER ()),
+placed AS (SELECT id, kind, (SELECT count(*) FROM pages WHERE last_id < id)::INT AS range_no FROM kinds),
+flagged AS (SELECT id, range_no, count(kind) OVER (PARTITION BY range_no) > 0 AS rewritten FROM placed)
+SELECT * FROM widgets JOIN flagged USING (id)"""

@@ -59,7 +59,10 @@ class Warehouse:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def output(self, purpose: str) -> str:
         return new_folder(self.spark, purpose)
@@ -113,10 +116,13 @@ class Warehouse:
         columns = self.read("catalog_columns", schemas.CATALOG)
         return columns if side is None else columns.where(F.col("db_side") == side)
 
+    @property
+    def snapshots(self) -> DataFrame:
+        return self.read("account_snapshots", f"fence string, {ACCOUNT_COLUMNS}")
+
     def snapshot(self, fence: str) -> DataFrame:
         """The source's ``accounts``, frozen at the ``validation`` or the ``promotion`` barrier."""
-        frozen = self.read("account_snapshots", f"fence string, {ACCOUNT_COLUMNS}")
-        return frozen.where(F.col("fence") == fence).drop("fence")
+        return self.snapshots.where(F.col("fence") == fence).drop("fence")
 
     def job(self, job_id: str) -> Job:
         found = self.jobs.where(F.col("job_id") == job_id).first()

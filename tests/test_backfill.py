@@ -1,6 +1,9 @@
 """A scanned row never overwrites a newer change or revives a deleted row."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from lockstep import Replica
 from lockstep.errors import DestinationNotEmpty, KeyViolation, NotReady, VerificationFailed
@@ -8,6 +11,7 @@ from lockstep.operators import windows
 from lockstep.operators.changes import drop_replays
 from lockstep.plans import backfill, quiet
 from lockstep.queries.warehouse import ACCOUNTS
+from lockstep.workspace import input_bytes
 from tests.builders import (
     JOB,
     accounts,
@@ -24,6 +28,7 @@ from tests.builders import (
     write,
 )
 from tests.histories import RANGES, random_history
+from tests.metrics import bytes_read
 
 A, B = (1, 5), (6, 9)
 LOW, HIGH = marker("low", A), marker("high", A)
@@ -153,6 +158,25 @@ def test_an_interrupted_copy_goes_on_from_its_completed_chunks(spark, folder, mo
         quiet.verify_chunks(copy, accounts(spark, {**source, 3: "3 "}))
 
 
+@pytest.mark.parametrize("order", ["id", "hash(id)"])
+def test_a_copy_reads_the_rows_of_its_source_once_however_they_are_ordered(spark, folder, at_scale, order):
+    filler = "concat_ws('', transform(sequence(1, 30), n -> sha2(concat(id, ':', n), 512)))"
+    wide = spark.range(8000).selectExpr("id", f"{filler} as owner", "id as balance_cents")
+    wide.repartitionByRange(16, F.expr(order)).write.parquet(f"{folder}/source")
+    # Hadoop does not count the bytes of vectored reads.
+    rows = spark.read.option("parquet.hadoop.vectored.io.enabled", False).parquet(f"{folder}/source")
+    before = bytes_read(spark)
+    copy = quiet.copy_quiet_table(JOB, ACCOUNTS, rows, f"{folder}/copy", chunk_rows=400)
+    assert 0.9 < (bytes_read(spark) - before) / input_bytes(rows) < 1.5
+    versions = list(Replica.history(spark, f"{folder}/copy"))
+    assert [version.job.completed_through for version in versions] == [None, 1999, 3999, 5999, 7999]
+    assert bag(copy.rows) == bag(rows)
+
+    halfway = replace(versions[2], number=copy.number, changed=True).publish()
+    resumed = quiet.copy_quiet_table(JOB, ACCOUNTS, rows, f"{folder}/copy", chunk_rows=400)
+    assert len(resumed.appended_since(halfway, "rows").paths) == 2 and bag(resumed.rows) == bag(rows)
+
+
 def test_a_table_with_a_repeated_key_is_not_copied(spark, folder):
     rows = accounts(spark, SEEN)
     with pytest.raises(KeyViolation):

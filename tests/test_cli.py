@@ -63,6 +63,9 @@ def test_a_table_is_captured_loaded_and_verified(spark, tmp_path, run):
     assert run("capture", **source, messages=saved("messages", messages(spark, stream)), log=folders["log"])[0] == 0
     assert run("plan", **source, job_id=JOB.job_id, source=before, replica=folders["replica"])[1]["upper_bound"] == 1
     assert run("load", **folders, manifest=chunks, scans=seen)[1]["next_offset"] == 5
+    streamed = {**folders, "replica": tmp_path / "streamed", "checkpoint": tmp_path / "loading"}
+    run("plan", **source, job_id=JOB.job_id, source=before, replica=streamed["replica"])
+    assert run("stream-load", **streamed, manifest=chunks, scans=seen)[1]["completed_through"] == 1
     assert run("verify", **folders, frozen=after)[1]["status"] == "equal"
     assert run("follow", **folders, checkpoint=tmp_path / "progress")[1]["next_offset"] == 5
     assert run("gate", replicas=folders["replica"], offset=9)[1]["jobs"][0]["gate"] == 9
@@ -74,6 +77,9 @@ def test_a_table_is_captured_loaded_and_verified(spark, tmp_path, run):
     same = {"serving": folders["replica"], "candidate": folders["replica"], "log": folders["log"]}
     for command in ("promote", "cut-over"):
         assert run(command, **same, at_validation=after, at_promotion=after)[1]["outcome"] == "not_ready"
+    assert run("expire", log=folders["log"], replicas=folders["replica"])[1] == {"cut": 4, "unused": []}
+    assert run("validate", **same, frozen=after)[1]["refused"] == "NotReady"
+    assert run("swap", **same, frozen=after)[1]["refused"] == "NoProof"
     status, verdict = run("compare", source=before, copy=folders["replica"], key="id")
     assert (status, verdict["first_id"], verdict["first_kind"]) == (1, 2, "extra")
 
@@ -88,6 +94,26 @@ def test_a_quiet_table_is_copied_and_exported(spark, folder, run):
     assert owners(spark.read.parquet(f"{folder}/plain")) == {1: "a", 5: "b"}
 
 
+def test_a_stored_table_is_patched_and_compared_aligned(spark, folder, run):
+    for name, rows in {"old": {1: "a", 5: "b"}, "new": {1: "a", 5: "c"}, "upserts": {5: "c"}}.items():
+        accounts(spark, rows).write.parquet(f"{folder}/{name}")
+    assert run("store", source=f"{folder}/old", key="id", table=f"{folder}/table", ranges=2)[1]["ranges"] == 2
+    assert run("patch", table=f"{folder}/table", upserts=f"{folder}/upserts")[1]["rewritten_ranges"] == 1
+    for name in ("new", "table"):
+        assert run("align", source=f"{folder}/{name}", key="id", output=f"{folder}/aligned-{name}", buckets=2)[0] == 0
+    status, verdict = run("compare-aligned", source=f"{folder}/aligned-new", copy=f"{folder}/aligned-table")
+    assert (status, verdict["equal_count"]) == (0, 2)
+
+
+def test_a_message_folder_is_relayed(spark, tmp_path, run):
+    paths = {name: tmp_path / name for name in ("table", "messages", "initial_rows", "log", "replica", "checkpoint")}
+    paths["table"].write_text(json.dumps(asdict(ACCOUNTS)))
+    messages(spark, [relation(), *transaction("0/1", insert(2))]).write.parquet(str(paths["messages"]))
+    accounts(spark, {1: "x"}).write.parquet(str(paths["initial_rows"]))
+    status, report = run("relay", system_id=SOURCE.system_id, **paths)
+    assert (status, report["totals"], report["capture"]["end_offset"]) == (0, {"applied": 1, "records": 1}, 1)
+
+
 def test_a_database_table_is_copied_only_if_its_key_is_sound(spark, folder, run):
     with embedded_database(spark) as database:
         with database.transaction() as statements:
@@ -97,6 +123,8 @@ def test_a_database_table_is_copied_only_if_its_key_is_sound(spark, folder, run)
         options = {"url": database.url, "namespace": "shop", "replica": folder}
         assert run("copy-table", **options, name="unkeyed")[1]["refused"] == "KeyViolation"
         assert run("copy-table", **options, name="sound")[1]["completed_through"] == 5
+        planned = run("discover", **options | {"replica": f"{folder}/planned"}, name="sound", job_id="online")[1]
+        assert (planned["upper_bound"], planned["discovery_complete"]) == (5, True)
 
 
 def test_an_inactive_job_and_a_missing_input_are_refusals(spark, folder, run):

@@ -7,10 +7,7 @@ import pytest
 from lockstep.operators.changes import last_changes
 from lockstep.queries import capture, changes, chunks, reports
 from tests.builders import archive, commits, replica, write
-
-
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.metrics import plan_of
 
 
 @pytest.mark.parametrize(

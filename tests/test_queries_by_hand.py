@@ -16,7 +16,7 @@ from lockstep import Fault, Replica
 from lockstep.model import MIN_KEY
 from lockstep.operators.messages import MARKER_FIELDS
 from lockstep.queries import capture, catalog, changes, chunks, log, replicas, reports, streams, verification
-from lockstep.queries.warehouse import ACCOUNT_COLUMNS, ACCOUNTS, WIDGETS
+from lockstep.queries.warehouse import ACCOUNT_COLUMNS, ACCOUNTS, ACCOUNTS_SOURCE, WIDGETS
 from lockstep.sources import schemas
 from lockstep.sources.versions import Version
 from lockstep.workspace import OUTPUT_DIR, ROWS_PER_BLOCK, settings
@@ -294,6 +294,51 @@ def test_a_job_of_a_later_generation_is_caught_up(spark, tmp_path):
     assert list(bag(replicas.resume_backfill(spark, tables))) == [(1, "new", 0)]
 
 
+def test_a_restart_of_all_jobs_meets_each_outcome(spark, tmp_path):
+    jobs = [
+        job("live", 100),
+        job("reload", 102, upper_bound=3),
+        job("drifted", 100, schema_id="another", system_id="another"),
+        job("moved", 100, system_id="another", active=False),
+        job("off", 5, active=False),
+        job("lost", 5),
+        job("shadow", 104, upper_bound=10),
+        job("odd", 100, attempt="retry"),
+    ]
+    planned = [*TABLES["job_chunks"], ("odd", "retry", *LEFT, "pending"), ("odd", "retry", *RIGHT, "failed")]
+    named = json.dumps({"sync_jobs": jobs, "log_records": TABLES["log_records"]})
+    tables = deployment(tmp_path, job_chunks=planned, **json.loads(named.replace(JOB.system_id, ACCOUNTS_SOURCE.system_id)))
+    assert sorted(bag(replicas.restart_jobs(spark, tables))) == [
+        ("drifted", "schema_drift", FIRST, 0, 100, 0, Decimal(0)),
+        ("live", "restarted", FIRST, 0, 108, 3, Decimal(0)),
+        ("lost", "history_lost", FIRST, 0, 5, 0, Decimal(0)),
+        ("moved", "source_changed", FIRST, 0, 100, 0, Decimal(0)),
+        ("odd", "bad_attempt", "retry", 2, 100, 0, Decimal(0)),
+        ("off", "inactive", FIRST, 0, 5, 0, Decimal(0)),
+        ("reload", "restarted", SECOND, 1, 108, 2, Decimal(0)),
+        ("shadow", "short_manifest", FIRST, 0, 104, 3, Decimal(0)),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("extra", "fault_at", "expected"),
+    [
+        ([], 120, [("promotion", 7, "missing", None, None, False)]),
+        ([("shadow", 6, "stray", 0)], 120, [("validation", 6, "extra", "stray", 0, False)]),
+        ([("shadow", 6, "stray", 0)], 108, []),
+    ],
+)
+def test_a_promotion_in_phases_lists_the_keys_that_stopped_it(spark, tmp_path, extra, fault_at, expected):
+    moved = {**LOG, 107: envelope("d", delete(7)), 109: LOG[107], fault_at: "unreadable"}
+    tables = deployment(
+        tmp_path,
+        log_records=[(offset, None, json.dumps(value)) for offset, value in moved.items()],
+        replica_rows=[*(("shadow", *row[1:]) for row in TABLES["account_snapshots"]), *extra],
+        account_snapshots=[*TABLES["account_snapshots"], ("promotion", 7, "kept", 0)],
+    )
+    assert sorted(bag(verification.promote_in_phases(spark, tables))) == expected
+
+
 def test_a_fault_between_the_fences_ends_a_cutover_after_the_first(spark, tmp_path):
     moved = {**LOG, 107: "unreadable", 108: LOG[107]}
     tables = deployment(tmp_path, log_records=[(offset, None, json.dumps(value)) for offset, value in moved.items()])
