@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.commands import Outcome, run_command
-from lockstep.llm import jaccard, likelihood, mixing, repeats, secret_scan, toxicity, warc
+from lockstep.llm import chat, collocations, jaccard, likelihood, mixing, repeats, secret_scan, spelling, toxicity, warc
 from lockstep.llm.bpe import Tokenizer
 from lockstep.llm.exact import DigestIndex
 from lockstep.llm.lattice import PieceModel
@@ -114,6 +114,22 @@ class Commands:
         """Turn token ids into readable text."""
         return self._write(output, lambda: Tokenizer(tokenizer).decode(self._read(tokens), readable=True))
 
+    def group_spellings(
+        self, documents: str, output: str, min_length: int = spelling.MIN_LENGTH, min_count: int = spelling.MIN_COUNT
+    ) -> Outcome:
+        """Give each word the far more common spelling that is one edit away, and the root of its group."""
+        return self._write(output, lambda: spelling.spelling_variants(self._read(documents), min_length, min_count))
+
+    def mine_collocations(
+        self, documents: str, output: str, min_count: int = collocations.MIN_COUNT, top: int = collocations.TOP
+    ) -> Outcome:
+        """List each language's phrases that occur most beyond what their parts suggest."""
+        return self._write(output, lambda: collocations.collocations(self._read(documents), min_count, top=top))
+
+    def format_chats(self, conversations: str, output: str, parts: str = "") -> Outcome:
+        """Flatten turns into training text with a loss mask, from their text or from a column of typed parts."""
+        return self._write(output, lambda: chat.format_chats(self._read(conversations), parts=parts))
+
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 

@@ -1,4 +1,4 @@
-"""The corpus operators as ready-made jobs over a folder with the tables ``documents``, ``labels`` and ``pages``."""
+"""The corpus operators as ready-made jobs over a folder of documents, labels, pages and conversations."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm import likelihood, mixing, secret_scan, toxicity, warc
+from lockstep.llm import chat, likelihood, mixing, secret_scan, spelling, toxicity, warc
 from lockstep.llm.bpe import Tokenizer
+from lockstep.llm.collocations import collocations
 from lockstep.llm.documents import in_fold, settle
 from lockstep.llm.exact import DigestIndex
 from lockstep.llm.jaccard import near_duplicate_groups
@@ -127,6 +128,21 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", *token_digests())
 
 
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each common word of six or more letters the far more common spelling, if any, that is one edit away."""
+    return spelling.spelling_variants(_texts(spark, folder))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that most exceed what their parts suggest."""
+    return collocations(spread(read_table(spark, folder).select("doc_id", "lang", "text"), "doc_id"))
+
+
+def audit_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Format every conversation for training, and report what reads back from the text and from its loss mask."""
+    return chat.digest_chats(chat.format_chats(read_table(spark, folder, "conversations")))
+
+
 def token_digests() -> list[Column]:
     """The number of ``ids``, and the SHA-256 of their decimal list and of the ``decoded`` text."""
     return [

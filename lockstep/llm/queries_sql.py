@@ -52,3 +52,56 @@ select doc_id, n_shingles, min(origin) as component_id
 from sizes join reached using (doc_id)
 group by doc_id, n_shingles
 """
+
+COLLOCATIONS = r"""
+with pieces as (
+    select coalesce(lang, 'und') as lang,
+           unnest(regexp_split_to_array(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')) as piece
+    from documents
+),
+split as (select lang, regexp_extract_all(piece, '[^\x20\x09]+') as words from pieces),
+starts as (select lang, unnest([words[place : place + 4] for place in range(1, len(words) + 1)]) as words from split),
+totals as (select lang, count(*) as n from starts group by lang),
+frequent as (
+    select lang, words[1 : size] as words, count(*) as f
+    from starts join range(1, 6) sizes(size) on size <= len(words)
+    group by all having count(*) >= 100
+),
+candidates as (select *, array_to_string(words, ' ') as phrase from frequent where len(words) > 1),
+kept as (
+    select *, unnest(range(1, len(words))) as cut from candidates c
+    where not exists (
+        from candidates longer
+        where longer.lang = c.lang and len(longer.words) > len(c.words) and longer.f >= c.f
+          and contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+),
+scored as (
+    select lang, phrase, c.f as a, head.f as l, tail.f as r, n,
+           (1000::hugeint * c.f * n // (head.f::hugeint * tail.f))::bigint as score
+    from kept c join totals using (lang) join frequent head using (lang) join frequent tail using (lang)
+    where head.words = c.words[1 : cut] and tail.words = c.words[cut + 1 :]
+    qualify row_number() over (partition by lang, phrase order by score, cut) = 1
+)
+select lang, row_number() over (partition by lang order by score desc, a desc, phrase) as rank,
+       phrase, a, l, r, n, score
+from scored
+qualify rank <= 2000
+"""
+
+CHAT_DIGESTS = r"""
+with turns as (select conv_id, turn, coalesce(role, '') as role, coalesce(text, '') as text from conversations),
+joined as (
+    select conv_id, count(*) as n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' order by turn nulls last, role, text) as lines,
+           string_agg(if(role = 'assistant', text, ''), '' order by turn nulls last, role, text) as loss,
+           sum(len(regexp_extract_all(role, '[\\\n]'))) as escapes_in_roles
+    from turns group by conv_id
+)
+select conv_id, n_turns, sha256(lines) as turns_sha256, length(loss) as loss_chars, sha256(loss) as loss_sha256,
+       (length(lines) + n_turns * length('<|im_start|><|im_end|>') + len(regexp_extract_all(lines, '<\\*\|'))
+           + escapes_in_roles)::bigint as formatted_chars,
+       0::bigint as attachment_tokens
+from joined
+"""
