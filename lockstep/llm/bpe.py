@@ -2,7 +2,7 @@
 
 The ids and the decoded texts are those of the ``tokenizers`` library without truncation, padding or
 added special tokens. The merges are applied by the streaming transducer, once for each distinct
-word of a slice of documents. Nothing is shuffled.
+word of a slice of documents. A long text is read as a stream of chunks. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -20,14 +21,19 @@ import regex
 import tokenizers
 from pyspark.sql import DataFrame
 
-from lockstep.llm.batches import Columns, Words, map_partitions, map_slices, offsets_of, slices
+from lockstep.llm.batches import Columns, Words, flat_bytes, list_array, map_partitions, map_slices, offsets_of, slices
 from lockstep.llm.documents import valid_text
 from lockstep.llm.transducer import BYTE_ALPHABET, Transducer
 
 _BYTE_OF = str.maketrans(BYTE_ALPHABET, "".join(map(chr, range(256))))
+_TAG = b"\xff"
 _IDS_PER_STEP = 4096
 _WORD_BYTES_PER_STEP = 128 << 10
 
+# A stream splits so many characters into words at a time, and tries so many places to cut before its margin.
+CHUNK_CHARS = 1 << 16
+_CUTS_TRIED = 64
+
 # The settings of tokenizers that lower-case a text and keep only its words, digits and punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = [
@@ -82,7 +88,8 @@ class Tokenizer:
         """For each row, its ``doc_id`` and the ``ids`` of its whole text; with ``decoded``, also their text.
 
         A null text has no tokens. Every row is encoded by itself, whatever its id, and other columns
-        are ignored. The string of a special token in a text becomes that token.
+        are ignored. The string of a special token in a text becomes that token. An empty table gives no
+        rows. A very long text, even one without a space, needs little memory beyond that of its own row.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
@@ -108,19 +115,71 @@ class Tokenizer:
         return map_partitions(encoded.select("doc_id", "ids"), decode, "doc_id bigint, text string")
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Texts of a single chunk are encoded side by side, and longer ones as streams."""
+        is_long = np.diff(flat_bytes(texts)[1]) > CHUNK_CHARS
+        short = texts.filter(~is_long) if is_long.any() else texts
         if self._drops_white_space:
-            chunks = Words.of(texts)
+            runs = Words.of(short)
         else:
-            chunks = Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
-        split = list(map(self._split, chunks.distinct.to_numpy(zero_copy_only=False)))
+            runs = Words(short, np.arange(len(short)), np.arange(len(short) + 1))
+        split = list(map(self._split, runs.distinct.to_numpy(zero_copy_only=False)))
+        encoded = [runs.expand(self._encode_words(split))]
+        for text in texts.filter(is_long):
+            ids = np.concatenate(list(self.encode_stream([text.as_py()])))
+            encoded.append(list_array([0, len(ids)], ids))
+        return pa.concat_arrays(encoded).take(is_long.argsort(kind="stable").argsort())
+
+    def encode_stream(self, chunks: Iterable[str], chunk_chars: int = CHUNK_CHARS) -> Iterator[np.ndarray]:
+        """Encode a text that arrives cut anywhere, giving its ids as soon as nothing that follows can change them.
+
+        It holds about ``chunk_chars`` characters and the transducer's buffer, however long the text or a word
+        is. Only an endless run of combining marks is held whole, since normalisation may reorder all of it.
+        """
+        held, begun, limit = "", b"", chunk_chars
+        for chunk in chunks:
+            for start in range(0, len(chunk), chunk_chars):
+                held += chunk[start : start + chunk_chars]
+                if len(held) >= limit:
+                    words, held = self._settled_words(held)
+                    ids, begun = self._release(begun, words)
+                    limit = max(chunk_chars, 2 * len(held))
+                    yield ids
+        yield self._release(begun, [*self._split_bytes(held), b""])[0]
+
+    def _settled_words(self, text: str) -> tuple[list[bytes], str]:
+        """The words before a cut near the end of ``text``, of which the last is only begun, and the text after it.
+
+        The margin after the cut is longer than anything that the splitter looks ahead. A cut is safe if that
+        margin, split by itself, continues the words exactly.
+        """
+        words, margin = self._split_bytes(text), _CUTS_TRIED + max(map(len, self._added), default=0)
+        for cut in range(len(text) - margin, max(len(text) - margin - _CUTS_TRIED, 0), -1):
+            if unicodedata.combining(unicodedata.normalize("NFD", text[cut])[0]):
+                continue
+            rest = self._split_bytes(text[cut:])
+            if not rest:
+                return [*words, b""], text[cut:]
+            settled, (crossing, *later) = words[: -len(rest)], words[-len(rest) :]
+            begun = crossing.removesuffix(rest[0])
+            if later == rest[1:] and crossing.endswith(rest[0]) and not begun.startswith(_TAG):
+                return [*settled, begun], text[cut:]
+        return [b""], text
+
+    def _release(self, begun: bytes, words: list[bytes]) -> tuple[np.ndarray, bytes]:
+        """The stable ids of ``words``, of which the first continues ``begun`` and the last is unfinished."""
+        *whole, unfinished = [begun + words[0], *words[1:]]
+        stable, begun = self.transducer.advance(unfinished, ends_word=False)
+        return np.append(self._encode_words([whole]).flatten().to_numpy(), np.array(stable, np.int32)), begun
+
+    def _encode_words(self, split: list[list[str | bytes]]) -> pa.ListArray:
+        """The ids of each list of whole words and added tokens."""
         # The added tokens go first, so that they get the first codes.
         words = pa.array([*map(_tagged, self._added), *chain.from_iterable(split)], pa.binary()).dictionary_encode()
         ordinary = pa.record_batch({"word": words.dictionary[len(self._added) :]})
         ids = [pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))]
         ids += [self.transducer.encode(part["word"]) for part in slices(ordinary, "word", _WORD_BYTES_PER_STEP)]
         codes = words.indices.to_numpy()[len(self._added) :]
-        per_chunk = Words(words.dictionary, codes, offsets_of(list(map(len, split)))).expand(pa.concat_arrays(ids))
-        return chunks.expand(per_chunk)
+        return Words(words.dictionary, codes, offsets_of(list(map(len, split)))).expand(pa.concat_arrays(ids))
 
     def decode_lists(self, lists: pa.ListArray, readable: bool = False) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -146,6 +205,9 @@ class Tokenizer:
                 leading_space = False
         yield characters.decode(b"", final=True)
 
+    def _split_bytes(self, text: str) -> list[bytes]:
+        return [word.encode() if isinstance(word, str) else word for word in self._split(text)]
+
     def _split(self, text: str) -> list[str | bytes]:
         """The added tokens and the normalised words of a text. No merge crosses from one to the next."""
         if self._drops_white_space and not self._beyond_latin.search(text):
@@ -166,4 +228,4 @@ def _to_bytes(spelling: str) -> bytes:
 
 def _tagged(added_token: str) -> bytes:
     """An added token behind a byte that UTF-8 never uses, so that no word can be taken for it."""
-    return b"\xff" + added_token.encode()
+    return _TAG + added_token.encode()

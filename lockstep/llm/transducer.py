@@ -2,14 +2,17 @@
 
 Input that has not been read yet can change only the tokens within a bounded distance of the end of
 the buffer, and the merge list fixes that distance (Berglund and van der Merwe, "Formalizing BPE
-Tokenization", 2023). So a word of any length is encoded in constant working memory. Many words are
-streamed side by side, each through a buffer of its own.
+Tokenization", 2023). So a word of any length is encoded in constant working memory. Short words, which
+fit their buffers whole, are merged side by side.
 """
 
 from __future__ import annotations
 
+import heapq
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,9 @@ def _byte_alphabet() -> str:
 
 BYTE_ALPHABET = _byte_alphabet()
 
+# Side by side, a word takes a pass for each of its merges. A longer one is quicker by itself.
+_SIDE_BY_SIDE_BYTES = 128
+
 
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     """How many bytes must follow a token before no further input can change it.
@@ -63,38 +69,72 @@ class Transducer:
         self.lookahead = sufficient_lookahead(merges)
         self.buffer = self.lookahead + max(map(len, vocabulary)) + stride
 
+    def advance(self, held: bytes, ends_word: bool) -> tuple[list[int], bytes]:
+        """The tokens that are stable once a word has these unreleased bytes, and the at most ``buffer`` to hold on."""
+        released, at = [], 0
+        while len(held) - at > self.buffer:
+            places, tokens = self._merge_one(held[at : at + self.buffer], ends_word=False)
+            # The token in which the doubtful stretch begins is read again, with all that follow it.
+            stable = bisect_right(places, self.buffer - max(self.lookahead, 1)) - 1
+            released += tokens[:stable]
+            at += places[stable]
+        if ends_word and at < len(held):
+            return released + self._merge_one(held[at:], ends_word=True)[1], b""
+        return released, held[at:]
+
     def encode(self, words: pa.Array) -> pa.ListArray:
-        """The token ids of each word."""
+        """The token ids of each of some whole words."""
         data, offsets = flat_bytes(words)
-        emitted = np.full(len(data), -1, np.int32)
-        cursor, end = offsets[:-1], offsets[1:]
-        while (unfinished := cursor < end).any():
-            cursor, end = cursor[unfinished], end[unfinished]
-            filled = np.minimum(cursor + self.buffer, end)
-            places, tokens = self._merge(data, cursor, filled, filled == end)
-            # The token in which the doubtful stretch begins is read again, with all that follow it.
-            resume = places[places.searchsorted(filled - max(self.lookahead, 1), side="right") - 1]
-            word = cursor.searchsorted(places, side="right") - 1
-            cursor = np.where(filled == end, end, resume)
-            stable = places < cursor[word]
-            emitted[places[stable]] = tokens[stable]
-        places = np.flatnonzero(emitted >= 0)
-        return list_array(places.searchsorted(offsets), emitted[places])
+        sizes, limit = np.diff(offsets), min(self.buffer, _SIDE_BY_SIDE_BYTES)
+        short = np.flatnonzero((sizes > 0) & (sizes <= limit))
+        parts = [self._merge(data, offsets[short], offsets[short + 1])]
+        for word in np.flatnonzero(sizes > limit):
+            tokens, _ = self.advance(data[offsets[word] : offsets[word + 1]].tobytes(), ends_word=True)
+            parts.append((np.full(len(tokens), offsets[word]), np.array(tokens, np.int32)))
+        places, tokens = map(np.concatenate, zip(*parts))
+        order = places.argsort(kind="stable")
+        return list_array(places[order].searchsorted(offsets), tokens[order])
+
+    @cached_property
+    def _merge_of_pair(self) -> dict[int, tuple[int, int]]:
+        """The rank and the result of each pair's merge."""
+        return dict(zip(self._pairs.tolist(), enumerate(self._merged.tolist())))
+
+    def _merge_one(self, buffer: bytes, ends_word: bool) -> tuple[list[int], list[int]]:
+        """The positions and ids of the tokens of one buffer. A heap gives the next merge of a linked list."""
+        size, width, merges = len(buffer), self._stop + 1, self._merge_of_pair
+        symbols = [*self._inner[np.frombuffer(buffer, np.uint8)].tolist(), self._stop]
+        if ends_word:
+            symbols[size - 1] = int(self._final[buffer[-1]])
+        before, after = list(range(-1, size)), list(range(1, size + 2))
+        due = [merges.get(left * width + right) for left, right in zip(symbols, [*symbols[1:], self._stop])]
+        heap = [merge[0] * size + at for at, merge in enumerate(due) if merge]
+        heapq.heapify(heap)
+        while heap:
+            rank, at = divmod(heapq.heappop(heap), size)
+            if due[at] and due[at][0] == rank:
+                gone = after[at]
+                symbols[at], symbols[gone], due[gone] = due[at][1], self._stop, None
+                after[at], before[after[gone]] = after[gone], at
+                for left in (before[at], at) if at else (at,):
+                    due[left] = merges.get(symbols[left] * width + symbols[after[left]])
+                    if due[left]:
+                        heapq.heappush(heap, due[left][0] * size + left)
+        places = [at for at in range(size) if symbols[at] != self._stop]
+        return places, [symbols[at] for at in places]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge. The -1 of a pair without one becomes the largest value."""
         return self._pairs.get_indexer(left.astype(np.int64) * (self._stop + 1) + right).astype(np.uint32)
 
-    def _merge(
-        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ends_word: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the merges to each buffer, and give the ascending positions and the ids of the tokens."""
+    def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply the merges to each whole word, and give the ascending positions and the ids of the tokens."""
         sizes = ends - starts
         source = ranges(starts, sizes + 1)
         symbols = self._inner[data.take(source, mode="clip")]
         stops = np.cumsum(sizes + 1) - 1
         symbols[stops] = self._stop
-        symbols[stops[ends_word] - 1] = self._final[data[ends[ends_word] - 1]]
+        symbols[stops - 1] = self._final[data[ends - 1]]
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         slots = np.arange(len(symbols), dtype=np.int32)
         tokens = np.full(len(symbols), self._stop, np.int32)

@@ -1,6 +1,8 @@
 """Ids and decoded texts equal those of the tokenizers library, however small the buffer."""
 
 import random
+import tracemalloc
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +82,35 @@ def test_any_text(pair, texts):
     assert_same(pair, texts)
 
 
+FRAGMENTS = [*"aZé1!' \n漢\u0301\u0323\u1100\u1161İ", "'s", "'ll", "<|endoftext|>", "<|", "|>"]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_any_cut_of_a_stream_gives_the_ids_of_the_whole_text(pair, seed):
+    (own, library), dice = pair, random.Random(seed)
+    text = "".join(dice.choice(FRAGMENTS) * dice.choice([1, 1, 1, 1, 2, 3, 150]) for _ in range(300))
+    cuts = sorted(dice.choices(range(len(text)), k=len(text) // (1 + 9 * seed)))
+    chunks = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)]))
+    streamed = np.concatenate(list(own.encode_stream(chunks, chunk_chars=1 + 40 * seed)))
+    assert streamed.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_of_many_chunks_keep_their_place_among_short_ones(pair):
+    word = "".join(random.Random(0).choices("etaoinshrdlu", k=200_000))
+    assert_same(pair, ["short", word, "", prose(2, 20_000), "last"])
+    assert_same(pair, [" " * 70_000])
+
+
+def test_an_endless_word_is_released_as_it_arrives_in_constant_memory(pair):
+    own, peaks = pair[0], []
+    for chunks in (1, 4, 16):
+        tracemalloc.start()
+        sizes = [len(ids) for ids in own.encode_stream(repeat("qx" * 1500, chunks), chunk_chars=3000)]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert all(sizes[2:]) and peaks[2] < 1.25 * peaks[1] < 2 << 20
+
+
 def test_a_character_is_decoded_once_its_last_byte_arrives(pair):
     own, library = pair
     ids = np.array(library.encode("𝔘nï 漢", add_special_tokens=False).ids)
