@@ -9,6 +9,9 @@ and copies of a whole passage enter the suffix array once.
 
 An anchor with too many passages for one shard is not sampled. Its passages are reduced to distinct
 ones before the shuffle and cut into pieces with longer anchors, down to single windows if need be.
+
+A long text is read in overlapping *stretches*, so no block grows with it. Within a run of a short
+period, each passage only *echoes* the one before; those are marked at once and never copied.
 """
 
 from __future__ import annotations
@@ -41,14 +44,19 @@ from lockstep.operators.skew import salted_join
 
 # A document's place in the corpus: its id, and a hash that orders and tells apart rows with one id.
 _DOCUMENT = ["rank", "tie"]
-_PASSAGES = "anchor bigint, crowd bigint, rank bigint, tie bigint, start int, lead int, bytes binary"
+_CHAINS = """rank bigint, tie bigint, start int, bytes binary,
+    passages array<struct<anchor: bigint, crowd: bigint, skip: int, windows: int, lead: int>>"""
 _MARKS = "rank bigint, tie bigint, start int, windows int, verdict int"
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
+_SPANS = "spans array<struct<start: int, end: int>>"
+_RESULT = f"doc_id bigint, n_bytes bigint, {_SPANS}, kept binary"
 
 # What is known of a window. A later verdict overrules an earlier one.
 _CROWDED, _FIRST_COPY, _REPEAT = 1, 2, 3
 
 _NARROW_WINDOWS = 8
+_STRETCH_WINDOWS = 1 << 18
+_CHAIN_PASSAGES = 16
+_MARKS_AT_ONCE = 1 << 19
 _SCAN_BYTES = 1 << 15
 _SORT_BYTES = 2 << 20
 # The 64-bit golden ratio, the odd base of the rolling hash.
@@ -64,7 +72,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_passages: int = 48)
     a character. ``shard_passages`` bounds the size of a suffix array and does not affect the result.
 
     A null text is empty. A null id is the smallest. Different texts under one id are ordered by a
-    hash. Repeated rows are one document and each get its result. Other columns are ignored.
+    hash. Repeated rows are one document and each get its result. Other columns are ignored, and an
+    empty table gives no rows. A very long text, however repetitive, needs a few times its size of memory.
     """
     if length < 1 or shard_passages < 1:
         raise ValueError("length and shard_passages must be positive")
@@ -74,8 +83,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_passages: int = 48)
         F.xxhash64(whole_text()).alias("tie"),
         whole_text().cast("binary").alias("text"),
     )
-    long_enough = texts.drop("doc_id").where(F.length("text") >= length)
-    shared = settle(with_corpus_totals(long_enough, _DOCUMENT, partial(_Passages, length=length), _PASSAGES))
+    last_window = f"length(text) - {length}"
+    stretches = (
+        texts.where(f"{last_window} >= 0")
+        .selectExpr(*_DOCUMENT, "text", f"explode(sequence(0, {last_window}, {_STRETCH_WINDOWS})) as start")
+        .withColumn("text", F.expr(f"substring(text, start + 1, {_STRETCH_WINDOWS + length - 1})"))
+    )
+    chains = settle(with_corpus_totals(stretches, [*_DOCUMENT, "start"], partial(_Passages, length=length), _CHAINS))
+    passages = chains.selectExpr(*_DOCUMENT, "start", "bytes", "inline(passages)")
+    echoes = passages.where("bytes is null").selectExpr(*_DOCUMENT, "start", "windows", f"{_REPEAT} as verdict")
+    own_bytes = f"substring(bytes, skip + 1, windows + {length - 1}) as bytes"
+    shared = passages.where("bytes is not null")
+    shared = shared.selectExpr("anchor", "crowd", *_DOCUMENT, "start + skip as start", "lead", own_bytes)
 
     fits = F.col("crowd") <= shard_passages
     crowded = shared.where(~fits)
@@ -92,9 +111,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_passages: int = 48)
         .union(_marked(crowded, _CROWDED, length))
         .union(_marked(narrow.where(fits), _FIRST_COPY, length))
         .union(_marked(single, _FIRST_COPY, length))
+        .union(echoes)
     )
-    gathered = settle(marks.groupBy(*_DOCUMENT).agg(F.expr("collect_list(struct(start, windows, verdict)) as marks")))
-    return map_slices(texts.join(gathered, _DOCUMENT, "left"), partial(_apply_marks, length=length), _RESULT)
+    # There can be a mark for every byte, so they are merged stretch by stretch before a document gathers them.
+    gathered = marks.groupBy(*_DOCUMENT, F.expr(f"start div {_STRETCH_WINDOWS}")).agg(
+        F.expr("collect_list(struct(start, windows, verdict)) as marks")
+    )
+    merged = map_partitions(gathered, partial(_spans_of_marks, length=length), f"rank bigint, tie bigint, {_SPANS}")
+    spans = settle(merged.groupBy(*_DOCUMENT).agg(F.expr("flatten(sort_array(collect_list(spans))) as spans")))
+    return map_slices(texts.join(spans, _DOCUMENT, "left"), _remove_spans, _RESULT)
 
 
 def _anchor_length(length: int) -> int:
@@ -122,45 +147,87 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Passages:
-    """The passages of a block of documents, none of which is shorter than a window."""
+    """The passages of a block of stretches, none of which is shorter than a window."""
 
     def __init__(self, block: pa.RecordBatch, length: int):
         self.block, self.length = block, length
         self.data, self.offsets = flat_bytes(block["text"])
-        found = []
+        found, echoes = [], []
         for low in range(0, len(self.data) - length + 1, _SCAN_BYTES):
-            anchor_at, hashes = _anchors(self.data[low : low + _SCAN_BYTES + length - 1], length)
+            data = self.data[low : low + _SCAN_BYTES + length - 1]
+            anchor_at, hashes = _anchors(data, length)
             first, last = self.offsets.searchsorted([low + 1, low + len(anchor_at) + length])
             for end in (self.offsets[first:last] - low).tolist():
                 anchor_at[max(end - length + 1, 0) : end] = -1
             starts = run_starts(anchor_at)
             windows = run_sizes(starts, len(anchor_at))
-            inside = anchor_at[starts] >= 0
-            starts = starts[inside]
-            found.append((low + starts, windows[inside], anchor_at[starts] - starts, hashes[anchor_at[starts]]))
+            starts, windows = starts[anchor_at[starts] >= 0], windows[anchor_at[starts] >= 0]
+            anchor_at, stretch = anchor_at[starts], self._stretch_of(low + starts)
+            is_echo = _echoes(data, starts, windows, anchor_at, hashes[anchor_at], stretch, length)
+            echoes.append(_merged_runs(low + starts[is_echo], low + (starts + windows)[is_echo]))
+            found.append([each[~is_echo] for each in (low + starts, windows, anchor_at - starts, hashes[anchor_at])])
         self.starts, self.windows, self.leads, anchors = map(np.concatenate, zip(*found))
+        self.echo_starts, self.echo_ends = map(np.concatenate, zip(*echoes))
         # Anchors are minima, so their hashes are small until they are mixed again.
         self.hashes = scramble(anchors)
 
     def report(self, totals: np.ndarray) -> Columns:
-        """The passages whose anchor is shared. ``lead`` is the offset of the anchor in the passage."""
-        shared = totals > 1
-        starts, sizes = self.starts[shared], self.windows[shared] + self.length - 1
-        document = self.offsets.searchsorted(starts, side="right") - 1
+        """The passages whose anchor is shared, as short chains of neighbours whose bytes are copied once.
+
+        A passage begins ``skip`` bytes into its chain, and its anchor ``lead`` bytes into the passage. The
+        runs of echoes follow as chains without bytes.
+        """
+        shared = np.flatnonzero(totals > 1)
+        starts, windows = self.starts[shared], self.windows[shared]
+        firsts = run_starts(starts - offsets_of(windows)[:-1] + self._stretch_of(starts) + shared // _CHAIN_PASSAGES)
+        sizes = run_sizes(firsts, len(shared))
+        ends, data = (starts + windows)[firsts + sizes - 1] + self.length - 1, self.data.tobytes()
+        chains = [data[start:end] for start, end in zip(starts[firsts].tolist(), ends.tolist())]
+        unused = np.zeros_like(self.echo_starts)
+        fields = {
+            "anchor": (self.hashes[shared].view(np.int64), unused),
+            "crowd": (totals[shared], unused),
+            "skip": (starts - starts[firsts].repeat(sizes), unused),
+            "windows": (windows, self.echo_ends - self.echo_starts),
+            "lead": (self.leads[shared], unused),
+        }
+        passages = pa.StructArray.from_arrays([np.concatenate(parts) for parts in fields.values()], list(fields))
+        starts = np.concatenate([starts[firsts], self.echo_starts])
+        stretch = self._stretch_of(starts)
         return {
-            "anchor": self.hashes[shared].view(np.int64),
-            "crowd": totals[shared],
-            **{name: self.block[name].take(document) for name in _DOCUMENT},
-            "start": starts - self.offsets[document],
-            "lead": self.leads[shared],
-            "bytes": _substrings(self.data, starts, sizes),
+            **{name: self.block[name].take(stretch) for name in _DOCUMENT},
+            "start": starts - self.offsets[stretch] + self.block["start"].to_numpy()[stretch],
+            "bytes": chains + [None] * len(unused),
+            "passages": list_array(offsets_of(np.concatenate([sizes, unused + 1])), passages),
         }
 
+    def _stretch_of(self, positions: np.ndarray) -> np.ndarray:
+        return self.offsets.searchsorted(positions, side="right") - 1
 
-def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    widest = sizes.max(initial=1)
-    rows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, widest)), widest)[starts]
-    return _binary(rows[np.arange(widest) < sizes[:, None]], offsets_of(sizes))
+
+def _echoes(
+    data: np.ndarray,
+    starts: np.ndarray,
+    windows: np.ndarray,
+    anchor_at: np.ndarray,
+    anchors: np.ndarray,
+    stretch: np.ndarray,
+    length: int,
+) -> np.ndarray:
+    """Which passages have the anchor of the one before, and all their bytes again at the distance between the two."""
+    is_echo, periods = np.zeros(len(starts), bool), np.diff(anchor_at)
+    is_suspect = (anchors[1:] == anchors[:-1]) & (stretch[1:] == stretch[:-1]) & (periods <= windows[:-1])
+    for period in np.unique(periods[is_suspect]).tolist():
+        suspects = np.flatnonzero(is_suspect & (periods == period)) + 1
+        mismatches, first = offsets_of(data[period:] != data[:-period]), starts[suspects] - period
+        is_echo[suspects] = mismatches[first] == mismatches[first + windows[suspects] + length - 1]
+    return is_echo
+
+
+def _merged_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join those of some ascending intervals that touch or overlap."""
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    return np.concatenate([starts[:1], starts[gaps + 1]]), np.concatenate([ends[gaps], ends[-1:]])
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -255,26 +322,38 @@ def _repeated_windows(data: np.ndarray, passages: np.ndarray, shards: np.ndarray
     return np.sort(suffixes[suffixes > earliest])
 
 
-def _apply_marks(batch: pa.RecordBatch, length: int) -> Columns:
+def _spans_of_marks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
+    """The bytes that each row's marks remove. A position has its row's number in its high half."""
+    for batch in batches:
+        cuts = run_starts(batch["marks"].offsets.to_numpy()[:-1] // _MARKS_AT_ONCE).tolist()
+        for rows in (batch[start:end] for start, end in zip(cuts, [*cuts[1:], len(batch)])):
+            starts, windows, verdicts = (field.to_numpy() for field in rows["marks"].flatten().flatten())
+            starts = owners_of(rows["marks"].value_lengths().to_numpy()) << 32 | starts
+            edges, edge = np.unique(np.stack([starts, starts + windows]), return_inverse=True)
+            is_repeat = np.zeros(len(edges), bool)
+            for verdict in (_CROWDED, _FIRST_COPY, _REPEAT):
+                opened, closed = (np.bincount(side[verdicts == verdict], minlength=len(edges)) for side in edge)
+                is_repeat[np.cumsum(opened - closed) > 0] = verdict != _FIRST_COPY
+            repeats = np.flatnonzero(is_repeat)
+            begin, end = _merged_runs(edges[repeats], edges[repeats + 1] + length - 1)
+            yield {**{name: rows[name] for name in _DOCUMENT}, "spans": _span_lists(begin, end, len(rows))}
+
+
+def _span_lists(begin: np.ndarray, end: np.ndarray, rows: int) -> pa.ListArray:
+    spans = pa.StructArray.from_arrays([begin & 0xFFFFFFFF, end & 0xFFFFFFFF], ["start", "end"])
+    return list_array((begin >> 32).searchsorted(np.arange(rows + 1)), spans)
+
+
+def _remove_spans(batch: pa.RecordBatch) -> Columns:
     data, offsets = flat_bytes(batch["text"])
-    marks = batch["marks"].flatten()
-    owner = owners_of(batch["marks"].value_lengths().fill_null(0).to_numpy())
-    starts, windows, verdicts = (marks.field(name).to_numpy() for name in ("start", "windows", "verdict"))
-    is_repeat = np.zeros(len(data), bool)
-    for verdict in (_CROWDED, _FIRST_COPY, _REPEAT):
-        given = verdicts == verdict
-        is_repeat[ranges(offsets[owner[given]] + starts[given], windows[given])] = verdict != _FIRST_COPY
-
-    repeats = np.flatnonzero(is_repeat)
-    document = owners_of(np.diff(repeats.searchsorted(offsets)))
-    opens = np.flatnonzero((np.diff(repeats, prepend=0) > length) | (np.diff(document, prepend=-1) > 0))
-    begin, end = repeats[opens], repeats[opens + run_sizes(opens, len(repeats)) - 1] + length
-    document = document[opens]
-    first_span = document.searchsorted(np.arange(len(offsets)))
-    spans = pa.StructArray.from_arrays([begin - offsets[document], end - offsets[document]], ["start", "end"])
+    owner = owners_of(batch["spans"].value_lengths().fill_null(0).to_numpy()) << 32
+    begin, end = _merged_runs(*(owner | field.to_numpy() for field in batch["spans"].flatten().flatten()))
+    spans, edges = _span_lists(begin, end, len(batch)), np.stack([begin, end], axis=1).ravel()
+    sizes = np.diff(offsets[edges >> 32] + (edges & 0xFFFFFFFF), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)]
     return {
         "doc_id": batch["doc_id"],
         "n_bytes": np.diff(offsets),
-        "spans": list_array(first_span, spans),
-        "kept": _binary(np.delete(data, ranges(begin, end - begin)), offsets - offsets_of(end - begin)[first_span]),
+        "spans": spans,
+        "kept": _binary(kept, offsets - offsets_of(end - begin)[spans.offsets.to_numpy()]),
     }

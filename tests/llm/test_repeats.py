@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lockstep.llm.batches import offsets_of
+from lockstep.llm import repeats
+from lockstep.llm.batches import arrow_schema, offsets_of, to_batch
 from lockstep.llm.repeats import remove_repeats
 from lockstep.llm.suffix_array import suffix_arrays
 from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, odd_documents, prose
@@ -63,6 +65,29 @@ def test_random_texts_of_two_letters(spark, length, shard_passages):
     assert sorted(results(found)) == list(without_repeats(texts, length))
 
 
+def test_rules_padded_lines_and_broken_periods_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_STRETCH_WINDOWS", 777)
+    dice = random.Random(0)
+    units = ["=", " ", "ab", "abc" * 12 + "x", prose(1, 9), "é"]
+    runs = [dice.choice(units) * dice.randrange(160) + prose(seed, seed % 3) for seed in range(90)]
+    texts = {number: "".join(runs[number::3]) for number in range(3)}
+    assert sorted(results(remove_repeats(documents(spark, texts)))) == list(without_repeats(texts, 100))
+
+
+def test_thirty_megabytes_of_one_byte_and_of_a_short_period(spark):
+    size = 30_000_000
+    docs = spark.range(2).selectExpr("id as doc_id", f"repeat(if(id = 0, '=====', 'ab-ab'), {size // 5}) as text")
+    assert sorted(results(remove_repeats(docs))) == [(0, size, [(1, size)], b"="), (1, size, [(5, size)], b"ab-ab")]
+
+
+@pytest.mark.parametrize(("unit", "growth"), [(b"=", 0.05), (b"ab-", 0.05), (b" " * 99 + b"\n", 30)])
+def test_a_block_of_repetitive_text_reports_little_more_than_it_holds(spark, unit, growth):
+    block = pa.record_batch({"rank": [0], "tie": [0], "start": [0], "text": [unit * (300_000 // len(unit))]})
+    found = repeats._Passages(block, 100)
+    report = to_batch(found.report(np.full(len(found.hashes), 2)), arrow_schema(repeats._CHAINS))
+    assert report.nbytes < growth * block.nbytes
+
+
 def test_odd_rows_each_get_a_result_and_a_repeated_row_is_not_its_own_copy(spark):
     expected = [next(without_repeats({doc_id: text}, 100)) for doc_id, text, *_ in ODD_ROWS]
     assert sorted(results(remove_repeats(odd_documents(spark))), key=str) == sorted(expected, key=str)
