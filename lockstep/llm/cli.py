@@ -1,7 +1,8 @@
 """The corpus operators as commands, for ``python -m lockstep.llm`` or ``spark-submit``.
 
 Inputs and outputs are Parquet paths, and an output must not exist yet. Each command prints one JSON
-object. The exit status is 0 on success, and 2 if an option is wrong or a path is missing or taken.
+object. The exit status is 0 on success, 1 if a fit has not converged, and 2 if an option is wrong or a
+path is missing or taken.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ class Commands:
         """Fit a toxicity model to labelled documents and save it."""
         fitted = toxicity.train(self._read(documents), self._read(labels), fairness)
         fitted.save(self.spark, model)
-        return {"stems": len(fitted.weights)}, True
+        return {"features": len(fitted.weights), "converged": fitted.converged}, fitted.converged
 
     def reject_toxic(self, documents: str, model: str, output: str, threshold: float = toxicity.THRESHOLD) -> Outcome:
         """Keep the rows that a saved toxicity model scores below a threshold."""

@@ -1,40 +1,39 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group of people.
 
-It is a sparse logistic regression on words and their stems. Its weights are not negative, so adding
-harmless text never hides abuse. Labelled data tends to name some groups mostly in toxic documents,
-and a plain classifier then flags every mention of them. So each labelled sentence that names a
-group is paired with copies that name other groups, and any change of the score within a pair is
+It is a sparse logistic regression on words and on the character n-grams at all their positions. Its weights
+are not negative, so adding harmless text never hides abuse. Labelled data tends to name some groups mostly in
+toxic documents, and a plain classifier then flags every mention of them. So each labelled sentence that names
+a group is paired with copies that name the other groups, and any change of the score within a pair is
 penalised (Garg and others, "Counterfactual Fairness in Text Classification through Robustness", 2019).
+
+Every feature can get a weight. In each round Spark sums the gradient of all of them, those that would lower
+the loss join a *working set*, and the problem is solved on that set. The fit ends when no feature is left
+that would.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import re
-import zlib
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm.batches import (
-    SLICE_BYTES,
-    Columns,
-    Words,
-    list_array,
-    map_slices,
-    offsets_of,
-    owners_of,
-    ship_library,
-    slices,
-)
+from lockstep.llm import logistic
+from lockstep.llm.batches import SLICE_BYTES, Columns, map_partitions, map_slices, ship_library, slices
 from lockstep.llm.documents import at_most, settle, valid_text
 from lockstep.llm.models import open_model, save_model
+from lockstep.llm.word_features import WordCounts
+
+logger = logging.getLogger(__name__)
 
 THRESHOLD = 0.3
 
@@ -50,45 +49,68 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 
-_STEM_LENGTHS = range(3, 13)
-_SWAPS_PER_SENTENCE = 3
-_TRAINING_SLICE_BYTES = 1 << 20
+# The costs of a unit of weight among which a fit chooses. At the lowest, one example can establish a word.
+SPARSITIES = (0.5, 1.0, 2.0, 4.0, 8.0)
+
+_TRIAL_FOLDS = 5
 _SENTENCE = re.compile(r"[^.!?\n]+")
+_TRAINING_SLICE_BYTES = 2 << 20
+
+# A feature is due a weight if the slope of the loss exceeds its cost by so much. So many of those join in
+# the first round and four times as many in each further one, as far as they bring so many cells.
+_SLACK = 0.05
+_FIRST_NEWCOMERS = 4_096
+_CELLS_PER_ROUND = 500_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` maps stems to log-odds. A stem that ends in a space is a whole word."""
+    """``weights`` maps the hashes of features to log-odds. ``converged`` tells whether the fit reached its optimum."""
 
-    weights: dict[str, float]
+    weights: dict[int, float]
     bias: float
+    converged: bool = True
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_model(spark, path, "toxicity", asdict(self))
+        parameters = {"weights": list(self.weights.items()), "bias": self.bias, "converged": self.converged}
+        save_model(spark, path, "toxicity", parameters)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
-        return cls(**open_model(spark, path, "toxicity").facts["parameters"])
+        stored = open_model(spark, path, "toxicity").facts["parameters"]
+        if "converged" not in stored:
+            raise ValueError(f"{path} holds a model of word stems, which has to be trained again")
+        return cls(dict(stored["weights"]), stored["bias"], stored["converged"])
 
     def score(self, spark: SparkSession, column: str = "text") -> Column:
-        """The probability that a whole text is toxic. A null or empty text gets that of a text without evidence."""
+        """The probability that a whole text is toxic. A null or empty text gets that of a text without evidence.
+
+        Every character of a text of any length is looked at, in at most about 40 times its size of memory.
+        """
         ship_library(spark)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = slices(pa.record_batch({"text": texts}), "text", SLICE_BYTES)
-            return pa.array(np.concatenate([np.empty(0), *(self._probabilities(part["text"]) for part in parts)]))
+            evidence = np.concatenate([np.empty(0), *(self.evidence(WordCounts.of(part["text"])) for part in parts)])
+            return pa.array(logistic.sigmoid(self.bias + evidence))
 
         return toxicity(valid_text(column))
 
     def reject(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score below ``threshold``, unchanged. Only their text is looked at."""
+        """The rows that score below ``threshold``, unchanged, and none of an empty table.
+
+        Only their text is looked at, so repeated rows stay or go together.
+        """
         return docs.where(self.score(docs.sparkSession) < threshold)
 
-    def _probabilities(self, texts: pa.Array) -> np.ndarray:
-        row, stem, value, _ = _features(texts, pa.array(self.weights.keys(), pa.string()))
-        evidence = np.fromiter(self.weights.values(), float)[stem] * value
-        return _sigmoid(self.bias + np.bincount(row, evidence, len(texts)))
+    def evidence(self, counts: WordCounts) -> np.ndarray:
+        """What the words of each text add to its log-odds."""
+        return counts.times(*self._columns) if self.weights else np.zeros(counts.rows)
+
+    @cached_property
+    def _columns(self) -> tuple[pd.Index, np.ndarray]:
+        return pd.Index(np.fromiter(self.weights, np.int64)), np.fromiter(self.weights.values(), float)
 
 
 def train(
@@ -97,163 +119,165 @@ def train(
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
-    max_stems: int = 20_000,
+    sparsity: float | None = None,
+    max_rounds: int = 100,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    It learns from a sample of at most ``max_examples`` labelled rows, and from the ``max_stems`` stems
-    that lean most towards the toxic ones. ``fairness`` weighs the counterfactual penalty; 0 turns it off.
+    It learns from a sample of at most ``max_examples`` labelled rows, and of as many distinct sequences of
+    identity terms in their sentences. ``fairness`` weighs the counterfactual penalty; 0 turns it off. Unless
+    the ``sparsity`` is given, it is the one under which the rest of the sample best predicts a fifth of it.
+    A fit that has not converged after ``max_rounds`` is logged and says so in ``converged``.
 
     Labels with a null id or value are ignored, and a document labelled both ways is toxic. An id with
-    several texts gives one of them, and equal texts count once. Without any labels nothing is toxic.
-    """
-    known = labels.where("doc_id is not null and toxic is not null")
-    verdicts = known.groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) as toxic"))
-    sampled = F.broadcast(at_most(settle(verdicts), max_examples, "doc_id"))
-    labelled = docs.select("doc_id", valid_text().alias("text")).join(sampled, "doc_id")
-    labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    examples = settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-
-    stems = _leaning_stems(examples, max_stems)
-    vectors = "stems array<int>, values array<float>"
-    encode = partial(_example_vectors, stems=stems)
-    swap = partial(_counterfactual_differences, stems=stems, groups=identity_terms)
-    rows = map_slices(examples, encode, f"toxic int, {vectors}", size=_TRAINING_SLICE_BYTES).toArrow()
-    differences = map_slices(examples, swap, vectors, size=_TRAINING_SLICE_BYTES).where("size(stems) > 0")
-    pairs = differences.groupBy("stems", "values").count().toArrow()
-    weights, bias = _fit(rows, pairs, len(stems), fairness)
-    return ToxicityModel({stems[at].as_py(): float(weights[at]) for at in np.flatnonzero(weights)}, bias)
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
-def _features(texts: pa.Array, stems: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """The row, stem number and damped count of each stem in each text, and the stems that the numbers refer to.
-
-    Only ``stems`` are looked for, if they are given.
-    """
-    tokens = Words.of(texts)
-    words = Words.of(pc.replace_substring_regex(pc.utf8_lower(tokens.distinct), r"[^\pL\pM]+", " "))
-    closed = pc.binary_join_element_wise(words.distinct.cast(pa.string()), "", " ")
-    lengths = pc.utf8_length(closed).to_numpy()
-    owners = [np.flatnonzero(lengths >= length) for length in _STEM_LENGTHS]
-    found = pa.concat_arrays(
-        [pc.utf8_slice_codeunits(closed.take(long), 0, length) for long, length in zip(owners, _STEM_LENGTHS)]
-    )
-    stems = found.unique() if stems is None else stems
-    number, owner = pc.index_in(found, stems).fill_null(-1).to_numpy(), np.concatenate(owners)
-    number, owner = number[number >= 0], owner[number >= 0]
-    per_word = list_array(offsets_of(np.bincount(owner, minlength=len(closed))), number[owner.argsort(kind="stable")])
-    per_text = tokens.expand(words.expand(per_word))
-    cells = owners_of(per_text.value_lengths().to_numpy()) << 32 | per_text.flatten().to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts), stems
-
-
-def _vectors(row: np.ndarray, stem: np.ndarray, value: np.ndarray, rows: int) -> Columns:
-    offsets = row.searchsorted(np.arange(rows + 1))
-    return {"stems": list_array(offsets, stem), "values": list_array(offsets, value.astype(np.float32))}
-
-
-def _leaning_stems(examples: DataFrame, limit: int) -> pa.Array:
-    """The stems whose toxic examples most exceed the number expected by chance.
-
-    A stem is left out if a longer one has all its examples, since it would only add unrelated words.
+    several texts gives one of them, and equal texts count once. Without any labels or rows nothing is toxic.
     """
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        row, stem, _, stems = _features(batch["text"])
-        toxic = np.bincount(stem, batch["toxic"].to_numpy()[row], len(stems))
-        return {"stem": stems, "examples": np.bincount(stem, minlength=len(stems)), "toxic": toxic}
-
-    expected = F.col("examples") * (examples.agg(F.avg("toxic")).first()[0] or 0.0)
-    counts = map_slices(examples, count, "stem string, examples bigint, toxic double", size=_TRAINING_SLICE_BYTES)
-    totals = counts.groupBy("stem").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    surprise = F.col("toxic") * F.log(F.try_divide(F.col("toxic"), expected)) - F.col("toxic") + expected
-    leaning = totals.where((F.col("toxic") > expected) & (F.col("toxic") > 1)).orderBy(surprise.desc(), "stem")
-    found = dict(leaning.limit(limit).select("stem", "examples").collect())
-    needless = {stem[:-1] for stem, support in found.items() if found.get(stem[:-1]) == support}
-    return pa.array([stem for stem in found if stem not in needless], pa.string())
-
-
-def _example_vectors(batch: pa.RecordBatch, stems: pa.Array) -> Columns:
-    row, stem, value, _ = _features(batch["text"], stems)
-    return {"toxic": batch["toxic"], **_vectors(row, stem, value, len(batch))}
+    examples = _examples(docs, labels, fairness, identity_terms, max_examples)
+    fit = _Fit.begin(examples)
+    if sparsity is None:
+        fit = fit.converge(SPARSITIES[0], max_rounds, with_trials=False)
+        sparsity, fit = fit.best_on_trials()
+    model = fit.converge(sparsity, max_rounds, with_trials=True).model
+    if not model.converged:
+        logger.warning("the toxicity model has not converged in %d rounds", max_rounds)
+    return model
 
 
 def counterfactuals(texts: Sequence[str], groups: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
-    """Each sentence that names a group, in lower case, beside a few copies that name other groups instead."""
-    others = {term: [other for other in group if other != term] for group in groups if len(group) > 1 for term in group}
-    if not others:
-        return []
-    mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, others))})\b")
+    """Each sentence that names a group, in lower case, beside copies in which each term becomes each of the others."""
+    others, mention = _swaps(groups)
     pairs = []
     for sentence in (sentence for text in texts for sentence in _SENTENCE.findall(text.lower())):
-        if mention.search(sentence):
-            start = zlib.crc32(sentence.encode())
-            for turn in range(start, start + _SWAPS_PER_SENTENCE):
-                swapped = mention.sub(lambda term: others[term[0]][turn % len(others[term[0]])], sentence)
-                pairs.append((sentence, swapped))
+        for turn in range(max((len(others[term]) for term in mention.findall(sentence)), default=0)):
+            pairs.append((sentence, mention.sub(lambda term: others[term[0]][turn % len(others[term[0]])], sentence)))
     return pairs
 
 
-def _counterfactual_differences(batch: pa.RecordBatch, stems: pa.Array, groups: Sequence[Sequence[str]]) -> Columns:
-    pairs = counterfactuals(batch["text"].to_pylist(), groups)
-    row, stem, value, _ = _features(pa.array([sentence for pair in pairs for sentence in pair], pa.string()), stems)
-    cells, cell = np.unique(row // 2 << 32 | stem, return_inverse=True)
-    difference = np.bincount(cell, np.where(row % 2, -value, value))
-    cells = cells[difference != 0]
-    return _vectors(cells >> 32, cells & 0xFFFFFFFF, difference[difference != 0], len(pairs))
+def _swaps(groups: Sequence[Sequence[str]]) -> tuple[dict[str, list[str]], re.Pattern]:
+    others = {term: [other for other in group if other != term] for group in groups if len(group) > 1 for term in group}
+    return others, re.compile(rf"\b(?:{'|'.join(map(re.escape, others)) or '(?!)'})\b")
 
 
-def _fit(examples: pa.Table, pairs: pa.Table, stems: int, fairness: float) -> tuple[np.ndarray, float]:
-    """Minimise log loss on the examples, squared logit differences on the pairs, and an L1 penalty.
+def _examples(
+    docs: DataFrame, labels: DataFrame, fairness: float, groups: Sequence[Sequence[str]], limit: int
+) -> DataFrame:
+    """The labelled texts, and without a label the pairs of a ``text`` and its ``swapped`` copy."""
+    known = labels.where("doc_id is not null and toxic is not null")
+    verdicts = known.groupBy("doc_id").agg(F.expr("double(max(int(toxic)) > 0) as toxic"))
+    sampled = F.broadcast(at_most(settle(verdicts), limit, "doc_id"))
+    labelled = docs.select("doc_id", valid_text().alias("text")).join(sampled, "doc_id")
+    labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    labelled = settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    examples = labelled.selectExpr("text", "'' as swapped", "1.0D as weight", "toxic")
+    if fairness and _swaps(groups)[0]:
+        # The rest of a sentence is the same in both copies, so a pair comes down to its identity terms.
+        sentences = map_slices(labelled, partial(_mentions, groups=groups), "text string")
+        mentions = settle(sentences.groupBy("text").count())
+        swap = partial(_swap_terms, groups=groups, fairness=fairness)
+        pairs = map_slices(at_most(mentions, limit, "text"), swap, "text string, swapped string, weight double")
+        examples = examples.unionByName(settle(pairs), allowMissingColumns=True)
+    examples = examples.withColumn("id", F.xxhash64("text", "swapped"))
+    return examples.withColumn("is_trial", F.expr(f"toxic is not null and pmod(id, {_TRIAL_FOLDS}) = 0"))
+
+
+def _mentions(batch: pa.RecordBatch, groups: Sequence[Sequence[str]]) -> Columns:
+    (others, mention), lowered = _swaps(groups), pc.utf8_lower(batch["text"])
+    texts = lowered.filter(pc.match_substring_regex(lowered, "|".join(rf"\Q{term}\E" for term in others)))
+    found = (mention.findall(sentence) for text in texts.to_pylist() for sentence in _SENTENCE.findall(text))
+    return {"text": [" ".join(terms) for terms in found if terms]}
+
+
+def _swap_terms(batch: pa.RecordBatch, groups: Sequence[Sequence[str]], fairness: float) -> Columns:
+    rows = []
+    for terms, count in zip(batch["text"].to_pylist(), batch["count"].to_pylist()):
+        pairs = counterfactuals([terms], groups)
+        rows += [(*pair, fairness * count / len(pairs)) for pair in pairs]
+    return {name: [row[at] for row in rows] for at, name in enumerate(("text", "swapped", "weight"))}
 
-    This is coordinate descent on an active set, to which each pass adds the most promising stems.
-    """
-    matrix = pa.concat_tables([examples.select(["stems", "values"]), pairs.select(["stems", "values"])])
-    row = owners_of(pc.list_value_length(matrix["stems"]).to_numpy())
-    column, value = (pc.list_flatten(matrix[name]).to_numpy() for name in ("stems", "values"))
-    order = column.argsort(kind="stable")
-    row, column, value = row[order], column[order], value[order]
-    starts = column.searchsorted(np.arange(stems + 1))
-
-    labelled = slice(len(examples))
-    is_example = np.arange(len(matrix)) < len(examples)
-    label = np.concatenate([examples["toxic"].to_numpy(), np.zeros(len(pairs))])
-    stiffness = np.concatenate([np.zeros(len(examples)), pairs["count"].to_numpy() * fairness / _SWAPS_PER_SENTENCE])
-    # A stem must explain more than one example's error, and more as chance fits grow with the sample.
-    sparsity = max(0.04 * math.sqrt(len(examples)), 1.0)
-    # One imaginary example, toxic by a tenth, keeps the bias finite when a class is missing.
-    prior = 0.1
-    weights, logit, bias = np.zeros(stems), np.zeros(len(matrix)), math.log(prior / (1 - prior))
-
-    def derivatives(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        probability = _sigmoid(bias + logit[rows])
-        slope = np.where(is_example[rows], probability - label[rows], stiffness[rows] * logit[rows])
-        return slope, np.where(is_example[rows], probability * (1 - probability), stiffness[rows])
-
-    def descend(stem: int) -> float:
-        rows, values = row[starts[stem] : starts[stem + 1]], value[starts[stem] : starts[stem + 1]]
-        slope, curvature = derivatives(rows)
-        step = -(slope @ values + sparsity) / (curvature @ values**2 + 1e-3)
-        step = max(min(step, 1.0), -1.0, -weights[stem])
-        weights[stem] += step
-        logit[rows] += step * values
-        return abs(step)
-
-    for _ in range(60):
-        slope, curvature = derivatives(slice(None))
-        pull = np.maximum(-np.bincount(column, slope[row] * value, stems) - sparsity, 0) * (weights == 0)
-        gain = pull**2 / (np.bincount(column, curvature[row] * value**2, stems) + 1)
-        newcomers = [stem for stem in np.argsort(-gain, kind="stable")[:8] if gain[stem] > 1e-3]
-        for _ in range(4):
-            moved = max(map(descend, [*newcomers, *np.flatnonzero(weights)]), default=0.0)
-            slope, curvature = derivatives(labelled)
-            base = float(_sigmoid(bias))
-            bias -= float(np.clip((slope.sum() + base - prior) / (curvature.sum() + base * (1 - base)), -1, 1))
-        if not newcomers and moved < 0.01:
-            break
-    return weights, bias
+
+@dataclass(frozen=True)
+class _Fit:
+    """A working set of ``features``, its matrix over the ``rows`` of the examples, and its weights and bias."""
+
+    examples: DataFrame
+    rows: pd.DataFrame
+    features: np.ndarray
+    problem: logistic.Problem
+    point: np.ndarray
+    converged: bool = False
+
+    @classmethod
+    def begin(cls, examples: DataFrame) -> _Fit:
+        rows = examples.select("id", "toxic", "weight", "is_trial").toArrow().sort_by("id").to_pandas()
+        none = np.empty(0, np.int64)
+        problem = logistic.Problem(none, none, np.empty(0), rows["toxic"].to_numpy(), rows["weight"].to_numpy())
+        return cls(examples, rows, none, problem, np.array([math.log(logistic.PRIOR / (1 - logistic.PRIOR))]))
+
+    @property
+    def model(self) -> ToxicityModel:
+        used = np.flatnonzero(self.point[:-1])
+        weights = dict(zip(self.features[used].tolist(), self.point[used].tolist()))
+        return ToxicityModel(weights, float(self.point[-1]), self.converged)
+
+    def converge(self, sparsity: float, max_rounds: int, with_trials: bool) -> _Fit:
+        examples = self.examples if with_trials else self.examples.where("not is_trial")
+        fit, rows = self, with_trials | ~self.rows["is_trial"].to_numpy()
+        for done in range(max_rounds + 1):
+            point, solved = fit.problem.only(rows).solve(fit.point, sparsity)
+            fit = replace(fit, point=point, converged=False)
+            if done == max_rounds:
+                break
+            newcomers = _newcomers(examples, fit.model, sparsity, min(_FIRST_NEWCOMERS << 2 * done, _CELLS_PER_ROUND))
+            if not len(newcomers) and solved:
+                return replace(fit, converged=True)
+            fit = fit.joined_by(newcomers)
+        return fit
+
+    def joined_by(self, newcomers: np.ndarray) -> _Fit:
+        """The fit on ``newcomers`` and those of its features that have a weight."""
+        used = np.flatnonzero(self.point[:-1])
+        features = np.union1d(self.features[used], newcomers)
+        point = np.append(np.zeros(len(features)), self.point[-1])
+        point[features.searchsorted(self.features[used])] = self.point[used]
+        extract, schema = partial(_cells, features=features), "id bigint, column int, value float"
+        cells = map_slices(self.examples, extract, schema, size=_TRAINING_SLICE_BYTES).toArrow()
+        ids, column, value = (each.to_numpy() for each in cells.sort_by([("id", "ascending"), ("column", "ascending")]))
+        row = self.rows["id"].searchsorted(ids)
+        problem = replace(self.problem, row=row, column=column.astype(np.int64), value=value.astype(float))
+        return replace(self, features=features, problem=problem, point=point)
+
+    def best_on_trials(self) -> tuple[float, _Fit]:
+        """The sparsity whose fit to the other rows has the least loss on the trial rows, and that fit."""
+        is_trial, points = self.rows["is_trial"].to_numpy(), [self.point]
+        others, trials = self.problem.only(~is_trial), self.problem.only(is_trial)
+        for sparsity in SPARSITIES[1:]:
+            points.append(others.solve(points[-1], sparsity)[0])
+        best = np.argmin([trials.loss(point) for point in points])
+        return SPARSITIES[best], replace(self, point=points[best])
+
+
+def _cells(batch: pa.RecordBatch, features: np.ndarray) -> Columns:
+    row, column, value = WordCounts.of_differences(batch["text"], batch["swapped"]).columns(pd.Index(features))
+    return {"id": batch["id"].take(row), "column": column, "value": value.astype(np.float32)}
+
+
+def _newcomers(examples: DataFrame, model: ToxicityModel, sparsity: float, limit: int) -> np.ndarray:
+    """The most promising of the features that have no weight although one would lower the loss."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        weighted = np.fromiter(model.weights, np.int64)
+        for batch in (part for whole in batches for part in slices(whole, "text", 2 * SLICE_BYTES)):
+            counts = WordCounts.of_differences(batch["text"], batch["swapped"])
+            label = batch["toxic"].to_numpy(zero_copy_only=False)
+            slopes = logistic.slopes(model.evidence(counts), model.bias, label, batch["weight"].to_numpy())
+            for columns in counts.sums(-slopes, label == 0):
+                is_new = ~pd.Index(columns[0]).isin(weighted)
+                yield {name: values[is_new] for name, values in zip(("feature", "pull", "clean", "cells"), columns)}
+
+    parts = map_partitions(examples, sums, "feature bigint, pull double, clean double, cells double")
+    excess = F.sum("pull") - sparsity - logistic.CHANCE * F.sqrt(F.sum("clean"))
+    totals = parts.groupBy("feature").agg(excess.alias("excess"), F.sum("cells").alias("cells"))
+    due = totals.where(F.col("excess") > _SLACK).selectExpr("*", "-float(excess * excess / cells) as rank")
+    best = settle(due.drop("excess").orderBy("rank", "feature").limit(limit)).toArrow()
+    best = best.sort_by([("rank", "ascending"), ("feature", "ascending")])
+    return best["feature"].to_numpy()[: np.cumsum(best["cells"].to_numpy()).searchsorted(_CELLS_PER_ROUND) + 1]

@@ -13,8 +13,7 @@ from tests.llm.corpus import documents, prose
 def test_the_last_saved_model_is_loaded_and_other_kinds_are_refused(spark, folder):
     with pytest.raises(FileNotFoundError):
         ToxicityModel.load(spark, folder)
-    # Nonsense stems made up to stand for insults.
-    for model in (ToxicityModel({}, -2.0), ToxicityModel({"zorg": 1 / 3, "véxnit ": 4.0}, -3.1)):
+    for model in (ToxicityModel({}, -2.0), ToxicityModel({2**63 - 1: 1 / 3, -7: 4.0}, -3.1, converged=False)):
         model.save(spark, folder)
         assert ToxicityModel.load(spark, folder) == model
     with pytest.raises(FileNotFoundError):

@@ -1,10 +1,18 @@
 """The classifier finds abuse in unseen documents, and counterfactual training spares neutral mentions."""
 
+import math
 import random
+import string
+from collections import Counter
+from functools import reduce
 
 import pytest
+import regex
+import xxhash
 
-from lockstep.llm import toxicity
+from lockstep.llm import logistic, queries, toxicity
+from lockstep.llm.documents import in_fold
+from lockstep.llm.word_features import EDGE_VALUE, GRAM_BASE, MAX_GRAM
 from tests.builders import bag, table
 from tests.llm.corpus import documents, no_documents, odd_documents, prose
 
@@ -40,6 +48,78 @@ def test_abuse_is_found_in_unseen_forms_and_at_the_end_of_a_long_text(spark, mod
     assert flagged(spark, model, texts) == [True, True, True, False, False]
 
 
+def test_abuse_is_found_at_the_end_of_a_long_word_and_in_unspaced_text(spark, model):
+    unspaced = prose(7, 400_000).replace(" ", "")
+    texts = [f"{unspaced[:40]}vexnit {unspaced[40:80]}quarple", f"{unspaced}vexnitquarple{unspaced[:9]}", unspaced]
+    assert flagged(spark, model, texts) == [True, True, False]
+
+
+def plain_features(text):
+    def signed(number):
+        return (number + 2**63) % 2**64 - 2**63
+
+    features = Counter()
+    for word, count in Counter(regex.findall(r"[\p{L}\p{M}\p{N}\p{So}]+", text.lower())).items():
+        worth, spaced = math.log2(1 + count), f" {word} "
+        features[signed(xxhash.xxh3_64_intdigest(word.encode()))] += EDGE_VALUE * worth
+        grams = (spaced[at : at + size] for size in range(1, MAX_GRAM + 1) for at in range(len(spaced) - size + 1))
+        for gram in filter(str.strip, grams):
+            hashed = reduce(lambda total, character: total * GRAM_BASE + ord(character), gram, 1)
+            features[signed(hashed)] += (EDGE_VALUE if " " in gram else 1) * worth
+    return features
+
+
+def plain_score(model, features):
+    return 1 / (1 + math.exp(-model.bias - sum(model.weights.get(name, 0) * value for name, value in features.items())))
+
+
+def test_the_score_equals_a_plain_sum_over_all_features(spark):
+    texts = ["", "A a, b!", "Ünï 漢字漢字 😀 e\u0301 x1-x1_x1", prose(1, 60)]
+    dice, features = random.Random(0), list(map(plain_features, texts))
+    model = toxicity.ToxicityModel({name: dice.random() / 300 for each in features for name in each}, -2.0)
+    scores = [row[0] for row in documents(spark, texts).select(model.score(spark)).collect()]
+    assert scores == pytest.approx([plain_score(model, each) for each in features], abs=1e-12)
+
+
+def test_the_fit_is_optimal_for_every_feature_and_says_when_it_is_not(spark, biased):
+    docs, labels = biased[0].where("doc_id < 100"), biased[1].selectExpr("doc_id", "toxic ^ int(doc_id = 7) as toxic")
+    model, pull, clean = toxicity.train(docs, labels, fairness=0, sparsity=0.5), Counter(), Counter()
+    for row in docs.join(labels, "doc_id").collect():
+        features = plain_features(row.text)
+        error = row.toxic - plain_score(model, features)
+        for name, value in features.items():
+            pull[name] += error * value
+            clean[name] += value * (1 - row.toxic)
+    for name in pull:
+        weight = model.weights.get(name, 0)
+        excess = pull[name] - 0.5 - logistic.CHANCE * math.sqrt(clean[name]) - logistic.RIDGE * weight
+        assert (abs(excess) if weight else excess) < 0.06
+    assert model.converged and not toxicity.train(docs, labels, fairness=0, sparsity=0.5, max_rounds=0).converged
+
+
+@pytest.mark.parametrize("count", [600, 2000])
+def test_thousands_of_distinct_insults_are_all_learned(spark, count):
+    dice = random.Random(count)
+    insults = ["".join(dice.choices(string.ascii_lowercase, k=7)) for _ in range(count)]
+    texts = [f"{prose(n, 12)} {insults[n // 2 % count] if n % 2 else prose(-n, 1)}" for n in range(10 * count)]
+    docs = documents(spark, texts).selectExpr("*", "int(doc_id % 2) as toxic").repartition(4)
+    model = toxicity.train(docs, docs.where(~in_fold(4, 2)))
+    judged = docs.where(in_fold(4, 2)).withColumn("flag", (model.score(spark) >= toxicity.THRESHOLD).cast("int"))
+    caught, flags, toxic = judged.selectExpr("sum(flag * toxic)", "sum(flag)", "sum(toxic)").first()
+    assert model.converged and caught > 0.9 * max(flags, toxic)
+
+
+def test_held_out_labels_change_nothing(spark, folder, biased):
+    docs, labels = biased[0].where("doc_id < 100"), biased[1]
+    scores = []
+    for name, flip in {"true": in_fold(4, 9), "flipped": in_fold(4, 2)}.items():
+        docs.write.parquet(f"{folder}/{name}/documents.parquet")
+        flipped = labels.withColumn("toxic", labels["toxic"].bitwiseXOR(flip.cast("int")))
+        flipped.write.parquet(f"{folder}/{name}/labels.parquet")
+        scores.append(dict(queries.score_toxicity(spark, f"{folder}/{name}").select("doc_id", "score").collect()))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
 def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark, biased, model):
     neutral = [f"{prose(seed, 20)}. My neighbour is gay." for seed in range(1000, 1020)]
     assert all(flagged(spark, toxicity.train(*biased, fairness=0), neutral))
