@@ -54,12 +54,17 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Write a corpus-sized intermediate table to the shared folder, and free the shuffle files behind it."""
+def settle(frame: DataFrame, large_rows: bool = False) -> DataFrame:
+    """Write a corpus-sized intermediate table to the shared folder, and free the shuffle files behind it.
+
+    With ``large_rows``, the writer looks at its buffer after every row instead of after a hundred.
+    """
     spark = frame.sparkSession
-    path = scratch_path(spark)
+    path, writer = scratch_path(spark), frame.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    if large_rows:
+        writer = writer.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1)
     with settings(spark, _RELEASE_SHUFFLES):
-        frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+        writer.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,65 +1,37 @@
 """Exact counts of all frequent phrases of a corpus, per language, without shuffling its text.
 
-*Candidates* are found one length at a time. A phrase can be frequent only if the two phrases that are one
-word shorter are (Agrawal and Srikant's Apriori, 1994), and only if its hash bucket is (Park, Chen and Yu,
-1995). The frequent buckets of each length are broadcast as a Bloom filter of bounded size, a *sieve*. A full
-sieve lets more through and never less, so no frequent phrase is missed at any size of the corpus.
-
-The candidates are then compiled into double-array tries of bounded size, which are broadcast in turn.
-A task advances the states of all its text positions together, one word at a time, and counts the
-accepting states that they pass. Spark adds up the counts of the tasks.
+Apriori-safe candidates are compiled into double-array tries of bounded size, which are broadcast in turn.
+A task advances the states of all positions of a shard together, one word at a time, and counts the
+accepting states that they pass. Spark adds up the counts of the shards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.llm.batches import (
-    Columns,
-    as_one_batch,
-    flat_bytes,
-    list_array,
-    map_partitions,
-    offsets_of,
-    ranges,
-    scramble,
-    slices,
-)
-from lockstep.llm.documents import numbered, settle, valid_text
+from lockstep.llm.batches import Columns, as_one_batch, list_array, map_partitions, offsets_of, ranges
+from lockstep.llm.documents import numbered, settle
 from lockstep.llm.double_array import ROOT, DoubleArray
+from lockstep.llm.phrase_candidates import find_candidates, sift
+from lockstep.llm.phrase_text import Shard, encode_shards
 
-UNKNOWN_LANGUAGE = "und"
 TRIE_BYTES = 32 << 20
 MAX_TRIES = 16
 
-# The bytes that end a piece, which no phrase crosses, and those that only end a word.
-_ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
-_IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
-
-_SLICE_BYTES = 2 << 20
-_HASHES_HELD = 2 << 20
 _BYTES_PER_CANDIDATE = 16
-# A bucket is 40 bits of a hash. Its low bits choose a word of the sieve, and the others three bits in it.
-_BUCKET_SHIFT = np.uint64(24)
-_MAX_SIEVE_WORDS = 1 << 22
-_SIEVE_SHIFTS = (22, 28, 34)
-# The 64-bit golden ratio, an odd multiplier.
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "lang string, phrase string, count bigint"
-_TRIE = "trie bigint, symbols array<string>, base array<int>, check array<int>, ends array<long>, serials array<long>"
+_COUNTS_PER_ROW = 4_096
+_TRIE = "trie bigint, symbols array<string>, base array<int>, check array<int>, ends array<int>, serials array<long>"
 
 
 def count_phrases(
@@ -79,152 +51,66 @@ def count_phrases(
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("min_count and max_words must be positive")
-    context = docs.sparkSession.sparkContext
-    lang = F.make_valid_utf8(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)))
-    texts = docs.select(lang.alias("lang"), F.concat(valid_text(), F.lit("\n")).alias("text"))
-    sieves: list[Broadcast] = []
-    while len(sieves) < max_words and (sieve := _next_sieve(texts, tuple(sieves), min_count)) is not None:
-        sieves.append(context.broadcast(sieve))
-
-    def sightings(once: bool) -> DataFrame:
-        return map_partitions(texts, partial(_spell, sieves=sieves, once=once), _COUNTS)
-
-    candidates = numbered(sightings(once=True).select("lang", "phrase").distinct())
+    shards = encode_shards(docs)
+    found, sieves = find_candidates(shards, min_count, max_words)
+    candidates = numbered(found.union(shards.select("lang", F.lit("")).distinct()))
     size = candidates.selectExpr(f"sum(octet_length(lang || phrase) + {_BYTES_PER_CANDIDATE})").first()[0] or 0
     tries = math.ceil(size / trie_bytes)
     if 0 < tries <= max_tries:
-        counts = candidates.join(_count_with_tries(texts, candidates, tries), "serial").drop("serial")
+        counts = candidates.join(_count_with_tries(shards.drop("counts"), candidates, tries), "serial").drop("serial")
     else:
-        counts = sightings(once=False).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        counts = _count_by_shuffle(shards.drop("counts"), sieves)
     frequent = settle(counts.where((F.col("count") >= min_count) | (F.col("phrase") == "")))
     for sieve in sieves:
         sieve.unpersist()
     return frequent
 
 
-@dataclass(frozen=True)
-class _Text:
-    """The word positions of some documents. ``continues`` tells whether one is in the piece of the one before."""
-
-    words: pa.Array
-    word_at: np.ndarray
-    langs: pa.Array
-    lang_at: np.ndarray
-    continues: np.ndarray
-
-    @classmethod
-    def all_of(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[_Text]:
-        """Slices of documents that each end in a line break."""
-        return (cls._of(part) for batch in batches for part in slices(batch, "text", _SLICE_BYTES))
-
-    @classmethod
-    def _of(cls, batch: pa.RecordBatch) -> _Text:
-        data, offsets = flat_bytes(pc.ascii_lower(batch["text"]))
-        in_word = _IN_WORD[data]
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-        buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[in_word])]
-        words = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
-        continues = np.zeros(len(starts) + 1, bool)
-        if len(starts):
-            continues[1:] = ~np.logical_or.reduceat(_ENDS_PIECE[data], starts)
-        langs = batch["lang"].dictionary_encode()
-        lang_at = langs.indices.to_numpy().repeat(np.diff(starts.searchsorted(offsets)))
-        spellings = (values.dictionary.cast(pa.string()) for values in (words, langs))
-        return cls(next(spellings), words.indices.to_numpy(), next(spellings), lang_at, continues)
-
-    def sift(self, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions and hashes of the phrases of 0, 1, 2, ... words that pass the sieve of their length.
-
-        Last come those that are one word longer than any sieve, and of which both shorter phrases passed.
-        """
-        word_hashes, at, hashes = _hashes(self.words), np.arange(len(self.word_at)), _hashes(self.langs)[self.lang_at]
-        yield at, hashes
-        for length in range(len(sieves) + 1):
-            if length:
-                joins = np.flatnonzero((at[1:] == at[:-1] + 1) & self.continues[at[1:]])
-                at, hashes = at[joins], hashes[joins]
-            hashes = scramble(hashes * _STEP + word_hashes[self.word_at[at + length]])
-            if length < len(sieves):
-                passes = np.flatnonzero(_is_in(sieves[length].value, hashes >> _BUCKET_SHIFT))
-                at, hashes = at[passes], hashes[passes]
-            yield at, hashes
-
-
-def _hashes(strings: pa.Array) -> np.ndarray:
-    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
-
-def _is_in(sieve: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    buckets = buckets.view(np.int64)
-    words = sieve[buckets & (len(sieve) - 1)]
-    return reduce(np.bitwise_and, (words >> (buckets >> shift & 63) for shift in _SIEVE_SHIFTS)) & 1
-
-
-def _next_sieve(texts: DataFrame, sieves: Sequence[Broadcast], min_count: int) -> np.ndarray | None:
-    """The sieve, of at most 32 MB, for phrases one word longer than the last. None if no such phrase is frequent."""
-    tallies = map_partitions(texts, partial(_tally_buckets, sieves=sieves), "bucket bigint, count bigint")
-    frequent = settle(tallies.groupBy("bucket").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
-    if not (buckets := frequent.count()):
-        return None
-    sieve = np.zeros(min(1 << (buckets // 2).bit_length(), _MAX_SIEVE_WORDS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(bucket, {shift}) & 63))" for shift in _SIEVE_SHIFTS)
-    words = frequent.groupBy(F.expr(f"int(bucket & {len(sieve) - 1}) as word")).agg(F.expr(f"bit_or({bits}) as bits"))
-    filled = words.toArrow()
-    sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return sieve
-
-
-def _tally_buckets(batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast]) -> Iterator[Columns]:
-    def tally(hashes: list[np.ndarray]) -> Columns:
-        buckets, counts = np.unique(np.concatenate(hashes) >> _BUCKET_SHIFT, return_counts=True)
-        return {"bucket": buckets.view(np.int64), "count": counts}
-
-    held = []
-    for text in _Text.all_of(batches):
-        *_, (_, hashes) = text.sift(sieves)
-        held.append(hashes)
-        if sum(map(len, held)) >= _HASHES_HELD:
-            yield tally(held)
-            held = []
-    if held:
-        yield tally(held)
-
-
-def _spell(batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast], once: bool) -> Iterator[Columns]:
-    """The phrases of each slice that pass the sieves. ``once`` leaves out those that the task has spelled lately."""
-    spelled = [np.empty(0, np.uint64)] * (len(sieves) + 1)
-    for text in _Text.all_of(batches):
-        for length, (at, hashes) in enumerate(islice(text.sift(sieves), len(spelled))):
-            number, distinct = pd.factorize(hashes)
-            places, counts = np.empty(len(distinct), np.int64), np.bincount(number)
-            places[number] = at
-            if once:
-                is_new = ~pd.Index(distinct).isin(spelled[length])
-                spelled[length] = np.concatenate([spelled[length], distinct[is_new]])[-_HASHES_HELD:]
-                places, counts = places[is_new], counts[is_new]
-            sizes = np.full(len(places), length)
-            words = list_array(offsets_of(sizes), text.words.take(text.word_at[ranges(places, sizes)]))
-            yield {"lang": text.langs.take(text.lang_at[places]), "phrase": pc.binary_join(words, " "), "count": counts}
-
-
-def _count_with_tries(texts: DataFrame, candidates: DataFrame, tries: int) -> DataFrame:
+def _count_with_tries(shards: DataFrame, candidates: DataFrame, tries: int) -> DataFrame:
     """The ``count`` of each candidate's ``serial``. Executors build the tries, and one at a time is broadcast."""
     dealt = candidates.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)))
-    built = settle(dealt.groupBy("trie").applyInArrow(lambda share: _PhraseTrie.build(share), _TRIE))
+    built = settle(dealt.groupBy("trie").applyInArrow(lambda share: _PhraseTrie.build(share), _TRIE), large_rows=True)
     counted = []
     for (number,) in built.select("trie").collect():
         row = built.where(F.col("trie") == number).drop("trie").toArrow()
-        trie = texts.sparkSession.sparkContext.broadcast(_PhraseTrie.of(row))
-        tallies = map_partitions(texts, partial(_count_in_task, trie=trie), "serial bigint, count bigint")
-        counted.append(settle(tallies.groupBy("serial").agg(F.sum("count").alias("count"))))
+        trie = shards.sparkSession.sparkContext.broadcast(_PhraseTrie.of(row))
+        stretches = map_partitions(shards, partial(_count_in_task, trie=trie), "first int, counts binary")
+        sums = map_partitions(stretches.repartition("first"), partial(_add_up, trie=trie), "serial long, count long")
+        counted.append(settle(sums))
         trie.unpersist()
     return reduce(DataFrame.union, counted)
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch], trie: Broadcast) -> Iterator[Columns]:
-    counts = sum(map(trie.value.count, _Text.all_of(batches)), np.zeros(len(trie.value.serials), np.int64))
-    yield {"serial": trie.value.serials[counts > 0], "count": counts[counts > 0]}
+    """The task's array of counts, in stretches that are named by their ``first`` candidate."""
+    counts = sum(map(trie.value.count, Shard.all_of(batches)), np.zeros(len(trie.value.serials), np.int64))
+    firsts = np.unique(np.flatnonzero(counts) // _COUNTS_PER_ROW) * _COUNTS_PER_ROW
+    yield {"first": firsts, "counts": [counts[at : at + _COUNTS_PER_ROW].astype("<i8").tobytes() for at in firsts]}
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], trie: Broadcast) -> Iterator[Columns]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for first, counts in zip(batch["first"].to_pylist(), batch["counts"]):
+            sums[first] = sums.get(first, 0) + np.frombuffer(counts.as_buffer(), "<i8")
+    for first, counts in sums.items():
+        yield {"serial": trie.value.serials[first : first + len(counts)], "count": counts}
+
+
+def _count_by_shuffle(shards: DataFrame, sieves: Sequence[Broadcast]) -> DataFrame:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in Shard.all_of(batches):
+            words = pa.array(shard.words, pa.string())
+            for length, (at, _) in enumerate(sift(shard, sieves), start=1):
+                sizes = np.full(len(at), length)
+                phrases = list_array(offsets_of(sizes), words.take(shard.word_at[ranges(at, sizes)]))
+                found, counts = pc.binary_join(phrases, " ").value_counts().flatten()
+                yield {"lang": pa.repeat(shard.lang, len(found)), "phrase": found, "count": counts}
+
+    sightings = shards.selectExpr("lang", "'' as phrase", "size as count")
+    if sieves:
+        sightings = sightings.union(map_partitions(shards, spell, "lang string, phrase string, count bigint"))
+    return sightings.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)
@@ -252,34 +138,34 @@ class _PhraseTrie:
         paths[np.concatenate([offsets[:-1], ranges(offsets[:-1] + 1, sizes - 1)])] = symbols.indices.to_numpy()
         digits = list(_digits(paths, len(symbols.dictionary)))
         states, ends = DoubleArray.build(np.stack(digits, axis=1).ravel(), offsets * len(digits))
-        arrays = {**vars(states), "symbols": symbols.dictionary, "ends": ends, "serials": batch["serial"]}
-        lists = {name: list_array([0, len(values)], values) for name, values in arrays.items()}
-        return pa.table({"trie": batch["trie"][:1], **lists})
+        numbers = {**vars(states), "ends": ends.astype(np.int32), "serials": batch["serial"]}
+        lists = {name: list_array([0, len(values)], values) for name, values in numbers.items()}
+        alphabet = list_array([0, len(symbols.dictionary)], symbols.dictionary)
+        return pa.table({"trie": batch["trie"][:1], "symbols": alphabet, **lists})
 
     @classmethod
     def of(cls, row: pa.Table) -> _PhraseTrie:
         symbols, *numbers = (pc.list_flatten(column).combine_chunks() for column in row.columns)
         base, check, ends, serials = (values.to_numpy() for values in numbers)
-        return cls(symbols, DoubleArray(base, check), ends, serials)
-
-    def count(self, text: _Text) -> np.ndarray:
-        """How often each candidate occurs in ``text``."""
-        symbol_at = self._numbers(text.words)[text.word_at]
-        states, is_alive = self._advance(np.full(len(text.langs), ROOT), self._numbers(text.langs))
-        at = np.flatnonzero(is_alive[text.lang_at])
-        passed = [states[text.lang_at[at]]]
+        return cls(symbols.cast(pa.binary()), DoubleArray(base, check), ends, serials)
+
+    def count(self, shard: Shard) -> np.ndarray:
+        """How often each candidate occurs in a shard."""
+        spellings = pa.array([*shard.words, shard.lang.encode()], pa.binary())
+        symbols = pc.index_in(spellings, self.symbols).fill_null(-1).to_numpy()
+        [start], [is_known] = self._advance(np.array([ROOT]), symbols[-1:])
+        at = np.arange(len(shard.word_at) if is_known else 0)
+        symbol_at, passed = symbols[shard.word_at], [np.full(len(at), start)]
         for length in count():
-            goes_on = text.continues[at + length] if length else slice(None)
+            goes_on = np.flatnonzero(shard.continues[at + length]) if length else slice(None)
             at = at[goes_on]
             states, is_alive = self._advance(passed[-1][goes_on], symbol_at[at + length])
-            at = at[is_alive]
-            passed.append(states[is_alive])
+            alive = np.flatnonzero(is_alive)
+            at = at[alive]
+            passed.append(states[alive])
             if not len(at):
                 return np.bincount(np.concatenate(passed), minlength=len(self.states.base))[self.ends]
 
-    def _numbers(self, strings: pa.Array) -> np.ndarray:
-        return pc.index_in(strings, self.symbols).fill_null(-1).to_numpy()
-
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_alive = symbols >= 0
         for digit in _digits(symbols, len(self.symbols)):

@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lockstep.llm import phrases, queries, queries_sql
+from lockstep.llm import phrase_candidates, phrases, queries, queries_sql
 from lockstep.llm.batches import offsets_of
 from lockstep.llm.collocations import collocations, score_phrases
 from lockstep.llm.double_array import ROOT, DoubleArray
@@ -77,13 +78,22 @@ def test_counts_are_exact_however_many_tries_the_candidates_need(spark, rows, pl
 
 
 def test_sieves_that_are_full_lose_nothing_and_the_tries_give_the_counts(spark, rows, monkeypatch):
-    monkeypatch.setattr(phrases, "_MAX_SIEVE_WORDS", 2)
+    monkeypatch.setattr(phrase_candidates, "_MAX_SIEVE_WORDS", 2)
     docs = table(spark, rows, TEXTS).repartition(2)
     assert counted(phrases.count_phrases(docs, 4, 2)) == plain_counts(rows, 4, 2)
     monkeypatch.setattr(phrases, "_count_with_tries", lambda *_: table(spark, [], "serial bigint, count bigint"))
     assert phrases.count_phrases(docs, 4, 1).isEmpty()
 
 
+def test_words_whose_short_hashes_collide_are_still_counted_apart(spark):
+    words = [b"w%d" % number for number in range(60_000)]
+    tags = phrase_candidates._hash_words(repeat(phrase_candidates._seed("en")), words) & phrase_candidates._WORD_MASK
+    [(shared, _)] = Counter(tags.tolist()).most_common(1)
+    one, other = (words[at].decode() for at in np.flatnonzero(tags == shared))
+    rows = [("en", f"the {one}. " * 5 + f"the {other}. " * 2 + f"{other}. " * 2)]
+    assert counted(phrases.count_phrases(table(spark, rows, TEXTS), 4, 2)) == plain_counts(rows, 4, 2)
+
+
 @pytest.mark.parametrize(("percent", "top"), [(100, 1000), (60, 7)])
 def test_scores_nesting_and_ranks_equal_the_plain_program(spark, rows, at_scale, percent, top):
     found = collocations(table(spark, rows, TEXTS).repartition(2), 4, 5, percent, top)
