@@ -62,7 +62,8 @@ def near(key: str, listed: np.ndarray, spans: int = SPANS_PER_SCAN) -> str:
     widest = np.argsort(gaps, kind="stable")[::-1][: spans - 1]
     cuts = np.sort(widest[gaps[widest] > 1])
     ends = zip(listed[np.append(0, cuts + 1)].tolist(), listed[np.append(cuts, -1)].tolist())
-    return _any_of([f"`{key}` = {low}L" if low == high else f"`{key}` between {low}L and {high}L" for low, high in ends])
+    tests = (f"= {low}L" if low == high else f"between {low}L and {high}L" for low, high in ends)
+    return _any_of([f"`{key}` {test}" for test in tests])
 
 
 def _any_of(conditions: Sequence[str]) -> str:

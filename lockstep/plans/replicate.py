@@ -52,7 +52,7 @@ def admit(replica: Replica, changes: DataFrame, with_past: bool = True) -> tuple
 
 
 def seen_transactions(replica: Replica, delivered: DataFrame, archive: DataFrame | None = None) -> DataFrame | None:
-    """At least those of the ``delivered`` transactions that are in the ledger, or in ``archive`` before the checkpoint."""
+    """At least those ``delivered`` transactions that are in the ledger, or in ``archive`` before the checkpoint."""
     entries = possible_entries(replica, delivered)
     if archive is None:
         return entries

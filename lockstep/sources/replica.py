@@ -44,7 +44,8 @@ class Replica(RangedRows):
         occupied = stored.number and (stored.job.job_id != job.job_id or stored.step or stored.tables["rows"].paths)
         if occupied or set(stored.folder.names()) - {VERSIONS, PARTS}:
             raise DestinationNotEmpty(f"{path} is not empty")
-        edits = f"key bigint, op string, row struct<{schemas.rows(table)}>, step bigint, origin string, log_offset bigint"
+        row = f"struct<{schemas.rows(table)}>"
+        edits = f"key bigint, op string, row {row}, step bigint, origin string, log_offset bigint"
         facts = {"table": dataclasses.asdict(table), "job": dataclasses.asdict(job), "totals": {}}
         return stored.note(**facts, step=0, unfolded=0).replace(
             rows=Parts(table.schema),

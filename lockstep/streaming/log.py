@@ -115,8 +115,9 @@ class Apply(Consumer[Replica]):
                 return state
             if end == job.gate:
                 state = state.with_job(next_offset=end)
-        state = state.replace(pending=_from_run_start(records, end)) if left_over is None else state.append(pending=batch)
-        return state.note(read_until=end)
+        if left_over is not None:
+            return state.append(pending=batch).note(read_until=end)
+        return state.replace(pending=_from_run_start(records, end)).note(read_until=end)
 
 
 def _offset_after(records: DataFrame, count: int | None) -> int | None:

@@ -12,12 +12,9 @@ from lockstep.streaming.log import Apply
 from tests.builders import commits, delete, envelope, owners, records, replica, write
 
 LONG = [envelope("long", write(10 + n), index=n, final=n == 4, total=5) for n in range(5)]
-LOG = dict(
-    zip(
-        [0, 1, 2, 3, 4, 5, 9, 20, 21, 30, 31],
-        [envelope("a", write(1)), *LONG, envelope("a", write(1)), *commits(delete(1), write(2)), "unreadable", *LONG[:1]],
-    )
-)
+FIRST = envelope("a", write(1))
+IN_ORDER = [FIRST, *LONG, FIRST, *commits(delete(1), write(2)), "unreadable", LONG[0]]
+LOG = dict(zip([0, 1, 2, 3, 4, 5, 9, 20, 21, 30, 31], IN_ORDER))
 FINAL = dict.fromkeys([2, 10, 11, 12, 13, 14], "x")
 
 

@@ -37,8 +37,10 @@ def opener(spark, folder, seen):
 
 def in_fragments(whole):
     changes = whole["Changes"]
-    pieces = ({"Changes": [change], "FragmentIndex": n, "Final": n + 1 == len(changes)} for n, change in enumerate(changes))
-    return [{**whole, "Count": 1, **piece} for piece in pieces]
+    return [
+        {**whole, "Count": 1, "Changes": [change], "FragmentIndex": index, "Final": index + 1 == len(changes)}
+        for index, change in enumerate(changes)
+    ]
 
 
 def test_it_resumes_inside_a_run_and_a_window_and_waits_at_a_gate(spark, folder):
@@ -79,7 +81,8 @@ def test_a_random_history_cut_inside_runs_equals_the_batch_job_and_the_source(sp
     streamed = load().state
     batch = initial_load(JOB, ACCOUNTS, log, manifest(spark, RANGES), scans(spark, history.seen), f"{folder}/batch")
     assert owners(streamed.rows) == owners(batch.rows) == history.source
-    assert (streamed.job, bag(streamed.ledger), bag(streamed.chunks)) == (batch.job, bag(batch.ledger), bag(batch.chunks))
+    assert streamed.job == batch.job
+    assert (bag(streamed.ledger), bag(streamed.chunks)) == (bag(batch.ledger), bag(batch.chunks))
 
 
 def test_a_destination_with_rows_or_of_another_job_is_refused(spark, folder):

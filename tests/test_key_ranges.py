@@ -94,12 +94,14 @@ def test_a_large_replica_is_laid_out_once_and_then_caught_up_range_by_range(spar
     assert laid_out.is_in_ranges and len(laid_out.range_folders) == len(STORED)
     before, current = files_of(laid_out), catch_up(laid_out, log)
     assert rewritten(before, files_of(current)) == {4, 5}
-    assert owners(current.rows) == {key: owner for key, owner in (STORED | {-4: "first", 40: "second"}).items() if key != 30}
+    expected = STORED | {-4: "first", 40: "second"}
+    assert owners(current.rows) == {key: owner for key, owner in expected.items() if key != 30}
 
 
 def test_a_replica_fetches_stored_rows_with_their_unfolded_edits(spark, folder):
     stored = fold_stream(replica(spark, folder, STORED).publish(), ranges=4)
-    edited = apply_changes(stored, archive(spark, commits(delete(10), write(11, "new"), write(40, "unasked")))).publish()
+    changes = archive(spark, commits(delete(10), write(11, "new"), write(40, "unasked")))
+    edited = apply_changes(stored, changes).publish()
     fetched = edited.fetch(Keys.of(keys(spark, 10, 11, 20)))
     assert owners(fetched) == {11: "new", 20: "stored"}
     assert sum("/rows-" in file for file in fetched.inputFiles()) == 1

@@ -30,8 +30,8 @@ def ledger_parts(spark, folder, count):
 
 
 def opened_for(state, numbers):
-    wanted = table(state.spark, [(SOURCE.generation, lsn_of(number)) for number in numbers], "generation string, lsn string")
-    entries = possible_entries(state, wanted)
+    wanted = [(SOURCE.generation, lsn_of(number)) for number in numbers]
+    entries = possible_entries(state, table(state.spark, wanted, "generation string, lsn string"))
     return set() if entries is None else {row.xid // PER_PART for row in entries.collect()}
 
 

@@ -307,7 +307,8 @@ def test_a_restart_of_all_jobs_meets_each_outcome(spark, tmp_path):
     ]
     planned = [*TABLES["job_chunks"], ("odd", "retry", *LEFT, "pending"), ("odd", "retry", *RIGHT, "failed")]
     named = json.dumps({"sync_jobs": jobs, "log_records": TABLES["log_records"]})
-    tables = deployment(tmp_path, job_chunks=planned, **json.loads(named.replace(JOB.system_id, ACCOUNTS_SOURCE.system_id)))
+    renamed = json.loads(named.replace(JOB.system_id, ACCOUNTS_SOURCE.system_id))
+    tables = deployment(tmp_path, job_chunks=planned, **renamed)
     assert sorted(bag(replicas.restart_jobs(spark, tables))) == [
         ("drifted", "schema_drift", FIRST, 0, 100, 0, Decimal(0)),
         ("live", "restarted", FIRST, 0, 108, 3, Decimal(0)),
