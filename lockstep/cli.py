@@ -37,6 +37,7 @@ from lockstep.plans import (
     retention,
     verify,
 )
+from lockstep.plans.promote import MAX_DELTA_KEYS
 from lockstep.sources import schemas
 from lockstep.sources.aligned import AlignedTable, buckets_for, compare_all
 from lockstep.sources.jdbc import Database
@@ -240,7 +241,7 @@ class Commands:
         log: str,
         at_validation: str,
         at_promotion: str,
-        max_delta_keys: int = promote.MAX_DELTA_KEYS,
+        max_delta_keys: int = MAX_DELTA_KEYS,
     ) -> Outcome:
         """Validate a rebuilt replica at two barriers and swap it in."""
         replicas = [Replica.open(self.spark, path) for path in (serving, candidate)]
@@ -263,7 +264,7 @@ class Commands:
         return asdict(result), result.outcome == "validated"
 
     def swap(
-        self, serving: str, candidate: str, log: str, frozen: str, max_delta_keys: int = promote.MAX_DELTA_KEYS
+        self, serving: str, candidate: str, log: str, frozen: str, max_delta_keys: int = MAX_DELTA_KEYS
     ) -> Outcome:
         """Recheck a validated replica on the keys changed up to the next promotion barrier, and swap it in."""
         jobs = [Replica.open(self.spark, path) for path in (serving, candidate)]
