@@ -4,28 +4,43 @@ PartEnum signatures put every similar pair into a common *bucket*, and candidate
 their whole shingle sets. A bucket is never expanded into its pairs. Its members are first compared
 with one central member, which joins a group of near copies of any size in linear work. Only the members
 of buckets that still span several components go on. Of those, only the pairs are tried that lie in
-different components and that an exact bound on their overlap leaves possible. So the components are
-those of the full join, although links inside a component are not enumerated.
+different components and that an exact bound on their overlap leaves possible. Where many components
+crowd together, as on templated pages, the sets get further levels of signatures in tiles of bounded size.
+So the components are those of the full join, although links inside a component are not enumerated.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.llm.batches import as_one_batch
 from lockstep.llm.components import connected_components
 from lockstep.llm.documents import SHINGLE_WORDS, digest, numbered, one_row_each, settle, uniform, whole_text
 from lockstep.llm.overlap import ROOMS_SCHEMA, Rooms
 from lockstep.llm.partenum import SETS_SCHEMA, SignedSets
 from lockstep.llm.tally import with_corpus_totals
+from lockstep.llm.tiles import Tile
 from lockstep.operators.skew import salted_join
+from lockstep.workspace import parallelism
+
+logger = logging.getLogger(__name__)
 
 SIMILARITY_PERCENT = 75
 
 _PROBE_GROWTH = 64
 
+# A shingle is crowded if more than so many of its sets, and most of them, lie outside its largest component.
+_CROWD = 16
+# A tile is two blocks of about so many shingles each, in which a set counts for at least the second number.
+_BLOCK_SHINGLES = 1 << 19
+_LEAST_SET_SHINGLES = 256
+
 
 def near_duplicate_groups(
     docs: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_words: int = SHINGLE_WORDS
@@ -39,7 +54,8 @@ def near_duplicate_groups(
 
     A null, empty or blank text has an empty set and links with nothing. A null id is never a
     component's name unless it has no other. Rows that share an id are judged by their own texts,
-    and repeated rows each get the same answer. Other columns are ignored.
+    and repeated rows each get the same answer. Other columns are ignored, and an empty table gives no rows.
+    A very long text is read whole, in some tens of times its size of memory.
     """
     if not 50 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be above 50 and at most 100, and a shingle at least one word")
@@ -83,10 +99,13 @@ def _link(sets: DataFrame, percent: int) -> DataFrame:
     pending = _contested(_with_roots(_openings(_in_divided_buckets(sets, forest), percent), forest))
     quota = _PROBE_GROWTH
     while not pending.isEmpty():
+        crowded, pending = pending.where("is_crowded"), pending.where("not is_crowded")
         # A probe meets its possible partners in other components and then leaves. A shingle is
         # finished once all its outsiders have left or joined the largest component.
         is_probe = F.col("is_outsider") & (uniform("node") * F.col("outsiders") < quota)
         links = _verified(_pairs_with_probes(pending, is_probe), sets, percent)
+        if not crowded.isEmpty():
+            links = links.union(_links_in_tiles(crowded, sets, percent))
         if not links.isEmpty():
             forest = connected_components(forest.union(links))
         waiting = pending.where(~is_probe & (F.col("outsiders") > quota)).select("shingle", "node", "size", "room")
@@ -130,16 +149,17 @@ def _contested(openings: DataFrame) -> DataFrame:
     shingles = shares.groupBy("shingle").agg(
         F.expr("max(struct(members, root)).root as largest"),
         F.expr("sum(members) - max(members) as outsiders"),
+        F.expr(f"sum(members) - max(members) > greatest(max(members), {_CROWD}) as is_crowded"),
         F.expr("bit_xor(membership) as membership"),
         F.expr("max(room) as room"),
     )
     contested = settle(
         shingles.where("outsiders > 0")
-        .groupBy("membership", "largest", "outsiders")
+        .groupBy("membership", "largest", "outsiders", "is_crowded")
         .agg(F.max_by("shingle", "room").alias("shingle"))
     )
     marked = salted_join(openings, contested, ["shingle"], ["node"])
-    return settle(marked.selectExpr(*openings.columns, "root != largest as is_outsider", "outsiders"))
+    return settle(marked.selectExpr(*openings.columns, "root != largest as is_outsider", "outsiders", "is_crowded"))
 
 
 def _pairs_with_probes(pending: DataFrame, is_probe: Column) -> DataFrame:
@@ -154,6 +174,33 @@ def _pairs_with_probes(pending: DataFrame, is_probe: Column) -> DataFrame:
     )
 
 
+def _links_in_tiles(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the sets of each crowded shingle as all its pairs would. A set travels once for each tile."""
+
+    def link(members: pa.Table) -> pa.Table:
+        batch = as_one_batch(members.sort_by("size"))
+        sizes, roots, nodes = (batch[name].to_numpy() for name in ("size", "root", "node"))
+        tile = Tile(batch["shingles"].flatten().to_numpy(), sizes, roots, percent).link()
+        # The first set is its own root. Its row carries the count.
+        joined = np.append(0, np.flatnonzero(roots[tile.root] != roots))
+        verified = (joined == 0) * tile.verified
+        return pa.table({"node": nodes[joined], "partner": nodes[tile.root[joined]], "verified": verified})
+
+    weight = f"sum(greatest(size, {_LEAST_SET_SHINGLES}))"
+    blocks = crowded.groupBy("shingle").agg(F.expr(f"least(ceil({weight} / {_BLOCK_SHINGLES}), count(*)) as blocks"))
+    placed = (
+        salted_join(crowded, blocks, ["shingle"], ["node"])
+        .selectExpr("*", "pmod(xxhash64(node), blocks) as own", "explode(sequence(0, blocks - 1)) as other")
+        .where("own != other or blocks = 1")
+        .selectExpr("shingle", "least(own, other) * blocks + greatest(own, other) as tile", "node", "size", "root")
+    )
+    members = salted_join(placed, sets.select("node", "shingles"), ["node"], ["shingle", "tile"], like=crowded)
+    tiles = members.repartition(parallelism(sets.sparkSession), "shingle", "tile").groupBy("shingle", "tile")
+    links = settle(tiles.applyInArrow(link, "node bigint, partner bigint, verified bigint"))
+    logger.info("%d pairs were verified in tiles", links.agg(F.sum("verified")).first()[0])
+    return links.where("node != partner").drop("verified")
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs of ``node`` and ``partner`` whose sets reach the threshold."""
     pairs = settle(candidates.select("node", "partner").distinct())

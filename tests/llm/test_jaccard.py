@@ -9,7 +9,8 @@ import pytest
 
 from lockstep.llm import jaccard
 from lockstep.llm.components import connected_components
-from lockstep.llm.partenum import SignedSets
+from lockstep.llm.partenum import SignedSets, shingle_sets
+from lockstep.llm.tiles import Tile
 from tests.builders import bag, table
 from tests.llm.corpus import documents, edited, no_documents, odd_documents, prose, shingles_of
 
@@ -103,6 +104,59 @@ def test_a_large_group_of_lightly_and_heavily_edited_copies_is_not_expanded_into
     assert 100 < len(expected) and sum(tried) < 25 * len(texts)
 
 
+def templated(count, values=10):
+    """Forms of 200 words with 12 slots, and the links of all pairs: those that differ in at most 5 slots."""
+    slots = np.random.default_rng(values).integers(values, size=(count, 12))
+    words = np.tile(np.array([f"word{number}" for number in range(200)], object), (count, 1))
+    words[:, 10:200:16] += slots.astype(str).astype(object) + "!"
+    links = np.argwhere(np.triu((slots[:, None] != slots).sum(axis=2) <= 5, 1)).tolist()
+    return [" ".join(form) for form in words], links
+
+
+def linked_in_a_tile(texts, percent=75, width=5):
+    """The smallest text that each is linked with."""
+    order = np.argsort([len(shingles_of(text, width)) for text in texts], kind="stable")
+    tile = Tile(*shingle_sets(pa.array(texts).take(order), width), order, percent).link()
+    return smallest_reachable(len(texts), zip(order.tolist(), order[tile.root].tolist()))
+
+
+@pytest.mark.parametrize("percent", [51, 75, 90, 100])
+@pytest.mark.parametrize("universe", [5, 14, 24, 60])
+def test_further_signature_levels_lose_no_link(percent, universe):
+    dice = random.Random(universe)
+    share = 1.2 * (percent / 100) ** 2 / (1 + (percent / 100) ** 2) + universe / 400
+    texts = [" ".join(f"w{word}" for word in range(universe) if dice.random() < share) or "w0" for _ in range(150)]
+    expected = smallest_reachable(len(texts), similar_pairs([shingles_of(text, 1) for text in texts], percent))
+    assert linked_in_a_tile(texts, percent, width=1) == expected
+
+
+def test_templated_pages_equal_all_pairs_and_their_work_grows_well_below_the_square(spark, caplog, monkeypatch):
+    verified, work = jaccard._verified, []
+
+    def counting(candidates, *arguments):
+        work[-1] += candidates.select("node", "partner").distinct().count()
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    for count in (500, 2000):
+        texts, links = templated(count)
+        work.append(0)
+        with caplog.at_level("INFO", jaccard.logger.name):
+            found = jaccard.near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id")
+        assert sorted(bag(found)) == list(enumerate(smallest_reachable(count, links)))
+        work[-1] += sum(record.args[0] for record in caplog.records if record.name == jaccard.logger.name)
+        caplog.clear()
+    assert 0 < work[1] < 3.2**2 * work[0] and work[1] < 0.05 * 2000 * 1999 / 2, work
+
+
+def test_a_crowd_that_fills_several_tiles_loses_no_link(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 4000)
+    texts, links = templated(200, values=5)
+    found = jaccard.near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id")
+    assert sorted(bag(found)) == list(enumerate(smallest_reachable(len(texts), links)))
+    assert sorted(map(tuple, links)) == similar_pairs(list(map(shingles_of, texts))) != []
+
+
 def test_odd_rows_stay_with_their_columns_and_a_repeated_row_stays_once(spark):
     docs = odd_documents(spark)
     kept = jaccard.drop_near_duplicates(docs)
