@@ -61,7 +61,8 @@ class DigestIndex:
         The verdict is ``doc_id``, ``keep_id`` (the document that stands for the text), ``copies``
         (rows with that text in this delivery), ``kept`` and ``digest``. A text from an earlier
         delivery is not kept again. Otherwise exactly one row is kept, the one with the largest
-        id, even if that row is repeated; a null id is the smallest. Other columns are ignored.
+        id, even if that row is repeated; a null id is the smallest. Other columns are ignored. A text of
+        any length is digested whole, and an empty delivery adds nothing and has no verdicts.
 
         Admitting a delivery again under the same name adds nothing twice and gives the same
         verdicts, so a job that failed at any point can simply be rerun.

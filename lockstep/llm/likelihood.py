@@ -62,7 +62,8 @@ class LanguageModel:
         ``score`` is the log10 probability of the whole text over all its segmentations into pieces.
         ``base_score`` is that of its tokens under add-one smoothed counts, of which ``n_known`` were
         seen in training. A null or blank text is the end token alone. Every row is scored by
-        itself, whatever its id, and other columns are ignored.
+        itself, whatever its id, and other columns are ignored. An empty table gives no rows, and a very
+        long text is scored whole, in some tens of times its size of memory.
 
         The counts of at most ``common_words`` short words are broadcast, and all other words are
         joined to theirs. The split does not affect the result.

@@ -46,7 +46,9 @@ class MinHash:
         """The packed fingerprint of a whole text, as an array of 64-bit words.
 
         The case of A to Z and the kind of white space do not matter. A text with fewer words than
-        a shingle is one shingle, so null, empty and blank texts all share one fingerprint.
+        a shingle is one shingle, so null, empty and blank texts all share one fingerprint. It depends on
+        the text alone, so repeated rows agree and an empty table stays empty. A very long text is hashed
+        whole, in about ten times its size of memory.
         """
         hashes = _let(words(fold_case(F.coalesce(text, F.lit("")))), self._shingle_hashes)
         return _let(_let(self._bin_minima(hashes), self._densify), self._pack)

@@ -79,7 +79,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     The rows keep exactly their columns. A null source is a source like any other, and a source
     without a rate is left out. Draws depend on ``seed``, ``doc_id`` and ``text``, nulls included,
-    so repeated rows each get the same count.
+    so repeated rows each get the same count. A text of any length is carried whole, and an empty
+    table stays empty.
     """
     # The input's columns travel under their numbers, where no name of theirs can clash.
     carried = [f"column_{number}" for number in range(len(docs.columns))]

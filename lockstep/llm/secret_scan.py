@@ -65,7 +65,8 @@ class RandomnessModel:
         of an assignment, that is the value alone. The model adds tokens of at least ``min_length``
         characters whose randomness reaches ``threshold``, unless a rule's span covers them. Spans count
         code points, end exclusively, and are ordered by start and then by rule. A null text has none.
-        Every row is scanned by itself, whatever its id, and other columns are ignored.
+        Every row is scanned by itself, whatever its id, and other columns are ignored. An empty table
+        gives no rows, and a very long text needs a few times its size of memory.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         texts = docs.select("doc_id", valid_text().alias("text"))

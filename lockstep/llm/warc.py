@@ -53,6 +53,8 @@ def write_archive(
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new archive.
 
+    An empty table gives an archive without records.
+
     The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of at least
     ``revisit_from`` bytes, the one with the largest id is a ``response``, and the others are
     ``revisit`` records that refer to it. A null id is the smallest, and of repeated rows one is the

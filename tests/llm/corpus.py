@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+import xxhash
+
 from tests.builders import table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -67,3 +69,12 @@ def words_of(text):
 def shingles_of(text, width=5):
     words = words_of(text)
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1)))}
+
+
+def spark_xxhash(*values):
+    """Spark's ``xxhash64`` of strings and of ``(integer, bytes wide)`` pairs, as an unsigned number."""
+    hashed = 42
+    for value in values:
+        content = value.encode() if isinstance(value, str) else (value[0] % 2**64).to_bytes(8, "little")[: value[1]]
+        hashed = xxhash.xxh64_intdigest(content, hashed)
+    return hashed

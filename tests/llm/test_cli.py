@@ -82,3 +82,14 @@ def test_a_mixture_is_encoded_and_decoded(run, read):
     run("encode --documents @mixed --output @tokens --tokenizer", tokenizer_path("byte_bpe_50k.json"))
     run("decode --tokens @tokens --output @texts --tokenizer", tokenizer_path("byte_bpe_50k.json"))
     assert bag(read("texts")) == bag(read("mixed").select("doc_id", "text"))
+
+
+def test_spellings_collocations_and_chats_are_written(run, read, folder):
+    read("docs").selectExpr("*", "'en' as lang").write.parquet(f"{folder}/english")
+    read("docs").selectExpr("doc_id div 2 as conv_id", "doc_id as turn", "'user' as role", "text").write.parquet(
+        f"{folder}/turns"
+    )
+    assert run("group-spellings --documents @docs --output @spellings --min-count 50") == {"rows": 1}
+    assert run("mine-collocations --documents @english --output @phrases --min-count 30") == {"rows": 1}
+    assert run("format-chats --conversations @turns --output @chats") == {"rows": len(TEXTS) // 2}
+    assert (read("spellings").first().word, read("phrases").first().phrase) == ("zorgle", "zorgle zorgle")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.llm.minhash import MinHash
 from lockstep.workspace import stage
 from tests.builders import table
-from tests.llm.corpus import ODD_ROWS, edited, no_documents, odd_documents, prose, shingles_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, odd_documents, prose, shingles_of, spark_xxhash
 
 
 def errors(spark, minhash, pairs):
@@ -27,6 +27,24 @@ def test_estimates_are_close_and_unbiased(spark, minhash, length, changes):
     assert max(map(abs, found)) < 0.2
 
 
+def test_a_fingerprint_equals_that_of_a_plain_one_permutation_minhash(spark):
+    """With 64 bins of 4 bits, each bin is one hexadecimal digit."""
+    drawn = spark.range(64).selectExpr("transform(sequence(0, 7), turn -> pmod(hash(int(id), turn), 64))")
+    probes = [row[0] for row in drawn.collect()]
+
+    def plain(text):
+        hashes = sorted((spark_xxhash(*shingle) & (2**63 - 2) for shingle in shingles_of(text) or [()]), reverse=True)
+        minima = {hashed >> 57: hashed for hashed in hashes}
+        for index in range(64):
+            ranked = sorted(minima, key=lambda donor: spark_xxhash((index, 4), (donor, 8)) ^ 2**63)
+            donor = next(donor for donor in [index, *probes[index], *ranked] if donor in minima)
+            yield f"{spark_xxhash((index, 4), (minima[donor], 8)) & 15:x}"
+
+    texts, minhash = ["", "two Words", prose(1, 12), prose(2, 70), prose(3, 3000)], MinHash(bins=64)
+    found = documents(spark, texts).select(minhash.to_hex(minhash.fingerprint(F.col("text"))))
+    assert [row[0] for row in found.collect()] == ["".join(plain(text)) for text in texts]
+
+
 def test_unrelated_texts_are_unlike_even_when_one_shingle_fills_every_bin(spark):
     assert max(errors(spark, MinHash(), [(f"a{number}", f"b{number}") for number in range(100)])) < 0.1
 

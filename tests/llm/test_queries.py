@@ -1,19 +1,24 @@
 """The ready-made jobs and the pipeline on the sample tables, against SQL or plain Python."""
 
 import hashlib
+import math
 import re
 import zlib
+from collections import Counter
+from itertools import accumulate, count
 from pathlib import Path
 
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lockstep.llm import queries, queries_sql
 from lockstep.llm.documents import settle
+from lockstep.llm.minhash import MinHash
 from lockstep.workspace import OUTPUT_DIR, settings
 from tests.builders import bag
-from tests.llm.corpus import fold, no_documents, odd_documents, shingles_of, words_of
+from tests.llm.corpus import fold, no_documents, odd_documents, shingles_of, spark_xxhash, words_of
 from tests.llm.test_jaccard import similar_pairs, smallest_reachable
 from tests.llm.test_repeats import without_repeats
 
@@ -47,6 +52,19 @@ def test_copies_match_their_sql(spark, data_dir, duck, query, sql):
     assert bag(result) == bag(expected)
 
 
+def test_each_document_is_mixed_as_often_and_where_its_hash_says(spark, data_dir, duck):
+    docs = duck.sql("select doc_id, text, source from documents").fetchall()
+    sizes, expected = Counter(source for *_, source in docs), []
+    for doc_id, text, source in docs:
+        rate = len(docs) / math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        identity = spark_xxhash((0, 4), (doc_id, 8), *([] if text is None else [text]))
+        below = accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in count())
+        copies = next(k for k, total in enumerate(below) if total > (spark_xxhash((identity, 8)) >> 11) / 2**53)
+        expected += [(spark_xxhash((identity, 8), (copy + 1, 8)) ^ 2**63, doc_id) for copy in range(copies)]
+    mixed = queries.mix_sources(spark, data_dir).collect()
+    assert [row.doc_id for row in mixed] == [doc_id for _, doc_id in sorted(expected)]
+
+
 def test_held_out_toxicity_is_predicted(spark, data_dir, texts, labels):
     rows = queries.score_toxicity(spark, data_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {doc_id: fold_of(doc_id, 4) == 2 for doc_id in texts}
@@ -121,7 +139,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, folder, te
     assert set(mixed) < set(unlike) and len(set(mixed)) < len(mixed) and encoded == mixed
 
 
-@pytest.mark.parametrize("build", [odd_documents, no_documents])
+def odd_and_huge_documents(spark):
+    """The odd rows, with the longest text grown to several megabytes."""
+    return odd_documents(spark).withColumn("text", F.expr("if(length(text) > 99999, repeat(text, 12), text)"))
+
+
+def test_texts_of_several_megabytes_are_fingerprinted_scored_and_scanned(spark, folder):
+    docs = odd_and_huge_documents(spark)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    huge = docs.where("length(text) > 3000000")
+    assert len(huge.select(MinHash().fingerprint(F.col("text"))).first()[0]) == 16
+    scored = queries.score_likelihood(spark, folder).join(huge.select("doc_id", "text"), "doc_id").first()
+    assert scored.n_tokens == len(words_of(scored.text)) + 1 and -math.inf < scored.score < 0
+    assert bag(queries.scan_secrets(spark, folder).select("doc_id", "n_hex")) == bag(docs.select("doc_id", F.lit(0)))
+
+
+@pytest.mark.parametrize("build", [odd_and_huge_documents, no_documents])
 def test_odd_and_empty_tables_pass_through_every_stage(spark, data_dir, build):
     docs = build(spark)
     *filters, (_, encode) = corpus_pipeline.STAGES

@@ -3,6 +3,7 @@
 Every key and password here is made up for the tests.
 """
 
+import math
 import random
 import string
 
@@ -60,3 +61,26 @@ def test_odd_rows_are_scanned_even_by_a_model_without_samples(spark):
     assert [row.spans for row in untrained.scan(odd_documents(spark)).collect()] == [[]] * len(ODD_ROWS)
     assert spans(spark, untrained, ["x" * 500_000 + " passwd:123456"]) == [[("assign", 500_008, 500_014)]]
     assert untrained.scan(no_documents(spark)).count() == 0
+
+
+def test_randomness_equals_the_ratio_of_two_plain_markov_models(spark):
+    def steps(token):
+        return [(f"^^{token}"[at : at + 2], character) for at, character in enumerate(token)]
+
+    def probability(tokens, context, character):
+        seen, estimate = [step for token in tokens for step in steps(token)], 1 / 67
+        for order in range(3):
+            following = [after for before, after in seen if before.endswith(context[2 - order :])]
+            estimate = (following.count(character) + 32 * estimate) / (len(following) + 32)
+        return estimate
+
+    dice = random.Random(1)
+    keys = ["".join(dice.choices(string.hexdigits, k=20)) for _ in range(30)]
+    samples = [(token, token in keys) for token in keys + WORDS]
+    trained = secret_scan.train(table(spark, samples, "token string, is_random boolean"))
+    tokens = ["get_user_name", "9fA3bc01", keys[0], "x"]
+    expected = [
+        sum(math.log(probability(keys, *step) / probability(WORDS, *step)) for step in steps(token)) / len(token)
+        for token in tokens
+    ]
+    assert trained.randomness(pa.array(tokens)).tolist() == pytest.approx(expected, abs=1e-5)
