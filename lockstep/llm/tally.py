@@ -41,6 +41,7 @@ FAN_OUT = "spark.lockstep.llm.fanOut"
 
 _QUESTIONS = "sender bigint, receiver bigint, addresses binary, counts binary"
 _ANSWERS = "sender bigint, receiver bigint, totals binary"
+_BLOCKS_PER_TASK = 8
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _COUNT = np.dtype("<u4")
@@ -72,9 +73,9 @@ def with_corpus_totals(
     needed = math.ceil(all_bytes / int(spark.conf.get(BLOCK_BYTES, str(3 << 20))))
     hops = max(math.ceil(math.log(needed, int(spark.conf.get(FAN_OUT, "16384")))), 1)
     radix = math.ceil(needed ** (1 / hops))
-    first_hop, count, reports = _Hop(radix, radix ** (hops - 1)), radix**hops, arrow_schema(schema)
+    first_hop, count, reports = _Hop(radix, radix ** (hops - 1), radix**hops), radix**hops, arrow_schema(schema)
     blocks = docs.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(count)))
-    blocks = blocks.repartition("block").dropDuplicates(["block", *key]).groupBy("block")
+    blocks = _dealt(blocks, "block", count).dropDuplicates(["block", *key]).groupBy("block")
 
     def ask(block: pa.Table) -> pa.Table:
         addresses = np.sort(_addresses(extract(as_one_batch(block)).hashes, count))
@@ -90,6 +91,12 @@ def with_corpus_totals(
     return blocks.cogroup(answers.groupBy("sender")).applyInArrow(report, schema)
 
 
+def _dealt(rows: DataFrame, block: str, blocks: int) -> DataFrame:
+    """Shuffle by ``block``, into more partitions than the session's if a task would otherwise grow with the corpus."""
+    tasks, usual = math.ceil(blocks / _BLOCKS_PER_TASK), rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return rows.repartition(tasks, block) if tasks > int(usual) else rows.repartition(block)
+
+
 def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Each feature's bucket in the high half, and its tag within the bucket in the low half."""
     return ((hashes >> _HALF) * np.uint64(buckets)) & ~_LOW_HALF | (hashes & _LOW_HALF)
@@ -97,10 +104,11 @@ def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Hop:
-    """The hop that sets the digit of value ``unit``, in numbers of base ``radix``."""
+    """The hop that sets the digit of value ``unit``, in numbers of base ``radix`` below ``blocks``."""
 
     radix: int
     unit: int
+    blocks: int
 
     @property
     def _address_type(self) -> np.dtype:
@@ -122,10 +130,10 @@ class _Hop:
         )
 
     def answers(self, questions: DataFrame) -> DataFrame:
-        received = questions.repartition("receiver").groupBy("receiver")
+        received = _dealt(questions, "receiver", self.blocks).groupBy("receiver")
         if self.unit == 1:
             return received.applyInArrow(lambda asked: self._answer(asked), _ANSWERS)
-        onward = _Hop(self.radix, self.unit // self.radix)
+        onward = _Hop(self.radix, self.unit // self.radix, self.blocks)
         passed_on = received.applyInArrow(lambda asked: self._pass_on(asked, onward), _QUESTIONS)
         heard = received.cogroup(onward.answers(passed_on).groupBy("sender"))
         return heard.applyInArrow(lambda asked, answers: self._answer(asked, _totals(answers)), _ANSWERS)
