@@ -70,9 +70,7 @@ class Phase:
     compared: DataFrame
 
 
-def validate(
-    serving: Replica, candidate: Replica, log: ChangeLog, frozen: DataFrame, gate: int | None = None
-) -> Phase:
+def validate(serving: Replica, candidate: Replica, log: ChangeLog, frozen: DataFrame, gate: int | None = None) -> Phase:
     """Hold both jobs at ``gate`` and compare the whole candidate with the source as it was ``frozen`` there.
 
     The gate is by default that of the next validation barrier. The outcome is ``validated``, with a
@@ -82,7 +80,7 @@ def validate(
     serving, candidate = jobs = serving.reopened(), candidate.reopened()
     gate = _next_gate(jobs, log, FENCES[0]) if gate is None else gate
     last = _last_verdict(serving, candidate, "validated")
-    if last and last.validation_gate == gate and (last.full_diffs or Proof.stored(*jobs)):
+    if last and last.validation_gate == gate and (last.full_diffs or Proof.stored(*jobs) or _second_verdict(*jobs)):
         if last.full_diffs:
             release(jobs, only_at=gate)
         return Phase(last, candidate.read("validated"))
@@ -122,7 +120,7 @@ def finish(
     for example because the barrier is not logged yet, is an error and leaves the proof for a later try.
     """
     serving, candidate = jobs = serving.reopened(), candidate.reopened()
-    promotion, proof = recorded(*jobs) or _last_verdict(*jobs, "rechecked"), Proof.stored(*jobs)
+    promotion, proof = _second_verdict(*jobs), Proof.stored(*jobs)
     if promotion is None and proof is None:
         raise NoProof(f"job {candidate.job.job_id} has not been validated in place of job {serving.job.job_id}")
     if promotion is None:
@@ -179,3 +177,9 @@ def _verdict(serving: Replica, promotion: Promotion) -> dict:
 def _last_verdict(serving: Replica, candidate: Replica, phase: str) -> Promotion | None:
     stored = (candidate.facts.get(phase) or {}).get(serving.folder.path)
     return stored and Promotion(**stored)
+
+
+def _second_verdict(serving: Replica, candidate: Replica) -> Promotion | None:
+    """A swap is recorded with the serving job, which takes it as one step, and a refusal with the candidate."""
+    swap = recorded(serving, candidate) if "rechecked" in candidate.tables else None
+    return swap or _last_verdict(serving, candidate, "rechecked")

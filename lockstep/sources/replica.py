@@ -188,7 +188,10 @@ class Replica(RangedRows):
         )
 
     def fold(self, ranges: int | None = None) -> Self:
-        """Apply all edits to the stored table. With a number of ``ranges``, it is laid out anew in so many."""
+        """Apply all edits to the stored table. With a number of ``ranges``, it is laid out anew in so many.
+
+        Rows that a promotion left in another job's folder are all written, so that the folder is no longer needed.
+        """
         if not self.facts["unfolded"] and not ranges:
             return self
         edits = _last_edits(self.read("edits"), self.facts["unfolded"])
@@ -196,7 +199,8 @@ class Replica(RangedRows):
             # With the size of the edits known, Spark can spare the much larger table a shuffle.
             edits = stage(edits)
         folded = self.replace(edits=Parts(self.tables["edits"].schema)).note(unfolded=0)
-        if self.is_in_ranges and not ranges:
+        is_own = all(path.startswith(f"{self.folder.path}/") for path in self.tables["rows"].paths)
+        if self.is_in_ranges and is_own and not ranges:
             return folded.with_patch(edits)
         stored = self.read("rows")
         rows = apply_edits(stored, edits, self.key)

@@ -7,6 +7,7 @@ from lockstep.errors import NoProof, NotReady
 from lockstep.operators.log import ChangeLog
 from lockstep.plans import phases
 from lockstep.plans.phases import Proof, finish, validate
+from lockstep.plans.replicate import fold_stream
 from lockstep.streaming.log import Apply
 from tests.builders import accounts, bag, commits, delete, marker, owners, records, write
 from tests.test_promotion import AT_PROMOTION, AT_VALIDATION, DRIFTED, START, backfilled
@@ -58,7 +59,8 @@ def test_the_second_run_starts_from_the_proof_and_compares_only_changed_keys(spa
     assert (again.promotion, verdicts(again)) == (result.promotion, verdicts(result))
     assert live.reopened() is live and shadow.reopened() is shadow
     running(records(spark, []))
-    assert owners(running.state.rows) == {**AT_PROMOTION, 4: "d"}
+    folded = fold_stream(running.state).rows
+    assert owners(folded) == {**AT_PROMOTION, 4: "d"} and all("/live/" in file for file in folded.inputFiles())
 
 
 def test_a_difference_at_the_second_barrier_swaps_nothing_and_is_remembered(spark, folder, validated):
