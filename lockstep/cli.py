@@ -195,6 +195,16 @@ class Commands:
         rewritten = {number for number, _ in after.range_folders.items() ^ before.range_folders.items()}
         return {"version": after.number, "rewritten_ranges": len(rewritten)}, True
 
+    def split(self, table: str, range_rows: int = 0) -> Outcome:
+        """Split the key ranges of a stored table or replica that have grown to over twice their size."""
+        stored = Replica.latest(self.spark, table)
+        before = stored if "job" in stored.facts else KeyedTable.open(self.spark, table)
+        if not before.is_in_ranges:
+            raise NotReady(f"{table} is not laid out in key ranges")
+        after = before.split_ranges(range_rows or None)
+        split = before.range_folders.items() - after.range_folders.items()
+        return {"version": after.number, "split_ranges": len(split), "ranges": len(after.range_folders)}, True
+
     def align(self, source: str, key: str, output: str, buckets: int = 0) -> Outcome:
         """Store a table aligned by key. Tables with the same number of buckets compare without a shuffle."""
         rows = self._rows(source)

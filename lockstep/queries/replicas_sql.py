@@ -143,6 +143,21 @@ FROM pages"""
 
 MERGED_WIDGETS = "SELECT * FROM widgets UNION ALL SELECT * FROM widgets_replica ANTI JOIN widgets USING (id)"
 
+SPLIT_RANGES = """
+WITH stored AS (SELECT id FROM replica_rows WHERE job_id = 'reload'),
+pages AS (SELECT id, (row_number() OVER (ORDER BY id) - 1) // ((count(*) OVER () + 15) // 16) AS page FROM stored),
+bounds AS (SELECT max(id) AS max_key FROM pages GROUP BY page QUALIFY page < max(page) OVER ()),
+grown AS (FROM stored UNION SELECT id FROM account_snapshots WHERE fence = 'validation'),
+placed AS (
+    SELECT id, (SELECT count(*) FROM bounds WHERE max_key < id) AS old_range, (count(*) OVER () + 15) // 16 AS size
+    FROM grown),
+cut AS (
+    SELECT id, old_range, count(*) OVER (PARTITION BY old_range) > 2 * size AS rewritten,
+           (row_number() OVER (PARTITION BY old_range ORDER BY id) - 1) // size AS page
+    FROM placed)
+SELECT min(id) AS min_id, max(id) AS max_id, count(*) AS row_count, rewritten
+FROM cut GROUP BY old_range, rewritten, if(rewritten, page, 0)"""
+
 UNDELETED_STANDBY = """
 SELECT id, owner, balance_cents FROM replica_rows ANTI JOIN (FROM account_changes WHERE op = 'delete') USING (id)
 WHERE job_id = 'standby'"""

@@ -4,6 +4,9 @@ The rows are Parquet, partitioned by range and sorted by key within each file. A
 folders for the ranges that hold an edit and publishes them in place of the old ones; all other files
 stay as they are. Unlike overwriting partitions where they lie, that is one step for readers, loses
 nothing in a crash, and can leave a range without rows.
+
+Inserts crowd into few ranges, with rising keys into the last alone, and each patch would write ever more.
+So a range that has grown can be split. A range's number only names it, and all others keep their files.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
@@ -18,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.errors import DestinationNotEmpty, NotReady, UnsupportedTable
+from lockstep.errors import DestinationNotEmpty, NotReady, StaleWriter, UnsupportedTable
 from lockstep.model import MAX_KEY
 from lockstep.operators.chunks import key_pages
 from lockstep.operators.compare import require_same_schema
@@ -26,12 +30,15 @@ from lockstep.operators.keys import require_keyed
 from lockstep.operators.lookup import SPANS_PER_SCAN, Keys, fetch, near
 from lockstep.operators.merge import apply_edits
 from lockstep.sources.versions import PARTS, VERSIONS, Parts, Version
-from lockstep.workspace import input_bytes, measured, stage
+from lockstep.workspace import input_bytes, measured, small_table, stage
 
 RANGE_BYTES = "spark.lockstep.rangeBytes"
 RANGE_NO = "range-no"
 MAX_RANGES = 131_072
 
+# A range is split once it has more than so many times the rows that it should have.
+OVERGROWN = 2
+
 # A fetch plans at most so many scans, and one of up to so many keys names each of them.
 _MAX_SCANS = 512
 _KEYS_PER_SCAN = 256
@@ -52,6 +59,31 @@ def range_number(key: Column, bounds: np.ndarray) -> Column:
     )
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The ``numbers`` of all ranges in key order, and as ``bounds`` the largest key of each but the last."""
+
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+    def number_of(self, key: Column) -> Column:
+        listed = F.from_json(F.lit(json.dumps(self.numbers.tolist())), "array<int>")
+        return F.get(listed, range_number(key, self.bounds))
+
+    def ranges_of(self, keys: DataFrame) -> set[int]:
+        return {number for (number,) in keys.select(self.number_of(F.col("key"))).distinct().collect()}
+
+    def cut_after(self, keys: np.ndarray) -> _Layout:
+        """End a new range at each of the ascending ``keys``. What is left of an old range keeps its number."""
+        at, new = self.bounds.searchsorted(keys), len(self.numbers) + np.arange(len(keys))
+        return _Layout(np.insert(self.numbers, at, new), np.insert(self.bounds, at, keys))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        ranges = zip(self.numbers.tolist(), [*self.bounds.tolist(), MAX_KEY])
+        rows = [{"range_no": number, "max_key": bound} for number, bound in ranges]
+        return small_table(spark, rows, "range_no int, max_key bigint").coalesce(1)
+
+
 class RangedRows(Version):
     """A version whose table ``rows`` may be laid out in the key ranges of its table ``range_bounds``."""
 
@@ -69,6 +101,12 @@ class RangedRows(Version):
         """The folder of each range that has rows."""
         return {int(path.rpartition("=")[2]): path for path in self.tables["rows"].paths}
 
+    @property
+    def numbered_rows(self) -> DataFrame:
+        """Each stored ``row`` with the ``range_no`` of the folder that it lies in."""
+        file = F.col("_metadata.file_path") if self.holds("rows") else F.lit(None)
+        return self.read("rows").select(F.struct("*").alias("row"), _range_of_file(file))
+
     def laid_out(self, rows: DataFrame, ranges: int) -> Self:
         """Hold ``rows``, cut in key order into ``ranges`` pages of equal length, of which the last may be shorter.
 
@@ -80,15 +118,34 @@ class RangedRows(Version):
         pages = key_pages(keys, max(-(-count // ranges), 1))
         [bounds] = self.write(range_bounds=pages.selectExpr("int(page_no) as range_no", "max_key"))
         bounded = self.replace(range_bounds=bounds)
-        return bounded._with_ranges(rows, bounded._bounds(), kept={})
+        return bounded._with_ranges(rows, bounded._layout(), kept={})
 
     def with_patch(self, edits: DataFrame) -> Self:
         """Apply a staged table of at most one ``(key, op, row)`` per key. Only their ranges are read and written."""
-        bounds, folders = self._bounds(), self.range_folders
-        if not (touched := _ranges_of(edits, bounds)):
+        layout, folders = self._layout(), self.range_folders
+        if not (touched := layout.ranges_of(edits)):
             return self
         patched = apply_edits(self._read_ranges(folders, touched), edits, self.key)
-        return self._with_ranges(patched, bounds, {number: folders[number] for number in folders.keys() - touched})
+        return self._with_ranges(patched, layout, {number: folders[number] for number in folders.keys() - touched})
+
+    def split_ranges(self, range_rows: int | None = None) -> Self:
+        """Cut each range of more than twice ``range_rows`` into pages of that length, and publish the result.
+
+        By default a page is as many average rows as fill ``spark.lockstep.rangeBytes``. No row changes, and
+        no column of the other ranges is read. A stream that appends edits need not stop, but if another
+        job replaces the stored rows meanwhile, the split is refused. A table that is not in ranges stays so.
+        """
+        if range_rows is not None and range_rows < 1:
+            raise ValueError("a range has at least one row")
+        current = self.reopened()
+        split = current._with_split(range_rows) if current.is_in_ranges and current.holds("rows") else current
+
+        def swap(latest: Self) -> Self:
+            if latest.tables["rows"].paths != current.tables["rows"].paths:
+                raise StaleWriter(f"another job has replaced the rows of {self.folder.path}")
+            return latest.with_rows_of(split)
+
+        return current if split is current else current.update(swap)
 
     def with_rows_of(self, other: RangedRows) -> Self:
         """Hold the rows of ``other`` in its layout. The files are shared and not copied."""
@@ -102,30 +159,51 @@ class RangedRows(Version):
         """
         if not self.is_in_ranges:
             return fetch(self.read("rows"), self.key, keys)
-        bounds, folders = self._bounds(), self.range_folders
+        layout, folders = self._layout(), self.range_folders
         if keys.listed is None:
-            return keys.pick(self._read_ranges(folders, _ranges_of(keys.table, bounds)), self.key)
+            return keys.pick(self._read_ranges(folders, layout.ranges_of(keys.table)), self.key)
 
         def scan(listed: np.ndarray) -> DataFrame:
             spans = _KEYS_PER_SCAN if len(listed) <= _KEYS_PER_SCAN else SPANS_PER_SCAN
-            return self._read_ranges(folders, bounds.searchsorted(listed).tolist()).where(near(self.key, listed, spans))
+            numbers = layout.numbers[layout.bounds.searchsorted(listed)]
+            return self._read_ranges(folders, numbers.tolist()).where(near(self.key, listed, spans))
 
         rows = scan(keys.listed)
         if (scans := min(math.ceil(len(keys.listed) / _KEYS_PER_SCAN), ranges_for(rows), _MAX_SCANS)) > 1:
             rows = reduce(DataFrame.union, map(scan, np.array_split(keys.listed, scans)))
         return keys.pick(rows, self.key)
 
-    def _bounds(self) -> np.ndarray:
-        """The largest key of every range but the last, which has no end."""
-        return np.sort(self.read("range_bounds").select("max_key").toArrow()["max_key"].to_numpy())[:-1]
+    def _layout(self) -> _Layout:
+        """A table that was laid out without rows has a single range."""
+        ranges = self.read("range_bounds").toArrow().sort_by("max_key")
+        numbers = ranges["range_no"].to_numpy() if len(ranges) else np.zeros(1, np.int32)
+        return _Layout(numbers, ranges["max_key"].to_numpy()[:-1])
+
+    def _with_split(self, range_rows: int | None) -> Self:
+        stored, file, folders = self.read("rows"), F.col("_metadata.file_path"), self.range_folders
+        files = stored.groupBy(file.alias("file")).count()
+        counts = dict(files.groupBy(_range_of_file(F.col("file"))).sum("count").collect())
+        size = range_rows or -(-sum(counts.values()) // ranges_for(stored))
+        if not (grown := {number for number, count in counts.items() if count > OVERGROWN * size}):
+            return self
+        layout, rows = self._layout(), self._read_ranges(folders, grown)
+        if len(layout.numbers) + sum((counts[number] - 1) // size for number in grown) > MAX_RANGES:
+            raise ValueError(f"ranges of {size} rows would be more than {MAX_RANGES}")
+        keys = stage(rows.select(_range_of_file(file), F.col(self.key).alias("key")))
+        pages = key_pages(keys, size, ["range_no"]).toArrow().sort_by("max_key")
+        is_followed = np.diff(pages["range_no"].to_numpy()) == 0
+        layout = layout.cut_after(pages["max_key"].to_numpy()[:-1][is_followed])
+        [bounds] = self.write(range_bounds=layout.table(self.spark))
+        kept = {number: folders[number] for number in folders.keys() - grown}
+        return self.replace(range_bounds=bounds)._with_ranges(rows, layout, kept)
 
     def _read_ranges(self, folders: dict[int, str], numbers: Iterable[int]) -> DataFrame:
         paths = tuple(folders[number] for number in sorted(set(numbers)) if number in folders)
         return Parts(self.tables["rows"].schema, paths).read(self.spark)
 
-    def _with_ranges(self, rows: DataFrame, bounds: np.ndarray, kept: dict[int, str]) -> Self:
+    def _with_ranges(self, rows: DataFrame, layout: _Layout, kept: dict[int, str]) -> Self:
         # Rebalancing shares a range that has outgrown the others among several tasks.
-        placed = rows.withColumn(RANGE_NO, range_number(F.col(self.key), bounds)).hint("rebalance", F.col(RANGE_NO))
+        placed = rows.withColumn(RANGE_NO, layout.number_of(F.col(self.key))).hint("rebalance", F.col(RANGE_NO))
         written = self.write_split("rows", placed.sortWithinPartitions(RANGE_NO, self.key), RANGE_NO)
         folders = kept | {number: parts.paths[0] for number, parts in written.items()}
         return self.replace(rows=Parts(rows.schema, tuple(folders[number] for number in sorted(folders))))
@@ -156,13 +234,6 @@ class KeyedTable(RangedRows):
     def rows(self) -> DataFrame:
         return self.read("rows")
 
-    @property
-    def numbered_rows(self) -> DataFrame:
-        """Each ``row`` with the ``range_no`` of the folder that it lies in."""
-        file = F.col("_metadata.file_path") if self.holds("rows") else F.lit(None)
-        number = F.regexp_extract(file, f"/{RANGE_NO}=([0-9]+)/[^/]*$", 1).cast("int")
-        return self.rows.select(F.struct("*").alias("row"), number.alias("range_no"))
-
     def patch(self, upserts: DataFrame, deletes: DataFrame) -> Self:
         """Set the whole rows of ``upserts``, remove the keys of ``deletes``, and publish the result.
 
@@ -178,5 +249,5 @@ class KeyedTable(RangedRows):
         return self.update(lambda latest: latest.with_patch(edits))
 
 
-def _ranges_of(keys: DataFrame, bounds: np.ndarray) -> set[int]:
-    return {number for (number,) in keys.select(range_number(F.col("key"), bounds)).distinct().collect()}
+def _range_of_file(file: Column) -> Column:
+    return F.regexp_extract(file, f"/{RANGE_NO}=([0-9]+)/[^/]*$", 1).cast("int").alias("range_no")

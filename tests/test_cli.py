@@ -105,6 +105,13 @@ def test_a_stored_table_is_patched_and_compared_aligned(spark, folder, run):
     assert (status, verdict["equal_count"]) == (0, 2)
 
 
+def test_a_grown_range_is_split(spark, folder, run):
+    accounts(spark, dict.fromkeys(range(5), "a")).write.parquet(f"{folder}/rows")
+    run("store", source=f"{folder}/rows", key="id", table=f"{folder}/table", ranges=1)
+    assert run("split", table=f"{folder}/table") == (0, {"version": 1, "split_ranges": 0, "ranges": 1})
+    assert run("split", table=f"{folder}/table", range_rows=2) == (0, {"version": 2, "split_ranges": 1, "ranges": 3})
+
+
 def test_a_message_folder_is_relayed(spark, tmp_path, run):
     paths = {name: tmp_path / name for name in ("table", "messages", "initial_rows", "log", "replica", "checkpoint")}
     paths["table"].write_text(json.dumps(asdict(ACCOUNTS)))

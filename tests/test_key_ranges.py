@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lockstep.errors import DestinationNotEmpty, KeyViolation, SchemaMismatch
+from lockstep.errors import DestinationNotEmpty, KeyViolation, SchemaMismatch, StaleWriter
 from lockstep.model import MAX_KEY, MIN_KEY
 from lockstep.operators import lookup
 from lockstep.operators.compare import align_keys
@@ -38,6 +38,10 @@ def rewritten(before, after):
     return {number for number in before.keys() | after.keys() if before.get(number) != after.get(number)}
 
 
+def keys_by_range(stored):
+    return dict(stored.numbered_rows.groupBy("range_no").agg(F.sort_array(F.collect_list("row.id"))).collect())
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 1000])
 def test_a_key_finds_its_range_among_any_number(spark, count):
     dice = random.Random(count)
@@ -86,6 +90,74 @@ def test_a_patch_that_fails_changes_nothing_and_can_be_applied_again(spark, fold
         KeyedTable.store(edits[0], "id", folder)
 
 
+def test_a_split_writes_only_grown_ranges_and_later_edits_find_the_new_ones(spark, folder, either_scale):
+    inserts = dict.fromkeys([11, 12, 13, 31, 32, 2**53 + 1, MAX_KEY - 1, MAX_KEY], "new")
+    stored = KeyedTable.store(accounts(spark, STORED), "id", folder, ranges=4)
+    grown = stored.patch(accounts(spark, inserts), keys(spark, name="id"))
+    before, split = files_of(grown), grown.split_ranges(2)
+    assert owners(split.rows) == STORED | inserts
+    assert rewritten(before, files_of(split)) == {1, 3, 4, 5, 6, 7}
+    assert keys_by_range(split) == {
+        0: [MIN_KEY, -4],
+        4: [10, 11],
+        5: [12, 13],
+        1: [20],
+        2: [30, 31, 32, 40],
+        6: [2**53, 2**53 + 1],
+        7: [2**53 + 2, MAX_KEY - 1],
+        3: [MAX_KEY],
+    }
+    assert split.split_ranges(2).number == split.number
+
+    patched = KeyedTable.open(spark, folder).patch(accounts(spark, {0: "late"}), keys(spark, 2**53 + 2, name="id"))
+    assert rewritten(files_of(split), files_of(patched)) == {4, 7}
+    wanted = keys(spark, 0, 13, 40, 2**53 + 2, MAX_KEY)
+    for asked in (Keys.of(wanted), Keys(wanted, None)):
+        assert owners(patched.fetch(asked)) == {0: "late", 13: "new", 40: "stored", MAX_KEY: "new"}
+
+
+def test_a_table_that_began_empty_is_split_by_its_bytes_or_not_at_all(spark, folder, monkeypatch):
+    stored = KeyedTable.store(accounts(spark, {}), "id", folder)
+    assert stored.split_ranges().number == stored.number
+    grown = stored.patch(accounts(spark, STORED), keys(spark, name="id"))
+    with monkeypatch.context() as patch, pytest.raises(ValueError):
+        patch.setattr(ranged, "MAX_RANGES", len(STORED) - 1)
+        grown.split_ranges(1)
+    assert grown.split_ranges().number == grown.number
+    with settings(spark, {RANGE_BYTES: "1"}):
+        assert sorted(keys_by_range(grown.split_ranges()).values()) == [[key] for key in STORED]
+
+
+def test_a_split_never_undoes_a_patch_that_overtakes_it(spark, folder, monkeypatch):
+    stored, paged = KeyedTable.store(accounts(spark, STORED), "id", folder, ranges=1), ranged.key_pages
+
+    def patched_meanwhile(*arguments):
+        stored.patch(accounts(spark, {10: "newer"}), keys(spark, name="id"))
+        return paged(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StaleWriter):
+        patch.setattr(ranged, "key_pages", patched_meanwhile)
+        stored.split_ranges(2)
+    split = stored.split_ranges(2)
+    assert (owners(split.rows), len(split.range_folders)) == (STORED | {10: "newer"}, 4)
+
+
+def test_a_split_keeps_the_edits_that_a_stream_appends_meanwhile(spark, folder, monkeypatch):
+    stored, paged = replica(spark, folder, STORED).fold(ranges=1).publish(), ranged.key_pages
+    edit = accounts(spark, {10: "newer"}).selectExpr("id key", "'update' op", "struct(*) row", "7L log_offset")
+
+    def appended_meanwhile(*arguments):
+        stored.next_step().with_edits(edit).with_job(next_offset=8).publish()
+        return paged(*arguments)
+
+    monkeypatch.setattr(ranged, "key_pages", appended_meanwhile)
+    split = stored.split_ranges(2)
+    folded = fold_stream(split)
+    assert (split.job.next_offset, len(split.range_folders)) == (8, 4)
+    assert owners(split.rows) == owners(folded.rows) == STORED | {10: "newer"}
+    assert rewritten(files_of(split), files_of(folded)) == {2}
+
+
 def test_a_large_replica_is_laid_out_once_and_then_caught_up_range_by_range(spark, folder):
     log = records(spark, commits(write(-4, "first"), write(40, "second"), delete(30)))
     stored = replica(spark, folder, STORED).publish()
