@@ -118,10 +118,16 @@ class Commands:
         return _report(replicate.catch_up(Replica.open(self.spark, replica), self._records(log)))
 
     def follow(
-        self, replica: str, log: str, checkpoint: str, every: str = "", max_records: int = RECORDS_PER_STEP
+        self,
+        replica: str,
+        log: str,
+        checkpoint: str,
+        every: str = "",
+        max_records: int = RECORDS_PER_STEP,
+        max_bytes: int = 0,
     ) -> Outcome:
         """Stream a log to a replica in bounded steps, at an interval such as '10 seconds' or until caught up."""
-        return _follow(Apply(Replica.open(self.spark, replica)), log, checkpoint, every, max_records)
+        return _follow(Apply(Replica.open(self.spark, replica)), log, checkpoint, every, max_records, max_bytes)
 
     def stream_load(
         self,
@@ -132,12 +138,13 @@ class Commands:
         checkpoint: str,
         every: str = "",
         max_records: int = RECORDS_PER_STEP,
+        max_bytes: int = 0,
     ) -> Outcome:
         """Fill a planned replica as a stream, while its chunks are still being scanned."""
         planned = Replica.open(self.spark, replica)
         chunks = self.spark.read.schema(schemas.CHUNKS).parquet(manifest)
         load = InitialLoad.open(planned.job, planned.table, chunks, lambda: self._scans(scans, planned.table), replica)
-        return _follow(load, log, checkpoint, every, max_records)
+        return _follow(load, log, checkpoint, every, max_records, max_bytes)
 
     def relay(
         self, table: str, system_id: str, messages: str, initial_rows: str, log: str, replica: str, checkpoint: str
@@ -329,8 +336,9 @@ def _read_table_file(path: str) -> Table:
     return Table.from_dict(json.loads(Path(path).read_text()))
 
 
-def _follow(consumer: Apply, log: str, checkpoint: str, every: str, max_records: int) -> Outcome:
+def _follow(consumer: Apply, log: str, checkpoint: str, every: str, max_records: int, max_bytes: int) -> Outcome:
     consumer.state.require_active()
+    consumer.limit_bytes(max_bytes or None)
     feeds.await_stop(feeds.follow(log, consumer, checkpoint, every, max_records), consumer)
     return _report(consumer.state)
 

@@ -33,6 +33,7 @@ from lockstep.queries.warehouse import (
 )
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
+from lockstep.streaming.admission import RECORD_BYTES
 from lockstep.streaming.backfill import Backfill, Frontier, InitialLoad
 from lockstep.streaming.changes import Dedupe, MinuteCounters
 from lockstep.streaming.consumer import Consumer, State
@@ -114,7 +115,29 @@ def drain_backlog(
     tables = Warehouse(spark, data_dir)
     stored = tables.replica(job_id)
     limit = max_records or _share_of_backlog(tables, stored, 10)
-    steps = list(published_steps(drain(stored, tables.path("log_records"), tables.output("stream"), limit)))
+    return _step_reports(drain(stored, tables.path("log_records"), tables.output("stream"), limit), _STEP_COLUMNS)
+
+
+@empty_if_refused(f"{_STEP_COLUMNS}, byte_count bigint, row_count bigint, balance_sum decimal(38, 0)")
+def drain_by_bytes(
+    spark: SparkSession, data_dir: str, job_id: str = "shadow", max_bytes: int | None = None
+) -> DataFrame:
+    """Work off a job's backlog in steps of about ``max_bytes``, so that bulk transactions make no step large.
+
+    The default is a sixth of the records that are not too large for the job. Reports what each step published.
+    """
+    tables = Warehouse(spark, data_dir)
+    stored = tables.replica(job_id)
+    if max_bytes is None:
+        sizes = between(tables.records, stored.job.next_offset, None).selectExpr(f"{RECORD_BYTES} as bytes")
+        readable = sizes.where(f"bytes <= {stored.job.max_record_bytes}")
+        [max_bytes] = readable.selectExpr("greatest((sum(bytes) + 5) div 6, 1)").first()
+    drained = drain(stored, tables.path("log_records"), tables.output("stream"), max_bytes=max_bytes)
+    return _step_reports(drained, f"{_STEP_COLUMNS}, byte_count bigint")
+
+
+def _step_reports(drained: Replica, columns: str) -> DataFrame:
+    steps = list(published_steps(drained))
     reports = [
         {
             "step_no": step_no,
@@ -122,10 +145,11 @@ def drain_backlog(
             "applied_count": added["applied"],
             "skipped_count": added["skipped"],
             "next_offset": version.job.next_offset,
+            "byte_count": added["bytes"],
         }
         for step_no, (version, added) in enumerate(steps)
     ]
-    return with_account_totals(spark, reports, _STEP_COLUMNS, [version.rows for version, _ in steps])
+    return with_account_totals(drained.spark, reports, columns, [version.rows for version, _ in steps])
 
 
 @empty_if_refused(f"state string, {ACCOUNT_COLUMNS}")

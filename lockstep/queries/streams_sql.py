@@ -1,5 +1,6 @@
 """The final results of ``streams`` in plain SQL for DuckDB, which knows nothing of batches."""
 
+from lockstep.model import MAX_READ_BYTES
 from lockstep.queries.capture_sql import PUBLISHED_MESSAGES
 from lockstep.queries.changes_sql import CHUNK, CLEAN_ARCHIVE
 from lockstep.queries.chunks_sql import LOWEST
@@ -7,6 +8,7 @@ from lockstep.queries.log_sql import APPLIED_CHANGES, DELIVERED_CHANGES
 from lockstep.queries.replicas_sql import LATEST_ROWS, SHADOW_FROM_ITS_BARRIER, TABLES_AT_GATES
 from lockstep.queries.reports_sql import BACKFILLED_JOBS
 from lockstep.queries.verification_sql import FENCED_TABLES
+from lockstep.streaming.admission import RECORDS_PER_STEP
 
 PUBLISHED_TRANSACTIONS = f"""WITH {PUBLISHED_MESSAGES}
 SELECT commit_no, commit_lsn, xid,
@@ -107,15 +109,18 @@ FROM stages LEFT JOIN (
     SELECT label, id, balance_cents FROM tables UNION ALL SELECT job_id, id, balance_cents FROM last_rows) USING (label)
 GROUP BY fence, job_id, gate, diffs"""
 
-DRAINED_STEPS = f"""WITH RECURSIVE {APPLIED_CHANGES},
+_WAITING_RECORDS = f"""{APPLIED_CHANGES},
 job AS (SELECT stops.* FROM stops, gates WHERE job_id = 'shadow' AND active AND next_offset >= log_start),
-backlog AS (
-    SELECT log_offset, stop_offset,
-           (row_number() OVER (ORDER BY log_offset) - 1) // greatest((count(*) OVER () + 9) // 10, 100) AS step_no
-    FROM log_records, job WHERE log_offset >= next_offset),
+waiting AS (
+    SELECT log_offset, stop_offset, coalesce(strlen(record_value), 0) AS bytes,
+           row_number() OVER (ORDER BY log_offset) - 1 AS place
+    FROM log_records, job WHERE log_offset >= next_offset)"""
+
+# What each step publishes, for a ``backlog`` that gives every waiting record its step_no.
+_STEP_REPORTS = f"""
 wanted AS (
     SELECT step_no AS label, 'shadow' AS job_id, min(log_offset) AS start, max(log_offset) + 1 AS gate,
-           count(*) AS record_count
+           count(*) AS record_count, sum(bytes)::BIGINT AS byte_count
     FROM backlog WHERE (log_offset >= stop_offset) IS NOT TRUE GROUP BY step_no), {TABLES_AT_GATES},
 outcomes AS (
     SELECT DISTINCT log_offset, log_offset IN (SELECT log_offset FROM applied WHERE reader = 'shadow') AS is_applied
@@ -126,10 +131,21 @@ SELECT label AS step_no, record_count,
            AS skipped_count,
        coalesce((SELECT max(log_offset) + 1 FROM outcomes WHERE log_offset < gate), (SELECT next_offset FROM job))
            AS next_offset,
+       byte_count,
        (SELECT count(*) FROM tables WHERE label = w.label) AS row_count,
        (SELECT coalesce(sum(balance_cents), 0)::DECIMAL(38, 0) FROM tables WHERE label = w.label) AS balance_sum
 FROM wanted w"""
 
+DRAINED_STEPS = f"""SELECT * EXCLUDE (byte_count) FROM (WITH RECURSIVE {_WAITING_RECORDS},
+backlog AS (SELECT *, place // greatest((count(*) OVER () + 9) // 10, 100) AS step_no FROM waiting), {_STEP_REPORTS})"""
+
+STEPS_BY_BYTES = f"""WITH RECURSIVE {_WAITING_RECORDS},
+budget AS (SELECT greatest((sum(bytes) + 5) // 6, 1) AS max_bytes FROM waiting WHERE bytes <= {MAX_READ_BYTES}),
+backlog AS (
+    SELECT *, dense_rank() OVER (ORDER BY place // {RECORDS_PER_STEP}, bytes_before // max_bytes) - 1 AS step_no
+    FROM (SELECT *, sum(bytes) OVER (ORDER BY log_offset) - bytes AS bytes_before FROM waiting), budget),
+{_STEP_REPORTS}"""
+
 FOLDED_STATES = f"""WITH RECURSIVE {APPLIED_CHANGES},
 wanted AS (
     SELECT label, job_id, if(label = 'base', validation_gate, NULL) AS gate

@@ -1,10 +1,14 @@
-"""Admission control: working off a backlog of any length in steps of a bounded number of records.
+"""Admission control: working off a backlog of any length in steps of a bounded number of records and bytes.
 
 Spark limits a file stream by whole files, and a file may hold any part of a log. Here the limit is a
 range of positions. The positions alone are ranked to find where each step ends. One pass over the
 backlog then copies the rows of some steps into a folder for each, so a step reads only its own rows
 whatever their order in the source, and neither the copy nor the wait for the first step grows
 with the backlog.
+
+Log records range from a few hundred bytes to a megabyte, so their number says little about what a step
+costs. With a limit on bytes, a step also ends wherever the running size of the backlog reaches a multiple
+of it. A step thus passes that limit by less than its last record, and a record of any size gets through.
 """
 
 from __future__ import annotations
@@ -17,11 +21,15 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.rules import first_bound
 from lockstep.model import MIN_KEY
-from lockstep.operators.ordered import with_rank
+from lockstep.operators.ordered import scan, sum_before, with_rank
 from lockstep.workspace import scratch_path, scratch_scope, stage
 
 RECORDS_PER_STEP = 1_000_000
 STEPS_PER_PASS = 32
+PLANNED_STEPS = 4_096
+
+# SQL for the size of a log record.
+RECORD_BYTES = "coalesce(octet_length(record_value), 0)"
 
 _STEP = "step-no"
 
@@ -37,18 +45,26 @@ def admit_whole(spark: SparkSession, backlog: DataFrame, position: str, take: Ta
 
 
 def admit_in_steps(
-    spark: SparkSession, backlog: DataFrame, position: str, take: Taker, size: int, first_new: int = MIN_KEY
+    spark: SparkSession,
+    backlog: DataFrame,
+    position: str,
+    take: Taker,
+    size: int,
+    first_new: int = MIN_KEY,
+    max_bytes: int | None = None,
 ) -> None:
     """Hand over ``backlog`` in order, ``size`` positions at a time. Rows of one position stay together.
 
     Rows before ``first_new`` only lead up to it. They come with the first step and are not counted.
+    ``max_bytes`` applies only to a backlog of log records.
     """
     is_new = f"{position} >= {first_new}"
-    count, last = backlog.selectExpr(f"count_if({is_new})", f"max({position})").first()
+    is_heavy = f"sum({RECORD_BYTES}) filter (where {is_new}) > {max_bytes}" if max_bytes else "false"
+    count, last, too_heavy = backlog.selectExpr(f"count_if({is_new})", f"max({position})", is_heavy).first()
     with scratch_scope(spark):
-        if count <= size:
+        if count <= size and not too_heavy:
             return take(_copy(spark, backlog), last)
-        ends = stage(step_ends(_copy(spark, backlog.where(is_new).select(position).distinct()), position, size))
+        ends = stage(step_ends(spark, backlog.where(is_new), position, size, max_bytes))
         start = MIN_KEY
         for numbers in batched(range(ends.count()), STEPS_PER_PASS):
             lasts = sorted(end.last for end in ends.where(F.col("step_no").between(numbers[0], numbers[-1])).collect())
@@ -56,10 +72,22 @@ def admit_in_steps(
             start = lasts[-1] + 1
 
 
-def step_ends(positions: DataFrame, position: str, size: int) -> DataFrame:
-    """The ``step_no`` and ``last`` position of each run of ``size`` distinct positions."""
-    ranked = with_rank(positions, position, "rank")
-    return ranked.groupBy(F.expr(f"rank div {size} as step_no")).agg(F.max(position).alias("last"))
+def step_ends(spark: SparkSession, rows: DataFrame, position: str, size: int, max_bytes: int | None) -> DataFrame:
+    """The ``step_no`` and the ``first`` and ``last`` position of each step. Only positions and sizes are shuffled."""
+    ends = F.min(position).alias("first"), F.max(position).alias("last")
+    if not max_bytes:
+        ranked = with_rank(_copy(spark, rows.select(position).distinct()), position, "rank")
+        return ranked.groupBy(F.expr(f"rank div {size} as step_no")).agg(*ends)
+    sizes = _copy(spark, rows.groupBy(position).agg(F.expr(f"sum({RECORD_BYTES}) as bytes")))
+    placed = scan(sizes, position, rank=sum_before("1"), bytes_before=sum_before("bytes"))
+    steps = placed.groupBy(F.expr(f"rank div {size}"), F.expr(f"bytes_before div {max_bytes}")).agg(*ends)
+    return with_rank(stage(steps.select("first", "last")), "last", "step_no")
+
+
+def later_starts(records: DataFrame, position: str, size: int, max_bytes: int) -> list[int]:
+    """Where each step but the first begins, as far as ``PLANNED_STEPS`` ahead."""
+    steps = step_ends(records.sparkSession, records, position, size, max_bytes)
+    return sorted(step.first for step in steps.where(F.col("step_no").between(1, PLANNED_STEPS)).collect())
 
 
 def _admit_pass(spark: SparkSession, rows: DataFrame, position: str, take: Taker, lasts: list[int]) -> None:

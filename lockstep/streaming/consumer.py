@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import Generic, TypeVar
+from typing import Generic, Self, TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from lockstep.model import MIN_KEY
 from lockstep.operators.changes import TRANSACTION, find_repeats, flag_new, new_transactions, transactions
 from lockstep.sources.ledger import possible_entries, with_filters
 from lockstep.sources.versions import Version
-from lockstep.streaming.admission import admit_in_steps, admit_whole
+from lockstep.streaming.admission import RECORDS_PER_STEP, admit_in_steps, admit_whole
 from lockstep.workspace import scratch_scope, stage
 
 State = TypeVar("State", bound=Version)
@@ -33,8 +33,18 @@ class Consumer(ABC, Generic[State]):
     def __init__(self, state: State, max_records: int | None = None):
         self.state = state
         self.max_records = max_records
+        self.max_bytes: int | None = None
         self.stopped_by: ReplicationError | None = None
 
+    def limit_bytes(self, max_bytes: int | None) -> Self:
+        """For a consumer of the raw log: let no step pass ``max_bytes`` by as much as its last record."""
+        if max_bytes is not None:
+            if max_bytes < 1:
+                raise ValueError("a step must take at least one byte")
+            self.max_records = self.max_records or RECORDS_PER_STEP
+        self.max_bytes = max_bytes
+        return self
+
     @abstractmethod
     def step(self, state: State, batch: DataFrame, last_position: int | None) -> State:
         """The unpublished state after ``batch``. It is empty only at first, or if the job ``is_behind``."""
@@ -57,7 +67,9 @@ class Consumer(ABC, Generic[State]):
         if self.max_records is None:
             return admit_whole(self.state.spark, self._unseen(batch), self.position, self._take)
         backlog, first_new = self.needed(self._unseen(batch))
-        admit_in_steps(self.state.spark, backlog, self.position, self._take, self.max_records, first_new)
+        admit_in_steps(
+            self.state.spark, backlog, self.position, self._take, self.max_records, first_new, self.max_bytes
+        )
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         seen = self.state.facts.get("seen_through")

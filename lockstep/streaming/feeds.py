@@ -104,14 +104,16 @@ def _prepared(stream: DataFrame, consumer: Consumer, retained: DataFrame, max_re
     return with_gate_notices(stream, consumer.state)
 
 
-def drain(replica: Replica, log: str, checkpoint: str, max_records: int = RECORDS_PER_STEP) -> Replica:
-    """Work off all that waits in the ``log``, publishing the replica after every ``max_records`` records.
+def drain(
+    replica: Replica, log: str, checkpoint: str, max_records: int = RECORDS_PER_STEP, max_bytes: int | None = None
+) -> Replica:
+    """Work off all that waits in the ``log``, publishing the replica after every ``max_records`` and ``max_bytes``.
 
-    The limit decides only how often that is: a longer transaction still applies as a whole. A run that
+    The limits decide only how often that is: a longer transaction still applies as a whole. A run that
     is stopped goes on after its last step. It refuses an inactive job and lost history, and ends at the
     first fault, which is then in ``Replica.fault``.
     """
-    consumer = Apply(replica.reopened())
+    consumer = Apply(replica.reopened()).limit_bytes(max_bytes)
     consumer.state.require_active()
     await_stop(follow(log, consumer, checkpoint, max_records=max_records), consumer)
     return consumer.state

@@ -16,6 +16,7 @@ from lockstep.plans.capture import CapturedLog, extend_log
 from lockstep.plans.replicate import apply_log
 from lockstep.sources.replica import Replica
 from lockstep.sources.versions import Version
+from lockstep.streaming.admission import RECORD_BYTES, later_starts
 from lockstep.streaming.consumer import Consumer, with_carried
 
 
@@ -57,12 +58,14 @@ class Apply(Consumer[Replica]):
 
     A running stream obeys what its owner publishes: a gate, a promotion or its own deactivation.
     Records at or after the gate wait as ``pending`` until it is moved or cleared, and are then
-    worked off in steps like any backlog. The replica's ``totals`` count the ``records`` read.
+    worked off in steps like any backlog. The replica's ``totals`` count the ``records`` read, and
+    their ``bytes`` while those are limited.
     """
 
     def __init__(self, replica: Replica, max_records: int | None = None, check_replays: bool = True):
         super().__init__(replica, max_records)
         self.check_replays = check_replays
+        self._release_starts: list[int] = []
 
     def apply(self, state: Replica, log: DecodedLog) -> Replica:
         """The unpublished state after the whole transactions of one step."""
@@ -104,13 +107,13 @@ class Apply(Consumer[Replica]):
             return state.append(pending=batch)
         records = with_carried(state, "pending", batch)
         was_held = "pending" in state.tables and read_until <= state.facts["seen_through"]
-        left_over = _offset_after(between(records, start, end), self.max_records) if was_held else None
+        left_over = self._first_left_over(records, start, end) if was_held else None
         end = end if left_over is None else left_over
         if end > job.next_offset:
             # Until the stream has reached the checkpoint, and after a wait, there are records to skip.
             skips = was_held or job.next_offset > read_until
             state = self.apply(state, DecodedLog.decode(records, start if skips else None, end, job.max_record_bytes))
-            state = state.count(records=between(records, start, state.fault.position if state.fault else end).count())
+            state = self._counted(state, between(records, start, state.fault.position if state.fault else end))
             if state.fault:
                 return state
             if end == job.gate:
@@ -119,6 +122,24 @@ class Apply(Consumer[Replica]):
             return state.append(pending=batch).note(read_until=end)
         return state.replace(pending=_from_run_start(records, end)).note(read_until=end)
 
+    def _first_left_over(self, records: DataFrame, start: int, end: int) -> int | None:
+        """The first of the records released from behind a gate that does not fit this step, if any.
+
+        Sizing records means reading them, so one reading plans many steps. After a restart they are planned anew.
+        """
+        released = between(records, start, end)
+        if self.max_bytes is None:
+            return _offset_after(released, self.max_records)
+        ahead = [offset for offset in self._release_starts if offset > start]
+        self._release_starts = ahead or later_starts(released, self.position, self.max_records, self.max_bytes)
+        return next((offset for offset in self._release_starts if offset < end), None)
+
+    def _counted(self, state: Replica, read: DataFrame) -> Replica:
+        if self.max_bytes is None:
+            return state.count(records=read.count())
+        count, size = read.selectExpr("count(*)", f"coalesce(sum({RECORD_BYTES}), 0)").first()
+        return state.count(records=count, bytes=size)
+
 
 def _offset_after(records: DataFrame, count: int | None) -> int | None:
     """The offset that follows the first ``count`` records, if there is a limit and they exceed it."""

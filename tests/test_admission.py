@@ -1,8 +1,11 @@
 """A backlog is worked off in bounded steps, each published, and the bound never changes the outcome."""
 
+import json
+
 import pytest
 
 from lockstep import Fault
+from lockstep.cli import main
 from lockstep.errors import HistoryLost, Inactive
 from lockstep.plans.gates import clear_gate
 from lockstep.sources.versions import Version
@@ -17,6 +20,11 @@ IN_ORDER = [FIRST, *LONG, FIRST, *commits(delete(1), write(2)), "unreadable", LO
 LOG = dict(zip([0, 1, 2, 3, 4, 5, 9, 20, 21, 30, 31], IN_ORDER))
 FINAL = dict.fromkeys([2, 10, 11, 12, 13, 14], "x")
 
+# Five transactions, of which the second and the fourth each have more than ``BUDGET`` bytes, but not twice that.
+BUDGET = 10_000
+UNEVEN_ROWS = {key: "x" * (BUDGET if key % 2 else 1) for key in range(5)}
+UNEVEN = commits(*(write(key, owner) for key, owner in UNEVEN_ROWS.items()))
+
 
 def saved(spark, folder):
     """The log as plain files, in which the records lie in no order."""
@@ -83,6 +91,48 @@ def test_what_piled_up_behind_a_gate_is_released_in_bounded_steps(spark, folder)
     assert (owners(running.state.rows), running.state.read("pending").count()) == (FINAL, 1)
 
 
+def test_a_step_ends_at_either_limit_and_an_oversized_record_gets_through(spark, either_scale, monkeypatch):
+    monkeypatch.setattr(admission, "STEPS_PER_PASS", 2)
+    values = {-9: "uncounted" * 9, 0: "ééé", 1: "abcd", 5: "x" * 95, 6: None, 7: "", 8: "abcd", 9: "ab", 2**63 - 1: "a"}
+    backlog, taken = records(spark, values).repartition(4), []
+
+    def take(rows, last):
+        taken.append((sorted(row.log_offset for row in rows.collect()), last))
+
+    admission.admit_in_steps(spark, backlog, "log_offset", take, size=4, first_new=0, max_bytes=10)
+    assert taken == [(step, step[-1]) for step in ([-9, 0, 1], [5], [6], [7, 8, 9], [2**63 - 1])]
+    admission.admit_in_steps(spark, backlog.limit(0), "log_offset", take, size=4, max_bytes=10)
+    assert taken[5:] == [([], None)]
+
+
+def test_following_a_log_with_a_limit_on_bytes_ends_steps_at_the_large_records(spark, folder, capsys):
+    records(spark, UNEVEN).write.parquet(f"{folder}/log")
+    stored = replica(spark, f"{folder}/replica").publish()
+    paths = (f"--{name}={folder}/{name}" for name in ("replica", "log", "checkpoint"))
+    assert main(["follow", *paths, f"--max-bytes={BUDGET}"]) == 0
+    assert json.loads(capsys.readouterr().out)["totals"]["bytes"] == sum(len(json.dumps(value)) for value in UNEVEN)
+    assert steps_of(stored) == [(2, 2, 0, 2, 2), (2, 2, 0, 4, 4), (1, 1, 0, 5, 5)]
+    assert owners(stored.reopened().rows) == UNEVEN_ROWS
+    with pytest.raises(ValueError):
+        Apply(stored).limit_bytes(0)
+
+
+def test_records_behind_a_gate_are_released_by_bytes_without_being_sized_for_each_step(spark, folder, monkeypatch):
+    log, sized, step_ends = records(spark, UNEVEN), [], admission.step_ends
+    running = Apply(replica(spark, folder).with_job(gate=1).publish())
+    running(log)
+    clear_gate([running.state])
+
+    def counting(session, rows, *limits):
+        sized.append(rows.count())
+        return step_ends(session, rows, *limits)
+
+    monkeypatch.setattr(admission, "step_ends", counting)
+    running.limit_bytes(BUDGET)(log.limit(0))
+    assert steps_of(running.state) == [(1, 1, 0, 1, 1), (1, 1, 0, 2, 2), (2, 2, 0, 4, 4), (1, 1, 0, 5, 5)]
+    assert (owners(running.state.rows), sized) == (UNEVEN_ROWS, [4, 1])
+
+
 def test_an_inactive_job_and_lost_history_are_refused(spark, folder):
     log, stored = saved(spark, folder), replica(spark, f"{folder}/copy")
     with pytest.raises(Inactive):
