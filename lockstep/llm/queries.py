@@ -96,14 +96,14 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's secrets, and count and digest those that the fixed rules found."""
+    """List each document's secrets, and count and digest the whole matches of the fixed rules."""
 
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
 
     model = secret_scan.train(secret_scan.label_samples(read_table(spark, folder)))
     kinds = [kind for kind, _, _ in secret_scan.RULES]
-    return model.scan(_texts(spark, folder)).select(
+    return model.scan(_texts(spark, folder), whole_matches=True).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) as n_{kind}") for kind in kinds),
         F.sha2(listed(f"filter(spans, span -> span.kind != '{secret_scan.RANDOM}')"), 256).alias("base_sha256"),

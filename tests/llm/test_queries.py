@@ -18,7 +18,7 @@ from lockstep.llm.documents import settle
 from lockstep.llm.minhash import MinHash
 from lockstep.workspace import OUTPUT_DIR, settings
 from tests.builders import bag
-from tests.llm.corpus import fold, no_documents, odd_documents, shingles_of, spark_xxhash, words_of
+from tests.llm.corpus import documents, fold, no_documents, odd_documents, shingles_of, spark_xxhash, words_of
 from tests.llm.test_jaccard import similar_pairs, smallest_reachable
 from tests.llm.test_repeats import without_repeats
 
@@ -99,7 +99,7 @@ def test_secrets_include_every_match_of_the_rules(spark, data_dir, texts):
     rows = sorted(queries.scan_secrets(spark, data_dir).collect())
     for row, (doc_id, text) in zip(rows, sorted(texts.items()), strict=True):
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in rules.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
@@ -110,6 +110,22 @@ def test_secrets_include_every_match_of_the_rules(spark, data_dir, texts):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_and_digested_from_its_keyword_on(spark, folder):
+    # Every key and password here is made up for the test.
+    cases = [
+        ("😀 API_Key\" : 'abc.d='", (1, 0, 0), "assign:2:20"),
+        (f'token = "{"9f3a" * 6}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"AKIA{'A' * 16}SECRET=abcdef", (1, 1, 0), "access:0:26,assign:20:33"),
+        (f"passwd:AKIA{'7' * 24}", (1, 1, 1), "assign:0:35,access:7:35,hex:11:35"),
+        ("password = short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, [text for text, _, _ in cases]).write.parquet(f"{folder}/documents.parquet")
+    for row, (_, counts, listed) in zip(sorted(queries.scan_secrets(spark, folder).collect()), cases, strict=True):
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random:")) == listed
+        assert row[1:5] == (*counts, sha256(listed))
+
+
 def test_repeated_passages_equal_those_of_a_plain_scan(spark, data_dir, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
